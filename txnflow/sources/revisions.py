@@ -1,0 +1,77 @@
+"""Changeable tables on plain Parquet, which has no ``MERGE``.
+
+Every write adds a folder with either the full table or just the changed rows, and then a marker that
+makes it count. Readers take the newest full revision and apply the changes after it. Nothing is
+overwritten, so a job can read and write the same table, and a failed write leaves it as it was.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField
+
+from txnflow.sources import parquet
+from txnflow.sources.files import Folder
+from txnflow.sources.period import Period
+from txnflow.sources.table import Table
+
+_REMOVED = "row_removed"
+_REVISION = "revision"
+_CHANGE_FIELDS = (StructField(_REMOVED, BooleanType()), StructField(_REVISION, StringType()))
+
+
+class Revisions:
+    """The revisions of ``table`` at ``location``. There may be many readers, but only one writer."""
+
+    def __init__(self, spark: SparkSession, table: Table, location: str):
+        self._spark, self._table, self._location = spark, table, location
+        self._markers = Folder(spark, f"{location}/_revisions")
+
+    def exist(self) -> bool:
+        """Whether the location holds revisions rather than plain files."""
+        return self._markers.exists()
+
+    def current_folders(self) -> list[str]:
+        """The newest full revision and the changes since. Older folders are never read again."""
+        names = self._markers.names()
+        start = max((place for place, name in enumerate(names) if "-full-" in name), default=0)
+        return [self._folder(name) for name in names[start:]]
+
+    def read(self, period: Period | None = None) -> DataFrame | None:
+        """The current rows, or ``None`` before the first write has finished."""
+        folders, table = self.current_folders(), self._table
+        if not folders:
+            return None
+        rows = parquet.scan(self._spark, table, folders[:1], period).select(table.columns)
+        if len(folders) == 1:
+            return rows
+        changes = parquet.scan(self._spark, table, folders[1:], period, _CHANGE_FIELDS, basePath=self._location)
+        unchanged = rows.join(changes, list(table.key), "left_anti").select(table.columns)
+        if len(folders) > 2:
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_REVISION)))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.where(~F.col(_REMOVED)).select(table.columns))
+
+    def replace(self, rows: DataFrame) -> None:
+        self._add("full", self._table.shape(rows))
+
+    def change(self, rows: DataFrame, removed: DataFrame | None) -> None:
+        if not self._markers.names():
+            self.replace(rows)
+            return
+        changes = self._table.shape(rows).withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            changes = changes.union(self._table.shape(removed).withColumn(_REMOVED, F.lit(True)))
+        self._add("changes", changes)
+
+    def _add(self, kind: str, rows: DataFrame) -> None:
+        if not self.exist() and Folder(self._spark, self._location).names():
+            raise ValueError(f"{self._location} holds a plain table; write the changed one elsewhere")
+        self._markers.create()
+        name = f"{len(self._markers.names()):010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        parquet.add_files(rows, self._table, self._folder(name))
+        self._markers.mark(name)
+
+    def _folder(self, name: str) -> str:
+        return f"{self._location}/{_REVISION}={name}"

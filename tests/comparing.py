@@ -1,14 +1,31 @@
 """Comparing a Spark result with what DuckDB computes over the same files."""
 
+import importlib
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+GENERATED_JSON = {
+    "ingest_payments": ["payload"],
+    "ingest_transfers": ["payload"],
+    "ingest_outbox_entries": ["payload"],
+    "threshold_alert_stream": ["record_value"],
+}
+
+
+def sql_of(query: Callable) -> str | None:
+    """The SQL that lies beside a query, if there is any."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str | Path) -> None:
+    assert_same_rows(result, run_sql(sql_of(query), data_dir), GENERATED_JSON.get(query.__name__, ()))
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run ``sql`` with every table in ``data_dir`` as a view."""

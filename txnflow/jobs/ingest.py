@@ -15,6 +15,7 @@ from txnflow.operators import ingest
 from txnflow.operators.ingest import EVENT_KINDS, PAYMENT, TRANSFER, EventKind
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, OUTBOX
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.sequences import take_over
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -56,15 +57,17 @@ def store_requests(
     output: Store, validated: DataFrame, latest: DataFrame, kinds: Sequence[EventKind], id_floor: int
 ) -> None:
     """Write all that follows from ``validated`` requests, of which the ``latest`` replace stored events."""
-    output.append(REJECTED_REQUESTS, ingest.rejections(validated))
-    for kind in kinds:
-        output.upsert(kind.table, ingest.to_table_rows(latest, kind))
-    output.append(QUEUED_OUTBOX, ingest.to_outbox(ingest.accepted(validated), id_floor))
+    with concurrently(output.spark) as start:
+        start(output.append, REJECTED_REQUESTS, ingest.rejections(validated))
+        start(output.append, QUEUED_OUTBOX, ingest.to_outbox(ingest.accepted(validated), id_floor))
+        for kind in kinds:
+            start(output.upsert, kind.table, ingest.to_table_rows(latest, kind))
 
 
 def _ingest(source: Store, output: Store, kind: EventKind) -> None:
-    id_floor = take_over(QUEUED_OUTBOX, source, output)
-    if not output.has(kind.table):
-        output.replace(kind.table, source.read(kind.table))
+    with concurrently(output.spark) as start:
+        if not output.has(kind.table):
+            start(output.replace, kind.table, source.read(kind.table))
+        id_floor = take_over(QUEUED_OUTBOX, source, output)
     with cached(ingest.normalize_requests(source.read(API_REQUESTS), kind)) as validated:
         store_requests(output, validated, ingest.latest_requests(ingest.accepted(validated)), [kind], id_floor)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from txnflow.operators.access_logs import parse_access_logs
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import LOG_LINES
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.log_files import read_log_files
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -32,6 +33,6 @@ def import_log_files(source: Store, output: Store) -> None:
 
 def load_access_logs(source: Store, output: Store) -> None:
     """Add the proxy's log lines to a typed table by UTC day, and quarantine those that do not fit."""
-    with cached(parse_access_logs(source.read(LOG_LINES).distinct())) as lines:
-        output.append(UNFIT_LINES, lines.where(F.isnull("ts")))
-        output.append(ACCESS_LOG, lines.where(F.isnotnull("ts")))
+    with cached(parse_access_logs(source.read(LOG_LINES).distinct())) as lines, concurrently(output.spark) as start:
+        start(output.append, UNFIT_LINES, lines.where(F.isnull("ts")))
+        start(output.append, ACCESS_LOG, lines.where(F.isnotnull("ts")))

@@ -1,6 +1,8 @@
 """Changes to the users table. Each job writes the next table and what became of every command."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from txnflow.operators import user_replay, users
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, MESSAGES, USERS
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -31,14 +34,14 @@ def create_users(source: Store, output: Store) -> None:
     """Insert a batch of new users, refusing incomplete commands and emails that are taken."""
     table, commands = source.read(USERS), users.read_commands(source.read(API_REQUESTS), [users.CREATE])
     with cached(users.judge_creates(table, commands)) as judged:
-        output.replace(USERS, users.insert_users(table, _write_outcomes(output, judged, "created")))
+        _write(output, judged, "created", partial(users.insert_users, table))
 
 
 def update_users(source: Store, output: Store) -> None:
     """Merge a batch of updates into the users table, keeping a password hash unless a new one arrives."""
     table, commands = source.read(USERS), users.read_commands(source.read(API_REQUESTS), [users.UPDATE])
     with cached(users.judge_updates(table, commands).withColumn("user_id", F.col("target_id"))) as judged:
-        output.replace(USERS, users.update_users(table, _write_outcomes(output, judged, "applied")))
+        _write(output, judged, "applied", partial(users.update_users, table))
 
 
 def delete_users(source: Store, output: Store) -> None:
@@ -46,8 +49,7 @@ def delete_users(source: Store, output: Store) -> None:
     table, commands = source.read(USERS), source.read(API_REQUESTS).where(F.col("route") == users.DELETE)
     targets = users.judge_deletes(table, commands, source.read(MESSAGES).select("sender"))
     with cached(targets.withColumnRenamed("referrers", "messages")) as judged:
-        deleted = _write_outcomes(output, judged, "deleted", DELETIONS, REFUSED_DELETIONS)
-        output.replace(USERS, users.delete_rows(table, deleted))
+        _write(output, judged, "deleted", partial(users.delete_rows, table), DELETIONS, REFUSED_DELETIONS)
 
 
 def replay_user_commands(source: Store, output: Store) -> None:
@@ -59,19 +61,26 @@ def replay_user_commands(source: Store, output: Store) -> None:
         F.col("outcome") == "applied", users.new_user_id()
     )
     with cached(replayed.withColumn("user_id", user_id)) as judged:
-        output.replace(USERS, user_replay.apply_commands(table, _write_outcomes(output, judged, "applied")))
-
-
-def _write_outcomes(
-    output: Store, judged: DataFrame, success: str, passed: Table = APPLIED_COMMANDS, refused: Table = REFUSED_COMMANDS
-) -> DataFrame:
-    """Write the commands with the outcome ``success`` and the others apart, and return the former."""
-    succeeded = F.col("outcome") == success
-    output.replace(refused, judged.where(~succeeded))
-    output.replace(passed, judged.where(succeeded))
-    return judged.where(succeeded)
+        _write(output, judged, "applied", partial(user_replay.apply_commands, table))
 
 
 def export_public_users(source: Store, output: Store) -> None:
     """Write all users without their password hashes."""
     output.replace(PUBLIC_USERS, users.public_users(source.read(USERS)))
+
+
+def _write(
+    output: Store,
+    judged: DataFrame,
+    success: str,
+    next_table: Callable[[DataFrame], DataFrame],
+    passed: Table = APPLIED_COMMANDS,
+    refused: Table = REFUSED_COMMANDS,
+) -> None:
+    """Write the commands with the outcome ``success``, the table that they lead to, and the other commands."""
+    succeeded = F.col("outcome") == success
+    with concurrently(output.spark) as start:
+        start(output.replace, refused, judged.where(~succeeded))
+        start(output.replace, passed, judged.where(succeeded))
+    # Last, because a job that reads the table it writes would judge its commands differently afterwards.
+    output.replace(USERS, next_table(judged.where(succeeded)))

@@ -49,7 +49,7 @@ def forecast_last_day(hours: DataFrame) -> DataFrame:
     usual = (
         history.withColumns({"day_total": day_total, "weight": weight})
         .groupBy("time_of_day")
-        .agg((share * level).alias("forecast"), F.avg("actual").alias("constant"))
+        .agg((share * level).alias("forecast"), (F.avg("day_total") / (DAY // HOUR)).alias("constant"))
     )
     forecast = target.join(usual, "time_of_day", "left").fillna({"forecast": 0.0, "constant": 0.0})
     return forecast.select("hour_start", "actual", "forecast", "constant")

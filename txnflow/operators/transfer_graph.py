@@ -62,11 +62,12 @@ def account_groups(transfers: DataFrame) -> DataFrame:
     """
     links = transfers.selectExpr("from_account AS a", "to_account AS b").dropna()
     merges = []
-    for seed in count():
-        leaders = materialized(_nearby_leaders(links, seed))
+    while True:
+        leaders = materialized(_nearby_leaders(links))
         merges.append(leaders)
         for end in ("a", "b"):
-            links = join_lookup(links, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
+            relabelled = join_lookup(links, leaders.toDF(end, "leader"), [end])
+            links = relabelled.drop(end).withColumnRenamed("leader", end)
         links = materialized(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
@@ -78,11 +79,11 @@ def account_groups(transfers: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["leader"]).drop("leader")
 
 
-def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _nearby_leaders(links: DataFrame) -> DataFrame:
     """Each account's ``leader``, two steps along the path to ever lower ranks."""
 
     def rank(account: str) -> Column:
-        return F.struct(F.xxhash64(account, F.lit(seed)).alias("draw"), F.col(account).alias("account"))
+        return F.struct(F.xxhash64(account).alias("draw"), F.col(account).alias("account"))
 
     nearest = (
         links.select(F.explode(F.array("a", "b")).alias("account"), F.least(rank("a"), rank("b")).alias("lowest"))
@@ -153,40 +154,36 @@ def flow_rank(transfers: DataFrame, iterations: int = RANK_ITERATIONS, damping:
     """PageRank weighted by amount: a ``score`` for how much money tends to collect in each account.
 
     In every iteration, accounts pass ``damping`` of their score on to their receivers, and whatever is not
-    passed on is dealt out evenly. The final score is thus a sum over those deals, each moved along the
-    transfers once per later iteration. Moving one unit per account is enough for all of them, so no
-    iteration has to wait for a total of the one before.
+    passed on is dealt out evenly. That rest is kept in a pool, one more node that stands for an even share
+    at every account. An iteration is then a single join and sum, with no total to wait for.
     """
     flows = _between_accounts(transfers, 0).groupBy("sender", "receiver").agg(F.sum("amount").alias("amount"))
-    sent = flows.groupBy("sender").agg(F.sum("amount").alias("sent"))
-    shares = materialized(
-        join_lookup(flows, sent, ["sender"]).select(
-            F.col("sender").alias("account"), "receiver", (F.expr("amount / sent") * damping).alias("share")
-        )
+    ends = flows.selectExpr("stack(2, sender, amount, receiver, 0D) AS (sender, amount)")
+    accounts = materialized(ends.groupBy("sender").agg(F.sum("amount").alias("sent")))
+    size = max(accounts.count(), 1)
+
+    def node(account: str) -> Column:
+        """The prefix leaves the empty name free for the pool."""
+        return F.concat(F.lit("@"), account)
+
+    pool = F.lit("")
+    passed_on = join_lookup(flows, accounts, ["sender"]).select(
+        node("sender"), node("receiver"), F.expr("amount / sent") * damping
     )
-    accounts = shares.select(F.explode(F.array("account", "receiver")).alias("account")).distinct()
-    units = accounts.withColumn("units", F.lit(1.0))
-    stored, pending = [], [units.withColumn("hops", F.lit(0))]
-    for hops in range(1, iterations + 1):
-        moved = join_lookup(shares, units, ["account"]).groupBy(F.col("receiver").alias("account"))
-        units = moved.agg(F.expr("sum(units * share) AS units"))
-        pending.append(units.withColumn("hops", F.lit(hops)))
-        if hops % HOPS_PER_JOB == 0 or hops == iterations:
-            stored.append(materialized(union_all(pending)))
-            units, pending = stored[-1].where(F.col("hops") == hops).drop("hops"), []
-    walks = union_all(stored + pending)
-    deals = _even_deals(dict(walks.groupBy("hops").sum("units").collect()), iterations)
-    score = F.sum(F.col("units") * F.lit(deals[::-1])[F.col("hops")])
-    return walks.groupBy("account").agg(score.alias("score"))
-
-
-def _even_deals(units_by_hops: dict[int, float], iterations: int) -> list[float]:
-    """What each account is dealt at the start and in each iteration, so that all scores add up to 1."""
-    deals: list[float] = []
-    for _ in range(iterations + 1):
-        passed_on = sum(deal * units_by_hops.get(hops, 0.0) for hops, deal in enumerate(reversed(deals), 1))
-        deals.append((1 - passed_on) / units_by_hops.get(0, 1.0))
-    return deals
+    pooled = accounts.select(node("sender"), pool, F.when(F.col("sent") > 0, 1 - damping).otherwise(1.0))
+    edges = passed_on.union(pooled).toDF("node", "target", "share")
+    from_pool = edges.groupBy("target").agg((F.sum("share") / size).alias("share")).withColumn("node", pool)
+    edges = materialized(edges.unionByName(from_pool))
+
+    scores = transfers.sparkSession.range(1).select(pool.alias("node"), F.lit(1.0).alias("score"))
+    for iteration in range(1, iterations + 1):
+        moved = join_lookup(edges, scores, ["node"]).groupBy(F.col("target").alias("node"))
+        scores = moved.agg(F.expr("sum(score * share) AS score"))
+        if iteration % HOPS_PER_JOB == 0 or iteration == iterations:
+            scores = materialized(scores)
+    even_share = scores.where(F.col("node") == pool).agg(F.sum("score") / size).scalar()
+    own = accounts.select(F.col("sender").alias("account"), node("sender").alias("node")).join(scores, "node", "left")
+    return own.select("account", (F.zeroifnull("score") + even_share).alias("score"))
 
 
 def _between_accounts(transfers: DataFrame, above: float) -> DataFrame:

@@ -9,7 +9,8 @@ class Folder:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,8 +29,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, since fetching the entries one by one takes three calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{self._fs.makeQualified(self._path).toString()}/")[1:])
 
     def mark(self, name: str) -> None:
         """Add an empty file. It appears at once or not at all, on object stores too."""

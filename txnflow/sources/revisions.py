@@ -6,6 +6,7 @@ overwritten, so a job can read and write the same table, and a failed write leav
 """
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,62 +17,91 @@ from txnflow.sources.files import Folder
 from txnflow.sources.period import Period
 from txnflow.sources.table import Table
 
+# This many revisions of changes are merged into one, and so on for those. A stream that upserts for
+# months thus leaves readers only a logarithmic number of folders.
+MERGE_FAN_IN = 8
+
 _REMOVED = "row_removed"
 _REVISION = "revision"
 _CHANGE_FIELDS = (StructField(_REMOVED, BooleanType()), StructField(_REVISION, StringType()))
 
 
+class _Revision(NamedTuple):
+    """Write ``number``, which stands for all writes ``since`` an earlier one. A full one does since 0."""
+
+    number: int
+    since: int
+    merges: int
+    name: str
+
+
 class Revisions:
     """The revisions of ``table`` at ``location``. There may be many readers, but only one writer."""
 
     def __init__(self, spark: SparkSession, table: Table, location: str):
         self._spark, self._table, self._location = spark, table, location
         self._markers = Folder(spark, f"{location}/_revisions")
+        self.exist = self._markers.exists()
+        self._current: list[_Revision] = []
+        for name in self._markers.names() if self.exist else []:
+            self._take_in(name)
+
+    @property
+    def folders(self) -> list[str]:
+        """The newest full revision and the changes since. Other folders are never read again."""
+        return [self._folder(revision.name) for revision in self._current]
 
-    def exist(self) -> bool:
-        """Whether the location holds revisions rather than plain files."""
-        return self._markers.exists()
-
-    def current_folders(self) -> list[str]:
-        """The newest full revision and the changes since. Older folders are never read again."""
-        names = self._markers.names()
-        start = max((place for place, name in enumerate(names) if "-full-" in name), default=0)
-        return [self._folder(name) for name in names[start:]]
-
-    def read(self, period: Period | None = None) -> DataFrame | None:
-        """The current rows, or ``None`` before the first write has finished."""
-        folders, table = self.current_folders(), self._table
-        if not folders:
-            return None
-        rows = parquet.scan(self._spark, table, folders[:1], period).select(table.columns)
-        if len(folders) == 1:
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current rows. The full revision is only joined to the changed keys, never sorted."""
+        full, *changed = self.folders
+        columns = self._table.columns
+        rows = parquet.scan(self._spark, self._table, [full], period).select(columns)
+        if not changed:
             return rows
-        changes = parquet.scan(self._spark, table, folders[1:], period, _CHANGE_FIELDS, basePath=self._location)
-        unchanged = rows.join(changes, list(table.key), "left_anti").select(table.columns)
-        if len(folders) > 2:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_REVISION)))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return unchanged.union(changes.where(~F.col(_REMOVED)).select(table.columns))
+        changes = self._latest_changes(changed, period)
+        unchanged = rows.join(changes, list(self._table.key), "left_anti").select(columns)
+        return unchanged.union(changes.where(~F.col(_REMOVED)).select(columns))
 
     def replace(self, rows: DataFrame) -> None:
-        self._add("full", self._table.shape(rows))
+        self._add(self._table.shape(rows), since=0)
 
     def change(self, rows: DataFrame, removed: DataFrame | None) -> None:
-        if not self._markers.names():
+        if not self._current:
             self.replace(rows)
             return
         changes = self._table.shape(rows).withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.union(self._table.shape(removed).withColumn(_REMOVED, F.lit(True)))
-        self._add("changes", changes)
+        self._add(changes, since=self._current[-1].number + 1)
+        while len(peers := self._newest_peers()) >= MERGE_FAN_IN:
+            merged = self._latest_changes(self.folders[-len(peers) :])
+            self._add(merged, since=peers[0].since, merges=peers[0].merges + 1)
+
+    def _newest_peers(self) -> list[_Revision]:
+        return [revision for revision in self._current[1:] if revision.merges == self._current[-1].merges]
 
-    def _add(self, kind: str, rows: DataFrame) -> None:
-        if not self.exist() and Folder(self._spark, self._location).names():
-            raise ValueError(f"{self._location} holds a plain table; write the changed one elsewhere")
-        self._markers.create()
-        name = f"{len(self._markers.names()):010d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def _latest_changes(self, folders: list[str], period: Period | None = None) -> DataFrame:
+        changes = parquet.scan(self._spark, self._table, folders, period, _CHANGE_FIELDS, basePath=self._location)
+        if len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._table.key).orderBy(F.desc(_REVISION)))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return changes.select(*self._table.columns, _REMOVED)
+
+    def _add(self, rows: DataFrame, since: int, merges: int = 0) -> None:
+        if not self.exist:
+            if Folder(self._spark, self._location).names():
+                raise ValueError(f"{self._location} holds a plain table; write the changed one elsewhere")
+            self._markers.create()
+            self.exist = True
+        number = self._current[-1].number + 1 if self._current else 0
+        name = f"{number:010d}-{since}-{merges}-{uuid.uuid4().hex[:12]}"
         parquet.add_files(rows, self._table, self._folder(name))
         self._markers.mark(name)
+        self._take_in(name)
+
+    def _take_in(self, name: str) -> None:
+        revision = _Revision(*map(int, name.split("-")[:3]), name)
+        self._current = [*(earlier for earlier in self._current if earlier.number < revision.since), revision]
 
     def _folder(self, name: str) -> str:
         return f"{self._location}/{_REVISION}={name}"

@@ -49,7 +49,7 @@ class Store:
         if location.startswith(jdbc.SCHEME):
             return True
         revisions = self._revisions(table)
-        return bool(revisions.current_folders()) if revisions.exist() else Folder(self.spark, location).exists()
+        return bool(revisions.folders) if revisions.exist else Folder(self.spark, location).exists()
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The rows of ``table``. With a ``period``, only the day folders that it touches are opened."""
@@ -58,10 +58,9 @@ class Store:
             rows = jdbc.read(self.spark, table, location)
             return rows.where(period.holds(table.dated_by)) if period else rows
         revisions = self._revisions(table)
-        if not revisions.exist():
+        if not revisions.exist:
             return parquet.scan(self.spark, table, [location], period).select(table.columns)
-        rows = revisions.read(period)
-        return self.empty(table) if rows is None else rows
+        return revisions.read(period) if revisions.folders else self.empty(table)
 
     def read_if_any(self, table: Table, period: Period | None = None) -> DataFrame:
         """Like ``read``, but a table that nothing was written to yet is empty."""
@@ -80,7 +79,7 @@ class Store:
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of ``table`` as a stream that picks up new files."""
-        location, *changes = self._revisions(table).current_folders() or [self.location(table)]
+        location, *changes = self._revisions(table).folders or [self.location(table)]
         if changes:
             raise ValueError(f"{table.name} has changed rows; compact it before reading it as a stream")
         return parquet.follow(self.spark, table, location, self.batch_bytes).select(table.columns)
@@ -91,7 +90,7 @@ class Store:
         A retry thus completes an interrupted write, and input that is delivered again adds nothing.
         """
         location = self.location(table)
-        if self._revisions(table).exist():
+        if self._revisions(table).exist:
             raise ValueError(f"{location} holds revisions; append to another location")
         rows = table.shape(rows)
         if not self.has(table):
@@ -110,8 +109,8 @@ class Store:
         self._revisions(table).replace(rows)
 
     def compact(self, table: Table) -> None:
-        """Fold the upserts so far into a full revision, so that readers no longer merge them."""
-        if len(self._revisions(table).current_folders()) > 1:
+        """Fold all upserts into a full revision, one plain Parquet folder. No job may be writing the table."""
+        if len(self._revisions(table).folders) > 1:
             self.replace(table, self.read(table))
 
     def _revisions(self, table: Table) -> Revisions:

@@ -13,6 +13,7 @@ from txnflow.operators import alerts, rules
 from txnflow.operators.change_feed import read_changes
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import ALERTS, ALERTS_TOPIC, CHANGES_TOPIC, MONEY_TOPICS, POSITION, TOPIC_RECORDS
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import Period
 from txnflow.sources.sequences import take_over
 from txnflow.sources.store import Store
@@ -154,8 +155,8 @@ def split_dead_letters(source: Store, output: Store, *, every: timedelta | None
     """Send each payment, transfer and alert record to the readable records or to the dead letters."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(alerts.with_dead_letter_reason(batch.distinct())) as records:
-            output.append(DEAD_LETTERS, records.where(F.isnotnull("reason")))
-            output.append(READABLE_RECORDS, records.where(F.isnull("reason")))
+        with cached(alerts.with_dead_letter_reason(batch.distinct())) as records, concurrently(output.spark) as start:
+            start(output.append, DEAD_LETTERS, records.where(F.isnotnull("reason")))
+            start(output.append, READABLE_RECORDS, records.where(F.isnull("reason")))
 
     return run_stream("split_dead_letters", stream_topics(source, [*MONEY_TOPICS, ALERTS_TOPIC]), handle, output, every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow.operators import chat
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, CHAT_TOPIC, CONVERSATIONS, MESSAGES, POSITION
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.sequences import take_over
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -40,13 +41,14 @@ def ingest_chat(source: Store, output: Store, *, every: timedelta | None = None)
 
     def handle(batch: DataFrame, _: int) -> None:
         # Conversations that this job opened are left out, or results would depend on batch boundaries.
-        known = output.read(CONVERSATIONS).where(F.col("id") <= conversation_floor)
+        known = source.read(CONVERSATIONS).where(F.col("id") <= conversation_floor)
         resolved = chat.resolve_conversations(batch, known, conversation_floor, message_floor)
         with cached(batch), cached(resolved):
-            output.append(REJECTED_MESSAGES, batch.where(F.isnotnull("reason")))
-            output.append(CONVERSATIONS, chat.opened_conversations(resolved))
-            output.append(MESSAGES, resolved.withColumnRenamed("message_id", "id"))
-            publish(output, Producer.CHAT_INGEST, chat.to_chat_events(resolved))
+            with concurrently(output.spark) as start:
+                start(output.append, REJECTED_MESSAGES, batch.where(F.isnotnull("reason")))
+                start(output.append, CONVERSATIONS, chat.opened_conversations(resolved))
+                start(output.append, MESSAGES, resolved.withColumnRenamed("message_id", "id"))
+                start(publish, output, Producer.CHAT_INGEST, chat.to_chat_events(resolved))
             output.append(RECEIPTS, resolved)
 
     return run_stream("ingest_chat", chat.read_inbound(source.stream(API_REQUESTS)), handle, output, every)

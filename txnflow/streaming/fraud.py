@@ -12,6 +12,7 @@ from txnflow.operators.money_events import payment_events
 from txnflow.operators.skew import first_per_key, union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import ALERTS_TOPIC, AUTH_EVENTS, PAYMENTS
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import FOREVER
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -68,19 +69,13 @@ def raise_fraud_alerts(
 
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            output.append(UNUSABLE_ROWS, batch.where(F.isnotnull("reason")).withColumn("batch", F.lit(number)))
-            usable = batch.where(F.isnull("reason"))
-            changes = union_all(
-                [
-                    _revise_velocity(output, _of_rule(usable, VELOCITY), span, threshold),
-                    _revise_failed_logins(output, _of_rule(usable, FAILED_LOGINS), failures),
-                ]
-            )
-            with cached(changes):
-                # The table comes last: until it is written, a retry finds the same changes.
-                publish(output, Producer.FRAUD_RULES, _to_records(changes, number))
-                output.append(RULE_COUNTS, _counts(changes).withColumn("batch", F.lit(number)))
-                output.upsert(FRAUD_ALERTS, changes.where("raised"), removed=changes.where("NOT raised"))
+            unusable, usable = batch.where(F.isnotnull("reason")), batch.where(F.isnull("reason"))
+            with concurrently(output.spark) as start:
+                velocity = start(_revise_velocity, output, _of_rule(usable, VELOCITY), span, threshold)
+                failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), failures)
+                start(output.append, UNUSABLE_ROWS, unusable.withColumn("batch", F.lit(number)))
+            with cached(velocity.result().unionByName(failed_logins.result())) as changes:
+                _write_changes(output, changes, number)
 
     return run_stream("raise_fraud_alerts", _inputs(source), handle, output, every)
 
@@ -150,6 +145,14 @@ def _changes(stored: DataFrame, due: DataFrame) -> DataFrame:
     return balance.where("vote != 0").selectExpr(*FRAUD_ALERTS.columns, "vote > 0 AS raised")
 
 
+def _write_changes(output: Store, changes: DataFrame, batch: int) -> None:
+    """The table comes last: until it is written, a retry finds the same changes."""
+    with concurrently(output.spark) as start:
+        start(publish, output, Producer.FRAUD_RULES, _to_records(changes, batch))
+        start(output.append, RULE_COUNTS, _counts(changes).withColumn("batch", F.lit(batch)))
+    output.upsert(FRAUD_ALERTS, changes.where("raised"), removed=changes.where("NOT raised"))
+
+
 def _to_records(changes: DataFrame, batch: int) -> DataFrame:
     alert = F.struct(F.col("rule_id").alias("alert"), *FRAUD_ALERTS.columns)
     return changes.select(

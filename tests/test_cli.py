@@ -24,7 +24,7 @@ def test_a_query_takes_its_rules_from_a_file(spark, source, tmp_path):
     deliver(source, TRANSFERS, [])
     rule_file, result = tmp_path / "rules.json", str(tmp_path / "result")
     rule_file.write_text(json.dumps([{"rule_id": "yen", "condition": "currency = 'JPY'", "message": "upper(id)"}]))
-    main(["query", "rule_set_matches", "--source", source.root, "--rule-set", str(rule_file), "--output", result], spark)
+    main(["query", "rule_set_matches", "--source", source.root, f"--rule-set={rule_file}", "--output", result], spark)
     assert rows_of(spark.read.parquet(result), "rule_id", "message") == [("yen", "P")]
 
 

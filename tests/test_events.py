@@ -40,6 +40,16 @@ def test_amount_and_type_are_read_leniently(spark):
     assert rows_of(alerts.over_threshold(events), "kafka_offset") == [(0,), (1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 100, 9_999.5, 10_000])
+def test_skipping_small_amounts_unparsed_loses_no_large_event(spark, threshold):
+    amounts = ["99.99", "100", "9999.99", "9999.99999999999999", "10000", "1e4", "9.9E+3", '"10000"', " 10000", "true"]
+    values = [f'{{"amount":{amount}}}' for amount in amounts]
+    values += ['{"amount":1,"amount":1e9}', '{"amount" :1e9}', '{"amount":1,"\\u0061mount":1e9}']
+    given = frame(spark, TOPIC_RECORDS, records("t", values))
+    every_one_parsed = alerts.over_threshold(alerts.decode_events(given), threshold)
+    assert rows_of(alerts.large_events(given, threshold), "kafka_offset") == rows_of(every_one_parsed, "kafka_offset")
+
+
 def test_alert_values_are_valid_json_under_the_events_key(spark):
     values = ['{"type":"payment","amount":15000}', '{"type":"a\\"b","amount":1e7}']
     raised = alerts.to_alert_records(alerts.decode_events(frame(spark, TOPIC_RECORDS, records("t", values))))

@@ -128,7 +128,8 @@ def test_chat_messages_are_stored_and_reach_the_feed(source, output):
     deliver(source, catalog.CONVERSATIONS, [(1, "support", at())])
     deliver(source, catalog.MESSAGES, [(10, "old", "a", at(), 1)])
     bodies = [json.dumps({"content": "hi", "sender": "a", "conversationId": n, "type": "JOIN"}) for n in (1, 9, 9)]
-    deliver(source, catalog.API_REQUESTS, [(n, at(n / 4), "SEND /chat", None, b) for n, b in enumerate([*bodies, "{}"])])
+    requests = [(number, at(number / 4), "SEND /chat", None, body) for number, body in enumerate([*bodies, "{}"])]
+    deliver(source, catalog.API_REQUESTS, requests)
     chat.ingest_chat(source, output)
     chat.feed_chat(output, output)
 

@@ -12,7 +12,7 @@ LENGTH = 1000
 
 
 def transfers(spark, legs):
-    rows = [(f"t{n}", None, 2000.0, sender, receiver, None, at(time)) for n, (sender, receiver, time) in enumerate(legs)]
+    rows = [(f"t{number}", None, 2000.0, *ends, None, at(second)) for number, (*ends, second) in enumerate(legs)]
     return frame(spark, TRANSFERS, rows)
 
 
@@ -44,7 +44,8 @@ def test_long_trails_are_followed_to_their_end_in_few_jobs(spark, stored_steps,
 
 def test_rings_through_a_hub(spark):
     spokes = [leg for n in range(200) for leg in ((f"s{n}", "hub", 0), ("hub", f"s{n}", 0))]
-    rings = transfer_graph.transfer_rings(transfers(spark, [*spokes, ("s1", "s2", 0), ("s1", "s2", 1), ("s4", "s3", 0)]))
+    rim = [("s1", "s2", 0), ("s1", "s2", 1), ("s4", "s3", 0)]
+    rings = transfer_graph.transfer_rings(transfers(spark, spokes + rim))
     assert rows_of(rings) == [("hub", "s1", "s2", 4, 2000), ("hub", "s4", "s3", 3, 2000)]
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING_MARK = "\ufdd0"
+# The mark as a JSON escape in a replacement string. ASCII text stays ASCII, which decodes faster.
+_ESCAPED_MARK = r"\\ufdd0"
 _BROKEN = "_broken"
 _END = "_end"
 _STRICT = {
@@ -35,11 +37,13 @@ class JsonSchema:
         fields: DDL in which every leaf is a string.
         typed: Names whose JSON type must stay recognisable.
         aliases: Other spellings by field name. The last value in any spelling wins.
+        keeps_nulls: Whether a typed field that is JSON null can be told from an absent one, by ``json_type``.
     """
 
     fields: str
     typed: tuple[str, ...] = ()
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    keeps_nulls: bool = False
 
     def parse(self, text: Column | str) -> Column:
         """A struct of the fields if ``text`` is one JSON object and nothing else, otherwise null."""
@@ -51,28 +55,29 @@ class JsonSchema:
         return evaluated_once(parsed, lambda row: F.when(row[_BROKEN].isNull(), row))
 
     def _prepared(self, text: Column | str) -> Column | str:
-        # Quotes inside a JSON string are escaped, so these patterns can only match at a field name.
         for name, spellings in self.aliases.items():
-            text = F.regexp_replace(text, _field_name(spellings), f'$1"{name}":')
-        if self.typed:
-            string_start = rf'{_field_name(self.typed)}\s*+"(?!{_STRING_MARK})'
-            text = F.regexp_replace(text, string_start, f"$0{_STRING_MARK}")
+            for spelling in spellings:
+                text = F.regexp_replace(text, _field_pattern(spelling), f'"{name}":')
+        for name in self.typed:
+            text = F.regexp_replace(text, f'{_field_pattern(name)}"(?!{_STRING_MARK})', f"$0{_ESCAPED_MARK}")
+            if self.keeps_nulls:
+                text = F.regexp_replace(text, f"{_field_pattern(name)}null", f'"{name}":"null"')
         return text
 
 
-def parse_fields(text: Column | str) -> Column:
+def parse_fields(text: Column) -> Column:
     """A map of all fields as text if ``text`` is one JSON object, otherwise null. Names may repeat."""
-    return _sole_value(text, "map<string, string>")
+    # The parser rejects other text by an exception, which costs more than parsing.
+    return _sole_value(F.when(text.rlike(r'\A\s*+\{\s*+["}]'), text), "map<string, string>")
 
 
-def parse_leading_entries(text: Column | str) -> Column:
-    """The ``(key, value)`` entries, all typed, of the object that ``text`` starts with, otherwise null."""
-    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{_STRING_MARK}$1"')
-    entries = F.transform(
-        F.map_entries(F.from_json(marked, "map<string, string>", _STRICT)),
-        lambda entry: F.struct(as_text(entry["key"]).alias("key"), entry["value"].alias("value")),
-    )
-    return evaluated_once(entries, last_per_key)
+def parse_leading_fields(text: Column | str) -> Column:
+    """A map of all fields of the object that ``text`` starts with, otherwise null.
+
+    Names and values are both typed, and names may repeat.
+    """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{_ESCAPED_MARK}$1"')
+    return evaluated_once(F.from_json(marked, "map<string, string>", _STRICT))
 
 
 def last_per_key(entries: Column) -> Column:
@@ -91,7 +96,7 @@ def evaluated_once(value: Column, then: Callable[[Column], Column] | None = None
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null`` for a typed value."""
     return (
-        F.when(value.isNull(), "null")
+        F.when(value.isNull() | (value == "null"), "null")
         .when(value.startswith(_STRING_MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
@@ -125,8 +130,13 @@ def as_boolean(value: Column) -> Column:
     return F.when(value.isin("true", "false"), value == "true")
 
 
-def _field_name(names: tuple[str, ...]) -> str:
-    return rf'([{{,][ \t\r\n]*+)"(?:{"|".join(names)})"[ \t\r\n]*+:'
+def _field_pattern(name: str) -> str:
+    """A regular expression for a field's name up to its value.
+
+    Quotes inside a JSON string are escaped, so it cannot match there. It starts with a literal, which Java
+    finds several times faster than one of a few alternatives.
+    """
+    return rf'"{name}"[ \t\r\n]*+:[ \t\r\n]*+'
 
 
 def _sole_value(text: Column | str, data_type: str) -> Column:

@@ -18,8 +18,13 @@ def has_phrase(text: Column, phrase: str) -> Column:
 
     A token is a run of Unicode letters and digits; every other character only separates tokens.
     """
+    sequence = f"[^{_TOKEN_CHARACTERS}]++".join(phrase_tokens(phrase))
+    return text.rlike(f"(?iu)(?<![{_TOKEN_CHARACTERS}]){sequence}(?![{_TOKEN_CHARACTERS}])")
+
+
+def phrase_tokens(phrase: str) -> list[str]:
+    """The tokens that ``has_phrase`` looks for."""
     tokens = re.findall(r"[^\W_]+", phrase)
     if not tokens:
         raise ValueError(f"the phrase {phrase!r} has no letters or digits")
-    sequence = f"[^{_TOKEN_CHARACTERS}]++".join(tokens)
-    return text.rlike(f"(?iu)(?<![{_TOKEN_CHARACTERS}]){sequence}(?![{_TOKEN_CHARACTERS}])")
+    return tokens

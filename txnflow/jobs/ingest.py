@@ -49,8 +49,9 @@ def quarantine_requests(source: Store, output: Store) -> dict[str, int]:
     requests = source.read(API_REQUESTS).where(F.col("route").isin([kind.route for kind in EVENT_KINDS]))
     with cached(ingest.validate_requests(requests).select("request_id", "route", "body", "reasons")) as validated:
         output.append(REJECTED_REQUESTS, ingest.rejections(validated))
-        quarantined = requests.join(output.read(REJECTED_REQUESTS), "request_id", "left_semi")
-        return require_total(requests.count(), accepted=ingest.accepted(validated).count(), rejected=quarantined.count())
+        accepted = ingest.accepted(validated).count()
+    quarantined = requests.join(output.read(REJECTED_REQUESTS), "request_id", "left_semi")
+    return require_total(requests.count(), accepted=accepted, rejected=quarantined.count())
 
 
 def store_requests(

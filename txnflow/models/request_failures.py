@@ -79,8 +79,8 @@ def fit_failures(training: DataFrame) -> FailureModel:
 def score_failures(events: DataFrame, model: FailureModel) -> DataFrame:
     """Add the ``probability`` of a server error, from endpoint and latency alone."""
     weights = model.weights.first()
-    features = _features(weights.failure_rate, weights.usual_steps)
-    log_odds = sum((value * weight for value, weight in zip(features, weights.coefficients, strict=True)), weights.intercept)
+    terms = zip(_features(weights.failure_rate, weights.usual_steps), weights.coefficients, strict=True)
+    log_odds = weights.intercept + sum(feature * coefficient for feature, coefficient in terms)
     known = join_lookup(events.withColumn("step", _latency_step()), model.endpoints, ["endpoint"], "left")
     return known.fillna(0, list(_SUMS)).select(*events.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 

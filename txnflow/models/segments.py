@@ -89,4 +89,5 @@ def _cluster(points: DataFrame, cell: list[Column], segments: int) -> list[list[
 
 
 def _used_centres(fit: KMeansModel) -> list[list[float]]:
-    return [centre.tolist() for centre, size in zip(fit.clusterCenters(), fit.summary.clusterSizes, strict=False) if size]
+    sizes = fit.summary.clusterSizes
+    return [centre.tolist() for number, centre in enumerate(fit.clusterCenters()) if sizes[number]]

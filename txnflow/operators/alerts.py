@@ -5,7 +5,7 @@ All but ``latest_alerts`` take batch and streaming input alike.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.ids import digest, id_for_record
@@ -48,6 +48,23 @@ def over_threshold(events: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
     return events.where(reaches(F.col("amount"), threshold))
 
 
+def may_reach(value: Column, threshold: float) -> Column:
+    """A quick test on raw text, false only if no amount in it, at any depth, can reach ``threshold``.
+
+    That is certain if every amount is a plain number with fewer whole digits than the threshold and no
+    Unicode escape could hide another. Most records are like that, and need not be parsed.
+    """
+    if not 10 <= threshold < 1e13:
+        return F.lit(True)
+    small_number = rf"\d{{1,{len(str(int(threshold))) - 1}}}(?:\.\d{{1,2}})?[,}}]"
+    return value.rlike(rf'amount\\?+"(?!:{small_number})') | value.contains(r"\u")
+
+
+def large_events(records: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """``over_threshold`` of ``decode_events``, parsing only the records that may qualify."""
+    return over_threshold(decode_events(records.where(may_reach(F.col("record_value"), threshold))), threshold)
+
+
 def to_alert_records(events: DataFrame) -> DataFrame:
     """Replace each decoded event's value by its alert. Key, position and time stay the event's."""
     alert = F.to_json(F.struct(F.lit(THRESHOLD_EXCEEDED).alias("alert"), "type", "amount"))

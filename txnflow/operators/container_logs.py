@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.json_text import JsonSchema, as_string
-from txnflow.functions.text import has_phrase
+from txnflow.functions.text import has_phrase, phrase_tokens
 from txnflow.functions.times import iso_instant
 from txnflow.operators.skew import first_per_key
 
@@ -18,7 +18,7 @@ def parse_container_logs(lines: DataFrame) -> DataFrame:
     """One row per container log line. A line that is no log entry is its own ``message``, unparsed."""
     parsed = F.isnotnull("log")
     return (
-        lines.where(F.col("file_path").startswith(CONTAINER_FOLDER))
+        _of_containers(lines)
         .withColumn("entry", LOG_ENTRY.parse("line"))
         .withColumn("log", as_string(F.col("entry.log")))
         .select(
@@ -33,8 +33,13 @@ def parse_container_logs(lines: DataFrame) -> DataFrame:
     )
 
 
-def search_phrases(messages: DataFrame, phrases: Sequence[str], count: int = 20) -> DataFrame:
-    """Per phrase, the ``count`` newest dated lines whose ``message`` holds it, found in one scan."""
+def search_phrases(lines: DataFrame, phrases: Sequence[str], count: int = 20) -> DataFrame:
+    """Per phrase, the ``count`` newest dated log entries whose message holds it, found in one scan.
+
+    A raw line is parsed only if it has the longest token of some phrase, or an escape that could hide it.
+    """
+    telltales = "|".join(max(phrase_tokens(phrase), key=len) for phrase in phrases)
+    messages = parse_container_logs(_of_containers(lines).where(F.col("line").rlike(rf"(?iu){telltales}|\\u")))
     found = [F.when(has_phrase(F.col("message"), phrase), phrase) for phrase in phrases]
     matches = (
         messages.select(F.explode(F.array(*found)).alias("phrase"), "file_path", "line_no", "ts", "message")
@@ -43,3 +48,7 @@ def search_phrases(messages: DataFrame, phrases: Sequence[str], count: int = 20)
     )
     newest = first_per_key(matches, ["phrase"], [F.desc("ts"), "file_path", "line_no"], count)
     return newest.select("phrase", "position", "file_path", "line_no", "ts", "message")
+
+
+def _of_containers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("file_path").startswith(CONTAINER_FOLDER))

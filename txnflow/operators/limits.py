@@ -1,15 +1,16 @@
 """Attempt limits, replayed exactly over a log of ``event_id``, ``ts`` and a key.
 
-Whether an attempt passes depends on which earlier ones passed, so no window function can decide it. Keys
-of ordinary size are sorted and scanned in one pass. A key with more than ``task_rows`` attempts is cut
-into blocks of time instead, which are solved in parallel and then chained (see ``_granted``).
+Whether an attempt passes depends on which earlier ones passed, so no window function can decide it. A pause
+of more than one window resets a limit, though, so a busy key's attempts fall into independent stretches
+that go to different tasks, where they are sorted and scanned. A stretch with more than ``task_rows``
+attempts is cut into blocks of time instead, which are solved in parallel and chained (see ``_granted``).
 """
 
 from datetime import timedelta
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,9 @@ from txnflow.sources.scratch import materialized
 LIMIT = 5
 WINDOW = timedelta(seconds=60)
 
-TASK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
+BUSY_KEY_ROWS = 1_000
+STRETCH_BLOCK_WINDOWS = 16
 BLOCK_FAN_OUT = 64
 
 # The scans travel with their tasks, so executors need no copy of this package.
@@ -38,9 +41,9 @@ def sliding_limit(
     Refused attempts never count against later ones. Attempts without a key are left out.
     """
     _check(limit, window)
-    light, heavy = _split_by_weight(attempts, key, task_rows)
+    light, heavy = _split_by_weight(attempts, key, micros(window), task_rows)
     scan = partial(limit_scans.slide, key=key, limit=limit, window=micros(window))
-    decided = _in_key_order(light, key).mapInArrow(scan, _extended(light, "allowed boolean"))
+    decided = light.mapInArrow(scan, _extended(light, "allowed boolean"))
     if heavy is not None:
         decided = decided.unionByName(_slide_heavy(heavy, key, limit, micros(window)))
     return decided.drop("at")
@@ -55,9 +58,9 @@ def anchored_limit(
     attempts are counted but do not extend it. Attempts without a key are left out.
     """
     _check(limit, window)
-    light, heavy = _split_by_weight(attempts, key, task_rows)
+    light, heavy = _split_by_weight(attempts, key, micros(window), task_rows)
     scan = partial(limit_scans.anchor, key=key, window=micros(window))
-    numbered = _in_key_order(light, key).mapInArrow(scan, _extended(light, "opened bigint, attempt_no bigint"))
+    numbered = light.mapInArrow(scan, _extended(light, "opened bigint, attempt_no bigint"))
     if heavy is not None:
         numbered = numbered.unionByName(_anchor_heavy(heavy, key, micros(window)))
     return numbered.select(
@@ -86,19 +89,28 @@ def _check(limit: int, window: timedelta) -> None:
         raise ValueError("the limit and the window must be positive")
 
 
-def _split_by_weight(attempts: DataFrame, key: str, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The attempts of keys that one task can scan, and those of the other keys if there are any."""
-    timed = attempts.where(F.isnotnull(key)).withColumn("at", F.unix_micros("ts"))
-    heavy_keys = timed.groupBy(key).count().where(F.col("count") > task_rows).select(key)
-    if heavy_keys.isEmpty():
-        return timed, None
-    heavy_keys = materialized(heavy_keys)
-    light = join_lookup(timed, heavy_keys, [key], "left_anti").select(timed.columns)
-    return light, materialized(join_lookup(timed, heavy_keys, [key], "left_semi"))
-
+def _split_by_weight(attempts: DataFrame, key: str, window: int, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stretches that one task can scan, partitioned and sorted for it, and the others if there are any.
 
-def _in_key_order(attempts: DataFrame, key: str) -> DataFrame:
-    return attempts.repartition(key).sortWithinPartitions(key, "at", "event_id")
+    Pauses are looked for between blocks of time, so the window per key sees just one row per block.
+    """
+    timed = attempts.where(F.isnotnull(key)).withColumn("at", F.unix_micros("ts"))
+    in_blocks = timed.withColumn("block", _block("at", 0, window * STRETCH_BLOCK_WINDOWS))
+    of_key = Window.partitionBy(key)
+    stretches = materialized(
+        in_blocks.groupBy(key, "block")
+        .agg(F.count("*").alias("rows"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("key_rows", F.sum("rows").over(of_key))
+        .where(F.col("key_rows") > min(BUSY_KEY_ROWS, task_rows))
+        .withColumn("after_pause", F.col("first") - F.lag("last").over(of_key.orderBy("block")) > window)
+        .withColumn("stretch", F.count_if("after_pause").over(of_key.orderBy("block")))
+        .withColumn("heavy", F.sum("rows").over(Window.partitionBy(key, "stretch")) > task_rows)
+        .select(key, "block", "stretch", "heavy")
+    )
+    placed = join_lookup(in_blocks, stretches, [key, "block"], "left")
+    light = placed.where("heavy IS NOT true").repartition(key, "stretch").select(timed.columns)
+    heavy = None if stretches.where("heavy").isEmpty() else materialized(placed.where("heavy").select(timed.columns))
+    return light.sortWithinPartitions(key, "at", "event_id"), heavy
 
 
 def _extended(rows: DataFrame, fields: str) -> StructType:

@@ -22,7 +22,7 @@ def parse_request_events(records: DataFrame) -> DataFrame:
         lambda entry: _entry(F.btrim(entry["key"], F.lit(" @")), entry["value"]),
     )
     return (
-        records.withColumn("json_fields", parse_fields("record_value"))
+        records.withColumn("json_fields", parse_fields(F.col("record_value")))
         .withColumn("fields", evaluated_once(entries, lambda named: F.map_from_entries(last_per_key(named))))
         .drop("json_fields")
     )

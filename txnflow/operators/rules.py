@@ -22,9 +22,10 @@ class Rule:
     message: str
 
 
+HIGH_AMOUNT_LIMIT = 1000
 HIGH_AMOUNT = Rule(
     "high_amount",
-    condition="amount > 1000 AND NOT isnan(amount)",
+    condition=f"amount > {HIGH_AMOUNT_LIMIT} AND NOT isnan(amount)",
     message="'High amount transaction detected: ' || coalesce(id, 'null')",
 )
 DEFAULT_RULES = (

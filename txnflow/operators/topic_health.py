@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.functions.json_text import as_text, json_type, parse_leading_entries
+from txnflow.functions.json_text import JsonSchema, as_text, json_type, last_per_key, parse_leading_fields
 from txnflow.functions.times import HOUR, floor_time, millis_between, shifted
 from txnflow.operators.ordering import scan_earlier
 from txnflow.operators.skew import union_all
@@ -42,43 +42,52 @@ def check_contracts(
     records: DataFrame, contracts: Mapping[str, Mapping[str, FieldSpec]] = MESSAGE_CONTRACTS
 ) -> DataFrame:
     """One row per record and ``violation``: ``not_object``, or the name of a field that does not fit."""
+    names = sorted({field for contract in contracts.values() for field in contract})
+    message = JsonSchema(", ".join(f"`{name}` string" for name in names), typed=tuple(names), keeps_nulls=True)
     topic, fields = F.col("topic"), F.col("fields")
     checks = [F.when(fields.isNull(), "not_object")] + [
-        F.when((topic == name) & _breaks(fields, field, spec), field)
+        F.when((topic == name) & _breaks(fields[field], spec), field)
         for name, contract in contracts.items()
         for field, spec in contract.items()
     ]
     return (
         records.where(topic.isin(*contracts))
-        .withColumn("entries", parse_leading_entries("record_value"))
-        .withColumn("fields", F.map_from_entries("entries"))
+        .withColumn("fields", message.parse_leading("record_value"))
         .select("topic", *POSITION, F.explode(F.array(*checks)).alias("violation"))
         .where(F.isnotnull("violation"))
         .distinct()
     )
 
 
-def _breaks(fields: Column, name: str, spec: FieldSpec) -> Column:
-    value = fields[name]
+def _breaks(value: Column, spec: FieldSpec) -> Column:
     fits = json_type(value) == spec.json_type
     if spec.one_of:
         fits &= as_text(value).isin(*spec.one_of)
-    return F.map_contains_key(fields, name) & ~fits
+    return value.isNotNull() & ~fits
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
-    """How often, and from when to when, each top-level field occurs on a topic with each JSON type."""
-    return (
-        records.drop("record_key")
-        .distinct()
-        .withColumn("entries", parse_leading_entries("record_value"))
-        .select("topic", "record_ts", F.inline("entries"))
-        .groupBy("topic", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("record_ts").alias("first_seen"),
-            F.max("record_ts").alias("last_seen"),
+    """How often, and from when to when, each top-level field occurs on a topic with each JSON type.
+
+    Records are counted by their shape, the list of their names and types, and only shapes are taken apart.
+    """
+    shapes = (
+        records.withColumn("fields", parse_leading_fields("record_value"))
+        .select(
+            "topic",
+            *POSITION,
+            "record_ts",
+            F.map_keys("fields").alias("key"),
+            F.transform(F.map_values("fields"), json_type).alias("value"),
         )
+        .distinct()
+        .groupBy("topic", "key", "value")
+        .agg(F.count("*").alias("records"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
+    )
+    return (
+        shapes.select("topic", "records", "first", "last", F.inline(last_per_key(F.arrays_zip("key", "value"))))
+        .groupBy("topic", as_text(F.col("key")).alias("field_name"), F.col("value").alias("json_type"))
+        .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
 
 

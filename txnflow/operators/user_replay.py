@@ -71,7 +71,8 @@ def _with_refusals(users: DataFrame, commands: DataFrame, referrers: DataFrame)
 def _first_guess(users: DataFrame, commands: DataFrame) -> DataFrame:
     """Steps in which a user takes an email, or none by deletion, guessing that it stays with its first holder."""
     user = F.when(F.col("route") == CREATE, new_user_id()).otherwise(F.col("target_id"))
-    claims = commands.select(SEQUENCE, user.alias("user"), F.when(F.col("route") != DELETE, F.col("email")).alias("email"))
+    email = F.when(F.col("route") != DELETE, F.col("email"))
+    claims = commands.select(SEQUENCE, user.alias("user"), email.alias("email"))
     held = lookup(users, "email", claims.select("email")).select(F.lit(_BEFORE_ALL_COMMANDS), "id", "email")
     steps = claims.union(held)
     first_holders = steps.groupBy("email").agg(F.min_by("user", SEQUENCE).alias("first_holder"))

@@ -41,8 +41,7 @@ def error_phrase_search(
     spark: SparkSession, data_dir: str, *, phrases: Sequence[str] = ERROR_PHRASES, count: int = 20
 ) -> DataFrame:
     """Per phrase, the newest container log messages that hold it."""
-    messages = container_logs.parse_container_logs(Store(spark, data_dir).read(LOG_LINES))
-    return container_logs.search_phrases(messages, phrases, count)
+    return container_logs.search_phrases(Store(spark, data_dir).read(LOG_LINES), phrases, count)
 
 
 def _proxy_requests(spark: SparkSession, data_dir: str) -> DataFrame:

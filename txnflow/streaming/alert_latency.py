@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD
-from txnflow.operators.alerts import decode_events, over_threshold
+from txnflow.operators.alerts import large_events
 from txnflow.operators.audits import ALERT_DEADLINE, alert_delays
 from txnflow.operators.skew import union_all
 from txnflow.sources.catalog import ALERTS_TOPIC, MONEY_TOPICS
@@ -39,7 +39,7 @@ def measure_alert_delays(
     state store holds each key's first event time and emits it whenever an event or alert of that key
     arrives. The alerts within its deadline are then read back from a dated table.
     """
-    events = over_threshold(decode_events(stream_topics(source, MONEY_TOPICS)), threshold)
+    events = large_events(stream_topics(source, MONEY_TOPICS), threshold)
     event_times = events.selectExpr("record_key", "record_ts AS event_ts").dropna()
     alert_times = stream_topics(source, [ALERTS_TOPIC]).selectExpr("record_key", "record_ts AS alert_ts").dropna()
     first_events = union_all([event_times, alert_times]).groupBy("record_key").agg(F.min("event_ts").alias("event_ts"))

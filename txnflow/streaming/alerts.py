@@ -58,8 +58,7 @@ def detect_threshold_alerts(
     source: Store, output: Store, *, threshold: float = ALERT_THRESHOLD, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish an alert, under the event's key, for each payment or transfer that reaches the threshold."""
-    events = alerts.decode_events(stream_topics(source, MONEY_TOPICS))
-    raised = alerts.to_alert_records(alerts.over_threshold(events, threshold))
+    raised = alerts.to_alert_records(alerts.large_events(stream_topics(source, MONEY_TOPICS), threshold))
     return _publish_alerts(raised, output, Producer.THRESHOLD_DETECTOR, every)
 
 
@@ -67,7 +66,8 @@ def apply_high_amount_rule(
     source: Store, output: Store, *, strict: bool = False, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish a plain-text alert for each event in the outbox change feed that the high-amount rule matches."""
-    events = rules.events_in_changes(read_changes(stream_topics(source, [CHANGES_TOPIC])), strict)
+    may_match = alerts.may_reach(F.col("record_value"), rules.HIGH_AMOUNT_LIMIT)
+    events = rules.events_in_changes(read_changes(stream_topics(source, [CHANGES_TOPIC]).where(may_match)), strict)
     raised = rules.apply_rules(events, [rules.HIGH_AMOUNT]).selectExpr(
         "topic",
         *POSITION,

@@ -174,11 +174,18 @@ def test_access_logs_are_loaded_once_and_unfit_lines_quarantined(source, output)
 
 def test_retention_keeps_calendar_days(source, output):
     deliver(source, catalog.REQUEST_EVENTS, [{"doc_id": day, "ts": at(days=day)} for day in (-3, -2, 0)])
+    files = []
     for _ in range(2):
         request_index.apply_retention(source, output, keep_days=3)
         assert rows_of(output.read(catalog.REQUEST_EVENTS), "doc_id") == [(-2,), (0,)]
+        files.append(sorted(Path(output.root).rglob("*")))
+    assert files[0] == files[1]
     assert day_folders(output, catalog.REQUEST_EVENTS) == ["2025-03-08", "2025-03-10"]
 
+    deliver(source, catalog.REQUEST_EVENTS, [{"doc_id": 1, "ts": at(days=1)}])
+    request_index.apply_retention(source, output, keep_days=3)
+    assert rows_of(output.read(catalog.REQUEST_EVENTS), "doc_id") == [(0,), (1,)]
+
 
 @pytest.mark.parametrize("job", [outbox.backfill_sent, outbox.mark_delivered])
 def test_outbox_repairs_change_nothing_on_their_own_output(spark, odd_data, output, job):

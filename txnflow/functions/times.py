@@ -20,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` as triggers, watermarks and time windows take it."""
+    return f"{micros(span)} microseconds"
+
+
 def shifted(ts: Column | str, span: timedelta) -> Column:
     """The instant exactly ``span`` after ``ts``."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from txnflow.functions.times import utc_day
 from txnflow.operators.access_logs import parse_access_logs
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import LOG_LINES
@@ -35,4 +36,6 @@ def load_access_logs(source: Store, output: Store) -> None:
     """Add the proxy's log lines to a typed table by UTC day, and quarantine those that do not fit."""
     with cached(parse_access_logs(source.read(LOG_LINES).distinct())) as lines, concurrently(output.spark) as start:
         start(output.append, UNFIT_LINES, lines.where(F.isnull("ts")))
-        start(output.append, ACCESS_LOG, lines.where(F.isnotnull("ts")))
+        # Removing repeated lines scatters the days, and each task would write a small file for every one.
+        by_day = lines.where(F.isnotnull("ts")).withColumn("day", utc_day("ts")).hint("rebalance", "day")
+        start(output.append, ACCESS_LOG, by_day)

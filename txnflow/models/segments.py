@@ -45,22 +45,25 @@ def fit_segments(features: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     centres = _cluster(points, [F.floor(F.col(axis) / CELL_WIDTH) for axis in "xy"], segments)
     if len(centres) < segments:
         centres = _cluster(points, [F.col("x"), F.col("y")], segments)
-    by_amount = sorted(centres, key=lambda centre: centre[::-1])
+    amounts = points.groupBy(_nearest([F.col("x"), F.col("y")], centres)).agg(F.avg("y")).collect()
+    by_amount = [centres[place] for place, _ in sorted(amounts, key=lambda row: row[::-1])]
     rows = [(number, centre, mean, deviation) for number, centre in enumerate(by_amount)]
     return literal_rows(features.sparkSession, rows, SEGMENT_MODEL.schema)
 
 
 def assign_segments(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest."""
-    candidates = [
-        F.struct(
-            F.hypot(*(axis - at for axis, at in zip(_scaled(row.mean, row.deviation), row.centre, strict=True))),
-            F.lit(row.segment).alias("segment"),
-        )
-        for row in model.collect()
-    ]
-    nearest = F.array_min(F.array(*candidates))["segment"] if candidates else F.lit(None).cast("int")
-    return features.withColumn("segment", nearest)
+    rows = sorted(model.collect())
+    if not rows:
+        return features.withColumn("segment", F.lit(None).cast("int"))
+    point = _scaled(rows[0].mean, rows[0].deviation)
+    return features.withColumn("segment", _nearest(point, [row.centre for row in rows]))
+
+
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
+    """The place in ``centres`` of the one nearest to ``point``."""
+    distances = F.array(*(F.hypot(point[0] - x, point[1] - y) for x, y in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _scaled(mean: list[float], deviation: list[float]) -> list[Column]:

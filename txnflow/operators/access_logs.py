@@ -75,6 +75,22 @@ def _unless_dash(value: Column) -> Column:
     return F.nullif(value, F.lit("-"))
 
 
+def as_request_events(requests: DataFrame) -> DataFrame:
+    """Each logged request once, in the columns that the request metrics read. Query strings are left out."""
+    return (
+        requests.where(F.isnotnull("ts"))
+        .select(
+            "file_path",
+            "line_no",
+            "ts",
+            F.substring_index("path", "?", 1).alias("endpoint"),
+            F.col("status").alias("status_code"),
+            F.rint(F.col("response_seconds") * 1000).try_cast("int").alias("latency_ms"),
+        )
+        .distinct()
+    )
+
+
 def upstream_distribution(requests: DataFrame) -> DataFrame:
     """Successes, failures, share of all successes and mean response time per answering server."""
     succeeded = F.coalesce(F.col("status") < FIRST_FAILURE_STATUS, F.lit(False))

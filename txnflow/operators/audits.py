@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import ALERT_THRESHOLD, reaches
-from txnflow.functions.times import millis_between, shifted
+from txnflow.functions.times import HOUR, floor_time, millis_between, shifted
 from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.catalog import MONEY_TOPICS, POSITION
 
@@ -55,6 +55,31 @@ def audit_delivery(outbox: DataFrame, records: DataFrame, topics: Sequence[str]
     return _tally(sources, ["topic", "event_id"]).where(F.col("topic").isin(*topics)).withColumn("status", status)
 
 
+def publish_delays(outbox: DataFrame, records: DataFrame) -> DataFrame:
+    """Per topic and hour of queueing, how long events waited from their first outbox row to their first record.
+
+    An event whose first record is missing, or older than its row, does not count as ``published``.
+    """
+    sources = [
+        outbox.selectExpr("type AS topic", "aggregate_id AS event_id", "created_at AS queued_at"),
+        records.selectExpr("topic", "record_key AS event_id", "record_ts AS published_at"),
+    ]
+    delay = F.when(F.col("published_at") >= F.col("queued_at"), millis_between("queued_at", "published_at"))
+    return (
+        union_all(source.dropna() for source in sources)
+        .groupBy("topic", "event_id")
+        .agg(F.min("queued_at").alias("queued_at"), F.min("published_at").alias("published_at"))
+        .where(F.isnotnull("queued_at"))
+        .groupBy("topic", floor_time("queued_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("queued"),
+            F.count(delay).alias("published"),
+            F.avg(delay).alias("mean_delay_ms"),
+            F.max(delay).alias("max_delay_ms"),
+        )
+    )
+
+
 def audit_dual_writes(events: DataFrame, outbox: DataFrame) -> DataFrame:
     """Events without an outbox row and outbox rows without their event.
 

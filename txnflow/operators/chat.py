@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.ids import id_for_request
-from txnflow.functions.json_text import JsonSchema, as_integer, as_scalar_text
+from txnflow.functions.json_text import JsonSchema, as_integer, as_scalar_text, as_text
 from txnflow.functions.times import iso_local_instant, utc_text
 from txnflow.operators.ordering import scan_earlier, with_sequence
 from txnflow.operators.skew import first_per_key, join_lookup
@@ -26,8 +26,8 @@ def read_inbound(requests: DataFrame) -> DataFrame:
     """The chat requests with their fields, and the ``reason`` to reject those that are unusable."""
     message = F.col("message")
     fields = {
-        "content": as_scalar_text(message["content"]),
-        "sender": as_scalar_text(message["sender"]),
+        "content": as_text(message["content"]),
+        "sender": as_text(message["sender"]),
         "type": F.when(message["type"].isin(*EVENT_TYPES), message["type"]).otherwise(DEFAULT_EVENT_TYPE),
         "named_conversation_id": as_integer(message["conversationId"]),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.json_text import JsonSchema, as_string
 from txnflow.functions.text import has_phrase, phrase_tokens
 from txnflow.functions.times import iso_instant
+from txnflow.operators.ordering import scan_earlier
 from txnflow.operators.skew import first_per_key
 
 CONTAINER_FOLDER = "containers/"
@@ -50,5 +51,33 @@ def search_phrases(lines: DataFrame, phrases: Sequence[str], count: int = 20) ->
     return newest.select("phrase", "position", "file_path", "line_no", "ts", "message")
 
 
+def error_groups(messages: DataFrame) -> DataFrame:
+    """The logged errors by ``signature``, which is their message with every number replaced by ``#``.
+
+    Indented lines and ``Caused by:`` lines are the stack trace of the entry before them in their file.
+    """
+    message, in_trace = F.col("message"), F.col("in_trace")
+    lines = (
+        messages.where("parsed")
+        .withColumn("in_trace", message.rlike(r"\A(?:[ \t]|Caused by:)"))
+        .withColumn("signature", F.when(message.startswith("ERROR"), F.regexp_replace(message, r"\d+", "#")))
+        .select("file_path", "line_no", "container_id", "ts", in_trace, "signature")
+        .distinct()
+    )
+    entry = F.when(~in_trace, F.struct("line_no", "signature"))
+    return (
+        scan_earlier(lines, ["file_path"], "line_no", maxima={"entry": entry})
+        .groupBy(F.when(in_trace, F.col("entry.signature")).otherwise(F.col("signature")).alias("signature"))
+        .agg(
+            F.count_if(~in_trace).alias("errors"),
+            F.count_if(in_trace).alias("trace_lines"),
+            F.count_distinct("container_id").alias("containers"),
+            F.min(F.when(~in_trace, F.col("ts"))).alias("first_seen"),
+            F.max(F.when(~in_trace, F.col("ts"))).alias("last_seen"),
+        )
+        .where(F.isnotnull("signature"))
+    )
+
+
 def _of_containers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").startswith(CONTAINER_FOLDER))

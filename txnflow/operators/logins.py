@@ -1,11 +1,11 @@
 """Login attempts. They carry whether the password was right, never the password."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.times import utc_day
-from txnflow.operators.ordering import SEQUENCE, scan_earlier, with_sequence
-from txnflow.operators.skew import first_per_key, join_lookup
+from txnflow.operators.ordering import scan_earlier, with_sequence
+from txnflow.operators.skew import join_lookup
 
 STREAK_LENGTH = 3
 
@@ -24,33 +24,40 @@ def login_outcomes(attempts: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def number_runs(attempts: DataFrame) -> DataFrame:
-    """The complete attempts with a ``run`` number that a run of failures shares with the success ending it."""
-    complete = attempts.select("event_id", "ts", "email", "password_ok").dropna()
-    ordered = with_sequence(complete, ["email", "ts", "event_id"])
-    return scan_earlier(ordered, ["email"], sums={"run": F.col("password_ok").cast("int")})
+def with_failures_before(attempts: DataFrame) -> DataFrame:
+    """The complete attempts with the number of failures in a row that their email had just before.
 
+    A run of failures shares its ``run`` number, from 0, with the success that ends it.
+    """
+    succeeded = F.col("password_ok")
+    ordered = with_sequence(attempts.select("event_id", "ts", "email", succeeded).dropna(), ["email", "ts", "event_id"])
+    so_far = scan_earlier(ordered, ["email"], sums={"run": succeeded.cast("int"), "failed": (~succeeded).cast("int")})
+    at_reset = scan_earlier(so_far, ["email"], maxima={"failed_earlier": F.when(succeeded, F.col("failed"))})
+    in_this_run = F.col("failed") - F.zeroifnull("failed_earlier")
+    return at_reset.select("event_id", "ts", "email", succeeded, "run", in_this_run.alias("failures_before"))
 
-def streak_triggers(runs: DataFrame, length: int = STREAK_LENGTH) -> DataFrame:
-    """The failures of ``number_runs`` at which a run reaches ``length``."""
-    failures = first_per_key(runs.where(~F.col("password_ok")), ["email", "run"], [SEQUENCE], length)
-    return failures.where(F.col("position") == length).drop("position")
+
+def completes_streak(length: int = STREAK_LENGTH) -> Column:
+    """Whether an attempt of ``with_failures_before`` is the failure at which a run reaches ``length``."""
+    return ~F.col("password_ok") & (F.col("failures_before") == length - 1)
 
 
 def failure_streaks(attempts: DataFrame, length: int = STREAK_LENGTH) -> DataFrame:
     """One row per unbroken run of at least ``length`` failed logins of one email."""
-    runs = number_runs(attempts)
-    failed = ~F.col("password_ok")
-    summaries = runs.groupBy("email", "run").agg(
-        F.min_by("event_id", SEQUENCE).alias("first_event_id"),
-        F.count_if(failed).alias("failures"),
-        F.min("ts").alias("started_at"),
-        F.max(F.when(failed, F.col("ts"))).alias("ended_at"),
-        F.bool_or("password_ok").alias("then_succeeded"),
-    )
-    flagged = streak_triggers(runs, length).select("email", "run", F.col("ts").alias("flagged_at"))
-    return summaries.join(flagged, ["email", "run"]).select(
-        "first_event_id", "email", "failures", "started_at", "flagged_at", "ended_at", "then_succeeded"
+    failed, ts = ~F.col("password_ok"), F.col("ts")
+    return (
+        with_failures_before(attempts)
+        .groupBy("email", "run")
+        .agg(
+            F.min_by("event_id", "failures_before").alias("first_event_id"),
+            F.count_if(failed).alias("failures"),
+            F.min(ts).alias("started_at"),
+            F.min(F.when(completes_streak(length), ts)).alias("flagged_at"),
+            F.max(F.when(failed, ts)).alias("ended_at"),
+            F.bool_or("password_ok").alias("then_succeeded"),
+        )
+        .where(F.col("failures") >= length)
+        .select("first_event_id", "email", "failures", "started_at", "flagged_at", "ended_at", "then_succeeded")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_finite, money, risk_level
-from txnflow.functions.times import floor_time, micros, utc_day
+from txnflow.functions.times import floor_time, interval_text, micros, utc_day
 from txnflow.operators.skew import join_lookup
 
 SPAN = timedelta(minutes=5)
@@ -79,7 +79,7 @@ def windows_over(
     panes: DataFrame, length: timedelta = SPAN, slide: timedelta = SLIDE, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``."""
-    window = F.window("pane_start", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
+    window = F.window("pane_start", interval_text(length), interval_text(slide))
     return (
         panes.groupBy("account", window)
         .agg(F.sum("total").alias("total"), F.sum("events").alias("events"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.jobs.logs import ACCESS_LOG, load_access_logs
 from txnflow.operators import access_logs, container_logs
+from txnflow.operators.request_metrics import service_health
 from txnflow.sources.catalog import LOG_LINES
 from txnflow.sources.store import Store
 from txnflow.streaming.observability import CONTAINER_LOGS, ship_container_logs
@@ -30,6 +31,12 @@ def upstream_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_logs.outage_episodes(access_logs.failed_tries(_proxy_requests(spark, data_dir)))
 
 
+def proxy_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput, error rate and exact p95 response time per path and hour, as the proxy saw them."""
+    events = access_logs.as_request_events(_proxy_requests(spark, data_dir))
+    return service_health(events).withColumnRenamed("start", "hour_start")
+
+
 def container_log_shipping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every container log line, tagged with service name and environment."""
     output = Store.scratch(spark)
@@ -44,5 +51,10 @@ def error_phrase_search(
     return container_logs.search_phrases(Store(spark, data_dir).read(LOG_LINES), phrases, count)
 
 
+def container_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error in the container logs, with how often, where and when each occurred."""
+    return container_logs.error_groups(container_logs.parse_container_logs(Store(spark, data_dir).read(LOG_LINES)))
+
+
 def _proxy_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_logs.parse_access_logs(Store(spark, data_dir).read(LOG_LINES))

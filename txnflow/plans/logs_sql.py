@@ -1,5 +1,6 @@
 """The results of ``plans.logs`` in DuckDB's SQL."""
 
+from txnflow.plans.requests_sql import health_of
 from txnflow.plans.sql_parts import iso_instant, json_object, typed_field
 
 _PROXY_REQUESTS = r"""(
@@ -60,6 +61,12 @@ SELECT upstream, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS failed_
 FROM numbered GROUP BY upstream, episode HAVING count(*) >= 3
 """
 
+PROXY_SERVICE_HEALTH = health_of(f"""(
+    SELECT ts, split_part(path, '?', 1) AS endpoint, status AS status_code,
+           try_cast(response_seconds * 1000 AS INT) AS latency_ms
+    FROM ({ACCESS_LOG_LOAD}) WHERE path IS NOT NULL
+)""")
+
 CONTAINER_LOG_SHIPPING_STREAM = rf"""
 WITH documents AS (
     SELECT DISTINCT *, {json_object("line")} AS doc FROM log_lines WHERE starts_with(file_path, 'containers/')
@@ -84,3 +91,18 @@ FROM (
 WHERE contains(' ' || regexp_replace(lower(message), '[^\pL\pN]+', ' ', 'g') || ' ', ' ' || lower(phrase) || ' ')
 QUALIFY position <= 20
 """
+
+CONTAINER_ERROR_GROUPS = rf"""
+WITH lines AS (
+    SELECT *, count(*) FILTER (NOT regexp_matches(message, '^([ \t]|Caused by:)'))
+              OVER (PARTITION BY file_path ORDER BY line_no) AS entry
+    FROM ({CONTAINER_LOG_SHIPPING_STREAM}) WHERE parsed
+), entries AS (
+    SELECT container_id, first(message ORDER BY line_no) AS head, first(ts ORDER BY line_no) AS logged_at,
+           count(*) - 1 AS trace
+    FROM lines GROUP BY container_id, file_path, entry
+)
+SELECT regexp_replace(head, '\d+', '#', 'g') AS signature, count(*) AS errors, sum(trace)::BIGINT AS trace_lines,
+       count(DISTINCT container_id) AS containers, min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM entries WHERE starts_with(head, 'ERROR') GROUP BY signature
+"""

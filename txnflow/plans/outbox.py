@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.jobs import outbox as jobs
-from txnflow.operators.audits import audit_delivery, audit_dual_writes
+from txnflow.operators.audits import audit_delivery, audit_dual_writes, publish_delays
 from txnflow.operators.constraints import backfill_nulls
 from txnflow.operators.outbox import PAGE_SIZE, pending_page
 from txnflow.plans.inputs import money_events
@@ -76,3 +76,9 @@ def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, whether what the outbox calls sent reached its topic, and only once."""
     store = Store(spark, data_dir)
     return audit_delivery(store.read(OUTBOX), read_topics(store, MONEY_TOPICS))
+
+
+def outbox_publish_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour, how many queued events were published and how long they waited."""
+    store = Store(spark, data_dir)
+    return publish_delays(store.read(OUTBOX), read_topics(store))

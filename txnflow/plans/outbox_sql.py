@@ -3,6 +3,7 @@
 from txnflow.plans.sql_parts import (
     CHANGES,
     MONEY_EVENTS,
+    floor_time,
     integer_field,
     iso_instant,
     records,
@@ -98,3 +99,15 @@ SELECT topic, event_id,
             WHEN marked_sent < queued THEN 'pending' ELSE 'ok' END AS status
 FROM in_outbox FULL JOIN on_topics USING (topic, event_id) WHERE event_id IS NOT NULL
 """
+
+OUTBOX_PUBLISH_DELAYS = f"""
+WITH events AS (
+    SELECT type, min(created_at) AS queued_at, epoch_us(min(record_ts)) - epoch_us(queued_at) AS waited
+    FROM outbox LEFT JOIN topic_records ON topic = type AND record_key = aggregate_id
+    WHERE type IS NOT NULL AND aggregate_id IS NOT NULL AND created_at IS NOT NULL GROUP BY type, aggregate_id
+)
+SELECT type AS topic, {floor_time("queued_at", 3600)} AS hour_start, count(*) AS queued,
+       count(*) FILTER (waited >= 0) AS published, avg(waited // 1000) FILTER (waited >= 0) AS mean_delay_ms,
+       max(waited // 1000) FILTER (waited >= 0) AS max_delay_ms
+FROM events GROUP BY ALL
+"""

@@ -82,9 +82,15 @@ FROM ({_busiest("request_events")})
 
 BUSIEST_ENDPOINT_AVERAGES = _busiest("request_events")
 
-SERVICE_HEALTH = f"""
+
+def health_of(events: str) -> str:
+    """The hourly health of any table of request events."""
+    return f"""
 SELECT endpoint, {floor_time("ts", 3600)} AS hour_start, count(*) AS requests, count(*) / 3600 AS per_second,
        count(*) FILTER (status_code >= 500) AS errors, errors / requests AS error_rate,
        quantile_cont(latency_ms, 0.95) AS p95_latency_ms
-FROM request_events WHERE endpoint IS NOT NULL GROUP BY endpoint, hour_start
+FROM {events} WHERE endpoint IS NOT NULL GROUP BY endpoint, hour_start
 """
+
+
+SERVICE_HEALTH = health_of("request_events")

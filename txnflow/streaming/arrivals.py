@@ -25,7 +25,7 @@ class Arrivals:
 
     def __init__(self, output: Store, history: Table, batch: DataFrame, key: str):
         self._output, self._history, self._batch, self._key = output, history, batch, key
-        self.are_first = not output.has(history)
+        self._are_first = not output.has(history)
 
     def near(
         self,
@@ -39,7 +39,7 @@ class Arrivals:
 
         While there is no history, all rows stem from the batch, and all are returned.
         """
-        if self.are_first:
+        if self._are_first:
             return rows
         in_reach = F.col(time).between(shifted("first_arrival", -before), shifted("last_arrival", after))
         in_period = rows.where(self._period.widened(before, after).holds(time))
@@ -62,10 +62,15 @@ class Arrivals:
         rows = self._output.read(table, self._period.widened(before, after))
         return self.near(rows, table.dated_by, before, after, key)
 
+    def together_with(self, stored: DataFrame) -> DataFrame:
+        """The batch and ``stored`` rows of the history, each once: a retried batch may be stored already."""
+        others = stored.join(self._batch, list(self._history.key), "left_anti")
+        return self._batch.unionByName(others.select(self._batch.columns))
+
     def add_to_history(self, before: timedelta, after: timedelta) -> DataFrame:
         """Append the batch to the history, and return it with the earlier rows ``near`` it."""
         self._output.append(self._history, self._batch)
-        return self._batch if self.are_first else self.stored(self._history, before, after)
+        return self._batch if self._are_first else self.stored(self._history, before, after)
 
     @cached_property
     def _period(self) -> Period:

@@ -63,7 +63,7 @@ def limit_clients_sliding(
             stored = arrivals.stored(SLIDING_DECISIONS, before=window, after=FOREVER)
             # Of the attempts before the first new one only the allowed matter, and replayed alone they pass again.
             before = arrivals.with_extent(stored).where("allowed OR ts >= first_arrival").select(stored.columns)
-            decided = limits.sliding_limit(_to_replay(batch, before), _CLIENT, limit, window)
+            decided = limits.sliding_limit(arrivals.together_with(before), _CLIENT, limit, window)
             write_difference(output, SLIDING_DECISIONS, before, decided)
 
     return run_stream("limit_clients_sliding", _client_attempts(source), handle, output, every)
@@ -85,7 +85,7 @@ def limit_clients_anchored(
             stored = arrivals.stored(ANCHORED_DECISIONS, before=window, after=FOREVER)
             before = arrivals.near(stored, "window_start", before=window, after=FOREVER)
             throttled = arrivals.stored(THROTTLED_WINDOWS, before=window, after=FOREVER)
-            with cached(limits.anchored_limit(_to_replay(batch, before), _CLIENT, limit, window)) as decided:
+            with cached(limits.anchored_limit(arrivals.together_with(before), _CLIENT, limit, window)) as decided:
                 write_difference(output, ANCHORED_DECISIONS, before, decided)
                 write_difference(output, THROTTLED_WINDOWS, throttled, limits.throttled_windows(decided, _CLIENT))
 
@@ -96,11 +96,6 @@ def _client_attempts(source: Store) -> DataFrame:
     return login_attempts(source.stream(AUTH_EVENTS)).where(F.isnotnull(_CLIENT)).select("event_id", _CLIENT, "ts")
 
 
-def _to_replay(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each attempt once. When a batch is retried, its own attempts may be stored already."""
-    return batch.unionByName(stored.join(batch, "event_id", "left_anti").select(batch.columns))
-
-
 def track_tokens(
     source: Store, output: Store, *, lifetime: timedelta = tokens.TOKEN_LIFETIME, every: timedelta | None = None
 ) -> StreamingQuery:

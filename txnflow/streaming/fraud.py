@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.operators import logins, spending
 from txnflow.operators.money_events import payment_events
-from txnflow.operators.skew import first_per_key, union_all
+from txnflow.operators.skew import union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import ALERTS_TOPIC, AUTH_EVENTS, PAYMENTS
 from txnflow.sources.concurrency import concurrently
@@ -18,11 +18,13 @@ from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer, publish
 from txnflow.streaming.arrivals import Arrivals
+from txnflow.streaming.login_runs import LOGIN_HISTORY, count_runs
 from txnflow.streaming.runner import run_stream
 
 VELOCITY = "velocity"
 FAILED_LOGINS = "failed_logins"
 WITHDRAWALS_TOPIC = "alerts.withdrawn"
+_ATTEMPT = ["event_id", "ts", "email", "password_ok"]
 
 FRAUD_ALERTS = Table(
     "fraud_alerts",
@@ -44,12 +46,6 @@ PAYMENT_HISTORY = Table(
     key=("id",),
     dated_by="created_at",
 )
-LOGIN_HISTORY = Table(
-    "fraud_login_history",
-    "event_id bigint, ts timestamp, email string, password_ok boolean",
-    key=("event_id",),
-    dated_by="ts",
-)
 
 
 def raise_fraud_alerts(
@@ -96,7 +92,7 @@ def _inputs(source: Store) -> DataFrame:
         .alias("reason"),
     )
     attempts = logins.login_attempts(source.stream(AUTH_EVENTS)).select(
-        *LOGIN_HISTORY.columns,
+        *_ATTEMPT,
         F.lit(FAILED_LOGINS).alias("rule_id"),
         F.col("event_id").cast("string").alias("source_id"),
         F.when(F.isnull("email"), "no_email").when(F.isnull("password_ok"), "no_password").alias("reason"),
@@ -115,15 +111,10 @@ def _revise_velocity(output: Store, batch: DataFrame, span: timedelta, threshold
 
 
 def _revise_failed_logins(output: Store, batch: DataFrame, failures: int) -> DataFrame:
-    """Whether an attempt completes a run depends on the ``failures`` attempts before it, however old."""
-    arrivals = Arrivals(output, LOGIN_HISTORY, batch.select(LOGIN_HISTORY.columns), "email")
-    attempts = arrivals.add_to_history(timedelta(), FOREVER)
-    if not arrivals.are_first:
-        earlier = arrivals.with_extent(output.read(LOGIN_HISTORY)).where("ts < first_arrival")
-        run_up = first_per_key(earlier, ["email"], [F.desc("ts"), F.desc("event_id")], failures)
-        attempts = attempts.unionByName(run_up.select(attempts.columns))
-    triggers = logins.streak_triggers(logins.number_runs(attempts), failures)
-    due = arrivals.near(triggers, "ts", after=FOREVER).selectExpr(
+    """An attempt can start, extend or break a run among its email's later attempts."""
+    arrivals = Arrivals(output, LOGIN_HISTORY, batch.select(_ATTEMPT), "email")
+    triggers = count_runs(output, arrivals, failures).where(logins.completes_streak(failures))
+    due = triggers.selectExpr(
         f"'{FAILED_LOGINS}' AS rule_id",
         "string(event_id) AS source_id",
         "email AS subject",

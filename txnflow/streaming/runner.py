@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnflow.functions.times import micros
+from txnflow.functions.times import interval_text
 from txnflow.sources.caching import cached
 from txnflow.sources.scratch import scratch_scope
 from txnflow.sources.store import Store
@@ -32,7 +32,7 @@ def run_stream(
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", f"{output.root}/checkpoints/{name}")
     if every is not None:
-        return writer.trigger(processingTime=f"{micros(every)} microseconds").start()
+        return writer.trigger(processingTime=interval_text(every)).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -13,6 +13,7 @@ from tests.comparing import run_sql
 from txnflow import Store
 from txnflow.jobs import training
 from txnflow.models import request_failures, request_volume, segments
+from txnflow.operators.sketches import hot_accounts
 from txnflow.plans import accounts, requests
 from txnflow.plans.sql_parts import MONEY_EVENTS, utc_day
 from txnflow.sources.catalog import PAYMENTS, PAYMENTS_TOPIC, REQUEST_EVENTS, TOPIC_RECORDS, TRANSFERS
@@ -77,6 +78,14 @@ def test_hot_accounts(spark, data):
         assert abs(estimate - counts[account]) <= 0.001 * total
 
 
+def test_hot_accounts_among_more_accounts_and_tasks_than_one_sketch_takes(spark):
+    account = "CASE WHEN id < 100000 THEN '' WHEN id < 101500 THEN 'hot' WHEN id < 102690 THEN 'warm' ELSE id || '' END"
+    events = spark.range(0, 300_000, numPartitions=300).selectExpr(f"{account} AS account")
+    found = dict(rows_of(hot_accounts(events), "account", "estimated_events"))
+    assert found == pytest.approx({"": 100_000, "hot": 1_500}, abs=300)
+    assert hot_accounts(events.limit(0)).isEmpty()
+
+
 def test_segments_are_compact_and_numbered_by_amount(spark, data):
     result = accounts.account_segments(spark, data).toPandas()
     features = result[list(segments.FEATURES)]

@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import wraps
 from types import UnionType
 from typing import Any, get_args
 
@@ -120,6 +121,7 @@ def _options(annotation: Any) -> dict[str, Any] | None:
         return _OPTIONS_BY_TYPE.get(annotation)
     options = _OPTIONS_BY_TYPE[get_args(annotation)[0]]
 
+    @wraps(options["type"], updated=())
     def optional(text: str) -> Any:
         return None if text == "none" else options["type"](text)
 

@@ -107,7 +107,7 @@ def json_type(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The content of a typed string, or the JSON text of any other typed value."""
-    return F.ltrim(value, F.lit(_STRING_MARK))
+    return F.coalesce(as_string(value), value)
 
 
 def as_scalar_text(value: Column) -> Column:
@@ -117,7 +117,7 @@ def as_scalar_text(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The content of a typed string; null for every other type."""
-    return F.when(value.startswith(_STRING_MARK), as_text(value))
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def as_integer(value: Column) -> Column:

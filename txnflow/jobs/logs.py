@@ -28,6 +28,7 @@ def import_log_files(source: Store, output: Store) -> None:
     """Add the lines of the log files below the source folder to the table of log lines.
 
     A line is named by its path and number, so a rerun picks up new files and lines appended to old ones.
+    Files must keep their names: import from an archive, not from a folder in which logs are still rotated.
     """
     output.append(LOG_LINES, read_log_files(source.spark, source.root))
 

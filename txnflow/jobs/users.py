@@ -11,6 +11,7 @@ from txnflow.operators import user_replay, users
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, MESSAGES, USERS
 from txnflow.sources.concurrency import concurrently
+from txnflow.sources.scratch import scratch_scope
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -52,6 +53,7 @@ def delete_users(source: Store, output: Store) -> None:
         _write(output, judged, "deleted", partial(users.delete_rows, table), DELETIONS, REFUSED_DELETIONS)
 
 
+@scratch_scope()
 def replay_user_commands(source: Store, output: Store) -> None:
     """Apply mixed creates, updates and deletes with the outcomes they would have had one at a time."""
     table = source.read(USERS)

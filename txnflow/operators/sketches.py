@@ -8,7 +8,7 @@ from txnflow.functions.times import utc_day
 
 # A quantile estimate is off by at most 1 / accuracy in rank.
 LATENCY_ACCURACY = 1_000
-AMOUNT_ACCURACY = 10_000
+AMOUNT_ACCURACY = 2_500
 # 2 ** 15 registers give a standard error of about 0.6%.
 DISTINCT_PRECISION = 15
 HOT_SHARE = 0.005
@@ -69,6 +69,8 @@ def hot_accounts(events: DataFrame, share: float = HOT_SHARE) -> DataFrame:
         .select("account", F.shiftright(F.spark_partition_id(), 8).alias("task_group"))
         .groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(account, {tracked}) AS sketch"), F.count("*").alias("total_events"))
+        # A global aggregate would start a merge in tasks that have no sketch, and that fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(merged), total)
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (account, estimated_events)", "total_events")
         .where(F.col("estimated_events") >= F.col("total_events") * (0.9 * share))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_finite, money, risk_level
-from txnflow.functions.times import floor_time, interval_text, micros, utc_day
+from txnflow.functions.times import floor_time, micros, shifted, utc_day
 from txnflow.operators.skew import join_lookup
 
 SPAN = timedelta(minutes=5)
@@ -78,16 +78,23 @@ def spend_panes(events: DataFrame, length: timedelta = SPAN, slide: timedelta =
 def windows_over(
     panes: DataFrame, length: timedelta = SPAN, slide: timedelta = SLIDE, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``."""
-    window = F.window("pane_start", interval_text(length), interval_text(slide))
+    """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``.
+
+    However busy, an account has few panes. They are brought together before each is copied to its windows.
+    """
+    instant, step = F.unix_micros("pane_start"), micros(slide)
+    latest = instant - F.pmod(instant, step)
     return (
-        panes.groupBy("account", window)
+        panes.repartition("account")
+        .withColumn("start", F.explode(F.sequence(latest, latest - (micros(length) - 1), F.lit(-step))))
+        .where(instant < F.col("start") + micros(length))
+        .groupBy("account", F.timestamp_micros("start").alias("window_start"))
         .agg(F.sum("total").alias("total"), F.sum("events").alias("events"))
         .where(exceeds(F.col("total"), threshold))
         .select(
             "account",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            "window_start",
+            shifted("window_start", length).alias("window_end"),
             money(F.col("total")).alias("total"),
             "events",
         )

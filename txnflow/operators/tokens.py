@@ -62,6 +62,7 @@ def token_end_states(issued: DataFrame, replies: DataFrame, lifetime: timedelta
     passed = F.col("outcome") == "passed"
     outcomes = (
         judge_replies(issued, replies, lifetime)
+        .where(F.col("outcome").isin("passed", "wrong"))
         .groupBy("token")
         .agg(
             F.min(F.when(passed, F.col("event_id"))).alias("redeemed_by"),

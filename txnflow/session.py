@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins hash instead of sorting whenever every partition of the lookup side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One micro-batch can need more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Caches here last for a few writes. Compressing them costs more than it saves, and without
     # coalescing every write of cached rows leaves one file per shuffle partition.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",

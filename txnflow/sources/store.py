@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,13 @@ class Store:
         lowest, highest = rows.agg(F.min(column), F.max(column)).first()
         return self.read(table).where(F.col(column).between(lowest, highest))
 
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key ``table`` does not hold."""
+        if not self.has(table):
+            return rows
+        held = self.read_near(table, rows).select(*table.key).distinct()
+        return rows.join(held, list(table.key), "left_anti").select(rows.columns)
+
     def empty(self, table: Table) -> DataFrame:
         return literal_rows(self.spark, [], table.schema)
 
@@ -93,12 +101,8 @@ class Store:
         if self._revisions(table).exist:
             raise ValueError(f"{location} holds revisions; append to another location")
         rows = table.shape(rows)
-        if not self.has(table):
-            parquet.add_files(rows, table, location)
-            return
-        with cached(rows):
-            new = rows.join(self.read_near(table, rows), list(table.key), "left_anti")
-            parquet.add_files(new.select(rows.columns), table, location)
+        with cached(rows) if self.has(table) else nullcontext():
+            parquet.add_files(self.unseen(table, rows), table, location)
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, one per key, and drop ``removed``. Only these rows are written."""

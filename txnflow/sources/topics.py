@@ -68,31 +68,32 @@ def publish(store: Store, producer: Producer, records: DataFrame) -> None:
 
     ``records`` has ``topic``, ``record_key``, ``record_value``, ``record_ts``, optional ``headers``, and
     an ``origin`` that names what caused it. Files take each origin once. Kafka takes it at least once
-    and carries it as a header, by which consumers can recognise a repeat.
+    and carries it as a header, by which consumers can recognise a repeat. Each task publishes its records
+    oldest first; there is no order between tasks.
     """
     if "headers" not in records.columns:
         records = records.withColumn("headers", F.create_map().cast("map<string, string>"))
     location = store.location(TOPIC_RECORDS)
     if location.startswith(KAFKA_SCHEME):
-        writer = to_kafka(records).write.format("kafka")
+        writer = to_kafka(records.sortWithinPartitions("record_ts")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", location.removeprefix(KAFKA_SCHEME)).save()
-        return
+    else:
+        own_folder = {_PRODUCER_FILES.name: f"{location}/producer={producer.name.lower()}"}
+        _publish_to_files(replace(store, locations=own_folder), producer, records)
 
-    folder = f"{location}/producer={producer.name.lower()}"
-    own = replace(store, locations={_PRODUCER_FILES.name: folder})
+
+def _publish_to_files(store: Store, producer: Producer, records: DataFrame) -> None:
+    """Each task writes a partition, whose offsets start above all that the producer has used before."""
     with cached(records):
-        new = records
-        if own.has(_PRODUCER_FILES):
-            new = records.join(own.read_near(_PRODUCER_FILES, records), list(_PRODUCER_FILES.key), "left_anti")
-        first_offset = reserve(own, _PRODUCER_FILES, records.count())
-        placed = new.withColumns(
-            {
-                "kafka_partition": F.spark_partition_id() * _PRODUCER_SLOTS + producer.value,
-                "kafka_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) + first_offset,
-                "channel": _channel(F.col("topic")),
-            }
-        )
-        parquet.add_files(_PRODUCER_FILES.shape(placed), _PRODUCER_FILES, folder)
+        first_offset = reserve(store, _PRODUCER_FILES, records.count())
+        position = {
+            "kafka_partition": F.spark_partition_id() * _PRODUCER_SLOTS + producer.value,
+            "kafka_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) + first_offset,
+            "channel": _channel(F.col("topic")),
+        }
+        new = store.unseen(_PRODUCER_FILES, records) if first_offset else records
+        placed = _PRODUCER_FILES.shape(new.sortWithinPartitions("record_ts").withColumns(position))
+        parquet.add_files(placed, _PRODUCER_FILES, store.location(_PRODUCER_FILES))
 
 
 def record_origin(topic: Column) -> Column:

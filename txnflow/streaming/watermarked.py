@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import ALERT_THRESHOLD, cents
+from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, money
 from txnflow.functions.times import interval_text
-from txnflow.operators.spending import SLIDE, SPAN, is_spend, windows_over
+from txnflow.operators.spending import SLIDE, SPAN, is_spend
 
 DELAY = timedelta(minutes=10)
 
@@ -32,10 +32,12 @@ def closed_spend_windows(
     delay: timedelta = DELAY,
 ) -> DataFrame:
     """The windows in which an account spends more than ``threshold``, each once when ``delay`` has passed."""
-    spends = events.where(is_spend()).select(
-        "account",
-        F.col("created_at").alias("pane_start"),
-        cents(F.col("amount")).alias("total"),
-        F.lit(1).alias("events"),
+    return (
+        events.where(is_spend())
+        .withWatermark("created_at", interval_text(delay))
+        .groupBy("account", F.window("created_at", interval_text(length), interval_text(slide)))
+        .agg(F.sum(cents(F.col("amount"))).alias("total"), F.count("*").alias("events"))
+        .where(exceeds(F.col("total"), threshold))
+        .withColumn("total", money(F.col("total")))
+        .selectExpr("account", "window.start AS window_start", "window.end AS window_end", "total", "events")
     )
-    return windows_over(spends.withWatermark("pane_start", interval_text(delay)), length, slide, threshold)

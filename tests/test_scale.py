@@ -77,7 +77,7 @@ def test_validation_parses_each_body_once(spark, odd_data, plan_of):
     [
         ("latest_alerts", "TakeOrderedAndProject"),
         ("pending_outbox_page", r"PushedFilters: [^\n]*sent"),
-        ("request_time_range_scan", r"PartitionFilters: [^\n]*day#\d+ >= 2025-03-16"),
+        ("request_time_range_scan", r"PushedFilters: [^\n]*GreaterThanOrEqual\(ts"),
         ("requests_per_minute", "ReadSchema: struct<ts:timestamp>"),
         ("hot_accounts_approx", "ReadSchema: struct<account_id:string>"),
     ],
@@ -86,6 +86,11 @@ def test_queries_read_no_more_than_they_need(spark, odd_data, plan_of, name, exp
     assert re.search(expected, plan_of(all_queries()[name](spark, str(odd_data))))
 
 
+def test_a_range_across_midnight_lists_only_its_two_days(spark, odd_data):
+    files = all_queries()["request_time_range_scan"](spark, str(odd_data)).inputFiles()
+    assert {path.split("/")[-2] for path in files} == {"day=2025-03-16", "day=2025-03-17"}
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -106,38 +106,47 @@ def trace_alerted_money(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     they turn out long, shortcuts of doubling length carry the search along chains of accounts.
     """
     dated = transfers.dropna(subset=["from_account", "to_account", "created_at"])
-    legs = dated.selectExpr(
+    moves = dated.selectExpr(
         "from_account AS account", "created_at AS leaves", "to_account AS receiver", "created_at AS arrives"
     )
-    reached = materialized(
+    stays = dated.selectExpr("to_account AS account", "to_account AS receiver").distinct()
+    legs = materialized(union_all([moves, stays]))
+    shortcuts = first_per_key(moves, ["account"], [F.desc("leaves"), "receiver"]).drop("position")
+    reached = (
         with_alert_flag(dated, alerts)
         .where("alerted")
         .groupBy(F.col("to_account").alias("account"))
-        .agg(F.min("created_at").alias("reached_at"), F.lit(True).alias("unfollowed"), F.lit(True).alias("direct"))
+        .agg(F.min("created_at").alias("reached_at"), F.lit(True).alias("direct"), F.lit(True).alias("improved"))
     )
-    shortcuts = first_per_key(legs, ["account"], [F.desc("leaves"), "receiver"]).drop("position")
-    for job in count():
-        front = reached.where("unfollowed")
-        if front.isEmpty():
-            return reached.drop("unfollowed")
+    for job in count(1):
+        for _ in range(HOPS_PER_JOB):
+            reached = _one_hop_on(legs, reached)
+        reached = materialized(reached)
+        if reached.where("improved").isEmpty():
+            return reached.drop("improved")
         if job >= JOBS_BEFORE_SHORTCUTS and not shortcuts.isEmpty():
             shortcuts = materialized(_doubled(shortcuts))
             legs = legs.unionByName(shortcuts)
-        arrivals = [reached.withColumn("unfollowed", F.lit(False))]
-        for hop in range(1, HOPS_PER_JOB + 1):
-            front = _next_arrivals(legs, front)
-            arrivals.append(front.withColumn("unfollowed", F.lit(hop == HOPS_PER_JOB)))
-        reached = materialized(
-            union_all(arrivals)
-            .groupBy("account")
-            .agg(F.min(F.struct("reached_at", "unfollowed")).alias("first"), (F.count_if("direct") > 0).alias("direct"))
-            .select("account", "first.*", "direct")
-        )
 
 
-def _next_arrivals(legs: DataFrame, front: DataFrame) -> DataFrame:
-    taken = join_lookup(legs, front.select("account", "reached_at"), ["account"]).where("leaves >= reached_at")
-    return taken.groupBy(F.col("receiver").alias("account")).agg(F.min("arrives").alias("reached_at"))
+def _one_hop_on(legs: DataFrame, reached: DataFrame) -> DataFrame:
+    """Move on from the accounts whose time just ``improved``. A leg without times keeps an account in place."""
+    return (
+        join_lookup(legs, reached, ["account"])
+        .where("leaves IS NULL OR (improved AND leaves >= reached_at)")
+        .groupBy("receiver")
+        .agg(
+            F.expr("min(arrives) AS arrived"),
+            F.expr("min(if(leaves IS NULL, reached_at, NULL)) AS known"),
+            F.expr("bool_or(leaves IS NULL AND direct) AS direct"),
+        )
+        .selectExpr(
+            "receiver AS account",
+            "least(arrived, known) AS reached_at",
+            "direct",
+            "known IS NULL OR (arrived < known) IS true AS improved",
+        )
+    )
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
@@ -15,14 +16,30 @@ from txnflow.sources.table import DAY_FOLDER, Table
 def scan(
     spark: SparkSession,
     table: Table,
-    paths: list[str],
+    location: str,
     period: Period | None = None,
-    extra: tuple[StructField, ...] = (),
-    **options: str,
+    parts: Sequence[str] = (),
+    extra: Sequence[StructField] = (),
 ) -> DataFrame:
-    """The rows under ``paths`` with their folder columns, limited to ``period`` if one is given."""
+    """The rows at ``location``, or in some ``parts`` below it, with their folder columns.
+
+    With a ``period``, other days are not even listed, so the cost does not grow with the table's age.
+    """
+    paths = list(parts) or [location]
+    if period:
+        days = [day for path in paths for day in _day_folders(spark, path)]
+        paths = [day for day in days if period.touches_folder(day.rpartition("/")[2])] or days[:1]
+    options = {} if paths == [location] else {"basePath": location}
     rows = spark.read.schema(table.stored_struct(*extra)).options(**options).parquet(*paths)
-    return rows.where(period.touches_day_folder() & period.holds(table.dated_by)) if period else rows
+    return rows.where(period.holds(table.dated_by)) if period else rows
+
+
+def _day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The day folders below ``path``, or ``path`` itself if it is not divided into folders."""
+    if path.rpartition("/")[2].startswith(f"{DAY_FOLDER}="):
+        return [path]
+    below = [f"{path}/{name}" for name in Folder(spark, path).names() if re.match(r"[a-z]\w*=", name)]
+    return [day for folder in below for day in _day_folders(spark, folder)] or [path]
 
 
 def follow(spark: SparkSession, table: Table, location: str, batch_bytes: int) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.times import EPOCH, micros, utc_day
+from txnflow.functions.times import DAY, EPOCH, micros, utc_day
 from txnflow.sources.table import DAY_FOLDER
 
 MAX_RANGES = 16
@@ -56,13 +56,13 @@ class Period:
 
     def holds(self, time: str) -> Column:
         """Whether the column ``time`` lies in the period."""
-        inside = [F.col(time).between(first, last) for first, last in self._bounds()]
+        inside = [F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in self.ranges]
         return reduce(operator.or_, inside, F.isnull(time) if self.undated else F.lit(False))
 
-    def touches_day_folder(self) -> Column:
-        """Whether a day folder can hold rows of the period. Files outside day folders always can."""
-        inside = [F.col(DAY_FOLDER).between(utc_day(first), utc_day(last)) for first, last in self._bounds()]
-        return reduce(operator.or_, inside, F.isnull(DAY_FOLDER))
-
-    def _bounds(self) -> list[tuple[Column, ...]]:
-        return [tuple(F.timestamp_micros(F.lit(end)) for end in ends) for ends in self.ranges]
+    def touches_folder(self, name: str) -> bool:
+        """Whether a folder can hold rows of the period. One that is not named for a day always can."""
+        try:
+            day = (date.fromisoformat(name.partition(f"{DAY_FOLDER}=")[2]) - EPOCH.date()).days
+        except ValueError:
+            return True
+        return any(first // micros(DAY) <= day <= last // micros(DAY) for first, last in self.ranges)

@@ -55,7 +55,7 @@ class Revisions:
         """The current rows. The full revision is only joined to the changed keys, never sorted."""
         full, *changed = self.folders
         columns = self._table.columns
-        rows = parquet.scan(self._spark, self._table, [full], period).select(columns)
+        rows = parquet.scan(self._spark, self._table, full, period).select(columns)
         if not changed:
             return rows
         changes = self._latest_changes(changed, period)
@@ -81,7 +81,7 @@ class Revisions:
         return [revision for revision in self._current[1:] if revision.merges == self._current[-1].merges]
 
     def _latest_changes(self, folders: list[str], period: Period | None = None) -> DataFrame:
-        changes = parquet.scan(self._spark, self._table, folders, period, _CHANGE_FIELDS, basePath=self._location)
+        changes = parquet.scan(self._spark, self._table, self._location, period, folders, _CHANGE_FIELDS)
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self._table.key).orderBy(F.desc(_REVISION)))
             changes = changes.withColumn("_age", age).where("_age = 1")

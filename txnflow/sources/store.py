@@ -60,7 +60,7 @@ class Store:
             return rows.where(period.holds(table.dated_by)) if period else rows
         revisions = self._revisions(table)
         if not revisions.exist:
-            return parquet.scan(self.spark, table, [location], period).select(table.columns)
+            return parquet.scan(self.spark, table, location, period).select(table.columns)
         return revisions.read(period) if revisions.folders else self.empty(table)
 
     def read_if_any(self, table: Table, period: Period | None = None) -> DataFrame:

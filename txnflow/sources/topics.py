@@ -43,7 +43,7 @@ def read_topics(store: Store, topics: Sequence[str] | None = None) -> DataFrame:
     location = store.location(TOPIC_RECORDS)
     if location.startswith(KAFKA_SCHEME):
         return from_kafka(store.spark.read.load(format="kafka", **kafka_options(location, topics)))
-    return _of_topics(parquet.scan(store.spark, TOPIC_RECORDS, [location]), topics)
+    return _of_topics(parquet.scan(store.spark, TOPIC_RECORDS, location), topics)
 
 
 def stream_topics(store: Store, topics: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from txnflow.sources.scratch import materialized
 LIMIT = 5
 WINDOW = timedelta(seconds=60)
 
-TASK_ROWS = 1_000_000
+TASK_ROWS = 3_000_000
 BUSY_KEY_ROWS = 1_000
 STRETCH_BLOCK_WINDOWS = 16
 BLOCK_FAN_OUT = 64

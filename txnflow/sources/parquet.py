@@ -53,11 +53,15 @@ def follow(spark: SparkSession, table: Table, location: str, batch_bytes: int) -
 
 
 def add_files(rows: DataFrame, table: Table, location: str) -> None:
-    """Write ``rows`` beside the files at ``location``, sorted by time so that statistics can skip them."""
+    """Write ``rows`` beside the files at ``location``.
+
+    Dated rows are gathered by day, so that tasks do not each leave a small file in every folder, and a busy
+    day is spread over several tasks. They are sorted by time, so that statistics can skip row groups.
+    """
     folders = [field.name for field in table.partition_fields]
     if table.dated_by:
         rows = rows.withColumn(DAY_FOLDER, utc_day(table.dated_by))
-        rows = rows.sortWithinPartitions(*folders, table.dated_by)
+        rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, table.dated_by)
     # A killed write leaves finished tasks under its attempt number, and a later write with the same
     # number would commit them along with its own.
     writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))

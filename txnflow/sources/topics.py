@@ -92,7 +92,7 @@ def _publish_to_files(store: Store, producer: Producer, records: DataFrame) -> N
             "channel": _channel(F.col("topic")),
         }
         new = store.unseen(_PRODUCER_FILES, records) if first_offset else records
-        placed = _PRODUCER_FILES.shape(new.sortWithinPartitions("record_ts").withColumns(position))
+        placed = _PRODUCER_FILES.shape(new.sortWithinPartitions("record_ts", "origin").withColumns(position))
         parquet.add_files(placed, _PRODUCER_FILES, store.location(_PRODUCER_FILES))
 
 

@@ -24,10 +24,12 @@ from txnflow.sources.scratch import materialized
 LIMIT = 5
 WINDOW = timedelta(seconds=60)
 
-TASK_ROWS = 3_000_000
+# A key with more attempts than this is split at its pauses.
 BUSY_KEY_ROWS = 1_000
-STRETCH_BLOCK_WINDOWS = 16
-BLOCK_FAN_OUT = 64
+# The longest stretch that one task scans, which takes it a few seconds.
+TASK_ROWS = 3_000_000
+# Windows per block of time, and blocks per block of the next level.
+BLOCK_FAN_OUT = 16
 
 # The scans travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(limit_scans)
@@ -95,7 +97,7 @@ def _split_by_weight(attempts: DataFrame, key: str, window: int, task_rows: int)
     Pauses are looked for between blocks of time, so the window per key sees just one row per block.
     """
     timed = attempts.where(F.isnotnull(key)).withColumn("at", F.unix_micros("ts"))
-    in_blocks = timed.withColumn("block", _block("at", 0, window * STRETCH_BLOCK_WINDOWS))
+    in_blocks = timed.withColumn("block", _block("at", 0, window * BLOCK_FAN_OUT))
     of_key = Window.partitionBy(key)
     stretches = materialized(
         in_blocks.groupBy(key, "block")
@@ -161,8 +163,9 @@ def _granted(instants: DataFrame, key: str, window: int, first: int, last: int)
     """The instants that one gate per key lets through if it stays shut for ``window`` after each.
 
     Every block of time is summarised without knowing the state in which it is entered. The summaries pose
-    the same problem with far fewer claims, which is solved on blocks 64 times as long. Its answer tells
+    the same problem with far fewer claims, which is solved on blocks 16 times as long. Its answer tells
     until when the gate is shut at the start of each block, and the blocks are then solved in parallel.
+    On every level, a task holds the distinct instants of about 16 windows.
     """
 
     def solve(claims: DataFrame, span: int) -> DataFrame:

@@ -43,9 +43,11 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def location(self, table: Table) -> str:
+        """Where ``table`` lies, or will."""
         return self.locations.get(table.name, f"{self.root}/{table.name}.parquet")
 
     def has(self, table: Table) -> bool:
+        """Whether ``table`` exists here, if only empty."""
         location = self.location(table)
         if location.startswith(jdbc.SCHEME):
             return True
@@ -83,6 +85,7 @@ class Store:
         return rows.join(held, list(table.key), "left_anti").select(rows.columns)
 
     def empty(self, table: Table) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop the joins they take part in."""
         return literal_rows(self.spark, [], table.schema)
 
     def stream(self, table: Table) -> DataFrame:

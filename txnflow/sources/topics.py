@@ -110,6 +110,7 @@ def with_cause(published: DataFrame) -> DataFrame:
 
 
 def kafka_options(location: str, topics: Sequence[str] | None) -> dict[str, str]:
+    """Options of Spark's Kafka source for ``topics``, or all topics, at ``location``."""
     subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
     servers = location.removeprefix(KAFKA_SCHEME)
     return {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **subscription}

@@ -112,8 +112,9 @@ def _revise_velocity(output: Store, batch: DataFrame, span: timedelta, threshold
 
 def _revise_failed_logins(output: Store, batch: DataFrame, failures: int) -> DataFrame:
     """An attempt can start, extend or break a run among its email's later attempts."""
-    arrivals = Arrivals(output, LOGIN_HISTORY, batch.select(_ATTEMPT), "email")
-    triggers = count_runs(output, arrivals, failures).where(logins.completes_streak(failures))
+    with cached(batch.select(_ATTEMPT)) as attempts:
+        arrivals = Arrivals(output, LOGIN_HISTORY, attempts, "email")
+        triggers = count_runs(output, arrivals, failures).where(logins.completes_streak(failures))
     due = triggers.selectExpr(
         f"'{FAILED_LOGINS}' AS rule_id",
         "string(event_id) AS source_id",

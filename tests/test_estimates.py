@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, deliver, frame, rows_of
+from tests.building import at, deliver, frame, records, rows_of
 from tests.comparing import run_sql
 from txnflow import Store
 from txnflow.jobs import training
@@ -189,3 +189,13 @@ def test_anomaly_scores_single_out_events_unlike_their_own_account(source, outpu
         ("usual", False, 200),
     ]
     assert rows_of(scores.where("counterpart_surprise > 0"), "record_key") == [("new currency",)]
+
+
+def test_an_event_is_not_scored_against_itself(source, output):
+    history = [(f"p{number}", None, 10.0, "EUR", "a", None, at()) for number in range(9)]
+    deliver(source, PAYMENTS, [*history, ("k0", None, 10.0, "JPY", "a", None, at())])
+    deliver(source, TRANSFERS, [])
+    deliver(source, TOPIC_RECORDS, records(PAYMENTS_TOPIC, ['{"amount":10,"currency":"JPY","accountId":"a"}']))
+    score_anomalies(source, output)
+    scored = rows_of(output.read(ANOMALY_SCORES), "history_events", "counterpart_surprise")
+    assert scored == [(9, pytest.approx(math.log(10 / 2)))]

@@ -1,4 +1,4 @@
-"""What jobs write besides their main result, and what a rerun does. Requests and hashes are made up."""
+"""What jobs write besides their main result, and what a rerun does. Requests, chat and hashes are made up."""
 
 import json
 import time

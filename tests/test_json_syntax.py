@@ -50,3 +50,11 @@ def test_parsers_accept_what_python_accepts(spark):
     results = parsed.select("text", *accepted, json_type(value), as_string(value)).collect()
     read = {text: tuple(rest) for text, *rest in results}
     assert read == {text: read_by_python(text) for text in read}
+
+
+def test_long_texts_are_read_to_their_end(spark):
+    long = '"\\\n' * 200_000
+    given = frame(spark, "text string", [(json.dumps({"note": long, "a": long + "end"}),)])
+    parsed = given.withColumn("whole", JsonSchema("a string", typed=("a",)).parse("text"))
+    parsed = parsed.withColumn("fields", parse_leading_fields("text"))
+    assert tuple(parsed.select(as_string(F.col("whole.a")), F.size("fields")).first()) == (long + "end", 2)

@@ -79,3 +79,12 @@ def test_emails_that_change_hands_many_times(source, output, monkeypatch):
     written = output.read(APPLIED_COMMANDS).union(output.read(REFUSED_COMMANDS))
     assert rows_of(written, "request_id", "outcome") == outcomes
     assert rows_of(output.read(USERS), *COMPARED) == final_users
+
+
+def test_an_email_that_two_users_hold_is_taken_until_one_gives_it_up(spark, source):
+    deliver(source, USERS, [{"id": user, "email": "shared@test", "hashed_password": "old"} for user in "ab"])
+    deliver(source, MESSAGES, [])
+    claims = [("a", "shared@test"), ("b", "shared@test"), ("b", "own@test"), ("a", "shared@test")]
+    deliver(source, API_REQUESTS, [(n, at(), UPDATE, user, user_body(email)) for n, (user, email) in enumerate(claims)])
+    outcomes = rows_of(user_command_replay(spark, source.root), "request_id", "outcome")
+    assert outcomes == [(0, "email_taken"), (1, "email_taken"), (2, "applied"), (3, "applied")]

@@ -58,6 +58,12 @@ class Habits:
     population: DataFrame
 
 
+def not_on_topics(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored events that no record of the two event topics names."""
+    named = records.select(_kind().alias("kind"), F.col("record_key").alias("id")).distinct()
+    return events.join(named, ["kind", "id"], "left_anti")
+
+
 def counterpart_habits(events: DataFrame) -> DataFrame:
     """Sums over the stored events per kind, account and counterpart: the only scan of the history."""
     log_amount = F.ln("amount")
@@ -100,7 +106,7 @@ def arriving_events(records: DataFrame) -> DataFrame:
             *POSITION,
             "record_key",
             "record_ts",
-            F.when(is_payment, "payment").otherwise("transfer").alias("kind"),
+            _kind().alias("kind"),
             F.when(is_payment, event["accountId"]).otherwise(event["from"]).alias("account"),
             F.when(is_payment, event["currency"]).otherwise(event["to"]).alias("counterpart"),
             "amount",
@@ -136,5 +142,9 @@ def score_events(events: DataFrame, habits: Habits) -> DataFrame:
     )
 
 
+def _kind() -> Column:
+    return F.when(F.col("topic") == PAYMENTS_TOPIC, "payment").otherwise("transfer")
+
+
 def _quarter(ts: str) -> Column:
     return F.pmod(F.floor(F.unix_seconds(ts) / _QUARTER_SECONDS), _QUARTERS).cast("int")

@@ -6,7 +6,7 @@ Each pass settles at least the next link of every chain of dependent commands, a
 assignment is the one that a sequential replay gives.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.operators.ordering import SEQUENCE, scan_earlier, with_sequence
@@ -33,7 +33,8 @@ def judge_commands(users: DataFrame, commands: DataFrame, referrers: DataFrame)
     ``referrers`` has one column, the ids of users who cannot be deleted.
     """
     checked = materialized(_with_refusals(users, with_sequence(commands, ARRIVAL_ORDER), referrers))
-    steps = materialized(_first_guess(users, checked.where(F.isnull("refusal"))))
+    guess = materialized(_first_guess(users, checked.where(F.isnull("refusal"))))
+    steps = materialized(_in_dispute(guess))
     while True:
         steps = materialized(_judge_again(steps))
         if steps.where("changed").isEmpty():
@@ -76,10 +77,17 @@ def _first_guess(users: DataFrame, commands: DataFrame) -> DataFrame:
     held = lookup(users, "email", claims.select("email")).select(F.lit(_BEFORE_ALL_COMMANDS), "id", "email")
     steps = claims.union(held)
     first_holders = steps.groupBy("email").agg(F.min_by("user", SEQUENCE).alias("first_holder"))
-    applied = _is_certain() | (F.col("user") == F.col("first_holder"))
+    applied = F.isnull("email") | (F.col("user") == F.col("first_holder"))
     return join_lookup(steps, first_holders, ["email"], "left").select(*steps.columns, applied.alias("applied"))
 
 
+def _in_dispute(steps: DataFrame) -> DataFrame:
+    """The steps of users who hold or want an email that another user does too. All other steps apply."""
+    contested = steps.where(~F.col("applied")).select("email").distinct()
+    rivals = join_lookup(steps, contested, ["email"], "left_semi").select("user").distinct()
+    return join_lookup(steps, rivals, ["user"], "left_semi")
+
+
 def _judge_again(steps: DataFrame) -> DataFrame:
     """Given which earlier steps apply, a step applies if nobody else holds its email at that moment."""
     applied, email = F.col("applied"), F.col("email")
@@ -92,10 +100,6 @@ def _judge_again(steps: DataFrame) -> DataFrame:
         SEQUENCE, "user", email, applied, keeps_email.alias("keeps_email"), F.inline(F.array(takes, gives_up))
     ).where(F.isnotnull("at_email") & (F.col("is_claim") | (F.col("change") != 0)))
     claims = scan_earlier(ledger, ["at_email"], sums={"holders": F.col("change")}).where("is_claim")
-    applies = _is_certain() | (F.col("holders") == F.col("keeps_email").cast("int"))
+    applies = (F.col(SEQUENCE) == _BEFORE_ALL_COMMANDS) | (F.col("holders") == F.col("keeps_email").cast("int"))
     judged = claims.select(SEQUENCE, "user", email, applies.alias("applied"), (applies != applied).alias("changed"))
     return judged.unionByName(steps.where(email.isNull()).withColumn("changed", F.lit(False)))
-
-
-def _is_certain() -> Column:
-    return (F.col(SEQUENCE) == _BEFORE_ALL_COMMANDS) | F.isnull("email")

@@ -86,11 +86,11 @@ def flag_spend_windows(
 def score_anomalies(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Score each arriving payment and transfer by how unlike its account's habits it is.
 
-    The habits are learnt at the first start and read again for each micro-batch, so a rerun of
-    ``learn_habits`` takes effect without a restart.
+    The habits are learnt at the first start, without the events that wait to be scored. They are read again
+    for each micro-batch, so a rerun of ``learn_habits`` takes effect without a restart.
     """
     if not output.has(anomalies.POPULATION):
-        learn_habits(source, output)
+        learn_habits(source, output, hold_out_topics=True)
 
     def handle(batch: DataFrame, _: int) -> None:
         output.append(ANOMALY_SCORES, anomalies.score_events(batch.distinct(), load_habits(output)))

@@ -86,7 +86,10 @@ def score_failures(events: DataFrame, model: FailureModel) -> DataFrame:
 
 
 def failure_quality(scored: DataFrame, model: FailureModel) -> DataFrame:
-    """One row: the area under the ROC curve, and the mean squared error beside that of the training rate."""
+    """One row: the area under the ROC curve, and the mean squared error beside that of the training rate.
+
+    Requests are counted per step of probability first, so only ``RANKING_STEPS`` counts are put in order.
+    """
     outcome, rate = F.col("failed").cast("int"), model.weights.select("failure_rate").scalar()
     steps = scored.groupBy(F.floor(F.col("probability") * RANKING_STEPS).alias("step")).agg(
         F.sum(outcome).alias("failed"),

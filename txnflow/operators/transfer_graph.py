@@ -166,6 +166,8 @@ def flow_rank(transfers: DataFrame, iterations: int = RANK_ITERATIONS, damping:
     passed on is dealt out evenly. That rest is kept in a pool, one more node that stands for an even share
     at every account. An iteration is then a single join and sum, with no total to wait for.
     """
+    if iterations < 1:
+        raise ValueError("ranking takes at least one iteration")
     flows = _between_accounts(transfers, 0).groupBy("sender", "receiver").agg(F.sum("amount").alias("amount"))
     ends = flows.selectExpr("stack(2, sender, amount, receiver, 0D) AS (sender, amount)")
     accounts = materialized(ends.groupBy("sender").agg(F.sum("amount").alias("sent")))
@@ -184,8 +186,9 @@ def flow_rank(transfers: DataFrame, iterations: int = RANK_ITERATIONS, damping:
     from_pool = edges.groupBy("target").agg((F.sum("share") / size).alias("share")).withColumn("node", pool)
     edges = materialized(edges.unionByName(from_pool))
 
-    scores = transfers.sparkSession.range(1).select(pool.alias("node"), F.lit(1.0).alias("score"))
-    for iteration in range(1, iterations + 1):
+    # All of the score starts in the pool, so after one iteration it lies where the pool's edges lead.
+    scores = edges.where(F.col("node") == pool).selectExpr("target AS node", "share AS score")
+    for iteration in range(2, iterations + 1):
         moved = join_lookup(edges, scores, ["node"]).groupBy(F.col("target").alias("node"))
         scores = moved.agg(F.expr("sum(score * share) AS score"))
         if iteration % HOPS_PER_JOB == 0 or iteration == iterations:

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.building import at, frame, rows_of
-from txnflow.operators import transfer_graph
+from txnflow.operators import components, transfer_graph
 from txnflow.sources.catalog import ALERTS, TRANSFERS
 
 LENGTH = 1000
@@ -23,7 +23,8 @@ def chain(prefix: str, length: int) -> list[tuple]:
 @pytest.fixture
 def stored_steps():
     with patch.object(transfer_graph, "materialized", wraps=transfer_graph.materialized) as spy:
-        yield spy
+        with patch.object(components, "materialized", spy):
+            yield spy
 
 
 def test_long_chains_are_grouped_in_few_passes(spark, stored_steps):

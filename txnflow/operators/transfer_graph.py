@@ -7,11 +7,12 @@ of any executor.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import cents, is_finite, money
 from txnflow.operators.accounts import with_alert_flag
+from txnflow.operators.components import connected_components
 from txnflow.operators.skew import first_per_key, join_lookup, union_all
 from txnflow.sources.scratch import materialized
 
@@ -54,48 +55,9 @@ def transfer_rings(transfers: DataFrame, above: float = RING_AMOUNT) -> DataFram
 
 
 def account_groups(transfers: DataFrame) -> DataFrame:
-    """Each account with the least account and the size of the group that chains of transfers link it to.
-
-    Accounts are merged into randomly ranked neighbours until no link is left. Each pass removes a fixed
-    share of the accounts, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and
-    Todor, 2020).
-    """
-    links = transfers.selectExpr("from_account AS a", "to_account AS b").dropna()
-    merges = []
-    while True:
-        leaders = materialized(_nearby_leaders(links))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            relabelled = join_lookup(links, leaders.toDF(end, "leader"), [end])
-            links = relabelled.drop(end).withColumnRenamed("leader", end)
-        links = materialized(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if links.isEmpty():
-            break
-    members = merges.pop()
-    while merges:
-        members = _follow_leaders(merges.pop(), members)
-    members = materialized(members)
-    groups = members.groupBy("leader").agg(F.min("account").alias("group_id"), F.count("*").alias("group_size"))
-    return join_lookup(members, groups, ["leader"]).drop("leader")
-
-
-def _nearby_leaders(links: DataFrame) -> DataFrame:
-    """Each account's ``leader``, two steps along the path to ever lower ranks."""
-
-    def rank(account: str) -> Column:
-        return F.struct(F.xxhash64(account).alias("draw"), F.col(account).alias("account"))
-
-    nearest = (
-        links.select(F.explode(F.array("a", "b")).alias("account"), F.least(rank("a"), rank("b")).alias("lowest"))
-        .groupBy("account")
-        .agg(F.min("lowest")["account"].alias("leader"))
-    )
-    return _follow_leaders(nearest, nearest)
-
-
-def _follow_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    followed = join_lookup(members, leaders.toDF("leader", "next_leader"), ["leader"], "left")
-    return followed.selectExpr("account", "coalesce(next_leader, leader) AS leader")
+    """Each account with the least account and the size of the group that chains of transfers link it to."""
+    groups = connected_components(transfers.selectExpr("from_account AS a", "to_account AS b").dropna())
+    return groups.selectExpr("node AS account", "component AS group_id", "component_size AS group_size")
 
 
 def trace_alerted_money(transfers: DataFrame, alerts: DataFrame) -> DataFrame:

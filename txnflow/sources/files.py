@@ -40,6 +40,13 @@ class Folder:
         """Add an empty file. It appears at once or not at all, on object stores too."""
         self._fs.create(self._new_path(self._path, name), False).close()
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files that were just written here the suffix of their format, which Spark's writers cannot."""
+        for name in (name for name in self.names() if name.endswith(old)):
+            renamed = self._new_path(self._path, name.removesuffix(old) + new)
+            if not self._fs.rename(self._new_path(self._path, name), renamed):
+                raise OSError(f"could not rename {name} in {self._path.toString()}")
+
 
 class TemporaryFolder(Folder):
     """A folder with a new, random name below ``parent``. It is the only thing the library ever removes."""

@@ -30,14 +30,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def materialized(rows: DataFrame, folder: str | None = None, **options: str | int) -> DataFrame:
+    """Write ``rows`` to a scratch ``folder``, by default a new one, and read them back.
 
     This cuts the lineage like ``checkpoint()``. It also gives the planner the true size of the rows,
     where a checkpoint would keep estimates that grow with every join of an iterative job.
     """
-    location = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(location)
+    location = f"{folder or scratch_folder(rows.sparkSession)}/rows"
+    rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

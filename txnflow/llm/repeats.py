@@ -173,7 +173,7 @@ def _spread_crowded(segments: DataFrame, length: int) -> DataFrame:
         .withColumns({"start": F.expr("start + shift"), "content": F.expr(f"substring(content, shift + 1, {length})")})
         .withColumn("anchor", F.xxhash64("content"))
     )
-    return join_lookup(segments, crowded, ["anchor"], "left_anti").unionByName(windows)
+    return join_lookup(segments, crowded, ["anchor"], "left_anti").unionByName(windows.drop("shift"))
 
 
 def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

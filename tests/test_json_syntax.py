@@ -13,6 +13,9 @@ DOCUMENTS = [
     '{ "alias" : null, "b":"\\"a\\":\\"", "a" : "\\u00e9\\\\" }',
     '{"b":":","a":true,"c":"}"}',
     '{"a":[],"a":{"a":1,"a":"2"}}',
+    '{"\\u0061":"12","x\\"a":1.50}',
+    '{"a":-0,"a\\u006Cias":"\\ufdd0"}',
+    '{"a":1e999},{"_end":""}]} junk',
 ]
 TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", tuple: "object"}
 

@@ -3,23 +3,29 @@
 Producers send amounts as numbers or strings, repeat fields and append text after the object, so fields
 are read as text and converted afterwards. A repeated field takes its last value.
 
-``from_json`` gives the same text for ``7`` and ``"7"``. Where the difference matters, a field is
-*typed*: its string values are prefixed with a Unicode noncharacter before parsing, and the ``as_*``
-functions read the result.
+``from_json`` gives the same text for ``7`` and ``"7"``, respells ``1.50`` as ``1.5``, and knows no aliases. So
+the text is annotated before it is parsed, and the annotations are taken out of nested values afterwards. Where
+the JSON type matters, a field is *typed*: its string values keep a mark, and the ``as_*`` functions read the result.
 
 The parsers return one-row generators, to be used in ``withColumn``. Catalyst pushes no filter through
 a generator, so a value is parsed once however many conditions and columns use it.
 """
 
-from collections.abc import Callable, Mapping
+import secrets
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_STRING_MARK = "\ufdd0"
-# The mark as a JSON escape in a replacement string. ASCII text stays ASCII, which decodes faster.
-_ESCAPED_MARK = r"\\ufdd0"
+# Drawn anew by every process, so that no input can hold or forge a mark. None reaches a result.
+_MARK = f"~{secrets.token_hex(6)}"
+_STRING_MARK, _ALIAS_MARK, _LITERAL_MARK = (_MARK + kind for kind in "sal")
+_ANNOTATION = f'"{_ALIAS_MARK}","[^"]*":|"{_LITERAL_MARK}","[^"]*":"([^"]*)"|(?<="){_STRING_MARK}'
+_RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _BROKEN = "_broken"
 _END = "_end"
 _STRICT = {
@@ -37,7 +43,7 @@ class JsonSchema:
         fields: DDL in which every leaf is a string.
         typed: Names whose JSON type must stay recognisable.
         aliases: Other spellings by field name. The last value in any spelling wins.
-        keeps_nulls: Whether a typed field that is JSON null can be told from an absent one, by ``json_type``.
+        keeps_nulls: Whether a field that is JSON null can be told from an absent one, by ``json_type``.
     """
 
     fields: str
@@ -47,22 +53,38 @@ class JsonSchema:
 
     def parse(self, text: Column | str) -> Column:
         """A struct of the fields if ``text`` is one JSON object and nothing else, otherwise null."""
-        return _sole_value(self._prepared(text), f"struct<{self.fields}, {_END} string>")
+        return _sole_value(self._annotated(text), f"struct<{self.fields}, {_END} string>", self._restored)
 
     def parse_leading(self, text: Column | str) -> Column:
         """A struct of the fields if ``text`` starts with a JSON object, otherwise null."""
-        parsed = F.from_json(self._prepared(text), f"{self.fields}, {_BROKEN} string", _STRICT)
-        return evaluated_once(parsed, lambda row: F.when(row[_BROKEN].isNull(), row))
+        parsed = F.from_json(self._annotated(text), f"{self.fields}, {_BROKEN} string", _STRICT)
+        return evaluated_once(parsed, lambda row: F.when(row[_BROKEN].isNull(), self._restored(row)))
 
-    def _prepared(self, text: Column | str) -> Column | str:
+    @cached_property
+    def _leaves(self) -> list[tuple[str, ...]]:
+        return list(_leaf_paths(StructType.fromDDL(self.fields)))
+
+    def _annotated(self, text: Column | str) -> Column:
+        """An alias or a literal gives its field a mark as value, and repeats the field as it is to be read."""
         for name, spellings in self.aliases.items():
-            for spelling in spellings:
-                text = F.regexp_replace(text, _field_pattern(spelling), f'"{name}":')
-        for name in self.typed:
-            text = F.regexp_replace(text, f'{_field_pattern(name)}"(?!{_STRING_MARK})', f"$0{_ESCAPED_MARK}")
-            if self.keeps_nulls:
-                text = F.regexp_replace(text, f"{_field_pattern(name)}null", f'"{name}":"null"')
-        return text
+            text = F.regexp_replace(text, _field_pattern(spellings), f'$0"{_ALIAS_MARK}","{name}":')
+        if self.typed:
+            text = F.regexp_replace(text, f'{_field_pattern(self.typed)}"', f"$0{_STRING_MARK}")
+        name, literal = _field_pattern(path[-1] for path in self._leaves), _RESPELT_NUMBER + "|null" * self.keeps_nulls
+        return F.regexp_replace(text, f"({name})({literal})", f'$1"{_LITERAL_MARK}",$1"$2"')
+
+    def _restored(self, row: Column) -> Column:
+        values = {".".join(f"`{name}`" for name in path): reduce(getitem, path, row) for path in self._leaves}
+        restored = row
+        for path, value in values.items():
+            restored = restored.withField(path, F.regexp_replace(value, _ANNOTATION, "$1"))
+        return F.when(F.concat_ws(" ", *values.values()).contains(f'"{_MARK}'), restored).otherwise(row)
+
+
+def to_json_object(fields: Column, keeps_nulls: bool = False) -> Column:
+    """A struct as JSON. An infinite ``amount``, which Spark would write as a word, stays a number."""
+    text = F.to_json(fields, {"ignoreNullFields": str(not keeps_nulls).lower()})
+    return F.regexp_replace(text, '"amount":"(?<sign>-?)Infinity"', '"amount":${sign}1e999')
 
 
 def parse_fields(text: Column) -> Column:
@@ -76,7 +98,7 @@ def parse_leading_fields(text: Column | str) -> Column:
 
     Names and values are both typed, and names may repeat.
     """
-    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{_ESCAPED_MARK}$1"')
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{_STRING_MARK}$1"')
     return evaluated_once(F.from_json(marked, "map<string, string>", _STRICT))
 
 
@@ -117,7 +139,7 @@ def as_scalar_text(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The content of a typed string; null for every other type."""
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
 
 
 def as_integer(value: Column) -> Column:
@@ -130,23 +152,33 @@ def as_boolean(value: Column) -> Column:
     return F.when(value.isin("true", "false"), value == "true")
 
 
-def _field_pattern(name: str) -> str:
-    """A regular expression for a field's name up to its value.
+def _leaf_paths(struct: StructType) -> Iterator[tuple[str, ...]]:
+    for member in struct:
+        below = _leaf_paths(member.dataType) if isinstance(member.dataType, StructType) else [()]
+        yield from ((member.name, *path) for path in below)
 
-    Quotes inside a JSON string are escaped, so it cannot match there. It starts with a literal, which Java
-    finds several times faster than one of a few alternatives.
+
+def _field_pattern(names: Iterable[str]) -> str:
+    """A regular expression for a field with one of ``names``, plain or with Unicode escapes, up to its value.
+
+    Quotes inside a JSON string are escaped, so it cannot match there.
     """
-    return rf'"{name}"[ \t\r\n]*+:[ \t\r\n]*+'
+    names = list(names)
+    escaped = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    return rf'"(?<!\\")(?:{"|".join(names)}|(?=\w*+\\u)(?:{"|".join(escaped)}))"[ \t\r\n]*+:[ \t\r\n]*+'
 
 
-def _sole_value(text: Column | str, data_type: str) -> Column:
-    """``from_json`` stops after the first value. Inside an array, whatever follows it is a syntax error."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, {_BROKEN} string", _STRICT)
+def _sole_value(text: Column, data_type: str, then: Callable[[Column], Column] | None = None) -> Column:
+    """``from_json`` stops after the first value. Inside an array, whatever follows it is a syntax error.
+
+    The array is named and ended by the mark, so the text can neither close it nor open another in its place.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
+    parsed = F.from_json(wrapped, f"`{_MARK}` array<{data_type}>, {_BROKEN} string", _STRICT)
 
     def first_item(row: Column) -> Column:
-        items = row["items"]
-        is_sole = row[_BROKEN].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-        return F.when(is_sole, F.get(items, 0))
+        items = row[_MARK]
+        is_sole = row[_BROKEN].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_END] == _MARK)
+        return F.when(is_sole, then(F.get(items, 0)) if then else F.get(items, 0))
 
     return evaluated_once(parsed, first_item)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.ids import digest, id_for_record
-from txnflow.functions.json_text import JsonSchema, as_text, json_type
+from txnflow.functions.json_text import JsonSchema, as_text, json_type, to_json_object
 from txnflow.functions.money import ALERT_THRESHOLD, reaches, risk_level
 from txnflow.functions.numbers import decimal_number, leading_number
 from txnflow.functions.text import is_blank
@@ -67,7 +67,7 @@ def large_events(records: DataFrame, threshold: float = ALERT_THRESHOLD) -> Data
 
 def to_alert_records(events: DataFrame) -> DataFrame:
     """Replace each decoded event's value by its alert. Key, position and time stay the event's."""
-    alert = F.to_json(F.struct(F.lit(THRESHOLD_EXCEEDED).alias("alert"), "type", "amount"))
+    alert = to_json_object(F.struct(F.lit(THRESHOLD_EXCEEDED).alias("alert"), "type", "amount"))
     return events.select("topic", *POSITION, "record_key", alert.alias("record_value"), "record_ts")
 
 

@@ -79,9 +79,13 @@ def test_request_ids_do_not_collide(check):
     check(lambda given: ids.id_for_request(given, 10), {0: 11, -1: 12, 1: 13, -2: 14, 2: 15}, "bigint")
 
 
-def test_running_out_of_ids_fails(spark):
-    with pytest.raises(Exception, match="no 64-bit id"):
-        spark.range(2**62, 2**62 + 1).select(ids.id_for_request(F.col("id"), 0)).collect()
+def test_input_beyond_the_counted_ids_gets_ids_of_its_own(spark):
+    places = [(0, 2**43 - 1), (0, 2**43), (1, 2**43), (-1, 5), (0, -1), (2**20, 0), (0, 2**63 - 1), (0, -(2**63))]
+    given = frame(spark, "partition int, offset bigint", places)
+    for floor in (0, 2**63 - 1):
+        of_records = rows_of(given.select(ids.id_for_record(F.col("partition"), F.col("offset"), floor)).dropna())
+        of_requests = rows_of(given.select(ids.id_for_request(F.col("offset"), floor)).dropna())
+        assert (len(set(of_records)), len(set(of_requests))) == (8, 7)
 
 
 def test_uuids_are_valid_and_tell_null_from_empty(spark):

@@ -1,4 +1,8 @@
-"""Ids derived from the input that causes a row, so that every retry and rerun assigns the same ones."""
+"""Ids derived from the input that causes a row, so that every retry and rerun assigns the same ones.
+
+Ids are counted up from a ``floor``, the greatest id in use before. Input so far out that its id would not fit 64
+bits gets a negative one instead, from a 63-bit hash.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,15 +11,15 @@ MAX_PARTITIONS = 1 << 20
 
 
 def id_for_request(request_id: Column, floor: int) -> Column:
-    """An id above ``floor`` that no other request gets. Negative request ids take the odd steps."""
+    """An id that no other request gets. Negative request ids take the odd steps."""
     doubled = F.try_multiply(request_id, F.lit(2))
-    return _above(floor, F.when(request_id >= 0, doubled).otherwise(F.bitwise_not(doubled)))
+    return _above(floor, F.when(request_id >= 0, doubled).otherwise(F.bitwise_not(doubled)), request_id)
 
 
 def id_for_record(partition: Column, offset: Column, floor: int) -> Column:
-    """An id above ``floor`` that no other record of the same topic gets."""
+    """An id that no other record of the same topic gets."""
     step = F.try_add(F.try_multiply(offset, F.lit(MAX_PARTITIONS)), partition)
-    return _above(floor, F.when((offset >= 0) & partition.between(0, MAX_PARTITIONS - 1), step))
+    return _above(floor, F.when((offset >= 0) & partition.between(0, MAX_PARTITIONS - 1), step), partition, offset)
 
 
 def digest(*columns: Column | str) -> Column:
@@ -28,6 +32,5 @@ def uuid_for(*columns: Column | str) -> Column:
     return F.regexp_replace(digest(*columns), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
 
 
-def _above(floor: int, step: Column) -> Column:
-    """Handing out an id twice would corrupt a table, so running out of ids stops the job."""
-    return F.coalesce(F.try_add(step, F.lit(floor + 1)), F.raise_error("no 64-bit id is left for this row"))
+def _above(floor: int, step: Column, *cause: Column) -> Column:
+    return F.coalesce(F.try_add(F.try_add(step, F.lit(floor)), F.lit(1)), F.xxhash64(*cause).bitwiseOR(-(1 << 63)))

@@ -2,13 +2,15 @@
 
 import json
 import random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.building import at, deliver, rows_of
 from tests.odd_rows import user_body
 from txnflow.jobs.users import APPLIED_COMMANDS, REFUSED_COMMANDS, replay_user_commands
-from txnflow.operators import ordering
+from txnflow.operators import components, ordering, user_replay
 from txnflow.operators.users import CREATE, DELETE, UPDATE
 from txnflow.plans.users import user_command_replay
 from txnflow.sources.catalog import API_REQUESTS, MESSAGES, USERS
@@ -55,19 +57,20 @@ def test_sample_commands(spark, odd_data):
     assert rows_of(user_command_replay(spark, str(odd_data)), "request_id", "outcome") == one_at_a_time(odd_data)[0]
 
 
-def test_emails_that_change_hands_many_times(source, output, monkeypatch):
+@pytest.mark.parametrize(("people", "emails", "requests"), [(12, 18, 90), (400, 150, 700)])
+def test_emails_that_change_hands_many_times(source, output, monkeypatch, people, emails, requests):
     monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
     chance = random.Random(5)
-    ids = [f"u{number}" for number in range(12)]
+    ids = [f"u{number}" for number in range(people)]
     commands = [
         (
             number,
             at(chance.randrange(40)),
             chance.choices([CREATE, UPDATE, DELETE], [1, 12, 1])[0],
             chance.choice([*ids, "u0", "u0", "unknown", None]),
-            user_body(f"u{chance.randrange(18)}@test", passwordHash=chance.choice([None, "", f"hash{number}"])),
+            user_body(f"u{chance.randrange(emails)}@test", passwordHash=chance.choice([None, "", f"hash{number}"])),
         )
-        for number in range(90)
+        for number in range(requests)
     ]
     deliver(source, USERS, [{"id": user, "email": f"{user}@test", "hashed_password": "old"} for user in ids])
     deliver(source, MESSAGES, [(1, "hello", "u0", at(), 1)])
@@ -88,3 +91,26 @@ def test_an_email_that_two_users_hold_is_taken_until_one_gives_it_up(spark, sour
     deliver(source, API_REQUESTS, [(n, at(), UPDATE, user, user_body(email)) for n, (user, email) in enumerate(claims)])
     outcomes = rows_of(user_command_replay(spark, source.root), "request_id", "outcome")
     assert outcomes == [(0, "email_taken"), (1, "email_taken"), (2, "applied"), (3, "applied")]
+
+
+def test_a_long_chain_beside_a_hot_email_takes_few_passes(spark, source):
+    deliver(source, USERS, [{"id": f"u{n}", "email": f"e{n}", "hashed_password": "old"} for n in range(1, 4001)])
+    deliver(source, MESSAGES, [])
+    claims = [(2 * n, f"u{n}", f"e{n - 1}") for n in range(1, 1001)]
+    claims += [(n - 1000, f"u{n}", "e1000") for n in range(1001, 4001)]
+    requests = [(n, at(second), UPDATE, user, user_body(email)) for n, (second, user, email) in enumerate(claims)]
+    deliver(source, API_REQUESTS, requests)
+    replay, hot_steps = user_replay._replayed, []
+
+    def counting_replay(steps):
+        hot_steps.append(steps.where("email = 'e1000'").count())
+        return replay(steps)
+
+    with (
+        patch.object(components, "materialized", wraps=components.materialized) as passes,
+        patch.object(user_replay, "_replayed", counting_replay),
+    ):
+        outcomes = rows_of(user_command_replay(spark, source.root), "request_id", "outcome")
+    assert outcomes == one_at_a_time(source.root)[0]
+    assert passes.call_count < 20
+    assert hot_steps == [2]

@@ -34,12 +34,13 @@ def test_long_chains_are_grouped_in_few_passes(spark, stored_steps):
     assert stored_steps.call_count < 30
 
 
-def test_long_trails_are_followed_to_their_end_in_few_jobs(spark, stored_steps, monkeypatch):
-    monkeypatch.setattr(transfer_graph, "JOBS_BEFORE_SHORTCUTS", 0)
-    legs = [*chain("a", LENGTH), ("a0500", "too-early", 248), ("a0500", "just-in-time", 249)]
+def test_long_trails_with_side_payments_are_followed_to_their_end_in_few_jobs(spark, stored_steps):
+    leaves = [(f"a{step:04d}", f"leaf{step:04d}", 9000) for step in range(1, LENGTH + 1)]
+    legs = [*chain("a", LENGTH), *leaves, ("a0500", "too-early", 248), ("a0500", "just-in-time", 249)]
     trace = transfer_graph.trace_alerted_money(transfers(spark, legs), frame(spark, ALERTS, [{"event_id": "t0"}]))
     on_chain = [(f"a{step + 1:04d}", at(step // 2), step == 0) for step in range(LENGTH)]
-    assert rows_of(trace) == [*on_chain, ("just-in-time", at(249), False)]
+    beside = [(leaf, at(second), False) for _, leaf, second in leaves]
+    assert rows_of(trace) == [*on_chain, ("just-in-time", at(249), False), *beside]
     assert stored_steps.call_count < 30
 
 

@@ -7,7 +7,7 @@ of any executor.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import cents, is_finite, money
@@ -21,7 +21,9 @@ RANK_ITERATIONS = 20
 DAMPING = 0.85
 # Hops that share one job, and with it one shuffle of the edges.
 HOPS_PER_JOB = 5
-JOBS_BEFORE_SHORTCUTS = 6
+JOBS_BEFORE_SHORTCUTS = 2
+# The legs of each length that one account offers for doubling.
+SHORTCUTS = 3
 
 
 def transfer_rings(transfers: DataFrame, above: float = RING_AMOUNT) -> DataFrame:
@@ -64,60 +66,60 @@ def trace_alerted_money(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every account that money from an alerted transfer can have reached, and the earliest time it did.
 
     Money moves on only by transfers that leave an account at or after the time it arrived there.
-    ``direct`` marks the receivers of the alerted transfers themselves. Trails have no length limit; once
-    they turn out long, shortcuts of doubling length carry the search along chains of accounts.
+    ``direct`` marks the receivers of the alerted transfers themselves. Each hop starts only from the accounts
+    whose time just improved, and uses only the legs that can still improve their receiver. Trails have no length
+    limit; once they turn out long, shortcuts of doubling length carry the search along them.
     """
     dated = transfers.dropna(subset=["from_account", "to_account", "created_at"])
-    moves = dated.selectExpr(
+    legs = dated.selectExpr(
         "from_account AS account", "created_at AS leaves", "to_account AS receiver", "created_at AS arrives"
-    )
-    stays = dated.selectExpr("to_account AS account", "to_account AS receiver").distinct()
-    legs = materialized(union_all([moves, stays]))
-    shortcuts = first_per_key(moves, ["account"], [F.desc("leaves"), "receiver"]).drop("position")
-    reached = (
+    ).withColumn("level", F.lit(0))
+    reached = materialized(
         with_alert_flag(dated, alerts)
         .where("alerted")
         .groupBy(F.col("to_account").alias("account"))
         .agg(F.min("created_at").alias("reached_at"), F.lit(True).alias("direct"), F.lit(True).alias("improved"))
     )
-    for job in count(1):
-        for _ in range(HOPS_PER_JOB):
-            reached = _one_hop_on(legs, reached)
-        reached = materialized(reached)
+    for job in count():
         if reached.where("improved").isEmpty():
             return reached.drop("improved")
-        if job >= JOBS_BEFORE_SHORTCUTS and not shortcuts.isEmpty():
-            shortcuts = materialized(_doubled(shortcuts))
-            legs = legs.unionByName(shortcuts)
-
-
-def _one_hop_on(legs: DataFrame, reached: DataFrame) -> DataFrame:
-    """Move on from the accounts whose time just ``improved``. A leg without times keeps an account in place."""
+        if job >= JOBS_BEFORE_SHORTCUTS:
+            legs = legs.unionByName(_doubled(legs, job - JOBS_BEFORE_SHORTCUTS))
+        known = reached.selectExpr("account AS receiver", "reached_at")
+        useful = join_lookup(legs, known, ["receiver"], "left").where("(arrives >= reached_at) IS NOT true")
+        legs = materialized(useful.select(legs.columns))
+        reached = materialized(_spread(legs, reached))
+
+
+def _spread(legs: DataFrame, reached: DataFrame) -> DataFrame:
+    """``reached`` after some hops. An account is ``improved`` if only the last hop found its best time."""
+    arrivals, frontier = [reached.withColumn("improved", F.lit(False))], reached.where("improved")
+    for hop in range(1, HOPS_PER_JOB + 1):
+        moved = join_lookup(legs, frontier, ["account"]).where("leaves >= reached_at")
+        frontier = moved.groupBy(F.col("receiver").alias("account")).agg(F.min("arrives").alias("reached_at"))
+        # The filter that the next hop implies. With it both uses of the frontier have one plan, and share its work.
+        frontier = frontier.where("account IS NOT NULL AND reached_at IS NOT NULL")
+        arrivals.append(frontier.withColumns({"direct": F.lit(False), "improved": F.lit(hop == HOPS_PER_JOB)}))
+    improved = F.expr("NOT min(reached_at) <=> min(if(improved, NULL, reached_at))")
     return (
-        join_lookup(legs, reached, ["account"])
-        .where("leaves IS NULL OR (improved AND leaves >= reached_at)")
-        .groupBy("receiver")
-        .agg(
-            F.expr("min(arrives) AS arrived"),
-            F.expr("min(if(leaves IS NULL, reached_at, NULL)) AS known"),
-            F.expr("bool_or(leaves IS NULL AND direct) AS direct"),
-        )
-        .selectExpr(
-            "receiver AS account",
-            "least(arrived, known) AS reached_at",
-            "direct",
-            "known IS NULL OR (arrived < known) IS true AS improved",
-        )
+        union_all(arrivals)
+        .groupBy("account")
+        .agg(F.min("reached_at").alias("reached_at"), F.max("direct").alias("direct"), improved.alias("improved"))
     )
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Each account's one shortcut, extended by that of its receiver where the times allow it."""
-    onward = shortcuts.toDF("receiver", "next_leaves", "next_receiver", "next_arrives")
+def _doubled(legs: DataFrame, level: int) -> DataFrame:
+    """Shortcuts of two legs of ``level``. Dead ends are left out, and each account offers only its earliest few."""
+    departures = legs.groupBy(F.col("account").alias("receiver")).agg(F.max("leaves").alias("last_departure"))
+    leading_on = join_lookup(legs.where(F.col("level") == level), departures, ["receiver"])
+    leading_on = leading_on.where("arrives <= last_departure").select("account", "leaves", "receiver", "arrives")
+    chosen = first_per_key(leading_on.distinct(), ["account"], ["arrives", F.desc("leaves"), "receiver"], SHORTCUTS)
+    onward = chosen.drop("position").toDF("receiver", "next_leaves", "next_receiver", "next_arrives")
     return (
-        join_lookup(shortcuts, onward, ["receiver"])
+        join_lookup(chosen, onward, ["receiver"])
         .where("arrives <= next_leaves AND next_receiver != account")
         .selectExpr("account", "leaves", "next_receiver AS receiver", "next_arrives AS arrives")
+        .withColumn("level", F.lit(level + 1))
     )
 
 

@@ -84,13 +84,24 @@ def test_a_block_summary_leaves_the_gate_as_the_block_would(times, window, earli
 
 
 def test_scans_carry_their_state_from_batch_to_batch():
-    batches = pa.table({"who": list("aaab"), "at": [0, 1, 2, 2]}).to_batches(max_chunksize=1)
-    slid = pa.Table.from_batches(limit_scans.slide(iter(batches), "who", 2, 10))
-    anchored = pa.Table.from_batches(limit_scans.anchor(iter(batches), "who", 10))
+    batches = pa.table({"place": [1, 2, 3, 1], "at": [0, 1, 2, 2]}).to_batches(max_chunksize=1)
+    slid = pa.Table.from_batches(limit_scans.slide(iter(batches), 2, 10))
+    anchored = pa.Table.from_batches(limit_scans.anchor(iter(batches), 10))
     assert slid["allowed"].to_pylist() == [True, True, False, True]
     assert anchored["attempt_no"].to_pylist() == [1, 2, 3, 1]
 
 
+def test_quiet_and_short_bursts_never_reach_the_scan(spark, monkeypatch):
+    def refuse_all(batches, limit, window):
+        return (batch.append_column("allowed", pa.nulls(len(batch), pa.bool_())) for batch in batches)
+
+    monkeypatch.setattr(limit_scans, "slide", refuse_all)
+    gaps = {"sparse": 13, "short": 1, "contested": 12}
+    attempts = [(n * 100 + gap, who, at(n * gap)) for who, gap in gaps.items() for n in range(20)]
+    decided = sliding_limit(frame(spark, ATTEMPT, attempts), "who").groupBy("who", "allowed").count()
+    assert rows_of(decided) == [("contested", None, 20), ("short", False, 15), ("short", True, 5), ("sparse", True, 20)]
+
+
 def test_a_limit_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         sliding_limit(frame(spark, ATTEMPT, []), "who", limit=0)

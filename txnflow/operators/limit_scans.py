@@ -4,41 +4,50 @@ Times are epoch microseconds. A *claim* at time ``at`` is granted if no granted
 gate, and then holds it through ``until``.
 """
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
-def slide(batches: Iterator[pa.RecordBatch], key: str, limit: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Add ``allowed`` to attempts sorted by key and time, remembering at most ``limit`` times."""
-    current, passed = None, deque(maxlen=limit)
-    for batch in batches:
-        allowed = []
-        for owner, at in zip(batch[key].to_numpy(zero_copy_only=False), batch["at"].to_numpy().tolist(), strict=True):
-            if owner != current:
-                current = owner
-                passed.clear()
-            allowed.append(len(passed) < limit or at - passed[0] > window)
-            if allowed[-1]:
-                passed.append(at)
-        yield batch.append_column("allowed", pa.array(allowed, pa.bool_()))
-
-
-def anchor(batches: Iterator[pa.RecordBatch], key: str, window: int) -> Iterator[pa.RecordBatch]:
-    """Add each attempt's window start, ``opened``, and its ``attempt_no`` within that window."""
-    current, start, count = None, 0, 0
+def slide(batches: Iterator[pa.RecordBatch], limit: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Add ``allowed`` to sorted bursts. The scan jumps from each allowed attempt to the next, past all refusals."""
+    for bursts, following in _whole_bursts(batches, window):
+        passed, beyond = list(range(limit)), following.tolist()
+        while passed[-1] < len(bursts):
+            passed.append(max(passed[-1] + 1, beyond[passed[-limit]]))
+        yield bursts.append_column("allowed", pa.array(np.isin(np.arange(len(bursts)), passed)))
+
+
+def anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Add each attempt's window start, ``opened``, and its ``attempt_no``. Openings are found by doubling jumps."""
+    for bursts, following in _whole_bursts(batches, window):
+        openings, jump = np.zeros(1, np.int64), np.append(following, len(bursts))
+        while openings[-1] < len(bursts):
+            openings, jump = np.append(openings, jump[openings]), jump[jump]
+        opening = np.repeat(openings[:-1], np.diff(openings))
+        bursts = bursts.append_column("opened", bursts["at"].take(opening))
+        yield bursts.append_column("attempt_no", pa.array(np.arange(len(bursts)) - opening + 1))
+
+
+def _whole_bursts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that split no burst, and for each row the first row that its window does not reach."""
+
+    def with_following(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        bursts = pa.concat_batches(parts)
+        gaps = np.diff(bursts["at"].to_numpy(), prepend=0)
+        clock = np.where(bursts["place"].to_numpy() == 1, window + 1, gaps).cumsum()
+        return bursts, np.searchsorted(clock, clock + window, "right")
+
+    held = []
     for batch in batches:
-        starts, numbers = [], []
-        for owner, at in zip(batch[key].to_numpy(zero_copy_only=False), batch["at"].to_numpy().tolist(), strict=True):
-            if owner != current or at - start > window:
-                current, start, count = owner, at, 0
-            count += 1
-            starts.append(start)
-            numbers.append(count)
-        batch = batch.append_column("opened", pa.array(starts, pa.int64()))
-        yield batch.append_column("attempt_no", pa.array(numbers, pa.int64()))
+        starts = np.flatnonzero(batch["place"].to_numpy() == 1)
+        if len(starts):
+            yield with_following([*held, batch[: starts[-1]]])
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    if held:
+        yield with_following(held)
 
 
 def grant(claims: pa.Table) -> pa.Table:

@@ -1,8 +1,9 @@
 """Attempt limits, replayed exactly over a log of ``event_id``, ``ts`` and a key.
 
 Whether an attempt passes depends on which earlier ones passed, so no window function can decide it. A pause
-of more than one window resets a limit, though, so a busy key's attempts fall into independent stretches
-that go to different tasks, where they are sorted and scanned. A stretch with more than ``task_rows``
+of more than one window resets a limit, though, so a key's attempts fall into independent *bursts*. Most are too
+sparse or too short for earlier outcomes to matter, and are decided in the JVM; only the others are scanned in
+Arrow batches. A busy key is dealt to tasks in stretches of whole bursts. A stretch with more than ``task_rows``
 attempts is cut into blocks of time instead, which are solved in parallel and chained (see ``_granted``).
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from txnflow.functions.times import micros
 from txnflow.operators import limit_scans
 from txnflow.operators.ordering import scan_earlier, with_sequence
-from txnflow.operators.skew import first_per_key, join_lookup
+from txnflow.operators.skew import first_per_key, join_lookup, union_all
 from txnflow.sources.scratch import materialized
 
 # The login limit: five attempts per 60 seconds.
@@ -44,11 +45,16 @@ def sliding_limit(
     """
     _check(limit, window)
     light, heavy = _split_by_weight(attempts, key, micros(window), task_rows)
-    scan = partial(limit_scans.slide, key=key, limit=limit, window=micros(window))
-    decided = light.mapInArrow(scan, _extended(light, "allowed boolean"))
+    bursts = _in_bursts(light, key, limit, micros(window))
+    contested = bursts.where("NOT (is_sparse OR is_short)").select(*attempts.columns, "at", "place")
+    scan = partial(limit_scans.slide, limit=limit, window=micros(window))
+    parts = [
+        bursts.where("is_sparse OR is_short").withColumn("allowed", F.col("is_sparse") | (F.col("place") <= limit)),
+        contested.mapInArrow(scan, _extended(contested, "allowed boolean")),
+    ]
     if heavy is not None:
-        decided = decided.unionByName(_slide_heavy(heavy, key, limit, micros(window)))
-    return decided.drop("at")
+        parts.append(_slide_heavy(heavy, key, limit, micros(window)))
+    return union_all(part.select(*attempts.columns, "allowed") for part in parts)
 
 
 def anchored_limit(
@@ -61,11 +67,16 @@ def anchored_limit(
     """
     _check(limit, window)
     light, heavy = _split_by_weight(attempts, key, micros(window), task_rows)
-    scan = partial(limit_scans.anchor, key=key, window=micros(window))
-    numbered = light.mapInArrow(scan, _extended(light, "opened bigint, attempt_no bigint"))
+    bursts = _in_bursts(light, key, limit, micros(window))
+    chained = bursts.where("NOT is_short").select(*attempts.columns, "at", "place")
+    scan = partial(limit_scans.anchor, window=micros(window))
+    parts = [
+        bursts.where("is_short").withColumnsRenamed({"first_at": "opened", "place": "attempt_no"}),
+        chained.mapInArrow(scan, _extended(chained, "opened bigint, attempt_no bigint")),
+    ]
     if heavy is not None:
-        numbered = numbered.unionByName(_anchor_heavy(heavy, key, micros(window)))
-    return numbered.select(
+        parts.append(_anchor_heavy(heavy, key, micros(window)))
+    return union_all(parts).select(
         *attempts.columns,
         F.timestamp_micros("opened").alias("window_start"),
         "attempt_no",
@@ -92,7 +103,7 @@ def _check(limit: int, window: timedelta) -> None:
 
 
 def _split_by_weight(attempts: DataFrame, key: str, window: int, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The stretches that one task can scan, partitioned and sorted for it, and the others if there are any.
+    """The stretches that one task can sort, numbered in ``stretch``, and the others if there are any.
 
     Pauses are looked for between blocks of time, so the window per key sees just one row per block.
     """
@@ -110,9 +121,32 @@ def _split_by_weight(attempts: DataFrame, key: str, window: int, task_rows: int)
         .select(key, "block", "stretch", "heavy")
     )
     placed = join_lookup(in_blocks, stretches, [key, "block"], "left")
-    light = placed.where("heavy IS NOT true").repartition(key, "stretch").select(timed.columns)
+    light = placed.where("heavy IS NOT true").select(*timed.columns, "stretch")
     heavy = None if stretches.where("heavy").isEmpty() else materialized(placed.where("heavy").select(timed.columns))
-    return light.sortWithinPartitions(key, "at", "event_id"), heavy
+    return light, heavy
+
+
+def _in_bursts(attempts: DataFrame, key: str, limit: int, window: int) -> DataFrame:
+    """The attempts in order, each with its ``place`` in its burst and what the burst is like.
+
+    A burst ``is_short`` if one window holds it, and ``is_sparse`` if no window holds more than ``limit`` attempts.
+    """
+    at, in_order = F.col("at"), Window.partitionBy(key, "stretch").orderBy("at", "event_id")
+    burst = Window.partitionBy(key, "stretch", "burst").orderBy("at", "event_id")
+    whole = burst.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gaps = {"pause": at - F.lag(at).over(in_order), "reach": at - F.lag(at, limit).over(in_order)}
+    traits = {
+        "place": F.row_number().over(burst),
+        "first_at": F.min(at).over(whole),
+        "is_short": F.max(at).over(whole) - F.min(at).over(whole) <= window,
+        "is_sparse": F.count_if(F.col("reach") <= window).over(whole) == 0,
+    }
+    return (
+        attempts.withColumns(gaps)
+        .withColumn("burst", F.count_if(F.col("pause") > window).over(in_order))
+        .withColumns(traits)
+        .sortWithinPartitions(key, "stretch", "burst", "at", "event_id")
+    )
 
 
 def _extended(rows: DataFrame, fields: str) -> StructType:

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.times import DAY, floor_time, micros
 from txnflow.operators.request_metrics import SERVER_ERROR
+from txnflow.models.ranking import area_under_roc, ranked_counts
 from txnflow.operators.skew import join_lookup
 from txnflow.sources.literals import literal_rows
 from txnflow.sources.scratch import materialized
@@ -22,7 +23,6 @@ HELD_OUT_DAYS = 3
 # How many requests' worth of the overall figures every endpoint starts with.
 PRIOR_REQUESTS = 20
 STEPS_PER_UNIT = 16
-RANKING_STEPS = 10_000
 _SUMS = {"requests": "count", "failures": "count * label", "steps": "count * coalesce(step, 0)"}
 
 ENDPOINT_FIGURES = Table(
@@ -86,22 +86,18 @@ def score_failures(events: DataFrame, model: FailureModel) -> DataFrame:
 
 
 def failure_quality(scored: DataFrame, model: FailureModel) -> DataFrame:
-    """One row: the area under the ROC curve, and the mean squared error beside that of the training rate.
-
-    Requests are counted per step of probability first, so only ``RANKING_STEPS`` counts are put in order.
-    """
-    outcome, rate = F.col("failed").cast("int"), model.weights.select("failure_rate").scalar()
-    steps = scored.groupBy(F.floor(F.col("probability") * RANKING_STEPS).alias("step")).agg(
-        F.sum(outcome).alias("failed"),
-        F.sum(1 - outcome).alias("fine"),
-        F.sum((F.col("probability") - outcome) ** 2).alias("error"),
-    )
-    fine_so_far = F.sum("fine").over(Window.orderBy("step"))
-    return steps.withColumns({"outranked": fine_so_far - F.col("fine") / 2, "rate": rate}).selectExpr(
-        "coalesce(sum(failed + fine), 0) AS requests",
-        "try_divide(sum(failed * outranked), double(sum(failed)) * sum(fine)) AS area_under_roc",
-        "sum(error) / sum(failed + fine) AS mean_squared_error",
-        "sum(failed * pow(1 - rate, 2) + fine * pow(rate, 2)) / sum(failed + fine) AS constant_mean_squared_error",
+    """One row: the area under the ROC curve, and the mean squared error beside that of the training rate."""
+    requests = F.expr("sum(positives + negatives)")
+
+    def squared_error(guess: str) -> Column:
+        return F.expr(f"sum(positives * pow(1 - {guess}, 2) + negatives * pow({guess}, 2))") / requests
+
+    counts = ranked_counts(scored, "probability", "failed")
+    return counts.withColumn("rate", model.weights.select("failure_rate").scalar()).agg(
+        F.zeroifnull(requests).alias("requests"),
+        area_under_roc().alias("area_under_roc"),
+        squared_error("probability").alias("mean_squared_error"),
+        squared_error("rate").alias("constant_mean_squared_error"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # An event is alerted from ALERT_THRESHOLD on, which deployments may change. HIGH_RISK_AMOUNT is fixed.
 ALERT_THRESHOLD = 10_000.0
 HIGH_RISK_AMOUNT = 10_000.0
+EXACT_BELOW = 1e26
 
 
 def is_finite(amount: Column | str) -> Column:
@@ -21,8 +22,19 @@ def reaches(amount: Column, limit: float) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """``amount`` rounded half-up to an exact decimal, so that sums do not depend on row order."""
-    return amount.try_cast("decimal(28,2)")
+    """``amount`` rounded half-up to an exact decimal, so that sums do not depend on row order.
+
+    No decimal can hold sums of amounts from ``EXACT_BELOW`` on. Those count by their order of magnitude, as one
+    to ten times that bound. Such an amount thus takes a total past any threshold and out of the range of
+    ``money``, unless the same amount is taken back, which restores the exact total.
+    """
+    magnitude = (1 + F.log10(F.abs(amount) / EXACT_BELOW) / 32) * EXACT_BELOW
+    return F.when(is_exact(amount), amount).otherwise(F.signum(amount) * magnitude).try_cast("decimal(29,2)")
+
+
+def is_exact(amount: Column) -> Column:
+    """Whether ``cents`` holds ``amount`` exactly."""
+    return F.abs(amount) < EXACT_BELOW
 
 
 def exceeds(total: Column, limit: float) -> Column:

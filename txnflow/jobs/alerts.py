@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from txnflow.operators.accounts import watch_list
 from txnflow.operators.constraints import conform
 from txnflow.operators.money_events import merge_events
+from txnflow.operators.rule_metrics import daily_rule_metrics, rule_matches
 from txnflow.sources.catalog import ALERTS, ALERTS_TOPIC, PAYMENTS, TRANSFERS
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
+from txnflow.sources.topics import read_topics
 
 NEW_ALERTS_SCHEMA = (
     "id bigint, event_id string, alert_type string, source_type string, amount decimal(10,2), payload string,"
@@ -18,6 +20,11 @@ NEW_ALERTS_SCHEMA = (
 NEW_ALERTS_DEFAULTS = {"kafka_topic": ALERTS_TOPIC}
 
 WATCH_LIST = Table("watch_list", "account string, listed_at timestamp", key=("account",))
+RULE_METRICS = Table(
+    "fraud_rule_metrics",
+    "rule_id string, day date, matches bigint, timed_matches bigint, mean_latency_ms double, max_latency_ms bigint",
+    key=("rule_id", "day"),
+)
 
 
 def migration_tables(schema: str = NEW_ALERTS_SCHEMA) -> tuple[Table, Table]:
@@ -44,3 +51,9 @@ def build_watch_list(source: Store, output: Store) -> None:
     """Write each account that was ever alerted, with the time of its first alert."""
     events = merge_events(source.read(PAYMENTS), source.read(TRANSFERS))
     output.replace(WATCH_LIST, watch_list(events, source.read(ALERTS)))
+
+
+def measure_rules(source: Store, output: Store) -> None:
+    """Write each rule's daily matches and latency, going by the alert topic, whichever job published to it."""
+    events = merge_events(source.read(PAYMENTS), source.read(TRANSFERS))
+    output.replace(RULE_METRICS, daily_rule_metrics(rule_matches(read_topics(source, [ALERTS_TOPIC])), events))

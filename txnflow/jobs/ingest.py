@@ -4,7 +4,8 @@ The stored event and its outbox row both derive from the accepted request, and e
 A run that stops between the two is completed by the next, so they need no shared transaction.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from txnflow.operators.ingest import EVENT_KINDS, PAYMENT, TRANSFER, EventKind
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, OUTBOX
 from txnflow.sources.concurrency import concurrently
+from txnflow.sources.files import Folder
 from txnflow.sources.sequences import take_over
-from txnflow.sources.store import Store
+from txnflow.sources.store import Store, upserted
 from txnflow.sources.table import Table
 
 REJECTED_REQUESTS = Table(
@@ -54,21 +56,45 @@ def quarantine_requests(source: Store, output: Store) -> dict[str, int]:
     return require_total(requests.count(), accepted=accepted, rejected=quarantined.count())
 
 
-def store_requests(
-    output: Store, validated: DataFrame, latest: DataFrame, kinds: Sequence[EventKind], id_floor: int
-) -> None:
-    """Write all that follows from ``validated`` requests, of which the ``latest`` replace stored events."""
+def open_ledger(output: Store, kind: EventKind, earlier: DataFrame | None) -> None:
+    """Start the ledger of a table that ingest is about to write, with the ``earlier`` rows that it begins with."""
+    if output.has(kind.ledger):
+        return
+    if output.has(kind.table):
+        raise ValueError(f"{output.location(kind.table)} was not written by ingest; choose another output")
+    if earlier is None:
+        Folder(output.spark, output.location(kind.ledger)).create()
+    else:
+        output.replace(kind.ledger, earlier.selectExpr("*", "1 AS weight", "NULL AS request_id", "NULL AS changed_at"))
+
+
+def queue_or_quarantine(output: Store, validated: DataFrame, id_floor: int) -> None:
+    """Give each of the ``validated`` requests its outbox row, or its rows in the quarantine."""
     with concurrently(output.spark) as start:
         start(output.append, REJECTED_REQUESTS, ingest.rejections(validated))
         start(output.append, QUEUED_OUTBOX, ingest.to_outbox(ingest.accepted(validated), id_floor))
-        for kind in kinds:
-            start(output.upsert, kind.table, ingest.to_table_rows(latest, kind))
+
+
+@contextmanager
+def recorded_changes(output: Store, kind: EventKind, latest: DataFrame, current: DataFrame) -> Iterator[DataFrame]:
+    """The rows by which the ``latest`` requests change the ``current`` table, once they are in its ledger.
+
+    The ledger comes first, because after the table is written a retry no longer finds what was replaced.
+    """
+    with cached(ingest.with_replaced(ingest.to_table_rows(latest, kind), current)) as changes:
+        output.append(kind.ledger, ingest.to_ledger(changes))
+        yield changes
 
 
 def _ingest(source: Store, output: Store, kind: EventKind) -> None:
+    is_first_run = not output.has(kind.table)
+    current = (source if is_first_run else output).read(kind.table)
     with concurrently(output.spark) as start:
-        if not output.has(kind.table):
-            start(output.replace, kind.table, source.read(kind.table))
+        start(open_ledger, output, kind, current)
         id_floor = take_over(QUEUED_OUTBOX, source, output)
-    with cached(ingest.normalize_requests(source.read(API_REQUESTS), kind)) as validated:
-        store_requests(output, validated, ingest.latest_requests(ingest.accepted(validated)), [kind], id_floor)
+    requests = ingest.normalize_requests(source.read(API_REQUESTS), kind)
+    with cached(requests), concurrently(output.spark) as start:
+        start(queue_or_quarantine, output, requests, id_floor)
+        with recorded_changes(output, kind, ingest.latest_requests(ingest.accepted(requests)), current) as changes:
+            if is_first_run or not changes.isEmpty():
+                output.replace(kind.table, upserted(current, changes, kind.table.key))

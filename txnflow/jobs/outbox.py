@@ -1,4 +1,4 @@
-"""Upkeep of the outbox table. Each job writes the next version of the whole table."""
+"""Upkeep of the outbox table, and rebuilding the topics from it."""
 
 from dataclasses import replace
 
@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 
 from txnflow.jobs.checks import OutputCheckError, require_total
 from txnflow.operators.constraints import backfill_nulls
-from txnflow.operators.outbox import mark_sent, with_reason_to_keep
+from txnflow.operators.outbox import QUEUE_ORDER, has_topic, mark_sent, route_outbox, with_reason_to_keep
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import OUTBOX
+from txnflow.sources.scratch import scratch_scope
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
-from txnflow.sources.topics import read_topics
+from txnflow.sources.topics import PARTITIONS, Producer, next_batch, publish, read_topics
 
 SENT_DEFAULT = {"sent": False}
 
 MARKED_SENT = Table("outbox_marked_sent", "id bigint", key=("id",))
+REPAIRED_OUTBOX = replace(OUTBOX, schema=f"{OUTBOX.schema}, repaired boolean")
+UNROUTABLE = Table("outbox_without_topic", OUTBOX.schema, OUTBOX.key)
 CLEANED_OUTBOX = replace(OUTBOX, schema=f"{OUTBOX.schema}, kept_because string")
 
 
 def backfill_sent(source: Store, output: Store) -> None:
     """Set every null ``sent`` to false, so that the relay sees the row and the column can be required."""
-    output.replace(OUTBOX, backfill_nulls(source.read(OUTBOX), SENT_DEFAULT))
+    output.replace(REPAIRED_OUTBOX, backfill_nulls(source.read(OUTBOX), SENT_DEFAULT))
     if not output.read(OUTBOX).where(F.isnull("sent")).isEmpty():
         raise OutputCheckError("the repaired outbox still has rows with a null sent flag")
 
@@ -37,6 +40,17 @@ def clean_outbox(source: Store, output: Store) -> dict[str, int]:
     """Leave out the rows that are sent and confirmed by a record, and note why each other row stays."""
     outbox = source.read(OUTBOX)
     with cached(with_reason_to_keep(outbox, read_topics(source))) as judged:
+        total, removed = outbox.count(), judged.where(F.isnull("kept_because")).count()
         output.replace(CLEANED_OUTBOX, judged.where(F.isnotnull("kept_because")))
-        removed = judged.where(F.isnull("kept_because")).count()
-    return require_total(outbox.count(), removed=removed, remaining=output.read(CLEANED_OUTBOX).count())
+    return require_total(total, removed=removed, remaining=output.read(CLEANED_OUTBOX).count())
+
+
+@scratch_scope()
+def replay_outbox(source: Store, output: Store, *, partitions: int = PARTITIONS) -> None:
+    """Publish the whole outbox, sent or not, so that each key's records share a partition and come oldest first.
+
+    Rows without a topic are set aside. A rerun publishes only the rows that are new, behind all earlier ones.
+    """
+    outbox, producer = source.read(OUTBOX), Producer.OUTBOX_REPLAY
+    output.append(UNROUTABLE, outbox.where(~has_topic()))
+    publish(output, producer, route_outbox(outbox), next_batch(output, producer), QUEUE_ORDER, partitions)

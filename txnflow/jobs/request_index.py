@@ -1,38 +1,9 @@
 """The daily index of request events: one folder per UTC day."""
 
-from pyspark.sql import functions as F
-
-from txnflow.operators.request_metrics import daily_indices
-from txnflow.sources.caching import cached
 from txnflow.sources.catalog import REQUEST_EVENTS
-from txnflow.sources.period import Period
 from txnflow.sources.store import Store
-from txnflow.sources.table import Table
-
-KEEP_DAYS = 7
-
-INDICES = Table(
-    "request_indices",
-    "day date, index_name string, documents bigint, first_ts timestamp, last_ts timestamp, kept boolean",
-    key=("day",),
-)
 
 
 def index_request_history(source: Store, output: Store) -> None:
     """Add stored request events to the daily index."""
     output.append(REQUEST_EVENTS, source.read(REQUEST_EVENTS))
-
-
-def apply_retention(source: Store, output: Store, *, keep_days: int = KEEP_DAYS) -> None:
-    """List the daily indices, and make the newest ``keep_days`` calendar days the whole table.
-
-    The kept days become a new revision, unless the indices are as the last run left them. No file is
-    deleted; the storage's lifecycle rules can remove superseded revisions.
-    """
-    with cached(daily_indices(source.read(REQUEST_EVENTS), keep_days)) as indices:
-        if output.has(INDICES) and sorted(indices.collect()) == sorted(output.read(INDICES).collect()):
-            return
-        extent = indices.where("kept").agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
-        kept_days = Period(() if None in extent else (tuple(extent),))
-        output.replace(REQUEST_EVENTS, source.read(REQUEST_EVENTS, kept_days))
-        output.replace(INDICES, indices)

@@ -3,10 +3,9 @@
 from txnflow.models import anomalies, request_failures, request_volume, segments
 from txnflow.operators.money_events import merge_events
 from txnflow.sources.caching import cached
-from txnflow.sources.catalog import MONEY_TOPICS, PAYMENTS, REQUEST_EVENTS, TRANSFERS
+from txnflow.sources.catalog import PAYMENTS, REQUEST_EVENTS, TRANSFERS
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
-from txnflow.sources.topics import read_topics
 
 ACCOUNT_SEGMENTS = Table(
     "account_segments", "account_id string, log_count double, mean_log_amount double, segment int", key=("account_id",)
@@ -56,15 +55,9 @@ def forecast_volume(source: Store, output: Store) -> None:
     output.replace(FORECAST_QUALITY, request_volume.forecast_quality(output.read(FORECAST)))
 
 
-def learn_habits(source: Store, output: Store, *, hold_out_topics: bool = False) -> None:
-    """Save what each account usually does, for scoring its new events.
-
-    An event is stored before it is published. With ``hold_out_topics``, those that are on the topics are
-    not learnt from, so that an odd one cannot make itself look usual when it is scored.
-    """
+def learn_habits(source: Store, output: Store) -> None:
+    """Save what each account usually does, going by all its stored events, for scoring its new ones."""
     events = merge_events(source.read(PAYMENTS), source.read(TRANSFERS))
-    if hold_out_topics:
-        events = anomalies.not_on_topics(events, read_topics(source, MONEY_TOPICS))
     output.replace(anomalies.COUNTERPARTS, anomalies.counterpart_habits(events))
     output.replace(anomalies.HABITS, anomalies.account_habits(output.read(anomalies.COUNTERPARTS)))
     output.replace(anomalies.POPULATION, anomalies.population_habits(output.read(anomalies.HABITS)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.json_text import JsonSchema
 from txnflow.functions.money import is_finite
+from txnflow.models.ranking import area_under_roc, ranked_counts
 from txnflow.operators.alerts import decode_events
 from txnflow.operators.skew import join_lookup
 from txnflow.sources.catalog import PAYMENTS_TOPIC, POSITION
@@ -35,8 +36,9 @@ _QUARTER_SECONDS = 6 * 3600
 SCORED_EVENT = JsonSchema(
     "amount string, type string, currency string, accountId string, `from` string, `to` string", typed=("amount",)
 )
-_MOMENTS = "events bigint, log_sum double, log_square_sum double"
-POPULATION = Table("habits_overall", "kind string, overall_mean double, overall_variance double", key=("kind",))
+_SUMS = ("events", "log_sum", "log_square_sum")
+_MOMENTS = "events bigint, log_sum double, log_square_sum double, last_seen timestamp"
+POPULATION = Table("habits_overall", f"kind string, overall struct<{_MOMENTS}>", key=("kind",))
 HABITS = Table(
     "habits_by_account",
     f"kind string, account string, {_MOMENTS}, counterparts bigint, by_quarter array<bigint>",
@@ -58,19 +60,14 @@ class Habits:
     population: DataFrame
 
 
-def not_on_topics(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored events that no record of the two event topics names."""
-    named = records.select(_kind().alias("kind"), F.col("record_key").alias("id")).distinct()
-    return events.join(named, ["kind", "id"], "left_anti")
-
-
 def counterpart_habits(events: DataFrame) -> DataFrame:
     """Sums over the stored events per kind, account and counterpart: the only scan of the history."""
     log_amount = F.ln("amount")
     return (
-        events.where(F.isnotnull("account") & is_finite("amount") & (F.col("amount") > 0))
-        .groupBy("kind", "account", F.coalesce("receiver", "currency").alias("counterpart"))
+        _instructive(events)
+        .groupBy("kind", "account", "counterpart")
         .agg(
+            F.max("created_at").alias("last_seen"),
             F.count("*").alias("events"),
             F.sum(log_amount).alias("log_sum"),
             F.sum(log_amount * log_amount).alias("log_square_sum"),
@@ -82,68 +79,99 @@ def counterpart_habits(events: DataFrame) -> DataFrame:
 def account_habits(counterparts: DataFrame) -> DataFrame:
     """The same sums per kind and account, with its number of counterparts."""
     return counterparts.groupBy("kind", "account").agg(
-        *(F.sum(name).alias(name) for name in ("events", "log_sum", "log_square_sum")),
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.max("last_seen").alias("last_seen"),
         F.count("counterpart").alias("counterparts"),
         F.array(*(F.sum(F.col("by_quarter")[part]) for part in range(_QUARTERS))).alias("by_quarter"),
     )
 
 
 def population_habits(accounts: DataFrame) -> DataFrame:
-    """Mean and variance of the log amounts of each kind."""
-    mean = F.sum("log_sum") / F.sum("events")
-    variance = F.sum("log_square_sum") / F.sum("events") - mean * mean
-    return accounts.groupBy("kind").agg(mean.alias("overall_mean"), variance.alias("overall_variance"))
+    """The same sums over all accounts of each kind."""
+    sums = F.struct(*(F.sum(name).alias(name) for name in _SUMS), F.max("last_seen").alias("last_seen"))
+    return accounts.groupBy("kind").agg(sums.alias("overall"))
 
 
 def arriving_events(records: DataFrame) -> DataFrame:
-    """The records of the two event topics that have a positive amount, with account and counterpart."""
+    """Every record of the two event topics, with its account, counterpart and amount."""
     is_payment, event = F.col("topic") == PAYMENTS_TOPIC, F.col("event")
-    return (
-        decode_events(records, SCORED_EVENT)
-        .where(is_finite("amount") & (F.col("amount") > 0))
-        .select(
-            "topic",
-            *POSITION,
-            "record_key",
-            "record_ts",
-            _kind().alias("kind"),
-            F.when(is_payment, event["accountId"]).otherwise(event["from"]).alias("account"),
-            F.when(is_payment, event["currency"]).otherwise(event["to"]).alias("counterpart"),
-            "amount",
-        )
+    return decode_events(records, SCORED_EVENT).select(
+        "topic",
+        *POSITION,
+        "record_key",
+        "record_ts",
+        F.when(is_payment, "payment").otherwise("transfer").alias("kind"),
+        F.when(is_payment, event["accountId"]).otherwise(event["from"]).alias("account"),
+        F.when(is_payment, event["currency"]).otherwise(event["to"]).alias("counterpart"),
+        "amount",
     )
 
 
-def score_events(events: DataFrame, habits: Habits) -> DataFrame:
-    """Add the three surprises, their sum as ``score``, and whether that is ``suspicious``."""
-    known = habits.counterparts.select(*COUNTERPARTS.key, F.lit(True).alias("known"))
+def score_events(events: DataFrame, habits: Habits, stored: DataFrame) -> DataFrame:
+    """Add the three surprises, their sum as ``score``, and whether that is ``suspicious``.
+
+    An event that the habits were learnt from, going by the ``stored`` events, is first taken out of them again, so
+    that it cannot make itself look usual. The score is null without a positive amount, and if no other event of
+    the kind was learnt.
+    """
+    known = habits.counterparts.select(*COUNTERPARTS.key, F.col("events").alias("dealings"))
+    selves = _instructive(stored).selectExpr("kind", "id AS record_key", "struct(*) AS self")
     joined = join_lookup(events, habits.accounts, HABITS.key, "left")
     joined = join_lookup(joined, known, COUNTERPARTS.key, "left")
+    joined = join_lookup(joined, selves, ["kind", "record_key"], "left")
     # One row per kind of event, so two at most.
     joined = joined.join(F.broadcast(habits.population), "kind", "left")
-
-    history, log_sum, overall_mean = F.zeroifnull("events"), F.zeroifnull("log_sum"), F.col("overall_mean")
-    own_spread = F.zeroifnull(F.col("log_square_sum") - log_sum * log_sum / F.col("events"))
-    weight = history + PRIOR_EVENTS
-    mean = (log_sum + PRIOR_EVENTS * overall_mean) / weight
-    variance = F.greatest((own_spread + PRIOR_EVENTS * F.col("overall_variance")) / weight, F.lit(MIN_LOG_VARIANCE))
-    excess = F.greatest(F.ln("amount") - mean, F.lit(0.0))
-    is_new = F.isnotnull("counterpart") & F.isnull("known")
-    in_quarter = F.zeroifnull(F.get("by_quarter", _quarter("record_ts")))
+    was_learnt = F.expr("self.account = account AND self.created_at <= last_seen")
+    joined = joined.withColumn("self", F.when(was_learnt, F.col("self")))
+
+    def without_self(total: Column | str, share: Column) -> Column:
+        return F.zeroifnull(total) - F.zeroifnull(share.cast("double"))
+
+    shares = dict(zip(_SUMS, (F.ln("self.amount") ** power for power in range(3)), strict=True))
+    history, log_sum, square_sum = (without_self(name, share) for name, share in shares.items())
+    others, *overall = (without_self(f"overall.{name}", share) for name, share in shares.items())
+    overall_mean, overall_square = (F.try_divide(total, others) for total in overall)
+    spread = square_sum - F.zeroifnull(F.try_divide(log_sum**2, history))
+    mean = (log_sum + PRIOR_EVENTS * overall_mean) / (history + PRIOR_EVENTS)
+    variance = (spread + PRIOR_EVENTS * (overall_square - overall_mean**2)) / (history + PRIOR_EVENTS)
+    excess = F.when(F.ln("amount") < mean, 0.0).otherwise(F.ln("amount") - mean)
+
+    dealings = without_self("dealings", F.col("self.counterpart") == F.col("counterpart"))
+    novelty = F.ln((history + 1) / (without_self("counterparts", F.isnotnull("dealings")) + 1))
+    quarter = _quarter("record_ts")
+    in_quarter = without_self(F.get("by_quarter", quarter), _quarter("self.created_at") == quarter)
     surprises = {
-        "amount_surprise": excess * excess / (2 * variance),
-        "counterpart_surprise": F.when(is_new, F.ln((history + 1) / (F.zeroifnull("counterparts") + 1))).otherwise(0.0),
-        "time_surprise": F.greatest(F.ln((history / _QUARTERS + 1) / (in_quarter + 1)), F.lit(0.0)),
+        "amount_surprise": excess**2 / (2 * F.greatest(variance, F.lit(MIN_LOG_VARIANCE))),
+        "counterpart_surprise": F.when(F.isnotnull("counterpart") & (dealings <= 0), novelty).otherwise(0.0),
+        "time_surprise": F.greatest(F.ln(F.try_divide(history / _QUARTERS + 1, in_quarter + 1)), F.lit(0.0)),
     }
     return (
-        joined.select(*events.columns, history.alias("history_events"), *(v.alias(k) for k, v in surprises.items()))
+        joined.withColumns({"history_events": history.cast("long"), **surprises})
+        .select(*events.columns, "history_events", *surprises)
         .withColumn("score", F.expr(" + ".join(surprises)))
         .withColumn("suspicious", F.col("score") >= SUSPICIOUS_SCORE)
     )
 
 
-def _kind() -> Column:
-    return F.when(F.col("topic") == PAYMENTS_TOPIC, "payment").otherwise("transfer")
+def score_quality(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: how well the scores agree with the latest verdict on each labelled event."""
+    decided = labels.where(F.isnotnull("fraud")).groupBy("kind", F.col("event_id").alias("record_key"))
+    verdicts = decided.agg(F.max_by("fraud", F.struct("labelled_at", "label_id")).alias("fraud"))
+    events = scored.where(F.isnotnull("score")).groupBy("kind", "record_key").agg(F.max("score").alias("score"))
+    flagged = F.col("score") >= SUSPICIOUS_SCORE
+    caught, cases = F.sum(F.when(flagged, F.col("positives")).otherwise(0)), F.expr("positives + negatives")
+    return ranked_counts(events.join(verdicts, ["kind", "record_key"]), "score", "fraud").agg(
+        F.zeroifnull(F.sum(cases)).alias("labelled_events"),
+        F.zeroifnull(F.sum("positives")).alias("frauds"),
+        area_under_roc().alias("area_under_roc"),
+        F.try_divide(caught, F.sum(F.when(flagged, cases))).alias("precision"),
+        F.try_divide(caught, F.sum("positives")).alias("recall"),
+    )
+
+
+def _instructive(events: DataFrame) -> DataFrame:
+    usable = events.where(F.isnotnull("account") & is_finite("amount") & (F.col("amount") > 0))
+    return usable.withColumn("counterpart", F.coalesce("receiver", "currency")).drop("receiver", "currency")
 
 
 def _quarter(ts: str) -> Column:

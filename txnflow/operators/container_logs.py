@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 from txnflow.functions.json_text import JsonSchema, as_string
 from txnflow.functions.text import has_phrase, phrase_tokens
 from txnflow.functions.times import iso_instant
-from txnflow.operators.ordering import scan_earlier
+from txnflow.operators.ordering import BLOCK_BITS, scan_earlier
 from txnflow.operators.skew import first_per_key
 
 CONTAINER_FOLDER = "containers/"
 LOG_ENTRY = JsonSchema("log string, stream string, time string", typed=("log", "stream"))
 
+_LEVEL = "(?:ERROR|FATAL|WARN|INFO|DEBUG|TRACE)"
+_BEFORE_LEVEL = rf"(?:\[?\d[\d\-/:.,+TZ ]*+\]?)? *+(?:\[(?! *{_LEVEL} *\])[^\]]*\] ++)?\[? *+"
+_ERROR_ENTRY = rf"(?s)\A{_BEFORE_LEVEL}(ERROR|FATAL)\b[\]:]? *+(?:\d+ --- \[[^\]]*\] *+)?(.*)"
+_EXCEPTION = r"(?:[a-z_]\w*+\.)++[A-Z][\w$]*+|[\w$.]*(?:Exception|Error|Throwable)"
+_TRACE_LINE = rf"\A(?! ++{_LEVEL}\b)(?:[ \t]|\z|Caused by:|(?:{_EXCEPTION})(?::|\z))"
+
 
 def parse_container_logs(lines: DataFrame) -> DataFrame:
-    """One row per container log line. A line that is no log entry is its own ``message``, unparsed."""
+    """The ``lines`` of container log files, parsed, with the ``container_id`` from their path."""
+    container_id = F.split_part("file_path", F.lit("/"), F.lit(2))
+    return parse_entries(_of_containers(lines).withColumn("container_id", container_id))
+
+
+def parse_entries(lines: DataFrame) -> DataFrame:
+    """Add ``parsed``, ``message``, ``log_stream`` and ``ts``. A line that is no log entry is its own message."""
     parsed = F.isnotnull("log")
     return (
-        _of_containers(lines)
-        .withColumn("entry", LOG_ENTRY.parse("line"))
+        lines.withColumn("entry", LOG_ENTRY.parse("line"))
         .withColumn("log", as_string(F.col("entry.log")))
         .select(
-            "file_path",
-            "line_no",
-            F.split_part("file_path", F.lit("/"), F.lit(2)).alias("container_id"),
+            *lines.columns,
             parsed.alias("parsed"),
             F.coalesce(F.regexp_replace("log", r"\n\z", ""), "line").alias("message"),
             F.when(parsed, as_string(F.col("entry.stream"))).alias("log_stream"),
@@ -34,6 +43,13 @@ def parse_container_logs(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_rotation(files: DataFrame) -> DataFrame:
+    """Split ``file_path`` into the ``log_path`` of the live file and the ``rotations`` since it was that file."""
+    suffix = r"\.(\d{1,9})\z"
+    rotations = F.zeroifnull(F.regexp_extract("file_path", suffix, 1).try_cast("int"))
+    return files.withColumns({"log_path": F.regexp_replace("file_path", suffix, ""), "rotations": rotations})
+
+
 def search_phrases(lines: DataFrame, phrases: Sequence[str], count: int = 20) -> DataFrame:
     """Per phrase, the ``count`` newest dated log entries whose message holds it, found in one scan.
 
@@ -52,21 +68,24 @@ def search_phrases(lines: DataFrame, phrases: Sequence[str], count: int = 20) ->
 
 
 def error_groups(messages: DataFrame) -> DataFrame:
-    """The logged errors by ``signature``, which is their message with every number replaced by ``#``.
+    """The logged errors by ``signature``: their level and text, with every number replaced by ``#``.
 
-    Indented lines and ``Caused by:`` lines are the stack trace of the entry before them in their file.
+    The level is the first word after an optional time. Empty and indented lines, lines that name an exception and
+    ``Caused by:`` lines are the stack trace of the entry before them, even if the log was rotated in between.
     """
     message, in_trace = F.col("message"), F.col("in_trace")
+    level, text = (F.regexp_extract(message, _ERROR_ENTRY, part) for part in (1, 2))
     lines = (
-        messages.where("parsed")
-        .withColumn("in_trace", message.rlike(r"\A(?:[ \t]|Caused by:)"))
-        .withColumn("signature", F.when(message.startswith("ERROR"), F.regexp_replace(message, r"\d+", "#")))
-        .select("file_path", "line_no", "container_id", "ts", in_trace, "signature")
+        with_rotation(messages.where("parsed"))
+        .withColumn("in_trace", message.rlike(_TRACE_LINE))
+        .withColumn("signature", F.when(level != "", F.regexp_replace(F.concat_ws(" ", level, text), r"\d+", "#")))
+        .select("log_path", "rotations", "line_no", "container_id", "ts", in_trace, "signature")
         .distinct()
     )
-    entry = F.when(~in_trace, F.struct("line_no", "signature"))
+    entry = F.when(~in_trace, F.struct(-F.col("rotations"), "line_no", "signature"))
+    block = F.array(-F.col("rotations"), F.shiftright("line_no", BLOCK_BITS))
     return (
-        scan_earlier(lines, ["file_path"], "line_no", maxima={"entry": entry})
+        scan_earlier(lines, ["log_path"], "line_no", block=block, maxima={"entry": entry})
         .groupBy(F.when(in_trace, F.col("entry.signature")).otherwise(F.col("signature")).alias("signature"))
         .agg(
             F.count_if(~in_trace).alias("errors"),

@@ -1,15 +1,16 @@
 """Raw payment and transfer requests: reading, validating, and turning them into table and outbox rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.ids import id_for_request
-from txnflow.functions.json_text import JsonSchema
+from txnflow.functions.json_text import JsonSchema, to_json_object
 from txnflow.functions.numbers import decimal_number
 from txnflow.functions.text import is_blank
+from txnflow.operators.money_events import payment_events, transfer_events
 from txnflow.operators.skew import first_per_key, union_all
 from txnflow.sources.catalog import PAYMENTS, PAYMENTS_TOPIC, TRANSFERS, TRANSFERS_TOPIC
 from txnflow.sources.table import Table
@@ -21,6 +22,7 @@ class EventKind:
 
     Attributes:
         details: The body field behind each table column that is particular to this kind.
+        as_events: Turns rows of the table into spending events.
     """
 
     name: str
@@ -29,6 +31,17 @@ class EventKind:
     details: Mapping[str, str]
     table: Table
     topic: str
+    as_events: Callable[..., DataFrame]
+
+    @property
+    def ledger(self) -> Table:
+        """Every version of every row, with ``weight`` 1 from when it was stored and -1 from when it was replaced.
+
+        It only grows, so streams can follow it, and any sum over it equals that over the current table.
+        """
+        columns = self.table.schema.replace(" payload string,", "")
+        schema = f"{columns}, weight int, request_id bigint, changed_at timestamp"
+        return Table(f"{self.table.name}_ledger", schema, key=("request_id", "weight"), dated_by="changed_at")
 
 
 PAYMENT = EventKind(
@@ -41,6 +54,7 @@ PAYMENT = EventKind(
     details={"currency": "currency", "account_id": "accountId"},
     table=PAYMENTS,
     topic=PAYMENTS_TOPIC,
+    as_events=payment_events,
 )
 TRANSFER = EventKind(
     name="transfer",
@@ -52,6 +66,7 @@ TRANSFER = EventKind(
     details={"from_account": "from", "to_account": "to"},
     table=TRANSFERS,
     topic=TRANSFERS_TOPIC,
+    as_events=transfer_events,
 )
 EVENT_KINDS = (PAYMENT, TRANSFER)
 
@@ -77,9 +92,7 @@ def normalize_requests(requests: DataFrame, kind: EventKind) -> DataFrame:
                 **{column: fields[name] for column, name in kind.details.items()},
             }
         )
-        .withColumns(
-            {"payload": F.to_json(payload, {"ignoreNullFields": "false"}), "reasons": _faults(fields, amount)}
-        )
+        .withColumns({"payload": to_json_object(payload, keeps_nulls=True), "reasons": _faults(fields, amount)})
         .drop("fields", "target_id")
     )
 
@@ -116,14 +129,28 @@ def without_superseded(latest: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def to_table_rows(requests: DataFrame, kind: EventKind) -> DataFrame:
-    """Accepted requests of one kind as rows of its table."""
+    """Accepted requests of one kind as rows of its table, each with its ``request_id``."""
     return (
         requests.where(F.col("kind") == kind.name)
         .withColumns({"type": F.coalesce("type", "kind"), "created_at": F.col("received_at")})
-        .select(kind.table.columns)
+        .select(*kind.table.columns, "request_id")
     )
 
 
+def with_replaced(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Those of ``rows`` that change ``table``, each with the row that it ``replaces``, if any."""
+    stored = table.select("id", F.struct(*table.columns).alias("replaces"))
+    return rows.join(stored, "id", "left").where(~F.col("replaces").eqNullSafe(F.struct(*table.columns)))
+
+
+def to_ledger(changes: DataFrame) -> DataFrame:
+    """The entries for the rows of ``with_replaced``: the new version counts, and the old one is taken back."""
+    cause = ("request_id", "created_at AS changed_at")
+    taken_back = changes.where(F.isnotnull("replaces")).selectExpr("replaces.*", "-1 AS weight", *cause)
+    stored = changes.withColumns({"weight": F.lit(1), "changed_at": F.col("created_at")}).drop("replaces")
+    return stored.unionByName(taken_back)
+
+
 def to_outbox(requests: DataFrame, id_floor: int) -> DataFrame:
     """One unsent outbox row per accepted request, resubmitted event ids included."""
     return requests.select(

@@ -1,14 +1,14 @@
 """Payments and transfers seen as one series of spending events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import ALERT_THRESHOLD, cents, is_finite, money, reaches
 from txnflow.functions.times import utc_day
 
 
-def payment_events(payments: DataFrame) -> DataFrame:
-    """Payments as events of the ``account`` that pays."""
+def payment_events(payments: DataFrame, *more: str) -> DataFrame:
+    """Payments as events of the ``account`` that pays, with ``more`` columns."""
     return payments.selectExpr(
         "'payment' AS kind",
         "id",
@@ -17,11 +17,12 @@ def payment_events(payments: DataFrame) -> DataFrame:
         "currency",
         "string(NULL) AS receiver",
         "created_at",
+        *more,
     )
 
 
-def transfer_events(transfers: DataFrame) -> DataFrame:
-    """Transfers as events of the ``account`` that sends."""
+def transfer_events(transfers: DataFrame, *more: str) -> DataFrame:
+    """Transfers as events of the ``account`` that sends, with ``more`` columns."""
     return transfers.selectExpr(
         "'transfer' AS kind",
         "id",
@@ -30,6 +31,7 @@ def transfer_events(transfers: DataFrame) -> DataFrame:
         "string(NULL) AS currency",
         "to_account AS receiver",
         "created_at",
+        *more,
     )
 
 
@@ -38,6 +40,25 @@ def merge_events(payments: DataFrame, transfers: DataFrame) -> DataFrame:
     return payment_events(payments).unionByName(transfer_events(transfers))
 
 
+def weight(events: DataFrame) -> Column:
+    """How each of ``events`` counts: 1, or in a ledger -1 for a row that takes an earlier one back."""
+    return F.col("weight") if "weight" in events.columns else F.lit(1)
+
+
+def signed_cents(events: DataFrame) -> Column:
+    """What each of ``events`` adds to a total."""
+    return cents(F.col("amount") * weight(events))
+
+
+def account_totals(events: DataFrame) -> DataFrame:
+    """Count and exact total per kind and account of the events with a finite amount."""
+    return (
+        events.where(F.isnotnull("account") & is_finite("amount"))
+        .groupBy("kind", "account")
+        .agg(F.sum(weight(events)).alias("events"), money(F.sum(signed_cents(events))).alias("total"))
+    )
+
+
 def daily_totals(events: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Count, exact total and number of large events per UTC day, kind and currency."""
     amount = F.col("amount")
@@ -46,8 +67,8 @@ def daily_totals(events: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
         events.where(F.isnotnull("created_at") & is_finite(amount))
         .groupBy(utc_day("created_at").alias("day"), "kind", currency)
         .agg(
-            F.count("*").alias("events"),
-            money(F.sum(cents(amount))).alias("total"),
-            F.count_if(reaches(amount, threshold)).alias("over_threshold"),
+            F.sum(weight(events)).alias("events"),
+            money(F.sum(signed_cents(events))).alias("total"),
+            F.sum(reaches(amount, threshold).cast("int") * weight(events)).alias("over_threshold"),
         )
     )

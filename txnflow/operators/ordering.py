@@ -1,6 +1,7 @@
 """Ordered work without sorting a whole table, or a whole key, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from txnflow.sources.scratch import materialized
 SEQUENCE = "seq"
 BLOCK_BITS = 16
 _BLOCK = "_block"
+# The bits of ``monotonically_increasing_id`` that count rows within a task.
+_ROW_BITS = 33
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, skip: int = 0) -> DataFrame:
@@ -22,7 +25,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, skip: i
     return best.withColumn("position", position).where(F.col("position") > skip)
 
 
-def with_sequence(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_sequence(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``seq``, a number that rises with the unique ``order`` and is consecutive but for a few jumps.
 
     A range shuffle spreads any distribution evenly, equal times of one key included. Its boundaries come
@@ -31,6 +34,15 @@ def with_sequence(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialized(rows.orderBy(*order).withColumn(SEQUENCE, F.monotonically_increasing_id()))
 
 
+def rank_of(numbered: DataFrame, sequence: str = SEQUENCE) -> tuple[Column, int]:
+    """The gapless rank from 0 of stored rows with a ``sequence``, and their count. One count per task is collected."""
+    task = F.shiftright(sequence, _ROW_BITS)
+    counts = dict(numbered.groupBy(task).count().collect())
+    before = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]
+    first_of_task = F.expr(f"array({', '.join(f'{count}L' for count in before)})")[task]
+    return first_of_task + F.col(sequence) % (1 << _ROW_BITS), before[-1]
+
+
 def scan_earlier(
     rows: DataFrame,
     keys: Sequence[str],

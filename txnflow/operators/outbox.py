@@ -7,6 +7,7 @@ from txnflow.operators.ordering import top_rows
 from txnflow.operators.skew import join_lookup
 
 PAGE_SIZE = 100
+QUEUE_ORDER = ("created_at IS NULL", "created_at", "id")
 
 
 def is_pending() -> Column:
@@ -25,8 +26,10 @@ def pending_page(outbox: DataFrame, size: int = PAGE_SIZE, page: int = 0) -> Dat
 
 
 def route_outbox(outbox: DataFrame) -> DataFrame:
-    """The record to publish for each pending row that names a topic."""
-    return outbox.where(is_pending() & has_topic()).select(
+    """The record to publish for each row that names a topic, with the columns of ``QUEUE_ORDER``."""
+    return outbox.where(has_topic()).select(
+        "id",
+        "created_at",
         F.col("type").alias("topic"),
         F.col("aggregate_id").alias("record_key"),
         F.col("payload").alias("record_value"),
@@ -37,7 +40,7 @@ def route_outbox(outbox: DataFrame) -> DataFrame:
 
 
 def after_relay(outbox: DataFrame) -> DataFrame:
-    """The rows once ``route_outbox`` is published. ``handled`` marks those that were pending before."""
+    """The rows once the pending ones are published. ``handled`` marks those that were pending before."""
     sent = F.when(is_pending(), has_topic()).otherwise(F.col("sent"))
     return outbox.withColumns({"handled": is_pending(), "sent": sent})
 

@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.times import HOUR, MINUTE, floor_time, micros, utc_day, utc_text
+from txnflow.functions.times import HOUR, MINUTE, floor_time, micros, utc_text
 from txnflow.operators.ordering import top_rows
 
 SERVER_ERROR = 500
 TOP_ENDPOINTS = 10
 DASHBOARD_RANGE = timedelta(minutes=15)
-INDEX_PREFIX = "backend.events-"
 _INTERVALS_PER_RUN = 10_000
 
 
@@ -104,20 +103,3 @@ def service_health(events: DataFrame, interval: timedelta = HOUR) -> DataFrame:
         (errors / requests).alias("error_rate"),
         F.percentile("latency_ms", 0.95, F.col("count")).alias("p95_latency_ms"),
     )
-
-
-def daily_indices(events: DataFrame, keep_days: int) -> DataFrame:
-    """One row per daily index. The newest day and the days just before it are ``kept``."""
-    newest_day = events.agg(utc_day(F.max("ts"))).scalar()
-    return (
-        events.groupBy(utc_day("ts").alias("day"))
-        .agg(F.count("*").alias("documents"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .select(
-            "day",
-            F.concat(F.lit(INDEX_PREFIX), F.date_format("day", "yyyy.MM.dd")).alias("index_name"),
-            "documents",
-            "first_ts",
-            "last_ts",
-            (F.datediff(newest_day, "day") < keep_days).alias("kept"),
-        )
-    )

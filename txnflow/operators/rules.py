@@ -23,10 +23,11 @@ class Rule:
 
 
 HIGH_AMOUNT_LIMIT = 1000
+HIGH_AMOUNT_TEXT = "High amount transaction detected: "
 HIGH_AMOUNT = Rule(
     "high_amount",
     condition=f"amount > {HIGH_AMOUNT_LIMIT} AND NOT isnan(amount)",
-    message="'High amount transaction detected: ' || coalesce(id, 'null')",
+    message=f"'{HIGH_AMOUNT_TEXT}' || coalesce(id, 'null')",
 )
 DEFAULT_RULES = (
     HIGH_AMOUNT,

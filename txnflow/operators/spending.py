@@ -6,8 +6,9 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_finite, money, risk_level
+from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_exact, is_finite, money, risk_level
 from txnflow.functions.times import floor_time, micros, shifted, utc_day
+from txnflow.operators.money_events import signed_cents, weight
 from txnflow.operators.skew import join_lookup
 
 SPAN = timedelta(minutes=5)
@@ -71,26 +72,22 @@ def spend_panes(events: DataFrame, length: timedelta = SPAN, slide: timedelta =
     return (
         events.where(is_spend())
         .groupBy("account", floor_time("created_at", pane).alias("pane_start"))
-        .agg(F.sum(cents(F.col("amount"))).alias("total"), F.count("*").alias("events"))
+        .agg(F.sum(signed_cents(events)).alias("total"), F.sum(weight(events)).alias("events"))
     )
 
 
 def windows_over(
     panes: DataFrame, length: timedelta = SPAN, slide: timedelta = SLIDE, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``.
-
-    However busy, an account has few panes. They are brought together before each is copied to its windows.
-    """
+    """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``."""
     instant, step = F.unix_micros("pane_start"), micros(slide)
     latest = instant - F.pmod(instant, step)
     return (
-        panes.repartition("account")
-        .withColumn("start", F.explode(F.sequence(latest, latest - (micros(length) - 1), F.lit(-step))))
+        panes.withColumn("start", F.explode(F.sequence(latest, latest - (micros(length) - 1), F.lit(-step))))
         .where(instant < F.col("start") + micros(length))
         .groupBy("account", F.timestamp_micros("start").alias("window_start"))
         .agg(F.sum("total").alias("total"), F.sum("events").alias("events"))
-        .where(exceeds(F.col("total"), threshold))
+        .where(exceeds(F.col("total"), threshold) & (F.col("events") > 0))
         .select(
             "account",
             "window_start",
@@ -109,28 +106,20 @@ def above_own_baseline(payments: DataFrame, days: int = 7, min_payments: int = 5
     """
     paid = payments.where(
         F.isnotnull("account_id") & F.isnotnull("created_at") & is_finite("amount") & (F.col("amount") > 0)
-    ).select("id", "account_id", cents(F.col("amount")).alias("amount"), utc_day("created_at").alias("day"))
+    ).select("id", "account_id", "amount", cents(F.col("amount")).alias("cents"), utc_day("created_at").alias("day"))
     days_before = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    count, total = F.col("baseline_payments"), F.col("baseline_total")
+    sums = {"baseline_payments": F.lit(1), "baseline_cents": F.col("cents"), "baseline_amount": F.col("amount")}
+    count, total, rough_total = map(F.col, sums)
     baselines = (
         paid.groupBy("account_id", "day")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("total"))
-        .select(
-            "account_id",
-            "day",
-            F.sum("payments").over(days_before).alias("baseline_payments"),
-            F.sum("total").over(days_before).alias("baseline_total"),
-        )
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .withColumns({name: F.sum(name).over(days_before) for name in sums})
         .where(count >= min_payments)
     )
+    mean = F.when(is_exact(rough_total), total.cast("double")).otherwise(rough_total) / count
+    exactly_above = F.when(is_exact(rough_total + F.col("amount")), F.col("cents") * count > total * factor)
     return (
         join_lookup(paid, baselines, ["account_id", "day"])
-        .where(F.col("amount") * count > total * factor)
-        .select(
-            "id",
-            "account_id",
-            money(F.col("amount")).alias("amount"),
-            count,
-            (total.cast("double") / count).alias("baseline_mean"),
-        )
+        .where(exactly_above.otherwise(F.col("amount") > mean * factor))
+        .select("id", "account_id", money(F.col("cents")).alias("amount"), count, mean.alias("baseline_mean"))
     )

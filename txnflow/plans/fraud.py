@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.functions.money import ALERT_THRESHOLD
+from txnflow.jobs.alerts import RULE_METRICS, measure_rules
+from txnflow.models.anomalies import score_quality
 from txnflow.operators import rules, spending
 from txnflow.operators.rules import DEFAULT_RULES, Rule
 from txnflow.plans.inputs import money_events
-from txnflow.sources.catalog import PAYMENTS
+from txnflow.sources.catalog import ARRIVING_RECORDS, FRAUD_LABELS, PAYMENTS, TOPIC_RECORDS
 from txnflow.sources.store import Store
 from txnflow.streaming import spending as streams
 from txnflow.streaming.fraud import FRAUD_ALERTS, raise_fraud_alerts
@@ -64,3 +66,17 @@ def payment_anomaly_scores_stream(spark: SparkSession, data_dir: str) -> DataFra
     output = Store.scratch(spark)
     streams.score_anomalies(Store(spark, data_dir), output)
     return output.read_if_any(streams.ANOMALY_SCORES)
+
+
+def anomaly_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the anomaly scores of the records that arrive after the history agree with the fraud verdicts."""
+    store, output = Store(spark, data_dir), Store.scratch(spark)
+    streams.score_anomalies(Store(spark, data_dir, {TOPIC_RECORDS.name: store.location(ARRIVING_RECORDS)}), output)
+    return score_quality(output.read_if_any(streams.ANOMALY_SCORES), store.read(FRAUD_LABELS))
+
+
+def fraud_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fraud rule and day, how often it matched and how long after the event its alerts were published."""
+    output = Store.scratch(spark)
+    measure_rules(Store(spark, data_dir), output)
+    return output.read(RULE_METRICS)

@@ -1,6 +1,6 @@
 """The results of ``plans.fraud`` in DuckDB's SQL."""
 
-from txnflow.plans.sql_parts import MONEY_EVENTS, cents, floor_time, risk_level, utc_day
+from txnflow.plans.sql_parts import MONEY_EVENTS, cents, documents, floor_time, risk_level, typed_field, utc_day
 
 _SPENDS = f"(SELECT * FROM {MONEY_EVENTS} WHERE account IS NOT NULL AND created_at IS NOT NULL AND isfinite(amount))"
 
@@ -79,3 +79,22 @@ SELECT {utc_day("created_at")} AS day, kind, coalesce(currency, 'unknown') AS cu
        sum({cents("amount")})::DECIMAL(18, 2) AS total, count(*) FILTER (amount >= 10000) AS over_threshold
 FROM {MONEY_EVENTS} WHERE created_at IS NOT NULL AND isfinite(amount) GROUP BY ALL
 """
+
+FRAUD_RULE_METRICS = f"""
+WITH tagged AS (
+    SELECT *, if(starts_with(record_value, 'High amount transaction detected: '), 'high_amount', coalesce(
+        {typed_field("doc", "rule_id", "VARCHAR")}, {typed_field("doc", "alert", "VARCHAR")}, 'unknown')) AS rule_id
+    FROM {documents("alerts.suspect")}
+), matches AS (
+    SELECT rule_id, record_key, min(record_ts) AS raised_at FROM tagged
+    GROUP BY rule_id, record_key, if(record_key IS NULL, (kafka_partition, kafka_offset), NULL)
+), timed AS (
+    SELECT *, (epoch_us(raised_at) - epoch_us(
+        (SELECT max(created_at) FROM {MONEY_EVENTS} WHERE id = record_key AND created_at <= raised_at)
+    )) // 1000 AS latency
+    FROM matches
+)
+SELECT rule_id, {utc_day("raised_at")} AS day, count(*) AS matches, count(latency) AS timed_matches,
+       avg(latency) AS mean_latency_ms, max(latency) AS max_latency_ms
+FROM timed GROUP BY ALL
+"""

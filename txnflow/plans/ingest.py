@@ -7,7 +7,8 @@ from txnflow.jobs import ingest as jobs
 from txnflow.sources.catalog import PAYMENTS, TRANSFERS
 from txnflow.sources.store import Store
 from txnflow.streaming.alerts import DISTINCT_ALERTS
-from txnflow.streaming.ingest import requests_to_alerts
+from txnflow.streaming.ingest import requests_to_account_spend, requests_to_alerts
+from txnflow.streaming.spending import ACCOUNT_SPEND
 
 
 def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,10 @@ def requests_to_stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Store.scratch(spark)
     requests_to_alerts(Store(spark, data_dir), output)
     return output.read_if_any(DISTINCT_ALERTS)
+
+
+def requests_to_account_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's payments and transfers in total, once the waiting requests have added to or replaced them."""
+    output = Store.scratch(spark)
+    requests_to_account_spend(Store(spark, data_dir), output)
+    return output.read_if_any(ACCOUNT_SPEND)

@@ -1,6 +1,6 @@
 """The results of ``plans.ingest`` in DuckDB's SQL. Payloads agree as JSON, not as text."""
 
-from txnflow.plans.sql_parts import bodies, decimal_number, text_field
+from txnflow.plans.sql_parts import bodies, cents, decimal_number, text_field
 
 _REQUESTS = rf"""
 requests AS (
@@ -65,3 +65,13 @@ WITH {_REQUESTS}
 SELECT DISTINCT id AS event_id, coalesce(type, 'unknown') AS source_type, amount, 'threshold_exceeded' AS alert_type
 FROM accepted WHERE amount >= 10000
 """
+
+REQUESTS_TO_ACCOUNT_SPEND_STREAM = f"""
+SELECT kind, account, count(*) AS events, try_cast(sum({cents("amount")}) AS DECIMAL(18, 2)) AS total
+FROM (
+    SELECT 'payment' AS kind, account_id AS account, amount FROM ({INGEST_PAYMENTS})
+    UNION ALL
+    SELECT 'transfer', from_account, amount FROM ({INGEST_TRANSFERS})
+)
+WHERE account IS NOT NULL AND isfinite(amount) GROUP BY kind, account
+"""

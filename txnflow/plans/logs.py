@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.jobs.logs import ACCESS_LOG, load_access_logs
+from txnflow.jobs.retention import ALERT_AND_LOG_INDICES, retain_alerts_and_logs
 from txnflow.operators import access_logs, container_logs
 from txnflow.operators.request_metrics import service_health
-from txnflow.sources.catalog import LOG_LINES
+from txnflow.sources.catalog import LOG_LINES, SERVICE_LOG_LINES
 from txnflow.sources.store import Store
 from txnflow.streaming.observability import CONTAINER_LOGS, ship_container_logs
 
@@ -53,7 +54,16 @@ def error_phrase_search(
 
 def container_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of error in the container logs, with how often, where and when each occurred."""
-    return container_logs.error_groups(container_logs.parse_container_logs(Store(spark, data_dir).read(LOG_LINES)))
+    store = Store(spark, data_dir)
+    lines = store.read(LOG_LINES).union(store.read_if_any(SERVICE_LOG_LINES))
+    return container_logs.error_groups(container_logs.parse_container_logs(lines))
+
+
+def alert_and_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily index of alerts and of container logs with its size, and whether retention kept it."""
+    output = Store.scratch(spark)
+    retain_alerts_and_logs(Store(spark, data_dir), output)
+    return output.read(ALERT_AND_LOG_INDICES)
 
 
 def _proxy_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``plans.logs`` in DuckDB's SQL."""
 
 from txnflow.plans.requests_sql import health_of
-from txnflow.plans.sql_parts import iso_instant, json_object, typed_field
+from txnflow.plans.sql_parts import iso_instant, json_object, records, typed_field, utc_day
 
 _PROXY_REQUESTS = r"""(
     SELECT *, try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS ts,
@@ -67,9 +67,11 @@ PROXY_SERVICE_HEALTH = health_of(f"""(
     FROM ({ACCESS_LOG_LOAD}) WHERE path IS NOT NULL
 )""")
 
-CONTAINER_LOG_SHIPPING_STREAM = rf"""
+
+def _container_entries(lines: str) -> str:
+    return rf"""
 WITH documents AS (
-    SELECT DISTINCT *, {json_object("line")} AS doc FROM log_lines WHERE starts_with(file_path, 'containers/')
+    SELECT DISTINCT *, {json_object("line")} AS doc FROM {lines} WHERE starts_with(file_path, 'containers/')
 ), entries AS (
     SELECT *, {typed_field("doc", "log", "VARCHAR")} AS log, {typed_field("doc", "stream", "VARCHAR")} AS stream,
            {typed_field("doc", "time", "VARCHAR")} AS time_text
@@ -81,6 +83,9 @@ SELECT file_path, line_no, split_part(file_path, '/', 2) AS container_id, log IS
 FROM entries
 """
 
+
+CONTAINER_LOG_SHIPPING_STREAM = _container_entries("log_lines")
+
 ERROR_PHRASE_SEARCH = rf"""
 SELECT phrase, row_number() OVER (PARTITION BY phrase ORDER BY ts DESC, file_path, line_no)::INT AS position,
        file_path, line_no, ts, message
@@ -94,15 +99,36 @@ QUALIFY position <= 20
 
 CONTAINER_ERROR_GROUPS = rf"""
 WITH lines AS (
-    SELECT *, count(*) FILTER (NOT regexp_matches(message, '^([ \t]|Caused by:)'))
-              OVER (PARTITION BY file_path ORDER BY line_no) AS entry
-    FROM ({CONTAINER_LOG_SHIPPING_STREAM}) WHERE parsed
+    SELECT *, regexp_replace(file_path, '\.\d+$', '') AS log_path,
+           (-coalesce(try_cast(regexp_extract(file_path, '\.(\d+)$', 1) AS INT), 0), line_no) AS place,
+           regexp_matches(message, '^([ \t]|$|Caused by:|[\w.$]*(Exception|Error)(:|$))')
+               AND NOT regexp_matches(message, '^ +(INFO|WARN) ') AS in_trace
+    FROM ({_container_entries("(FROM log_lines UNION ALL FROM service_log_lines)")}) WHERE parsed
+), numbered AS (
+    SELECT *, count(*) FILTER (NOT in_trace) OVER (PARTITION BY log_path ORDER BY place) AS entry FROM lines
 ), entries AS (
-    SELECT container_id, first(message ORDER BY line_no) AS head, first(ts ORDER BY line_no) AS logged_at,
-           count(*) - 1 AS trace
-    FROM lines GROUP BY container_id, file_path, entry
+    SELECT container_id, first(ts ORDER BY place) AS logged_at, count(*) - 1 AS trace,
+           regexp_extract(first(message ORDER BY place),
+                          '(?s)^(?:\[?\d\S* +)?\[?(ERROR|FATAL)\b[\]:]? *(?:\d+ --- \[[^\]]*\] *)?(.*)',
+                          ['level', 'text']) AS head
+    FROM numbered GROUP BY container_id, log_path, entry
+)
+SELECT regexp_replace(head.level || ' ' || head.text, '\d+', '#', 'g') AS signature, count(*) AS errors,
+       sum(trace)::BIGINT AS trace_lines, count(DISTINCT container_id) AS containers, min(logged_at) AS first_seen,
+       max(logged_at) AS last_seen
+FROM entries WHERE head.level <> '' GROUP BY signature
+"""
+
+ALERT_AND_LOG_RETENTION = f"""
+WITH dated AS (
+    SELECT 'alerts.enriched' AS family, {utc_day("record_ts")} AS day, record_value AS content
+    FROM {records("alerts.suspect")}
+    UNION ALL
+    SELECT 'logs', {utc_day("ts")}, line
+    FROM ({CONTAINER_LOG_SHIPPING_STREAM}) JOIN (SELECT DISTINCT * FROM log_lines) USING (file_path, line_no)
 )
-SELECT regexp_replace(head, '\d+', '#', 'g') AS signature, count(*) AS errors, sum(trace)::BIGINT AS trace_lines,
-       count(DISTINCT container_id) AS containers, min(logged_at) AS first_seen, max(logged_at) AS last_seen
-FROM entries WHERE starts_with(head, 'ERROR') GROUP BY signature
+SELECT family || '-' || coalesce(strftime(day, '%Y.%m.%d'), 'undated') AS index_name, family, day,
+       count(*) AS documents, coalesce(sum(strlen(content)), 0)::BIGINT AS size_bytes,
+       day IS NULL OR max(day) OVER (PARTITION BY family) - day < 7 AS kept
+FROM dated GROUP BY family, day
 """

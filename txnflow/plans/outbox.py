@@ -5,21 +5,36 @@ from pyspark.sql import functions as F
 
 from txnflow.jobs import outbox as jobs
 from txnflow.operators.audits import audit_delivery, audit_dual_writes, publish_delays
-from txnflow.operators.constraints import backfill_nulls
+from txnflow.operators.ordering import scan_earlier
 from txnflow.operators.outbox import PAGE_SIZE, pending_page
+from txnflow.operators.skew import union_all
 from txnflow.plans.inputs import money_events
 from txnflow.sources.catalog import MONEY_TOPICS, OUTBOX, POSITION
 from txnflow.sources.store import Store
-from txnflow.sources.topics import PUBLISHED, read_topics, with_cause
+from txnflow.sources.topics import PARTITIONS, PUBLISHED, read_topics, with_cause
 from txnflow.streaming import outbox as streams
 
+_RECORD = ("bigint(origin) AS id", "topic", "record_key", "record_value")
+
 
 def outbox_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending outbox row as a record, and whether the relay could publish it."""
     output = Store.scratch(spark)
     streams.relay_outbox(Store(spark, data_dir), output, every=None)
     handled = output.read_if_any(streams.RELAYED_OUTBOX).where("handled")
-    return handled.selectExpr("id", "type AS topic", "aggregate_id AS record_key", "payload AS record_value", "sent")
+    published = output.read_if_any(PUBLISHED).selectExpr(*_RECORD, "true AS sent")
+    return published.union(handled.where("NOT sent").select("id", "type", "aggregate_id", "payload", "sent"))
+
+
+def outbox_ordered_replay(spark: SparkSession, data_dir: str, *, partitions: int = PARTITIONS) -> DataFrame:
+    """The topics rebuilt from the whole outbox, with each record's place among those of its key."""
+    output = Store.scratch(spark)
+    jobs.replay_outbox(Store(spark, data_dir), output, partitions=partitions)
+    records = output.read(PUBLISHED).selectExpr(*_RECORD, *POSITION)
+    keyed = records.where(F.isnotnull("record_key"))
+    counted = scan_earlier(keyed, ["topic", "record_key"], "kafka_offset", sums={"before": F.lit(1)})
+    placed = counted.select(*records.columns, (F.col("before") + 1).alias("key_position"))
+    return union_all([placed, records.where(F.isnull("record_key"))])
 
 
 def outbox_change_router_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +55,9 @@ def outbox_change_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbox_sent_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox without null ``sent`` flags, and which rows were repaired."""
-    source = Store(spark, data_dir)
-    jobs.backfill_sent(source, Store.scratch(spark))
-    return backfill_nulls(source.read(OUTBOX), jobs.SENT_DEFAULT)
+    output = Store.scratch(spark)
+    jobs.backfill_sent(Store(spark, data_dir), output)
+    return output.read(jobs.REPAIRED_OUTBOX)
 
 
 def outbox_mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:

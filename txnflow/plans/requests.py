@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.functions.times import utc_day
-from txnflow.jobs import request_index, training
+from txnflow.jobs import request_index, retention, training
 from txnflow.operators import request_metrics
 from txnflow.operators.request_events import INDEXING_TAG
 from txnflow.operators.request_metrics import DASHBOARD_RANGE
@@ -33,8 +33,8 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_index_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily index with its document count, and whether retention kept it."""
     output = Store.scratch(spark)
-    request_index.apply_retention(Store(spark, data_dir), output)
-    return output.read(request_index.INDICES)
+    retention.apply_retention(Store(spark, data_dir), output)
+    return output.read(retention.REQUEST_INDICES)
 
 
 def request_time_range_scan(

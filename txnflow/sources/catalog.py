@@ -1,5 +1,7 @@
 """The tables and topics of the payments backend. Jobs define their own result tables."""
 
+from dataclasses import replace
+
 from txnflow.sources.table import Table
 
 # Topic names, as the backend's producers and consumers spell them.
@@ -35,6 +37,7 @@ OUTBOX = Table(
     "id bigint, aggregate_type string, aggregate_id string, type string, payload string, sent boolean,"
     " created_at timestamp, event_type string",
     key=("id",),
+    dated_by="created_at",
 )
 TOPIC_RECORDS = Table(
     "topic_records",
@@ -76,3 +79,10 @@ REQUEST_EVENTS = Table(
     dated_by="ts",
 )
 LOG_LINES = Table("log_lines", "file_path string, line_no bigint, line string", key=("file_path", "line_no"))
+SERVICE_LOG_LINES = replace(LOG_LINES, name="service_log_lines")
+ARRIVING_RECORDS = replace(TOPIC_RECORDS, name="arriving_records")
+FRAUD_LABELS = Table(
+    "fraud_labels",
+    "label_id bigint, kind string, event_id string, fraud boolean, labelled_at timestamp",
+    key=("label_id",),
+)

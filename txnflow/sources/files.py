@@ -9,14 +9,22 @@ class Folder:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self.location = location
+        self._spark, self._jvm = spark, spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.location}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether the path, read as a pattern, names anything."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -40,20 +48,27 @@ class Folder:
         """Add an empty file. It appears at once or not at all, on object stores too."""
         self._fs.create(self._new_path(self._path, name), False).close()
 
+    def move_to(self, location: str) -> None:
+        """Rename the path to ``location``, which must be free: nothing is ever replaced."""
+        target = self._new_path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not move {self.location} to {location}")
+
     def change_suffixes(self, old: str, new: str) -> None:
         """Give the files that were just written here the suffix of their format, which Spark's writers cannot."""
         for name in (name for name in self.names() if name.endswith(old)):
-            renamed = self._new_path(self._path, name.removesuffix(old) + new)
-            if not self._fs.rename(self._new_path(self._path, name), renamed):
-                raise OSError(f"could not rename {name} in {self._path.toString()}")
+            self.child(name).move_to(f"{self.location}/{name.removesuffix(old)}{new}")
 
 
 class TemporaryFolder(Folder):
-    """A folder with a new, random name below ``parent``. It is the only thing the library ever removes."""
+    """A folder with a new, random name below ``parent``. It is the only thing the library ever removes.
+
+    Spark's readers skip a ``hidden`` one when they list ``parent``.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent.rstrip('/')}/txnflow-{uuid.uuid4().hex}"
-        super().__init__(spark, self.location)
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False):
+        super().__init__(spark, f"{parent.rstrip('/')}/{'_' * hidden}txnflow-{uuid.uuid4().hex}")
         self.create()
         self._fs.deleteOnExit(self._path)
 

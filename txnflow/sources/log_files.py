@@ -1,27 +1,46 @@
 """Raw log files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.ordering import SEQUENCE, scan_earlier
 from txnflow.sources.files import Folder
+from txnflow.sources.literals import literal_rows
 from txnflow.sources.scratch import materialized
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below ``folder``, with its relative path and its number from 1.
+    """Every line of every file below ``folder``, with its relative path and its number from 1."""
+    return numbered_lines(spark.read.text(folder, recursiveFileLookup=True), folder).drop("bytes_before")
+
+
+def numbered_lines(text: DataFrame, folder: str) -> DataFrame:
+    """The lines that a text reader gives, each with its path below ``folder``, its number and the bytes before it.
 
     Large files are read in parallel splits. Lines keep their order within a split, and a split's first
     line number is the count of lines in the splits before it.
     """
-    prefix = Folder(spark, folder).uri_path().rstrip("/") + "/"
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    relative = F.url_decode(F.replace(F.substr(path, F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        relative.alias("file_path"),
+    lines = text.select(
+        relative_path(text.sparkSession, F.col("_metadata.file_path"), folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias(SEQUENCE),
         F.col("value").alias("line"),
     )
-    counted = scan_earlier(materialized(lines), ["file_path"], block=F.col("split"), sums={"before": F.lit(1)})
-    return counted.select("file_path", (F.col("before") + 1).alias("line_no"), "line")
+    sums = {"before": F.lit(1), "bytes_before": F.octet_length("line") + 1}
+    counted = scan_earlier(materialized(lines), ["file_path"], block=F.col("split"), sums=sums)
+    return counted.select("file_path", (F.col("before") + 1).alias("line_no"), "line", "bytes_before")
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The URI, size and time of change of each file that matches ``pattern``. No file is opened."""
+    if not Folder(spark, pattern).matches_any():
+        return literal_rows(spark, [], "file_path string, bytes bigint, modified timestamp")
+    files = spark.read.load(pattern, "binaryFile")
+    return files.selectExpr("_metadata.file_path", "length AS bytes", "modificationTime AS modified")
+
+
+def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """The path below ``folder`` of the file at ``uri``."""
+    prefix = Folder(spark, folder).uri_path().rstrip("/") + "/"
+    path = F.substr(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit(len(prefix) + 1))
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -2,10 +2,8 @@
 
 import re
 import secrets
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
 
 from txnflow.functions.times import utc_day
 from txnflow.sources.files import Folder
@@ -13,27 +11,25 @@ from txnflow.sources.period import Period
 from txnflow.sources.table import DAY_FOLDER, Table
 
 
-def scan(
-    spark: SparkSession,
-    table: Table,
-    location: str,
-    period: Period | None = None,
-    parts: Sequence[str] = (),
-    extra: Sequence[StructField] = (),
-) -> DataFrame:
-    """The rows at ``location``, or in some ``parts`` below it, with their folder columns.
+def scan(spark: SparkSession, table: Table, location: str, period: Period | None = None) -> DataFrame:
+    """The rows at ``location``, with their folder columns.
 
     With a ``period``, other days are not even listed, so the cost does not grow with the table's age.
     """
-    paths = list(parts) or [location]
+    paths = [location]
     if period:
-        days = [day for path in paths for day in _day_folders(spark, path)]
+        days = _day_folders(spark, location)
         paths = [day for day in days if period.touches_folder(day.rpartition("/")[2])] or days[:1]
     options = {} if paths == [location] else {"basePath": location}
-    rows = spark.read.schema(table.stored_struct(*extra)).options(**options).parquet(*paths)
+    rows = spark.read.schema(table.stored_struct()).options(**options).parquet(*paths)
     return rows.where(period.holds(table.dated_by)) if period else rows
 
 
+def day_names(folder: Folder) -> list[str]:
+    """The names of the day folders directly in ``folder``."""
+    return [name for name in folder.names() if name.startswith(f"{DAY_FOLDER}=")]
+
+
 def _day_folders(spark: SparkSession, path: str) -> list[str]:
     """The day folders below ``path``, or ``path`` itself if it is not divided into folders."""
     if path.rpartition("/")[2].startswith(f"{DAY_FOLDER}="):

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +43,13 @@ class Period:
         rest = [(older[0][0], older[-1][1])] if older else []
         return cls(tuple(rest + newest), undated=len(ranges) < len(days))
 
+    @classmethod
+    def of_folders(cls, names: Iterable[str]) -> Period:
+        """The whole days of the day folders with these ``names``."""
+        days = set(map(_day_number, names))
+        starts = (day * micros(DAY) for day in sorted(days - {None}))
+        return cls(tuple((start, start + micros(DAY) - 1) for start in starts), undated=None in days)
+
     @classmethod
     def newest(cls, rows: DataFrame, time: str, span: timedelta) -> Period:
         """The last ``span`` up to the greatest time in ``rows``."""
@@ -57,12 +63,22 @@ class Period:
     def holds(self, time: str) -> Column:
         """Whether the column ``time`` lies in the period."""
         inside = [F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in self.ranges]
-        return reduce(operator.or_, inside, F.isnull(time) if self.undated else F.lit(False))
+        return _any_of([F.isnull(time) if self.undated else F.lit(False), *inside])
 
     def touches_folder(self, name: str) -> bool:
         """Whether a folder can hold rows of the period. One that is not named for a day always can."""
-        try:
-            day = (date.fromisoformat(name.partition(f"{DAY_FOLDER}=")[2]) - EPOCH.date()).days
-        except ValueError:
-            return True
-        return any(first // micros(DAY) <= day <= last // micros(DAY) for first, last in self.ranges)
+        day = _day_number(name)
+        return day is None or any(first // micros(DAY) <= day <= last // micros(DAY) for first, last in self.ranges)
+
+
+def _day_number(folder: str) -> int | None:
+    try:
+        return (date.fromisoformat(folder.partition(f"{DAY_FOLDER}=")[2]) - EPOCH.date()).days
+    except ValueError:
+        return None
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Halving keeps the expression shallow for any number of days."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

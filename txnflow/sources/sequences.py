@@ -1,4 +1,4 @@
-"""Numbers that a table must remember between runs, kept as marker files beside its rows."""
+"""Continuing a table whose ids so far came from a database sequence."""
 
 from dataclasses import replace
 
@@ -23,12 +23,3 @@ def take_over(table: Table, source: Store | None, output: Store) -> int:
     floor = max(output.read_if_any(table).agg(F.max("id")).first()[0] or 0, 0)
     markers.mark(str(floor))
     return floor
-
-
-def reserve(store: Store, table: Table, count: int) -> int:
-    """The first of ``count`` consecutive numbers that the one writer of ``table`` has not used before."""
-    markers = Folder(store.spark, f"{store.location(table)}/_reserved")
-    first = max(map(int, markers.names()), default=0)
-    if count:
-        markers.mark(str(first + count))
-    return first

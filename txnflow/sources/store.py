@@ -1,24 +1,29 @@
-"""A folder of named tables: the input or the output of a job."""
+"""A folder of named tables: the input or the output of a job.
+
+Every table is plain Parquet with one row per key. Parquet has no ``MERGE``, so a stream does not rewrite a table
+for each micro-batch: it appends the changed rows to ``<table>.pending``, and folds them in from time to time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.sources import jdbc, parquet
+from txnflow.operators.skew import first_per_key
+from txnflow.sources import jdbc, parquet, swapping
 from txnflow.sources.caching import cached
 from txnflow.sources.files import Folder
 from txnflow.sources.literals import literal_rows
 from txnflow.sources.period import Period
-from txnflow.sources.revisions import Revisions
 from txnflow.sources.scratch import scratch_folder
 from txnflow.sources.table import Table
 
 BATCH_BYTES = 256 << 30
+PENDING = ".pending"
 
 
 @dataclass(frozen=True)
@@ -44,26 +49,23 @@ class Store:
 
     def location(self, table: Table) -> str:
         """Where ``table`` lies, or will."""
-        return self.locations.get(table.name, f"{self.root}/{table.name}.parquet")
+        return self.locations.get(table.name, f"{self.root}/{table.name}.parquet").rstrip("/")
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` exists here, if only empty."""
-        location = self.location(table)
-        if location.startswith(jdbc.SCHEME):
-            return True
-        revisions = self._revisions(table)
-        return bool(revisions.folders) if revisions.exist else Folder(self.spark, location).exists()
+        return self.location(table).startswith(jdbc.SCHEME) or self._files(table).exists()
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The rows of ``table``. With a ``period``, only the day folders that it touches are opened."""
+        """The rows of ``table``, pending ones included. With a ``period``, only its day folders are opened."""
         location = self.location(table)
         if location.startswith(jdbc.SCHEME):
             rows = jdbc.read(self.spark, table, location)
             return rows.where(period.holds(table.dated_by)) if period else rows
-        revisions = self._revisions(table)
-        if not revisions.exist:
-            return parquet.scan(self.spark, table, location, period).select(table.columns)
-        return revisions.read(period) if revisions.folders else self.empty(table)
+        rows = parquet.scan(self.spark, table, self._files(table).location, period).select(table.columns)
+        if not self._pending(table).exists():
+            return rows
+        changes = first_per_key(self._changes(table, period), table.key, [F.col("change").cast("long").desc()])
+        return upserted(rows, changes, table.key, removed=F.col("row_removed"))
 
     def read_if_any(self, table: Table, period: Period | None = None) -> DataFrame:
         """Like ``read``, but a table that nothing was written to yet is empty."""
@@ -89,36 +91,76 @@ class Store:
         return literal_rows(self.spark, [], table.schema)
 
     def stream(self, table: Table) -> DataFrame:
-        """The rows of ``table`` as a stream that picks up new files."""
-        location, *changes = self._revisions(table).folders or [self.location(table)]
-        if changes:
-            raise ValueError(f"{table.name} has changed rows; compact it before reading it as a stream")
-        return parquet.follow(self.spark, table, location, self.batch_bytes).select(table.columns)
+        """The rows of a table that only grows, as a stream that picks up new files."""
+        return parquet.follow(self.spark, table, self.location(table), self.batch_bytes).select(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add those of ``rows``, one per key, whose key the table lacks. It stays plain Parquet.
+        """Add those of ``rows``, one per key, whose key the table lacks.
 
         A retry thus completes an interrupted write, and input that is delivered again adds nothing.
         """
-        location = self.location(table)
-        if self._revisions(table).exist:
-            raise ValueError(f"{location} holds revisions; append to another location")
+        swapping.swap_in(self.spark, self.location(table))
         rows = table.shape(rows)
         with cached(rows) if self.has(table) else nullcontext():
-            parquet.add_files(self.unseen(table, rows), table, location)
+            parquet.add_files(self.unseen(table, rows), table, self.location(table))
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows``, one per key, and drop ``removed``. Only these rows are written."""
-        self._revisions(table).change(rows, removed)
+    def upsert(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> None:
+        """Insert or overwrite ``rows``, one per key, or drop those that are ``removed``. Only they are written."""
+        if not self.has(table):
+            self.replace(table, rows.where(~F.lit(removed)))
+            return
+        pending, changes = self._pending(table), _with_removed_flag(table)
+        flagged = changes.shape(rows.withColumn("row_removed", F.lit(removed)))
+        number = sum(name.startswith("change=") for name in pending.names())
+        swapping.write_new(flagged, changes, f"{pending.location}/change={number}")
+
+    def fold(self, table: Table) -> None:
+        """Bring the pending rows into the table's own files. Of a dated table only their days are rewritten."""
+        location = self.location(table)
+        swapping.swap_in(self.spark, location)
+        if not (pending := self._pending(table)).exists():
+            return
+        if table.dated_by and parquet.day_names(self._files(table)):
+            days = {day for change in pending.names() for day in parquet.day_names(pending.child(change))}
+            rows = self.read(table, Period.of_folders(days))
+            swapping.write_new(table.shape(rows), table, location + swapping.NEXT_DAYS, sorted(days))
+        elif not self._changes(table).isEmpty():
+            swapping.write_new(table.shape(self.read(table)), table, location + swapping.NEXT_TABLE)
+        swapping.swap_in(self.spark, location)
+        swapping.archive(self.spark, location, PENDING)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, all at once."""
-        self._revisions(table).replace(rows)
+        """Make ``rows``, which may stem from the table itself, the whole table. The old one is archived."""
+        location = self.location(table)
+        swapping.swap_in(self.spark, location)
+        swapping.write_new(table.shape(rows), table, location + swapping.NEXT_TABLE)
+        swapping.archive(self.spark, location, PENDING)
+        swapping.swap_in(self.spark, location)
+
+    def expire(self, table: Table, kept: Period) -> None:
+        """Move the day folders outside ``kept`` to the table's archive. Undated rows stay."""
+        for day in parquet.day_names(self._files(table)):
+            if not kept.touches_folder(day):
+                swapping.archive(self.spark, self.location(table), f"/{day}")
+
+    def _files(self, table: Table) -> Folder:
+        """The table's folder, or its successor if a swap was interrupted."""
+        successor = Folder(self.spark, self.location(table) + swapping.NEXT_TABLE)
+        return successor if successor.exists() else Folder(self.spark, self.location(table))
+
+    def _pending(self, table: Table) -> Folder:
+        return Folder(self.spark, self.location(table) + PENDING)
+
+    def _changes(self, table: Table, period: Period | None = None) -> DataFrame:
+        numbered = replace(_with_removed_flag(table), folders=("change",))
+        return parquet.scan(self.spark, numbered, self._pending(table).location, period)
+
+
+def upserted(rows: DataFrame, changes: DataFrame, key: Sequence[str], removed: Column | bool = False) -> DataFrame:
+    """``rows`` after ``changes``, one per key, have replaced, added or ``removed`` theirs."""
+    unchanged = rows.join(changes, list(key), "left_anti").select(rows.columns)
+    return unchanged.union(changes.where(~F.lit(removed)).select(rows.columns))
 
-    def compact(self, table: Table) -> None:
-        """Fold all upserts into a full revision, one plain Parquet folder. No job may be writing the table."""
-        if len(self._revisions(table).folders) > 1:
-            self.replace(table, self.read(table))
 
-    def _revisions(self, table: Table) -> Revisions:
-        return Revisions(self.spark, table, self.location(table))
+def _with_removed_flag(table: Table) -> Table:
+    return replace(table, schema=f"{table.schema}, row_removed boolean")

@@ -46,8 +46,8 @@ class Table:
         given = [field for field in self.stored_struct() if not (self.dated_by and field.name == DAY_FOLDER)]
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in given))
 
-    def stored_struct(self, *extra: StructField) -> StructType:
+    def stored_struct(self) -> StructType:
         """The columns of the files, then those of the folders. The latter read as null in a flat export."""
         in_folders = {field.name for field in self.partition_fields}
         in_files = [field for field in self.struct if field.name not in in_folders]
-        return StructType([*in_files, *extra, *self.partition_fields])
+        return StructType([*in_files, *self.partition_fields])

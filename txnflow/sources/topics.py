@@ -11,31 +11,35 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.operators.ordering import rank_of, with_sequence
 from txnflow.sources import parquet
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import POSITION, TOPIC_RECORDS
 from txnflow.sources.files import Folder
-from txnflow.sources.sequences import reserve
 from txnflow.sources.store import Store
 
 KAFKA_SCHEME = "kafka://"
 TYPICAL_RECORD_BYTES = 256
+PARTITIONS = 3
+# Origins that are numbers thus follow their numeric order.
+OLDEST_FIRST = ("record_ts", "length(origin)")
 
 PUBLISHED = replace(TOPIC_RECORDS, schema=f"{TOPIC_RECORDS.schema}, origin string, headers map<string, string>")
 _PRODUCER_FILES = replace(PUBLISHED, key=("topic", "origin"), folders=("channel",))
-_PRODUCER_SLOTS = 16
-_ROW_IN_TASK_MASK = (1 << 33) - 1
+_PARTITIONS_PER_PRODUCER = 1 << 16
+_OFFSETS_PER_BATCH = 1 << 36
 
 
 class Producer(IntEnum):
     """The jobs that publish. On files each has its own folder and partitions, so they can run at once."""
 
-    OUTBOX_RELAY = 0
-    CHANGE_ROUTER = 1
-    THRESHOLD_DETECTOR = 2
-    HIGH_AMOUNT_RULE = 3
-    FRAUD_RULES = 4
-    CHAT_INGEST = 5
+    OUTBOX_REPLAY = 0
+    OUTBOX_RELAY = 1
+    CHANGE_ROUTER = 2
+    THRESHOLD_DETECTOR = 3
+    HIGH_AMOUNT_RULE = 4
+    FRAUD_RULES = 5
+    CHAT_INGEST = 6
 
 
 def read_topics(store: Store, topics: Sequence[str] | None = None) -> DataFrame:
@@ -63,37 +67,49 @@ def create_topics(store: Store) -> None:
         Folder(store.spark, location).create()
 
 
-def publish(store: Store, producer: Producer, records: DataFrame) -> None:
-    """Write each record to the topic it names.
+def publish(
+    store: Store,
+    producer: Producer,
+    records: DataFrame,
+    batch: int,
+    order: Sequence[str] = OLDEST_FIRST,
+    partitions: int = PARTITIONS,
+) -> None:
+    """Write each record to the topic it names. The records of a key share a partition and follow ``order``.
 
     ``records`` has ``topic``, ``record_key``, ``record_value``, ``record_ts``, optional ``headers``, and
     an ``origin`` that names what caused it. Files take each origin once. Kafka takes it at least once
-    and carries it as a header, by which consumers can recognise a repeat. Each task publishes its records
-    oldest first; there is no order between tasks.
+    and carries it as a header, by which consumers can recognise a repeat.
+
+    On files, an offset is made of the ``batch`` number and the record's rank in the batch. It is thus the same
+    on a retry, nothing has to be remembered between batches, and a busy key is ranked by many tasks.
     """
+    if not 0 < partitions <= _PARTITIONS_PER_PRODUCER:
+        raise ValueError(f"a topic has 1 to {_PARTITIONS_PER_PRODUCER} partitions")
     if "headers" not in records.columns:
         records = records.withColumn("headers", F.create_map().cast("map<string, string>"))
+    in_order, key = [*map(F.expr, order), "origin", "topic"], F.coalesce("record_key", "origin")
     location = store.location(TOPIC_RECORDS)
     if location.startswith(KAFKA_SCHEME):
-        writer = to_kafka(records.sortWithinPartitions("record_ts")).write.format("kafka")
+        writer = to_kafka(records.repartition("topic", key).sortWithinPartitions(*in_order)).write.format("kafka")
         writer.option("kafka.bootstrap.servers", location.removeprefix(KAFKA_SCHEME)).save()
-    else:
-        own_folder = {_PRODUCER_FILES.name: f"{location}/producer={producer.name.lower()}"}
-        _publish_to_files(replace(store, locations=own_folder), producer, records)
+        return
+    with cached(records):
+        numbered = with_sequence(records, in_order)
+    position = {
+        "kafka_partition": F.pmod(F.hash(key), partitions) + producer.value * _PARTITIONS_PER_PRODUCER,
+        "kafka_offset": rank_of(numbered)[0] + batch * _OFFSETS_PER_BATCH,
+        "channel": _channel(F.col("topic")),
+    }
+    _own_files(store, producer).append(_PRODUCER_FILES, numbered.withColumns(position))
 
 
-def _publish_to_files(store: Store, producer: Producer, records: DataFrame) -> None:
-    """Each task writes a partition, whose offsets start above all that the producer has used before."""
-    with cached(records):
-        first_offset = reserve(store, _PRODUCER_FILES, records.count())
-        position = {
-            "kafka_partition": F.spark_partition_id() * _PRODUCER_SLOTS + producer.value,
-            "kafka_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) + first_offset,
-            "channel": _channel(F.col("topic")),
-        }
-        new = store.unseen(_PRODUCER_FILES, records) if first_offset else records
-        placed = _PRODUCER_FILES.shape(new.sortWithinPartitions("record_ts", "origin").withColumns(position))
-        parquet.add_files(placed, _PRODUCER_FILES, store.location(_PRODUCER_FILES))
+def next_batch(store: Store, producer: Producer) -> int:
+    """For a producer that is no stream, a batch number above those that it has published."""
+    if store.location(TOPIC_RECORDS).startswith(KAFKA_SCHEME):
+        return 0
+    last = _own_files(store, producer).read_if_any(_PRODUCER_FILES).agg(F.max("kafka_offset")).first()[0]
+    return 0 if last is None else last // _OFFSETS_PER_BATCH + 1
 
 
 def record_origin(topic: Column) -> Column:
@@ -139,6 +155,11 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _own_files(store: Store, producer: Producer) -> Store:
+    own_folder = f"{store.location(TOPIC_RECORDS)}/producer={producer.name.lower()}"
+    return replace(store, locations={_PRODUCER_FILES.name: own_folder})
+
+
 def _channel(topic: Column) -> Column:
     """The folder of a topic: its name, or a hash of a name that a file system might refuse."""
     return F.when(topic.rlike(r"\A[A-Za-z0-9][\w.-]{0,199}\z"), topic).otherwise(F.md5(topic))

@@ -51,4 +51,4 @@ def measure_alert_delays(
         output.upsert(ALERT_DELAYS, alert_delays(touched, answers, deadline))
 
     updates = union_all([first_events, alert_times])
-    return run_stream("measure_alert_delays", updates, after_state(handle), output, every, "update")
+    return run_stream("measure_alert_delays", updates, after_state(handle), output, every, "update", [ALERT_DELAYS])

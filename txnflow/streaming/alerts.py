@@ -82,8 +82,8 @@ def apply_high_amount_rule(
 def _publish_alerts(raised: DataFrame, output: Store, producer: Producer, every: timedelta | None) -> StreamingQuery:
     records = raised.withColumns({"origin": record_origin(F.col("topic")), "topic": F.lit(ALERTS_TOPIC)})
 
-    def handle(batch: DataFrame, _: int) -> None:
-        publish(output, producer, batch.dropDuplicates(["origin"]))
+    def handle(batch: DataFrame, number: int) -> None:
+        publish(output, producer, batch.dropDuplicates(["origin"]), number, order=["kafka_offset"])
 
     return run_stream(producer.name.lower(), records, handle, output, every)
 
@@ -108,7 +108,7 @@ def store_distinct_alerts(source: Store, output: Store, *, every: timedelta | No
 
     # An aggregation, unlike dropDuplicates, reduces the copies of one alert before they are shuffled.
     distinct = rows.groupBy(DISTINCT_ALERTS.columns).count()
-    return run_stream("store_distinct_alerts", distinct, handle, output, every, "update")
+    return run_stream("store_distinct_alerts", distinct, handle, output, every, "update", [DISTINCT_ALERTS])
 
 
 def dedupe_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
@@ -118,7 +118,7 @@ def dedupe_alerts(source: Store, output: Store, *, every: timedelta | None = Non
         output.upsert(FIRST_COPIES, batch)
 
     firsts = alerts.first_copies(stream_topics(source, [ALERTS_TOPIC]))
-    return run_stream("dedupe_alerts", firsts, handle, output, every, "update")
+    return run_stream("dedupe_alerts", firsts, handle, output, every, "update", [FIRST_COPIES])
 
 
 def enrich_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
@@ -148,7 +148,7 @@ def flag_alert_bursts(
         output.upsert(BURSTS, alerts.alert_bursts(touched, window, limit))
 
     rated_alerts = alerts.enrich_alerts(stream_topics(source, [ALERTS_TOPIC])).select(RATED_ALERTS.columns)
-    return run_stream("flag_alert_bursts", rated_alerts, handle, output, every)
+    return run_stream("flag_alert_bursts", rated_alerts, handle, output, every, upserts=[BURSTS])
 
 
 def split_dead_letters(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.times import shifted
-from txnflow.operators.skew import join_lookup
+from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.period import Period
 from txnflow.sources.store import Store
@@ -83,4 +83,5 @@ def write_difference(output: Store, table: Table, before: DataFrame, after: Data
         output.upsert(table, after)
         return
     with cached(before), cached(after.select(table.columns)) as wanted:
-        output.upsert(table, wanted.subtract(before), removed=before.join(wanted, list(table.key), "left_anti"))
+        gone = before.join(wanted, list(table.key), "left_anti").withColumn("gone", F.lit(True))
+        output.upsert(table, union_all([wanted.subtract(before), gone]), removed=F.isnotnull("gone"))

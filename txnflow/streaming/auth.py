@@ -66,7 +66,8 @@ def limit_clients_sliding(
             decided = limits.sliding_limit(arrivals.together_with(before), _CLIENT, limit, window)
             write_difference(output, SLIDING_DECISIONS, before, decided)
 
-    return run_stream("limit_clients_sliding", _client_attempts(source), handle, output, every)
+    attempts = _client_attempts(source)
+    return run_stream("limit_clients_sliding", attempts, handle, output, every, upserts=[SLIDING_DECISIONS])
 
 
 def limit_clients_anchored(
@@ -89,7 +90,8 @@ def limit_clients_anchored(
                 write_difference(output, ANCHORED_DECISIONS, before, decided)
                 write_difference(output, THROTTLED_WINDOWS, throttled, limits.throttled_windows(decided, _CLIENT))
 
-    return run_stream("limit_clients_anchored", _client_attempts(source), handle, output, every)
+    tables = [ANCHORED_DECISIONS, THROTTLED_WINDOWS]
+    return run_stream("limit_clients_anchored", _client_attempts(source), handle, output, every, upserts=tables)
 
 
 def _client_attempts(source: Store) -> DataFrame:
@@ -114,4 +116,4 @@ def track_tokens(
 
     events = source.stream(AUTH_EVENTS).where(F.isnotnull("token"))
     updates = union_all([tokens.issued_tokens(events), tokens.token_replies(events)])
-    return run_stream("track_tokens", updates, after_state(handle), output, every, "update")
+    return run_stream("track_tokens", updates, after_state(handle), output, every, "update", [TOKEN_STATES])

@@ -39,7 +39,7 @@ def ingest_chat(source: Store, output: Store, *, every: timedelta | None = None)
     conversation_floor = take_over(CONVERSATIONS, source, output)
     message_floor = take_over(MESSAGES, source, output)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         # Conversations that this job opened are left out, or results would depend on batch boundaries.
         known = source.read(CONVERSATIONS).where(F.col("id") <= conversation_floor)
         resolved = chat.resolve_conversations(batch, known, conversation_floor, message_floor)
@@ -48,7 +48,7 @@ def ingest_chat(source: Store, output: Store, *, every: timedelta | None = None)
                 start(output.append, REJECTED_MESSAGES, batch.where(F.isnotnull("reason")))
                 start(output.append, CONVERSATIONS, chat.opened_conversations(resolved))
                 start(output.append, MESSAGES, resolved.withColumnRenamed("message_id", "id"))
-                start(publish, output, Producer.CHAT_INGEST, chat.to_chat_events(resolved))
+                start(publish, output, Producer.CHAT_INGEST, chat.to_chat_events(resolved), number)
             output.append(RECEIPTS, resolved)
 
     return run_stream("ingest_chat", chat.read_inbound(source.stream(API_REQUESTS)), handle, output, every)

@@ -8,28 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.operators import logins, spending
-from txnflow.operators.money_events import payment_events
-from txnflow.operators.skew import union_all
+from txnflow.operators.ingest import PAYMENT
+from txnflow.operators.skew import first_per_key, union_all
 from txnflow.sources.caching import cached
-from txnflow.sources.catalog import ALERTS_TOPIC, AUTH_EVENTS, PAYMENTS
+from txnflow.sources.catalog import ALERTS_TOPIC, AUTH_EVENTS
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import FOREVER
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer, publish
 from txnflow.streaming.arrivals import Arrivals
-from txnflow.streaming.login_runs import LOGIN_HISTORY, count_runs
+from txnflow.streaming.login_runs import LOGIN_HISTORY, OPEN_RUNS, count_runs
 from txnflow.streaming.runner import run_stream
+from txnflow.streaming.spending import stream_events
 
 VELOCITY = "velocity"
 FAILED_LOGINS = "failed_logins"
 WITHDRAWALS_TOPIC = "alerts.withdrawn"
+_PAYMENT = ["kind", "id", "account", "amount", "created_at"]
 _ATTEMPT = ["event_id", "ts", "email", "password_ok"]
 
 FRAUD_ALERTS = Table(
     "fraud_alerts",
     "rule_id string, source_id string, subject string, ts timestamp, risk_level string",
-    key=("rule_id", "source_id"),
+    key=("rule_id", "source_id", "subject", "ts"),
     dated_by="ts",
 )
 RULE_COUNTS = Table(
@@ -42,8 +44,8 @@ UNUSABLE_ROWS = Table(
 )
 PAYMENT_HISTORY = Table(
     "fraud_payment_history",
-    "kind string, id string, account string, amount double, created_at timestamp",
-    key=("id",),
+    "kind string, id string, account string, amount double, created_at timestamp, weight bigint, batch bigint",
+    key=(*_PAYMENT, "batch"),
     dated_by="created_at",
 )
 
@@ -59,20 +61,22 @@ def raise_fraud_alerts(
 ) -> StreamingQuery:
     """Publish and store an alert for spend over the threshold within ``span``, and for a run of failed logins.
 
-    A late refund or a late successful login can disprove an alert. It then leaves the table, and a notice
-    goes to the topic of withdrawals.
+    A late refund, a replaced payment or a late successful login can disprove an alert. It then leaves the table,
+    and a notice goes to the topic of withdrawals.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         unusable, usable = batch.where(F.isnotnull("reason")), batch.where(F.isnull("reason"))
-        with concurrently(output.spark) as start:
-            velocity = start(_revise_velocity, output, _of_rule(usable, VELOCITY), span, threshold)
-            failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), failures)
-            start(output.append, UNUSABLE_ROWS, unusable.withColumn("batch", F.lit(number)))
-        with cached(velocity.result().unionByName(failed_logins.result())) as changes:
-            _write_changes(output, changes, number)
+        with cached(batch):
+            with concurrently(output.spark) as start:
+                velocity = start(_revise_velocity, output, _of_rule(usable, VELOCITY), number, span, threshold)
+                failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), failures)
+                start(output.append, UNUSABLE_ROWS, unusable.withColumn("batch", F.lit(number)))
+            with cached(velocity.result().unionByName(failed_logins.result())) as changes:
+                _write_changes(output, changes, number)
 
-    return run_stream("raise_fraud_alerts", _inputs(source), handle, output, every)
+    tables = [FRAUD_ALERTS, LOGIN_HISTORY, OPEN_RUNS]
+    return run_stream("raise_fraud_alerts", _inputs(source), handle, output, every, upserts=tables)
 
 
 def matches_per_rule(store: Store) -> DataFrame:
@@ -82,8 +86,9 @@ def matches_per_rule(store: Store) -> DataFrame:
 
 def _inputs(source: Store) -> DataFrame:
     """Both streams as one, each row with the rule it is for and the ``reason`` if it is of no use to it."""
-    payments = payment_events(source.stream(PAYMENTS)).select(
-        *PAYMENT_HISTORY.columns,
+    payments = stream_events(source, PAYMENT).select(
+        *_PAYMENT,
+        "weight",
         F.lit(VELOCITY).alias("rule_id"),
         F.col("id").alias("source_id"),
         F.when(F.isnull("account"), "no_account")
@@ -97,19 +102,24 @@ def _inputs(source: Store) -> DataFrame:
         F.col("event_id").cast("string").alias("source_id"),
         F.when(F.isnull("email"), "no_email").when(F.isnull("password_ok"), "no_password").alias("reason"),
     )
-    return union_all([payments, attempts])
+    return union_all([payments.where("weight > 0 OR reason IS NULL"), attempts])
 
 
-def _revise_velocity(output: Store, batch: DataFrame, span: timedelta, threshold: float) -> DataFrame:
-    """A payment counts towards its account's payments up to one span later."""
-    arrivals = Arrivals(output, PAYMENT_HISTORY, batch.select(PAYMENT_HISTORY.columns), "account")
-    flagged = spending.account_velocity(arrivals.add_to_history(span, span), span, threshold)
+def _revise_velocity(output: Store, batch: DataFrame, number: int, span: timedelta, threshold: float) -> DataFrame:
+    """A payment counts towards its account's payments up to one span later, until it is taken back."""
+    arrivals = Arrivals(output, PAYMENT_HISTORY, _netted(batch).withColumn("batch", F.lit(number)), "account")
+    standing = _netted(arrivals.add_to_history(span, span)).where("weight > 0")
+    flagged = spending.account_velocity(standing, span, threshold)
     due = arrivals.near(flagged, "created_at", after=span).selectExpr(
         "rule_id", "id AS source_id", "account AS subject", "created_at AS ts", "risk_level"
     )
     return _changes(_of_rule(arrivals.stored(FRAUD_ALERTS, after=span, key="subject"), VELOCITY), due)
 
 
+def _netted(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(_PAYMENT).agg(F.sum("weight").alias("weight"))
+
+
 def _revise_failed_logins(output: Store, batch: DataFrame, failures: int) -> DataFrame:
     """An attempt can start, extend or break a run among its email's later attempts."""
     with cached(batch.select(_ATTEMPT)) as attempts:
@@ -137,11 +147,14 @@ def _changes(stored: DataFrame, due: DataFrame) -> DataFrame:
 
 
 def _write_changes(output: Store, changes: DataFrame, batch: int) -> None:
-    """The table comes last: until it is written, a retry finds the same changes."""
+    """The table comes last: until it is written, a retry finds the same changes.
+
+    The alert of a replaced payment can be withdrawn and raised anew at once. It then moves to its new time.
+    """
     with concurrently(output.spark) as start:
-        start(publish, output, Producer.FRAUD_RULES, _to_records(changes, batch))
+        start(publish, output, Producer.FRAUD_RULES, _to_records(changes, batch), batch)
         start(output.append, RULE_COUNTS, _counts(changes).withColumn("batch", F.lit(batch)))
-    output.upsert(FRAUD_ALERTS, changes.where("raised"), removed=changes.where("NOT raised"))
+    output.upsert(FRAUD_ALERTS, first_per_key(changes, FRAUD_ALERTS.key, [F.desc("raised")]), removed=~F.col("raised"))
 
 
 def _to_records(changes: DataFrame, batch: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Payment and transfer requests as they arrive, and the whole path from them to stored alerts."""
+"""Payment and transfer requests as they arrive, and the whole paths from them to alerts and totals."""
 
 from datetime import timedelta
 
@@ -6,31 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD
-from txnflow.jobs.ingest import QUEUED_OUTBOX, store_requests
+from txnflow.jobs.ingest import QUEUED_OUTBOX, open_ledger, queue_or_quarantine, recorded_changes
 from txnflow.operators import ingest
+from txnflow.operators.ingest import EVENT_KINDS, EventKind
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import FOREVER, Period
+from txnflow.sources.scratch import materialized
 from txnflow.sources.sequences import take_over
 from txnflow.sources.store import Store
 from txnflow.sources.topics import create_topics
 from txnflow.streaming.alerts import detect_threshold_alerts, store_distinct_alerts
 from txnflow.streaming.outbox import relay_outbox
 from txnflow.streaming.runner import run_stream
+from txnflow.streaming.spending import total_spend_by_account
 
 
 def ingest_requests(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Quarantine bad requests, upsert the others into the output's payments and transfers, and queue each."""
     id_floor = take_over(QUEUED_OUTBOX, None, output)
+    for kind in EVENT_KINDS:
+        open_ledger(output, kind, None)
+
+    def store(kind: EventKind, latest: DataFrame) -> None:
+        with recorded_changes(output, kind, latest, output.read_if_any(kind.table)) as changes:
+            if not (output.has(kind.table) and changes.isEmpty()):
+                output.upsert(kind.table, changes)
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            since = Period.of(batch, "received_at").widened(after=FOREVER)
-            queued_since = output.read(QUEUED_OUTBOX).where(since.holds("created_at"))
-            latest = ingest.without_superseded(ingest.latest_requests(ingest.accepted(batch)), queued_since)
-            store_requests(output, batch, latest, ingest.EVENT_KINDS, id_floor)
+            queued_since = output.read(QUEUED_OUTBOX, Period.of(batch, "received_at").widened(after=FOREVER))
+            # Stored rather than cached: appending to the outbox would empty a cache that was computed from it.
+            latest = ingest.latest_requests(ingest.accepted(batch))
+            latest = materialized(ingest.without_superseded(latest, queued_since))
+            with concurrently(output.spark) as start:
+                start(queue_or_quarantine, output, batch, id_floor)
+                for kind in EVENT_KINDS:
+                    start(store, kind, latest)
+
+    requests, tables = ingest.validate_requests(source.stream(API_REQUESTS)), [kind.table for kind in EVENT_KINDS]
+    return run_stream("ingest_requests", requests, handle, output, every, upserts=tables)
+
+
+def requests_to_account_spend(source: Store, output: Store, *, every: timedelta | None = None) -> list[StreamingQuery]:
+    """Ingest requests into a copy of the stored payments and transfers, and keep each account's spend current."""
+
+    def start_from_source(kind: EventKind) -> None:
+        if not output.has(kind.table):
+            open_ledger(output, kind, source.read(kind.table))
+            output.replace(kind.table, source.read(kind.table))
 
-    return run_stream("ingest_requests", ingest.validate_requests(source.stream(API_REQUESTS)), handle, output, every)
+    with concurrently(output.spark) as start:
+        for kind in EVENT_KINDS:
+            start(start_from_source, kind)
+    return [ingest_requests(source, output, every=every), total_spend_by_account(output, output, every=every)]
 
 
 def requests_to_alerts(

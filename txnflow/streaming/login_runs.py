@@ -1,8 +1,9 @@
 """Runs of failed logins, kept current under late arrivals without looking back.
 
 A run can span any length of time, so its earlier attempts may lie anywhere in the history. Instead of
-searching for them, every stored attempt notes how many failures came just before it, and every email
-notes how many it ends on. A new attempt starts from the count of its successor or, failing one, of its email.
+searching for them, every stored attempt notes how many failures came just before it, and every email whose
+last attempt failed notes how many it ends on. A new attempt starts from the count of its successor or, failing
+one, of its email.
 """
 
 from pyspark.sql import DataFrame
@@ -46,5 +47,5 @@ def count_runs(output: Store, arrivals: Arrivals, length: int) -> DataFrame:
     # The history comes first: once it is written, a retry takes its counts from there.
     write_difference(output, LOGIN_HISTORY, stored, counted)
     newest = first_per_key(counted, ["email"], [F.desc("ts"), F.desc("event_id")])
-    output.upsert(OPEN_RUNS, newest.selectExpr("email", "if(password_ok, 0, failures_before + 1) AS failures"))
+    output.upsert(OPEN_RUNS, newest.withColumn("failures", F.col("failures_before") + 1), F.col("password_ok"))
     return counted

@@ -66,7 +66,7 @@ def ship_container_logs(
     tags = {"service_name": F.lit(service_name), "service_env": F.lit(service_env)}
 
     def handle(batch: DataFrame, _: int) -> None:
-        output.append(CONTAINER_LOGS, batch.distinct().withColumns(tags))
+        output.append(CONTAINER_LOGS, batch.drop("line").distinct().withColumns(tags))
 
     return run_stream("ship_container_logs", parse_container_logs(source.stream(LOG_LINES)), handle, output, every)
 
@@ -76,7 +76,8 @@ def refresh_dashboard(
 ) -> StreamingQuery:
     """Keep the dashboard's panels current over the ``span`` that ends at the newest request event.
 
-    That span only ever moves forward, so events that are already behind it are not kept.
+    That span only ever moves forward, so events that are already behind it are not kept, and the days that it
+    has left expire.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -87,6 +88,7 @@ def refresh_dashboard(
         newest = Period.newest(output.read(RECENT_REQUESTS, newest_here.widened(after=FOREVER)), "ts", span)
         with cached(output.read(RECENT_REQUESTS, newest)) as covered:
             output.replace(PANELS, dashboard_panels(covered))
+        output.expire(RECENT_REQUESTS, newest)
 
     events = source.stream(REQUEST_EVENTS).select(RECENT_REQUESTS.columns)
     return run_stream("refresh_dashboard", events, handle, output, every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.operators import change_feed
-from txnflow.operators.outbox import after_relay, route_outbox
+from txnflow.operators.outbox import QUEUE_ORDER, after_relay, is_pending, route_outbox
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import CHANGES_TOPIC, OUTBOX, POSITION, TOPIC_RECORDS
 from txnflow.sources.store import Store
@@ -20,9 +20,7 @@ RELAY_INTERVAL = timedelta(seconds=10)
 _CHANGE_POSITION = "struct<kafka_offset: bigint, kafka_partition: int>"
 
 RELAYED_OUTBOX = replace(OUTBOX, name="relayed_outbox", schema=f"{OUTBOX.schema}, handled boolean")
-REPLICA = replace(
-    OUTBOX, name="outbox_replica", schema=f"{OUTBOX.schema}, last_change {_CHANGE_POSITION}, deleted boolean"
-)
+REPLICA = Table("outbox_replica", f"{OUTBOX.schema}, last_change {_CHANGE_POSITION}, deleted boolean", OUTBOX.key)
 BROKEN_ENVELOPES = Table("broken_envelopes", TOPIC_RECORDS.schema, key=POSITION)
 
 
@@ -32,20 +30,20 @@ def relay_outbox(source: Store, output: Store, *, every: timedelta | None = RELA
     A row without a topic stays pending and holds up no other. It is published once it arrives corrected.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        publish(output, Producer.OUTBOX_RELAY, route_outbox(batch))
+    def handle(batch: DataFrame, number: int) -> None:
+        publish(output, Producer.OUTBOX_RELAY, route_outbox(batch.where(is_pending())), number, QUEUE_ORDER)
         output.upsert(RELAYED_OUTBOX, after_relay(batch))
 
-    return run_stream("relay_outbox", source.stream(OUTBOX), handle, output, every)
+    return run_stream("relay_outbox", source.stream(OUTBOX), handle, output, every, upserts=[RELAYED_OUTBOX])
 
 
 def route_outbox_changes(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Publish each insert in the change feed to the topic its row names, with the row's ids as headers."""
     routed = change_feed.route_inserts(change_feed.read_changes(stream_topics(source, [CHANGES_TOPIC])))
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         records = batch.dropDuplicates(list(POSITION)).withColumn("origin", record_origin(F.lit(CHANGES_TOPIC)))
-        publish(output, Producer.CHANGE_ROUTER, records)
+        publish(output, Producer.CHANGE_ROUTER, records, number, order=["kafka_offset"])
 
     return run_stream("route_outbox_changes", routed, handle, output, every)
 
@@ -64,7 +62,8 @@ def replicate_outbox(source: Store, output: Store, *, every: timedelta | None =
             current = output.read_near(REPLICA, changes.select(change_feed.changed_id().alias("id")))
             output.upsert(REPLICA, change_feed.merge_changes(current, changes))
 
-    return run_stream("replicate_outbox", stream_topics(source, [CHANGES_TOPIC]), handle, output, every)
+    feed = stream_topics(source, [CHANGES_TOPIC])
+    return run_stream("replicate_outbox", feed, handle, output, every, upserts=[REPLICA])
 
 
 def read_replica(store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a stream into a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,31 +10,49 @@ from txnflow.functions.times import interval_text
 from txnflow.sources.caching import cached
 from txnflow.sources.scratch import scratch_scope
 from txnflow.sources.store import Store
+from txnflow.sources.table import Table
 
 Handler = Callable[[DataFrame, int], None]
 
+BATCHES_PER_FOLD = 100
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def run_stream(
-    name: str, stream: DataFrame, handle: Handler, output: Store, every: timedelta | None, mode: str = "append"
+    name: str,
+    stream: DataFrame,
+    handle: Handler,
+    output: Store,
+    every: timedelta | None,
+    mode: str = "append",
+    upserts: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``.
 
     After a failure Spark passes the same batch again. A store's writes can be repeated, so every input
-    row takes effect exactly once.
+    row takes effect exactly once. The tables that the handler ``upserts`` are folded when the stream has
+    drained, and every ``BATCHES_PER_FOLD`` batches, so a batch never meets more pending writes than that.
     """
 
+    def fold() -> None:
+        for table in upserts:
+            output.fold(table)
+
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             handle(batch, number)
+        if (number + 1) % BATCHES_PER_FOLD == 0:
+            fold()
 
+    fold()
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", f"{output.root}/checkpoints/{name}")
     if every is not None:
         return writer.trigger(processingTime=interval_text(every)).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    fold()
     return query
 
 

@@ -10,20 +10,28 @@ from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.jobs.training import learn_habits, load_habits
 from txnflow.models import anomalies
 from txnflow.operators import spending
-from txnflow.operators.money_events import daily_totals, merge_events
+from txnflow.operators.ingest import EVENT_KINDS, EventKind
+from txnflow.operators.money_events import account_totals, daily_totals, merge_events
+from txnflow.operators.skew import union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import MONEY_TOPICS, PAYMENTS, TOPIC_RECORDS, TRANSFERS
+from txnflow.sources.period import Period
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
 from txnflow.streaming.arrivals import Arrivals, write_difference
 from txnflow.streaming.runner import run_stream
 
+PUBLISHING_LAG = timedelta(days=1)
+
 DAILY_TOTALS = Table(
     "daily_money_totals",
     "day date, kind string, currency string, events bigint, total decimal(18,2), over_threshold bigint",
     key=("day", "kind", "currency"),
 )
+ACCOUNT_SPEND = Table(
+    "account_spend", "kind string, account string, events bigint, total decimal(18,2)", key=("kind", "account")
+)
 SPEND_PANES = Table(
     "spend_panes",
     "account string, pane_start timestamp, batch bigint, total decimal(38,2), events bigint",
@@ -52,9 +60,20 @@ def total_money_by_day(
     """Keep counts and totals per day, kind and currency. A late row corrects its own day."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        output.upsert(DAILY_TOTALS, batch)
+        output.upsert(DAILY_TOTALS, batch, removed=F.col("events") <= 0)
+
+    totals = daily_totals(_events(source), threshold)
+    return run_stream("total_money_by_day", totals, handle, output, every, "update", [DAILY_TOTALS])
 
-    return run_stream("total_money_by_day", daily_totals(_events(source), threshold), handle, output, every, "update")
+
+def total_spend_by_account(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
+    """Keep each account's count and total of payments and of transfers. A replaced event is taken back."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        output.upsert(ACCOUNT_SPEND, batch, removed=F.col("events") <= 0)
+
+    totals = account_totals(_events(source))
+    return run_stream("total_spend_by_account", totals, handle, output, every, "update", [ACCOUNT_SPEND])
 
 
 def flag_spend_windows(
@@ -79,25 +98,36 @@ def flag_spend_windows(
             before = arrivals.stored(SPEND_WINDOWS, before=length)
             write_difference(output, SPEND_WINDOWS, before, arrivals.near(windows, "window_start", before=length))
 
-    spends = _events(source).select("account", "amount", "created_at")
-    return run_stream("flag_spend_windows", spends, handle, output, every)
+    spends = _events(source).select("account", "amount", "created_at", "weight")
+    return run_stream("flag_spend_windows", spends, handle, output, every, upserts=[SPEND_WINDOWS])
 
 
 def score_anomalies(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Score each arriving payment and transfer by how unlike its account's habits it is.
 
-    The habits are learnt at the first start, without the events that wait to be scored. They are read again
-    for each micro-batch, so a rerun of ``learn_habits`` takes effect without a restart.
+    The habits are learnt from all stored events at the first start. They are read again for each micro-batch, so
+    a rerun of ``learn_habits`` takes effect without a restart. An event is stored before it is published, so
+    one that was stored within ``PUBLISHING_LAG`` of its record is scored without its own share in the habits.
     """
     if not output.has(anomalies.POPULATION):
-        learn_habits(source, output, hold_out_topics=True)
+        learn_habits(source, output)
 
     def handle(batch: DataFrame, _: int) -> None:
-        output.append(ANOMALY_SCORES, anomalies.score_events(batch.distinct(), load_habits(output)))
+        with cached(batch.distinct()) as events:
+            nearby = Period.of(events, "record_ts").widened(PUBLISHING_LAG, PUBLISHING_LAG)
+            stored = merge_events(source.read(PAYMENTS), source.read(TRANSFERS)).where(nearby.holds("created_at"))
+            output.append(ANOMALY_SCORES, anomalies.score_events(events, load_habits(output), stored))
 
     events = anomalies.arriving_events(stream_topics(source, MONEY_TOPICS))
     return run_stream("score_anomalies", events, handle, output, every)
 
 
+def stream_events(source: Store, kind: EventKind) -> DataFrame:
+    """The events of one kind with their ``weight``: from the ledger if ingest writes the table, else as they come."""
+    if source.has(kind.ledger):
+        return kind.as_events(source.stream(kind.ledger), "weight")
+    return kind.as_events(source.stream(kind.table), "1 AS weight")
+
+
 def _events(source: Store) -> DataFrame:
-    return merge_events(source.stream(PAYMENTS), source.stream(TRANSFERS))
+    return union_all(stream_events(source, kind) for kind in EVENT_KINDS)

@@ -16,11 +16,12 @@ from txnflow import Store, build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone. This one changes its offset within the sample data.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_SPARK_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -29,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -233,4 +233,5 @@ ODD_ROWS = {
         for number, line in enumerate(lines, 1)
     ]
     * 2,
+    catalog.SERVICE_LOG_LINES: [],
 }

@@ -12,11 +12,12 @@ from tests.building import at, deliver, frame, records, rows_of
 from tests.comparing import run_sql
 from txnflow import Store
 from txnflow.jobs import training
-from txnflow.models import request_failures, request_volume, segments
+from txnflow.models import ranking, request_failures, request_volume, segments
 from txnflow.operators.sketches import hot_accounts
 from txnflow.plans import accounts, requests
+from txnflow.plans.fraud import anomaly_score_quality
 from txnflow.plans.sql_parts import MONEY_EVENTS, utc_day
-from txnflow.sources.catalog import PAYMENTS, PAYMENTS_TOPIC, REQUEST_EVENTS, TOPIC_RECORDS, TRANSFERS
+from txnflow.sources.catalog import PAYMENTS, PAYMENTS_TOPIC, REQUEST_EVENTS, TOPIC_RECORDS, TRANSFERS, TRANSFERS_TOPIC
 from txnflow.streaming.spending import ANOMALY_SCORES, score_anomalies
 
 
@@ -199,3 +200,29 @@ def test_an_event_is_not_scored_against_itself(source, output):
     score_anomalies(source, output)
     scored = rows_of(output.read(ANOMALY_SCORES), "history_events", "counterpart_surprise")
     assert scored == [(9, pytest.approx(math.log(10 / 2)))]
+
+
+def test_habits_are_learnt_although_every_stored_event_is_also_published(source, output):
+    amounts = [*(11 + number / 100 for number in range(100)), 9e6]
+    deliver(source, PAYMENTS, [(f"k{n}", None, amount, "EUR", "a", None, at(n)) for n, amount in enumerate(amounts)])
+    deliver(source, TRANSFERS, [])
+    values = [f'{{"amount":{amount},"currency":"EUR","accountId":"a"}}' for amount in [*amounts, -1]]
+    deliver(source, TOPIC_RECORDS, [*records(PAYMENTS_TOPIC, values), *records(TRANSFERS_TOPIC, ['{"amount":5}'])])
+    score_anomalies(source, output)
+    unusual = output.read(ANOMALY_SCORES).where("suspicious IS NOT false")
+    assert rows_of(unusual, "kind", "record_key", "history_events", "suspicious") == [
+        ("payment", "k100", 100, True),
+        ("payment", "k101", 101, None),
+        ("transfer", "k0", 0, None),
+    ]
+
+
+def test_anomaly_scores_rank_labelled_fraud_above_other_events(spark, samples):
+    assert anomaly_score_quality(spark, str(samples / "sf0.1")).first().area_under_roc > 0.7
+
+
+def test_the_area_under_the_curve_is_exact_for_tiny_probabilities(spark):
+    scored = spark.range(1000).selectExpr("(id div 2) * 1e-12 AS probability", "id IN (999, 990, 400) AS failed")
+    area = ranking.ranked_counts(scored, "probability", "failed").agg(ranking.area_under_roc()).first()[0]
+    plain = scored.toPandas()
+    assert area == pytest.approx(area_under_roc(plain.probability, plain.failed), rel=1e-12)

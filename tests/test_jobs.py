@@ -13,8 +13,9 @@ from tests.comparing import assert_same_rows
 from tests.crashing import Crash, crash_after_writes
 from tests.odd_rows import PROXY_LINES, envelope, outbox_row, user_body
 from txnflow import Store
-from txnflow.jobs import alerts, ingest, logs, outbox, request_index, users
+from txnflow.jobs import alerts, ingest, logs, outbox, retention, users
 from txnflow.jobs.checks import OutputCheckError, require_total
+from txnflow.plans.outbox import outbox_ordered_replay
 from txnflow.sources import catalog
 from txnflow.sources.topics import PUBLISHED, read_topics
 from txnflow.streaming import chat, fraud, spending
@@ -176,23 +177,60 @@ def test_retention_keeps_calendar_days(source, output):
     deliver(source, catalog.REQUEST_EVENTS, [{"doc_id": day, "ts": at(days=day)} for day in (-3, -2, 0)])
     files = []
     for _ in range(2):
-        request_index.apply_retention(source, output, keep_days=3)
+        retention.apply_retention(source, output, keep_days=3)
         assert rows_of(output.read(catalog.REQUEST_EVENTS), "doc_id") == [(-2,), (0,)]
         files.append(sorted(Path(output.root).rglob("*")))
     assert files[0] == files[1]
     assert day_folders(output, catalog.REQUEST_EVENTS) == ["2025-03-08", "2025-03-10"]
 
     deliver(source, catalog.REQUEST_EVENTS, [{"doc_id": 1, "ts": at(days=1)}])
-    request_index.apply_retention(source, output, keep_days=3)
+    retention.apply_retention(source, output, keep_days=3)
     assert rows_of(output.read(catalog.REQUEST_EVENTS), "doc_id") == [(0,), (1,)]
+    assert day_folders(output, catalog.REQUEST_EVENTS) == ["2025-03-10", "2025-03-11"]
+    assert source.read(catalog.REQUEST_EVENTS).count() == 4
+
+
+def test_alerts_and_logs_expire_by_their_own_settings(source, output):
+    for day in (0, 1, 2):
+        deliver(source, catalog.TOPIC_RECORDS, [(catalog.ALERTS_TOPIC, 0, day, None, "é", at(days=day))] * 2)
+        lines = [json.dumps({"log": "x", "time": at(days=day).isoformat()}), "undated"]
+        deliver(source, catalog.LOG_LINES, [(f"containers/c/{day}.log", *line) for line in enumerate(lines, 1)])
+        retention.retain_alerts_and_logs(source, output, alert_days=1, log_days=2)
+    assert day_folders(output, retention.RETAINED_ALERTS) == ["2025-03-12"]
+    assert day_folders(output, retention.RETAINED_LOGS) == ["2025-03-11", "2025-03-12", "__HIVE_DEFAULT_PARTITION__"]
+    assert output.read(retention.RETAINED_LOGS).count() == 5
+    indices = output.read(retention.ALERT_AND_LOG_INDICES).where("day IS NULL OR day = '2025-03-11'")
+    assert rows_of(indices, "index_name", "documents", "size_bytes", "kept") == [
+        ("alerts.enriched-2025.03.11", 1, 2, False),
+        ("logs-2025.03.11", 1, 49, True),
+        ("logs-undated", 3, 21, True),
+    ]
+
+
+def test_the_outbox_is_replayed_in_order_per_key(spark, source, output, monkeypatch):
+    monkeypatch.setattr(Store, "scratch", lambda _: output)
+    keys = [None, *["hot"] * 60, *map(str, range(120))]
+    rows = [
+        {"id": n, "type": "t", "aggregate_id": keys[n % len(keys)], "created_at": at(-n % 7) if n % 5 else None}
+        for n in range(400)
+    ]
+    deliver(source, catalog.OUTBOX, [*rows, {"id": -1, "type": ""}])
+    first, again = (outbox_ordered_replay(spark, source.root).sort("kafka_offset").collect() for _ in range(2))
+    in_order = sorted(rows, key=lambda row: (row["created_at"] or at(days=1), row["id"]))
+    assert first == again and [record.id for record in first] == [row["id"] for row in in_order]
+    assert {record.kafka_partition for record in first} == {0, 1, 2}
+    assert len({(record.record_key, record.kafka_partition) for record in first if record.record_key}) == 121
+    positions = [record.key_position for record in first if record.record_key == "hot"]
+    assert positions == list(range(1, len(positions) + 1))
+    assert rows_of(output.read(outbox.UNROUTABLE), "id") == [(-1,)]
 
 
 @pytest.mark.parametrize("job", [outbox.backfill_sent, outbox.mark_delivered])
 def test_outbox_repairs_change_nothing_on_their_own_output(spark, odd_data, output, job):
     source = Store(spark, str(odd_data))
     job(source, output)
-    once = output.read(catalog.OUTBOX)
-    assert_same_rows(once.drop("sent"), source.read(catalog.OUTBOX).drop("sent"))
+    once = output.read(catalog.OUTBOX).toArrow()
+    assert_same_rows(source.read(catalog.OUTBOX).drop("sent"), once.drop_columns("sent"))
     job(Store(spark, source.root, {"outbox": output.location(catalog.OUTBOX)}), output)
     assert_same_rows(output.read(catalog.OUTBOX), once)
 

@@ -2,16 +2,19 @@
 
 import shutil
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, day_folders, deliver, frame, rows_of
 from tests.crashing import Crash, crash_after_writes
 from tests.settings import sql_settings
-from txnflow.sources import jdbc, period, revisions, topics
+from txnflow.sources import jdbc, period, topics
 from txnflow.sources.catalog import OUTBOX, PAYMENTS
+from txnflow.sources.files import Folder
 from txnflow.sources.log_files import read_log_files
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized, scratch_folder, scratch_scope
@@ -39,40 +42,47 @@ def test_append_ignores_what_a_killed_write_left_behind(spark, source, output):
     assert rows_of(output.read(ITEMS)) == [(1, "a")]
 
 
-def test_upserts_survive_merging_and_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(revisions, "MERGE_FAN_IN", 2)
+def test_upserts_are_read_at_once_and_folded_into_plain_parquet(spark, output):
     expected = {key: "first" for key in range(8)}
     output.upsert(ITEMS, frame(spark, ITEMS, expected.items()))
-    for step in range(5):
+    for step in range(3):
         changed = {0: f"step {step}", step: "back", 10 + step: "new"}
-        output.upsert(ITEMS, frame(spark, ITEMS, changed.items()), removed=frame(spark, ITEMS, [(step + 2, None)]))
+        output.upsert(ITEMS, frame(spark, ITEMS, [*changed.items(), (step + 2, None)]), removed=F.isnull("value"))
         expected |= changed
         del expected[step + 2]
-    assert len(revisions.Revisions(spark, ITEMS, output.location(ITEMS)).folders) == 3
-    assert dict(rows_of(output.read(ITEMS))) == expected
-    with pytest.raises(ValueError, match="compact it"):
-        output.stream(ITEMS)
-
-    output.compact(ITEMS)
-    [folder] = revisions.Revisions(spark, ITEMS, output.location(ITEMS)).folders
-    assert rows_of(spark.read.parquet(folder)) == sorted(expected.items())
-
-
-def test_an_unfinished_revision_does_not_count(spark, output):
-    for value, expected in (("a", []), ("b", [(1, "a")])):
-        with crash_after_writes(1), pytest.raises(Crash):
-            output.replace(ITEMS, frame(spark, ITEMS, [(2, "lost")]))
-        assert rows_of(output.read(ITEMS)) == expected
-        output.replace(ITEMS, frame(spark, ITEMS, [(1, value)]))
-
-
-def test_a_location_is_either_plain_or_revised(spark, source, output):
-    deliver(source, ITEMS, [(1, "a")])
-    output.replace(ITEMS, source.read(ITEMS))
-    with pytest.raises(ValueError, match="plain table"):
-        source.upsert(ITEMS, source.read(ITEMS))
-    with pytest.raises(ValueError, match="holds revisions"):
-        output.append(ITEMS, source.read(ITEMS))
+    assert rows_of(output.read(ITEMS)) == sorted(expected.items())
+    output.fold(ITEMS)
+    assert rows_of(spark.read.parquet(output.location(ITEMS))) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("moves_before_crash", [1, 2, 4, 5])
+def test_a_fold_rewrites_only_changed_days_and_survives_a_crash(spark, output, moves_before_crash):
+    output.upsert(DATED, frame(spark, DATED, [(1, at()), (2, at(days=1)), (3, at(days=2))]))
+    untouched = [name for name in output.read(DATED).inputFiles() if "2025-03-12" in name]
+    output.upsert(DATED, frame(spark, DATED, [(4, at(1)), (2, at(days=1)), (5, None)]), removed=F.col("id") == 2)
+    move_to, moves = Folder.move_to, count()
+
+    def move_or_crash(folder, location):
+        if next(moves) >= moves_before_crash:
+            raise Crash
+        move_to(folder, location)
+
+    with patch.object(Folder, "move_to", move_or_crash), pytest.raises(Crash):
+        output.fold(DATED)
+    output.fold(DATED)
+    plain = spark.read.parquet(output.location(DATED))
+    assert rows_of(plain, "id") == [(1,), (3,), (4,), (5,)]
+    assert set(untouched) < set(plain.inputFiles())
+    assert day_folders(output, DATED) == ["2025-03-10", "2025-03-12", "__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_a_replaced_table_is_archived_and_an_unfinished_one_does_not_count(spark, output):
+    output.replace(ITEMS, frame(spark, ITEMS, [(1, "a")]))
+    with crash_after_writes(1), pytest.raises(Crash):
+        output.replace(ITEMS, frame(spark, ITEMS, [(2, "lost")]))
+    output.replace(ITEMS, output.read(ITEMS).withColumn("value", F.upper("value")))
+    assert rows_of(spark.read.parquet(output.location(ITEMS))) == [(1, "A")]
+    assert rows_of(spark.read.parquet(f"{output.location(ITEMS)}.archive/*")) == [(1, "a")]
 
 
 def test_taking_over_a_table_copies_it_once_and_fixes_the_id_floor(spark, source, output):
@@ -97,7 +107,7 @@ def test_a_period_skips_the_days_between_its_rows(spark, monkeypatch):
 def test_published_records_get_positions_of_their_own(spark, output):
     def publish(producer: Producer, origins: range) -> None:
         rows = [(topic, None, f"{producer.name} {n}", at(), str(n)) for n in origins for topic in ("a.b", "../é")]
-        topics.publish(output, producer, frame(spark, TO_PUBLISH, rows))
+        topics.publish(output, producer, frame(spark, TO_PUBLISH, rows), topics.next_batch(output, producer))
 
     publish(Producer.OUTBOX_RELAY, range(20))
     publish(Producer.OUTBOX_RELAY, range(10, 30))

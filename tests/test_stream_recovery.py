@@ -11,7 +11,7 @@ from tests.crashing import crash_after_writes
 from tests.odd_rows import ODD_ROWS
 from txnflow import Store
 from txnflow.registry import all_queries
-from txnflow.sources.catalog import ALERTS, CONVERSATIONS, MESSAGES, OUTBOX
+from txnflow.sources.catalog import ALERTS, CONVERSATIONS, MESSAGES, OUTBOX, PAYMENTS, TRANSFERS
 
 STREAMS = {
     name: query
@@ -23,9 +23,15 @@ STARTING_TABLES = {
     "alert_store_stream": [ALERTS],
     "chat_message_ingest_stream": [CONVERSATIONS, MESSAGES],
     "outbox_change_merge_stream": [OUTBOX],
+    "requests_to_account_spend_stream": [PAYMENTS, TRANSFERS],
 }
 # Jobs with many outputs are stopped in the middle of them, and all others after their first.
-WRITES_BEFORE_CRASH = {"requests_to_stored_alerts": 3, "chat_message_ingest_stream": 4, "fraud_alert_stream": 4}
+WRITES_BEFORE_CRASH = {
+    "requests_to_stored_alerts": 3,
+    "requests_to_account_spend_stream": 5,
+    "chat_message_ingest_stream": 4,
+    "fraud_alert_stream": 4,
+}
 
 
 @pytest.mark.parametrize("name", STREAMS)

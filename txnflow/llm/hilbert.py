@@ -12,14 +12,11 @@ from pyspark.sql.types import ArrayType, DataType
 
 from txnflow.llm.documents import spare_name
 from txnflow.llm.steps import stored
-from txnflow.operators.ordering import scan_earlier, with_sequence
+from txnflow.operators.ordering import rank_of, scan_earlier, with_sequence
 
 CURVE_BITS = 8
 MANIFEST = "_manifest"
 
-# The bits of ``monotonically_increasing_id`` that count rows within a task.
-_ROW_BITS = 33
-
 
 def hilbert_shards(
     rows: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str] = ("doc_id",), bits: int = CURVE_BITS
@@ -37,14 +34,7 @@ def hilbert_shards(
     located = rows.withColumn(point, F.array(*_cells(rows, dimensions, bits)))
     ordered = with_curve_index(located, point, len(dimensions), bits).drop(point).orderBy("curve_index", *ties)
     numbered = stored(ordered.withColumn(number, F.monotonically_increasing_id()))
-
-    task = F.shiftright(number, _ROW_BITS)
-    counts = dict(numbered.groupBy(task).count().collect())
-    before = [0]
-    for earlier in range(max(counts, default=0) + 1):
-        before.append(before[-1] + counts.get(earlier, 0))
-    total = max(before[-1], 1)
-    rank = F.expr(f"array({', '.join(f'{count}L' for count in before)})")[task] + F.col(number) % (1 << _ROW_BITS)
+    rank, total = rank_of(numbered, number)
     return (
         numbered.withColumn(number, rank)
         .withColumn("shard", F.expr(f"int({number} * {shards} div {total})"))

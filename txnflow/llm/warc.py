@@ -124,9 +124,9 @@ def _page_records(capture: dict, payload: bytes, original: dict) -> Iterator[byt
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr((kind, digest, *of.values())))}>"
 
     def record(kind: str, own_id: str, fields: dict[str, str], block: bytes) -> bytes:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date, **fields, "Content-Length": len(block)}
+        fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date, **fields}
         head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-        return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
+        return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
 
     main_id = record_id("response")
     host, target = re.match(r"(?:[^/]*//(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)", uri).groups("")

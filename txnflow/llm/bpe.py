@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from txnflow.llm.arrays import binary_array, flat_bytes, offsets_of, slices, text_slices
+from txnflow.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 from txnflow.llm.documents import spare_name
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 4 << 20
-SLICE_TOKENS = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Bytes that stand for themselves. The others take the characters from U+0100 on, in their order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -48,7 +48,12 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
 
     The default is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names. Texts are split by the
     library's byte-level pattern. Special tokens are never produced: their names in a text are ordinary text.
+
+    Tokens and their offsets take five times the room of their text. So this also lowers the size of the session's
+    Arrow batches to ``BATCH_BYTES``, unless one was chosen.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     tokenizer = Tokenizer(Tokenizer.from_file(path).model if path.endswith(".json") else _model_of_ranks(path))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
@@ -71,7 +76,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sizes = np.diff(flat_bytes(token_bytes.value)[1]).astype(np.int32)
         for texts in batches:
-            for part in text_slices(texts, SLICE_BYTES):
+            for part in text_slices(texts, 2 * BATCH_BYTES):
                 yield pa.StructArray.from_arrays(_encode(texts[part], tokenizer.value, sizes), names)
 
     found = spare_name(docs, "tokens")
@@ -88,14 +93,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     token_bytes = vocabulary.token_bytes
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(lists: pa.Array) -> pa.Array:
         unknown = len(token_bytes.value) - 1
-        for lists in batches:
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            for part in slices(offsets, SLICE_TOKENS):
-                ids = lists[part].flatten().fill_null(unknown).to_numpy()
-                data, bounds = flat_bytes(token_bytes.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-                yield binary_array(data, bounds[offsets[part.start : part.stop + 1] - offsets[part.start]])
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        data, bounds = flat_bytes(token_bytes.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        return binary_array(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
     with_bytes = rows.withColumn("decoded_bytes", decoded("token_ids"))
     return with_bytes.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))

@@ -1,7 +1,6 @@
 """Each operator applied to a whole table in a folder, with compact results that are easy to compare and audit."""
 
 import hashlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,6 +132,5 @@ def _text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def _id_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+def _id_digests(lists: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())

@@ -73,8 +73,8 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         raise ValueError("a passage has at least one byte")
     texts = distinct_texts(docs.where(F.octet_length("text") >= length))
     segments = _spread_crowded(stored(_shared_segments(texts, length)), length)
-    earliest = segments.groupBy("anchor", "content").agg(F.min("first_id").alias("earliest"))
-    verdicts = (
+    earliest = stored(segments.groupBy("anchor", "content").agg(F.min("first_id").alias("earliest")))
+    verdicts = stored(
         earliest.withColumn("content_key", F.xxhash64("content"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")

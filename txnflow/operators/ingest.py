@@ -13,7 +13,7 @@ from txnflow.functions.text import is_blank
 from txnflow.operators.money_events import payment_events, transfer_events
 from txnflow.operators.skew import first_per_key, union_all
 from txnflow.sources.catalog import PAYMENTS, PAYMENTS_TOPIC, TRANSFERS, TRANSFERS_TOPIC
-from txnflow.sources.table import Table
+from txnflow.sources.table import LEDGER, Table
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class EventKind:
         """
         columns = self.table.schema.replace(" payload string,", "")
         schema = f"{columns}, weight int, request_id bigint, changed_at timestamp"
-        return Table(f"{self.table.name}_ledger", schema, key=("request_id", "weight"), dated_by="changed_at")
+        return Table(self.table.name, schema, key=("request_id", "weight"), dated_by="changed_at", suffix=LEDGER)
 
 
 PAYMENT = EventKind(

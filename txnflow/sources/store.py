@@ -20,7 +20,7 @@ from txnflow.sources.files import Folder
 from txnflow.sources.literals import literal_rows
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import scratch_folder
-from txnflow.sources.table import Table
+from txnflow.sources.table import LEDGER, Table
 
 BATCH_BYTES = 256 << 30
 PENDING = ".pending"
@@ -49,7 +49,7 @@ class Store:
 
     def location(self, table: Table) -> str:
         """Where ``table`` lies, or will."""
-        return self.locations.get(table.name, f"{self.root}/{table.name}.parquet").rstrip("/")
+        return self.locations.get(table.name, f"{self.root}/{table.name}.parquet").rstrip("/") + table.suffix
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` exists here, if only empty."""
@@ -92,6 +92,8 @@ class Store:
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a table that only grows, as a stream that picks up new files."""
+        if Folder(self.spark, self.location(table) + LEDGER).exists() or self._pending(table).exists():
+            raise ValueError(f"the rows of {table.name} change, so only a ledger of them can be followed")
         return parquet.follow(self.spark, table, self.location(table), self.batch_bytes).select(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:

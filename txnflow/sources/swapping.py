@@ -22,10 +22,13 @@ ARCHIVE = ".archive"
 def write_new(rows: DataFrame, table: Table, location: str, days: Sequence[str] = ()) -> None:
     """Write a folder that appears whole or not at all. It has the folders ``days`` even if they get no rows."""
     draft = TemporaryFolder(rows.sparkSession, location.rpartition("/")[0] or ".", hidden=True)
-    for day in days:
-        draft.child(day).create()
-    parquet.add_files(rows, table, draft.location)
-    draft.move_to(location)
+    try:
+        for day in days:
+            draft.child(day).create()
+        parquet.add_files(rows, table, draft.location)
+        draft.move_to(location)
+    finally:
+        draft.remove()
 
 
 def swap_in(spark: SparkSession, location: str) -> None:

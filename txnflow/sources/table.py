@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 DAY_FOLDER = "day"
+LEDGER = ".ledger"
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class Table:
         dated_by: A time column that never changes for a key. The table is written to one folder per
             UTC day of it, with undated rows in a folder of their own.
         folders: Text columns, not part of ``schema``, that name folders above the day.
+        suffix: For a companion of the table ``name``, what it adds to that table's location.
     """
 
     name: str
@@ -27,6 +29,7 @@ class Table:
     key: tuple[str, ...]
     dated_by: str | None = None
     folders: tuple[str, ...] = ()
+    suffix: str = ""
 
     @cached_property
     def struct(self) -> StructType:

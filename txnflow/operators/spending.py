@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_exact, is_finite, money, risk_level
 from txnflow.functions.times import floor_time, micros, shifted, utc_day
 from txnflow.operators.money_events import signed_cents, weight
+from txnflow.operators.ordering import scan_earlier
 from txnflow.operators.skew import join_lookup
 
 SPAN = timedelta(minutes=5)
 SLIDE = timedelta(minutes=1)
-SPANS_PER_SLICE = 8
+# One task scans at most 2 ** 22 microseconds of an account, which is about four seconds.
+INSTANT_BITS = 22
 
 
 def is_spend() -> Column:
@@ -44,25 +46,20 @@ def account_velocity(events: DataFrame, span: timedelta = SPAN, threshold: float
 
 
 def _trailing_totals(instants: DataFrame, span: int) -> DataFrame:
-    """Each account's time is cut into slices, and a slice's last span is lent to the next as a run-up.
+    """Every instant enters its account's running sum, and leaves it again just over one span later.
 
-    A total is the difference of two running sums. A sliding frame would add up the whole span again for
-    every row, which is quadratic for a busy account.
+    A sliding frame would add up the whole span again for every row, which is quadratic for a busy account. The
+    running sum is scanned in short blocks of time, so that even one burst is shared by many tasks.
     """
-    instant, width = F.col("instant"), span * SPANS_PER_SLICE + 1
-    own_slice, last_reached = (time - F.pmod(time, width) for time in (instant, instant + span))
-    in_slice = Window.partitionBy("account", "slice").orderBy("instant")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    too_old = in_slice.rangeBetween(Window.unboundedPreceding, -span - 1)
-    trailing = {
-        f"window_{name}": F.sum(name).over(so_far) - F.zeroifnull(F.sum(name).over(too_old))
-        for name in ("total", "events")
-    }
+    entering, leaving = "instant, 1, total, events", f"instant + {span + 1}, 0, -total, -events"
+    steps = instants.selectExpr("account", f"stack(2, {entering}, {leaving}) AS (instant, enters, total, events)")
+    steps = steps.withColumn("tick", F.expr("2 * instant + enters"))
+    sums = {"total_before": F.col("total"), "events_before": F.col("events")}
     return (
-        instants.withColumn("slice", F.explode(F.sequence(own_slice, last_reached, F.lit(width))))
-        .withColumns(trailing)
-        .where(F.col("slice") == own_slice)
-        .select("account", "instant", *trailing)
+        scan_earlier(steps, ["account"], "tick", block=F.shiftright("instant", INSTANT_BITS), sums=sums)
+        .where("enters = 1")
+        .withColumns({f"window_{name}": F.expr(f"{name}_before + {name}") for name in ("total", "events")})
+        .select("account", "instant", "window_total", "window_events")
     )
 
 

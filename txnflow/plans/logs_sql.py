@@ -68,7 +68,7 @@ PROXY_SERVICE_HEALTH = health_of(f"""(
 )""")
 
 
-def _container_entries(lines: str) -> str:
+def container_entries(lines: str) -> str:
     return rf"""
 WITH documents AS (
     SELECT DISTINCT *, {json_object("line")} AS doc FROM {lines} WHERE starts_with(file_path, 'containers/')
@@ -84,7 +84,7 @@ FROM entries
 """
 
 
-CONTAINER_LOG_SHIPPING_STREAM = _container_entries("log_lines")
+CONTAINER_LOG_SHIPPING_STREAM = container_entries("log_lines")
 
 ERROR_PHRASE_SEARCH = rf"""
 SELECT phrase, row_number() OVER (PARTITION BY phrase ORDER BY ts DESC, file_path, line_no)::INT AS position,
@@ -103,7 +103,7 @@ WITH lines AS (
            (-coalesce(try_cast(regexp_extract(file_path, '\.(\d+)$', 1) AS INT), 0), line_no) AS place,
            regexp_matches(message, '^([ \t]|$|Caused by:|[\w.$]*(Exception|Error)(:|$))')
                AND NOT regexp_matches(message, '^ +(INFO|WARN) ') AS in_trace
-    FROM ({_container_entries("(FROM log_lines UNION ALL FROM service_log_lines)")}) WHERE parsed
+    FROM ({container_entries("(FROM log_lines UNION ALL FROM service_log_lines)")}) WHERE parsed
 ), numbered AS (
     SELECT *, count(*) FILTER (NOT in_trace) OVER (PARTITION BY log_path ORDER BY place) AS entry FROM lines
 ), entries AS (

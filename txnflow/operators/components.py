@@ -17,8 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     2020). No adjacency list is built, so a hub is split over tasks like any hot key. Nodes are not null.
     """
     links, count = _stored_links(links)
+    if not count:
+        return links.selectExpr("a AS node", "b AS component", "0L AS component_size")
     passes = []
-    while count or not passes:
+    while count:
         tasks = 1 + count // LINKS_PER_TASK
         leaders = materialized(_nearby_leaders(links).coalesce(tasks))
         passes.append((leaders, tasks))

@@ -19,7 +19,7 @@ from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.runner import run_stream
 
-PATTERN = "containers/*/*.log*"
+PATTERN = "containers/*/*.{log,log.*[0-9]}"
 
 FOLLOWED_LINES = Table(
     "followed_logs",

@@ -64,8 +64,8 @@ def test_token_round_trip(spark, tmp_path):
     documents(spark, [(1, "Hello world"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     ids = b"".join(number.to_bytes(4, "little") for number in (15496, 995))
     assert rows_of(queries.token_round_trip(spark, str(tmp_path))) == [
-        (1, 2, sha256(ids), sha256(b"Hello world")),
-        (2, 0, sha256(b""), sha256(b"")),
+        (1, 2, sha256(ids), sha256(b"Hello world"), 11),
+        (2, 0, sha256(b""), sha256(b""), 0),
     ]
 
 

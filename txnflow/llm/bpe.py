@@ -7,7 +7,7 @@ as bytes before they are read as UTF-8.
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -24,6 +24,7 @@ from txnflow.llm.documents import spare_name
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+IDS_AND_OFFSETS = ("token_ids", "token_starts", "token_ends")
 
 # Bytes that stand for themselves. The others take the characters from U+0100 on, in their order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -33,6 +34,7 @@ _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.
 # First bytes of UTF-8 characters that can be white space.
 _MAY_OPEN_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 256
+_OUTPUT_TYPES = dict.fromkeys(IDS_AND_OFFSETS, "array<int>") | {"packed_ids": "binary", "decoded_bytes": "binary"}
 
 
 @dataclass(frozen=True)
@@ -63,21 +65,24 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     return Vocabulary(*map(spark.sparkContext.broadcast, (tokenizer, pa.array(token_bytes))))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, and the characters [start, end) of each token as ``token_starts`` and ``token_ends``.
+def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = IDS_AND_OFFSETS) -> DataFrame:
+    """Encode ``text`` and add the chosen ``outputs``, all in one pass:
 
-    Tokens that split a character between them each cover all of it. A null or empty text has no tokens, a long
-    one is encoded whole, and bytes that are not UTF-8 are read as U+FFFD.
+    * ``token_ids``, or ``packed_ids``, the same as little-endian 32-bit integers, as training files hold them;
+    * ``token_starts`` and ``token_ends``, each token's characters. Tokens that split one each cover all of it;
+    * ``decoded_bytes``, what the ids decode to, for checking that nothing is lost.
+
+    A null or empty text has no tokens, a long one is encoded whole, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    tokenizer, token_bytes = vocabulary.tokenizer, vocabulary.token_bytes
-    names = ["token_ids", "token_starts", "token_ends"]
+    tokenizer, token_bytes, names = vocabulary.tokenizer, vocabulary.token_bytes, list(outputs)
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
+    @F.arrow_udf(", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in names))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sizes = np.diff(flat_bytes(token_bytes.value)[1]).astype(np.int32)
         for texts in batches:
             for part in text_slices(texts, 2 * BATCH_BYTES):
-                yield pa.StructArray.from_arrays(_encode(texts[part], tokenizer.value, sizes), names)
+                columns = _encode(texts[part], tokenizer.value, token_bytes.value, names)
+                yield pa.StructArray.from_arrays([columns[name] for name in names], names)
+        pa.default_memory_pool().release_unused()
 
     found = spare_name(docs, "tokens")
     tokens = docs.withColumn(found, encoded(F.make_valid_utf8("text")))
@@ -91,14 +96,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     U+FFFD in the text, and so does a null or unknown id. A null list decodes like an empty one.
     """
     token_bytes = vocabulary.token_bytes
-
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        unknown = len(token_bytes.value) - 1
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, bounds = flat_bytes(token_bytes.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return binary_array(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-
+    decoded = F.arrow_udf(lambda lists: _decode(lists, token_bytes.value), "binary")
     with_bytes = rows.withColumn("decoded_bytes", decoded("token_ids"))
     return with_bytes.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
@@ -112,9 +110,9 @@ def _model_of_ranks(path: str) -> models.BPE:
     return models.BPE(ranks, [pair for pair in splits if pair[0] in ranks and pair[1] in ranks], ignore_merges=True)
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> list[pa.Array]:
+def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, outputs: list[str]) -> dict[str, pa.Array]:
     """Each distinct word is encoded once. The pattern always splits before a space that precedes a non-space."""
-    data, offsets = flat_bytes(texts)
+    (data, offsets), sizes = flat_bytes(texts), np.diff(flat_bytes(token_bytes)[1]).astype(np.int32)
     opens_word = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     opens_word[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = opens_word[offsets] = True
@@ -123,11 +121,24 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> list[pa
 
     edges = offsets_of(sizes[ids])
     bounds = np.searchsorted(edges, offsets)
-    opened = np.zeros(len(data) + 1, np.int32)
-    np.cumsum(data & 0xC0 != 0x80, out=opened[1:])
-    before_text = np.repeat(opened[offsets[:-1]], np.diff(bounds))
-    starts, ends = opened[1:][edges[:-1]] - 1 - before_text, opened[edges[1:]] - before_text
-    return [pa.ListArray.from_arrays(bounds, values) for values in (ids, starts, ends)]
+    columns = {"token_ids": pa.ListArray.from_arrays(bounds, ids)}
+    columns["packed_ids"] = binary_array(ids.astype("<i4", copy=False), 4 * bounds)
+    if "decoded_bytes" in outputs:
+        columns["decoded_bytes"] = _decode(columns["token_ids"], token_bytes)
+    if "token_starts" in outputs or "token_ends" in outputs:
+        characters = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(data & 0xC0 != 0x80, out=characters[1:])
+        before_text = np.repeat(characters[offsets[:-1]], np.diff(bounds))
+        columns["token_starts"] = pa.ListArray.from_arrays(bounds, characters[1:][edges[:-1]] - 1 - before_text)
+        columns["token_ends"] = pa.ListArray.from_arrays(bounds, characters[edges[1:]] - before_text)
+    return columns
+
+
+def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    unknown = len(token_bytes) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    data, bounds = flat_bytes(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return binary_array(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
 def _word_ids(words: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.Array:

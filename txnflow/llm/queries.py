@@ -1,8 +1,5 @@
 """Each operator applied to a whole table in a folder, with compact results that are easy to compare and audit."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,14 +84,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number and digest of its tokens, and the digest of what they decode to."""
-    vocabulary = bpe.load_vocabulary(spark)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    """Per document, the number and digest of its tokens, the digest of what they decode to, and how far they reach."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.load_vocabulary(spark)
+    return bpe.encode(docs, vocabulary, ["packed_ids", "token_ends", "decoded_bytes"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.size("token_ends").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("covered_chars"),
     )
 
 
@@ -130,7 +127,3 @@ def _archive_report(pages: DataFrame) -> DataFrame:
 
 def _text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())

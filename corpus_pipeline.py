@@ -49,13 +49,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and whether decoding them gives the text back."""
-    vocabulary = bpe.load_vocabulary(spark)
-    digest = spare_name(docs, "digest")
-    encoded = bpe.encode(docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256)), vocabulary)
-    decoded = bpe.decode(encoded, vocabulary)
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.sha2("decoded_bytes", 256) == F.col(digest)}
-    working = (digest, "text", "token_starts", "token_ends", "decoded_bytes", "decoded_text")
-    return decoded.withColumns(checks).drop(*working)
+    encoded = bpe.encode(docs, bpe.load_vocabulary(spark), ["token_ids", "decoded_bytes"])
+    lossless = F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}
+    return encoded.withColumns(checks).drop("text", "decoded_bytes")
 
 
 STAGES = [

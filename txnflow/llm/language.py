@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.documents import spare_name
-from txnflow.operators.skew import first_per_key
+from txnflow.operators.skew import first_per_key, join_lookup
 from txnflow.sources.literals import literal_rows
 
 UNDETERMINED = "und"
@@ -73,7 +73,11 @@ def train_language_model(
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    drawn = first_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
+    draws = usable.select("lang", "draw").distinct()
+    # Hashes are uniform, so a draw tells its rank closely enough to sort only the few that can be among the least.
+    likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    counted = join_lookup(draws, draws.groupBy("lang").count(), ["lang"])
+    drawn = first_per_key(counted.where(likely_rank <= 2 * per_language + 50), ["lang"], ["draw"], per_language)
     drawn = drawn.orderBy("position", "draw", "lang").limit(max_examples).select("lang", "draw").collect()
 
     family_of = {language: members for members in families.values() for language in members}

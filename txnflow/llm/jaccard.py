@@ -2,8 +2,8 @@
 
 The method is the grouped prefix join (Bouros, Ge and Mamoulis, 2012). With shingles ordered from rare to
 common, two similar sets must share one of their first few, the prefix. Texts with the same prefix and size
-form a group, pairs of groups are filtered by size and position, and only then are members verified.
-Shingles are compared by their 64-bit hashes.
+form a group, pairs of groups are filtered by size and position, and only then are they expanded. Members whose
+parity bitmaps are close enough (Sandes, Teodoro and Melo, 2020) are verified on the 64-bit hashes of their shingles.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ from txnflow.operators.skew import join_lookup
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 WORDS_PER_BYTE = 1 / 6
+# A set's bitmap has 512 bits, each the parity of its shingles with one remainder.
+_BITMAP = [f"bits{number}" for number in range(8)]
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -86,16 +88,21 @@ def _text_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     linkable = sets.where("shingles IS NOT NULL")
     prefixes = stored(_prefixes(linkable, percent))
     groups = stored(prefixes.groupBy("size", "prefix").agg(F.min("node").alias("group")))
-    members = stored(join_lookup(prefixes, groups, ["size", "prefix"]).select("group", "node"))
+    members = stored(join_lookup(prefixes, groups, ["size", "prefix"]).select("group", "node", "sketch"))
 
     def may_link(one: Column, other: Column) -> Column:
         return _similar(F.least(one["rest"], other["rest"]), one["size"] + other["size"], percent)
 
+    def may_match(one: Column, other: Column) -> Column:
+        different = sum((F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in _BITMAP), one["own"] + other["own"])
+        sizes = one["size"] + other["size"]
+        return _similar(F.shiftright(sizes - different, 1), sizes, percent)
+
     def verify(pairs: DataFrame) -> DataFrame:
         similar = _similar(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"), percent)
         return with_both_ends(pairs, linkable.select("node", "shingles")).where(similar)
 
-    linked = linked_components(stored(_postings(groups, percent)), members, may_link, verify)
+    linked = linked_components(stored(_postings(groups, percent)), members, may_link, verify, may_match)
     texts = sets.drop("shingles").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least_ids = texts.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return join_lookup(texts, least_ids, ["component"]).select("digest", "size", "component_id")
@@ -124,28 +131,38 @@ def _sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``prefix`` in order of document frequency, without the shingles that only this set has."""
+    """Each set's ``prefix`` in order of document frequency and its bitmap, without its ``own`` shingles."""
     tokens = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = tokens.groupBy("shingle").count().where("count > 1")
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
+    word, bit = F.pmod(F.shiftright("shingle", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = (F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
     return (
         join_lookup(tokens, frequencies, ["shingle"])
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"), *bitmap)
         .withColumn("length", (F.size("shared") - least_overlap + 1).cast("int"))
         .where("length > 0")
-        .select("node", "size", F.slice("shared", 1, F.col("length")).alias("prefix"))
+        .withColumn("sketch", F.struct("size", F.expr("size - size(shared) AS own"), *_BITMAP))
+        .selectExpr("node", "size", "slice(shared, 1, length) AS prefix", "sketch")
     )
 
 
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
-    """A row per group and prefix shingle. ``rest`` bounds the overlap of two sets that first agree there."""
+    """A row per group and prefix shingle. ``rest`` bounds the overlap of two sets that first agree there.
+
+    Near copies share long runs of their prefixes. Of shingles that the same groups hold, the first says it all.
+    """
     rest = F.expr(f"(size * {percent} + 99) div 100 + length - 1 - pos")
     tokens = groups.select("group", "size", F.size("prefix").alias("length"), "prefix")
     tokens = tokens.select("group", "size", "length", F.posexplode("prefix").alias("pos", "bucket"))
-    smallest = tokens.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    return (
-        join_lookup(tokens.withColumn("rest", rest), smallest, ["bucket"])
-        .where(_similar(F.col("rest"), F.col("size") + F.col("smallest"), percent))
-        .select("bucket", "group", F.struct(F.expr("size - rest AS rarer"), "size", "rest").alias("traits"))
+    tokens = tokens.select("bucket", "group", "size", rest.alias("rest"))
+    holders = F.struct(F.count("*"), F.min("group"), F.bit_xor(F.xxhash64("group"))).alias("holders")
+    buckets = (
+        tokens.groupBy("bucket")
+        .agg(holders, F.min("size").alias("smallest"), F.max("rest").alias("earliness"))
+        .groupBy("holders", "smallest")
+        .agg(F.max_by("bucket", "earliness").alias("bucket"))
     )
+    useful = join_lookup(tokens, buckets, ["bucket"]).where(_similar(F.col("rest"), F.expr("size + smallest"), percent))
+    return useful.select("bucket", "group", F.struct(F.expr("size - rest AS rarer"), "size", "rest").alias("traits"))

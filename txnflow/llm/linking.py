@@ -26,7 +26,9 @@ PAIRS_PER_ROW = 256
 ROWS_PER_TASK = 100_000
 
 
-def linked_components(postings: DataFrame, members: DataFrame, may_link: Filter, verify: Verifier) -> DataFrame:
+def linked_components(
+    postings: DataFrame, members: DataFrame, may_link: Filter, verify: Verifier, may_match: Filter | None = None
+) -> DataFrame:
     """Each ``node`` of ``members`` with its ``component``, the least node that links connect it with.
 
     Two nodes are linked if their groups share a bucket, pass ``may_link`` there, and the nodes pass ``verify``.
@@ -36,10 +38,13 @@ def linked_components(postings: DataFrame, members: DataFrame, may_link: Filter,
         members: Stored rows (group, node), one per node. A group is named after one of its nodes.
         may_link: A symmetric condition on the traits of two postings, which a posting meets with itself.
         verify: Keeps those of the given pairs of nodes (a, b) that are similar.
+        may_match: A cheap condition that similar nodes meet, on a further column ``sketch`` of ``members``. It is
+            tested while groups are expanded, so the pairs that fail it are never formed.
     """
     tasks = 1 + postings.count() // ROWS_PER_TASK
     within_groups = members.where("node != group").selectExpr("group AS a", "node AS b")
-    pairs = _pivot_pairs(postings, postings, F.col("traits"), may_link).union(within_groups)
+    heads = postings.withColumn("node", F.col("group"))
+    pairs = _pivot_pairs(heads, heads, F.col("traits"), may_link).union(within_groups)
     labelled = _merged(members.withColumn("component", F.col("node")), verify(pairs), tasks)
     pairs_before = math.inf
     for draw in count():
@@ -48,10 +53,11 @@ def linked_components(postings: DataFrame, members: DataFrame, may_link: Filter,
         if not rows:
             break
         if pairs_left <= PAIRS_PER_ROW * rows or pairs_left > pairs_before / 2:
-            labelled = _merged(labelled, verify(_remaining_pairs(unsettled, labelled, may_link)), tasks)
+            pairs = _member_pairs(_group_pairs(unsettled, may_link), labelled, may_match)
+            labelled = _merged(labelled, verify(pairs), tasks)
             break
         outsiders = unsettled.where("component != largest")
-        pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("group", F.lit(draw)), may_link)
+        pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("node", F.lit(draw)), may_link)
         labelled, pairs_before = _merged(labelled, verify(pairs), tasks), pairs_left
     return labelled.select("node", "component")
 
@@ -64,11 +70,11 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(postings: DataFrame, eligible: DataFrame, rank: Column, may_link: Filter) -> DataFrame:
-    pivots = eligible.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "group", "traits")).alias("pivot"))
+    pivots = eligible.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "traits")).alias("pivot"))
     return (
         join_lookup(postings, pivots, ["bucket"])
-        .where((F.col("group") != F.col("pivot.group")) & may_link(F.col("traits"), F.col("pivot.traits")))
-        .selectExpr("pivot.group AS a", "group AS b")
+        .where((F.col("node") != F.col("pivot.node")) & may_link(F.col("traits"), F.col("pivot.traits")))
+        .selectExpr("pivot.node AS a", "node AS b")
         .distinct()
     )
 
@@ -79,12 +85,12 @@ def _merged(labelled: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     joined = connected_components(between.where("of_a != of_b").selectExpr("of_a AS a", "of_b AS b"))
     renames = joined.selectExpr("node AS component", "component AS joined")
     renamed = join_lookup(labelled, renames, ["component"], "left")
-    return stored(renamed.selectExpr("group", "node", "coalesce(joined, component) AS component").coalesce(tasks))
+    return stored(renamed.withColumn("component", F.coalesce("joined", "component")).drop("joined").coalesce(tasks))
 
 
 def _unsettled(postings: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The postings, per component of their group, in buckets that still hold several components."""
-    sides = join_lookup(postings, labelled.select("group", "component").distinct(), ["group"])
+    """The postings, with a node for each component of their group, in buckets that still hold several components."""
+    sides = join_lookup(postings, labelled.groupBy("group", "component").agg(F.min("node").alias("node")), ["group"])
     buckets = (
         sides.groupBy("bucket", "component")
         .count()
@@ -99,8 +105,8 @@ def _unsettled(postings: DataFrame, labelled: DataFrame) -> DataFrame:
     return join_lookup(sides, buckets, ["bucket"])
 
 
-def _remaining_pairs(unsettled: DataFrame, labelled: DataFrame, may_link: Filter) -> DataFrame:
-    """All pairs of nodes in different components whose groups pass ``may_link`` in some bucket."""
+def _group_pairs(unsettled: DataFrame, may_link: Filter) -> DataFrame:
+    """The parts of groups, in different components, that pass ``may_link`` in some bucket."""
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_ROWS) - 1))
@@ -109,7 +115,7 @@ def _remaining_pairs(unsettled: DataFrame, labelled: DataFrame, may_link: Filter
 
     outsiders = tiled(unsettled.where("component != largest"), "outsiders", "total").alias("x")
     everyone = tiled(unsettled, "total", "outsiders").alias("y")
-    pairs = (
+    return (
         outsiders.join(everyone, ["bucket", "outsiders_tile", "total_tile"])
         .where("y.component = y.largest OR x.component < y.component")
         .where(may_link(F.col("x.traits"), F.col("y.traits")))
@@ -117,7 +123,12 @@ def _remaining_pairs(unsettled: DataFrame, labelled: DataFrame, may_link: Filter
         .toDF("a_group", "a_component", "b_group", "b_component")
         .distinct()
     )
+
+
+def _member_pairs(pairs: DataFrame, labelled: DataFrame, may_match: Filter | None) -> DataFrame:
     for end in ("a", "b"):
-        keys = [f"{end}_group", f"{end}_component"]
-        pairs = join_lookup(pairs, labelled.select("group", "component", "node").toDF(*keys, end), keys)
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        members = labelled.toDF(*(f"{end}_{column}" for column in labelled.columns))
+        pairs = join_lookup(pairs, members, [f"{end}_group", f"{end}_component"])
+    if may_match:
+        pairs = pairs.where(may_match(F.col("a_sketch"), F.col("b_sketch")))
+    return pairs.selectExpr("least(a_node, b_node) AS a", "greatest(a_node, b_node) AS b").distinct()

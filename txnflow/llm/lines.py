@@ -1,10 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly. All of it runs in the JVM.
 
-Lines are normalised to their words, and fingerprinted by SimHash (Charikar, 2002). The fingerprint is cut into
-blocks, so by the pigeonhole principle two lines that differ in fewer bits than there are blocks agree on one.
-Lines that agree on a block are verified by edit distance, and linked lines form connected groups.
+Lines are normalised to their words, and fingerprinted by a 64-bit SimHash (Charikar, 2002). The fingerprint is cut
+into blocks. By the pigeonhole principle, two lines that differ in n bits agree on all but n blocks, so they meet in
+a join on every such choice of blocks (Manku, Jain and Das Sarma, 2007). Lines that meet are verified by edit
+distance, and linked lines form connected groups.
 """
 
+from itertools import combinations, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,78 +16,95 @@ from txnflow.llm.linking import linked_components, with_both_ends
 from txnflow.llm.steps import keeps_only_result, stored
 from txnflow.operators.skew import join_lookup
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters and digits, with the marks that follow them.
+WORD = r"\p{LD}++(?:\p{M}++\p{LD}*+)*+"
 SIMILARITY_PERCENT = 80
 BLOCKS = 4
-BLOCK_BITS = 32
-# Unrelated lines that agree on a block by chance differ in about half of their other bits.
-MAX_DIFFERING_SHARE = 0.25
+DIFFERING_BLOCKS = 2
+# Unrelated lines that agree on some blocks by chance differ in about half of their other bits.
+MAX_DIFFERING_BITS = 12
 
 # Four bits are counted by each sum, in 16-bit lanes. A line with more distinct words than a lane can count gets
 # one fingerprint per that many.
 _LANES = 0x0001_0001_0001_0001
-_LANE_WORDS = 0x7FFF
+_LANE_WORDS = 0x3FFF
 _PIECE_WORDS = 512
+_FORM = ("exact", "n_words", "simhash")
 _OCCURRENCE = ("doc_id", "variant", "line_no")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, percent: int = SIMILARITY_PERCENT, blocks: int = BLOCKS, removed: str = "removed_lines"
+    docs: DataFrame,
+    percent: int = SIMILARITY_PERCENT,
+    blocks: int = BLOCKS,
+    differing_blocks: int = DIFFERING_BLOCKS,
+    removed: str = "removed_lines",
 ) -> DataFrame:
     """Keep in ``text`` only the first line of each group, and list the others, from 0, in a ``removed`` column.
 
-    A line's words are its runs of letters and digits, in lower case. Two lines link if their fingerprints agree
-    on one of ``blocks`` blocks and on three quarters of all bits, and the edit distance of their words leaves
-    ``percent`` of the longer line intact. More blocks find more links. The first line is that of the least
-    ``doc_id``, then the earliest in its text. Lines of any length take part in full.
+    A line's words are its runs of letters and digits, in lower case. Two lines link if their fingerprints differ in
+    at most ``differing_blocks`` of ``blocks`` and in at most 12 bits, and the edit distance of their words leaves
+    ``percent`` of the longer line intact. The first line is that of the least ``doc_id``, then the earliest in its
+    text. Lines of any length take part in full. The agreeing blocks should have more values than there are lines:
+    by default they have 32 bits, with five blocks 38, and with six 42.
 
     Lines without words always stay, and null and empty texts stay as they are. A row without ``doc_id`` takes no
     part. Rows with the same id and text are one document; with different texts, their hashes break the tie.
     """
     keys = {"doc_id": F.col("doc_id"), "variant": F.hash("text")}
-    joined, found = attach(docs, _repeats(docs, percent, blocks), keys)
-    numbers, lines = F.col(found)["line_nos"], F.split("text", "\n")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    kept = F.transform(F.array(lines), lambda once: F.transform(kept_numbers, lambda number: once[number]))[0]
+    # Hashing the small side spares the texts a sort.
+    joined, found = attach(docs, _repeats(docs, percent, _masks(blocks, differing_blocks)).hint("shuffle_hash"), keys)
+    numbers = F.col(found)["line_nos"]
+    kept = _lines_at(F.array_except(F.sequence(F.lit(0), line_count() - 1), numbers))
     text = F.when(numbers.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumns({"text": text, removed: F.coalesce(numbers, F.array())}).drop(found)
 
 
-def line_fingerprints(docs: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """Every line with words: where it lies, ``n_words``, the hash ``exact`` of its words and ``simhash`` blocks."""
+def line_count() -> Column:
+    """The number of lines in ``text``; null for null."""
+    return F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+
+
+def line_fingerprints(docs: DataFrame) -> DataFrame:
+    """Every line with words: where it lies, ``n_words``, the hash ``exact`` of its words, and its ``simhash``."""
     words = (
-        _lines(docs)
+        _texts(docs)
+        .select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
         .select(*_OCCURRENCE, F.size("words").alias("n_words"), F.xxhash64("words").alias("exact"), "words")
         .select(*_OCCURRENCE, "n_words", "exact", F.posexplode(F.array_distinct("words")).alias("place", "word"))
     )
-    hashes = range(-(-blocks * BLOCK_BITS // 64))
-    votes = (
-        words.selectExpr("*", *(f"xxhash64({seed}, word) AS hash{seed}" for seed in hashes))
+    # With the bias added, a lane overflows into its fifteenth bit if over half of the words voted for it.
+    bias = F.expr(f"({_LANE_WORDS} - count(*) div 2) * {_LANES} AS bias")
+    votes = (F.expr(f"sum(shiftright(hash, {bit}) & {_LANES}) AS votes{bit}") for bit in range(16))
+    majorities = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, 14) & {_LANES}, {bit})" for bit in range(16))
+    return (
+        words.withColumn("hash", F.xxhash64("word"))
         .groupBy(*_OCCURRENCE, "n_words", "exact", F.expr(f"place div {_LANE_WORDS}"))
-        .agg(
-            F.expr("count(*) div 2 AS half"),
-            *(
-                F.expr(f"sum(shiftright(hash{lane // 16}, {lane % 16}) & {_LANES}) AS votes{lane}")
-                for lane in range(blocks * BLOCK_BITS // 4)
-            ),
-        )
+        .agg(bias, *votes)
+        .select(*_OCCURRENCE, "n_words", "exact", F.expr(majorities).alias("simhash"))
     )
-    return votes.select(*_OCCURRENCE, "n_words", "exact", F.array(*map(_block, range(blocks))).alias("simhash"))
 
 
-def _block(number: int) -> Column:
-    """The majority of 32 lanes. Adding ``0x7FFF - half`` to a lane sets its top bit if it counted over half."""
-    sums = range(number * BLOCK_BITS // 4, (number + 1) * BLOCK_BITS // 4)
-    lanes = 0x0001_0001
-    halves = [f"shiftright(votes{lane}, {shift}) & {0xFFFF_FFFF}" for lane in sums for shift in (0, 32)]
-    tops = [f"(({half}) + ({_LANE_WORDS} - half) * {lanes}) & {lanes << 15}" for half in halves]
-    return F.expr(" | ".join(f"shiftright({top}, {place})" for place, top in enumerate(tops)))
+def _masks(blocks: int, differing: int) -> list[int]:
+    """For each choice of agreeing blocks, their bits as a signed 64-bit number."""
+    if not 0 <= differing < blocks <= 64:
+        raise ValueError("a fingerprint has 1 to 64 blocks, and at least one must agree")
+    each = [(1 << end) - (1 << start) for start, end in pairwise(64 * n // blocks for n in range(blocks + 1))]
+    return [(sum(chosen) + (1 << 63)) % (1 << 64) - (1 << 63) for chosen in combinations(each, blocks - differing)]
+
+
+def _buckets(masks: list[int]) -> Column:
+    return F.explode(F.array(*(F.col("simhash").bitwiseAND(mask) for mask in masks))).alias("bucket")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("variant"), "text")
-    return texts.select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("variant"), "text")
+
+
+def _lines_at(numbers: Column) -> Column:
+    """The lines of ``text`` with these ``numbers``. The text is split once, however many they are."""
+    return F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(numbers, lambda at: lines[at]))[0]
 
 
 def _words(line: Column) -> Column:
@@ -92,50 +112,46 @@ def _words(line: Column) -> Column:
 
 
 @keeps_only_result
-def _repeats(docs: DataFrame, percent: int, blocks: int) -> DataFrame:
+def _repeats(docs: DataFrame, percent: int, masks: list[int]) -> DataFrame:
     """The ``line_nos`` to remove from each document that has any."""
-    if blocks < 1 or not 0 < percent <= 100:
-        raise ValueError("fingerprints take at least one block, and the similarity is above 0 and at most 100 percent")
-    lines = stored(line_fingerprints(docs, blocks))
-    form = ["exact", "n_words", "simhash"]
-    forms = lines.groupBy(*form).agg(F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies"))
-    forms = stored(forms.sortWithinPartitions(*form).withColumn("node", F.monotonically_increasing_id()))
-
-    repeated = (
-        forms.join(_fuzzy_groups(docs, forms, percent, blocks), "node", "left")
-        .where("copies > 1 OR first != kept")
-        .select(*form, F.coalesce("kept", "first").alias("kept"))
-    )
+    if not 0 < percent <= 100:
+        raise ValueError("the similarity is above 0 and at most 100 percent")
+    lines = stored(line_fingerprints(docs))
+    forms = lines.groupBy(*_FORM).agg(F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies"))
+    forms = stored(forms.sortWithinPartitions(*_FORM).withColumn("node", F.monotonically_increasing_id()))
+
+    exact_groups = forms.where("copies > 1").select(*_FORM, F.col("first").alias("kept"))
+    groups = exact_groups.union(_fuzzy_groups(docs, forms, percent, masks))
     return (
-        join_lookup(lines, repeated, form)
+        join_lookup(lines, groups.groupBy(*_FORM).agg(F.min("kept").alias("kept")).hint("shuffle_hash"), _FORM)
         .where(F.struct(*_OCCURRENCE) != F.col("kept"))
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
 
 
-def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int, blocks: int) -> DataFrame:
-    """The distinct lines that share a block with another, each with the occurrence ``kept`` for its group."""
-    keyed = forms.select("node", F.posexplode("simhash")).selectExpr("node", f"col * {blocks} + pos AS bucket")
-    shared = keyed.groupBy("bucket").count().where("count > 1")
-    candidates = forms.join(join_lookup(keyed, shared, ["bucket"], "left_semi"), "node", "left_semi")
-    candidates = stored(_with_symbols(candidates, docs))
+def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int, masks: list[int]) -> DataFrame:
+    """The distinct lines that are linked with an earlier one, each with the occurrence ``kept`` for its group."""
+    tolerates_an_edit = (F.col("n_words").cast("long") + 1) * (100 - percent) >= 100
+    keyed = forms.where(tolerates_an_edit).select("node", _buckets(masks))
+    shared = stored(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    meeting = keyed.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+    candidates = stored(_with_symbols(stored(forms.join(meeting.hint("shuffle_hash"), "node", "left_semi")), docs))
 
     def may_link(one: Column, other: Column) -> Column:
-        differing = sum(F.bit_count(one["simhash"][n].bitwiseXOR(other["simhash"][n])) for n in range(blocks))
         sizes = one["n_words"].cast("long"), other["n_words"].cast("long")
-        close = differing <= int(blocks * BLOCK_BITS * MAX_DIFFERING_SHARE)
+        close = F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= MAX_DIFFERING_BITS
         return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & close
 
     def verify(pairs: DataFrame) -> DataFrame:
         return with_both_ends(pairs, candidates.select("node", "symbols")).where(_edit_similar(percent))
 
-    postings = candidates.select("node", "n_words", "simhash", "copies", F.posexplode("simhash")).selectExpr(
-        f"col * {blocks} + pos AS bucket", "node AS group", "struct(-copies AS rarity, n_words, simhash) AS traits"
-    )
-    linked = linked_components(postings, candidates.selectExpr("node AS group", "node"), may_link, verify)
-    firsts = linked.join(candidates, "node").groupBy("component").agg(F.min("first").alias("kept"))
-    return join_lookup(linked, firsts, ["component"]).drop("component")
+    traits = F.expr("struct(-copies AS rarity, n_words, simhash) AS traits")
+    postings = candidates.select(_buckets(masks), F.col("node").alias("group"), traits)
+    members = candidates.selectExpr("node AS group", "node")
+    linked = linked_components(postings, members, may_link, verify).join(candidates, "node")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("kept"))
+    return join_lookup(linked, firsts, ["component"]).where("first != kept").select(*_FORM, "kept")
 
 
 def _with_symbols(forms: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,8 +161,13 @@ def _with_symbols(forms: DataFrame, docs: DataFrame) -> DataFrame:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
     code_points = F.unhex(F.array_join(F.transform(_words(F.col("line")), symbol), ""))
-    wanted = forms.select("*", "first.*")
-    return _lines(docs).join(wanted, list(_OCCURRENCE)).select(*forms.columns, code_points.alias("symbols"))
+    wanted = forms.groupBy("first.doc_id", "first.variant").agg(F.collect_list(F.struct(*forms.columns)).alias("form"))
+    return (
+        _texts(docs)
+        .join(wanted.hint("shuffle_hash"), ["doc_id", "variant"])
+        .select(F.inline_outer(F.arrays_zip("form", _lines_at(F.col("form.first.line_no")).alias("line"))))
+        .select("form.*", code_points.alias("symbols"))
+    )
 
 
 def _edit_similar(percent: int) -> Column:

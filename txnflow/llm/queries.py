@@ -9,7 +9,7 @@ from txnflow.llm.decontamination import find_contamination
 from txnflow.llm.hilbert import hilbert_shards
 from txnflow.llm.jaccard import near_duplicate_groups
 from txnflow.llm.language import identify_language, train_language_model
-from txnflow.llm.lines import remove_repeated_lines
+from txnflow.llm.lines import line_count, remove_repeated_lines
 from txnflow.llm.neighbours import nearest_neighbours
 from txnflow.llm.repeats import remove_repeated_passages
 from txnflow.llm.steps import keeps_only_result, stored
@@ -78,7 +78,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or nearly, and how many went."""
-    lines = F.zeroifnull(F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines")
+    lines = F.zeroifnull(line_count()).cast("long").alias("n_lines")
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text", lines))
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
 

@@ -8,21 +8,24 @@ import pytest
 from tests.building import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
-from txnflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from txnflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
-def brute_force(rows, size=5, percent=80):
+def sets_and_links(rows, size, percent):
     sequences = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, 1)) if words} for words in sequences]
     pairs = combinations([index for index, shingles in enumerate(sets) if shingles], 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+
+
+def brute_force(rows, size=5, percent=80):
+    sets, links = sets_and_links(rows, size, percent)
     labels = corpora.components(len(rows), links)
     return [(row[0], len(shingles), rows[label][0]) for row, shingles, label in zip(rows, sets, labels, strict=True)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(5, 80), (2, 55)])
-def test_groups_match_all_pairs(spark, size, percent):
-    draw = random.Random(size)
+def crowds_and_chains(seed):
+    draw = random.Random(seed)
     banner, texts = prose(draw, 30), []
     for length in (6, 20, 60, 150, 150):
         base = drifting = prose(draw, length)
@@ -30,7 +33,20 @@ def test_groups_match_all_pairs(spark, size, percent):
             drifting = edited(draw, [*drifting, "x"], 1)
             texts += [edited(draw, base, draw.randint(0, length // 6)), drifting, banner + prose(draw, 3)]
     draw.shuffle(texts)
-    rows = [(number - 7, " ".join(words)) for number, words in enumerate(texts)]
+    return [(number - 7, " ".join(words)) for number, words in enumerate(texts)]
+
+
+def test_no_link_between_different_texts_is_lost(spark):
+    rows = crowds_and_chains(4)
+    firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(rows)}.values())
+    sets, links = sets_and_links(firsts, 5, 80)
+    expected = [(firsts[a][0], firsts[b][0], len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links]
+    assert rows_of(similar_pairs(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize(("size", "percent"), [(5, 80), (2, 55)])
+def test_groups_match_all_pairs(spark, size, percent):
+    rows = crowds_and_chains(size)
     groups = near_duplicate_groups(documents(spark, rows), size, percent)
     assert rows_of(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows, size, percent)
 

@@ -8,9 +8,10 @@ from txnflow.llm import fingerprints, linking
 from txnflow.llm.arrays import mixed
 
 
-def crowd(spark, size):
+def crowd(spark, size, verify):
     members = spark.range(size).selectExpr("id AS group", "id AS node")
-    return members.selectExpr("0L AS bucket", "group", "struct(node AS rank) AS traits"), members
+    postings = members.selectExpr("0L AS bucket", "group", "struct(node AS rank) AS traits")
+    return linking.SimilarityJoin(postings, members, lambda one, other: F.lit(True), verify)
 
 
 def test_a_crowd_behind_a_useless_pivot_is_not_compared_pair_by_pair(spark):
@@ -20,16 +21,14 @@ def test_a_crowd_behind_a_useless_pivot_is_not_compared_pair_by_pair(spark):
         compared.append(pairs.count())
         return pairs.where("a != 0 AND b != 0")
 
-    linked = linking.linked_components(*crowd(spark, 3000), lambda one, other: F.lit(True), verify)
+    linked = linking.linked_components(crowd(spark, 3000, verify))
     assert rows_of(linked.groupBy("component").count()) == [(0, 1), (1, 2999)]
     assert sum(compared) < 4 * 3000
 
 
 def test_links_that_no_pivot_has_are_found_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(linking, "TILE_ROWS", 7)
-    linked = linking.linked_components(
-        *crowd(spark, 60), lambda one, other: F.lit(True), lambda pairs: pairs.where("abs(a - b) = 30")
-    )
+    linked = linking.linked_components(crowd(spark, 60, lambda pairs: pairs.where("abs(a - b) = 30")))
     assert rows_of(linked) == [(node, node % 30) for node in range(60)]
 
 

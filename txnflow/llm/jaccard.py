@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnflow.llm.arrays import MIX, mixed, offsets_of, ranges, sorted_sets, text_slices
 from txnflow.llm.documents import attach, distinct_texts, text_digest
 from txnflow.llm.fingerprints import SLICE_BYTES, shared_fingerprints
-from txnflow.llm.linking import linked_components, with_both_ends
+from txnflow.llm.linking import SimilarityJoin, all_links, linked_components, with_both_ends
 from txnflow.llm.steps import keeps_only_result, stored
 from txnflow.operators.skew import join_lookup
 
@@ -53,6 +53,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     return joined.where(_component_id(found).eqNullSafe(F.col("doc_id"))).drop(found)
 
 
+@keeps_only_result
+def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Every link of ``near_duplicate_groups`` between different texts, as (doc_id, other_id, similarity).
+
+    A text is named by its least id, so exact copies add no pairs. Rows without id, text or words have none.
+    """
+    sets = stored(_sets(docs, words, percent))
+    similarity = F.size(F.array_intersect("of_a", "of_b")) / F.size(F.array_union("of_a", "of_b"))
+    links = all_links(_prefix_join(sets, percent)).select("a", "b", similarity.alias("similarity"))
+    named = with_both_ends(links, sets.select("node", "first_id"))
+    return named.selectExpr("least(of_a, of_b) AS doc_id", "greatest(of_a, of_b) AS other_id", "similarity")
+
+
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of non-null ``texts``, text after text, and their number per text."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -82,9 +95,14 @@ def _component_id(found: str) -> Column:
 @keeps_only_result
 def _text_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One row (digest, size, component_id) per distinct text."""
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles take at least one word, and the similarity is above 0 and at most 100 percent")
-    sets = stored(_sets(distinct_texts(docs), words, percent))
+    sets = stored(_sets(docs, words, percent))
+    linked = linked_components(_prefix_join(sets, percent))
+    texts = sets.drop("shingles").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least_ids = texts.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return join_lookup(texts, least_ids, ["component"]).select("digest", "size", "component_id")
+
+
+def _prefix_join(sets: DataFrame, percent: int) -> SimilarityJoin:
     linkable = sets.where("shingles IS NOT NULL")
     prefixes = stored(_prefixes(linkable, percent))
     groups = stored(prefixes.groupBy("size", "prefix").agg(F.min("node").alias("group")))
@@ -102,18 +120,18 @@ def _text_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         similar = _similar(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"), percent)
         return with_both_ends(pairs, linkable.select("node", "shingles")).where(similar)
 
-    linked = linked_components(stored(_postings(groups, percent)), members, may_link, verify, may_match)
-    texts = sets.drop("shingles").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least_ids = texts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return join_lookup(texts, least_ids, ["component"]).select("digest", "size", "component_id")
+    return SimilarityJoin(stored(_postings(groups, percent)), members, may_link, verify, may_match)
 
 
 def _similar(overlap: Column, both_sizes: Column, percent: int) -> Column:
     return overlap.cast("long") * (100 + percent) >= both_sizes.cast("long") * percent
 
 
-def _sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each text's ``size``, and its ``shingles`` unless those that no other text has would fill its prefix."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingles take at least one word, and the similarity is above 0 and at most 100 percent")
+    texts = distinct_texts(docs)
     shared = shared_fingerprints(texts, partial(shingle_sets, words=words), WORDS_PER_BYTE).groupBy("text_no").count()
 
     @F.arrow_udf("struct<size: long, shingles: array<long>>")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.documents import attach
-from txnflow.llm.linking import linked_components, with_both_ends
+from txnflow.llm.linking import SimilarityJoin, linked_components, with_both_ends
 from txnflow.llm.steps import keeps_only_result, stored
 from txnflow.operators.skew import join_lookup
 
@@ -149,7 +149,7 @@ def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int, masks: list[i
     traits = F.expr("struct(-copies AS rarity, n_words, simhash) AS traits")
     postings = candidates.select(_buckets(masks), F.col("node").alias("group"), traits)
     members = candidates.selectExpr("node AS group", "node")
-    linked = linked_components(postings, members, may_link, verify).join(candidates, "node")
+    linked = linked_components(SimilarityJoin(postings, members, may_link, verify)).join(candidates, "node")
     firsts = linked.groupBy("component").agg(F.min("first").alias("kept"))
     return join_lookup(linked, firsts, ["component"]).where("first != kept").select(*_FORM, "kept")
 

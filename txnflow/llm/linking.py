@@ -7,6 +7,7 @@ still apart after that are compared in full, which makes the groups exactly thos
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,14 @@ TILE_ROWS = 1024
 PAIRS_PER_ROW = 256
 ROWS_PER_TASK = 100_000
 
+_GROUP_PAIR = ("a_group", "a_component", "b_group", "b_component")
 
-def linked_components(
-    postings: DataFrame, members: DataFrame, may_link: Filter, verify: Verifier, may_match: Filter | None = None
-) -> DataFrame:
-    """Each ``node`` of ``members`` with its ``component``, the least node that links connect it with.
 
-    Two nodes are linked if their groups share a bucket, pass ``may_link`` there, and the nodes pass ``verify``.
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Two nodes are linked if their groups share a bucket, pass ``may_link`` there, and the nodes pass ``verify``.
 
-    Args:
+    Attributes:
         postings: Stored rows (bucket, group, traits). The least ``traits`` of a bucket mark its first pivot.
         members: Stored rows (group, node), one per node. A group is named after one of its nodes.
         may_link: A symmetric condition on the traits of two postings, which a posting meets with itself.
@@ -41,27 +41,45 @@ def linked_components(
         may_match: A cheap condition that similar nodes meet, on a further column ``sketch`` of ``members``. It is
             tested while groups are expanded, so the pairs that fail it are never formed.
     """
-    tasks = 1 + postings.count() // ROWS_PER_TASK
-    within_groups = members.where("node != group").selectExpr("group AS a", "node AS b")
-    heads = postings.withColumn("node", F.col("group"))
-    pairs = _pivot_pairs(heads, heads, F.col("traits"), may_link).union(within_groups)
-    labelled = _merged(members.withColumn("component", F.col("node")), verify(pairs), tasks)
+
+    postings: DataFrame
+    members: DataFrame
+    may_link: Filter
+    verify: Verifier
+    may_match: Filter | None = None
+
+
+def linked_components(join: SimilarityJoin) -> DataFrame:
+    """Each ``node`` with its ``component``, the least node that links connect it with."""
+    tasks = 1 + join.postings.count() // ROWS_PER_TASK
+    within_groups = join.members.where("node != group").selectExpr("group AS a", "node AS b")
+    heads = join.postings.withColumn("node", F.col("group"))
+    pairs = _pivot_pairs(heads, heads, F.col("traits"), join.may_link).union(within_groups)
+    labelled = _merged(join.members.withColumn("component", F.col("node")), join.verify(pairs), tasks)
     pairs_before = math.inf
     for draw in count():
-        unsettled = stored(_unsettled(postings, labelled).coalesce(tasks))
+        unsettled = stored(_unsettled(join.postings, labelled).coalesce(tasks))
         rows, pairs_left = unsettled.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
         if not rows:
             break
         if pairs_left <= PAIRS_PER_ROW * rows or pairs_left > pairs_before / 2:
-            pairs = _member_pairs(_group_pairs(unsettled, may_link), labelled, may_match)
-            labelled = _merged(labelled, verify(pairs), tasks)
+            pairs = _member_pairs(_group_pairs(unsettled, join.may_link), labelled, join.may_match)
+            labelled = _merged(labelled, join.verify(pairs), tasks)
             break
         outsiders = unsettled.where("component != largest")
-        pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("node", F.lit(draw)), may_link)
-        labelled, pairs_before = _merged(labelled, verify(pairs), tasks), pairs_left
+        pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("node", F.lit(draw)), join.may_link)
+        labelled, pairs_before = _merged(labelled, join.verify(pairs), tasks), pairs_left
     return labelled.select("node", "component")
 
 
+def all_links(join: SimilarityJoin) -> DataFrame:
+    """What ``verify`` returns for every link (a, b), with a < b. A crowd of n near copies has about n * n / 2."""
+    apart = join.members.withColumn("component", F.col("group"))
+    with_itself = join.members.where("node != group").select(*["group"] * 4).toDF(*_GROUP_PAIR).distinct()
+    groups = _group_pairs(stored(_unsettled(join.postings, apart)), join.may_link).union(with_itself)
+    return join.verify(_member_pairs(groups, apart, join.may_match).where("a != b"))
+
+
 def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add to ``pairs`` (a, b) the ``values`` (node, value) of their ends, as ``of_a`` and ``of_b``."""
     for end in ("a", "b"):
@@ -120,7 +138,7 @@ def _group_pairs(unsettled: DataFrame, may_link: Filter) -> DataFrame:
         .where("y.component = y.largest OR x.component < y.component")
         .where(may_link(F.col("x.traits"), F.col("y.traits")))
         .select("x.group", "x.component", "y.group", "y.component")
-        .toDF("a_group", "a_component", "b_group", "b_component")
+        .toDF(*_GROUP_PAIR)
         .distinct()
     )
 

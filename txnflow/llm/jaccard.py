@@ -183,4 +183,5 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
         .agg(F.max_by("bucket", "earliness").alias("bucket"))
     )
     useful = join_lookup(tokens, buckets, ["bucket"]).where(_similar(F.col("rest"), F.expr("size + smallest"), percent))
-    return useful.select("bucket", "group", F.struct(F.expr("size - rest AS rarer"), "size", "rest").alias("traits"))
+    # The best pivot has the most of the common shingles and the fewest rare ones.
+    return useful.selectExpr("bucket", "group", "struct(size - 2 * rest AS oddness, size, rest) AS traits")

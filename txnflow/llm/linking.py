@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.steps import stored
@@ -124,7 +124,13 @@ def _unsettled(postings: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _group_pairs(unsettled: DataFrame, may_link: Filter) -> DataFrame:
-    """The parts of groups, in different components, that pass ``may_link`` in some bucket."""
+    """The parts of groups, in different components, that pass ``may_link`` in some bucket.
+
+    Near copies share bucket after bucket. A pair that passed in the bucket before is not formed again.
+    """
+    in_order = Window.partitionBy("group", "component").orderBy("traits", "bucket")
+    unsettled = unsettled.withColumn("before", F.lag(F.struct("bucket", "traits")).over(in_order))
+    met = F.expr("x.before.bucket = y.before.bucket") & may_link(F.col("x.before.traits"), F.col("y.before.traits"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_ROWS) - 1))
@@ -136,7 +142,7 @@ def _group_pairs(unsettled: DataFrame, may_link: Filter) -> DataFrame:
     return (
         outsiders.join(everyone, ["bucket", "outsiders_tile", "total_tile"])
         .where("y.component = y.largest OR x.component < y.component")
-        .where(may_link(F.col("x.traits"), F.col("y.traits")))
+        .where(may_link(F.col("x.traits"), F.col("y.traits")) & ~met.eqNullSafe(True))
         .select("x.group", "x.component", "y.group", "y.component")
         .toDF(*_GROUP_PAIR)
         .distinct()

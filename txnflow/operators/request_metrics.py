@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.times import HOUR, MINUTE, floor_time, micros, utc_text
@@ -12,6 +12,7 @@ SERVER_ERROR = 500
 TOP_ENDPOINTS = 10
 DASHBOARD_RANGE = timedelta(minutes=15)
 _INTERVALS_PER_RUN = 10_000
+_OVERALL_MEANS = {"overall_latency_ms": "latency_ms", "overall_amount": "amount"}
 
 
 def filter_term(events: DataFrame, field: str, value: str) -> DataFrame:
@@ -58,14 +59,20 @@ def top_terms(events: DataFrame, field: str = "endpoint", size: int = TOP_ENDPOI
 
 def overall_averages(events: DataFrame) -> DataFrame:
     """One row with the mean latency and mean amount of all events."""
-    return events.agg(F.avg("latency_ms").alias("overall_latency_ms"), F.avg("amount").alias("overall_amount"))
+    return events.agg(*_overall_means())
 
 
 def top_terms_with_overall_averages(events: DataFrame, field: str = "endpoint", size: int = TOP_ENDPOINTS) -> DataFrame:
-    """``top_terms`` beside ``overall_averages``, which cover unlisted and null values too."""
-    overall = overall_averages(events).select(F.struct("*")).scalar()
-    listed = top_terms(events, field, size).withColumn("overall", overall)
-    return listed.select(field, "position", "events", "overall.*")
+    """``top_terms`` beside ``overall_averages``, which cover unlisted and null values too.
+
+    One rollup gives both. Its grand total is ranked first, and hands its means to the rows after it.
+    """
+    totals = events.rollup(field).agg(F.grouping(field).alias("grand"), F.count("*").alias("events"), *_overall_means())
+    listable = totals.where((F.col("grand") == 1) | F.isnotnull(field))
+    best = top_rows(listable, [F.desc("grand"), F.desc("events"), field], size + 1)
+    means = {name: F.first(name).over(Window.orderBy("position")) for name in _OVERALL_MEANS}
+    listed = best.withColumns(means).withColumn("position", F.col("position") - 1).where("position > 0")
+    return listed.select(field, "position", "events", *means)
 
 
 def dashboard_panels(events: DataFrame, size: int = TOP_ENDPOINTS) -> DataFrame:
@@ -103,3 +110,7 @@ def service_health(events: DataFrame, interval: timedelta = HOUR) -> DataFrame:
         (errors / requests).alias("error_rate"),
         F.percentile("latency_ms", 0.95, F.col("count")).alias("p95_latency_ms"),
     )
+
+
+def _overall_means() -> list[Column]:
+    return [F.avg(measure).alias(name) for name, measure in _OVERALL_MEANS.items()]

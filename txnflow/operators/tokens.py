@@ -40,21 +40,20 @@ def judge_replies(issued: DataFrame, replies: DataFrame, lifetime: timedelta = T
     A wrong reply does not use the token up, and a reply at the very end of the lifetime is in time.
     """
     ts, place = F.col("ts"), F.struct("ts", "event_id")
-    passes = (
-        join_lookup(replies, issued, ["token"])
-        .where(_is_live(lifetime) & (F.col("answer") == F.col("challenge_value")))
-        .groupBy("token")
-        .agg(F.min(place).alias("passed"))
-    )
-    outcome = (
+    on_its_own = (
         F.when(F.isnull("issued_at") | (ts < F.col("issued_at")), "unknown")
-        .when(place > F.col("passed"), "used")
         .when(~_is_live(lifetime), "expired")
-        .when(place == F.col("passed"), "passed")
+        .when(_is_live(lifetime) & (F.col("answer") == F.col("challenge_value")), "passed")
         .otherwise("wrong")
     )
-    tokens = issued.join(passes, "token", "left")
-    return join_lookup(replies, tokens, ["token"], "left").select("event_id", ts, "token", outcome.alias("outcome"))
+    # A key that cannot be null leaves Spark no filter to push into one use of these rows, so both share their scans.
+    judged = join_lookup(replies, issued, ["token"], "left").select(
+        "event_id", ts, F.struct("token").alias("key"), on_its_own.alias("outcome")
+    )
+    first_pass = F.min(F.when(F.col("outcome") == "passed", place)).alias("passed")
+    passes = judged.groupBy("key").agg(first_pass).where(F.isnotnull("passed"))
+    outcome = F.when(place > F.col("passed"), "used").otherwise(F.col("outcome"))
+    return join_lookup(judged, passes, ["key"], "left").select("event_id", ts, "key.token", outcome.alias("outcome"))
 
 
 def token_end_states(issued: DataFrame, replies: DataFrame, lifetime: timedelta = TOKEN_LIFETIME) -> DataFrame:

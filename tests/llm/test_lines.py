@@ -1,9 +1,10 @@
 """Line deduplication equals comparing every pair of lines."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
@@ -21,10 +22,6 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def differing_bits(one, other):
-    return [((one ^ other) >> shift & 0xFFFF).bit_count() for shift in range(0, 64, 16)]
-
-
 def test_removed_lines_match_all_pairs(spark):
     draw = random.Random(8)
     bases = [prose(draw, length) for length in (3, 12, 30, 60, 60, 90)]
@@ -33,17 +30,16 @@ def test_removed_lines_match_all_pairs(spark):
     texts = [[" ".join(draw.choice(pool)) for _ in range(4)] for _ in range(60)]
     docs = documents(spark, enumerate(map("\n".join, texts)))
 
-    marks = rows_of(lines.line_fingerprints(docs), "doc_id", "line_no", "simhash")
-    words = [texts[doc_id][line_no].split() for doc_id, line_no, _ in marks]
+    marks = rows_of(lines.line_fingerprints(docs), "doc_id", "line_no")
+    words = [texts[doc_id][line_no].split() for doc_id, line_no in marks]
     links = []
     for a, b in combinations(range(len(marks)), 2):
-        bits = differing_bits(marks[a][2], marks[b][2])
         allowed = max(len(words[a]), len(words[b])) // 5
-        if bits.count(0) >= 2 and sum(bits) <= 12 and edit_distance(words[a], words[b]) <= allowed:
+        if len(set(words[a]) - set(words[b])) <= allowed and edit_distance(words[a], words[b]) <= allowed:
             links.append((a, b))
     assert sum(words[a] != words[b] for a, b in links) > 100
     labels = corpora.components(len(marks), links)
-    expected = [marks[index][:2] for index, label in enumerate(labels) if label != index]
+    expected = [marks[index] for index, label in enumerate(labels) if label != index]
 
     with patch.object(steps, "materialized", wraps=steps.materialized) as writes:
         cleaned = lines.remove_repeated_lines(docs)
@@ -53,6 +49,23 @@ def test_removed_lines_match_all_pairs(spark):
     assert not any(map(corpora.runs_python, [cleaned, *(call.args[0] for call in writes.call_args_list)]))
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_lines_at_the_threshold_go_and_those_one_edit_beyond_stay(spark, percent):
+    draw, texts, expected = random.Random(percent), [], []
+    for size, kind, beyond in product([*range(2, 32), 50, 99], ["replace", "remove", "mix"], [0, 1]):
+        base = [f"w{len(texts)}x{at}" for at in range(size)]
+        other, edits = list(base), size * (100 - percent) // 100 + beyond
+        # Evenly spread edits spoil the most grams, and long new words put the spoilt ones first.
+        for edit in reversed(range(edits)):
+            at = (2 * edit + 1) * size // (2 * edits)
+            removes = kind == "remove" or kind == "mix" and draw.random() < 0.5
+            other[at : at + 1] = [] if removes else [base[at] * 3]
+        expected.append((len(texts), [] if beyond else [1]))
+        texts.append("\n".join(map(" ".join, draw.sample([base, other], 2))))
+    cleaned = lines.remove_repeated_lines(documents(spark, enumerate(texts)), percent)
+    assert rows_of(cleaned, "doc_id", "removed_lines") == expected
+
+
 def test_every_bit_of_a_fingerprint_is_the_majority_of_its_words(spark):
     draw = random.Random(2)
     base = prose(draw, 300)

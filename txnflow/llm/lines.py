@@ -1,59 +1,53 @@
 """Removing lines that repeat across a corpus, exactly or nearly. All of it runs in the JVM.
 
-Lines are normalised to their words, and fingerprinted by a 64-bit SimHash (Charikar, 2002). The fingerprint is cut
-into blocks. By the pigeonhole principle, two lines that differ in n bits agree on all but n blocks, so they meet in
-a join on every such choice of blocks (Manku, Jain and Das Sarma, 2007). Lines that meet are verified by edit
-distance, and linked lines form connected groups.
+Lines are normalised to their words. An edit spoils only the few grams, short runs of words, that cover it. By the
+pigeonhole principle, two similar lines thus share one of their first grams in any fixed order (Chaudhuri, Ganti and
+Kaushik, 2006), so a join on those misses no pair. Lines that meet are verified by edit distance, and linked lines
+form connected groups.
 """
 
-from itertools import combinations, pairwise
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.documents import attach
 from txnflow.llm.linking import SimilarityJoin, linked_components, with_both_ends
 from txnflow.llm.steps import keeps_only_result, stored
-from txnflow.operators.skew import join_lookup
+from txnflow.operators.skew import join_lookup, union_all
 
 # Letters and digits, with the marks that follow them.
 WORD = r"\p{LD}++(?:\p{M}++\p{LD}*+)*+"
 SIMILARITY_PERCENT = 80
-BLOCKS = 4
-DIFFERING_BLOCKS = 2
-# Unrelated lines that agree on some blocks by chance differ in about half of their other bits.
-MAX_DIFFERING_BITS = 12
+GRAM_WORDS = 3
+# All grams are searched, in so many turns that only a share of them lies in shuffle files at a time.
+GRAM_TURNS = 4
 
 # Four bits are counted by each sum, in 16-bit lanes. A line with more distinct words than a lane can count gets
 # one fingerprint per that many.
 _LANES = 0x0001_0001_0001_0001
 _LANE_WORDS = 0x3FFF
 _PIECE_WORDS = 512
-_FORM = ("exact", "n_words", "simhash")
+_WORD_HASH_BITS = 40
+# A line's bitmap has 512 bits, each the parity of its words with one remainder.
+_BITMAP = [f"bits{number}" for number in range(8)]
+_FORM = ("exact", "n_words")
 _OCCURRENCE = ("doc_id", "variant", "line_no")
 
 
 def remove_repeated_lines(
-    docs: DataFrame,
-    percent: int = SIMILARITY_PERCENT,
-    blocks: int = BLOCKS,
-    differing_blocks: int = DIFFERING_BLOCKS,
-    removed: str = "removed_lines",
+    docs: DataFrame, percent: int = SIMILARITY_PERCENT, removed: str = "removed_lines"
 ) -> DataFrame:
     """Keep in ``text`` only the first line of each group, and list the others, from 0, in a ``removed`` column.
 
-    A line's words are its runs of letters and digits, in lower case. Two lines link if their fingerprints differ in
-    at most ``differing_blocks`` of ``blocks`` and in at most 12 bits, and the edit distance of their words leaves
-    ``percent`` of the longer line intact. The first line is that of the least ``doc_id``, then the earliest in its
-    text. Lines of any length take part in full. The agreeing blocks should have more values than there are lines:
-    by default they have 32 bits, with five blocks 38, and with six 42.
+    A line's words are its runs of letters and digits, in lower case. Two lines link if the edit distance of their
+    words leaves ``percent`` of the longer line intact, a tie included. The first line is that of the least
+    ``doc_id``, then the earliest in its text. Lines of any length take part in full.
 
     Lines without words always stay, and null and empty texts stay as they are. A row without ``doc_id`` takes no
     part. Rows with the same id and text are one document; with different texts, their hashes break the tie.
     """
     keys = {"doc_id": F.col("doc_id"), "variant": F.hash("text")}
     # Hashing the small side spares the texts a sort.
-    joined, found = attach(docs, _repeats(docs, percent, _masks(blocks, differing_blocks)).hint("shuffle_hash"), keys)
+    joined, found = attach(docs, _repeats(docs, percent).hint("shuffle_hash"), keys)
     numbers = F.col(found)["line_nos"]
     kept = _lines_at(F.array_except(F.sequence(F.lit(0), line_count() - 1), numbers))
     text = F.when(numbers.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
@@ -67,13 +61,8 @@ def line_count() -> Column:
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Every line with words: where it lies, ``n_words``, the hash ``exact`` of its words, and its ``simhash``."""
-    words = (
-        _texts(docs)
-        .select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
-        .select(*_OCCURRENCE, F.size("words").alias("n_words"), F.xxhash64("words").alias("exact"), "words")
-        .select(*_OCCURRENCE, "n_words", "exact", F.posexplode(F.array_distinct("words")).alias("place", "word"))
-    )
+    distinct = F.posexplode(F.array_distinct("words")).alias("place", "word")
+    words = _worded_lines(docs).select(*_OCCURRENCE, "n_words", "exact", distinct)
     # With the bias added, a lane overflows into its fifteenth bit if over half of the words voted for it.
     bias = F.expr(f"({_LANE_WORDS} - count(*) div 2) * {_LANES} AS bias")
     votes = (F.expr(f"sum(shiftright(hash, {bit}) & {_LANES}) AS votes{bit}") for bit in range(16))
@@ -86,16 +75,13 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
-def _masks(blocks: int, differing: int) -> list[int]:
-    """For each choice of agreeing blocks, their bits as a signed 64-bit number."""
-    if not 0 <= differing < blocks <= 64:
-        raise ValueError("a fingerprint has 1 to 64 blocks, and at least one must agree")
-    each = [(1 << end) - (1 << start) for start, end in pairwise(64 * n // blocks for n in range(blocks + 1))]
-    return [(sum(chosen) + (1 << 63)) % (1 << 64) - (1 << 63) for chosen in combinations(each, blocks - differing)]
-
-
-def _buckets(masks: list[int]) -> Column:
-    return F.explode(F.array(*(F.col("simhash").bitwiseAND(mask) for mask in masks))).alias("bucket")
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    return (
+        _texts(docs)
+        .select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
+        .select(*_OCCURRENCE, F.size("words").alias("n_words"), F.xxhash64("words").alias("exact"), "words")
+    )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -112,16 +98,16 @@ def _words(line: Column) -> Column:
 
 
 @keeps_only_result
-def _repeats(docs: DataFrame, percent: int, masks: list[int]) -> DataFrame:
+def _repeats(docs: DataFrame, percent: int) -> DataFrame:
     """The ``line_nos`` to remove from each document that has any."""
     if not 0 < percent <= 100:
         raise ValueError("the similarity is above 0 and at most 100 percent")
-    lines = stored(line_fingerprints(docs))
+    lines = stored(_worded_lines(docs).drop("words")).where("n_words > 0")
     forms = lines.groupBy(*_FORM).agg(F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies"))
     forms = stored(forms.sortWithinPartitions(*_FORM).withColumn("node", F.monotonically_increasing_id()))
 
     exact_groups = forms.where("copies > 1").select(*_FORM, F.col("first").alias("kept"))
-    groups = exact_groups.union(_fuzzy_groups(docs, forms, percent, masks))
+    groups = exact_groups.union(_fuzzy_groups(docs, forms, percent))
     return (
         join_lookup(lines, groups.groupBy(*_FORM).agg(F.min("kept").alias("kept")).hint("shuffle_hash"), _FORM)
         .where(F.struct(*_OCCURRENCE) != F.col("kept"))
@@ -130,43 +116,112 @@ def _repeats(docs: DataFrame, percent: int, masks: list[int]) -> DataFrame:
     )
 
 
-def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int, masks: list[int]) -> DataFrame:
+def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int) -> DataFrame:
     """The distinct lines that are linked with an earlier one, each with the occurrence ``kept`` for its group."""
     tolerates_an_edit = (F.col("n_words").cast("long") + 1) * (100 - percent) >= 100
-    keyed = forms.where(tolerates_an_edit).select("node", _buckets(masks))
-    shared = stored(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    meeting = keyed.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
-    candidates = stored(_with_symbols(stored(forms.join(meeting.hint("shuffle_hash"), "node", "left_semi")), docs))
+    buckets = _shared_buckets(_with_line(forms.where(tolerates_an_edit).select("node", "first"), docs), percent)
+    meeting = forms.join(buckets.select("node").hint("shuffle_hash"), "node", "left_semi")
+    candidates = stored(_with_line(meeting, docs).withColumn("symbols", _symbols()))
 
     def may_link(one: Column, other: Column) -> Column:
-        sizes = one["n_words"].cast("long"), other["n_words"].cast("long")
-        close = F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= MAX_DIFFERING_BITS
-        return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & close
+        """A replaced word flips at most two bits of the bitmap, and an added or removed one flips one."""
+        allowed = F.floor(F.greatest(one["n_words"], other["n_words"]).cast("long") * (100 - percent) / 100)
+        added = F.abs(one["n_words"] - other["n_words"])
+        flipped = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in _BITMAP)
+        return (added <= allowed) & (flipped + added <= 2 * allowed)
 
     def verify(pairs: DataFrame) -> DataFrame:
         return with_both_ends(pairs, candidates.select("node", "symbols")).where(_edit_similar(percent))
 
-    traits = F.expr("struct(-copies AS rarity, n_words, simhash) AS traits")
-    postings = candidates.select(_buckets(masks), F.col("node").alias("group"), traits)
+    postings = stored(join_lookup(buckets, _traits(candidates), ["node"]).withColumnRenamed("node", "group"))
     members = candidates.selectExpr("node AS group", "node")
     linked = linked_components(SimilarityJoin(postings, members, may_link, verify)).join(candidates, "node")
     firsts = linked.groupBy("component").agg(F.min("first").alias("kept"))
     return join_lookup(linked, firsts, ["component"]).where("first != kept").select(*_FORM, "kept")
 
 
-def _with_symbols(forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add a line's words as ``symbols``: one character each, out of a million, so that ``levenshtein`` counts words."""
+@keeps_only_result
+def _shared_buckets(lines: DataFrame, percent: int) -> DataFrame:
+    """Rows (bucket, node) such that any two similar lines share a bucket. Grams of the same lines make one bucket."""
+    firsts = stored(_first_grams(lines, percent))
+    grams = firsts.select("node", F.explode("grams").alias("gram"))
+    holders = Window.partitionBy("gram")
+    bucket = F.xxhash64(F.min("node").over(holders), F.sum(F.hash("node")).over(holders)).alias("bucket")
+    shared = union_all(
+        stored(
+            grams.where(F.pmod(F.xxhash64("gram"), GRAM_TURNS) == turn)
+            .select("node", bucket, F.count("*").over(holders).alias("holders"))
+            .where("holders > 1")
+            .drop("holders")
+        )
+        for turn in range(GRAM_TURNS)
+    )
+    counted = shared.groupBy("node").count().join(firsts.select("node", "needed"), "node")
+    linkable = counted.where("count >= needed").select("node").hint("shuffle_hash")
+    postings = stored(shared.join(linkable, "node", "left_semi").distinct())
+    return join_lookup(postings, postings.groupBy("bucket").count().where("count > 1").select("bucket"), ["bucket"])
+
+
+def _first_grams(lines: DataFrame, percent: int) -> DataFrame:
+    """The keys of each line's first ``grams``, of which at least ``needed`` are among the first of any similar line.
+
+    A gram starts at every word, and is so short that the allowed edits cannot spoil them all. A longer partner
+    allows more edits, but its added words spoil one gram less each, which makes up for that. The first grams are as
+    many as can be spoilt, and a surplus. Long grams, being rare, come first. Keys that collide only add candidates.
+    """
+    width = min(GRAM_WORDS, 99 // max(1, 100 - percent))
+    spoilt_percent = width * (100 - percent)
+
+    def surplus(size: str) -> str:
+        return f"1 + {size} * {100 - spoilt_percent}L div 400"
+
+    def word_key(word: Column) -> Column:
+        length = F.shiftleft(F.least(F.octet_length(word), F.lit(255)).cast("long"), _WORD_HASH_BITS)
+        return length.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _WORD_HASH_BITS))
+
+    def gram_key(key: Column, at: Column) -> Column:
+        # The weights differ enough to tell the order of the words, and little enough to sort by total length.
+        return sum((F.zeroifnull(F.get("keys", at + step)) * (-8 - step) for step in range(1, width)), key * -8)
+
+    taken = F.expr(f"int(size(keys) * {spoilt_percent}L div 100 + {surplus('size(keys)')})")
+    shortest_partner = f"((size(keys) * {percent}L + 99) div 100)"
+    return lines.select("node", F.transform(_words(F.col("line")), word_key).alias("keys")).select(
+        "node",
+        F.expr(surplus(shortest_partner)).alias("needed"),
+        F.slice(F.sort_array(F.transform("keys", gram_key)), 1, taken).alias("grams"),
+    )
+
+
+def _traits(lines: DataFrame) -> DataFrame:
+    """Each line's size and bitmap. The line with the most copies has the least ``traits``, and so is the pivot."""
+    words = lines.select("node", "copies", "n_words", F.explode_outer(_words(F.col("line"))).alias("word"))
+    part, bit = F.pmod(F.shiftright("hash", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(hash & 63))")
+    bitmap = (F.bit_xor(F.when(part == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
+    return (
+        words.withColumn("hash", F.xxhash64("word"))
+        .groupBy("node", "copies", "n_words")
+        .agg(*bitmap)
+        .select("node", F.struct((-F.col("copies")).alias("rarity"), "n_words", *_BITMAP).alias("traits"))
+    )
+
+
+def _symbols() -> Column:
+    """The words of ``line`` as one character each, out of a million, so that ``levenshtein`` counts words."""
 
     def symbol(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
-    code_points = F.unhex(F.array_join(F.transform(_words(F.col("line")), symbol), ""))
+    return F.unhex(F.array_join(F.transform(_words(F.col("line")), symbol), ""))
+
+
+def _with_line(forms: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``line`` as it is written where it first occurs."""
     wanted = forms.groupBy("first.doc_id", "first.variant").agg(F.collect_list(F.struct(*forms.columns)).alias("form"))
     return (
         _texts(docs)
         .join(wanted.hint("shuffle_hash"), ["doc_id", "variant"])
         .select(F.inline_outer(F.arrays_zip("form", _lines_at(F.col("form.first.line_no")).alias("line"))))
-        .select("form.*", code_points.alias("symbols"))
+        .select("form.*", "line")
     )
 
 

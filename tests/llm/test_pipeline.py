@@ -51,5 +51,20 @@ def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
     corpora.assert_clashing_columns_kept(docs)
 
 
+def test_lines_with_a_changed_word_or_two_go_at_the_line_stage(spark, tmp_path):
+    # All texts are made up for this test.
+    draw = random.Random(6)
+    bases = [prose(draw, size) for size in (10, 15, 20, 30, 40, 50)]
+    own = " ".join(prose(draw, 200))
+
+    def varied(*places):
+        return "\n".join(" ".join("changed" if at in places else word for at, word in enumerate(b)) for b in bases)
+
+    texts = [varied(), f"{varied(4)}\n{own}", varied(2, 7)]
+    folder = write_tables(tmp_path, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], [])
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, read_table(spark, folder, "documents"), folder)
+    assert rows_of(kept, "doc_id", "text", "n_chars") == [(0, texts[0], len(texts[0])), (1, own, len(own))]
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, [], [])), "doc_id", "token_ids") == []

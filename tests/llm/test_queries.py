@@ -3,14 +3,16 @@
 import base64
 import hashlib
 import zlib
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import rows_of
 from tests.llm import test_decontamination, test_jaccard, test_repeats
 from tests.llm.corpora import documents
 from tests.llm.test_hilbert import assert_even_and_gapless
-from txnflow.llm import queries
+from txnflow.llm import hilbert, queries
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,18 @@ def test_document_shards(spark, folder, docs):
     ]
 
 
+def test_document_shards_reports_the_texts_that_the_shards_hold(spark, folder, docs):
+    def write_altered(sharded, dimensions, location):
+        # The damage to the texts is made up for this test.
+        hilbert.write_shards(sharded.withColumn("text", F.concat("text", F.lit("!"))), dimensions, location)
+
+    with patch.object(queries, "write_shards", write_altered, create=True):
+        shards = queries.document_shards(spark, folder)
+    assert rows_of(shards, "doc_id", "size", "text_crc32") == [
+        (doc_id, len(text.encode()) + 17, zlib.crc32(f"{text}!".encode())) for doc_id, text in docs
+    ]
+
+
 def test_token_round_trip(spark, tmp_path):
     documents(spark, [(1, "Hello world"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     ids = b"".join(number.to_bytes(4, "little") for number in (15496, 995))

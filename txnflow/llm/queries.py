@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnflow.llm import bpe
 from txnflow.llm.captures import assemble_captures
 from txnflow.llm.decontamination import find_contamination
-from txnflow.llm.hilbert import hilbert_shards
+from txnflow.llm.hilbert import hilbert_shards, read_shards, write_shards
 from txnflow.llm.jaccard import near_duplicate_groups
 from txnflow.llm.language import identify_language, train_language_model
 from txnflow.llm.lines import line_count, remove_repeated_lines
@@ -52,14 +52,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in shards of equal row counts, clustered by language, source and size."""
-    text = _text_bytes("text")
-    size = (F.length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
-    docs = read_table(spark, data_dir, "documents")
-    described = docs.select("doc_id", "lang", "source", size, F.crc32(text).alias("text_crc32"))
-    sharded = hilbert_shards(described, ["lang", "source", "size"], SHARDS, ties=["text_crc32", "doc_id"])
-    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
+    """Write all documents to even shards by language, source and size, and report from those where each one lies."""
+    return _shard_report(read_table(spark, data_dir, "documents"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +119,17 @@ def _archive_report(pages: DataFrame) -> DataFrame:
     return join_lookup(captures, originals, ["original"], "left").drop("original", "capture_id")
 
 
+@keeps_only_result
+def _shard_report(docs: DataFrame) -> DataFrame:
+    location = f"{scratch_folder(docs.sparkSession)}/shards"
+    text, dimensions = _text_bytes("text"), ["lang", "source", "size"]
+    measures = {"size": F.length(text).cast("long") + ROW_OVERHEAD_BYTES, "text_crc32": F.crc32(text)}
+    sharded = hilbert_shards(docs.withColumns(measures), dimensions, SHARDS, ties=["text_crc32", "doc_id"])
+    write_shards(sharded.drop("text_crc32"), dimensions, location)
+    written = read_shards(docs.sparkSession, location, {}).withColumns(measures)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return written.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
+
+
 def _text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -28,6 +28,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def uri_path(self) -> str:
         """The absolute path without scheme or host, percent-encoded."""
         return self._fs.makeQualified(self._path).toUri().getRawPath()

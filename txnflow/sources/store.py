@@ -106,6 +106,14 @@ class Store:
         with cached(rows) if self.has(table) else nullcontext():
             parquet.add_files(self.unseen(table, rows), table, self.location(table))
 
+    def append_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
+        """Add all ``rows`` of a micro-batch or none, under its number. A retry computes its rows but adds nothing."""
+        part = table.of_batch(batch)
+        if self.has(part):
+            rows.write.format("noop").mode("append").save()
+        else:
+            swapping.write_new(part.shape(rows), part, self.location(part))
+
     def upsert(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or overwrite ``rows``, one per key, or drop those that are ``removed``. Only they are written."""
         if not self.has(table):

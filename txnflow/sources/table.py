@@ -1,6 +1,8 @@
 """What a table holds and how its Parquet files are laid out."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -44,6 +46,11 @@ class Table:
         day = [StructField(DAY_FOLDER, DateType())] if self.dated_by else []
         return [StructField(name, StringType()) for name in self.folders] + day
 
+    def of_batch(self, number: int) -> Table:
+        """The folder in which a table with a column ``batch`` holds the rows of one micro-batch."""
+        others = StructType([field for field in self.struct if field.name != "batch"])
+        return replace(self, schema=others.simpleString(), suffix=f"{self.suffix}/batch={number}")
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """Just the columns of ``rows`` that are stored, in the table's types. The day folder is derived later."""
         given = [field for field in self.stored_struct() if not (self.dated_by and field.name == DAY_FOLDER)]

@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. Its operators share these rules:
 
 * Documents have an integer ``doc_id`` and a ``text``. Their other columns pass through untouched, whatever
-  their names, except that a result column replaces an input column of the same name.
+  their names, except that a result column replaces an input column of the same name. The reports (``alignment``,
+  ``licenses`` and ``filter_audit``) return their own columns only.
 * Repeated rows each get the same result, and an empty table gives an empty result with the usual columns.
 * Steps are stored in the folder that ``spark.checkpoint.dir`` names, so a lost executor costs only its tasks.
 """

@@ -32,7 +32,7 @@ _UNPRINTABLE = sorted(set(range(0x100)) - set(_PRINTABLE))
 _CHARACTER_OF_BYTE = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
 # First bytes of UTF-8 characters that can be white space.
-_MAY_OPEN_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+MAY_OPEN_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 256
 _OUTPUT_TYPES = dict.fromkeys(IDS_AND_OFFSETS, "array<int>") | {"packed_ids": "binary", "decoded_bytes": "binary"}
 
@@ -57,12 +57,17 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return Vocabulary(*map(spark.sparkContext.broadcast, read_tokenizer(path)))
+
+
+def read_tokenizer(path: str) -> tuple[Tokenizer, pa.Array]:
+    """The tokenizer in a file, and the bytes of its tokens by id. One more entry stands for unknown ids."""
     tokenizer = Tokenizer(Tokenizer.from_file(path).model if path.endswith(".json") else _model_of_ranks(path))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokens = {number: token.translate(_BYTE_OF_CHARACTER) for token, number in tokenizer.get_vocab().items()}
     unknown = "\N{REPLACEMENT CHARACTER}".encode()
     token_bytes = [tokens[n].encode("latin-1") if n in tokens else unknown for n in range(max(tokens) + 2)]
-    return Vocabulary(*map(spark.sparkContext.broadcast, (tokenizer, pa.array(token_bytes))))
+    return tokenizer, pa.array(token_bytes)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = IDS_AND_OFFSETS) -> DataFrame:
@@ -115,9 +120,9 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, output
     (data, offsets), sizes = flat_bytes(texts), np.diff(flat_bytes(token_bytes)[1]).astype(np.int32)
     opens_word = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
-    opens_word[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = opens_word[offsets] = True
+    opens_word[spaces[~MAY_OPEN_SPACE[data[spaces + 1]]]] = opens_word[offsets] = True
     words = binary_array(data, np.flatnonzero(opens_word)).dictionary_encode()
-    ids = _word_ids(words.dictionary, tokenizer, sizes).take(words.indices).flatten().to_numpy()
+    ids = word_ids(words.dictionary, tokenizer, sizes).take(words.indices).flatten().to_numpy()
 
     edges = offsets_of(sizes[ids])
     bounds = np.searchsorted(edges, offsets)
@@ -141,9 +146,10 @@ def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     return binary_array(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
-def _word_ids(words: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.Array:
+def word_ids(words: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.Array:
+    """The ids of each of ``words``, given the ``sizes`` of the tokens in bytes."""
     strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
     calls = (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL))
-    encodings = (tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls)
-    ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+    encodings = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
     return pa.ListArray.from_arrays(np.searchsorted(offsets_of(sizes[ids]), flat_bytes(words)[1]), ids)

@@ -17,6 +17,17 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and valid ``text``, with a ``doc_no`` that is consecutive within its task.
+
+    Input that comes in fewer splits than there are cores is dealt out first. Store what relies on the numbers.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    dealt = texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+    return dealt.withColumn("doc_no", F.monotonically_increasing_id())
+
+
 def text_digest() -> Column:
     """A 128-bit digest of ``text``. It is null for a row without text or ``doc_id``, which takes no part."""
     return F.when(F.col("doc_id").isNotNull(), F.unhex(F.substring(F.sha2("text", 256), 1, 32)))

@@ -4,22 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm import bpe
+from txnflow.llm.alignment import align_corpus, load_tokenizers
 from txnflow.llm.captures import assemble_captures
 from txnflow.llm.decontamination import find_contamination
+from txnflow.llm.filter_audit import audit_orders, count_failures, failure_counters
 from txnflow.llm.hilbert import hilbert_shards, read_shards, write_shards
 from txnflow.llm.jaccard import near_duplicate_groups
 from txnflow.llm.language import identify_language, train_language_model
+from txnflow.llm.licenses import scan_licenses
 from txnflow.llm.lines import line_count, remove_repeated_lines
 from txnflow.llm.neighbours import nearest_neighbours
 from txnflow.llm.repeats import remove_repeated_passages
 from txnflow.llm.steps import keeps_only_result, stored
 from txnflow.llm.warc import read_warc, write_warc
 from txnflow.operators.skew import join_lookup
+from txnflow.sources.files import Folder
 from txnflow.sources.scratch import scratch_folder
+from txnflow.sources.store import Store
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 QUERY_EVERY = 100
+# The share of a backlog that one micro-batch of the filter audit takes, and so the most that a failure costs.
+AUDIT_BATCH_SHARE = 0.4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,6 +108,39 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how common their pairs are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    aligned = align_corpus(read_table(spark, data_dir, "documents"), load_tokenizers(spark), digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it mentions a license, and the labels of those mentions and of the notices that it holds."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        F.size("notices").cast("long").alias("n_notices"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five quality filters removes at each step of each of their orders."""
+    backlog = Folder(spark, f"{data_dir}/documents.parquet").size()
+    source, output = Store(spark, data_dir, batch_bytes=1 + int(backlog * AUDIT_BATCH_SHARE)), Store.scratch(spark)
+    count_failures(source, output, read_table(spark, data_dir, "labels"))
+    return audit_orders(failure_counters(output))
+
+
 @keeps_only_result
 def _archive_report(pages: DataFrame) -> DataFrame:
     location = f"{scratch_folder(pages.sparkSession)}/archives"

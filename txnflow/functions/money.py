@@ -1,14 +1,30 @@
-"""Amounts. They are stored and compared as doubles, and summed as exact cents."""
+"""Amounts. They are stored and compared as doubles, and summed as exact cents.
 
-from decimal import Decimal
+A double has up to 311 digits of cents, and a decimal only 38. Cents are therefore an array of *limbs* of 24 digits,
+lowest first. Limbs are summed one by one and never carry, so totals can be merged and subtracted in any order, and
+have room for 10 ** 13 amounts. Carries are settled only when a total is read. Everyday amounts have a single limb.
+"""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from fractions import Fraction
+from math import floor
+from operator import sub
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # An event is alerted from ALERT_THRESHOLD on, which deployments may change. HIGH_RISK_AMOUNT is fixed.
 ALERT_THRESHOLD = 10_000.0
 HIGH_RISK_AMOUNT = 10_000.0
-EXACT_BELOW = 1e26
+
+LIMB_DIGITS = 24
+MAX_LIMBS = 13
+_LIMB, _LIMB_SUM = "decimal(28,2)", "decimal(38,2)"
+TOTAL_TYPE = f"array<{_LIMB_SUM}>"
+# From here on, the JVM does not always spell a double with the fewest digits.
+_SPELT_OUT_FROM = 1e15
+# Higher limbs that add up to more than this outweigh whatever the lower ones hold.
+_DECISIVE = 5 * 10**11
 
 
 def is_finite(amount: Column | str) -> Column:
@@ -21,32 +37,78 @@ def reaches(amount: Column, limit: float) -> Column:
     return (amount >= limit) & ~F.isnan(amount)
 
 
+def risk_level(amount: Column) -> Column:
+    """``high`` or ``normal``, and null without an amount."""
+    return F.when(reaches(amount, HIGH_RISK_AMOUNT), "high").when(amount.isNotNull(), "normal")
+
+
 def cents(amount: Column) -> Column:
-    """``amount`` rounded half-up to an exact decimal, so that sums do not depend on row order.
+    """The limbs of the shortest decimal that spells ``amount``, rounded half-up to cents; null unless it is finite."""
+    usual = F.when(F.abs(amount) < _SPELT_OUT_FROM, F.array(amount.try_cast(_LIMB)))
+    return usual.when(is_finite(amount), _spelt_out(amount))
+
+
+def limbs_for(rows: DataFrame, amount: str = "amount") -> int:
+    """How many limbs the largest ``amount`` of ``rows`` has. A stream may yet bring any."""
+    if rows.isStreaming:
+        return MAX_LIMBS
+    largest = rows.where(is_finite(amount)).agg(F.max(F.abs(amount))).first()[0]
+    return len(_limbs_of(largest or 0.0))
 
-    No decimal can hold sums of amounts from ``EXACT_BELOW`` on. Those count by their order of magnitude, as one
-    to ten times that bound. Such an amount thus takes a total past any threshold and out of the range of
-    ``money``, unless the same amount is taken back, which restores the exact total.
-    """
-    magnitude = (1 + F.log10(F.abs(amount) / EXACT_BELOW) / 32) * EXACT_BELOW
-    return F.when(is_exact(amount), amount).otherwise(F.signum(amount) * magnitude).try_cast("decimal(29,2)")
 
+def sum_cents(values: Column | str, limbs: int, over: WindowSpec | None = None) -> Column:
+    """The total of cents, or of totals, that have at most so many ``limbs``: as an aggregate or ``over`` a window."""
+    sums = (F.sum(F.get(values, place)) for place in range(limbs))
+    return F.array(*(total.over(over) if over else total for total in sums))
 
-def is_exact(amount: Column) -> Column:
-    """Whether ``cents`` holds ``amount`` exactly."""
-    return F.abs(amount) < EXACT_BELOW
+
+def limbwise(combine: Callable[[Column, Column], Column], one: Column | str, other: Column | str) -> Column:
+    """The total that a linear function, such as a difference, makes of two others."""
+    return F.zip_with(one, other, lambda left, right: combine(F.zeroifnull(left), F.zeroifnull(right)))
 
 
 def exceeds(total: Column, limit: float) -> Column:
-    """Whether a sum of cents is strictly above ``limit``, compared as decimals."""
-    return total > F.lit(Decimal(str(limit)))
+    """Whether ``total`` is strictly above ``limit``."""
+    bound = F.array(*(F.lit(f"{limb}e-2").cast(_LIMB) for limb in _limbs_of(limit)))
+    return settled(limbwise(sub, total, bound)) > 0
 
 
-def money(total: Column) -> Column:
-    """A sum of cents in the type that results use; null if it has more than 16 whole digits."""
-    return total.try_cast("decimal(18,2)")
+def settled(total: Column | str) -> Column:
+    """``total`` as one decimal. Beyond 35 whole digits only its sign is right."""
+    base = F.expr(f"{10**LIMB_DIGITS}BD")
 
+    def carry(higher: Column, limb: Column) -> Column:
+        bounded = F.least(F.greatest(higher, F.lit(-_DECISIVE)), F.lit(_DECISIVE)).cast("decimal(14,2)")
+        return (bounded * base + F.zeroifnull(limb)).cast(_LIMB_SUM)
 
-def risk_level(amount: Column) -> Column:
-    """``high`` or ``normal``, and null without an amount."""
-    return F.when(reaches(amount, HIGH_RISK_AMOUNT), "high").when(amount.isNotNull(), "normal")
+    return F.aggregate(F.reverse(total), F.lit(0).cast(_LIMB_SUM), carry)
+
+
+def money(total: Column | str) -> Column:
+    """``total`` in the type that results use; null if it has more than 16 whole digits."""
+    return settled(total).try_cast("decimal(18,2)")
+
+
+def mean_of(total: Column | str, count: Column) -> Column:
+    """``total`` divided by ``count``, as a double."""
+    shares = F.transform(F.reverse(total), lambda limb: F.zeroifnull(limb).cast("double") / count)
+    return F.aggregate(shares, F.lit(0.0), lambda higher, share: higher * 10.0**LIMB_DIGITS + share)
+
+
+def _spelt_out(amount: Column) -> Column:
+    """The limbs of a large amount, cut from its digits."""
+    size = F.abs(amount)
+    *short, full = (F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16))
+    shortest = F.coalesce(*(F.when(spelling.try_cast("double") == size, spelling) for spelling in short), full)
+    exponent = F.substring_index(shortest, "e", -1).try_cast("int")
+    digits = F.lpad(F.rpad(F.regexp_replace(shortest, r"\.|e.*", ""), exponent + 3, "0"), MAX_LIMBS * LIMB_DIGITS, "0")
+    limb = rf"(?:\A(?:0{{{LIMB_DIGITS}}})*)?(\d{{{LIMB_DIGITS}}})"
+    signed = F.when(amount < 0, "-$1e-2 ").otherwise("$1e-2 ")
+    return F.reverse(F.split(F.rtrim(F.regexp_replace(digits, limb, signed)), " ")).try_cast(f"array<{_LIMB}>")
+
+
+def _limbs_of(amount: float) -> list[int]:
+    """The limbs of ``amount`` rounded down, in whole cents."""
+    whole = floor(Fraction(repr(amount)) * 100)
+    sign, digits = -1 if whole < 0 else 1, len(str(abs(whole)))
+    return [sign * (abs(whole) // 10**low % 10**LIMB_DIGITS) for low in range(0, digits, LIMB_DIGITS)]

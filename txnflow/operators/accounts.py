@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import cents, money
-from txnflow.operators.money_events import merge_events
+from txnflow.functions.money import limbs_for, money, sum_cents
+from txnflow.operators.money_events import merge_events, with_cents
 from txnflow.operators.skew import join_lookup
 
 
@@ -29,21 +29,21 @@ def risk_profiles(payments: DataFrame, transfers: DataFrame, alerts: DataFrame)
     )
     counts = {"payment_count": "payment", "sent_count": "transfer", "received_count": "receipt"}
     totals = {"paid_total": "payment", "sent_total": "transfer", "received_total": "receipt"}
-    role = F.col("role")
+    role, limbs = F.col("role"), limbs_for(merge_events(payments, transfers))
     per_pair = (
-        spent.unionByName(received)
+        with_cents(spent.unionByName(received))
         .where(F.isnotnull("account"))
         .groupBy("account", "other")
         .agg(
             *(F.count_if(role == wanted).alias(name) for name, wanted in counts.items()),
-            *(F.sum(F.when(role == wanted, cents(F.col("amount")))).alias(name) for name, wanted in totals.items()),
+            *(sum_cents(F.when(role == wanted, F.col("cents")), limbs).alias(name) for name, wanted in totals.items()),
             F.count_if("alerted").alias("alerted_events"),
             F.max("created_at").alias("last_seen"),
         )
     )
     return per_pair.groupBy("account").agg(
         *(F.sum(name).alias(name) for name in counts),
-        *(money(F.zeroifnull(F.sum(name))).alias(name) for name in totals),
+        *(money(sum_cents(name, limbs)).alias(name) for name in totals),
         F.count_if(F.col("other") != F.col("account")).alias("counterparties"),
         F.sum("alerted_events").alias("alerted_events"),
         F.max("last_seen").alias("last_seen"),

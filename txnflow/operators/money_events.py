@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import ALERT_THRESHOLD, cents, is_finite, money, reaches
+from txnflow.functions.money import ALERT_THRESHOLD, cents, is_finite, limbs_for, money, reaches, sum_cents
 from txnflow.functions.times import utc_day
 
 
@@ -45,17 +45,17 @@ def weight(events: DataFrame) -> Column:
     return F.col("weight") if "weight" in events.columns else F.lit(1)
 
 
-def signed_cents(events: DataFrame) -> Column:
-    """What each of ``events`` adds to a total."""
-    return cents(F.col("amount") * weight(events))
+def with_cents(events: DataFrame) -> DataFrame:
+    """Add the ``cents`` that each of ``events`` adds to a total."""
+    return events.withColumn("cents", cents(F.col("amount") * weight(events)))
 
 
 def account_totals(events: DataFrame) -> DataFrame:
     """Count and exact total per kind and account of the events with a finite amount."""
     return (
-        events.where(F.isnotnull("account") & is_finite("amount"))
+        with_cents(events.where(F.isnotnull("account") & is_finite("amount")))
         .groupBy("kind", "account")
-        .agg(F.sum(weight(events)).alias("events"), money(F.sum(signed_cents(events))).alias("total"))
+        .agg(F.sum(weight(events)).alias("events"), money(sum_cents("cents", limbs_for(events))).alias("total"))
     )
 
 
@@ -64,11 +64,11 @@ def daily_totals(events: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
     amount = F.col("amount")
     currency = F.coalesce("currency", F.lit("unknown")).alias("currency")
     return (
-        events.where(F.isnotnull("created_at") & is_finite(amount))
+        with_cents(events.where(F.isnotnull("created_at") & is_finite(amount)))
         .groupBy(utc_day("created_at").alias("day"), "kind", currency)
         .agg(
             F.sum(weight(events)).alias("events"),
-            money(F.sum(signed_cents(events))).alias("total"),
+            money(sum_cents("cents", limbs_for(events))).alias("total"),
             F.sum(reaches(amount, threshold).cast("int") * weight(events)).alias("over_threshold"),
         )
     )

@@ -6,9 +6,20 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, is_exact, is_finite, money, risk_level
+from txnflow.functions.money import (
+    ALERT_THRESHOLD,
+    cents,
+    exceeds,
+    is_finite,
+    limbs_for,
+    limbwise,
+    mean_of,
+    money,
+    risk_level,
+    sum_cents,
+)
 from txnflow.functions.times import floor_time, micros, shifted, utc_day
-from txnflow.operators.money_events import signed_cents, weight
+from txnflow.operators.money_events import weight, with_cents
 from txnflow.operators.ordering import scan_earlier
 from txnflow.operators.skew import join_lookup
 
@@ -28,11 +39,13 @@ def account_velocity(events: DataFrame, span: timedelta = SPAN, threshold: float
 
     Both ends of the span count, so events at the same instant see each other.
     """
-    spends = events.where(is_spend()).withColumn("instant", F.unix_micros("created_at"))
-    instants = spends.groupBy("account", "instant").agg(
-        F.sum(cents(F.col("amount"))).alias("total"), F.count("*").alias("events")
+    spends, limbs = events.where(is_spend()).withColumn("instant", F.unix_micros("created_at")), limbs_for(events)
+    instants = (
+        with_cents(spends)
+        .groupBy("account", "instant")
+        .agg(sum_cents("cents", limbs).alias("total"), F.count("*").alias("events"))
     )
-    over = _trailing_totals(instants, micros(span)).where(exceeds(F.col("window_total"), threshold))
+    over = _trailing_totals(instants, micros(span), limbs).where(exceeds(F.col("window_total"), threshold))
     return join_lookup(spends, over, ["account", "instant"]).select(
         "kind",
         "id",
@@ -45,21 +58,21 @@ def account_velocity(events: DataFrame, span: timedelta = SPAN, threshold: float
     )
 
 
-def _trailing_totals(instants: DataFrame, span: int) -> DataFrame:
+def _trailing_totals(instants: DataFrame, span: int, limbs: int) -> DataFrame:
     """Every instant enters its account's running sum, and leaves it again just over one span later.
 
     A sliding frame would add up the whole span again for every row, which is quadratic for a busy account. The
     running sum is scanned in short blocks of time, so that even one burst is shared by many tasks.
     """
-    entering, leaving = "instant, 1, total, events", f"instant + {span + 1}, 0, -total, -events"
-    steps = instants.selectExpr("account", f"stack(2, {entering}, {leaving}) AS (instant, enters, total, events)")
-    steps = steps.withColumn("tick", F.expr("2 * instant + enters"))
-    sums = {"total_before": F.col("total"), "events_before": F.col("events")}
+    both = f"stack(2, instant, 1, instant + {span + 1}, -1) AS (instant, sign)"
+    steps = instants.selectExpr("account", "total", "events", both).withColumn("tick", F.expr("3 * instant + sign"))
+    shares = {f"limb{place}": F.zeroifnull(F.get("total", place)) for place in range(limbs)} | {"count": F.col("events")}
+    sums = {name: share * F.col("sign") for name, share in shares.items()}
+    *total, count = (F.col(name) + share for name, share in shares.items())
     return (
         scan_earlier(steps, ["account"], "tick", block=F.shiftright("instant", INSTANT_BITS), sums=sums)
-        .where("enters = 1")
-        .withColumns({f"window_{name}": F.expr(f"{name}_before + {name}") for name in ("total", "events")})
-        .select("account", "instant", "window_total", "window_events")
+        .where("sign = 1")
+        .select("account", "instant", F.array(*total).alias("window_total"), count.alias("window_events"))
     )
 
 
@@ -67,9 +80,9 @@ def spend_panes(events: DataFrame, length: timedelta = SPAN, slide: timedelta =
     """Totals per account and pane, the longest interval that no window boundary cuts."""
     pane = timedelta(microseconds=gcd(micros(length), micros(slide)))
     return (
-        events.where(is_spend())
+        with_cents(events.where(is_spend()))
         .groupBy("account", floor_time("created_at", pane).alias("pane_start"))
-        .agg(F.sum(signed_cents(events)).alias("total"), F.sum(weight(events)).alias("events"))
+        .agg(sum_cents("cents", limbs_for(events)).alias("total"), F.sum(weight(events)).alias("events"))
     )
 
 
@@ -78,12 +91,12 @@ def windows_over(
 ) -> DataFrame:
     """The sliding or tumbling windows in which an account's panes add up to more than ``threshold``."""
     instant, step = F.unix_micros("pane_start"), micros(slide)
-    latest = instant - F.pmod(instant, step)
+    latest, limbs = instant - F.pmod(instant, step), panes.agg(F.max(F.size("total"))).first()[0] or 1
     return (
         panes.withColumn("start", F.explode(F.sequence(latest, latest - (micros(length) - 1), F.lit(-step))))
         .where(instant < F.col("start") + micros(length))
         .groupBy("account", F.timestamp_micros("start").alias("window_start"))
-        .agg(F.sum("total").alias("total"), F.sum("events").alias("events"))
+        .agg(sum_cents("total", limbs).alias("total"), F.sum("events").alias("events"))
         .where(exceeds(F.col("total"), threshold) & (F.col("events") > 0))
         .select(
             "account",
@@ -105,18 +118,15 @@ def above_own_baseline(payments: DataFrame, days: int = 7, min_payments: int = 5
         F.isnotnull("account_id") & F.isnotnull("created_at") & is_finite("amount") & (F.col("amount") > 0)
     ).select("id", "account_id", "amount", cents(F.col("amount")).alias("cents"), utc_day("created_at").alias("day"))
     days_before = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    sums = {"baseline_payments": F.lit(1), "baseline_cents": F.col("cents"), "baseline_amount": F.col("amount")}
-    count, total, rough_total = map(F.col, sums)
+    count, limbs = F.col("baseline_payments"), limbs_for(payments)
     baselines = (
         paid.groupBy("account_id", "day")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .withColumns({name: F.sum(name).over(days_before) for name in sums})
+        .agg(F.count("*").alias("baseline_payments"), sum_cents("cents", limbs).alias("total"))
+        .withColumns({"baseline_payments": F.sum(count).over(days_before), "total": sum_cents("total", limbs, days_before)})
         .where(count >= min_payments)
     )
-    mean = F.when(is_exact(rough_total), total.cast("double")).otherwise(rough_total) / count
-    exactly_above = F.when(is_exact(rough_total + F.col("amount")), F.col("cents") * count > total * factor)
     return (
         join_lookup(paid, baselines, ["account_id", "day"])
-        .where(exactly_above.otherwise(F.col("amount") > mean * factor))
-        .select("id", "account_id", money(F.col("cents")).alias("amount"), count, mean.alias("baseline_mean"))
+        .where(exceeds(limbwise(lambda own, total: own * count - total * factor, "cents", "total"), 0))
+        .select("id", "account_id", money("cents").alias("amount"), count, mean_of("total", count).alias("baseline_mean"))
     )

@@ -10,9 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import cents, is_finite, money
+from txnflow.functions.money import is_finite, limbs_for, money, sum_cents
 from txnflow.operators.accounts import with_alert_flag
 from txnflow.operators.components import connected_components
+from txnflow.operators.money_events import with_cents
 from txnflow.operators.skew import first_per_key, join_lookup, union_all
 from txnflow.sources.scratch import materialized
 
@@ -32,10 +33,11 @@ def transfer_rings(transfers: DataFrame, above: float = RING_AMOUNT) -> DataFram
     A ring is looked for only at its least connected account. That keeps hubs from pairing their senders
     with their receivers, and bounds the work for m legs by m ** 1.5 (Suri and Vassilvitskii, 2011).
     """
+    total = money(sum_cents("cents", limbs_for(transfers)))
     legs = materialized(
-        _between_accounts(transfers, above)
+        with_cents(_between_accounts(transfers, above))
         .groupBy("sender", "receiver")
-        .agg(F.struct(F.count("*").alias("transfers"), F.sum(cents(F.col("amount"))).alias("total")).alias("leg"))
+        .agg(F.struct(F.count("*").alias("transfers"), total.alias("total")).alias("leg"))
     )
     degrees = legs.select(F.explode(F.array("sender", "receiver")).alias("account")).groupBy("account").count()
     ranked = legs
@@ -52,7 +54,7 @@ def transfer_rings(transfers: DataFrame, above: float = RING_AMOUNT) -> DataFram
     return rings.withColumn("ring", F.least(*rotations)).select(
         "ring.*",
         F.expr("xy.transfers + yz.transfers + zx.transfers AS transfer_count"),
-        money(F.least("xy.total", "yz.total", "zx.total")).alias("circulated"),
+        F.least("xy.total", "yz.total", "zx.total").alias("circulated"),
     )
 
 

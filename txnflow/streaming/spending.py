@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnflow.functions.money import ALERT_THRESHOLD
+from txnflow.functions.money import ALERT_THRESHOLD, TOTAL_TYPE
 from txnflow.jobs.training import learn_habits, load_habits
 from txnflow.models import anomalies
 from txnflow.operators import spending
@@ -34,7 +34,7 @@ ACCOUNT_SPEND = Table(
 )
 SPEND_PANES = Table(
     "spend_panes",
-    "account string, pane_start timestamp, batch bigint, total decimal(38,2), events bigint",
+    f"account string, pane_start timestamp, batch bigint, total {TOTAL_TYPE}, events bigint",
     key=("account", "pane_start", "batch"),
     dated_by="pane_start",
 )

@@ -10,8 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import ALERT_THRESHOLD, cents, exceeds, money
+from txnflow.functions.money import ALERT_THRESHOLD, exceeds, limbs_for, money, sum_cents
 from txnflow.functions.times import interval_text
+from txnflow.operators.money_events import with_cents
 from txnflow.operators.spending import SLIDE, SPAN, is_spend
 
 DELAY = timedelta(minutes=10)
@@ -33,10 +34,10 @@ def closed_spend_windows(
 ) -> DataFrame:
     """The windows in which an account spends more than ``threshold``, each once when ``delay`` has passed."""
     return (
-        events.where(is_spend())
+        with_cents(events.where(is_spend()))
         .withWatermark("created_at", interval_text(delay))
         .groupBy("account", F.window("created_at", interval_text(length), interval_text(slide)))
-        .agg(F.sum(cents(F.col("amount"))).alias("total"), F.count("*").alias("events"))
+        .agg(sum_cents("cents", limbs_for(events)).alias("total"), F.count("*").alias("events"))
         .where(exceeds(F.col("total"), threshold))
         .withColumn("total", money(F.col("total")))
         .selectExpr("account", "window.start AS window_start", "window.end AS window_end", "total", "events")

@@ -1,7 +1,8 @@
 """Building small inputs and reading small results."""
 
+import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -58,3 +59,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def day_folders(store: Store, table: Table) -> list[str]:
     return sorted({path.name.removeprefix("day=") for path in Path(store.location(table)).rglob("day=*")})
+
+
+def wait_until(holds: Callable[[], bool], seconds: float = 180) -> None:
+    """Wait for what a running stream is about to bring about."""
+    deadline = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.2)

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from txnflow.operators.rules import Rule, load_rules
 from txnflow.registry import all_jobs, all_queries
 from txnflow.session import build_session
-from txnflow.sources.store import BATCH_BYTES, Store
+from txnflow.sources.store import BATCH_BYTES, FOLD_AFTER, Store
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -45,6 +45,7 @@ _OPTIONS_BY_TYPE: dict[Any, dict[str, Any]] = {
     timedelta: {"type": duration, "metavar": "DURATION"},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[Rule]: {"type": load_rules, "metavar": "JSON_FILE"},
     Mapping[str, object]: {"type": json.loads, "metavar": "JSON"},
 }
@@ -59,7 +60,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace, settings: dict[str, Any]) -> None:
     source = Store(spark, arguments.source, dict(arguments.read), arguments.batch_bytes)
-    output = Store(spark, arguments.output, dict(arguments.write), arguments.batch_bytes)
+    timing = {"fold_after": arguments.fold_after, "patience": arguments.monitor}
+    output = Store(spark, arguments.output, dict(arguments.write), arguments.batch_bytes, **timing)
     result = arguments.function(source, output, **settings)
     if isinstance(result, dict):
         print(json.dumps(result))
@@ -93,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
                 help=f"another location for {side} table",
             )
         command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per micro-batch")
+        span = _OPTIONS_BY_TYPE[timedelta]
+        command.add_argument("--fold-after", **span, default=FOLD_AFTER, help="delay until plain readers see changes")
+        command.add_argument("--monitor", **span, help="record each micro-batch, and flag a stall of this length")
 
     queries = commands.add_parser("query", help="evaluate a query").add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
@@ -119,7 +124,9 @@ def _options(annotation: Any) -> dict[str, Any] | None:
     """How to read a setting, if the command line can express it. An optional one also takes ``none``."""
     if not isinstance(annotation, UnionType):
         return _OPTIONS_BY_TYPE.get(annotation)
-    options = _OPTIONS_BY_TYPE[get_args(annotation)[0]]
+    options = _OPTIONS_BY_TYPE.get(get_args(annotation)[0])
+    if options is None:
+        return None
 
     @wraps(options["type"], updated=())
     def optional(text: str) -> Any:

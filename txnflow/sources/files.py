@@ -32,6 +32,15 @@ class Folder:
         """The bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme and host."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder, unless only Hadoop's readers can reach it."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def uri_path(self) -> str:
         """The absolute path without scheme or host, percent-encoded."""
         return self._fs.makeQualified(self._path).toUri().getRawPath()

@@ -1,7 +1,7 @@
 """A folder of named tables: the input or the output of a job.
 
 Every table is plain Parquet with one row per key. Parquet has no ``MERGE``, so a stream does not rewrite a table
-for each micro-batch: it appends the changed rows to ``<table>.pending``, and folds them in from time to time.
+for each micro-batch: it appends the changed rows to ``<table>.pending``, and folds them in within a set time.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from txnflow.sources.scratch import scratch_folder
 from txnflow.sources.table import LEDGER, Table
 
 BATCH_BYTES = 256 << 30
+FOLD_AFTER = timedelta(minutes=1)
 PENDING = ".pending"
 
 
@@ -35,12 +37,16 @@ class Store:
         locations: Other places for single tables, by name. An input may be a ``jdbc:`` URL, and the
             topics may be at ``kafka://<bootstrap servers>``.
         batch_bytes: How much of a backlog a stream takes into one micro-batch.
+        fold_after: How long after a micro-batch a running stream starts to bring its changes into the plain files.
+        patience: If set, streams into this store are monitored, and count as stalled after this long.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     batch_bytes: int = BATCH_BYTES
+    fold_after: timedelta = FOLD_AFTER
+    patience: timedelta | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -64,7 +70,11 @@ class Store:
         rows = parquet.scan(self.spark, table, self._files(table).location, period).select(table.columns)
         if not self._pending(table).exists():
             return rows
-        changes = first_per_key(self._changes(table, period), table.key, [F.col("change").cast("long").desc()])
+        changes, order = self._changes(table, period), [*table.least_wins, F.col("change").cast("long").desc()]
+        if table.least_wins:
+            rivals = rows.join(changes, list(table.key), "left_semi").withColumn("row_removed", F.lit(False))
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        changes = first_per_key(changes, table.key, order)
         return upserted(rows, changes, table.key, removed=F.col("row_removed"))
 
     def read_if_any(self, table: Table, period: Period | None = None) -> DataFrame:
@@ -114,6 +124,11 @@ class Store:
         else:
             swapping.write_new(part.shape(rows), part, self.location(part))
 
+    def last_batch(self, table: Table) -> int:
+        """The greatest number under which rows were added by ``append_batch``, or -1."""
+        folders = (name.partition("batch=") for name in Folder(self.spark, self.location(table)).names())
+        return max((int(number) for _, _, number in folders if number), default=-1)
+
     def upsert(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or overwrite ``rows``, one per key, or drop those that are ``removed``. Only they are written."""
         if not self.has(table):

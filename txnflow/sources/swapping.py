@@ -5,7 +5,8 @@ failure would lose it. Here the new folder is written first, and the old one is
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,23 @@ NEXT_DAYS = ".next_days"
 ARCHIVE = ".archive"
 
 
+@contextmanager
+def drafted(spark: SparkSession, location: str) -> Iterator[Folder]:
+    """A hidden folder to write to, which appears whole at ``location`` when the block ends, or not at all."""
+    draft = TemporaryFolder(spark, location.rpartition("/")[0] or ".", hidden=True)
+    try:
+        yield draft
+        draft.move_to(location)
+    finally:
+        draft.remove()
+
+
 def write_new(rows: DataFrame, table: Table, location: str, days: Sequence[str] = ()) -> None:
     """Write a folder that appears whole or not at all. It has the folders ``days`` even if they get no rows."""
-    draft = TemporaryFolder(rows.sparkSession, location.rpartition("/")[0] or ".", hidden=True)
-    try:
+    with drafted(rows.sparkSession, location) as draft:
         for day in days:
             draft.child(day).create()
         parquet.add_files(rows, table, draft.location)
-        draft.move_to(location)
-    finally:
-        draft.remove()
 
 
 def swap_in(spark: SparkSession, location: str) -> None:

@@ -24,6 +24,7 @@ class Table:
             UTC day of it, with undated rows in a folder of their own.
         folders: Text columns, not part of ``schema``, that name folders above the day.
         suffix: For a companion of the table ``name``, what it adds to that table's location.
+        least_wins: Columns that rank the versions of a key. An upsert that ranks after the stored row is ignored.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     dated_by: str | None = None
     folders: tuple[str, ...] = ()
     suffix: str = ""
+    least_wins: tuple[str, ...] = ()
 
     @cached_property
     def struct(self) -> StructType:
@@ -46,10 +48,14 @@ class Table:
         day = [StructField(DAY_FOLDER, DateType())] if self.dated_by else []
         return [StructField(name, StringType()) for name in self.folders] + day
 
+    def within(self, column: str, value: str | int) -> Table:
+        """The folder that holds the rows with one ``value`` of ``column``, as a table of the other columns."""
+        others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.struct if f.name != column)
+        return replace(self, schema=others, suffix=f"{self.suffix}/{column}={value}")
+
     def of_batch(self, number: int) -> Table:
         """The folder in which a table with a column ``batch`` holds the rows of one micro-batch."""
-        others = StructType([field for field in self.struct if field.name != "batch"])
-        return replace(self, schema=others.simpleString(), suffix=f"{self.suffix}/batch={number}")
+        return self.within("batch", number)
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """Just the columns of ``rows`` that are stored, in the table's types. The day folder is derived later."""

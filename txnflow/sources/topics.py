@@ -40,6 +40,8 @@ class Producer(IntEnum):
     HIGH_AMOUNT_RULE = 4
     FRAUD_RULES = 5
     CHAT_INGEST = 6
+    CHANGING_RULES = 7
+    MONITORED_DETECTOR = 8
 
 
 def read_topics(store: Store, topics: Sequence[str] | None = None) -> DataFrame:

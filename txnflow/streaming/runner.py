@@ -1,7 +1,9 @@
 """Running a stream into a store."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from threading import Event, Lock, Timer
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +13,13 @@ from txnflow.sources.caching import cached
 from txnflow.sources.scratch import scratch_scope
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
+from txnflow.streaming.monitoring import JobMonitor
 
 Handler = Callable[[DataFrame, int], None]
 
-BATCHES_PER_FOLD = 100
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# By query name. A fold that is still due when its stream is started again must not meet the new run's writes.
+_writing: dict[str, Lock] = defaultdict(Lock)
 
 
 def run_stream(
@@ -27,32 +30,45 @@ def run_stream(
     every: timedelta | None,
     mode: str = "append",
     upserts: Sequence[Table] = (),
+    backlog: Callable[[], int] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``.
 
     After a failure Spark passes the same batch again. A store's writes can be repeated, so every input
     row takes effect exactly once. The tables that the handler ``upserts`` are folded when the stream has
-    drained, and every ``BATCHES_PER_FOLD`` batches, so a batch never meets more pending writes than that.
+    drained, or else the store's ``fold_after`` after a batch, whether more batches follow or none. If the store
+    has a ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
     """
+    query_name, fold_is_due = f"{name} into {output.root}", Event()
 
     def fold() -> None:
-        for table in upserts:
-            output.fold(table)
+        with _writing[query_name]:
+            fold_is_due.clear()
+            for table in upserts:
+                output.fold(table)
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
-        with scratch_scope():
+        with _writing[query_name], scratch_scope():
             handle(batch, number)
-        if (number + 1) % BATCHES_PER_FOLD == 0:
-            fold()
+            if upserts and every is not None and not fold_is_due.is_set():
+                fold_is_due.set()
+                timer = Timer(output.fold_after.total_seconds(), fold)
+                timer.daemon = True
+                timer.start()
 
     fold()
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    writer = stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", f"{output.root}/checkpoints/{name}")
-    if every is not None:
-        return writer.trigger(processingTime=interval_text(every)).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    fold()
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
+    monitor = JobMonitor(output, name, query_name, backlog) if output.patience else None
+    query = monitor.start(writer) if monitor else writer.start()
+    if every is None:
+        try:
+            query.awaitTermination()
+        finally:
+            if monitor and not query.isActive:
+                monitor.wait()
+        fold()
     return query
 
 

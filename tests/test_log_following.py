@@ -1,17 +1,24 @@
 """Raw log files are shipped line by line while they grow and rotate. All lines are made up."""
 
 import json
+import random
 import time
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import at, day_folders, rows_of
 from tests.crashing import Crash, crash_after_writes
+from txnflow.sources import log_tail
 from txnflow.streaming import log_following
-from txnflow.streaming.log_following import FOLLOWED_LINES, follow_log_files
+from txnflow.streaming.log_following import FOLLOWED_LINES, LIVE_PATTERN, TAILED_LINES, follow_log_files, tail_log_files
+
+either_way = pytest.mark.parametrize(
+    ("ship", "table"), [(tail_log_files, TAILED_LINES), (follow_log_files, FOLLOWED_LINES)], ids=["tail", "follow"]
+)
 
 
 @pytest.fixture
@@ -33,22 +40,33 @@ def rotate(live: Path) -> None:
     live.rename(f"{live}.1")
 
 
-def shipped(output) -> list[str]:
-    return [message for *_, message in rows_of(output.read_if_any(FOLLOWED_LINES), "generation", "line_no", "message")]
+def shipped(output, table=FOLLOWED_LINES) -> list[str]:
+    return [message for *_, message in rows_of(output.read_if_any(table), *table.key, "message")]
+
+
+def lines_of(reader, splits) -> list[str]:
+    return [line.decode() for split in splits for batch in reader.read(split) for line in batch["line"].to_pylist()]
+
 
+def checkpointed(offset: dict) -> dict:
+    return json.loads(json.dumps(offset))
 
-def test_rotations_lose_and_repeat_no_line(source, output, live):
-    follow_log_files(source, output)
+
+@either_way
+def test_rotations_lose_and_repeat_no_line(source, output, live, ship, table):
+    ship(source, output)
     append(live, "same\n\nhal")
-    follow_log_files(source, output)
-    assert shipped(output) == ["same", ""]
+    ship(source, output)
+    assert shipped(output, table) == ["same", ""]
 
     append(live, "f\n")
     rotate(live)
     append(live, "same\n\nhalf\n")
-    with crash_after_writes(1), pytest.raises(Crash):
-        follow_log_files(source, output)
-    follow_log_files(source, output)
+    with crash_after_writes(1), pytest.raises((Crash, StreamingQueryException)):
+        ship(source, output)
+    append(live, "after the crash\n")
+    ship(source, output)
+    assert shipped(output, table)[-1] == "after the crash"
 
     append(live, "unfinished")
     rotate(live)
@@ -56,10 +74,74 @@ def test_rotations_lose_and_repeat_no_line(source, output, live):
     rotate(live)
     append(live, json.dumps({"log": "dated\n", "time": at().isoformat()}) + "\n")
     for _ in range(2):
-        follow_log_files(source, output)
-    assert shipped(output) == [*["same", "", "half"] * 2, "unfinished", "unseen while live", "dated"]
-    assert rows_of(output.read(FOLLOWED_LINES).where("parsed"), "container_id", "ts") == [("c 1", at())]
-    assert day_folders(output, FOLLOWED_LINES) == ["2025-03-10", "__HIVE_DEFAULT_PARTITION__"]
+        ship(source, output, service_env="prod")
+    later = ["after the crash", "unfinished", "unseen while live", "dated"]
+    assert shipped(output, table) == [*["same", "", "half"] * 2, *later]
+    tags = rows_of(output.read(table).where("parsed"), "container_id", "ts", "service_name", "service_env")
+    assert tags == [("c 1", at(), "backend", "prod")]
+    assert day_folders(output, table) == ["2025-03-10", "__HIVE_DEFAULT_PARTITION__"]
+
+
+@either_way
+def test_files_that_start_alike_are_told_apart_when_the_oldest_is_dropped(source, output, live, ship, table):
+    append(Path(f"{live}.1"), "banner\na1\n")
+    append(live, "banner\nb1\n")
+    ship(source, output)
+    append(live, "b2\n")
+    live.replace(f"{live}.1")
+    append(live, "banner\nc1\nc2\n")
+    ship(source, output)
+    Path(f"{live}.1").unlink()
+    ship(source, output)
+    assert shipped(output, table) == ["banner", "a1", "banner", "b1", "b2", "banner", "c1", "c2"]
+
+
+def test_a_poll_reads_only_the_new_bytes(source, live):
+    append(live, "old line\n" * 500_000)
+    reader = log_tail.LogReader(source.root, LIVE_PATTERN)
+    start = checkpointed(reader.latestOffset())
+    with patch.object(log_tail, "_bytes_at", wraps=log_tail._bytes_at) as reads:
+        assert checkpointed(reader.latestOffset()) == start and not reads.called
+        append(live, "new line\n")
+        assert lines_of(reader, reader.partitions(start, checkpointed(reader.latestOffset()))) == ["new line"]
+    assert sum(call.args[2] - call.args[1] for call in reads.call_args_list) < 12 * log_tail.FINGERPRINT_BYTES
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_log_may_grow_and_rotate_between_planning_and_reading(source, live, monkeypatch, seed):
+    monkeypatch.setattr(log_tail, "FINGERPRINT_BYTES", 16)
+    draw, written, read, start = random.Random(seed), [], [], {}
+
+    def restarted():
+        return log_tail.LogReader(source.root, LIVE_PATTERN, split_bytes=draw.choice([1, 30, 1000]))
+
+    def write_on() -> None:
+        if live.exists() and draw.random() < 0.3:
+            rotate(live)
+        lines = [] if live.exists() else ["a banner that is longer than a fingerprint"]
+        lines += [f"{'é' * draw.randrange(20)} {len(written)} {n}" for n in range(draw.randrange(not live.exists(), 4))]
+        append(live, "".join(f"{line}\n" for line in lines))
+        written.extend(lines)
+
+    for _ in range(30):
+        write_on()
+        end = checkpointed(restarted().latestOffset())
+        splits = restarted().partitions(start, end)
+        if not any(split.file_no == 0 for split in splits):
+            write_on()
+        read, start = read + lines_of(restarted(), splits), end
+    reader = restarted()
+    assert read + lines_of(reader, reader.partitions(start, checkpointed(reader.latestOffset()))) == written
+
+
+def test_a_file_that_is_removed_before_it_is_read_is_reported(source, live):
+    append(live, "lost\n")
+    strict, lenient = (log_tail.LogReader(source.root, LIVE_PATTERN, skip_lost) for skip_lost in (False, True))
+    splits = strict.partitions({}, checkpointed(strict.latestOffset()))
+    live.unlink()
+    assert lines_of(lenient, splits) == []
+    with pytest.raises(FileNotFoundError, match="removed"):
+        lines_of(strict, splits)
 
 
 def test_a_log_that_rotates_during_a_poll_waits_for_the_next(source, output, live):

@@ -1,61 +1,118 @@
 """Following raw container log files while they grow and rotate.
 
-Spark's file streams take each file once, by name. A log file grows, and is renamed to ``.1``, ``.2`` and so on. So
-this job polls instead. The files of a log, oldest first, are its *generations*. Rotation adds one at the end and may
-drop the oldest, so a line is named for good by its generation and its number.
+A mounted folder is *tailed*: a streaming source resumes each file at the byte where it stopped. Spark's own readers
+cannot do that, so on other file systems the files are *followed*: polled, and read again if they changed. There the files
+of a log, oldest first, are its *generations*. Rotation adds one at the end and may drop the oldest, so a line is named
+for good by its generation and its number.
 """
 
 from datetime import timedelta
+from time import time_ns
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.operators.container_logs import parse_entries, with_rotation
 from txnflow.operators.skew import join_lookup
+from txnflow.sources.caching import cached
+from txnflow.sources.files import Folder
 from txnflow.sources.log_files import list_files, numbered_lines, relative_path
+from txnflow.sources.log_tail import tail
 from txnflow.sources.scratch import materialized, scratch_scope
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.runner import run_stream
 
 PATTERN = "containers/*/*.{log,log.*[0-9]}"
+LIVE_PATTERN = "containers/*/*.log"
+SERVICE_NAME, SERVICE_ENV = "backend", "dev"
 
+_DOCUMENT = (
+    "container_id string, parsed boolean, message string, log_stream string, ts timestamp, service_name string,"
+    " service_env string"
+)
+# The key gives the order of a log's lines.
+TAILED_LINES = Table(
+    "tailed_logs",
+    f"log_path string, batch bigint, file_no int, byte_offset bigint, {_DOCUMENT}",
+    key=("log_path", "batch", "file_no", "byte_offset"),
+    dated_by="ts",
+)
 FOLLOWED_LINES = Table(
     "followed_logs",
-    "log_path string, generation bigint, line_no bigint, container_id string, parsed boolean, message string,"
-    " log_stream string, ts timestamp",
+    f"log_path string, generation bigint, line_no bigint, {_DOCUMENT}",
     key=("log_path", "generation", "line_no"),
     dated_by="ts",
 )
-# Per log, its files as last seen, oldest first. ``head`` is the hash of a file's first line.
+# Per log, its files as last seen, oldest first. ``head`` and ``foot`` are hashes of a file's first and last line.
 LOG_POSITIONS = Table(
     "followed_log_positions",
-    "log_path string, first_generation bigint,"
-    " files array<struct<rotated: boolean, bytes: bigint, modified: timestamp, head: bigint, lines: bigint>>",
+    "log_path string, first_generation bigint, files array<struct<"
+    "rotated: boolean, bytes: bigint, modified: timestamp, head: bigint, foot: bigint, lines: bigint>>",
     key=("log_path",),
 )
 
-# The fewest old files that must be gone for the others to have merely grown.
+# The fewest old files that must be gone for the others to have merely grown: each still has its first and last line.
 _DROPPED = """
-get(filter(sequence(0, size(known)), gone -> size(known) - gone <= size(files) AND forall(
-    zip_with(slice(known, gone + 1, size(known)), files,
-             (old, new) -> old IS NULL OR new.bytes >= old.bytes AND (old.head IS NULL OR old.head <=> new.head)),
+get(filter(sequence(0, size(known)), gone -> size(known) - gone <= size(found) AND forall(
+    zip_with(slice(known, gone + 1, size(known)), found, (old, new) -> old IS NULL OR new.file.bytes >= old.bytes
+             AND (old.head IS NULL OR old.head <=> new.file.head AND array_contains(new.marks, old.foot) IS true)),
     continues -> continues)), 0)
 """
 
 
+def tail_log_files(
+    source: Store,
+    output: Store,
+    *,
+    pattern: str = LIVE_PATTERN,
+    service_name: str = SERVICE_NAME,
+    service_env: str = SERVICE_ENV,
+    skip_lost: bool = False,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Ship each line of the logs in a mounted folder once, to a table by UTC day, reading only their new bytes.
+
+    ``pattern`` names the live files; their rotated ones are found by themselves. ``**`` stands for any folders.
+    """
+    folder = Folder(source.spark, source.root).mounted_path()
+    if folder is None:
+        raise ValueError(f"{source.root} is not a mounted folder; follow its files instead")
+    lines, tags = tail(source.spark, folder, pattern, skip_lost), _tags(service_name, service_env)
+    planned_at = []
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            planned_at.append(batch.agg(F.max("planned_at")).first()[0])
+            output.append(TAILED_LINES, _documents(batch, tags).withColumn("batch", F.lit(number)))
+
+    counted = lines.observe("lines", F.count("*").alias("read"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    stream, started = counted.withColumn("planned_at", F.unix_millis(F.current_timestamp())), time_ns() // 1_000_000
+    query = run_stream("tail_log_files", stream, handle, output, every)
+    # Draining such a source takes one batch. If that was planned by an earlier run, newer lines are still waiting.
+    if every is None and planned_at and (planned_at[0] or 0) < started:
+        query = run_stream("tail_log_files", stream, handle, output, every)
+    return query
+
+
 def follow_log_files(
-    source: Store, output: Store, *, pattern: str = PATTERN, every: timedelta | None = None
+    source: Store,
+    output: Store,
+    *,
+    pattern: str = PATTERN,
+    service_name: str = SERVICE_NAME,
+    service_env: str = SERVICE_ENV,
+    every: timedelta | None = None,
 ) -> StreamingQuery | None:
-    """Ship each line of the files that match ``pattern`` in the source folder once, to a table by UTC day.
+    """Ship each line of the files that match ``pattern`` on any file system once, to a table by UTC day.
 
     Only new and changed files are read. A last line without its line end waits until it has one, or until its file
     is rotated. A log that rotates while it is being read is left for the next poll.
     """
 
     def poll(*_: object) -> None:
-        _ship_new_lines(source, output, pattern)
+        _ship_new_lines(source, output, pattern, _tags(service_name, service_env))
 
     if every is not None:
         ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -66,7 +123,16 @@ def follow_log_files(
     return None
 
 
-def _ship_new_lines(source: Store, output: Store, pattern: str) -> None:
+def _tags(service_name: str, service_env: str) -> dict[str, Column]:
+    return {"service_name": F.lit(service_name), "service_env": F.lit(service_env)}
+
+
+def _documents(lines: DataFrame, tags: dict[str, Column]) -> DataFrame:
+    folder = F.regexp_extract("log_path", r"^(?:containers/|(?:.*/)?(?=[^/]*/))([^/]*)", 1)
+    return parse_entries(lines).withColumns({"container_id": folder, **tags})
+
+
+def _ship_new_lines(source: Store, output: Store, pattern: str, tags: dict[str, Column]) -> None:
     """The positions are written last, so a poll that stops before is repeated, and finds its lines stored."""
     positions = output.read_if_any(LOG_POSITIONS)
     files = materialized(_with_known_content(_listing(source, pattern), positions))
@@ -79,8 +145,7 @@ def _ship_new_lines(source: Store, output: Store, pattern: str) -> None:
         "file_path", "first_generation + place AS generation", "get(known, dropped + place).lines AS shipped"
     )
     new = join_lookup(lines, generations, ["file_path"]).where("line_no > coalesce(shipped, 0)")
-    folder = F.regexp_extract("log_path", r"^(?:containers/|(?:.*/)?(?=[^/]*/))([^/]*)", 1)
-    output.append(FOLLOWED_LINES, parse_entries(new).withColumn("container_id", folder))
+    output.append(FOLLOWED_LINES, _documents(new, tags))
     output.upsert(LOG_POSITIONS, logs)
 
 
@@ -91,17 +156,17 @@ def _listing(source: Store, pattern: str) -> DataFrame:
 
 
 def _with_known_content(files: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``head`` and ``lines`` to the files that, under whatever name, are as they were when last read."""
+    """Add ``head``, ``foot`` and ``lines`` to the files that, under whatever name, are as they were when last read."""
     signature = ["log_path", "rotated", "bytes", "modified"]
     known = positions.select("log_path", F.inline("files")).groupBy(signature)
-    known = known.agg(F.collect_set(F.struct("head", "lines")).alias("contents")).where("size(contents) = 1")
+    known = known.agg(F.collect_set(F.struct("head", "foot", "lines")).alias("contents")).where("size(contents) = 1")
     return files.join(known.select(*signature, F.inline("contents")), signature, "left")
 
 
 def _complete_lines(source: Store, pattern: str, unread: DataFrame, since: int) -> DataFrame:
     text = source.spark.read.option("ignoreMissingFiles", True).text(f"{source.root}/{pattern}", lineSep="\n")
     recent = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since)))
-    lines = join_lookup(numbered_lines(recent, source.root), unread.drop("head", "lines"), ["file_path"])
+    lines = join_lookup(numbered_lines(recent, source.root), unread.drop("head", "foot", "lines"), ["file_path"])
     return lines.where("rotated OR bytes_before + octet_length(line) < bytes")
 
 
@@ -116,14 +181,25 @@ def _at_rest(files: DataFrame, files_after_reading: DataFrame) -> DataFrame:
 
 def _advanced(files: DataFrame, lines: DataFrame, positions: DataFrame) -> DataFrame:
     """Each log's next position, with its ``paths``, the files ``known`` before and how many were ``dropped``."""
-    read = lines.groupBy("file_path").agg(
-        F.expr("max(if(line_no = 1, xxhash64(line), NULL)) AS read_head"), F.count("*").alias("read_lines")
+    old_ends = positions.selectExpr("log_path", "files.lines AS old_ends")
+    read = (
+        join_lookup(lines.withColumn("mark", F.xxhash64("line_no", "line")), old_ends, ["log_path"], "left")
+        .groupBy("file_path")
+        .agg(
+            F.min_by("mark", "line_no").alias("read_head"),
+            F.max_by("mark", "line_no").alias("read_foot"),
+            F.count("*").alias("read_lines"),
+            F.expr("collect_list(if(array_contains(old_ends, line_no), mark, NULL)) AS marks"),
+        )
     )
-    file = "rotated, bytes, modified, coalesce(head, read_head) AS head, coalesce(lines, read_lines, 0) AS lines"
+    content = {name: F.coalesce(name, f"read_{name}") for name in ("head", "foot", "lines")}
+    file = F.struct("rotated", "bytes", "modified", "head", "foot", F.zeroifnull("lines").alias("lines")).alias("file")
+    found = F.struct("rotations", "file_path", file, F.coalesce("marks", F.array("foot")).alias("marks"))
     return (
         files.join(read, "file_path", "left")
+        .withColumns(content)
         .groupBy("log_path")
-        .agg(F.expr(f"sort_array(collect_list(struct(rotations, file_path, struct({file}) AS file)), false) AS found"))
+        .agg(F.sort_array(F.collect_list(found), asc=False).alias("found"))
         .join(positions.toDF("log_path", "known_first", "known"), "log_path", "left")
         .withColumns({"paths": F.col("found.file_path"), "files": F.col("found.file")})
         .withColumn("dropped", F.when(F.isnotnull("known"), F.expr(_DROPPED)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.money import limbs_for, money, sum_cents
 from txnflow.operators.money_events import merge_events, with_cents
+from txnflow.operators.ordering import scan_earlier, with_sequence
 from txnflow.operators.skew import join_lookup
 
 
@@ -68,3 +69,25 @@ def transfers_to_listed(transfers: DataFrame, listed: DataFrame) -> DataFrame:
         .where("created_at > listed_at")
         .select("id", "from_account", "to_account", "amount", "created_at", "listed_at")
     )
+
+
+def movements(payments: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Each payment as ``paid``, and each transfer as ``sent`` and ``received``, by its ``account`` if it has one."""
+    paid = payments.selectExpr("id", "amount", "created_at", "'paid' AS role", "account_id AS account")
+    sides = "stack(2, 'sent', from_account, to_account, 'received', to_account, from_account)"
+    moved = transfers.selectExpr("id", "amount", "created_at", f"{sides} AS (role, account, counterparty)")
+    return moved.unionByName(paid, allowMissingColumns=True).where(F.isnotnull("account"))
+
+
+def with_alerted_spends(movements: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``with_alert_flag`` for movements. An alert is about who spent the money, not who received it."""
+    return with_alert_flag(movements, alerts).withColumn("alerted", F.expr("alerted AND role != 'received'"))
+
+
+def account_histories(movements: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``movements``, flagged, with their ``position`` in their account: from 1 by time, undated last, role and id."""
+    ordered = with_sequence(movements, ["account", F.asc_nulls_last("created_at"), "role", "id"])
+    counted = with_alerted_spends(scan_earlier(ordered, ["account"], sums={"earlier": F.lit(1)}), alerts)
+    return counted.selectExpr(
+        "role", "id", "account", "earlier + 1 AS position", "counterparty", "amount", "created_at", "alerted"
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.jobs.alerts import WATCH_LIST, build_watch_list
+from txnflow.jobs.lookups import movements_by_account, store_movements
 from txnflow.jobs.training import ACCOUNT_SEGMENTS, segment_accounts
 from txnflow.operators import accounts, sketches, transfer_graph
 from txnflow.plans.inputs import money_events
@@ -16,6 +17,15 @@ def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.risk_profiles(store.read(PAYMENTS), store.read(TRANSFERS), store.read(ALERTS))
 
 
+def account_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of every account with a stored alert, looked up in a table for access by account."""
+    source, output = Store(spark, data_dir), Store.scratch(spark)
+    store_movements(source, output)
+    stored, alerts = movements_by_account(output), source.read(ALERTS)
+    alerted = accounts.with_alerted_spends(stored.read(), alerts).where("alerted").select("account")
+    return accounts.account_histories(stored.matching(alerted), alerts)
+
+
 def watchlist_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers to accounts that an earlier alert had put on the watch list."""
     source, output = Store(spark, data_dir), Store.scratch(spark)

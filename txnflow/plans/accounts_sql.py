@@ -87,3 +87,17 @@ WITH RECURSIVE shares AS (
 )
 SELECT account, score FROM scores WHERE iteration = 20
 """
+
+ACCOUNT_HISTORY_LOOKUP = """
+WITH movements(role, id, account, counterparty, amount, created_at) AS (
+    SELECT 'paid', id, account_id, NULL, amount, created_at FROM payments
+    UNION ALL SELECT 'sent', id, from_account, to_account, amount, created_at FROM transfers
+    UNION ALL SELECT 'received', id, to_account, from_account, amount, created_at FROM transfers
+), flagged AS (
+    SELECT *, role != 'received' AND id IN (SELECT event_id FROM alerts WHERE event_id IS NOT NULL) AS alerted
+    FROM movements WHERE account IS NOT NULL
+)
+SELECT role, id, account, row_number() OVER (PARTITION BY account ORDER BY created_at NULLS LAST, role, id) AS position,
+       counterparty, amount, created_at, alerted
+FROM flagged QUALIFY bool_or(alerted) OVER (PARTITION BY account)
+"""

@@ -1,7 +1,9 @@
 """Queries on chat messages and conversations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnflow.jobs.lookups import messages_by_conversation, store_messages
 from txnflow.operators import chat
 from txnflow.sources.catalog import CONVERSATIONS, MESSAGES
 from txnflow.sources.store import Store
@@ -28,6 +30,15 @@ def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.conversation_history(store.read(MESSAGES), store.read(CONVERSATIONS))
 
 
+def stored_conversation_messages(spark: SparkSession, data_dir: str, *, kind: str = "support") -> DataFrame:
+    """The messages of the conversations of one type, joined from a table for access by conversation."""
+    source, output = Store(spark, data_dir), Store.scratch(spark)
+    store_messages(source, output)
+    wanted = source.read(CONVERSATIONS).where(F.col("type") == kind)
+    opened = wanted.selectExpr("id AS conversation_id", "created_at AS conversation_created_at")
+    return messages_by_conversation(output).join(opened).withColumnRenamed("id", "message_id")
+
+
 def conversation_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations with their size and latest message."""
     store = Store(spark, data_dir)

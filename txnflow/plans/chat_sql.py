@@ -37,3 +37,8 @@ SELECT c.id, created_at, count(m.id) AS messages, count(DISTINCT sender) AS send
        last(sender ORDER BY sent_at, m.id) AS last_sender, last(content ORDER BY sent_at, m.id) AS last_content
 FROM chat_conversations c LEFT JOIN chat_messages m ON c.id = conversation_id GROUP BY c.id, created_at
 """
+
+STORED_CONVERSATION_MESSAGES = """
+SELECT m.id AS message_id, content, sender, sent_at, conversation_id, c.created_at AS conversation_created_at
+FROM chat_messages m JOIN chat_conversations c ON c.id = conversation_id WHERE c.type = 'support'
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.jobs import users as jobs
+from txnflow.jobs.lookups import store_users, users_by
 from txnflow.operators.logins import login_attempts
 from txnflow.operators.users import lookup, public_users
 from txnflow.sources.catalog import API_REQUESTS, AUTH_EVENTS, USERS
@@ -56,5 +57,12 @@ def user_lookup_by_email(spark: SparkSession, data_dir: str, *, column: str = "e
     return lookup(public_users(store.read(USERS)), column, keys)
 
 
+def stored_user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose email a login names, looked up in a table for access by email."""
+    source, output = Store(spark, data_dir), Store.scratch(spark)
+    store_users(source, output)
+    return users_by(output, "email").matching(login_attempts(source.read(AUTH_EVENTS)).select("email"))
+
+
 def _outcomes(output: Store) -> DataFrame:
     return output.read(jobs.APPLIED_COMMANDS).union(output.read(jobs.REFUSED_COMMANDS))

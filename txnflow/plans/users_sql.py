@@ -62,3 +62,5 @@ SELECT id, email, first_name, last_name, role FROM app_users
 USER_LOOKUP_BY_EMAIL = f"""
 {PUBLIC_USER_EXPORT} WHERE email IN (SELECT email FROM auth_events WHERE kind = 'login')
 """
+
+STORED_USER_LOOKUP = USER_LOOKUP_BY_EMAIL

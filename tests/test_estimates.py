@@ -192,9 +192,9 @@ def test_anomaly_scores_single_out_events_unlike_their_own_account(source, outpu
     assert rows_of(scores.where("counterpart_surprise > 0"), "record_key") == [("new currency",)]
 
 
-def test_an_event_is_not_scored_against_itself(source, output):
+def test_an_event_is_not_scored_against_itself_however_late_it_is_published(source, output):
     history = [(f"p{number}", None, 10.0, "EUR", "a", None, at()) for number in range(9)]
-    deliver(source, PAYMENTS, [*history, ("k0", None, 10.0, "JPY", "a", None, at())])
+    deliver(source, PAYMENTS, [*history, ("k0", None, 10.0, "JPY", "a", None, at(days=-30))])
     deliver(source, TRANSFERS, [])
     deliver(source, TOPIC_RECORDS, records(PAYMENTS_TOPIC, ['{"amount":10,"currency":"JPY","accountId":"a"}']))
     score_anomalies(source, output)

@@ -2,8 +2,10 @@
 
 from txnflow.models import anomalies, request_failures, request_volume, segments
 from txnflow.operators.money_events import merge_events
+from txnflow.sources.buckets import BucketedTable
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import PAYMENTS, REQUEST_EVENTS, TRANSFERS
+from txnflow.sources.concurrency import concurrently
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -16,6 +18,11 @@ FAILURE_QUALITY = Table(
     "requests bigint, area_under_roc double, mean_squared_error double, constant_mean_squared_error double",
     key=(),
 )
+LEARNT_EVENTS = Table(
+    "learnt_events",
+    "kind string, id string, account string, amount double, currency string, receiver string, created_at timestamp",
+    key=("kind", "id"),
+)
 FORECAST = Table(
     "volume_forecast", "hour_start timestamp, actual bigint, forecast double, constant double", key=("hour_start",)
 )
@@ -58,11 +65,18 @@ def forecast_volume(source: Store, output: Store) -> None:
 def learn_habits(source: Store, output: Store) -> None:
     """Save what each account usually does, going by all its stored events, for scoring its new ones."""
     events = merge_events(source.read(PAYMENTS), source.read(TRANSFERS))
-    output.replace(anomalies.COUNTERPARTS, anomalies.counterpart_habits(events))
-    output.replace(anomalies.HABITS, anomalies.account_habits(output.read(anomalies.COUNTERPARTS)))
+    with concurrently(output.spark) as start:
+        start(learnt_events(output).replace, events)
+        output.replace(anomalies.COUNTERPARTS, anomalies.counterpart_habits(events))
+        output.replace(anomalies.HABITS, anomalies.account_habits(output.read(anomalies.COUNTERPARTS)))
     output.replace(anomalies.POPULATION, anomalies.population_habits(output.read(anomalies.HABITS)))
 
 
 def load_habits(store: Store) -> anomalies.Habits:
     """The habits that ``learn_habits`` saved in ``store``."""
     return anomalies.Habits(*map(store.read, (anomalies.COUNTERPARTS, anomalies.HABITS, anomalies.POPULATION)))
+
+
+def learnt_events(store: Store) -> BucketedTable:
+    """The events that those habits were learnt from, for access by id."""
+    return BucketedTable(store, LEARNT_EVENTS, "id")

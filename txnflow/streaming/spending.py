@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD, TOTAL_TYPE
-from txnflow.jobs.training import learn_habits, load_habits
+from txnflow.jobs.training import learn_habits, learnt_events, load_habits
 from txnflow.models import anomalies
 from txnflow.operators import spending
 from txnflow.operators.ingest import EVENT_KINDS, EventKind
-from txnflow.operators.money_events import account_totals, daily_totals, merge_events
+from txnflow.operators.money_events import account_totals, daily_totals
 from txnflow.operators.skew import union_all
 from txnflow.sources.caching import cached
-from txnflow.sources.catalog import MONEY_TOPICS, PAYMENTS, TOPIC_RECORDS, TRANSFERS
-from txnflow.sources.period import Period
+from txnflow.sources.catalog import MONEY_TOPICS, TOPIC_RECORDS
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
 from txnflow.streaming.arrivals import Arrivals, write_difference
 from txnflow.streaming.runner import run_stream
 
-PUBLISHING_LAG = timedelta(days=1)
-
 DAILY_TOTALS = Table(
     "daily_money_totals",
     "day date, kind string, currency string, events bigint, total decimal(18,2), over_threshold bigint",
@@ -106,16 +103,15 @@ def score_anomalies(source: Store, output: Store, *, every: timedelta | None = N
     """Score each arriving payment and transfer by how unlike its account's habits it is.
 
     The habits are learnt from all stored events at the first start. They are read again for each micro-batch, so
-    a rerun of ``learn_habits`` takes effect without a restart. An event is stored before it is published, so
-    one that was stored within ``PUBLISHING_LAG`` of its record is scored without its own share in the habits.
+    a rerun of ``learn_habits`` takes effect without a restart. An event that they were learnt from is looked up by
+    its id, and scored without its own share in them.
     """
     if not output.has(anomalies.POPULATION):
         learn_habits(source, output)
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as events:
-            nearby = Period.of(events, "record_ts").widened(PUBLISHING_LAG, PUBLISHING_LAG)
-            stored = merge_events(source.read(PAYMENTS), source.read(TRANSFERS)).where(nearby.holds("created_at"))
+            stored = learnt_events(output).matching(events.select("record_key"))
             output.append(ANOMALY_SCORES, anomalies.score_events(events, load_habits(output), stored))
 
     events = anomalies.arriving_events(stream_topics(source, MONEY_TOPICS))

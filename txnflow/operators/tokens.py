@@ -12,22 +12,29 @@ from txnflow.operators.skew import join_lookup
 TOKEN_LIFETIME = timedelta(seconds=120)
 
 
-def issued_tokens(auth_events: DataFrame) -> DataFrame:
-    """Each token with the time and value of its first challenge.
+def token_events(auth_events: DataFrame) -> DataFrame:
+    """The challenges and replies that name a token. Of a reply's text only the number is kept, however long it is."""
+    reply = whole_number(F.col("reply")).cast("string").alias("reply")
+    named = auth_events.where(F.col("kind").isin("challenge", "reply") & F.isnotnull("token"))
+    return named.select("event_id", "ts", "kind", "token", "challenge_value", reply)
 
-    Replies join the aggregation without affecting it. On a stream in update mode, a token is therefore
-    emitted whenever anything about it arrives.
-    """
-    challenge = F.when(F.col("kind") == "challenge", F.struct("ts", "event_id", "challenge_value"))
+
+def issued_tokens(auth_events: DataFrame) -> DataFrame:
+    """Each token with the time and value of its first challenge."""
     return (
-        auth_events.where(F.col("kind").isin("challenge", "reply") & F.isnotnull("token"))
+        auth_events.where((F.col("kind") == "challenge") & F.isnotnull("token"))
         .groupBy("token")
-        .agg(F.min(challenge).alias("first"))
-        .where(F.isnotnull("first"))
+        .agg(F.min(F.struct("ts", "event_id", "challenge_value")).alias("first"))
         .select("token", F.col("first.ts").alias("issued_at"), "first.challenge_value")
     )
 
 
+def live_at_any(issued: DataFrame, events: DataFrame, lifetime: timedelta = TOKEN_LIFETIME) -> DataFrame:
+    """The ``issued`` tokens that any of ``events`` names within their lifetime."""
+    meetings = join_lookup(events.select("token", "ts"), issued, ["token"])
+    return meetings.where(_is_live(lifetime)).select(issued.columns).distinct()
+
+
 def token_replies(auth_events: DataFrame) -> DataFrame:
     """The replies, with the number typed as ``answer``, which is null if it is no whole number."""
     answer = whole_number(F.col("reply")).alias("answer")

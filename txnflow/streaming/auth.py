@@ -1,25 +1,30 @@
 """Login limits per client address, and one-time tokens, as authentication events arrive.
 
-A late attempt can change every later decision for its client. The decisions are therefore the limiters'
-state: each micro-batch replays its clients from one window before their earliest new attempt.
+An event is judged together with the recent ones of its client or token, which lie in keyed state that expires. Only
+for an event behind the horizon, or one of a hot key, are those read back from the day folders around it.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnflow.functions.times import micros
 from txnflow.operators import limits, tokens
 from txnflow.operators.logins import login_attempts
-from txnflow.operators.skew import union_all
-from txnflow.sources.caching import cached
+from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.catalog import AUTH_EVENTS
-from txnflow.sources.period import FOREVER, Period
+from txnflow.sources.period import Period
+from txnflow.sources.scratch import materialized
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
-from txnflow.streaming.arrivals import Arrivals, write_difference
-from txnflow.streaming.runner import after_state, run_stream
+from txnflow.streaming.recent import HORIZON, Recent, run_with_recent
+
+# Stored attempts are reopened in blocks of so many windows.
+BLOCK_WINDOWS = 16
 
 _CLIENT = "client_ip"
 _ATTEMPT = "event_id bigint, client_ip string, ts timestamp"
@@ -37,13 +42,17 @@ THROTTLED_WINDOWS = Table(
     key=(_CLIENT, "window_start"),
     dated_by="window_start",
 )
-REPLIES = Table(
-    "token_replies", "event_id bigint, ts timestamp, token string, answer bigint", key=("event_id",), dated_by="ts"
+TOKEN_EVENTS = Table(
+    "token_events",
+    "event_id bigint, ts timestamp, kind string, token string, challenge_value int, reply string",
+    key=("event_id",),
+    dated_by="ts",
 )
 TOKEN_STATES = Table(
     "token_states",
     "token string, issued_at timestamp, redeemed_by bigint, redeemed_at timestamp, wrong_replies bigint",
     key=("token",),
+    least_wins=("issued_at",),
 )
 
 
@@ -53,21 +62,21 @@ def limit_clients_sliding(
     *,
     limit: int = limits.LIMIT,
     window: timedelta = limits.WINDOW,
+    horizon: timedelta = HORIZON,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Decide for each login whether its client address is within the sliding limit."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            arrivals = Arrivals(output, SLIDING_DECISIONS, batch, _CLIENT)
-            stored = arrivals.stored(SLIDING_DECISIONS, before=window, after=FOREVER)
-            # Of the attempts before the first new one only the allowed matter, and replayed alone they pass again.
-            before = arrivals.with_extent(stored).where("allowed OR ts >= first_arrival").select(stored.columns)
-            decided = limits.sliding_limit(arrivals.together_with(before), _CLIENT, limit, window)
-            write_difference(output, SLIDING_DECISIONS, before, decided)
+    def still_counts(block_start: Column) -> Column:
+        """Of the attempts before a block only the allowed matter, and replayed alone they pass again."""
+        return F.col("allowed")
 
-    attempts = _client_attempts(source)
-    return run_stream("limit_clients_sliding", attempts, handle, output, every, upserts=[SLIDING_DECISIONS])
+    def handle(recent: Recent) -> None:
+        attempts = _with_context(output, SLIDING_DECISIONS, recent, window, still_counts)
+        _write_decisions(output, SLIDING_DECISIONS, materialized(limits.sliding_limit(attempts, _CLIENT, limit, window)))
+
+    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "upserts": [SLIDING_DECISIONS]}
+    return run_with_recent("limit_clients_sliding", _client_attempts(source), handle, output, every, **state)
 
 
 def limit_clients_anchored(
@@ -76,44 +85,134 @@ def limit_clients_anchored(
     *,
     limit: int = limits.LIMIT,
     window: timedelta = limits.WINDOW,
+    horizon: timedelta = HORIZON,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Count each client's logins in windows that a first attempt opens, and keep those with a refusal."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            arrivals = Arrivals(output, ANCHORED_DECISIONS, batch, _CLIENT)
-            stored = arrivals.stored(ANCHORED_DECISIONS, before=window, after=FOREVER)
-            before = arrivals.near(stored, "window_start", before=window, after=FOREVER)
-            throttled = arrivals.stored(THROTTLED_WINDOWS, before=window, after=FOREVER)
-            with cached(limits.anchored_limit(arrivals.together_with(before), _CLIENT, limit, window)) as decided:
-                write_difference(output, ANCHORED_DECISIONS, before, decided)
-                write_difference(output, THROTTLED_WINDOWS, throttled, limits.throttled_windows(decided, _CLIENT))
-
-    tables = [ANCHORED_DECISIONS, THROTTLED_WINDOWS]
-    return run_stream("limit_clients_anchored", _client_attempts(source), handle, output, every, upserts=tables)
+    def still_counts(block_start: Column) -> Column:
+        return F.unix_micros("window_start") >= block_start - micros(window)
 
+    def handle(recent: Recent) -> None:
+        attempts = _with_context(output, ANCHORED_DECISIONS, recent, window, still_counts)
+        decided = materialized(limits.anchored_limit(attempts, _CLIENT, limit, window))
+        # The decisions come last: until they are written, a retry finds the same ones revised.
+        _write_windows(output, decided)
+        _write_decisions(output, ANCHORED_DECISIONS, decided)
 
-def _client_attempts(source: Store) -> DataFrame:
-    return login_attempts(source.stream(AUTH_EVENTS)).where(F.isnotnull(_CLIENT)).select("event_id", _CLIENT, "ts")
+    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "upserts": [ANCHORED_DECISIONS, THROTTLED_WINDOWS]}
+    return run_with_recent("limit_clients_anchored", _client_attempts(source), handle, output, every, **state)
 
 
 def track_tokens(
-    source: Store, output: Store, *, lifetime: timedelta = tokens.TOKEN_LIFETIME, every: timedelta | None = None
+    source: Store,
+    output: Store,
+    *,
+    lifetime: timedelta = tokens.TOKEN_LIFETIME,
+    horizon: timedelta = HORIZON,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep each one-time token's end state: who redeemed it, and after how many wrong replies.
 
-    The state store holds one small row per token, its first challenge. Replies can be any number and can
-    come before their challenge, so they go to a dated table, from which only the lifetimes of the tokens
-    in a micro-batch are read back.
+    A challenge that repeats a forgotten token is judged like a first one, but never displaces the earlier issue.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        issued = batch.where(F.isnotnull("issued_at")).select("token", "issued_at", "challenge_value")
-        output.append(REPLIES, batch.where(F.isnull("issued_at")))
-        replies = output.read(REPLIES, Period.of(issued, "issued_at").widened(after=lifetime))
-        output.upsert(TOKEN_STATES, tokens.token_end_states(issued, replies, lifetime))
+    def handle(recent: Recent) -> None:
+        known = [recent.arrived, recent.earlier.drop("settled")]
+        if output.has(TOKEN_EVENTS) and (period := Period.of(recent.unplaced, "ts")).ranges:
+            own = _cell(lifetime)
+            cells = recent.unplaced.select("token", F.explode(F.sequence(own - 1, own + 1)).alias("cell")).distinct()
+            stored = output.read(TOKEN_EVENTS, period.widened(lifetime, lifetime)).withColumn("cell", own)
+            known.append(join_lookup(stored, cells, ["token", "cell"], "left_semi").drop("cell"))
+        events = materialized(union_all(known).distinct())
+        issued = tokens.live_at_any(tokens.issued_tokens(events), recent.arrived, lifetime)
+        output.upsert(TOKEN_STATES, tokens.token_end_states(issued, tokens.token_replies(events), lifetime))
+        output.append(TOKEN_EVENTS, recent.arrived)
+
+    state = {"key": "token", "gap": lifetime, "horizon": horizon, "upserts": [TOKEN_STATES]}
+    return run_with_recent("track_tokens", tokens.token_events(source.stream(AUTH_EVENTS)), handle, output, every, **state)
 
-    events = source.stream(AUTH_EVENTS).where(F.isnotnull("token"))
-    updates = union_all([tokens.issued_tokens(events), tokens.token_replies(events)])
-    return run_stream("track_tokens", updates, after_state(handle), output, every, "update", [TOKEN_STATES])
+
+def _client_attempts(source: Store) -> DataFrame:
+    return login_attempts(source.stream(AUTH_EVENTS)).where(F.isnotnull(_CLIENT)).select("event_id", _CLIENT, "ts")
+
+
+def _with_context(
+    output: Store, table: Table, recent: Recent, window: timedelta, still_counts: Callable[[Column], Column]
+) -> DataFrame:
+    """The attempts to replay, each with whether it ``is_new`` or ``settled``, and its ``stored`` decision if known.
+
+    Of the window before a reopened block, only the attempts are taken that ``still_counts`` at the block's start.
+    """
+    reopened = output.empty(table)
+    if output.has(table) and (period := Period.of(recent.unplaced, "ts")).ranges:
+        reopened = _reopened(output, table, recent.unplaced, period, window, still_counts)
+    stored = reopened.select(*recent.arrived.columns, _decision(table).alias("stored"))
+    attempts = union_all([recent.arrived.withColumn("is_new", F.lit(True)), recent.earlier, stored])
+    notes = (F.max(name).alias(name) for name in ("is_new", "settled", "stored"))
+    return attempts.groupBy(recent.arrived.columns).agg(*notes)
+
+
+def _reopened(
+    output: Store, table: Table, new: DataFrame, period: Period, window: timedelta, still_counts: Callable
+) -> DataFrame:
+    """The stored attempts in the blocks of the ``new`` ones, and on until each client pauses, with a window around.
+
+    A window-long cell without an attempt is such a pause. Where a block has none, ever more blocks are added.
+    """
+    cell, key = _cell(window), [_CLIENT, "block"]
+
+    def block_of(number: Column) -> Column:
+        return F.call_function("div", number - F.pmod(number, BLOCK_WINDOWS), F.lit(BLOCK_WINDOWS))
+
+    blocks = new.groupBy(_CLIENT, block_of(cell).alias("block")).agg(F.max(cell).alias("reached"))
+    for doublings in count():
+        reach = (BLOCK_WINDOWS + 1) * window, (BLOCK_WINDOWS * 2**doublings + 1) * window
+        blocks, stored = materialized(blocks), output.read(table, period.widened(*reach))
+        cells = union_all([stored, new]).select(_CLIENT, block_of(cell).alias("block"), cell.alias("cell")).distinct()
+        unbroken = materialized(
+            cells.join(blocks, key)
+            .where("cell >= reached")
+            .groupBy(_CLIENT, (F.col("block") + 1).alias("block"), "reached")
+            .count()
+            .where(f"reached + count = block * {BLOCK_WINDOWS}")
+            .join(blocks, key, "left_anti")
+        )
+        if unbroken.isEmpty():
+            break
+        more = unbroken.withColumn("block", F.explode(F.sequence("block", F.col("block") + (2**doublings - 1))))
+        more = more.withColumn("reached", F.col("block") * BLOCK_WINDOWS).select(blocks.columns)
+        blocks = blocks.union(more).groupBy(key).agg(F.max("reached").alias("reached"))
+
+    near = stored.withColumn("block", F.explode(F.sequence(block_of(cell - 1), block_of(cell + 1))))
+    start = F.col("block") * (BLOCK_WINDOWS * micros(window))
+    return join_lookup(near, blocks, key, "left_semi").where((F.unix_micros("ts") >= start) | still_counts(start))
+
+
+def _write_decisions(output: Store, table: Table, decided: DataFrame) -> None:
+    revised = decided.where(_is_revised(table))
+    if not revised.isEmpty():
+        output.upsert(table, revised)
+    output.append(table, decided.where("is_new"))
+
+
+def _write_windows(output: Store, decided: DataFrame) -> None:
+    """Recount the windows with a new or revised attempt. A window can only vanish if its first attempt is revised."""
+    key, revised = list(THROTTLED_WINDOWS.key), _is_revised(ANCHORED_DECISIONS)
+    touched = decided.where(F.col("is_new") | revised).select(key).distinct()
+    throttled = limits.throttled_windows(decided, _CLIENT).join(touched, key, "left_semi")
+    changes = throttled.join(decided.where(revised).select(_CLIENT, "ts").toDF(*key).distinct(), key, "full")
+    output.upsert(THROTTLED_WINDOWS, changes, removed=F.isnull("refused"))
+
+
+def _decision(table: Table) -> Column:
+    return F.struct(*(name for name in table.columns if name not in AUTH_EVENTS.columns))
+
+
+def _is_revised(table: Table) -> Column:
+    return F.expr("is_new IS NULL AND settled IS NOT true") & ~_decision(table).eqNullSafe(F.col("stored"))
+
+
+def _cell(length: timedelta) -> Column:
+    time = F.unix_micros("ts")
+    return F.call_function("div", time - F.pmod(time, micros(length)), F.lit(micros(length)))

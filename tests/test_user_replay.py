@@ -7,15 +7,16 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at, deliver, rows_of
+from tests.building import at, deliver, frame, rows_of
 from tests.odd_rows import user_body
 from txnflow.jobs.users import APPLIED_COMMANDS, REFUSED_COMMANDS, replay_user_commands
-from txnflow.operators import components, ordering, user_replay
+from txnflow.operators import components, disputes, ordering
 from txnflow.operators.users import CREATE, DELETE, UPDATE
 from txnflow.plans.users import user_command_replay
 from txnflow.sources.catalog import API_REQUESTS, MESSAGES, USERS
 
 PROFILE = {"email": "email", "firstName": "first_name", "lastName": "last_name", "role": "role"}
+STEPS = "seq long, user string, email string"
 COMPARED = ("email", "hashed_password", "first_name", "last_name", "role")
 
 
@@ -100,7 +101,7 @@ def test_a_long_chain_beside_a_hot_email_takes_few_passes(spark, source):
     claims += [(n - 1000, f"u{n}", "e1000") for n in range(1001, 4001)]
     requests = [(n, at(second), UPDATE, user, user_body(email)) for n, (second, user, email) in enumerate(claims)]
     deliver(source, API_REQUESTS, requests)
-    replay, hot_steps = user_replay._replayed, []
+    replay, hot_steps = disputes._replayed, []
 
     def counting_replay(steps):
         hot_steps.append(steps.where("email = 'e1000'").count())
@@ -108,9 +109,52 @@ def test_a_long_chain_beside_a_hot_email_takes_few_passes(spark, source):
 
     with (
         patch.object(components, "materialized", wraps=components.materialized) as passes,
-        patch.object(user_replay, "_replayed", counting_replay),
+        patch.object(disputes, "_replayed", counting_replay),
     ):
         outcomes = rows_of(user_command_replay(spark, source.root), "request_id", "outcome")
     assert outcomes == one_at_a_time(source.root)[0]
     assert passes.call_count < 20
     assert hot_steps == [2]
+
+
+def refused_one_at_a_time(steps: list[tuple]) -> list[tuple]:
+    email_of, refused = {}, []
+    for seq, user, email in steps:
+        if seq >= 0 and email and any(held == email for other, held in email_of.items() if other != user):
+            refused.append((seq,))
+        else:
+            email_of[user] = email
+    return refused
+
+
+def test_an_email_that_a_third_of_all_commands_take_and_give_up_is_replayed_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(disputes, "TASK_STEPS", 60)
+    chance, steps = random.Random(2), [(-1, f"u{n}", f"own{n}") for n in range(40)]
+    for turn in range(500):
+        holder, rival = (f"u{number}" for number in chance.sample(range(40), 2))
+        moves = [(holder, "hot"), (holder, f"own{holder[1:]}")]
+        if turn % 3 == 1:
+            moves = [(holder, "hot"), (rival, "hot"), (holder, f"fresh{turn}"), (rival, "hot"), (rival, f"other{turn}")]
+        elif turn % 3 == 2:
+            moves = [(f"guest{turn}", "hot"), (f"created{turn}", "hot"), (f"guest{turn}", None)]
+        steps += [(len(steps) + n, *move) for n, move in enumerate(moves)]
+    with patch.object(disputes, "_replayed", wraps=disputes._replayed) as replays:
+        refused = rows_of(disputes.refused_claims(frame(spark, STEPS, steps)))
+    assert refused == refused_one_at_a_time(steps)
+    assert all(call.args[0].where("group_steps > 60").isEmpty() for call in replays.call_args_list)
+
+
+def test_cutting_changes_no_outcome_of_random_disputes(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 4)
+    monkeypatch.setattr(disputes, "TASK_STEPS", 1)
+    monkeypatch.setattr(disputes, "MAX_CUTS", 2)
+    chance, steps, expected = random.Random(9), [], []
+    for world in range(400):
+        users, emails = ([f"{world}{kind}{n}" for n in range(chance.randint(2, 9))] for kind in "ue")
+        own = [(-1, user, chance.choice(emails)) for user in users if chance.random() < 0.4]
+        while users and len(own) < 25:
+            user, email = chance.choice(users), chance.choice([*emails, None])
+            own.append((len(steps) + sum(seq >= 0 for seq, *_ in own), user, email))
+            users = [other for other in users if email or other != user]
+        steps, expected = steps + own, expected + refused_one_at_a_time(own)
+    assert rows_of(disputes.refused_claims(frame(spark, STEPS, steps))) == expected

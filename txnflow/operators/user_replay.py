@@ -1,18 +1,15 @@
 """Mixed user commands, judged as if they had been applied one at a time.
 
-Only ``email_taken`` depends on the outcomes of earlier commands. Claims on an email that nobody can have given up
-are refused without a replay, which takes care of an email that crowds ask for. What stays in dispute falls into
-connected groups of users and emails, and each group is replayed in one sorted scan, however long its chains.
+Only ``email_taken`` depends on the outcomes of earlier commands. The other refusals are settled by joins, and what
+remains is handed to ``disputes`` as steps in which users claim emails.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.operators import user_scans
-from txnflow.operators.components import connected_components
-from txnflow.operators.ordering import SEQUENCE, scan_earlier, with_sequence
-from txnflow.operators.skew import join_lookup, union_all
+from txnflow.operators.disputes import refused_claims
+from txnflow.operators.ordering import SEQUENCE, with_sequence
+from txnflow.operators.skew import join_lookup
 from txnflow.operators.users import (
     ARRIVAL_ORDER,
     CREATE,
@@ -28,9 +25,6 @@ from txnflow.sources.scratch import materialized
 
 _BEFORE_ALL_COMMANDS = -1
 
-# The scan travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(user_scans)
-
 
 def judge_commands(users: DataFrame, commands: DataFrame, referrers: DataFrame) -> DataFrame:
     """Add ``outcome``: ``not_found``, ``blocked``, ``invalid``, ``email_taken`` or ``applied``.
@@ -38,9 +32,7 @@ def judge_commands(users: DataFrame, commands: DataFrame, referrers: DataFrame)
     ``referrers`` has one column, the ids of users who cannot be deleted.
     """
     checked = materialized(_with_refusals(users, with_sequence(commands, ARRIVAL_ORDER), referrers))
-    steps = materialized(_with_chance(materialized(_steps(users, checked.where(F.isnull("refusal"))))))
-    hopeless = steps.where("NOT has_chance").select(SEQUENCE)
-    taken = hopeless.union(_replayed(steps.where("has_chance"))).withColumn("conflict", F.lit("email_taken"))
+    taken = refused_claims(_steps(users, checked.where(F.isnull("refusal")))).withColumn("conflict", F.lit("email_taken"))
     outcome = F.coalesce("refusal", "conflict", F.lit("applied"))
     return checked.join(taken, SEQUENCE, "left").select(*commands.columns, outcome.alias("outcome"))
 
@@ -77,46 +69,3 @@ def _steps(users: DataFrame, commands: DataFrame) -> DataFrame:
     claims = commands.select(SEQUENCE, user.alias("user"), email.alias("email"))
     held = lookup(users, "email", claims.select("email")).select(F.lit(_BEFORE_ALL_COMMANDS), "id", "email")
     return claims.union(held)
-
-
-def _with_chance(steps: DataFrame) -> DataFrame:
-    """Add ``has_chance``, which is false for the claims that are refused whatever the other outcomes are.
-
-    After any claim somebody holds the email. The next claim can only apply if an earlier claimant may have moved on
-    in between, or if its own user may be that holder. A claimant may move on from their first command to their last,
-    unless all are for the same email.
-    """
-    claims = steps.where(F.isnotnull("email"))
-    activity = steps.where("seq >= 0").groupBy("user").agg(
-        F.min(SEQUENCE).alias("first"),
-        F.max(SEQUENCE).alias("last"),
-        F.expr("if(count(email) = count(*) AND min(email) = max(email), min(email), NULL) AS sole_email"),
-    )
-    movements = (
-        join_lookup(claims.groupBy("user", "email").agg(F.min(SEQUENCE).alias("since")), activity, ["user"])
-        .where("last > since AND NOT email <=> sole_email")
-        .selectExpr("email", "stack(2, greatest(since, first), 1, last, -1) AS (seq, movers)")
-        .groupBy("email", SEQUENCE)
-        .agg(F.sum("movers").alias("movers"))
-    )
-    is_claim, tick = F.isnull("movers"), F.col("tick")
-    timeline = union_all([claims, movements]).withColumn("tick", F.col(SEQUENCE) * 2 + (~is_claim).cast("int"))
-    latest = {"claimed": F.when(is_claim, tick), "moved": F.when(~is_claim, tick)}
-    first_chances = (
-        scan_earlier(timeline, ["email"], "tick", sums={"moving": F.col("movers")}, maxima=latest)
-        .where(is_claim & F.expr("seq < 0 OR claimed IS NULL OR moving > 0 OR moved > claimed"))
-        .groupBy("user", "email")
-        .agg(F.min(SEQUENCE).alias("first_chance"))
-    )
-    judged = join_lookup(steps, first_chances, ["user", "email"], "left")
-    return judged.selectExpr(*steps.columns, "email IS NULL OR (seq >= first_chance) IS true AS has_chance")
-
-
-def _replayed(steps: DataFrame) -> DataFrame:
-    """The ``seq`` of the refused steps. Users are linked by the emails that several of them hold or want."""
-    claims = steps.where(F.isnotnull("email"))
-    rivals = join_lookup(claims, claims.groupBy("email").agg(F.min("user").alias("rival")), ["email"])
-    groups = connected_components(rivals.where("user != rival").selectExpr("user AS a", "rival AS b"))
-    disputed = join_lookup(steps, groups.selectExpr("node AS user", "component AS group"), ["user"])
-    in_order = disputed.repartition("group").sortWithinPartitions("group", SEQUENCE)
-    return in_order.select("group", SEQUENCE, "user", "email").mapInArrow(user_scans.refused_claims, "seq bigint")

@@ -3,13 +3,18 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import groupby
+from operator import attrgetter
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.json_text import JsonSchema
 from txnflow.functions.numbers import decimal_number
+from txnflow.functions.times import EPOCH, micros
 from txnflow.sources.catalog import POSITION
 
 
@@ -22,6 +27,16 @@ class Rule:
     message: str
 
 
+@dataclass(frozen=True)
+class RuleVersion:
+    """A rule's ``condition`` from ``starts_at`` on, or since always. Without a condition, the rule is switched off."""
+
+    rule_id: str
+    version: int
+    starts_at: datetime | None
+    condition: str | None
+
+
 HIGH_AMOUNT_LIMIT = 1000
 HIGH_AMOUNT_TEXT = "High amount transaction detected: "
 HIGH_AMOUNT = Rule(
@@ -35,6 +50,17 @@ DEFAULT_RULES = (
     Rule("no_account", "account IS NULL OR account = ''", "'No account: ' || id"),
 )
 
+# How those rules have changed over time.
+RULE_HISTORY = (
+    RuleVersion("high_amount", 1, None, HIGH_AMOUNT.condition),
+    RuleVersion("high_amount", 2, datetime(2025, 3, 10, tzinfo=UTC), f"kind = 'transfer' AND {HIGH_AMOUNT.condition}"),
+    RuleVersion("high_amount", 3, datetime(2025, 3, 14, tzinfo=UTC), None),
+    RuleVersion("threshold_exceeded", 1, None, "amount >= 10000 AND NOT isnan(amount)"),
+    RuleVersion("threshold_exceeded", 2, datetime(2025, 3, 8, tzinfo=UTC), "amount >= 100 AND NOT isnan(amount)"),
+    RuleVersion("threshold_exceeded", 3, datetime(2025, 3, 9, tzinfo=UTC), "amount >= 10000 AND NOT isnan(amount)"),
+    RuleVersion("no_account", 1, datetime(2025, 3, 12, tzinfo=UTC), "account IS NULL OR account = ''"),
+)
+
 # The cut-offs in use: the development threshold, the high-amount rule and the production threshold.
 CUT_OFFS = {"at_least_100": "amount >= 100", "above_1000": "amount > 1000", "at_least_10000": "amount >= 10000"}
 
@@ -61,6 +87,33 @@ def apply_rules(events: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Dat
     return matched.select(*events.columns, "match.*")
 
 
+def apply_rule_versions(events: DataFrame, versions: Sequence[RuleVersion]) -> DataFrame:
+    """One row per event and rule that matches it in the ``version`` that holds at its ``created_at``, in one scan.
+
+    A version holds from its start, included, until a higher one starts. A start without a zone is UTC.
+    """
+    time, matches = F.unix_micros("created_at"), []
+    for _, of_rule in groupby(sorted(versions, key=attrgetter("rule_id", "version")), attrgetter("rule_id")):
+        until = 1 << 62
+        for one in reversed(list(of_rule)):
+            start = micros(one.starts_at.replace(tzinfo=one.starts_at.tzinfo or UTC) - EPOCH) if one.starts_at else -1 << 62
+            if one.condition and start < until:
+                applies = time.between(start, until - 1) & F.expr(one.condition)
+                matches.append(F.when(applies, F.struct(F.lit(one.rule_id), F.lit(one.version))))
+            until = min(until, start)
+    listed = F.array(*matches).cast("array<struct<rule_id: string, version: int>>")
+    return events.withColumn("match", F.explode(listed)).where(F.isnotnull("match")).select(*events.columns, "match.*")
+
+
+def fault_of(version: RuleVersion, events: DataFrame) -> str | None:
+    """Why the condition of ``version`` cannot be planned on ``events``, if it cannot."""
+    try:
+        events.where(version.condition or "false")
+    except AnalysisException as error:
+        return str(error).strip().splitlines()[0]
+    return None
+
+
 def events_in_changes(changes: DataFrame, strict: bool = False) -> DataFrame:
     """The ``id`` and ``amount`` of the event in each outbox change, whatever its operation.
 

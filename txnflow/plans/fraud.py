@@ -4,17 +4,20 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.jobs.alerts import RULE_METRICS, measure_rules
 from txnflow.models.anomalies import score_quality
 from txnflow.operators import rules, spending
-from txnflow.operators.rules import DEFAULT_RULES, Rule
-from txnflow.plans.inputs import money_events
-from txnflow.sources.catalog import ARRIVING_RECORDS, FRAUD_LABELS, PAYMENTS, TOPIC_RECORDS
+from txnflow.operators.rules import DEFAULT_RULES, RULE_HISTORY, Rule, RuleVersion
+from txnflow.plans.inputs import REPLAY_POLL, arriving, money_events
+from txnflow.sources.catalog import FRAUD_LABELS, PAYMENTS, TRANSFERS
+from txnflow.sources.deliveries import DELIVERY, Deliveries
 from txnflow.sources.store import Store
 from txnflow.streaming import spending as streams
 from txnflow.streaming.fraud import FRAUD_ALERTS, raise_fraud_alerts
+from txnflow.streaming.rules import RULE_MATCHES, add_rule_versions, apply_changing_rules
 
 
 def rule_set_matches(spark: SparkSession, data_dir: str, *, rule_set: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -23,6 +26,30 @@ def rule_set_matches(spark: SparkSession, data_dir: str, *, rule_set: Sequence[R
     return matches.select("kind", "id", "rule_id", "amount", "message")
 
 
+def changing_rules_stream(
+    spark: SparkSession, data_dir: str, *, history: Sequence[RuleVersion] = RULE_HISTORY
+) -> DataFrame:
+    """Each payment and transfer with the rule versions that match it at its own time.
+
+    The stored events are replayed to one running stream, cut at every other change of the rules. Each version is added
+    just before the first delivery that it governs.
+    """
+    source = Store(spark, data_dir)
+    cuts = sorted({version.starts_at for version in history if version.starts_at})[1::2]
+    delivery = sum((F.when(F.col("created_at") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    events = Deliveries(spark, {table: source.read(table).withColumn(DELIVERY, delivery) for table in (PAYMENTS, TRANSFERS)})
+    output = Store.scratch(spark)
+    query = apply_changing_rules(events.inbox, output, every=REPLAY_POLL)
+    try:
+        for number in events.numbers:
+            due = [one for one in history if not (one.starts_at and cuts[number:] and one.starts_at >= cuts[number])]
+            add_rule_versions(events.inbox, due)
+            events.hand_over(number, query)
+    finally:
+        query.stop()
+    return output.read_if_any(RULE_MATCHES)
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each configured cut-off would have raised over the stored history."""
     return rules.backtest(money_events(Store(spark, data_dir)))
@@ -71,7 +98,7 @@ def payment_anomaly_scores_stream(spark: SparkSession, data_dir: str) -> DataFra
 def anomaly_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the anomaly scores of the records that arrive after the history agree with the fraud verdicts."""
     store, output = Store(spark, data_dir), Store.scratch(spark)
-    streams.score_anomalies(Store(spark, data_dir, {TOPIC_RECORDS.name: store.location(ARRIVING_RECORDS)}), output)
+    streams.score_anomalies(arriving(store), output)
     return score_quality(output.read_if_any(streams.ANOMALY_SCORES), store.read(FRAUD_LABELS))
 
 

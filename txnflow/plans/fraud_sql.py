@@ -27,6 +27,20 @@ UNION ALL
 SELECT kind, id, 'no_account', amount, 'No account: ' || id FROM events WHERE coalesce(account, '') = ''
 """
 
+CHANGING_RULES_STREAM = f"""
+WITH events AS (
+    SELECT *, {utc_day("created_at")} AS day, if(isnan(amount), NULL, amount) AS number
+    FROM {MONEY_EVENTS} WHERE created_at IS NOT NULL
+)
+SELECT kind, id, 'high_amount' AS rule_id, if(day < '2025-03-10', 1, 2) AS version, amount, created_at
+FROM events WHERE number > 1000 AND (day < '2025-03-10' OR day < '2025-03-14' AND kind = 'transfer')
+UNION ALL
+SELECT kind, id, 'threshold_exceeded', 2 + sign(day - DATE '2025-03-08'), amount, created_at
+FROM events WHERE number >= if(day = '2025-03-08', 100, 10000)
+UNION ALL
+SELECT kind, id, 'no_account', 1, amount, created_at FROM events WHERE coalesce(account, '') = '' AND day >= '2025-03-12'
+"""
+
 THRESHOLD_BACKTEST = f"""
 WITH tested AS (
     SELECT kind, account, unnest(['at_least_100', 'above_1000', 'at_least_10000']) AS cut_off,

@@ -1,12 +1,23 @@
 """Inputs that several queries share."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from txnflow.operators.money_events import merge_events
-from txnflow.sources.catalog import PAYMENTS, TRANSFERS
+from txnflow.sources.catalog import ARRIVING_RECORDS, PAYMENTS, TOPIC_RECORDS, TRANSFERS
 from txnflow.sources.store import Store
 
+# How often a stream to which stored rows are replayed looks for the next delivery.
+REPLAY_POLL = timedelta(milliseconds=50)
+
 
 def money_events(store: Store) -> DataFrame:
     """The stored payments and transfers as one table of events."""
     return merge_events(store.read(PAYMENTS), store.read(TRANSFERS))
+
+
+def arriving(store: Store) -> Store:
+    """``store`` with the records that arrive after its history in the place of its topics."""
+    return replace(store, locations={TOPIC_RECORDS.name: store.location(ARRIVING_RECORDS)})

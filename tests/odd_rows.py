@@ -234,4 +234,5 @@ ODD_ROWS = {
     ]
     * 2,
     catalog.SERVICE_LOG_LINES: [],
+    catalog.ARRIVING_RECORDS: [row for row in TOPIC_RECORDS if row[0] in catalog.MONEY_TOPICS],
 }

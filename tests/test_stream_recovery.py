@@ -18,6 +18,8 @@ STREAMS = {
     for name, query in all_queries().items()
     if sql_of(query) and (name.endswith("_stream") or name == "requests_to_stored_alerts")
 }
+# Its result is a report on the batches themselves. The tests of monitoring take it through a crash.
+del STREAMS["detector_progress_stream"]
 # Tables that a job starts from rather than follows.
 STARTING_TABLES = {
     "alert_store_stream": [ALERTS],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.json_text import JsonSchema, as_text, json_type, last_per_key, parse_leading_fields
 from txnflow.functions.times import HOUR, floor_time, millis_between, shifted
 from txnflow.operators.ordering import scan_earlier
-from txnflow.operators.skew import union_all
+from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.catalog import ALERTS_TOPIC, PAYMENTS_TOPIC, POSITION, TRANSFERS_TOPIC
 
 # The lag above which the alert consumer is scaled out.
@@ -109,6 +109,14 @@ def audit_order(records: DataFrame) -> DataFrame:
     )
 
 
+def with_portion(records: DataFrame, portions: int) -> DataFrame:
+    """Each distinct record with its ``portion`` from 0, when every partition is cut evenly in offset order."""
+    partition, distinct = ["topic", "kafka_partition"], records.distinct()
+    placed = scan_earlier(distinct, partition, "kafka_offset", sums={"place": F.lit(1)})
+    sized = join_lookup(placed, distinct.groupBy(partition).count(), partition)
+    return sized.selectExpr(*records.columns, f"int({portions} * place div count) AS portion")
+
+
 def consumer_lag(records: DataFrame, stored: DataFrame, limit: int = LAG_LIMIT) -> DataFrame:
     """Per partition of one topic, how many offsets the ``stored`` rows trail its newest record."""
     offsets = _greatest_offsets(_progress(records, stored), "kafka_partition")

@@ -1,12 +1,23 @@
 """Queries on the content, order and consumption of the topics."""
 
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.operators import topic_health
+from txnflow.operators.copies import DEDUPE_HORIZON
 from txnflow.operators.topic_health import LAG_LIMIT
-from txnflow.sources.catalog import ALERTS, ALERTS_TOPIC
+from txnflow.plans.inputs import REPLAY_POLL, arriving
+from txnflow.sources.catalog import ALERTS, ALERTS_TOPIC, MONEY_TOPICS, TOPIC_RECORDS
+from txnflow.sources.deliveries import DELIVERY, Deliveries
 from txnflow.sources.store import Store
 from txnflow.sources.topics import read_topics
+from txnflow.streaming.dedupe import drop_recent_copies, read_outcomes
+from txnflow.streaming.detector import DETECTOR_PROGRESS, monitor_detector
 
 
 def alert_topic_replay(spark: SparkSession, data_dir: str, *, topic: str = ALERTS_TOPIC) -> DataFrame:
@@ -39,3 +50,37 @@ def consumer_lag_timeline(spark: SparkSession, data_dir: str, *, limit: int = LA
     """How far the stored alerts trailed the alert topic at the end of every hour."""
     store = Store(spark, data_dir)
     return topic_health.lag_timeline(read_topics(store, [ALERTS_TOPIC]), store.read(ALERTS), limit)
+
+
+def detector_progress_stream(
+    spark: SparkSession, data_dir: str, *, batches: int = 4, threshold: float = ALERT_THRESHOLD, limit: int = LAG_LIMIT
+) -> DataFrame:
+    """What the running detector reports per batch and partition while it drains the arriving records."""
+    backlog, output = arriving(Store(spark, data_dir)), Store.scratch(spark)
+    job = partial(monitor_detector, output=output, threshold=threshold, lag_limit=limit, upstream=backlog)
+    portions = F.lit(_drain(read_topics(backlog, MONEY_TOPICS), batches, job)).cast("array<int>")
+    progress = output.read_if_any(DETECTOR_PROGRESS).withColumn("batch", F.get(portions, F.col("batch").cast("int")))
+    return progress.withColumnRenamed("batch", "batch_no").drop("waiting_records", "duration_ms")
+
+
+def expiring_event_dedupe_stream(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, horizon: timedelta = DEDUPE_HORIZON
+) -> DataFrame:
+    """Whether each arriving record is passed on, is a copy of one within the horizon, or is behind the horizon."""
+    output = Store.scratch(spark)
+    job = partial(drop_recent_copies, output=output, topics=(), horizon=horizon)
+    _drain(read_topics(arriving(Store(spark, data_dir))), batches, job)
+    return read_outcomes(output).drop("record_value")
+
+
+def _drain(records: DataFrame, batches: int, job: Callable) -> list[int]:
+    """Feed ``records`` to a running ``job`` in even portions of every partition, and return those that had any."""
+    portioned = topic_health.with_portion(records, batches).withColumnRenamed("portion", DELIVERY)
+    deliveries = Deliveries(records.sparkSession, {TOPIC_RECORDS: portioned})
+    query = job(deliveries.inbox, every=REPLAY_POLL)
+    try:
+        for number in deliveries.numbers:
+            deliveries.hand_over(number, query)
+    finally:
+        query.stop()
+    return deliveries.numbers

@@ -1,6 +1,6 @@
 """The results of ``plans.topics`` in DuckDB's SQL."""
 
-from txnflow.plans.sql_parts import documents, field, floor_time, records
+from txnflow.plans.sql_parts import decimal_number, documents, field, floor_time, leading_json, records, text_field
 
 ALERT_TOPIC_REPLAY = f"""
 SELECT kafka_partition, kafka_offset, record_key, record_value,
@@ -82,3 +82,32 @@ extents AS (
 )
 SELECT *, newest_offset - coalesce(stored_offset, -1) AS lag, lag > 100 AS over_limit FROM offsets
 """
+
+DETECTOR_PROGRESS_STREAM = f"""
+WITH portioned AS (
+    SELECT *, {leading_json("record_value")} AS doc, max(kafka_offset) OVER own AS newest_offset,
+           (4 * (row_number() OVER (own ORDER BY kafka_offset) - 1) // count(*) OVER own)::INT AS batch_no
+    FROM (SELECT DISTINCT * FROM arriving_records WHERE topic IN ('payments.events', 'transfers.events'))
+    WINDOW own AS (PARTITION BY topic, kafka_partition)
+)
+SELECT batch_no, topic, kafka_partition, count(*) AS records_read, count(*) - count(doc) AS invalid_records,
+       count(*) FILTER ({decimal_number(text_field("doc", "amount"))} >= 10000) AS alerts,
+       max(kafka_offset) AS last_offset, max(newest_offset) - last_offset AS lag, lag > 100 AS over_limit
+FROM portioned GROUP BY batch_no, topic, kafka_partition
+"""
+
+EXPIRING_EVENT_DEDUPE_STREAM = """
+WITH clocked AS (
+    SELECT *, max(record_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS clock,
+           max(record_ts) OVER earlier_copies AS newest_copy, clock - INTERVAL 10 MINUTE AS cut_off
+    FROM (SELECT DISTINCT * FROM arriving_records)
+    WINDOW earlier_copies AS (
+        PARTITION BY topic, kafka_partition, record_key, record_value
+        ORDER BY kafka_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT topic, kafka_partition, kafka_offset, record_key, record_ts,
+       CASE WHEN record_ts < cut_off THEN 'late'
+            WHEN record_key IS NOT NULL AND newest_copy >= cut_off THEN 'duplicate' ELSE 'passed' END AS outcome
+FROM clocked
+"""

@@ -12,6 +12,7 @@ SERVER_ERROR = 500
 TOP_ENDPOINTS = 10
 DASHBOARD_RANGE = timedelta(minutes=15)
 _INTERVALS_PER_RUN = 10_000
+_PANELS = {"latency": "latency_ms", "amount": "amount"}
 _OVERALL_MEANS = {"overall_latency_ms": "latency_ms", "overall_amount": "amount"}
 
 
@@ -75,20 +76,26 @@ def top_terms_with_overall_averages(events: DataFrame, field: str = "endpoint",
     return listed.select(field, "position", "events", *means)
 
 
-def dashboard_panels(events: DataFrame, size: int = TOP_ENDPOINTS) -> DataFrame:
-    """The panels ``events_per_minute``, ``latency`` and ``amount``, one row per bucket."""
-    minutes = events_per_interval(events).select(
+def minute_totals(events: DataFrame) -> DataFrame:
+    """Per ``minute`` and endpoint, the ``events`` and the sum and count of each measure, from which means follow."""
+    sums = (fold(measure).alias(f"{panel}_{fold.__name__}") for panel, measure in _PANELS.items() for fold in (F.sum, F.count))
+    return events.groupBy(floor_time("ts", MINUTE).alias("minute"), "endpoint").agg(F.count("*").alias("events"), *sums)
+
+
+def dashboard_panels(totals: DataFrame, size: int = TOP_ENDPOINTS) -> DataFrame:
+    """The panels ``events_per_minute``, ``latency`` and ``amount`` from ``minute_totals``, one row per bucket."""
+    events = F.sum("events").alias("events")
+    every_minute = all_intervals(totals.agg(F.min("minute").alias("first"), F.max("minute").alias("last")), MINUTE)
+    minutes = every_minute.join(totals.groupBy(F.col("minute").alias("start")).agg(events), "start", "left").select(
         F.lit("events_per_minute").alias("panel"),
         F.substring(utc_text("start"), 1, len("yyyy-MM-dd HH:mm")).alias("bucket"),
-        "events",
+        F.zeroifnull("events").alias("events"),
         F.lit(None).cast("double").alias("mean_value"),
     )
-    endpoints = (
-        top_terms(events, size=size)
-        .withColumnsRenamed({"endpoint": "bucket", "mean_latency_ms": "latency", "mean_amount": "amount"})
-        .unpivot(["bucket", "events"], ["latency", "amount"], "panel", "mean_value")
-    )
-    return minutes.unionByName(endpoints)
+    means = (F.try_divide(F.sum(f"{panel}_sum"), F.sum(f"{panel}_count")).alias(panel) for panel in _PANELS)
+    endpoints = totals.where(F.isnotnull("endpoint")).groupBy(F.col("endpoint").alias("bucket")).agg(events, *means)
+    busiest = top_rows(endpoints, [F.desc("events"), "bucket"], size)
+    return minutes.unionByName(busiest.unpivot(["bucket", "events"], list(_PANELS), "panel", "mean_value"))
 
 
 def service_health(events: DataFrame, interval: timedelta = HOUR) -> DataFrame:

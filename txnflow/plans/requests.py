@@ -1,5 +1,6 @@
 """Queries on request events: the index, the dashboard and the models."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.functions.times import utc_day
 from txnflow.jobs import request_index, retention, training
 from txnflow.operators import request_metrics
+from txnflow.operators.health_rollup import SPAN_MINUTES, ranges_to_midnights
 from txnflow.operators.request_events import INDEXING_TAG
 from txnflow.operators.request_metrics import DASHBOARD_RANGE
 from txnflow.operators.sketches import latency_percentiles
 from txnflow.sources.catalog import REQUEST_EVENTS
 from txnflow.sources.period import Period
+from txnflow.sources.scratch import materialized
 from txnflow.sources.store import Store
-from txnflow.streaming import observability
+from txnflow.streaming import health, observability
 
 
 def request_event_indexing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dashboard panels over the last 15 minutes."""
     output = Store.scratch(spark)
     observability.refresh_dashboard(Store(spark, data_dir), output, every=None)
-    return output.read_if_any(observability.PANELS)
+    return observability.current_panels(output)
 
 
 def daily_index_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,14 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_metrics.service_health(_events(spark, data_dir)).withColumnRenamed("start", "hour_start")
 
 
+def service_health_rollup(spark: SparkSession, data_dir: str, *, span_minutes: Sequence[int] = SPAN_MINUTES) -> DataFrame:
+    """Requests, error rate and estimated p95 latency per endpoint up to each midnight, from minute summaries alone."""
+    output = Store.scratch(spark)
+    health.summarize_requests(Store(spark, data_dir), output)
+    ranges = materialized(ranges_to_midnights(output.read_if_any(health.MINUTE_SUMMARIES), span_minutes))
+    return health.stored_health(output, ranges).drop("range_start")
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, p95 and p99 latency per endpoint and day."""
     return latency_percentiles(_events(spark, data_dir))

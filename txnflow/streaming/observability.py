@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnflow.functions.times import MINUTE, micros
 from txnflow.operators.container_logs import parse_container_logs
 from txnflow.operators.request_events import enrich_request_events, parse_request_events
-from txnflow.operators.request_metrics import DASHBOARD_RANGE, dashboard_panels
-from txnflow.sources.caching import cached
+from txnflow.operators.request_metrics import DASHBOARD_RANGE, dashboard_panels, minute_totals
+from txnflow.operators.skew import union_all
 from txnflow.sources.catalog import LOG_LINES, POSITION, REQUEST_EVENTS, REQUESTS_TOPIC
-from txnflow.sources.period import FOREVER, Period
+from txnflow.sources.period import Period
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
@@ -40,8 +41,17 @@ RECENT_REQUESTS = replace(
     name="dashboard_history",
     schema="doc_id bigint, ts timestamp, endpoint string, latency_ms int, amount double",
 )
+RECENT_MINUTES = Table(
+    "dashboard_minutes",
+    "minute timestamp, endpoint string, events bigint, latency_sum bigint, latency_count bigint, amount_sum double,"
+    " amount_count bigint, newest timestamp, batch bigint",
+    key=("minute", "endpoint", "batch"),
+)
+# Every refresh adds its panels under its batch number.
 PANELS = Table(
-    "dashboard_panels", "panel string, bucket string, events bigint, mean_value double", key=("panel", "bucket")
+    "dashboard_panels",
+    "panel string, bucket string, events bigint, mean_value double, batch bigint",
+    key=("panel", "bucket", "batch"),
 )
 
 
@@ -76,19 +86,30 @@ def refresh_dashboard(
 ) -> StreamingQuery:
     """Keep the dashboard's panels current over the ``span`` that ends at the newest request event.
 
-    That span only ever moves forward, so events that are already behind it are not kept, and the days that it
-    has left expire.
+    Each refresh adds its events to the minute totals of the one before, and drops those that the span has left. Raw
+    events are read only for the first minute, which the span cuts. Those already behind the span are not kept, and the
+    days that it has left expire.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        newest_here = Period.newest(batch, "ts", span)
-        if not newest_here.ranges:
+    def handle(batch: DataFrame, number: int) -> None:
+        before = output.read_if_any(RECENT_MINUTES.of_batch(number - 1))
+        covered = Period.newest(batch.select("ts").union(before.select("newest")), "ts", span)
+        if not covered.ranges:
             return
-        output.append(RECENT_REQUESTS, batch.where(newest_here.holds("ts")))
-        newest = Period.newest(output.read(RECENT_REQUESTS, newest_here.widened(after=FOREVER)), "ts", span)
-        with cached(output.read(RECENT_REQUESTS, newest)) as covered:
-            output.replace(PANELS, dashboard_panels(covered))
-        output.expire(RECENT_REQUESTS, newest)
+        ((start, end),), arrived = covered.ranges, batch.where(covered.holds("ts"))
+        output.append(RECENT_REQUESTS, arrived)
+        first_minute = Period(((start, start - start % micros(MINUTE) + micros(MINUTE) - 1),))
+        whole = union_all([before.drop("newest"), minute_totals(arrived)]).where(F.unix_micros("minute") > start)
+        totals = whole.unionByName(minute_totals(output.read(RECENT_REQUESTS, first_minute)))
+        summed = totals.groupBy("minute", "endpoint").sum().toDF(*totals.columns)
+        output.append_batch(RECENT_MINUTES, summed.withColumn("newest", F.timestamp_micros(F.lit(end))), number)
+        output.append_batch(PANELS, dashboard_panels(output.read(RECENT_MINUTES.of_batch(number))), number)
+        output.expire(RECENT_REQUESTS, covered)
 
     events = source.stream(REQUEST_EVENTS).select(RECENT_REQUESTS.columns)
     return run_stream("refresh_dashboard", events, handle, output, every)
+
+
+def current_panels(store: Store) -> DataFrame:
+    """The panels of the last refresh."""
+    return store.read_if_any(PANELS.of_batch(store.last_batch(PANELS)))

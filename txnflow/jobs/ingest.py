@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txnflow.jobs.checks import require_total
@@ -18,6 +18,7 @@ from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, OUTBOX
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.files import Folder
+from txnflow.sources.scratch import materialized, scratch_scope
 from txnflow.sources.sequences import take_over
 from txnflow.sources.store import Store, upserted
 from txnflow.sources.table import Table
@@ -46,14 +47,15 @@ def queue_requests(source: Store, output: Store) -> None:
     output.append(QUEUED_OUTBOX, ingest.to_outbox(accepted, id_floor))
 
 
+@scratch_scope()
 def quarantine_requests(source: Store, output: Store) -> dict[str, int]:
     """Write the payment and transfer requests that fail validation, with every reason."""
-    requests = source.read(API_REQUESTS).where(F.col("route").isin([kind.route for kind in EVENT_KINDS]))
-    with cached(ingest.validate_requests(requests).select("request_id", "route", "body", "reasons")) as validated:
-        output.append(REJECTED_REQUESTS, ingest.rejections(validated))
-        accepted = ingest.accepted(validated).count()
-    quarantined = requests.join(output.read(REJECTED_REQUESTS), "request_id", "left_semi")
-    return require_total(requests.count(), accepted=accepted, rejected=quarantined.count())
+    counts, validated = Observation(), ingest.validate_requests(source.read(API_REQUESTS))
+    rejections = materialized(ingest.rejections(validated.observe(counts, F.count("*").alias("read"), ingest.count_rejected())))
+    output.append(REJECTED_REQUESTS, rejections)
+    quarantined = rejections.join(output.read(REJECTED_REQUESTS), "request_id", "left_semi").select("request_id")
+    read, rejected = counts.get["read"], counts.get["rejected"]
+    return require_total(read, accepted=read - rejected, rejected=quarantined.distinct().count())
 
 
 def open_ledger(output: Store, kind: EventKind, earlier: DataFrame | None) -> None:

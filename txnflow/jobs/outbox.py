@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from txnflow.jobs.checks import OutputCheckError, require_total
@@ -38,11 +39,13 @@ def mark_delivered(source: Store, output: Store) -> None:
 
 def clean_outbox(source: Store, output: Store) -> dict[str, int]:
     """Leave out the rows that are sent and confirmed by a record, and note why each other row stays."""
-    outbox = source.read(OUTBOX)
-    with cached(with_reason_to_keep(outbox, read_topics(source))) as judged:
-        total, removed = outbox.count(), judged.where(F.isnull("kept_because")).count()
-        output.replace(CLEANED_OUTBOX, judged.where(F.isnotnull("kept_because")))
-    return require_total(total, removed=removed, remaining=output.read(CLEANED_OUTBOX).count())
+    outbox, counts = source.read(OUTBOX), Observation()
+    is_empty, judged = outbox.isEmpty(), with_reason_to_keep(outbox, read_topics(source))
+    judged = judged.observe(counts, F.count("*").alias("read"), F.count_if(F.isnull("kept_because")).alias("removed"))
+    output.replace(CLEANED_OUTBOX, judged.where(F.isnotnull("kept_because")))
+    # Spark optimizes the plan of an empty table away, and the observation with it.
+    read, removed = (0, 0) if is_empty else (counts.get["read"], counts.get["removed"])
+    return require_total(read, removed=removed, remaining=output.read(CLEANED_OUTBOX).count())
 
 
 @scratch_scope()

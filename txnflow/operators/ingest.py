@@ -112,6 +112,11 @@ def rejections(validated: DataFrame) -> DataFrame:
     return validated.select("request_id", F.explode("reasons").alias("reason"), "route", "body")
 
 
+def count_rejected() -> Column:
+    """The aggregate that counts validated requests with any reason as ``rejected``."""
+    return F.count_if(F.size("reasons") > 0).alias("rejected")
+
+
 def latest_requests(requests: DataFrame) -> DataFrame:
     """The last accepted request for each event id. It replaces the whole stored row."""
     return first_per_key(requests, ["kind", "id"], [F.desc("received_at"), F.desc("request_id")]).drop("position")

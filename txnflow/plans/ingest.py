@@ -8,6 +8,7 @@ from txnflow.sources.catalog import PAYMENTS, TRANSFERS
 from txnflow.sources.store import Store
 from txnflow.streaming.alerts import DISTINCT_ALERTS
 from txnflow.streaming.ingest import requests_to_account_spend, requests_to_alerts
+from txnflow.streaming.monitoring import JOB_BATCHES, monitored
 from txnflow.streaming.spending import ACCOUNT_SPEND
 
 
@@ -67,3 +68,11 @@ def requests_to_account_spend_stream(spark: SparkSession, data_dir: str) -> Data
     output = Store.scratch(spark)
     requests_to_account_spend(Store(spark, data_dir), output)
     return output.read_if_any(ACCOUNT_SPEND)
+
+
+def observed_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingest, relay and detector report to have read, rejected, published and alerted on the way to the alerts."""
+    output = monitored(Store.scratch(spark))
+    requests_to_alerts(Store(spark, data_dir), output)
+    counts = output.read_if_any(JOB_BATCHES).select("job", F.explode("observed").alias("measure", "rows"))
+    return counts.groupBy("job", "measure").agg(F.sum("rows").alias("rows")).where("rows > 0")

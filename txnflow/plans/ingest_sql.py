@@ -75,3 +75,14 @@ FROM (
 )
 WHERE account IS NOT NULL AND isfinite(amount) GROUP BY kind, account
 """
+
+OBSERVED_JOB_COUNTS = f"""
+WITH {_REQUESTS}, counts(job, measure, rows) AS (
+    SELECT 'ingest_requests', 'read', count(*) FROM requests
+    UNION ALL SELECT 'ingest_requests', 'rejected', count(*) FROM requests ANTI JOIN accepted USING (request_id)
+    UNION ALL SELECT 'relay_outbox', unnest(['read', 'published']), count(*) FROM accepted
+    UNION ALL SELECT 'threshold_detector', 'read', count(*) FROM accepted
+    UNION ALL SELECT 'threshold_detector', 'alerted', count(*) FROM accepted WHERE amount >= 10000
+)
+FROM counts WHERE rows > 0
+"""

@@ -58,7 +58,8 @@ def detect_threshold_alerts(
     source: Store, output: Store, *, threshold: float = ALERT_THRESHOLD, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish an alert, under the event's key, for each payment or transfer that reaches the threshold."""
-    raised = alerts.to_alert_records(alerts.large_events(stream_topics(source, MONEY_TOPICS), threshold))
+    records = stream_topics(source, MONEY_TOPICS).observe("records", F.count("*").alias("read"))
+    raised = alerts.to_alert_records(alerts.large_events(records, threshold))
     return _publish_alerts(raised, output, Producer.THRESHOLD_DETECTOR, every)
 
 
@@ -85,7 +86,8 @@ def _publish_alerts(raised: DataFrame, output: Store, producer: Producer, every:
     def handle(batch: DataFrame, number: int) -> None:
         publish(output, producer, batch.dropDuplicates(["origin"]), number, order=["kafka_offset"])
 
-    return run_stream(producer.name.lower(), records, handle, output, every)
+    counted = records.observe("alerts", F.count("*").alias("alerted"))
+    return run_stream(producer.name.lower(), counted, handle, output, every)
 
 
 def store_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD
@@ -46,7 +47,8 @@ def ingest_requests(source: Store, output: Store, *, every: timedelta | None = N
                     start(store, kind, latest)
 
     requests, tables = ingest.validate_requests(source.stream(API_REQUESTS)), [kind.table for kind in EVENT_KINDS]
-    return run_stream("ingest_requests", requests, handle, output, every, upserts=tables)
+    counted = requests.observe("requests", F.count("*").alias("read"), ingest.count_rejected())
+    return run_stream("ingest_requests", counted, handle, output, every, upserts=tables)
 
 
 def requests_to_account_spend(source: Store, output: Store, *, every: timedelta | None = None) -> list[StreamingQuery]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.operators import change_feed
-from txnflow.operators.outbox import QUEUE_ORDER, after_relay, is_pending, route_outbox
+from txnflow.operators.outbox import QUEUE_ORDER, after_relay, has_topic, is_pending, route_outbox
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import CHANGES_TOPIC, OUTBOX, POSITION, TOPIC_RECORDS
 from txnflow.sources.store import Store
@@ -31,10 +31,13 @@ def relay_outbox(source: Store, output: Store, *, every: timedelta | None = RELA
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        publish(output, Producer.OUTBOX_RELAY, route_outbox(batch.where(is_pending())), number, QUEUE_ORDER)
-        output.upsert(RELAYED_OUTBOX, after_relay(batch))
+        with cached(batch):
+            publish(output, Producer.OUTBOX_RELAY, route_outbox(batch.where(is_pending())), number, QUEUE_ORDER)
+            output.upsert(RELAYED_OUTBOX, after_relay(batch))
 
-    return run_stream("relay_outbox", source.stream(OUTBOX), handle, output, every, upserts=[RELAYED_OUTBOX])
+    counts = F.count("*").alias("read"), F.count_if(is_pending() & has_topic()).alias("published")
+    rows = source.stream(OUTBOX).observe("outbox", *counts)
+    return run_stream("relay_outbox", rows, handle, output, every, upserts=[RELAYED_OUTBOX])
 
 
 def route_outbox_changes(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

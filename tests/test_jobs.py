@@ -207,6 +207,22 @@ def test_alerts_and_logs_expire_by_their_own_settings(source, output):
     ]
 
 
+def test_a_late_delivery_from_another_folder_expires_no_newer_day(spark, source, output):
+    late = Store(spark, f"{source.root}/late")
+    for store, days in ((source, dict(enumerate(range(-1, 7)))), (late, {99: 2})):
+        deliver(store, catalog.REQUEST_EVENTS, [{"doc_id": n, "ts": at(days=day)} for n, day in days.items()])
+        alerted = [(catalog.ALERTS_TOPIC, 0, n, None, "abc", at(days=day)) for n, day in days.items()]
+        deliver(store, catalog.TOPIC_RECORDS, alerted)
+        deliver(store, catalog.LOG_LINES, [])
+        retention.apply_retention(store, output)
+        retention.retain_alerts_and_logs(store, output)
+    for table in (catalog.REQUEST_EVENTS, retention.RETAINED_ALERTS):
+        assert day_folders(output, table) == [f"2025-03-{day}" for day in range(10, 17)]
+    expected = [(at(days=day).date(), 1 + (day == 2), day >= 0) for day in range(-1, 7)]
+    for report in (retention.REQUEST_INDICES, retention.ALERT_AND_LOG_INDICES):
+        assert rows_of(output.read(report), "day", "documents", "kept") == expected
+
+
 def test_the_outbox_is_replayed_in_order_per_key(spark, source, output, monkeypatch):
     monkeypatch.setattr(Store, "scratch", lambda _: output)
     keys = [None, *["hot"] * 60, *map(str, range(120))]
@@ -246,6 +262,16 @@ def test_migration_takes_its_schema_and_quarantines_original_values(source, outp
     assert json.loads(original) == {"id": 2, "amount": 9.95, "created_at": "2025-03-10T00:00:00.000001Z"}
 
 
+@pytest.mark.parametrize("rows", [0, 3])
+def test_batch_jobs_report_their_counts(source, output, rows):
+    topic = catalog.PAYMENTS_TOPIC
+    deliver(source, catalog.API_REQUESTS, [payment_request(n, n, "p" * n, n) for n in range(rows)])
+    deliver(source, catalog.OUTBOX, [{"id": n, "type": topic, "aggregate_id": f"k{n}", "sent": True} for n in range(rows)])
+    deliver(source, catalog.TOPIC_RECORDS, records(topic, [None]))
+    assert ingest.quarantine_requests(source, output) == {"accepted": rows * 2 // 3, "rejected": rows // 3}
+    assert outbox.clean_outbox(source, output) == {"removed": rows // 3, "remaining": rows * 2 // 3}
+
+
 def test_counts_that_do_not_add_up_fail_a_job():
     with pytest.raises(OutputCheckError):
         require_total(3, accepted=1, rejected=1)

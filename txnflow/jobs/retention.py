@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.times import DAY, floor_time, utc_day
 from txnflow.operators.alerts import enrich_alerts
 from txnflow.operators.container_logs import parse_container_logs
+from txnflow.operators.skew import first_per_key, union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import ALERTS_TOPIC, LOG_LINES, POSITION, REQUEST_EVENTS
 from txnflow.sources.concurrency import concurrently
@@ -37,14 +38,14 @@ ALERT_AND_LOG_INDICES = Table(
 RETAINED_ALERTS = Table(
     "retained_alerts",
     "kafka_partition int, kafka_offset bigint, record_key string, record_value string, record_ts timestamp,"
-    " amount double, risk_level string",
+    " amount double, risk_level string, size_bytes bigint",
     key=POSITION,
     dated_by="record_ts",
 )
 RETAINED_LOGS = Table(
     "retained_logs",
     "file_path string, line_no bigint, container_id string, parsed boolean, message string, log_stream string,"
-    " ts timestamp",
+    " ts timestamp, size_bytes bigint",
     key=LOG_LINES.key,
     dated_by="ts",
 )
@@ -53,8 +54,9 @@ RETAINED_LOGS = Table(
 @scratch_scope()
 def apply_retention(source: Store, output: Store, *, keep_days: int = KEEP_DAYS) -> None:
     """Keep the newest ``keep_days`` calendar days of request events, and list every daily index."""
-    indices = _retain(output, REQUEST_EVENTS, source.read(REQUEST_EVENTS), REQUEST_FAMILY, keep_days)
+    indices, kept = _admit(output, REQUEST_EVENTS, source.read(REQUEST_EVENTS), REQUEST_INDICES, REQUEST_FAMILY, keep_days)
     _report(output, REQUEST_INDICES, indices)
+    output.expire(REQUEST_EVENTS, kept)
 
 
 @scratch_scope()
@@ -62,34 +64,51 @@ def retain_alerts_and_logs(
     source: Store, output: Store, *, alert_days: int = KEEP_DAYS, log_days: int = KEEP_DAYS
 ) -> None:
     """Keep the newest calendar days of alerts and of container logs, and list every index with its size."""
-    alerts = enrich_alerts(read_topics(source, [ALERTS_TOPIC]).distinct())
-    with cached(parse_container_logs(source.read(LOG_LINES).distinct())) as logs, concurrently(output.spark) as start:
-        of_alerts = start(_retain, output, RETAINED_ALERTS, alerts, ALERT_FAMILY, alert_days, "record_value")
-        of_logs = start(_retain, output, RETAINED_LOGS, logs, LOG_FAMILY, log_days, "line")
-    _report(output, ALERT_AND_LOG_INDICES, of_alerts.result().union(of_logs.result()))
+    alerts = _sized(enrich_alerts(read_topics(source, [ALERTS_TOPIC]).distinct()), "record_value")
+    logs = _sized(parse_container_logs(source.read(LOG_LINES).distinct()), "line")
+    with cached(logs), concurrently(output.spark) as start:
+        of_alerts = start(_admit, output, RETAINED_ALERTS, alerts, ALERT_AND_LOG_INDICES, ALERT_FAMILY, alert_days)
+        of_logs = start(_admit, output, RETAINED_LOGS, logs, ALERT_AND_LOG_INDICES, LOG_FAMILY, log_days)
+    (alert_indices, kept_alerts), (log_indices, kept_logs) = of_alerts.result(), of_logs.result()
+    _report(output, ALERT_AND_LOG_INDICES, alert_indices.unionByName(log_indices))
+    output.expire(RETAINED_ALERTS, kept_alerts)
+    output.expire(RETAINED_LOGS, kept_logs)
 
 
-def _retain(
-    output: Store, table: Table, documents: DataFrame, family: str, keep_days: int, content: str | None = None
-) -> DataFrame:
-    """Add the kept ``documents`` that ``table`` lacks, expire its other days, and describe each index."""
+def _sized(documents: DataFrame, content: str) -> DataFrame:
+    return documents.withColumn("size_bytes", F.zeroifnull(F.octet_length(content)))
+
+
+def _admit(
+    output: Store, table: Table, documents: DataFrame, report: Table, family: str, keep_days: int
+) -> tuple[DataFrame, Period]:
+    """Add the kept ``documents`` that ``table`` lacks. Returns a row for each index, and the period that is kept.
+
+    The newest day is that of the table and the delivery together. An index is described by what the table holds; an
+    expired one by its last ``report``, or by the delivery if that has more of it.
+    """
     if keep_days < 1:
         raise ValueError("at least the newest day is kept")
-    time = table.dated_by
-    days = documents.groupBy(utc_day(time).alias("day")).agg(
-        F.count("*").alias("documents"),
-        F.sum(F.zeroifnull(F.octet_length(content or F.lit("")))).alias("size_bytes"),
-        F.min(time).alias("first_ts"),
-        F.max(time).alias("last_ts"),
-    )
-    days = materialized(days.withColumn("midnight", floor_time("last_ts", DAY)))
+    delivered = materialized(_days(documents, table.dated_by))
+    reported = output.read_if_any(report).where(F.col("index_name").startswith(f"{family}-"))
+    midnight = F.timestamp_seconds(F.unix_date("day") * F.lit(int(DAY.total_seconds())).cast("long"))
+    days = union_all([delivered, _days(output.read_if_any(table), table.dated_by)]).select(midnight.alias("midnight"))
     midnights = Period.newest(days, "midnight", (keep_days - 1) * DAY)
     kept = Period(midnights.widened(after=DAY - timedelta.resolution).ranges, undated=True)
-    output.append(table, documents.where(kept.holds(time)))
-    if kept.ranges:
-        output.expire(table, kept)
+    output.append(table, documents.where(kept.holds(table.dated_by)))
+
+    views = [_days(output.read(table), table.dated_by), reported, delivered]
+    ranked = union_all(view.withColumn("view", F.lit(number)) for number, view in enumerate(views))
+    fullest = first_per_key(ranked, ["day"], [F.desc("documents"), "view"]).withColumn("midnight", midnight)
     name = F.concat_ws("-", F.lit(family), F.coalesce(F.date_format("day", "yyyy.MM.dd"), F.lit("undated")))
-    return days.withColumns({"family": F.lit(family), "index_name": name, "kept": kept.holds("midnight")})
+    labels = {"family": F.lit(family), "index_name": name, "kept": kept.holds("midnight")}
+    return materialized(fullest.withColumns(labels)), kept
+
+
+def _days(documents: DataFrame, time: str) -> DataFrame:
+    sizes = [F.sum("size_bytes").alias("size_bytes")] if "size_bytes" in documents.columns else []
+    extent = F.min(time).alias("first_ts"), F.max(time).alias("last_ts")
+    return documents.groupBy(utc_day(time).alias("day")).agg(F.count("*").alias("documents"), *extent, *sizes)
 
 
 def _report(output: Store, table: Table, indices: DataFrame) -> None:

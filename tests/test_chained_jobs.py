@@ -1,20 +1,23 @@
 """Jobs that follow what ingest writes, and what a micro-batch costs as a stream ages. Requests are made up."""
 
 import json
-from datetime import date, timedelta
+from contextlib import suppress
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, deliver, rows_of
+from tests.building import at, deliver, rows_of, wait_until
 from tests.crashing import crash_after_writes
 from txnflow.jobs.alerts import RULE_METRICS, measure_rules
 from txnflow.sources import parquet
-from txnflow.sources.catalog import API_REQUESTS, AUTH_EVENTS, OUTBOX, PAYMENTS, PAYMENTS_TOPIC
+from txnflow.sources.catalog import API_REQUESTS, AUTH_EVENTS, OUTBOX, PAYMENTS, PAYMENTS_TOPIC, TRANSFERS
 from txnflow.sources.topics import read_topics
 from txnflow.streaming import fraud, spending
-from txnflow.streaming.ingest import ingest_requests
+from txnflow.streaming.ingest import ingest_requests, requests_to_account_spend
 from txnflow.streaming.outbox import relay_outbox
 
 FIVE_MINUTES = timedelta(minutes=5)
@@ -51,7 +54,28 @@ def test_totals_windows_and_alerts_follow_ingest_through_replacements_and_a_rest
     assert rows_of(plain(output.location(spending.SPEND_WINDOWS)), "account", "events", "total") == [("b", 3, 11_001)]
     assert rows_of(plain(output.location(fraud.FRAUD_ALERTS)), "source_id", "subject", "ts") == [("q", "b", at(30))]
     measure_rules(output, output)
-    assert rows_of(output.read(RULE_METRICS), "rule_id", "matches") == [("velocity", 1)]
+    [(rule_id, matches, latency_ms)] = rows_of(output.read(RULE_METRICS), "rule_id", "matches", "max_latency_ms")
+    assert (rule_id, matches) == ("velocity", 1)
+    assert started < at(30) + timedelta(milliseconds=latency_ms) < datetime.now(UTC)
+
+
+def test_plain_readers_see_a_replacement_while_the_streams_idle(spark, source, output):
+    def plain(table, column: str) -> list:
+        with suppress(FileNotFoundError):
+            return pq.read_table(output.location(table))[column].to_pylist()
+
+    deliver(source, PAYMENTS, [{"id": "p", "account_id": "a", "amount": 1.0}])
+    deliver(source, TRANSFERS, [])
+    deliver(source, API_REQUESTS, [])
+    prompt = replace(output, fold_after=timedelta(seconds=1))
+    queries = requests_to_account_spend(source, prompt, every=timedelta(milliseconds=200))
+    try:
+        for number, amount in enumerate([5, 700]):
+            deliver(source, API_REQUESTS, [payment(number, number, "p", "a", amount)])
+            wait_until(lambda due=[amount]: plain(PAYMENTS, "amount") == plain(spending.ACCOUNT_SPEND, "total") == due)
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def test_the_relay_keeps_a_keys_order_and_opens_no_more_files_as_it_ages(source, output):

@@ -62,7 +62,7 @@ def raise_fraud_alerts(
     """Publish and store an alert for spend over the threshold within ``span``, and for a run of failed logins.
 
     A late refund, a replaced payment or a late successful login can disprove an alert. It then leaves the table,
-    and a notice goes to the topic of withdrawals.
+    and a notice goes to the topic of withdrawals. Records carry the time of their micro-batch, which a retry repeats.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -73,10 +73,12 @@ def raise_fraud_alerts(
                 failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), failures)
                 start(output.append, UNUSABLE_ROWS, unusable.withColumn("batch", F.lit(number)))
             with cached(velocity.result().unionByName(failed_logins.result())) as changes:
-                _write_changes(output, changes, number)
+                raised_at = F.timestamp_micros(F.lit(batch.agg(F.max("batch_time")).first()[0]).cast("long"))
+                _write_changes(output, changes.withColumn("raised_at", raised_at), number)
 
     tables = [FRAUD_ALERTS, LOGIN_HISTORY, OPEN_RUNS]
-    return run_stream("raise_fraud_alerts", _inputs(source), handle, output, every, upserts=tables)
+    inputs = _inputs(source).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+    return run_stream("raise_fraud_alerts", inputs, handle, output, every, upserts=tables)
 
 
 def matches_per_rule(store: Store) -> DataFrame:
@@ -163,7 +165,7 @@ def _to_records(changes: DataFrame, batch: int) -> DataFrame:
         F.when(F.col("raised"), ALERTS_TOPIC).otherwise(WITHDRAWALS_TOPIC).alias("topic"),
         F.col("source_id").alias("record_key"),
         F.to_json(alert, {"timeZone": "UTC"}).alias("record_value"),
-        F.col("ts").alias("record_ts"),
+        F.col("raised_at").alias("record_ts"),
         F.concat_ws("/", F.lit(batch), "rule_id", "source_id").alias("origin"),
     )
 

@@ -264,10 +264,10 @@ def test_migration_takes_its_schema_and_quarantines_original_values(source, outp
 
 @pytest.mark.parametrize("rows", [0, 3])
 def test_batch_jobs_report_their_counts(source, output, rows):
-    topic = catalog.PAYMENTS_TOPIC
+    sent = {"type": "t", "payload": "{}", "sent": True}
     deliver(source, catalog.API_REQUESTS, [payment_request(n, n, "p" * n, n) for n in range(rows)])
-    deliver(source, catalog.OUTBOX, [{"id": n, "type": topic, "aggregate_id": f"k{n}", "sent": True} for n in range(rows)])
-    deliver(source, catalog.TOPIC_RECORDS, records(topic, [None]))
+    deliver(source, catalog.OUTBOX, [{"id": n, "aggregate_id": f"k{n}", **sent} for n in range(rows)])
+    deliver(source, catalog.TOPIC_RECORDS, records("t", ["{}"]))
     assert ingest.quarantine_requests(source, output) == {"accepted": rows * 2 // 3, "rejected": rows // 3}
     assert outbox.clean_outbox(source, output) == {"removed": rows // 3, "remaining": rows * 2 // 3}
 

@@ -35,6 +35,7 @@ def test_totals_windows_and_alerts_follow_ingest_through_replacements_and_a_rest
         spending.flag_spend_windows(output, output, slide=FIVE_MINUTES)
         fraud.raise_fraud_alerts(output, output)
 
+    started = datetime.now(UTC)
     deliver(output, AUTH_EVENTS, [])
     deliver(source, API_REQUESTS, [payment(1, -5, "p", "a", 6000), payment(2, -4, "q", "a", 6000)])
     run_all()
@@ -67,7 +68,7 @@ def test_plain_readers_see_a_replacement_while_the_streams_idle(spark, source, o
     deliver(source, PAYMENTS, [{"id": "p", "account_id": "a", "amount": 1.0}])
     deliver(source, TRANSFERS, [])
     deliver(source, API_REQUESTS, [])
-    prompt = replace(output, fold_after=timedelta(seconds=1))
+    prompt = replace(output, publish_after=timedelta(seconds=1))
     queries = requests_to_account_spend(source, prompt, every=timedelta(milliseconds=200))
     try:
         for number, amount in enumerate([5, 700]):

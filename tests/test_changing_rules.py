@@ -15,7 +15,7 @@ from txnflow.streaming.rules import RULE_MATCHES, RULE_VERSIONS, RULES_USED, add
 
 
 def pay(source, *payments: tuple[str, float, float | None]) -> None:
-    rows = [{"id": name, "amount": x, "created_at": None if second is None else at(second)} for name, x, second in payments]
+    rows = [{"id": name, "amount": x, "created_at": None if s is None else at(s)} for name, x, s in payments]
     deliver(source, PAYMENTS, rows)
 
 

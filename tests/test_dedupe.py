@@ -33,7 +33,7 @@ def test_outcomes_at_the_edges_of_the_horizon(spark):
     assert rows_of(judge_copies(frame(spark, TOPIC_RECORDS, RECORDS)), "kafka_offset", "outcome") == OUTCOMES
 
 
-@pytest.mark.parametrize(("first", "writes"), [([0, 1, 2], 2), ([0, 1, 2, 3, 5, 6, 8], 4)], ids=["in order", "disordered"])
+@pytest.mark.parametrize(("first", "writes"), [([0, 1, 2], 2), ([0, 1, 2, 3, 5, 6, 8], 3)], ids=["in order", "mixed"])
 def test_deliveries_and_a_crash_change_no_outcome(source, output, first, writes):
     deliver(source, TOPIC_RECORDS, [RECORDS[offset] for offset in first])
     dedupe.drop_recent_copies(source, output)
@@ -54,6 +54,7 @@ def test_a_batch_meets_no_more_keys_as_the_history_grows(source, output):
 
     with patch.object(dedupe, "judge_copies", counting_judge):
         for start in range(0, 900, 300):
-            deliver(source, TOPIC_RECORDS, [(PAYMENTS_TOPIC, 0, n, str(n), "", at(n)) for n in range(start, start + 300)])
+            offsets = range(start, start + 300)
+            deliver(source, TOPIC_RECORDS, [(PAYMENTS_TOPIC, 0, n, str(n), "", at(n)) for n in offsets])
             dedupe.drop_recent_copies(source, output, horizon=timedelta(seconds=9))
     assert compared == [300, 310, 310]

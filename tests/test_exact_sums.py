@@ -27,10 +27,12 @@ PAID = [
 
 @pytest.mark.parametrize("limit", [10_000, -0.015, 3e200])
 def test_sums_of_partial_sums_match_fractions(spark, limit):
-    draw, groups = random.Random(1), [[LARGEST, LARGEST, -LARGEST, -LARGEST, 0.01], [3e200, 0.01], [3e200, -0.01], [-0.01]]
+    draw = random.Random(1)
+    groups = [[LARGEST, LARGEST, -LARGEST, -LARGEST, 0.01], [3e200, 0.01], [3e200, -0.01], [-0.01]]
     for _ in range(400):
         one, other, exponent = draw.randrange(10**14), draw.randrange(10**14), draw.randrange(-2, 293)
-        cancelling = [float(f"{digits}e{exponent}") for digits in (one, other, draw.choice([0, 0, 1, -1]) - one - other)]
+        refund = draw.choice([0, 0, 1, -1]) - one - other
+        cancelling = [float(f"{digits}e{exponent}") for digits in (one, other, refund)]
         groups.append([*cancelling, draw.randrange(-(10**7), 10**7) / 100])
     rows = [(number, draw.randrange(2), amount) for number, amounts in enumerate(groups) for amount in amounts]
     amounts = frame(spark, "number int, half int, amount double", rows)
@@ -39,7 +41,8 @@ def test_sums_of_partial_sums_match_fractions(spark, limit):
     totals = halves.groupBy("number").agg(summed)
     exact = [sum(Fraction(repr(amount)) for amount in amounts) for amounts in groups]
     assert rows_of(totals.select("number", money.money("cents"), money.exceeds(F.col("cents"), limit))) == [
-        (number, total if abs(total) < 10**16 else None, total > Fraction(repr(limit))) for number, total in enumerate(exact)
+        (number, total if abs(total) < 10**16 else None, total > Fraction(repr(limit)))
+        for number, total in enumerate(exact)
     ]
 
 
@@ -66,13 +69,16 @@ def test_large_amounts_that_nearly_cancel_across_deliveries(source, output):
         for job in (spending.total_money_by_day, spending.flag_spend_windows, raise_fraud_alerts):
             job(source, output)
     assert [total for _, total in rows_of(output.read(spending.DAILY_TOTALS), "day", "total")] == [None, 20_000, None]
-    assert rows_of(output.read(spending.SPEND_WINDOWS), "account", "total") == [("narrow", 20_000)] * 5 + [("wide", None)] * 5
+    windows = rows_of(output.read(spending.SPEND_WINDOWS), "account", "total")
+    assert windows == [("narrow", 20_000)] * 5 + [("wide", None)] * 5
     assert rows_of(output.read(FRAUD_ALERTS), "subject") == [("narrow",)] * 4 + [("wide",)] * 3
 
 
 def test_a_replaced_amount_is_taken_back_exactly(spark, source):
-    deliver(source, PAYMENTS, [{"id": str(n), "account_id": "a", "amount": x} for n, x in enumerate([1e300, -3e40, 0.07])])
+    stored = {"0": 1e300, "1": -3e40, "2": 0.07}
+    deliver(source, PAYMENTS, [{"id": event, "account_id": "a", "amount": x} for event, x in stored.items()])
     deliver(source, TRANSFERS, [])
     bodies = [json.dumps({"id": event, "accountId": "a", "amount": x}) for event, x in (("0", 1e40), ("new", 2e40))]
     deliver(source, API_REQUESTS, [(n, at(), "POST /events/payments", None, body) for n, body in enumerate(bodies)])
-    assert rows_of(ingest.requests_to_account_spend_stream(spark, source.root)) == [("payment", "a", 4, Decimal("0.07"))]
+    totals = ingest.requests_to_account_spend_stream(spark, source.root)
+    assert rows_of(totals) == [("payment", "a", 4, Decimal("0.07"))]

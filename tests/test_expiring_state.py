@@ -34,7 +34,7 @@ def test_state_stays_flat_while_late_and_hot_keys_still_count(source, output, na
 
     def events(count: int, keys: list[str], start: int, end: int) -> list[dict]:
         times = (draw.randrange(start, end, 10) for _ in range(count))
-        return [event(next(numbers), second, draw.choice(keys), draw.choice(kinds), draw.randrange(3)) for second in times]
+        return [event(next(numbers), time, draw.choice(keys), draw.choice(kinds), draw.randrange(3)) for time in times]
 
     for step in range(4):
         now, regulars = 1800 * step, [f"regular{number}" for number in range(12)]

@@ -40,7 +40,8 @@ def test_whole_number(check):
 
 def test_cents_use_the_shortest_decimal_form_and_go_half_up(check):
     cases = {2.675: [Decimal("2.68")], -1.005: [Decimal("-1.01")], 0.004: [0], float("inf"): None, None: None}
-    cases |= {1e15 + 0.5: [Decimal("1000000000000000.5")], -2e23: [0, Decimal("-0.2")], 1.25e46: [0, 25 * 10**20, Decimal("0.01")]}
+    cases |= {1e15 + 0.5: [Decimal("1000000000000000.5")], -2e23: [0, Decimal("-0.2")]}
+    cases |= {1.25e46: [0, 25 * 10**20, Decimal("0.01")]}
     check(money.cents, cases, "double")
 
 

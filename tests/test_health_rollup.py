@@ -22,11 +22,15 @@ def assert_describes(figures: tuple, events: list[dict]) -> None:
     latencies = sorted(event["latency_ms"] for event in events if event["latency_ms"] is not None)
     errors, n = sum((event["status_code"] or 0) >= 500 for event in events), len(latencies)
     assert tuple(figures[:4]) == (len(events), errors, errors / len(events), n)
-    assert latencies[max(94 * n // 100, 1) - 1] <= figures[4] <= latencies[-(-96 * n // 100) - 1] if n else figures[4] is None
+    if latencies:
+        assert latencies[max(94 * n // 100, 1) - 1] <= figures[4] <= latencies[-(-96 * n // 100) - 1]
+    else:
+        assert figures[4] is None
 
 
 def test_ranges_up_to_each_midnight(spark, odd_data):
-    events = [row for row in pq.read_table(odd_data / "request_events.parquet").to_pylist() if row["endpoint"] is not None]
+    stored = pq.read_table(odd_data / "request_events.parquet").to_pylist()
+    events = [event for event in stored if event["endpoint"] is not None]
     ends = {event["ts"].replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1) for event in events}
     expected = defaultdict(list)
     for event, end, span in product(events, ends, (15, 360, 10_080)):
@@ -43,7 +47,8 @@ def test_late_deliveries_and_any_ranges_of_whole_minutes(spark, source, output,
 
     def event(number: int, second: int) -> dict:
         latency = draw.choice([None, -1, 0, *[round(draw.lognormvariate(8, 2))] * 9])
-        return {"doc_id": number, "ts": at(second), "endpoint": "/a", "status_code": draw.choice([200, 500, None]), "latency_ms": latency}
+        status = draw.choice([200, 500, None])
+        return {"doc_id": number, "ts": at(second), "endpoint": "/a", "status_code": status, "latency_ms": latency}
 
     events = [event(n, draw.randrange(120) if n % 8 else draw.randrange(-150_000, 150_000)) for n in range(60_000)]
     deliver(source, REQUEST_EVENTS, events[:30_000])
@@ -61,7 +66,8 @@ def test_late_deliveries_and_any_ranges_of_whole_minutes(spark, source, output,
     ranges = {(at(60 * start), at(60 * end)) for start, end in minutes}
     frame(spark, "range_start timestamp, range_end timestamp", ranges).write.parquet(str(tmp_path / "ranges"))
     health.report_health(output, output, ranges=str(tmp_path / "ranges"))
-    found = {row[:2]: row[2:] for row in rows_of(output.read(health.HEALTH_REPORT), "range_start", "range_end", *FIGURES)}
+    report = rows_of(output.read(health.HEALTH_REPORT), "range_start", "range_end", *FIGURES)
+    found = {row[:2]: row[2:] for row in report}
     for start, end in ranges:
         if covered := [event for event in events if start <= event["ts"] < end]:
             assert_describes(found.pop((start, end)), covered)

@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from txnflow.jobs import alerts, ingest, logs, outbox, retention, users
 from txnflow.jobs.checks import OutputCheckError, require_total
 from txnflow.plans.outbox import outbox_ordered_replay
 from txnflow.sources import catalog
+from txnflow.sources.snapshots import latest_rows
 from txnflow.sources.topics import PUBLISHED, read_topics
 from txnflow.streaming import chat, fraud, spending
 from txnflow.streaming.alerts import DEAD_LETTERS, DISTINCT_ALERTS, READABLE_RECORDS, split_dead_letters
@@ -61,17 +63,18 @@ def test_a_late_request_is_queued_but_does_not_replace_a_newer_one(source, outpu
 
 def test_the_whole_path_runs_continuously(source, output):
     deliver(source, catalog.API_REQUESTS, [])
+    output = replace(output, publish_after=timedelta(days=1))
     queries = requests_to_alerts(source, output, threshold=100, every=timedelta(milliseconds=300))
     try:
         deliver(source, catalog.API_REQUESTS, [payment_request(1, 0, "small", 99), payment_request(2, 0, "large", 100)])
         deadline = time.monotonic() + 180
-        while output.read_if_any(DISTINCT_ALERTS).isEmpty() and time.monotonic() < deadline:
+        while latest_rows(output, DISTINCT_ALERTS).isEmpty() and time.monotonic() < deadline:
             assert [query.exception() for query in queries] == [None] * 4
             time.sleep(0.5)
     finally:
         for query in queries:
             query.stop()
-    assert rows_of(output.read(DISTINCT_ALERTS)) == [("large", "unknown", 100.0, "threshold_exceeded")]
+    assert rows_of(latest_rows(output, DISTINCT_ALERTS)) == [("large", "unknown", 100.0, "threshold_exceeded")]
 
 
 def test_a_row_without_a_topic_is_published_once_it_is_corrected(source, output):

@@ -19,6 +19,7 @@ from txnflow.sources.log_files import read_log_files
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized, scratch_folder, scratch_scope
 from txnflow.sources.sequences import take_over
+from txnflow.sources.snapshots import latest_rows, publish_snapshot, record_changes
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer
 
@@ -42,24 +43,26 @@ def test_append_ignores_what_a_killed_write_left_behind(spark, source, output):
     assert rows_of(output.read(ITEMS)) == [(1, "a")]
 
 
-def test_upserts_are_read_at_once_and_folded_into_plain_parquet(spark, output):
+def test_recorded_changes_are_published_as_plain_parquet(spark, output):
     expected = {key: "first" for key in range(8)}
-    output.upsert(ITEMS, frame(spark, ITEMS, expected.items()))
+    record_changes(output, ITEMS, frame(spark, ITEMS, expected.items()), 8)
     for step in range(3):
         changed = {0: f"step {step}", step: "back", 10 + step: "new"}
-        output.upsert(ITEMS, frame(spark, ITEMS, [*changed.items(), (step + 2, None)]), removed=F.isnull("value"))
+        rows = frame(spark, ITEMS, [*changed.items(), (step + 2, None)])
+        record_changes(output, ITEMS, rows, 9 + step, removed=F.isnull("value"))
         expected |= changed
         del expected[step + 2]
-    assert rows_of(output.read(ITEMS)) == sorted(expected.items())
-    output.fold(ITEMS)
+    assert rows_of(latest_rows(output, ITEMS)) == sorted(expected.items())
+    publish_snapshot(output, ITEMS)
     assert rows_of(spark.read.parquet(output.location(ITEMS))) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("moves_before_crash", [1, 2, 4, 5])
-def test_a_fold_rewrites_only_changed_days_and_survives_a_crash(spark, output, moves_before_crash):
-    output.upsert(DATED, frame(spark, DATED, [(1, at()), (2, at(days=1)), (3, at(days=2))]))
+def test_a_snapshot_rewrites_only_changed_days_and_survives_a_crash(spark, output, moves_before_crash):
+    record_changes(output, DATED, frame(spark, DATED, [(1, at()), (2, at(days=1)), (3, at(days=2))]), 0)
     untouched = [name for name in output.read(DATED).inputFiles() if "2025-03-12" in name]
-    output.upsert(DATED, frame(spark, DATED, [(4, at(1)), (2, at(days=1)), (5, None)]), removed=F.col("id") == 2)
+    record_changes(output, DATED, frame(spark, DATED, []), 1)
+    record_changes(output, DATED, frame(spark, DATED, [(4, at(1)), (2, at(days=1)), (5, None)]), 2, F.col("id") == 2)
     move_to, moves = Folder.move_to, count()
 
     def move_or_crash(folder, location):
@@ -68,8 +71,8 @@ def test_a_fold_rewrites_only_changed_days_and_survives_a_crash(spark, output, m
         move_to(folder, location)
 
     with patch.object(Folder, "move_to", move_or_crash), pytest.raises(Crash):
-        output.fold(DATED)
-    output.fold(DATED)
+        publish_snapshot(output, DATED)
+    publish_snapshot(output, DATED)
     plain = spark.read.parquet(output.location(DATED))
     assert rows_of(plain, "id") == [(1,), (3,), (4,), (5,)]
     assert set(untouched) < set(plain.inputFiles())

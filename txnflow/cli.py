@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from txnflow.operators.rules import Rule, load_rules
 from txnflow.registry import all_jobs, all_queries
 from txnflow.session import build_session
-from txnflow.sources.store import BATCH_BYTES, FOLD_AFTER, Store
+from txnflow.sources.store import BATCH_BYTES, PUBLISH_AFTER, Store
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace, settings: dict[str, Any]) -> None:
     source = Store(spark, arguments.source, dict(arguments.read), arguments.batch_bytes)
-    timing = {"fold_after": arguments.fold_after, "patience": arguments.monitor}
+    timing = {"publish_after": arguments.publish_after, "patience": arguments.monitor}
     output = Store(spark, arguments.output, dict(arguments.write), arguments.batch_bytes, **timing)
     result = arguments.function(source, output, **settings)
     if isinstance(result, dict):
@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
             )
         command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per micro-batch")
         span = _OPTIONS_BY_TYPE[timedelta]
-        command.add_argument("--fold-after", **span, default=FOLD_AFTER, help="delay until plain readers see changes")
+        command.add_argument("--publish-after", **span, default=PUBLISH_AFTER, help="delay until changes are published")
         command.add_argument("--monitor", **span, help="record each micro-batch, and flag a stall of this length")
 
     queries = commands.add_parser("query", help="evaluate a query").add_subparsers(required=True, metavar="QUERY")

@@ -20,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(time: datetime) -> int:
+    """The microseconds from the epoch to ``time``, which is UTC if it has no zone."""
+    return micros(time.replace(tzinfo=time.tzinfo or UTC) - EPOCH)
+
+
 def interval_text(span: timedelta) -> str:
     """``span`` as triggers, watermarks and time windows take it."""
     return f"{micros(span)} microseconds"

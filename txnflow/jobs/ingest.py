@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from txnflow.jobs.checks import require_total
 from txnflow.operators import ingest
-from txnflow.operators.ingest import EVENT_KINDS, PAYMENT, TRANSFER, EventKind
+from txnflow.operators.ingest import PAYMENT, TRANSFER, EventKind
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS, OUTBOX
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.files import Folder
 from txnflow.sources.scratch import materialized, scratch_scope
 from txnflow.sources.sequences import take_over
-from txnflow.sources.store import Store, upserted
+from txnflow.sources.snapshots import upserted
+from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
 REJECTED_REQUESTS = Table(
@@ -51,7 +52,8 @@ def queue_requests(source: Store, output: Store) -> None:
 def quarantine_requests(source: Store, output: Store) -> dict[str, int]:
     """Write the payment and transfer requests that fail validation, with every reason."""
     counts, validated = Observation(), ingest.validate_requests(source.read(API_REQUESTS))
-    rejections = materialized(ingest.rejections(validated.observe(counts, F.count("*").alias("read"), ingest.count_rejected())))
+    validated = validated.observe(counts, F.count("*").alias("read"), ingest.count_rejected())
+    rejections = materialized(ingest.rejections(validated))
     output.append(REJECTED_REQUESTS, rejections)
     quarantined = rejections.join(output.read(REJECTED_REQUESTS), "request_id", "left_semi").select("request_id")
     read, rejected = counts.get["read"], counts.get["rejected"]

@@ -68,5 +68,8 @@ def look_up_accounts(source: Store, output: Store, *, account: str | None = None
     if (account is None) == (accounts is None):
         raise ValueError("name either one account or a table of accounts")
     stored = movements_by_account(source)
-    found = stored.matching(source.spark.read.parquet(accounts).select("account")) if accounts else stored.select([account])
+    if accounts:
+        found = stored.matching(source.spark.read.parquet(accounts).select("account"))
+    else:
+        found = stored.select([account])
     output.replace(ACCOUNT_HISTORY, account_histories(found, source.read_if_any(ALERTS)))

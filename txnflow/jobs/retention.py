@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.times import DAY, floor_time, utc_day
+from txnflow.functions.times import DAY, utc_day
 from txnflow.operators.alerts import enrich_alerts
 from txnflow.operators.container_logs import parse_container_logs
 from txnflow.operators.skew import first_per_key, union_all
@@ -54,7 +54,8 @@ RETAINED_LOGS = Table(
 @scratch_scope()
 def apply_retention(source: Store, output: Store, *, keep_days: int = KEEP_DAYS) -> None:
     """Keep the newest ``keep_days`` calendar days of request events, and list every daily index."""
-    indices, kept = _admit(output, REQUEST_EVENTS, source.read(REQUEST_EVENTS), REQUEST_INDICES, REQUEST_FAMILY, keep_days)
+    events = source.read(REQUEST_EVENTS)
+    indices, kept = _admit(output, REQUEST_EVENTS, events, REQUEST_INDICES, REQUEST_FAMILY, keep_days)
     _report(output, REQUEST_INDICES, indices)
     output.expire(REQUEST_EVENTS, kept)
 

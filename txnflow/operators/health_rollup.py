@@ -23,7 +23,7 @@ _LEVELS = (DAY, HOUR, MINUTE)
 
 
 def minute_summaries(events: DataFrame) -> DataFrame:
-    """Per endpoint and ``minute``, its ``requests``, ``errors``, latency ``samples`` and the sketch of ``latencies``."""
+    """Per endpoint and ``minute``: ``requests``, ``errors``, latency ``samples`` and a sketch of ``latencies``."""
     return (
         events.where(F.isnotnull("endpoint"))
         .groupBy("endpoint", floor_time("ts", MINUTE).alias("minute"))
@@ -49,7 +49,8 @@ def health_over(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
     many ranges share it, so many long ranges cost little more than one.
     """
     pieces = _pieces(ranges.distinct())
-    cells = [F.struct(_seconds(level).alias("length"), F.unix_seconds(floor_time("minute", level)).alias("start")) for level in _LEVELS]
+    starts = {level: F.unix_seconds(floor_time("minute", level)).alias("start") for level in _LEVELS}
+    cells = [F.struct(_seconds(level).alias("length"), start) for level, start in starts.items()]
     in_cells = summaries.select("*", F.inline(F.array(*cells)))
     wanted = join_lookup(in_cells, pieces.select("length", "start").distinct(), ["length", "start"], "left_semi")
     per_piece = wanted.groupBy("endpoint", "length", "start").agg(*merged())

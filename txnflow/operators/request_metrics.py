@@ -78,8 +78,10 @@ def top_terms_with_overall_averages(events: DataFrame, field: str = "endpoint",
 
 def minute_totals(events: DataFrame) -> DataFrame:
     """Per ``minute`` and endpoint, the ``events`` and the sum and count of each measure, from which means follow."""
-    sums = (fold(measure).alias(f"{panel}_{fold.__name__}") for panel, measure in _PANELS.items() for fold in (F.sum, F.count))
-    return events.groupBy(floor_time("ts", MINUTE).alias("minute"), "endpoint").agg(F.count("*").alias("events"), *sums)
+    totals = [F.count("*").alias("events")]
+    for panel, measure in _PANELS.items():
+        totals += [F.sum(measure).alias(f"{panel}_sum"), F.count(measure).alias(f"{panel}_count")]
+    return events.groupBy(floor_time("ts", MINUTE).alias("minute"), "endpoint").agg(*totals)
 
 
 def dashboard_panels(totals: DataFrame, size: int = TOP_ENDPOINTS) -> DataFrame:

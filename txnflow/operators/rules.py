@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.json_text import JsonSchema
 from txnflow.functions.numbers import decimal_number
-from txnflow.functions.times import EPOCH, micros
+from txnflow.functions.times import epoch_micros
 from txnflow.sources.catalog import POSITION
 
 
@@ -64,6 +64,9 @@ RULE_HISTORY = (
 # The cut-offs in use: the development threshold, the high-amount rule and the production threshold.
 CUT_OFFS = {"at_least_100": "amount >= 100", "above_1000": "amount > 1000", "at_least_10000": "amount >= 10000"}
 
+# Further from the epoch than any event, in microseconds.
+_FAR = 1 << 62
+
 RULE_EVENT = JsonSchema("id string, amount string")
 
 
@@ -94,9 +97,9 @@ def apply_rule_versions(events: DataFrame, versions: Sequence[RuleVersion]) -> D
     """
     time, matches = F.unix_micros("created_at"), []
     for _, of_rule in groupby(sorted(versions, key=attrgetter("rule_id", "version")), attrgetter("rule_id")):
-        until = 1 << 62
+        until = _FAR
         for one in reversed(list(of_rule)):
-            start = micros(one.starts_at.replace(tzinfo=one.starts_at.tzinfo or UTC) - EPOCH) if one.starts_at else -1 << 62
+            start = epoch_micros(one.starts_at) if one.starts_at else -_FAR
             if one.condition and start < until:
                 applies = time.between(start, until - 1) & F.expr(one.condition)
                 matches.append(F.when(applies, F.struct(F.lit(one.rule_id), F.lit(one.version))))

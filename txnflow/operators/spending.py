@@ -66,7 +66,8 @@ def _trailing_totals(instants: DataFrame, span: int, limbs: int) -> DataFrame:
     """
     both = f"stack(2, instant, 1, instant + {span + 1}, -1) AS (instant, sign)"
     steps = instants.selectExpr("account", "total", "events", both).withColumn("tick", F.expr("3 * instant + sign"))
-    shares = {f"limb{place}": F.zeroifnull(F.get("total", place)) for place in range(limbs)} | {"count": F.col("events")}
+    shares = {f"limb{place}": F.zeroifnull(F.get("total", place)) for place in range(limbs)}
+    shares["count"] = F.col("events")
     sums = {name: share * F.col("sign") for name, share in shares.items()}
     *total, count = (F.col(name) + share for name, share in shares.items())
     return (
@@ -119,14 +120,19 @@ def above_own_baseline(payments: DataFrame, days: int = 7, min_payments: int = 5
     ).select("id", "account_id", "amount", cents(F.col("amount")).alias("cents"), utc_day("created_at").alias("day"))
     days_before = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     count, limbs = F.col("baseline_payments"), limbs_for(payments)
+    of_days_before = {
+        "baseline_payments": F.sum(count).over(days_before),
+        "total": sum_cents("total", limbs, days_before),
+    }
     baselines = (
         paid.groupBy("account_id", "day")
         .agg(F.count("*").alias("baseline_payments"), sum_cents("cents", limbs).alias("total"))
-        .withColumns({"baseline_payments": F.sum(count).over(days_before), "total": sum_cents("total", limbs, days_before)})
+        .withColumns(of_days_before)
         .where(count >= min_payments)
     )
     return (
         join_lookup(paid, baselines, ["account_id", "day"])
         .where(exceeds(limbwise(lambda own, total: own * count - total * factor, "cents", "total"), 0))
-        .select("id", "account_id", money("cents").alias("amount"), count, mean_of("total", count).alias("baseline_mean"))
+        .withColumns({"amount": money("cents"), "baseline_mean": mean_of("total", count)})
+        .select("id", "account_id", "amount", count, "baseline_mean")
     )

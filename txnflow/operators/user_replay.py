@@ -32,7 +32,8 @@ def judge_commands(users: DataFrame, commands: DataFrame, referrers: DataFrame)
     ``referrers`` has one column, the ids of users who cannot be deleted.
     """
     checked = materialized(_with_refusals(users, with_sequence(commands, ARRIVAL_ORDER), referrers))
-    taken = refused_claims(_steps(users, checked.where(F.isnull("refusal")))).withColumn("conflict", F.lit("email_taken"))
+    refused = refused_claims(_steps(users, checked.where(F.isnull("refusal"))))
+    taken = refused.withColumn("conflict", F.lit("email_taken"))
     outcome = F.coalesce("refusal", "conflict", F.lit("applied"))
     return checked.join(taken, SEQUENCE, "left").select(*commands.columns, outcome.alias("outcome"))
 

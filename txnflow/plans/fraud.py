@@ -37,8 +37,8 @@ def changing_rules_stream(
     source = Store(spark, data_dir)
     cuts = sorted({version.starts_at for version in history if version.starts_at})[1::2]
     delivery = sum((F.when(F.col("created_at") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    events = Deliveries(spark, {table: source.read(table).withColumn(DELIVERY, delivery) for table in (PAYMENTS, TRANSFERS)})
-    output = Store.scratch(spark)
+    numbered = {table: source.read(table).withColumn(DELIVERY, delivery) for table in (PAYMENTS, TRANSFERS)}
+    events, output = Deliveries(spark, numbered), Store.scratch(spark)
     query = apply_changing_rules(events.inbox, output, every=REPLAY_POLL)
     try:
         for number in events.numbers:

@@ -38,7 +38,8 @@ UNION ALL
 SELECT kind, id, 'threshold_exceeded', 2 + sign(day - DATE '2025-03-08'), amount, created_at
 FROM events WHERE number >= if(day = '2025-03-08', 100, 10000)
 UNION ALL
-SELECT kind, id, 'no_account', 1, amount, created_at FROM events WHERE coalesce(account, '') = '' AND day >= '2025-03-12'
+SELECT kind, id, 'no_account', 1, amount, created_at
+FROM events WHERE coalesce(account, '') = '' AND day >= '2025-03-12'
 """
 
 THRESHOLD_BACKTEST = f"""

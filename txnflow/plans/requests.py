@@ -82,7 +82,9 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_metrics.service_health(_events(spark, data_dir)).withColumnRenamed("start", "hour_start")
 
 
-def service_health_rollup(spark: SparkSession, data_dir: str, *, span_minutes: Sequence[int] = SPAN_MINUTES) -> DataFrame:
+def service_health_rollup(
+    spark: SparkSession, data_dir: str, *, span_minutes: Sequence[int] = SPAN_MINUTES
+) -> DataFrame:
     """Requests, error rate and estimated p95 latency per endpoint up to each midnight, from minute summaries alone."""
     output = Store.scratch(spark)
     health.summarize_requests(Store(spark, data_dir), output)

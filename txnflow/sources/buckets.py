@@ -51,7 +51,7 @@ class BucketedTable:
         swapping.swap_in(self.store.spark, self._location)
 
     def append(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Add those of ``rows`` that the table lacks, going by its key. The number of buckets stays that of the first."""
+        """Add those of ``rows`` that the table lacks, going by its key. Only the first call sets the ``buckets``."""
         if not self.store.has(self.table):
             self.replace(rows, buckets)
             return
@@ -131,7 +131,7 @@ class BucketedTable:
         quoted = uri.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.table.schema}, {_SLOT} string) USING parquet"
-            f" OPTIONS ('parquet.bloom.filter.enabled#{_SLOT}' = 'true', 'parquet.bloom.filter.adaptive.enabled' = 'true')"
+            f" OPTIONS ('parquet.bloom.filter.enabled#{_SLOT}' true, 'parquet.bloom.filter.adaptive.enabled' true)"
             f" CLUSTERED BY ({_SLOT}) SORTED BY ({_SLOT}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
         )
         spark.catalog.refreshTable(name)

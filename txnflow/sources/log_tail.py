@@ -57,13 +57,13 @@ class LogTail(DataSource):
         return "log_path string, file_no int, byte_offset bigint, line binary"
 
     def streamReader(self, schema: StructType) -> "LogReader":
-        folder, pattern, skip_lost, size = (self.options[key] for key in ("folder", "pattern", "skip_lost", "split_bytes"))
-        return LogReader(folder, pattern, skip_lost == "true", int(size))
+        given = self.options
+        return LogReader(given["folder"], given["pattern"], given["skip_lost"] == "true", int(given["split_bytes"]))
 
 
 @dataclass
 class Split(InputPartition):
-    """The whole lines from byte ``start`` to byte ``end`` of the file that has ``mark``, whatever its name is by now."""
+    """The lines from byte ``start`` to byte ``end`` of the file that has ``mark``, whatever its name is by now."""
 
     log_path: str
     file_no: int

@@ -25,9 +25,10 @@ def scan(spark: SparkSession, table: Table, location: str, period: Period | None
     return rows.where(period.holds(table.dated_by)) if period else rows
 
 
-def day_names(folder: Folder) -> list[str]:
-    """The names of the day folders directly in ``folder``."""
-    return [name for name in folder.names() if name.startswith(f"{DAY_FOLDER}=")]
+def day_names(spark: SparkSession, location: str) -> list[str]:
+    """The distinct names of the day folders below ``location``."""
+    names = {path.rpartition("/")[2] for path in _day_folders(spark, location)}
+    return sorted(name for name in names if name.startswith(f"{DAY_FOLDER}="))
 
 
 def _day_folders(spark: SparkSession, path: str) -> list[str]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.times import DAY, EPOCH, micros, utc_day
+from txnflow.functions.times import DAY, EPOCH, epoch_micros, micros, utc_day
 from txnflow.sources.table import DAY_FOLDER
 
 MAX_RANGES = 16
@@ -27,8 +27,7 @@ class Period:
     @classmethod
     def between(cls, start: datetime, end: datetime) -> Period:
         """From ``start`` to ``end``. A time without a zone is UTC."""
-        first, last = (micros(time.replace(tzinfo=time.tzinfo or UTC) - EPOCH) for time in (start, end))
-        return cls(((first, last),))
+        return cls(((epoch_micros(start), epoch_micros(end)),))
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Period:

@@ -1,31 +1,25 @@
-"""A folder of named tables: the input or the output of a job.
-
-Every table is plain Parquet with one row per key. Parquet has no ``MERGE``, so a stream does not rewrite a table
-for each micro-batch: it appends the changed rows to ``<table>.pending``, and folds them in within a set time.
-"""
+"""A folder of named tables, each plain Parquet with one row per key: the input or the output of a job."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators.skew import first_per_key
 from txnflow.sources import jdbc, parquet, swapping
 from txnflow.sources.caching import cached
 from txnflow.sources.files import Folder
 from txnflow.sources.literals import literal_rows
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import scratch_folder
-from txnflow.sources.table import LEDGER, Table
+from txnflow.sources.table import CHANGES, LEDGER, Table
 
 BATCH_BYTES = 256 << 30
-FOLD_AFTER = timedelta(minutes=1)
-PENDING = ".pending"
+PUBLISH_AFTER = timedelta(minutes=1)
 
 
 @dataclass(frozen=True)
@@ -37,7 +31,7 @@ class Store:
         locations: Other places for single tables, by name. An input may be a ``jdbc:`` URL, and the
             topics may be at ``kafka://<bootstrap servers>``.
         batch_bytes: How much of a backlog a stream takes into one micro-batch.
-        fold_after: How long after a micro-batch a running stream starts to bring its changes into the plain files.
+        publish_after: How long after a micro-batch a running stream starts to publish the tables that it changed.
         patience: If set, streams into this store are monitored, and count as stalled after this long.
     """
 
@@ -45,7 +39,7 @@ class Store:
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     batch_bytes: int = BATCH_BYTES
-    fold_after: timedelta = FOLD_AFTER
+    publish_after: timedelta = PUBLISH_AFTER
     patience: timedelta | None = None
 
     @classmethod
@@ -62,20 +56,12 @@ class Store:
         return self.location(table).startswith(jdbc.SCHEME) or self._files(table).exists()
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The rows of ``table``, pending ones included. With a ``period``, only its day folders are opened."""
+        """The rows of ``table``. With a ``period``, only its day folders are opened."""
         location = self.location(table)
         if location.startswith(jdbc.SCHEME):
             rows = jdbc.read(self.spark, table, location)
             return rows.where(period.holds(table.dated_by)) if period else rows
-        rows = parquet.scan(self.spark, table, self._files(table).location, period).select(table.columns)
-        if not self._pending(table).exists():
-            return rows
-        changes, order = self._changes(table, period), [*table.least_wins, F.col("change").cast("long").desc()]
-        if table.least_wins:
-            rivals = rows.join(changes, list(table.key), "left_semi").withColumn("row_removed", F.lit(False))
-            changes = changes.unionByName(rivals, allowMissingColumns=True)
-        changes = first_per_key(changes, table.key, order)
-        return upserted(rows, changes, table.key, removed=F.col("row_removed"))
+        return parquet.scan(self.spark, table, self._files(table).location, period).select(table.columns)
 
     def read_if_any(self, table: Table, period: Period | None = None) -> DataFrame:
         """Like ``read``, but a table that nothing was written to yet is empty."""
@@ -102,7 +88,7 @@ class Store:
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a table that only grows, as a stream that picks up new files."""
-        if Folder(self.spark, self.location(table) + LEDGER).exists() or self._pending(table).exists():
+        if any(Folder(self.spark, self.location(table) + suffix).exists() for suffix in (LEDGER, CHANGES)):
             raise ValueError(f"the rows of {table.name} change, so only a ledger of them can be followed")
         return parquet.follow(self.spark, table, self.location(table), self.batch_bytes).select(table.columns)
 
@@ -129,42 +115,17 @@ class Store:
         folders = (name.partition("batch=") for name in Folder(self.spark, self.location(table)).names())
         return max((int(number) for _, _, number in folders if number), default=-1)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> None:
-        """Insert or overwrite ``rows``, one per key, or drop those that are ``removed``. Only they are written."""
-        if not self.has(table):
-            self.replace(table, rows.where(~F.lit(removed)))
-            return
-        pending, changes = self._pending(table), _with_removed_flag(table)
-        flagged = changes.shape(rows.withColumn("row_removed", F.lit(removed)))
-        number = sum(name.startswith("change=") for name in pending.names())
-        swapping.write_new(flagged, changes, f"{pending.location}/change={number}")
-
-    def fold(self, table: Table) -> None:
-        """Bring the pending rows into the table's own files. Of a dated table only their days are rewritten."""
-        location = self.location(table)
-        swapping.swap_in(self.spark, location)
-        if not (pending := self._pending(table)).exists():
-            return
-        if table.dated_by and parquet.day_names(self._files(table)):
-            days = {day for change in pending.names() for day in parquet.day_names(pending.child(change))}
-            rows = self.read(table, Period.of_folders(days))
-            swapping.write_new(table.shape(rows), table, location + swapping.NEXT_DAYS, sorted(days))
-        elif not self._changes(table).isEmpty():
-            swapping.write_new(table.shape(self.read(table)), table, location + swapping.NEXT_TABLE)
-        swapping.swap_in(self.spark, location)
-        swapping.archive(self.spark, location, PENDING)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which may stem from the table itself, the whole table. The old one is archived."""
+    def replace(self, table: Table, rows: DataFrame, days: Sequence[str] = ()) -> None:
+        """Make ``rows``, which may stem from it, the whole table or its folders ``days``. The old ones are archived."""
         location = self.location(table)
         swapping.swap_in(self.spark, location)
-        swapping.write_new(table.shape(rows), table, location + swapping.NEXT_TABLE)
-        swapping.archive(self.spark, location, PENDING)
+        successor = location + (swapping.NEXT_DAYS if days else swapping.NEXT_TABLE)
+        swapping.write_new(table.shape(rows), table, successor, days)
         swapping.swap_in(self.spark, location)
 
     def expire(self, table: Table, kept: Period) -> None:
         """Move the day folders outside ``kept`` to the table's archive. Undated rows stay."""
-        for day in parquet.day_names(self._files(table)):
+        for day in parquet.day_names(self.spark, self.location(table)):
             if not kept.touches_folder(day):
                 swapping.archive(self.spark, self.location(table), f"/{day}")
 
@@ -172,20 +133,3 @@ class Store:
         """The table's folder, or its successor if a swap was interrupted."""
         successor = Folder(self.spark, self.location(table) + swapping.NEXT_TABLE)
         return successor if successor.exists() else Folder(self.spark, self.location(table))
-
-    def _pending(self, table: Table) -> Folder:
-        return Folder(self.spark, self.location(table) + PENDING)
-
-    def _changes(self, table: Table, period: Period | None = None) -> DataFrame:
-        numbered = replace(_with_removed_flag(table), folders=("change",))
-        return parquet.scan(self.spark, numbered, self._pending(table).location, period)
-
-
-def upserted(rows: DataFrame, changes: DataFrame, key: Sequence[str], removed: Column | bool = False) -> DataFrame:
-    """``rows`` after ``changes``, one per key, have replaced, added or ``removed`` theirs."""
-    unchanged = rows.join(changes, list(key), "left_anti").select(rows.columns)
-    return unchanged.union(changes.where(~F.lit(removed)).select(rows.columns))
-
-
-def _with_removed_flag(table: Table) -> Table:
-    return replace(table, schema=f"{table.schema}, row_removed boolean")

@@ -45,7 +45,7 @@ def swap_in(spark: SparkSession, location: str) -> None:
         archive(spark, location)
         table.move_to(location)
     if (days := Folder(spark, location + NEXT_DAYS)).exists():
-        for day in parquet.day_names(days):
+        for day in parquet.day_names(spark, days.location):
             archive(spark, location, f"/{day}")
             if days.child(day).names():
                 days.child(day).move_to(f"{location}/{day}")

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 DAY_FOLDER = "day"
 LEDGER = ".ledger"
+CHANGES = ".changes"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Table:
             UTC day of it, with undated rows in a folder of their own.
         folders: Text columns, not part of ``schema``, that name folders above the day.
         suffix: For a companion of the table ``name``, what it adds to that table's location.
-        least_wins: Columns that rank the versions of a key. An upsert that ranks after the stored row is ignored.
+        least_wins: Columns that rank the versions of a key. A change that ranks after the stored row is ignored.
     """
 
     name: str

@@ -12,6 +12,7 @@ from txnflow.operators.audits import ALERT_DEADLINE, alert_delays
 from txnflow.operators.skew import union_all
 from txnflow.sources.catalog import ALERTS_TOPIC, MONEY_TOPICS
 from txnflow.sources.period import Period
+from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
@@ -44,11 +45,11 @@ def measure_alert_delays(
     alert_times = stream_topics(source, [ALERTS_TOPIC]).selectExpr("record_key", "record_ts AS alert_ts").dropna()
     first_events = union_all([event_times, alert_times]).groupBy("record_key").agg(F.min("event_ts").alias("event_ts"))
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         touched = batch.where(F.isnotnull("event_ts")).drop("alert_ts")
         output.append(ALERT_TIMES, batch.where(F.isnotnull("alert_ts")).distinct())
         answers = output.read(ALERT_TIMES, Period.of(touched, "event_ts").widened(after=deadline))
-        output.upsert(ALERT_DELAYS, alert_delays(touched, answers, deadline))
+        record_changes(output, ALERT_DELAYS, alert_delays(touched, answers, deadline), number)
 
     updates = union_all([first_events, alert_times])
     return run_stream("measure_alert_delays", updates, after_state(handle), output, every, "update", [ALERT_DELAYS])

@@ -16,6 +16,7 @@ from txnflow.sources.catalog import ALERTS, ALERTS_TOPIC, CHANGES_TOPIC, MONEY_T
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import Period
 from txnflow.sources.sequences import take_over
+from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer, publish, record_origin, stream_topics
@@ -105,8 +106,8 @@ def store_distinct_alerts(source: Store, output: Store, *, every: timedelta | No
     """Store one alert per event, type and amount, however often it is published. Alerts need a key."""
     rows = alerts.to_alert_rows(stream_topics(source, [ALERTS_TOPIC])).where(F.isnotnull("event_id"))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        output.upsert(DISTINCT_ALERTS, batch)
+    def handle(batch: DataFrame, number: int) -> None:
+        record_changes(output, DISTINCT_ALERTS, batch, number)
 
     # An aggregation, unlike dropDuplicates, reduces the copies of one alert before they are shuffled.
     distinct = rows.groupBy(DISTINCT_ALERTS.columns).count()
@@ -116,8 +117,8 @@ def store_distinct_alerts(source: Store, output: Store, *, every: timedelta | No
 def dedupe_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Keep the first copy of each published alert, however far apart its copies arrive."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        output.upsert(FIRST_COPIES, batch)
+    def handle(batch: DataFrame, number: int) -> None:
+        record_changes(output, FIRST_COPIES, batch, number)
 
     firsts = alerts.first_copies(stream_topics(source, [ALERTS_TOPIC]))
     return run_stream("dedupe_alerts", firsts, handle, output, every, "update", [FIRST_COPIES])
@@ -142,15 +143,15 @@ def flag_alert_bursts(
 ) -> StreamingQuery:
     """Keep a table of the windows with many alerts of one risk level, recounting those that get new ones."""
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as rated:
             output.append(RATED_ALERTS, rated)
             starts = Period.of(rated.select(floor_time("record_ts", window).alias("start")), "start")
         touched = output.read(RATED_ALERTS, starts.widened(after=window - timedelta.resolution))
-        output.upsert(BURSTS, alerts.alert_bursts(touched, window, limit))
+        record_changes(output, BURSTS, alerts.alert_bursts(touched, window, limit), number)
 
     rated_alerts = alerts.enrich_alerts(stream_topics(source, [ALERTS_TOPIC])).select(RATED_ALERTS.columns)
-    return run_stream("flag_alert_bursts", rated_alerts, handle, output, every, upserts=[BURSTS])
+    return run_stream("flag_alert_bursts", rated_alerts, handle, output, every, snapshots=[BURSTS])
 
 
 def split_dead_letters(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

@@ -10,6 +10,7 @@ from txnflow.functions.times import shifted
 from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.period import Period
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -59,7 +60,7 @@ class Arrivals:
         """``near`` for a dated table of the store, opening only the day folders in question."""
         if not self._output.has(table):
             return self._output.empty(table)
-        rows = self._output.read(table, self._period.widened(before, after))
+        rows = latest_rows(self._output, table, self._period.widened(before, after))
         return self.near(rows, table.dated_by, before, after, key)
 
     def together_with(self, stored: DataFrame) -> DataFrame:
@@ -77,11 +78,11 @@ class Arrivals:
         return Period.of(self._batch, self._history.dated_by)
 
 
-def write_difference(output: Store, table: Table, before: DataFrame, after: DataFrame) -> None:
-    """Make the part of ``table`` that holds the rows ``before`` hold those ``after``, writing what differs."""
+def record_difference(output: Store, table: Table, before: DataFrame, after: DataFrame, batch: int) -> None:
+    """Make the part of ``table`` that holds the rows ``before`` hold those ``after``, recording what differs."""
     if not output.has(table):
-        output.upsert(table, after)
+        record_changes(output, table, after, batch)
         return
     with cached(before), cached(after.select(table.columns)) as wanted:
         gone = before.join(wanted, list(table.key), "left_anti").withColumn("gone", F.lit(True))
-        output.upsert(table, union_all([wanted.subtract(before), gone]), removed=F.isnotnull("gone"))
+        record_changes(output, table, union_all([wanted.subtract(before), gone]), batch, removed=F.isnotnull("gone"))

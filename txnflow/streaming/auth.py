@@ -19,6 +19,7 @@ from txnflow.operators.skew import join_lookup, union_all
 from txnflow.sources.catalog import AUTH_EVENTS
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.recent import HORIZON, Recent, run_with_recent
@@ -73,9 +74,10 @@ def limit_clients_sliding(
 
     def handle(recent: Recent) -> None:
         attempts = _with_context(output, SLIDING_DECISIONS, recent, window, still_counts)
-        _write_decisions(output, SLIDING_DECISIONS, materialized(limits.sliding_limit(attempts, _CLIENT, limit, window)))
+        decided = materialized(limits.sliding_limit(attempts, _CLIENT, limit, window))
+        _write_decisions(output, SLIDING_DECISIONS, decided, recent.number)
 
-    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "upserts": [SLIDING_DECISIONS]}
+    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "snapshots": [SLIDING_DECISIONS]}
     return run_with_recent("limit_clients_sliding", _client_attempts(source), handle, output, every, **state)
 
 
@@ -97,10 +99,10 @@ def limit_clients_anchored(
         attempts = _with_context(output, ANCHORED_DECISIONS, recent, window, still_counts)
         decided = materialized(limits.anchored_limit(attempts, _CLIENT, limit, window))
         # The decisions come last: until they are written, a retry finds the same ones revised.
-        _write_windows(output, decided)
-        _write_decisions(output, ANCHORED_DECISIONS, decided)
+        _write_windows(output, decided, recent.number)
+        _write_decisions(output, ANCHORED_DECISIONS, decided, recent.number)
 
-    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "upserts": [ANCHORED_DECISIONS, THROTTLED_WINDOWS]}
+    state = {"key": _CLIENT, "gap": window, "horizon": horizon, "snapshots": [ANCHORED_DECISIONS, THROTTLED_WINDOWS]}
     return run_with_recent("limit_clients_anchored", _client_attempts(source), handle, output, every, **state)
 
 
@@ -126,11 +128,13 @@ def track_tokens(
             known.append(join_lookup(stored, cells, ["token", "cell"], "left_semi").drop("cell"))
         events = materialized(union_all(known).distinct())
         issued = tokens.live_at_any(tokens.issued_tokens(events), recent.arrived, lifetime)
-        output.upsert(TOKEN_STATES, tokens.token_end_states(issued, tokens.token_replies(events), lifetime))
+        states = tokens.token_end_states(issued, tokens.token_replies(events), lifetime)
+        record_changes(output, TOKEN_STATES, states, recent.number)
         output.append(TOKEN_EVENTS, recent.arrived)
 
-    state = {"key": "token", "gap": lifetime, "horizon": horizon, "upserts": [TOKEN_STATES]}
-    return run_with_recent("track_tokens", tokens.token_events(source.stream(AUTH_EVENTS)), handle, output, every, **state)
+    state = {"key": "token", "gap": lifetime, "horizon": horizon, "snapshots": [TOKEN_STATES]}
+    named = tokens.token_events(source.stream(AUTH_EVENTS))
+    return run_with_recent("track_tokens", named, handle, output, every, **state)
 
 
 def _client_attempts(source: Store) -> DataFrame:
@@ -168,7 +172,7 @@ def _reopened(
     blocks = new.groupBy(_CLIENT, block_of(cell).alias("block")).agg(F.max(cell).alias("reached"))
     for doublings in count():
         reach = (BLOCK_WINDOWS + 1) * window, (BLOCK_WINDOWS * 2**doublings + 1) * window
-        blocks, stored = materialized(blocks), output.read(table, period.widened(*reach))
+        blocks, stored = materialized(blocks), latest_rows(output, table, period.widened(*reach))
         cells = union_all([stored, new]).select(_CLIENT, block_of(cell).alias("block"), cell.alias("cell")).distinct()
         unbroken = materialized(
             cells.join(blocks, key)
@@ -189,20 +193,20 @@ def _reopened(
     return join_lookup(near, blocks, key, "left_semi").where((F.unix_micros("ts") >= start) | still_counts(start))
 
 
-def _write_decisions(output: Store, table: Table, decided: DataFrame) -> None:
+def _write_decisions(output: Store, table: Table, decided: DataFrame, batch: int) -> None:
     revised = decided.where(_is_revised(table))
     if not revised.isEmpty():
-        output.upsert(table, revised)
+        record_changes(output, table, revised, batch)
     output.append(table, decided.where("is_new"))
 
 
-def _write_windows(output: Store, decided: DataFrame) -> None:
+def _write_windows(output: Store, decided: DataFrame, batch: int) -> None:
     """Recount the windows with a new or revised attempt. A window can only vanish if its first attempt is revised."""
     key, revised = list(THROTTLED_WINDOWS.key), _is_revised(ANCHORED_DECISIONS)
     touched = decided.where(F.col("is_new") | revised).select(key).distinct()
     throttled = limits.throttled_windows(decided, _CLIENT).join(touched, key, "left_semi")
     changes = throttled.join(decided.where(revised).select(_CLIENT, "ts").toDF(*key).distinct(), key, "full")
-    output.upsert(THROTTLED_WINDOWS, changes, removed=F.isnull("refused"))
+    record_changes(output, THROTTLED_WINDOWS, changes, batch, removed=F.isnull("refused"))
 
 
 def _decision(table: Table) -> Column:

@@ -19,6 +19,7 @@ from txnflow.sources.catalog import MONEY_TOPICS, TOPIC_RECORDS
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
@@ -34,7 +35,9 @@ MARKS = Table(
     "topic string, kafka_partition int, last_offset bigint, newest_ts timestamp, batch bigint",
     key=(*PARTITION, "batch"),
 )
-DISORDER = Table("dedupe_disorder", "topic string, kafka_partition int, batch bigint", key=MARKS.key)
+REVISIONS = Table(
+    "dedupe_revisions", f"{TOPIC_RECORDS.schema}, outcome string, batch bigint", key=(*TOPIC_RECORDS.key, "batch")
+)
 
 
 def drop_recent_copies(
@@ -54,13 +57,11 @@ def drop_recent_copies(
     def handle(batch: DataFrame, number: int) -> None:
         marks = output.read_if_any(MARKS.of_batch(number - 1))
         records = materialized(join_lookup(batch.distinct(), marks, PARTITION, "left"))
-        disordered = _disordered(output, records.where("kafka_offset <= last_offset"), number)
-        known = [records, _live_records(output, marks, horizon), *(_stored(output, disordered) if disordered else [])]
-        judged = materialized(judge_copies(union_all(known).select(TOPIC_RECORDS.columns).distinct(), horizon))
-        if disordered:
-            _rewrite(output, judged, disordered)
+        _revise(output, records.where("kafka_offset <= last_offset"), horizon, number)
+        known = union_all([records, _live_records(output, marks, horizon)]).select(TOPIC_RECORDS.columns)
+        judged = materialized(judge_copies(known.distinct(), horizon))
         new = join_lookup(judged, marks, PARTITION, "left").where("(kafka_offset <= last_offset) IS NOT true")
-        reached = judged.selectExpr(*PARTITION, "kafka_offset AS last_offset", "record_ts AS newest_ts").unionByName(marks)
+        reached = marks.union(judged.select(*PARTITION, "kafka_offset", "record_ts"))
         greatest = (F.max(name).alias(name) for name in ("last_offset", "newest_ts"))
         with concurrently(output.spark) as start:
             start(output.append_batch, MARKS, reached.groupBy(*PARTITION).agg(*greatest), number)
@@ -68,43 +69,35 @@ def drop_recent_copies(
                 start(output.append, table, new.where(F.col("outcome") == outcome))
 
     tables = list(BY_OUTCOME.values())
-    return run_stream("drop_recent_copies", stream_topics(source, topics), handle, output, every, upserts=tables)
+    return run_stream("drop_recent_copies", stream_topics(source, topics), handle, output, every, snapshots=tables)
 
 
-def read_outcomes(output: Store) -> DataFrame:
-    """Every record that ``drop_recent_copies`` has handled, with its ``outcome``."""
-    return union_all(output.read_if_any(table).withColumn("outcome", F.lit(name)) for name, table in BY_OUTCOME.items())
+def read_outcomes(output: Store, period: Period | None = None) -> DataFrame:
+    """Every record that ``drop_recent_copies`` has handled, or those of a ``period``, with its ``outcome``."""
+    tables = BY_OUTCOME.items()
+    return union_all(latest_rows(output, table, period).withColumn("outcome", F.lit(name)) for name, table in tables)
 
 
 def _live_records(output: Store, marks: DataFrame, horizon: timedelta) -> DataFrame:
-    """The handled records from their partition's cut-off on. A late one was behind it already."""
-    period = Period.of(marks, "newest_ts").widened(before=horizon)
-    recent = union_all(output.read_if_any(BY_OUTCOME[outcome], period) for outcome in (PASSED, DUPLICATE))
+    """The handled records from their partition's cut-off on."""
+    recent = read_outcomes(output, Period.of(marks, "newest_ts").widened(before=horizon))
     return join_lookup(recent, marks, PARTITION).where(F.col("record_ts") >= shifted("newest_ts", -horizon))
 
 
-def _disordered(output: Store, behind: DataFrame, number: int) -> DataFrame | None:
-    """The partitions, if any, in which a record ``behind`` the last offset is not merely delivered again.
+def _revise(output: Store, behind: DataFrame, horizon: timedelta, number: int) -> None:
+    """Judge the partitions anew in which a record ``behind`` the last offset is not merely delivered again.
 
-    They are noted before anything is rewritten, since a retry would find those records stored.
+    The new outcomes are noted first, so that a crash between two tables loses no record that moves.
     """
-    if not output.has(DISORDER.of_batch(number)):
-        if behind.isEmpty():
-            return None
-        seen = union_all(output.read_near(table, behind) for table in BY_OUTCOME.values())
-        output.append_batch(DISORDER, behind.join(seen, list(TOPIC_RECORDS.key), "left_anti").select(*PARTITION).distinct(), number)
-    noted = output.read(DISORDER.of_batch(number))
-    return None if noted.isEmpty() else noted
-
-
-def _stored(output: Store, partitions: DataFrame) -> list[DataFrame]:
-    return [join_lookup(output.read(table), partitions, PARTITION, "left_semi") for table in BY_OUTCOME.values()]
-
-
-def _rewrite(output: Store, judged: DataFrame, partitions: DataFrame) -> None:
-    """Put each record of ``partitions`` in its table. It leaves the old one last, so that a crash loses none."""
-    judged, key = join_lookup(judged, partitions, PARTITION, "left_semi"), list(TOPIC_RECORDS.key)
-    for leaves in (False, True):
-        for outcome, table in BY_OUTCOME.items():
-            concerned = judged.where((F.col("outcome") != outcome) == leaves)
-            output.upsert(table, concerned.join(output.read(table), key, "left_semi" if leaves else "left_anti"), leaves)
+    if behind.isEmpty():
+        return
+    key = list(TOPIC_RECORDS.key)
+    if not output.has(REVISIONS.of_batch(number)):
+        unseen = materialized(behind.join(read_outcomes(output, Period.of(behind, "record_ts")), key, "left_anti"))
+        if unseen.isEmpty():
+            return
+        handled = join_lookup(read_outcomes(output), unseen.select(*PARTITION).distinct(), PARTITION)
+        judged = judge_copies(union_all([handled, unseen]).select(TOPIC_RECORDS.columns), horizon)
+        output.append_batch(REVISIONS, judged.join(handled, [*key, "outcome"], "left_anti"), number)
+    for outcome, table in BY_OUTCOME.items():
+        record_changes(output, table, output.read(REVISIONS.of_batch(number)), number, F.col("outcome") != outcome)

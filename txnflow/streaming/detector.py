@@ -72,7 +72,7 @@ def monitor_detector(
     alerted = F.coalesce(reaches(F.col("amount"), threshold), F.lit(False)).alias("alerted")
     decoded = alerts.decode_events(stream_topics(source, MONEY_TOPICS))
     events = decoded.select(*TOPIC_RECORDS.key, "record_key", "record_ts", "valid", "type", "amount", alerted)
-    counts = F.count("*").alias("read"), F.count_if(~F.col("valid")).alias("rejected"), F.count_if("alerted").alias("alerted")
+    counts = map(F.expr, ("count(*) AS read", "count_if(NOT valid) AS rejected", "count_if(alerted) AS alerted"))
     observed = events.observe("records", *counts)
     return run_stream("monitor_detector", observed, handle, output, every, backlog=lambda: backlog(upstream, output))
 
@@ -109,6 +109,7 @@ def _with_lag(counts: DataFrame, upstream: Store) -> DataFrame:
         join_lookup(positions, counts, _PARTITION)
         .where("kafka_offset > last_offset")
         .groupBy(_PARTITION)
-        .agg(F.expr("max(kafka_offset - last_offset) AS lag"), F.count_distinct("kafka_offset").alias("waiting_records"))
+        .agg(F.expr("max(kafka_offset - last_offset)"), F.count_distinct("kafka_offset"))
+        .toDF(*_PARTITION, "lag", "waiting_records")
     )
     return counts.join(ahead, _PARTITION, "left").fillna({"lag": 0, "waiting_records": 0})

@@ -14,6 +14,7 @@ from txnflow.sources.caching import cached
 from txnflow.sources.catalog import ALERTS_TOPIC, AUTH_EVENTS
 from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import FOREVER
+from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer, publish
@@ -70,7 +71,7 @@ def raise_fraud_alerts(
         with cached(batch):
             with concurrently(output.spark) as start:
                 velocity = start(_revise_velocity, output, _of_rule(usable, VELOCITY), number, span, threshold)
-                failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), failures)
+                failed_logins = start(_revise_failed_logins, output, _of_rule(usable, FAILED_LOGINS), number, failures)
                 start(output.append, UNUSABLE_ROWS, unusable.withColumn("batch", F.lit(number)))
             with cached(velocity.result().unionByName(failed_logins.result())) as changes:
                 raised_at = F.timestamp_micros(F.lit(batch.agg(F.max("batch_time")).first()[0]).cast("long"))
@@ -78,7 +79,7 @@ def raise_fraud_alerts(
 
     tables = [FRAUD_ALERTS, LOGIN_HISTORY, OPEN_RUNS]
     inputs = _inputs(source).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
-    return run_stream("raise_fraud_alerts", inputs, handle, output, every, upserts=tables)
+    return run_stream("raise_fraud_alerts", inputs, handle, output, every, snapshots=tables)
 
 
 def matches_per_rule(store: Store) -> DataFrame:
@@ -122,11 +123,11 @@ def _netted(payments: DataFrame) -> DataFrame:
     return payments.groupBy(_PAYMENT).agg(F.sum("weight").alias("weight"))
 
 
-def _revise_failed_logins(output: Store, batch: DataFrame, failures: int) -> DataFrame:
+def _revise_failed_logins(output: Store, batch: DataFrame, number: int, failures: int) -> DataFrame:
     """An attempt can start, extend or break a run among its email's later attempts."""
     with cached(batch.select(_ATTEMPT)) as attempts:
         arrivals = Arrivals(output, LOGIN_HISTORY, attempts, "email")
-        triggers = count_runs(output, arrivals, failures).where(logins.completes_streak(failures))
+        triggers = count_runs(output, arrivals, failures, number).where(logins.completes_streak(failures))
     due = triggers.selectExpr(
         f"'{FAILED_LOGINS}' AS rule_id",
         "string(event_id) AS source_id",
@@ -156,7 +157,8 @@ def _write_changes(output: Store, changes: DataFrame, batch: int) -> None:
     with concurrently(output.spark) as start:
         start(publish, output, Producer.FRAUD_RULES, _to_records(changes, batch), batch)
         start(output.append, RULE_COUNTS, _counts(changes).withColumn("batch", F.lit(batch)))
-    output.upsert(FRAUD_ALERTS, first_per_key(changes, FRAUD_ALERTS.key, [F.desc("raised")]), removed=~F.col("raised"))
+    latest = first_per_key(changes, FRAUD_ALERTS.key, [F.desc("raised")])
+    record_changes(output, FRAUD_ALERTS, latest, batch, removed=~F.col("raised"))
 
 
 def _to_records(changes: DataFrame, batch: int) -> DataFrame:

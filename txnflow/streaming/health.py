@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnflow.functions.times import epoch_micros
 from txnflow.operators import health_rollup
 from txnflow.sources.catalog import REQUEST_EVENTS
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.runner import run_stream
 
-# ``batch`` is the last micro-batch that a summary has taken in.
+# ``last_batch`` is the last micro-batch that a summary has taken in.
 MINUTE_SUMMARIES = Table(
     "request_minutes",
-    "endpoint string, minute timestamp, requests bigint, errors bigint, samples bigint, latencies binary, batch bigint",
+    "endpoint string, minute timestamp, requests bigint, errors bigint, samples bigint, latencies binary,"
+    " last_batch bigint",
     key=("endpoint", "minute"),
     dated_by="minute",
 )
@@ -34,19 +37,27 @@ def summarize_requests(source: Store, output: Store, *, every: timedelta | None
     key = list(MINUTE_SUMMARIES.key)
 
     def handle(batch: DataFrame, number: int) -> None:
-        new = health_rollup.minute_summaries(batch).withColumn("batch", F.lit(number))
+        stamp = {"last_batch": F.lit(number)}
+        new = health_rollup.minute_summaries(batch).withColumns(stamp)
         if output.has(MINUTE_SUMMARIES):
             new = materialized(new)
-            held = output.read_near(MINUTE_SUMMARIES, new).join(new, key, "left_semi").where(F.col("batch") < number)
-            both = held.unionByName(new.join(held, key, "left_semi"))
-            output.upsert(MINUTE_SUMMARIES, both.groupBy(key).agg(*health_rollup.merged(), F.max("batch").alias("batch")))
+            held = latest_rows(output, MINUTE_SUMMARIES, Period.of(new, "minute")).where(F.col("last_batch") < number)
+            both = held.join(new, key, "left_semi").unionByName(new.join(held, key, "left_semi"))
+            merged = both.groupBy(key).agg(*health_rollup.merged())
+            record_changes(output, MINUTE_SUMMARIES, merged.withColumns(stamp), number)
         output.append(MINUTE_SUMMARIES, new)
 
-    return run_stream("summarize_requests", source.stream(REQUEST_EVENTS), handle, output, every, upserts=[MINUTE_SUMMARIES])
+    events = source.stream(REQUEST_EVENTS)
+    return run_stream("summarize_requests", events, handle, output, every, snapshots=[MINUTE_SUMMARIES])
 
 
 def report_health(
-    source: Store, output: Store, *, start: datetime | None = None, end: datetime | None = None, ranges: str | None = None
+    source: Store,
+    output: Store,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    ranges: str | None = None,
 ) -> None:
     """Write each endpoint's health from start to end, or for a Parquet table of ``range_start`` and ``range_end``.
 
@@ -55,7 +66,7 @@ def report_health(
     if ranges:
         wanted = source.spark.read.parquet(ranges).select("range_start", "range_end")
     elif start and end:
-        bounds = (F.timestamp_micros(F.lit(time)) for time in Period.between(start, end).ranges[0])
+        bounds = (F.timestamp_micros(F.lit(epoch_micros(time))) for time in (start, end))
         wanted = source.spark.range(1).select(*bounds).toDF("range_start", "range_end")
     else:
         raise ValueError("name a start and an end, or a table of ranges")
@@ -66,4 +77,4 @@ def stored_health(store: Store, ranges: DataFrame) -> DataFrame:
     """``health_over`` the summaries in ``store``, opening only the days from the first range to the last."""
     first, last = ranges.agg(F.unix_micros(F.min("range_start")), F.unix_micros(F.max("range_end")) - 1).first()
     period = Period(() if None in (first, last) else ((first, last),))
-    return health_rollup.health_over(store.read_if_any(MINUTE_SUMMARIES, period), ranges)
+    return health_rollup.health_over(latest_rows(store, MINUTE_SUMMARIES, period), ranges)

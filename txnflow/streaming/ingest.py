@@ -16,6 +16,7 @@ from txnflow.sources.concurrency import concurrently
 from txnflow.sources.period import FOREVER, Period
 from txnflow.sources.scratch import materialized
 from txnflow.sources.sequences import take_over
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.topics import create_topics
 from txnflow.streaming.alerts import detect_threshold_alerts, store_distinct_alerts
@@ -30,12 +31,12 @@ def ingest_requests(source: Store, output: Store, *, every: timedelta | None = N
     for kind in EVENT_KINDS:
         open_ledger(output, kind, None)
 
-    def store(kind: EventKind, latest: DataFrame) -> None:
-        with recorded_changes(output, kind, latest, output.read_if_any(kind.table)) as changes:
+    def store(kind: EventKind, latest: DataFrame, number: int) -> None:
+        with recorded_changes(output, kind, latest, latest_rows(output, kind.table)) as changes:
             if not (output.has(kind.table) and changes.isEmpty()):
-                output.upsert(kind.table, changes)
+                record_changes(output, kind.table, changes, number)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             queued_since = output.read(QUEUED_OUTBOX, Period.of(batch, "received_at").widened(after=FOREVER))
             # Stored rather than cached: appending to the outbox would empty a cache that was computed from it.
@@ -44,11 +45,11 @@ def ingest_requests(source: Store, output: Store, *, every: timedelta | None = N
             with concurrently(output.spark) as start:
                 start(queue_or_quarantine, output, batch, id_floor)
                 for kind in EVENT_KINDS:
-                    start(store, kind, latest)
+                    start(store, kind, latest, number)
 
     requests, tables = ingest.validate_requests(source.stream(API_REQUESTS)), [kind.table for kind in EVENT_KINDS]
     counted = requests.observe("requests", F.count("*").alias("read"), ingest.count_rejected())
-    return run_stream("ingest_requests", counted, handle, output, every, upserts=tables)
+    return run_stream("ingest_requests", counted, handle, output, every, snapshots=tables)
 
 
 def requests_to_account_spend(source: Store, output: Store, *, every: timedelta | None = None) -> list[StreamingQuery]:

@@ -1,9 +1,9 @@
 """Following raw container log files while they grow and rotate.
 
 A mounted folder is *tailed*: a streaming source resumes each file at the byte where it stopped. Spark's own readers
-cannot do that, so on other file systems the files are *followed*: polled, and read again if they changed. There the files
-of a log, oldest first, are its *generations*. Rotation adds one at the end and may drop the oldest, so a line is named
-for good by its generation and its number.
+cannot do that, so on other file systems the files are *followed*: polled, and read again if they changed. There the
+files of a log, oldest first, are its *generations*. Rotation adds one at the end and may drop the oldest, so a line is
+named for good by its generation and its number.
 """
 
 from datetime import timedelta
@@ -20,6 +20,7 @@ from txnflow.sources.files import Folder
 from txnflow.sources.log_files import list_files, numbered_lines, relative_path
 from txnflow.sources.log_tail import tail
 from txnflow.sources.scratch import materialized, scratch_scope
+from txnflow.sources.snapshots import latest_rows, next_change, publish_snapshot, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.runner import run_stream
@@ -116,10 +117,10 @@ def follow_log_files(
 
     if every is not None:
         ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return run_stream("follow_log_files", ticks, poll, output, every, upserts=[LOG_POSITIONS])
+        return run_stream("follow_log_files", ticks, poll, output, every, snapshots=[LOG_POSITIONS])
     with scratch_scope():
         poll()
-    output.fold(LOG_POSITIONS)
+    publish_snapshot(output, LOG_POSITIONS)
     return None
 
 
@@ -134,7 +135,7 @@ def _documents(lines: DataFrame, tags: dict[str, Column]) -> DataFrame:
 
 def _ship_new_lines(source: Store, output: Store, pattern: str, tags: dict[str, Column]) -> None:
     """The positions are written last, so a poll that stops before is repeated, and finds its lines stored."""
-    positions = output.read_if_any(LOG_POSITIONS)
+    positions = latest_rows(output, LOG_POSITIONS)
     files = materialized(_with_known_content(_listing(source, pattern), positions))
     since = files.where("lines IS NULL").agg(F.unix_micros(F.min("modified"))).first()[0]
     if since is None:
@@ -146,7 +147,7 @@ def _ship_new_lines(source: Store, output: Store, pattern: str, tags: dict[str,
     )
     new = join_lookup(lines, generations, ["file_path"]).where("line_no > coalesce(shipped, 0)")
     output.append(FOLLOWED_LINES, _documents(new, tags))
-    output.upsert(LOG_POSITIONS, logs)
+    record_changes(output, LOG_POSITIONS, logs, next_change(output, LOG_POSITIONS))
 
 
 def _listing(source: Store, pattern: str) -> DataFrame:

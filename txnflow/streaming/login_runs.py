@@ -13,9 +13,10 @@ from txnflow.operators.logins import with_failures_before
 from txnflow.operators.skew import first_per_key, join_lookup
 from txnflow.sources.period import FOREVER
 from txnflow.sources.scratch import materialized
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
-from txnflow.streaming.arrivals import Arrivals, write_difference
+from txnflow.streaming.arrivals import Arrivals, record_difference
 
 LOGIN_HISTORY = Table(
     "login_history",
@@ -26,14 +27,14 @@ LOGIN_HISTORY = Table(
 OPEN_RUNS = Table("open_login_runs", "email string, failures bigint", key=("email",))
 
 
-def count_runs(output: Store, arrivals: Arrivals, length: int) -> DataFrame:
+def count_runs(output: Store, arrivals: Arrivals, length: int, batch: int) -> DataFrame:
     """Store the new attempts, and return them and their emails' later ones with ``failures_before``.
 
     Counts stop at ``length``, so a late attempt changes only the few rows after it.
     """
     stored = arrivals.stored(LOGIN_HISTORY, after=FOREVER)
     successors = first_per_key(stored, ["email"], ["ts", "event_id"]).select("email", "failures_before")
-    open_runs = arrivals.with_extent(output.read_if_any(OPEN_RUNS))
+    open_runs = arrivals.with_extent(latest_rows(output, OPEN_RUNS))
     carried = open_runs.join(successors, "email", "full").selectExpr(
         "email", "coalesce(failures_before, failures) AS carried"
     )
@@ -45,7 +46,8 @@ def count_runs(output: Store, arrivals: Arrivals, length: int) -> DataFrame:
         .select(LOGIN_HISTORY.columns)
     )
     # The history comes first: once it is written, a retry takes its counts from there.
-    write_difference(output, LOGIN_HISTORY, stored, counted)
+    record_difference(output, LOGIN_HISTORY, stored, counted, batch)
     newest = first_per_key(counted, ["email"], [F.desc("ts"), F.desc("event_id")])
-    output.upsert(OPEN_RUNS, newest.withColumn("failures", F.col("failures_before") + 1), F.col("password_ok"))
+    ends = newest.withColumn("failures", F.col("failures_before") + 1)
+    record_changes(output, OPEN_RUNS, ends, batch, removed=F.col("password_ok"))
     return counted

@@ -70,7 +70,7 @@ class JobMonitor(StreamingQueryListener):
         if progress.runId != self._run_id or "addBatch" not in progress.durationMs:
             return
         self._calm_at, self._due = monotonic(), progress.batchId + 1
-        observed = {name: count for counts in progress.observedMetrics.values() for name, count in counts.asDict().items()}
+        observed = dict(count for counts in progress.observedMetrics.values() for count in counts.asDict().items())
         sizes = progress.numInputRows, sum(operator.numRowsTotal for operator in progress.stateOperators)
         row = progress.timestamp, progress.batchDuration, *sizes, self._backlog and self._backlog(), observed
         self._write(JOB_BATCHES.within("job", self._job), progress.batchId, row)

@@ -11,6 +11,7 @@ from txnflow.operators import change_feed
 from txnflow.operators.outbox import QUEUE_ORDER, after_relay, has_topic, is_pending, route_outbox
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import CHANGES_TOPIC, OUTBOX, POSITION, TOPIC_RECORDS
+from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import Producer, publish, record_origin, stream_topics
@@ -33,11 +34,15 @@ def relay_outbox(source: Store, output: Store, *, every: timedelta | None = RELA
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             publish(output, Producer.OUTBOX_RELAY, route_outbox(batch.where(is_pending())), number, QUEUE_ORDER)
-            output.upsert(RELAYED_OUTBOX, after_relay(batch))
+            relayed = after_relay(batch)
+            if output.has(RELAYED_OUTBOX):
+                corrected = relayed.join(output.read_near(RELAYED_OUTBOX, batch), "id", "left_semi")
+                record_changes(output, RELAYED_OUTBOX, corrected, number)
+            output.append(RELAYED_OUTBOX, relayed)
 
     counts = F.count("*").alias("read"), F.count_if(is_pending() & has_topic()).alias("published")
     rows = source.stream(OUTBOX).observe("outbox", *counts)
-    return run_stream("relay_outbox", rows, handle, output, every, upserts=[RELAYED_OUTBOX])
+    return run_stream("relay_outbox", rows, handle, output, every, snapshots=[RELAYED_OUTBOX])
 
 
 def route_outbox_changes(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
@@ -57,18 +62,19 @@ def replicate_outbox(source: Store, output: Store, *, every: timedelta | None =
         unchanged = {"last_change": F.lit(None).cast(_CHANGE_POSITION), "deleted": F.lit(False)}
         output.replace(REPLICA, source.read(OUTBOX).withColumns(unchanged))
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         with cached(change_feed.read_changes(batch.distinct())) as changes:
             # A null value is the tombstone that follows a delete, not a broken envelope.
             is_broken = change_feed.changed_id().isNull() & F.isnotnull("record_value")
             output.append(BROKEN_ENVELOPES, changes.where(is_broken))
-            current = output.read_near(REPLICA, changes.select(change_feed.changed_id().alias("id")))
-            output.upsert(REPLICA, change_feed.merge_changes(current, changes))
+            ids = changes.agg(F.min(change_feed.changed_id()), F.max(change_feed.changed_id())).first()
+            current = latest_rows(output, REPLICA).where(F.col("id").between(*ids))
+            record_changes(output, REPLICA, change_feed.merge_changes(current, changes), number)
 
     feed = stream_topics(source, [CHANGES_TOPIC])
-    return run_stream("replicate_outbox", feed, handle, output, every, upserts=[REPLICA])
+    return run_stream("replicate_outbox", feed, handle, output, every, snapshots=[REPLICA])
 
 
 def read_replica(store: Store) -> DataFrame:
     """The outbox as ``replicate_outbox`` has it in ``store``."""
-    return store.read(REPLICA).where(~F.col("deleted")).select(OUTBOX.columns)
+    return latest_rows(store, REPLICA).where(~F.col("deleted")).select(OUTBOX.columns)

@@ -48,11 +48,13 @@ class Recent:
     """A micro-batch with what the state knows about it.
 
     Attributes:
+        number: Spark's number for it.
         arrived: All its rows.
-        earlier: The earlier rows of the bursts that they join. Those before all new ones of their burst are ``settled``.
+        earlier: The earlier rows of the bursts that they join. Those before their burst's new ones are ``settled``.
         unplaced: Those of ``arrived`` whose burst may have more rows than that, in the history.
     """
 
+    number: int
     arrived: DataFrame
     earlier: DataFrame
     unplaced: DataFrame
@@ -68,27 +70,27 @@ def run_with_recent(
     key: str,
     gap: timedelta,
     horizon: timedelta,
-    upserts: Sequence[Table],
+    snapshots: Sequence[Table],
 ) -> StreamingQuery:
     """``run_stream`` for ``rows`` with a text ``key`` and a ``ts``, neither null. The ``horizon`` changes no result."""
     others = rows.drop(key, "ts").schema
 
-    def handle_answers(batch: DataFrame, _: int) -> None:
+    def handle_answers(batch: DataFrame, number: int) -> None:
         if batch.isEmpty():
             return
         arrived, answers = batch.where("row IS NOT NULL").select("row.*"), batch.where("row IS NULL")
         held = answers.select(F.col("key").alias(key), F.inline(F.arrays_zip("times", "rows", "settled")))
-        earlier = held.select(key, F.timestamp_micros("times").alias("ts"), "settled", F.from_json("rows", others).alias("r"))
+        earlier = held.withColumns({"ts": F.timestamp_micros("times"), "others": F.from_json("rows", others)})
         unknown = answers.where("unknown_until IS NOT NULL").select(F.col("key").alias(key), "unknown_until")
         unplaced = join_lookup(arrived, unknown, [key]).where("unix_micros(ts) <= unknown_until").select(rows.columns)
-        handle(Recent(arrived, earlier.select(key, "ts", "settled", "r.*"), unplaced))
+        handle(Recent(number, arrived, earlier.select(key, "ts", "settled", "others.*"), unplaced))
 
     both = union_all([rows.select(F.struct("*").alias("row")), _answers(rows, key, micros(gap), horizon)])
-    return run_stream(name, both, after_state(handle_answers), output, every, "update", upserts)
+    return run_stream(name, both, after_state(handle_answers), output, every, "update", snapshots)
 
 
 def _answers(rows: DataFrame, key: str, gap: int, horizon: timedelta) -> DataFrame:
-    """Spark drops rows whose event time is behind the watermark. So rows of their own move it, and the others have none."""
+    """Spark drops rows with an event time behind the watermark. So only rows that merely move it have one."""
     entries = rows.select(key, F.unix_micros("ts"), F.to_json(F.struct(*rows.drop(key, "ts").columns)))
     return (
         entries.toDF("key", "time", "row")
@@ -112,7 +114,9 @@ def _reduced(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFram
         yield rows.nlargest(1, "time").assign(key=None)
 
 
-def _remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, gap: int, most: int) -> Iterator[pd.DataFrame]:
+def _remember(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, gap: int, most: int
+) -> Iterator[pd.DataFrame]:
     """Add a key's new rows to its bursts, and answer if they have earlier rows or may have some."""
     if state.hasTimedOut:
         state.remove()
@@ -134,7 +138,8 @@ def _remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, g
         unknown_until = pd.Series([blank[0][0] if blank else None], dtype="Int64")
         yield pd.DataFrame({"key": key, "unknown_until": unknown_until} | _columns(earlier, "times", "rows", "settled"))
 
-    if still_open := [entry for burst in (blank, *bursts) if burst and burst[-1][0] + gap >= watermark for entry in burst]:
+    still_open = [entry for burst in (blank, *bursts) if burst and burst[-1][0] + gap >= watermark for entry in burst]
+    if still_open:
         state.update(([time for time, _, _ in still_open], [row for _, row, _ in still_open]))
         state.setTimeoutTimestamp((still_open[-1][0] + gap) // 1000 + 1)
     elif state.exists:

@@ -64,12 +64,14 @@ def apply_changing_rules(source: Store, output: Store, *, every: timedelta | Non
         faults = {version: fault_of(version, batch) for version in versions}
         matches = apply_rule_versions(batch, [version for version in versions if not faults[version]])
         new = materialized(output.unseen(RULE_MATCHES, materialized(matches.dropDuplicates(list(RULE_MATCHES.key)))))
-        output.append_batch(RULES_USED, _rows(output.spark, used, [(*astuple(one), faults[one]) for one in faults]), number)
+        noted = _rows(output.spark, used, [(*astuple(version), fault) for version, fault in faults.items()])
+        output.append_batch(RULES_USED, noted, number)
         publish(output, Producer.CHANGING_RULES, _to_records(new), number, order=["created_at"])
         output.append(RULE_MATCHES, new)
 
-    events = union_all(stream_events(source, kind) for kind in EVENT_KINDS).where("weight > 0 AND created_at IS NOT NULL")
-    return run_stream("apply_changing_rules", events.withColumn("judged_at", F.current_timestamp()), handle, output, every)
+    events = union_all(stream_events(source, kind) for kind in EVENT_KINDS)
+    dated = events.where("weight > 0 AND created_at IS NOT NULL").withColumn("judged_at", F.current_timestamp())
+    return run_stream("apply_changing_rules", dated, handle, output, every)
 
 
 def _versions(table: DataFrame) -> list[RuleVersion]:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow.functions.times import interval_text
 from txnflow.sources.caching import cached
 from txnflow.sources.scratch import scratch_scope
+from txnflow.sources.snapshots import publish_snapshot
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.streaming.monitoring import JobMonitor
@@ -18,7 +19,7 @@ from txnflow.streaming.monitoring import JobMonitor
 Handler = Callable[[DataFrame, int], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-# By query name. A fold that is still due when its stream is started again must not meet the new run's writes.
+# By query name. A snapshot that is still due when its stream is started again must not meet the new run's writes.
 _writing: dict[str, Lock] = defaultdict(Lock)
 
 
@@ -29,34 +30,34 @@ def run_stream(
     output: Store,
     every: timedelta | None,
     mode: str = "append",
-    upserts: Sequence[Table] = (),
+    snapshots: Sequence[Table] = (),
     backlog: Callable[[], int] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``.
 
-    After a failure Spark passes the same batch again. A store's writes can be repeated, so every input
-    row takes effect exactly once. The tables that the handler ``upserts`` are folded when the stream has
-    drained, or else the store's ``fold_after`` after a batch, whether more batches follow or none. If the store
-    has a ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
+    After a failure Spark passes the same batch again. A store's writes can be repeated, so every input row takes effect
+    exactly once. The ``snapshots``, tables whose changes the handler records, are published when the stream has
+    drained, or else the store's ``publish_after`` after a batch, whether more follow or none. If the store has a
+    ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
     """
-    query_name, fold_is_due = f"{name} into {output.root}", Event()
+    query_name, is_due = f"{name} into {output.root}", Event()
 
-    def fold() -> None:
+    def publish() -> None:
         with _writing[query_name]:
-            fold_is_due.clear()
-            for table in upserts:
-                output.fold(table)
+            is_due.clear()
+            for table in snapshots:
+                publish_snapshot(output, table)
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with _writing[query_name], scratch_scope():
             handle(batch, number)
-            if upserts and every is not None and not fold_is_due.is_set():
-                fold_is_due.set()
-                timer = Timer(output.fold_after.total_seconds(), fold)
+            if snapshots and every is not None and not is_due.is_set():
+                is_due.set()
+                timer = Timer(output.publish_after.total_seconds(), publish)
                 timer.daemon = True
                 timer.start()
 
-    fold()
+    publish()
     writer = stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", f"{output.root}/checkpoints/{name}")
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
@@ -68,7 +69,7 @@ def run_stream(
         finally:
             if monitor and not query.isActive:
                 monitor.wait()
-        fold()
+        publish()
     return query
 
 

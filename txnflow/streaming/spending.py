@@ -15,10 +15,11 @@ from txnflow.operators.money_events import account_totals, daily_totals
 from txnflow.operators.skew import union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import MONEY_TOPICS, TOPIC_RECORDS
+from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
-from txnflow.streaming.arrivals import Arrivals, write_difference
+from txnflow.streaming.arrivals import Arrivals, record_difference
 from txnflow.streaming.runner import run_stream
 
 DAILY_TOTALS = Table(
@@ -56,8 +57,8 @@ def total_money_by_day(
 ) -> StreamingQuery:
     """Keep counts and totals per day, kind and currency. A late row corrects its own day."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        output.upsert(DAILY_TOTALS, batch, removed=F.col("events") <= 0)
+    def handle(batch: DataFrame, number: int) -> None:
+        record_changes(output, DAILY_TOTALS, batch, number, removed=F.col("events") <= 0)
 
     totals = daily_totals(_events(source), threshold)
     return run_stream("total_money_by_day", totals, handle, output, every, "update", [DAILY_TOTALS])
@@ -66,8 +67,8 @@ def total_money_by_day(
 def total_spend_by_account(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Keep each account's count and total of payments and of transfers. A replaced event is taken back."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        output.upsert(ACCOUNT_SPEND, batch, removed=F.col("events") <= 0)
+    def handle(batch: DataFrame, number: int) -> None:
+        record_changes(output, ACCOUNT_SPEND, batch, number, removed=F.col("events") <= 0)
 
     totals = account_totals(_events(source))
     return run_stream("total_spend_by_account", totals, handle, output, every, "update", [ACCOUNT_SPEND])
@@ -92,11 +93,11 @@ def flag_spend_windows(
         with cached(spending.spend_panes(batch, length, slide).withColumn("batch", F.lit(number))) as panes:
             arrivals = Arrivals(output, SPEND_PANES, panes, "account")
             windows = spending.windows_over(arrivals.add_to_history(length, length), length, slide, threshold)
-            before = arrivals.stored(SPEND_WINDOWS, before=length)
-            write_difference(output, SPEND_WINDOWS, before, arrivals.near(windows, "window_start", before=length))
+            before, after = arrivals.stored(SPEND_WINDOWS, length), arrivals.near(windows, "window_start", length)
+            record_difference(output, SPEND_WINDOWS, before, after, number)
 
     spends = _events(source).select("account", "amount", "created_at", "weight")
-    return run_stream("flag_spend_windows", spends, handle, output, every, upserts=[SPEND_WINDOWS])
+    return run_stream("flag_spend_windows", spends, handle, output, every, snapshots=[SPEND_WINDOWS])
 
 
 def score_anomalies(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

@@ -10,16 +10,19 @@ import re
 import time
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txnflow.llm.arrays import flat_bytes
 from txnflow.llm.steps import stored
 from txnflow.operators.skew import join_lookup
 from txnflow.sources.files import Folder
@@ -34,8 +37,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 GZIP_LEVEL = 1
 BATCH_BYTES = 4 << 20
 
-_VERSION_MARK = "WARC/1."
+# Files are read in chunks that end one byte before a record does. That byte is thus a chunk of its own at the end of a
+# whole file, and is missing from one that breaks off, while every complete record comes through.
+_CHUNK_END = b"\r\n\r"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_RECORD_END = re.compile(rb"[\r\n]*+WARC/1\.|\r\n\r[\r\n]*+\Z")
+_LOOKAHEAD = 64
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _OWN_COLUMNS = ("warc-record-id", "warc-type", "warc-date", "warc-target-uri", "warc-concurrent-to", "warc-refers-to")
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -75,22 +82,28 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 
     The block of an HTTP record is split into ``start_line``, header ``fields`` and ``payload``, and that of a
     metadata record into ``fields``. Names are in lower case, and the values of a repeated name are joined by commas.
-    ``payload_digest`` is the base32 SHA-1 of the bytes read. A record that is cut off, has no valid length or
-    fails its digest is returned with a ``problem``, and reading resumes at the next one.
+    ``payload_digest`` is the base32 SHA-1 of the bytes read. A record that is cut off, has no valid length or a wrong
+    one, or fails its digest is returned with a ``problem``, and reading resumes at the next one. A file that breaks off
+    after its first header ends with such a row.
 
-    Compressed files of any size are streamed. A plain file is loaded whole, since Spark would split it mid-record.
+    Files of any size are streamed. Spark splits a plain one mid-record, so its chunks are put back in order first.
     """
-    marked = F.concat(F.lit(_VERSION_MARK), "value").cast("binary")
-    packed = spark.read.text(location, lineSep=_VERSION_MARK, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    plain = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    chunks = packed.select("_metadata.file_path", marked).union(plain.select("path", "content")).toDF("file", "chunk")
+
+    def chunks(pattern: str) -> DataFrame:
+        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, ignoreCorruptFiles=True)
+        return reader.text(location, lineSep=_CHUNK_END.decode()).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.concat(F.col("value").cast("binary"), F.lit(_CHUNK_END)).alias("chunk"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
+
+    plain = chunks("*.warc").repartition("file").sortWithinPartitions("file", "place")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["chunk"], strict=True))
         rows, size = [], 0
-        for file, own in groupby(pairs, lambda pair: pair[0]):
-            for fields, block, problem in _split_records(chunk.as_py() for _, chunk in own):
+        for file, own in groupby(_stretches(batches), itemgetter(0)):
+            for fields, block, problem in _split_records(map(itemgetter(1), own)):
                 rows.append((file, *_record_row(fields, block, problem)))
                 size += len(block) + 1024
                 if size > BATCH_BYTES:
@@ -98,7 +111,8 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    return chunks.mapInArrow(parse, RECORD_SCHEMA).withColumn("date", F.try_to_timestamp("date"))
+    records = chunks("*.warc.gz").drop("place").union(plain.drop("place")).mapInArrow(parse, RECORD_SCHEMA)
+    return records.withColumn("date", F.try_to_timestamp("date"))
 
 
 def _digest(payload: bytes) -> str:
@@ -152,30 +166,54 @@ def _identity(capture: dict) -> tuple[int | None, str, str]:
     return capture["page_id"], uri, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime(capture["second"]))
 
 
-def _split_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """The header fields, block and problem of each record. Chunks break only before a version mark.
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+    """The chunks of each batch, joined per file."""
+    for batch in batches:
+        (data, offsets), files = flat_bytes(batch["chunk"]), pc.run_end_encode(batch["file"])
+        bounds = pairwise(offsets[[0, *files.run_ends.to_pylist()]])
+        yield from zip(files.values.to_pylist(), (data[start:end].data for start, end in bounds), strict=True)
+
+
+def _split_records(stretches: Iterator[memoryview]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """The header fields, block and problem of each record of one file.
 
-    A block is taken by its length, so one that quotes a whole archive stays one block.
+    A block is taken by its length, so one that quotes a whole archive stays one block. If no record ends where the
+    length says, the search goes on from the block's start.
     """
-    chunks = iter(chunks)
-    for data in chunks:
-        at = 0
-        while opening := _VERSION_LINE.search(data, at):
-            while (blank := data.find(b"\r\n\r\n", opening.start())) < 0 and (more := next(chunks, None)):
-                data += more
-            fields = _fields(data[opening.end() : blank if blank >= 0 else None])
-            length = fields.get("content-length", "")
-            if blank < 0 or not re.fullmatch(r"[0-9]{1,18}", length):
-                yield fields, b"", "cut off" if blank < 0 else "no length"
-                at = opening.end()
-                continue
-            at = blank + 4 + int(length)
-            parts, held = [data], len(data)
-            while held < at and (more := next(chunks, None)):
-                parts.append(more)
-                held += len(more)
-            data = b"".join(parts)
-            yield fields, data[blank + 4 : at], "cut off" if held < at else None
+    data, ended_well = bytearray(), False
+
+    def more() -> bool:
+        stretch = next(stretches, b"")
+        data.extend(stretch)
+        return len(stretch) > 0
+
+    while True:
+        while not (opening := _VERSION_LINE.search(data)):
+            del data[:-_LOOKAHEAD]
+            if not more():
+                if ended_well and len(data) <= len(_CHUNK_END):
+                    yield {}, b"", "cut off"
+                return
+        del data[: opening.end() - 2]
+        while (blank := data.find(b"\r\n\r\n")) < 0 and more():
+            pass
+        fields, ended_well = _fields(data[:blank] if blank >= 0 else data), False
+        length = fields.get("content-length", "")
+        if blank < 0 or not re.fullmatch(r"[0-9]{1,10}", length) or int(length) >> 31:
+            yield fields, b"", "cut off" if blank < 0 else "no length"
+            continue
+        start, end = blank + 4, blank + 4 + int(length)
+        while len(data) < end + _LOOKAHEAD and more():
+            pass
+        if _RECORD_END.match(data, end):
+            problem, ended_well = None, True
+        elif following := _VERSION_LINE.search(data, start):
+            problem, end = "wrong length", min(end, following.start())
+        else:
+            held = len(data) - len(_CHUNK_END)
+            problem, end = "cut off" if held < end + _LOOKAHEAD else "wrong length", min(end, held)
+        yield fields, bytes(data[start:end]), problem
+        del data[:end]
 
 
 def _fields(text: bytes) -> dict[str, str]:

@@ -72,5 +72,12 @@ def test_one_document_of_each_group_stays(spark):
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == [(None,), (1,), (2,), (4,)]
 
 
+def test_pairs_of_odd_rows(spark):
+    nine = "a b c d e f g h i"
+    rows = [(1, None), (2, ""), (3, nine), (3, nine), (4, nine), (5, nine[:-2]), (None, nine.upper())]
+    assert rows_of(similar_pairs(corpora.with_clashing_columns(documents(spark, rows), "other_id"))) == [(3, 5, 0.8)]
+
+
 def test_empty_table(spark):
+    assert rows_of(similar_pairs(documents(spark, []))) == []
     assert rows_of(near_duplicate_groups(documents(spark, [])), "n_shingles", "component_id") == []

@@ -7,7 +7,7 @@ and any other has one bit per place. Its length tells which it is.
 import numpy as np
 import pyarrow as pa
 
-from txnflow.llm.arrays import binary_array, flat_bytes, offsets_of, opens_run, ranges, runs, slices
+from txnflow.llm.arrays import binary_array, flat_bytes, offsets_of, opens_run, runs, slices
 
 PLACE_BITS = 14
 PLACES = 1 << PLACE_BITS

@@ -107,9 +107,9 @@ def audit_orders(counters: DataFrame, letters: Sequence[str] = (*FILTERS, COPY_F
     """One row per part, ``filter_order`` and ``step`` from 1, for filters whose ``letters`` follow the masks' bits.
 
     It counts the documents ``kept`` after the step and ``removed`` by it; the ``redundant`` ones, which fail its filter
-    but went earlier; the ``unique_fails``, which fail no other filter; and the ``good_lost`` and ``toxic_lost`` among the
-    removed. ``shapley`` is what the filter removes in all orders together. Of the filters that a document fails, each
-    comes first equally often, so that needs no sum over the orders.
+    but went earlier; the ``unique_fails``, which fail no other filter; and the ``good_lost`` and ``toxic_lost`` among
+    the removed. ``shapley`` is what the filter removes in all orders together. Of the filters that a document fails,
+    each comes first equally often, so that needs no sum over the orders.
     """
     if len(letters) > MAX_FILTERS or len(set(letters)) != len("".join(letters)):
         raise ValueError(f"there are at most {MAX_FILTERS} filters, each named by a letter of its own")
@@ -177,8 +177,9 @@ def _reduced(batches: Iterator[pd.DataFrame], shards: int, copy_bit: int) -> Ite
     """
     for rows in batches:
         firsts, copies = _split(rows[rows.has_id])
-        settled = pd.concat([rows[~rows.has_id], _as_copies(copies, copy_bit)]).groupby(["part", "mask"], as_index=False)
-        sums = settled.agg(dict.fromkeys(_COUNTS, "sum") | dict.fromkeys([*_DIGEST, "doc_id"], "first"))
+        settled = pd.concat([rows[~rows.has_id], _as_copies(copies, copy_bit)])
+        folds = dict.fromkeys(_COUNTS, "sum") | dict.fromkeys([*_DIGEST, "doc_id"], "first")
+        sums = settled.groupby(["part", "mask"], as_index=False).agg(folds)
         yield firsts.drop(columns="has_id").assign(is_first=True, shard=firsts.digest_high % shards)
         yield sums.assign(is_first=False, shard=(sums.digest_high ^ sums.doc_id) % shards)
 

@@ -15,7 +15,7 @@ TEMPLATES = (
     ),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements."),
+    ("apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"

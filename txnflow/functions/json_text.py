@@ -44,12 +44,14 @@ class JsonSchema:
         typed: Names whose JSON type must stay recognisable.
         aliases: Other spellings by field name. The last value in any spelling wins.
         keeps_nulls: Whether a field that is JSON null can be told from an absent one, by ``json_type``.
+        numeric: A name that is only ever read as a number, so that a plain decimal need not keep its spelling.
     """
 
     fields: str
     typed: tuple[str, ...] = ()
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     keeps_nulls: bool = False
+    numeric: str | None = None
 
     def parse(self, text: Column | str) -> Column:
         """A struct of the fields if ``text`` is one JSON object and nothing else, otherwise null."""
@@ -71,7 +73,8 @@ class JsonSchema:
         if self.typed:
             text = F.regexp_replace(text, f'{_field_pattern(self.typed)}"', f"$0{_STRING_MARK}")
         name, literal = _field_pattern(path[-1] for path in self._leaves), _RESPELT_NUMBER + "|null" * self.keeps_nulls
-        return F.regexp_replace(text, f"({name})({literal})", f'$1"{_LITERAL_MARK}",$1"$2"')
+        plain = rf'(?!(?<="{self.numeric}": ?)\d{{1,15}}+\.\d++[,}}])' if self.numeric else ""
+        return F.regexp_replace(text, f"({name}){plain}({literal})", f'$1"{_LITERAL_MARK}",$1"$2"')
 
     def _restored(self, row: Column) -> Column:
         values = {".".join(f"`{name}`" for name in path): reduce(getitem, path, row) for path in self._leaves}

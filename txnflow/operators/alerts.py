@@ -22,8 +22,8 @@ ENRICHMENT_TAG = "alerts_enriched"
 BURST_WINDOW = timedelta(minutes=5)
 BURST_LIMIT = 3
 
-MONEY_EVENT = JsonSchema("amount string, type string", typed=("amount",))
-RATED_ALERT = JsonSchema("amount string, payload string", typed=("amount", "payload"))
+MONEY_EVENT = JsonSchema("amount string, type string", typed=("amount",), numeric="amount")
+RATED_ALERT = JsonSchema("amount string, payload string", typed=("amount", "payload"), numeric="amount")
 
 
 def decode_events(records: DataFrame, schema: JsonSchema = MONEY_EVENT) -> DataFrame:

@@ -50,6 +50,7 @@ PAYMENT = EventKind(
     body=JsonSchema(
         "id string, type string, amount string, currency string, accountId string",
         aliases={"accountId": ("account_id",)},
+        numeric="amount",
     ),
     details={"currency": "currency", "account_id": "accountId"},
     table=PAYMENTS,
@@ -62,6 +63,7 @@ TRANSFER = EventKind(
     body=JsonSchema(
         "id string, type string, amount string, `from` string, `to` string",
         aliases={"from": ("from_account", "fromAccount"), "to": ("to_account", "toAccount")},
+        numeric="amount",
     ),
     details={"from_account": "from", "to_account": "to"},
     table=TRANSFERS,

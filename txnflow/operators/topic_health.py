@@ -43,7 +43,8 @@ def check_contracts(
 ) -> DataFrame:
     """One row per record and ``violation``: ``not_object``, or the name of a field that does not fit."""
     names = sorted({field for contract in contracts.values() for field in contract})
-    message = JsonSchema(", ".join(f"`{name}` string" for name in names), typed=tuple(names), keeps_nulls=True)
+    as_strings = ", ".join(f"`{name}` string" for name in names)
+    message = JsonSchema(as_strings, typed=tuple(names), keeps_nulls=True, numeric="amount")
     topic, fields = F.col("topic"), F.col("fields")
     checks = [F.when(fields.isNull(), "not_object")] + [
         F.when((topic == name) & _breaks(fields[field], spec), field)

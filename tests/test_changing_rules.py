@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.building import at, deliver, rows_of
 from tests.crashing import crash_after_writes
+from txnflow.cli import main
 from txnflow.operators.rules import RuleVersion
 from txnflow.sources.catalog import ALERTS_TOPIC, PAYMENTS, TRANSFERS
 from txnflow.sources.topics import read_topics
@@ -62,6 +63,13 @@ def test_a_retried_batch_ignores_versions_that_were_added_since(source, output):
     assert rows_of(read_topics(output), "record_key") == [("a",), ("c",)]
 
 
+def test_versions_are_added_from_the_command_line(spark, source):
+    change = ["run", "change_rule", "--source", source.root, "--output", source.root, "--rule-id", "big"]
+    main([*change, "--condition", "amount > 5"], spark)
+    main([*change, "--starts-at", "2025-03-10T00:00"], spark)
+    assert rows_of(source.read(RULE_VERSIONS)) == [("big", 1, None, "amount > 5"), ("big", 2, at(), None)]
+
+
 @pytest.mark.parametrize("condition", ["amount >", "amount", "sum(amount) > 1"])
 def test_a_condition_that_cannot_be_planned_is_refused(source, condition):
     with pytest.raises(ValueError, match="cannot be applied"):

@@ -20,7 +20,7 @@ from txnflow.plans.outbox import outbox_ordered_replay
 from txnflow.sources import catalog
 from txnflow.sources.snapshots import latest_rows
 from txnflow.sources.topics import PUBLISHED, read_topics
-from txnflow.streaming import chat, fraud, spending
+from txnflow.streaming import chat, fraud, observability, spending
 from txnflow.streaming.alerts import DEAD_LETTERS, DISTINCT_ALERTS, READABLE_RECORDS, split_dead_letters
 from txnflow.streaming.ingest import ingest_requests, requests_to_alerts
 from txnflow.streaming.outbox import RELAYED_OUTBOX, relay_outbox, route_outbox_changes
@@ -210,6 +210,18 @@ def test_alerts_and_logs_expire_by_their_own_settings(source, output):
     ]
 
 
+def test_the_dashboard_keeps_only_its_span_and_archives_nothing_per_refresh(source, output):
+    for seconds in ([10, 50, 70], [70, 930], [5, 40, 20]):
+        calls = [{"doc_id": second, "ts": at(second), "endpoint": "/a", "latency_ms": second} for second in seconds]
+        deliver(source, catalog.REQUEST_EVENTS, calls)
+        observability.refresh_dashboard(source, output, every=None)
+    latency = rows_of(observability.current_panels(output).where("panel = 'latency'"), "events", "mean_value")
+    assert latency == [(4, (40 + 50 + 70 + 930) / 4)]
+    minutes = rows_of(output.read(observability.RECENT_MINUTES.of_batch(2)), "minute", "events")
+    assert minutes == [(at(), 2), (at(60), 1), (at(900), 1)]
+    assert not list(Path(output.root).glob("*.archive"))
+
+
 def test_a_late_delivery_from_another_folder_expires_no_newer_day(spark, source, output):
     late = Store(spark, f"{source.root}/late")
     for store, days in ((source, dict(enumerate(range(-1, 7)))), (late, {99: 2})):

@@ -15,6 +15,7 @@ from txnflow.jobs import lookups
 from txnflow.sources import buckets
 from txnflow.sources.buckets import BucketedTable
 from txnflow.sources.catalog import ALERTS, MESSAGES, PAYMENTS, TRANSFERS
+from txnflow.sources.parquet import few_keys, narrowed
 from txnflow.sources.table import Table
 
 ITEMS = Table("it's items", "id bigint, owner string", key=("id",))
@@ -44,6 +45,15 @@ def test_a_lookup_reads_only_its_bucket_and_an_unknown_key_reads_nothing(items,
         assert database.execute(filters, [f"{output.location(ITEMS)}/*.parquet"]).fetchone()[0] > 0
 
 
+def test_a_small_batch_skips_the_files_that_lack_its_keys(spark, output):
+    paid = spark.range(0, 80_000, numPartitions=8).selectExpr("md5(string(id)) AS id")
+    output.replace(PAYMENTS, paid.unionByName(output.empty(PAYMENTS), allowMissingColumns=True))
+    keys = few_keys(spark.range(-100, 100).selectExpr("md5(string(id))"))
+    found = narrowed(output.read(PAYMENTS), "id", keys)
+    assert (found.count(), rows_scanned(found)) == (100, 10_000)
+    assert few_keys(paid) is None
+
+
 def test_a_join_shuffles_only_the_keys_and_a_hot_key_lies_in_many_buckets(spark, items, output):
     keys = spark.range(1000).selectExpr("if(id = 0, 'hot', string(id))")
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}):

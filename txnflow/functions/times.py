@@ -41,6 +41,11 @@ def floor_time(ts: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, micros(step)))
 
 
+def time_cell(ts: Column | str, length: timedelta) -> Column:
+    """The number of the epoch-aligned interval of this ``length`` that holds ``ts``."""
+    return F.call_function("div", F.unix_micros(floor_time(ts, length)), F.lit(micros(length)))
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC date of ``ts``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY.total_seconds()).cast("int"))

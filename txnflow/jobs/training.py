@@ -6,6 +6,7 @@ from txnflow.sources.buckets import BucketedTable
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import PAYMENTS, REQUEST_EVENTS, TRANSFERS
 from txnflow.sources.concurrency import concurrently
+from txnflow.sources.parquet import narrowed
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -72,9 +73,10 @@ def learn_habits(source: Store, output: Store) -> None:
     output.replace(anomalies.POPULATION, anomalies.population_habits(output.read(anomalies.HABITS)))
 
 
-def load_habits(store: Store) -> anomalies.Habits:
-    """The habits that ``learn_habits`` saved in ``store``."""
-    return anomalies.Habits(*map(store.read, (anomalies.COUNTERPARTS, anomalies.HABITS, anomalies.POPULATION)))
+def load_habits(store: Store, accounts: list | None = None) -> anomalies.Habits:
+    """The habits that ``learn_habits`` saved in ``store``, or what is needed of them for a few ``accounts``."""
+    own = (narrowed(store.read(table), "account", accounts) for table in (anomalies.COUNTERPARTS, anomalies.HABITS))
+    return anomalies.Habits(*own, store.read(anomalies.POPULATION))
 
 
 def learnt_events(store: Store) -> BucketedTable:

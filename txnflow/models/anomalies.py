@@ -34,7 +34,9 @@ _QUARTERS = 4
 _QUARTER_SECONDS = 6 * 3600
 
 SCORED_EVENT = JsonSchema(
-    "amount string, type string, currency string, accountId string, `from` string, `to` string", typed=("amount",)
+    "amount string, type string, currency string, accountId string, `from` string, `to` string",
+    typed=("amount",),
+    numeric="amount",
 )
 _SUMS = ("events", "log_sum", "log_square_sum")
 _MOMENTS = "events bigint, log_sum double, log_square_sum double, last_seen timestamp"
@@ -43,11 +45,13 @@ HABITS = Table(
     "habits_by_account",
     f"kind string, account string, {_MOMENTS}, counterparts bigint, by_quarter array<bigint>",
     key=("kind", "account"),
+    sought_by="account",
 )
 COUNTERPARTS = Table(
     "habits_by_counterpart",
     f"kind string, account string, counterpart string, {_MOMENTS}, by_quarter array<bigint>",
     key=("kind", "account", "counterpart"),
+    sought_by="account",
 )
 
 

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import groupby
 from operator import attrgetter
 from pathlib import Path
@@ -50,24 +50,13 @@ DEFAULT_RULES = (
     Rule("no_account", "account IS NULL OR account = ''", "'No account: ' || id"),
 )
 
-# How those rules have changed over time.
-RULE_HISTORY = (
-    RuleVersion("high_amount", 1, None, HIGH_AMOUNT.condition),
-    RuleVersion("high_amount", 2, datetime(2025, 3, 10, tzinfo=UTC), f"kind = 'transfer' AND {HIGH_AMOUNT.condition}"),
-    RuleVersion("high_amount", 3, datetime(2025, 3, 14, tzinfo=UTC), None),
-    RuleVersion("threshold_exceeded", 1, None, "amount >= 10000 AND NOT isnan(amount)"),
-    RuleVersion("threshold_exceeded", 2, datetime(2025, 3, 8, tzinfo=UTC), "amount >= 100 AND NOT isnan(amount)"),
-    RuleVersion("threshold_exceeded", 3, datetime(2025, 3, 9, tzinfo=UTC), "amount >= 10000 AND NOT isnan(amount)"),
-    RuleVersion("no_account", 1, datetime(2025, 3, 12, tzinfo=UTC), "account IS NULL OR account = ''"),
-)
-
 # The cut-offs in use: the development threshold, the high-amount rule and the production threshold.
 CUT_OFFS = {"at_least_100": "amount >= 100", "above_1000": "amount > 1000", "at_least_10000": "amount >= 10000"}
 
 # Further from the epoch than any event, in microseconds.
 _FAR = 1 << 62
 
-RULE_EVENT = JsonSchema("id string, amount string")
+RULE_EVENT = JsonSchema("id string, amount string", numeric="amount")
 
 
 def load_rules(path: str) -> tuple[Rule, ...]:

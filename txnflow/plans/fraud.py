@@ -1,7 +1,7 @@
 """Queries on suspicious spending."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from txnflow.functions.money import ALERT_THRESHOLD
 from txnflow.jobs.alerts import RULE_METRICS, measure_rules
 from txnflow.models.anomalies import score_quality
 from txnflow.operators import rules, spending
-from txnflow.operators.rules import DEFAULT_RULES, RULE_HISTORY, Rule, RuleVersion
+from txnflow.operators.rules import DEFAULT_RULES, HIGH_AMOUNT, Rule, RuleVersion
 from txnflow.plans.inputs import REPLAY_POLL, arriving, money_events
 from txnflow.sources.catalog import FRAUD_LABELS, PAYMENTS, TRANSFERS
 from txnflow.sources.deliveries import DELIVERY, Deliveries
@@ -19,6 +19,17 @@ from txnflow.streaming import spending as streams
 from txnflow.streaming.fraud import FRAUD_ALERTS, raise_fraud_alerts
 from txnflow.streaming.rules import RULE_MATCHES, add_rule_versions, apply_changing_rules
 
+# How the default rules have changed over time.
+RULE_HISTORY = (
+    RuleVersion("high_amount", 1, None, HIGH_AMOUNT.condition),
+    RuleVersion("high_amount", 2, datetime(2025, 3, 10, tzinfo=UTC), f"kind = 'transfer' AND {HIGH_AMOUNT.condition}"),
+    RuleVersion("high_amount", 3, datetime(2025, 3, 14, tzinfo=UTC), None),
+    RuleVersion("threshold_exceeded", 1, None, "amount >= 10000 AND NOT isnan(amount)"),
+    RuleVersion("threshold_exceeded", 2, datetime(2025, 3, 8, tzinfo=UTC), "amount >= 100 AND NOT isnan(amount)"),
+    RuleVersion("threshold_exceeded", 3, datetime(2025, 3, 9, tzinfo=UTC), "amount >= 10000 AND NOT isnan(amount)"),
+    RuleVersion("no_account", 1, datetime(2025, 3, 12, tzinfo=UTC), "account IS NULL OR account = ''"),
+)
+
 
 def rule_set_matches(spark: SparkSession, data_dir: str, *, rule_set: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per payment or transfer and rule that matches it."""

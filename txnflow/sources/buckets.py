@@ -24,8 +24,6 @@ from txnflow.sources.table import Table
 BUCKET_ROWS = 4_000_000
 # Spark's own limit is 100,000 buckets.
 MIN_BUCKETS, MAX_BUCKETS = 32, 1 << 16
-# Up to so many keys of a table of keys are written into the scan as a filter; more are joined.
-FILTER_KEYS = 256
 
 _SLOT = "slot"
 _HOT_KEYS = Table("hot_keys", "hot_key string, slots bigint", key=("hot_key",))
@@ -41,17 +39,18 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Make ``rows`` the whole table, in as many ``buckets`` as they need unless given. The old one is archived."""
-        with cached(self._shaped(rows)) as shaped:
-            count = shaped.count()
-            buckets = buckets or min(max(MIN_BUCKETS, 1 << (count // BUCKET_ROWS).bit_length()), MAX_BUCKETS)
-            swapping.swap_in(self.store.spark, self._location)
-            with swapping.drafted(self.store.spark, self._location + swapping.NEXT_TABLE) as draft:
-                draft.child("_layout/buckets").mark(str(buckets))
-                self._insert(shaped, count, draft.location)
+        shaped = self._shaped(rows)
+        count = shaped.count()
+        buckets = buckets or min(max(MIN_BUCKETS, 1 << (count // BUCKET_ROWS).bit_length()), MAX_BUCKETS)
+        swapping.swap_in(self.store.spark, self._location)
+        with swapping.drafted(self.store.spark, self._location + swapping.NEXT_TABLE) as draft:
+            draft.child("_layout/buckets").mark(str(buckets))
+            self._insert(shaped, count, draft.location)
         swapping.swap_in(self.store.spark, self._location)
 
     def append(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Add those of ``rows`` that the table lacks, going by its key. Only the first call sets the ``buckets``."""
+        swapping.swap_in(self.store.spark, self._location)
         if not self.store.has(self.table):
             self.replace(rows, buckets)
             return
@@ -74,9 +73,8 @@ class BucketedTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in the single column of ``keys``, however often it is given."""
-        distinct = keys.toDF(self.column).dropna().distinct()
-        few = distinct.limit(FILTER_KEYS + 1).collect()
-        return self.select([key for (key,) in few]) if len(few) <= FILTER_KEYS else self.join(distinct)
+        few = parquet.few_keys(keys)
+        return self.join(keys.toDF(self.column).distinct()) if few is None else self.select(few)
 
     def join(self, probes: DataFrame) -> DataFrame:
         """The inner join with ``probes`` on the key. Only they are shuffled, each to all the slots of its key."""
@@ -115,7 +113,6 @@ class BucketedTable:
         self.store.spark.sql(f"DROP TABLE {name}")
 
     def _bucketed(self) -> DataFrame:
-        swapping.swap_in(self.store.spark, self._location)
         return self.store.spark.table(self._registered(self._location))
 
     def _buckets(self, location: str) -> int:
@@ -129,9 +126,9 @@ class BucketedTable:
         spark, buckets, uri = self.store.spark, self._buckets(location), Folder(self.store.spark, location).qualified()
         name = f"txnflow_{hashlib.sha256(repr((uri, buckets, self.table.schema)).encode()).hexdigest()[:32]}"
         quoted = uri.replace("\\", "\\\\").replace("'", "\\'")
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in parquet.bloom_filter_on(_SLOT).items())
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.table.schema}, {_SLOT} string) USING parquet"
-            f" OPTIONS ('parquet.bloom.filter.enabled#{_SLOT}' true, 'parquet.bloom.filter.adaptive.enabled' true)"
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.table.schema}, {_SLOT} string) USING parquet OPTIONS ({options})"
             f" CLUSTERED BY ({_SLOT}) SORTED BY ({_SLOT}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
         )
         spark.catalog.refreshTable(name)

@@ -20,12 +20,14 @@ PAYMENTS = Table(
     "id string, type string, amount double, currency string, account_id string, payload string,"
     " created_at timestamp",
     key=("id",),
+    sought_by="id",
 )
 TRANSFERS = Table(
     "transfers",
     "id string, type string, amount double, from_account string, to_account string, payload string,"
     " created_at timestamp",
     key=("id",),
+    sought_by="id",
 )
 API_REQUESTS = Table(
     "api_requests",

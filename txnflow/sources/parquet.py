@@ -4,12 +4,17 @@ import re
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnflow.functions.times import utc_day
 from txnflow.sources.files import Folder
 from txnflow.sources.period import Period
 from txnflow.sources.table import DAY_FOLDER, Table
 
+# Up to so many keys are written into a scan as a filter. More would pass most Bloom filters by chance.
+FILTER_KEYS = 256
+_FALSE_POSITIVES = 1e-4
+
 
 def scan(spark: SparkSession, table: Table, location: str, period: Period | None = None) -> DataFrame:
     """The rows at ``location``, with their folder columns.
@@ -62,4 +67,23 @@ def add_files(rows: DataFrame, table: Table, location: str) -> None:
     # A killed write leaves finished tasks under its attempt number, and a later write with the same
     # number would commit them along with its own.
     writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    if table.sought_by:
+        writer = writer.options(**bloom_filter_on(table.sought_by))
     writer.partitionBy(*folders).parquet(location, mode="append")
+
+
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """The writer options for a Bloom filter on ``column`` in each row group, as large as its values need."""
+    options = {f"enabled#{column}": True, f"fpp#{column}": _FALSE_POSITIVES, "adaptive.enabled": True}
+    return {f"parquet.bloom.filter.{name}": str(value).lower() for name, value in options.items()}
+
+
+def few_keys(keys: DataFrame) -> list | None:
+    """The distinct values in the single column of ``keys``, unless they are too many for a filter."""
+    few = keys.dropna().distinct().limit(FILTER_KEYS + 1).collect()
+    return [key for (key,) in few] if len(few) <= FILTER_KEYS else None
+
+
+def narrowed(rows: DataFrame, column: str, keys: list | None) -> DataFrame:
+    """At least the ``rows`` of ``few_keys``, for a join with them. Row groups that have none of those are skipped."""
+    return rows if keys is None else rows.where(F.col(column).isin(keys))

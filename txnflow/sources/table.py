@@ -26,6 +26,7 @@ class Table:
         folders: Text columns, not part of ``schema``, that name folders above the day.
         suffix: For a companion of the table ``name``, what it adds to that table's location.
         least_wins: Columns that rank the versions of a key. A change that ranks after the stored row is ignored.
+        sought_by: A column by which micro-batches look rows up. It is written with Bloom filters.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     folders: tuple[str, ...] = ()
     suffix: str = ""
     least_wins: tuple[str, ...] = ()
+    sought_by: str | None = None
 
     @cached_property
     def struct(self) -> StructType:

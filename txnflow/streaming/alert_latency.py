@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD
+from txnflow.functions.times import shifted
 from txnflow.operators.alerts import large_events
 from txnflow.operators.audits import ALERT_DEADLINE, alert_delays
-from txnflow.operators.skew import union_all
+from txnflow.operators.skew import join_lookup
 from txnflow.sources.catalog import ALERTS_TOPIC, MONEY_TOPICS
-from txnflow.sources.period import Period
+from txnflow.sources.scratch import materialized
 from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 from txnflow.sources.topics import stream_topics
-from txnflow.streaming.runner import after_state, run_stream
+from txnflow.streaming.arrivals import stored_around
+from txnflow.streaming.runner import run_stream
 
-ALERT_TIMES = Table(
-    "alert_times", "record_key string, alert_ts timestamp", key=("record_key", "alert_ts"), dated_by="alert_ts"
+SIGHTINGS = Table(
+    "alert_sightings",
+    "record_key string, record_ts timestamp, is_alert boolean",
+    key=("record_key", "record_ts", "is_alert"),
+    dated_by="record_ts",
 )
 ALERT_DELAYS = Table(
-    "alert_delays", "record_key string, event_ts timestamp, alert_ts timestamp, delay_ms bigint", key=("record_key",)
+    "alert_delays",
+    "record_key string, event_ts timestamp, alert_ts timestamp, delay_ms bigint",
+    key=("record_key",),
+    least_wins=("event_ts",),
 )
 
 
@@ -36,20 +44,22 @@ def measure_alert_delays(
 ) -> StreamingQuery:
     """Keep, for each large event, the first alert that followed within the deadline, or none.
 
-    A stream-stream join would have to drop late rows to ever report an event as unanswered. Instead the
-    state store holds each key's first event time and emits it whenever an event or alert of that key
-    arrives. The alerts within its deadline are then read back from a dated table.
+    A stream-stream join would have to drop late rows to ever report an event as unanswered. This job keeps no state
+    instead: a micro-batch reads back the events and alerts of its keys within one deadline of its own. An event that is
+    published again much later never displaces its first time.
     """
-    events = large_events(stream_topics(source, MONEY_TOPICS), threshold)
-    event_times = events.selectExpr("record_key", "record_ts AS event_ts").dropna()
-    alert_times = stream_topics(source, [ALERTS_TOPIC]).selectExpr("record_key", "record_ts AS alert_ts").dropna()
-    first_events = union_all([event_times, alert_times]).groupBy("record_key").agg(F.min("event_ts").alias("event_ts"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        touched = batch.where(F.isnotnull("event_ts")).drop("alert_ts")
-        output.append(ALERT_TIMES, batch.where(F.isnotnull("alert_ts")).distinct())
-        answers = output.read(ALERT_TIMES, Period.of(touched, "event_ts").widened(after=deadline))
+        new = materialized(batch.distinct())
+        known = new.union(stored_around(output, SIGHTINGS, new, "record_key", deadline))
+        firsts = known.where("NOT is_alert").groupBy("record_key").agg(F.min("record_ts").alias("event_ts"))
+        in_time = F.col("record_ts").between(F.col("event_ts"), shifted("event_ts", deadline))
+        touched = join_lookup(new, firsts, ["record_key"]).where(in_time).select(firsts.columns).distinct()
+        answers = known.where("is_alert").selectExpr("record_key", "record_ts AS alert_ts")
         record_changes(output, ALERT_DELAYS, alert_delays(touched, answers, deadline), number)
+        output.append(SIGHTINGS, new)
 
-    updates = union_all([first_events, alert_times])
-    return run_stream("measure_alert_delays", updates, after_state(handle), output, every, "update", [ALERT_DELAYS])
+    events = large_events(stream_topics(source, MONEY_TOPICS), threshold).selectExpr("record_key", "record_ts", "false")
+    alerts = stream_topics(source, [ALERTS_TOPIC]).selectExpr("record_key", "record_ts", "true")
+    sightings = events.union(alerts).toDF(*SIGHTINGS.columns).dropna()
+    return run_stream("measure_alert_delays", sightings, handle, output, every, snapshots=[ALERT_DELAYS])

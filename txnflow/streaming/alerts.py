@@ -30,7 +30,9 @@ DISTINCT_ALERTS = Table(
     "event_id string, source_type string, amount double, alert_type string",
     key=("event_id", "source_type", "amount"),
 )
-FIRST_COPIES = Table("alert_first_copies", f"alert_key string, {_RECORD}, record_ts timestamp", key=("alert_key",))
+FIRST_COPIES = Table(
+    "alert_first_copies", f"alert_key string, {_RECORD}, record_ts timestamp", key=("alert_key",), least_wins=POSITION
+)
 ENRICHED_ALERTS = Table(
     "enriched_alerts",
     f"{_RECORD}, record_ts timestamp, amount double, risk_level string, job_tag string, day date",
@@ -107,21 +109,23 @@ def store_distinct_alerts(source: Store, output: Store, *, every: timedelta | No
     rows = alerts.to_alert_rows(stream_topics(source, [ALERTS_TOPIC])).where(F.isnotnull("event_id"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        record_changes(output, DISTINCT_ALERTS, batch, number)
+        record_changes(output, DISTINCT_ALERTS, batch.select(DISTINCT_ALERTS.columns).distinct(), number)
 
-    # An aggregation, unlike dropDuplicates, reduces the copies of one alert before they are shuffled.
-    distinct = rows.groupBy(DISTINCT_ALERTS.columns).count()
-    return run_stream("store_distinct_alerts", distinct, handle, output, every, "update", [DISTINCT_ALERTS])
+    return run_stream("store_distinct_alerts", rows, handle, output, every, snapshots=[DISTINCT_ALERTS])
 
 
 def dedupe_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the first copy of each published alert, however far apart its copies arrive."""
+    """Keep the first copy of each published alert, however far apart its copies arrive.
+
+    No state could hold every alert for ever. Each micro-batch records its own first copies, and the snapshot keeps the
+    one with the least position.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
-        record_changes(output, FIRST_COPIES, batch, number)
+        record_changes(output, FIRST_COPIES, alerts.first_copies(batch), number)
 
-    firsts = alerts.first_copies(stream_topics(source, [ALERTS_TOPIC]))
-    return run_stream("dedupe_alerts", firsts, handle, output, every, "update", [FIRST_COPIES])
+    records = stream_topics(source, [ALERTS_TOPIC])
+    return run_stream("dedupe_alerts", records, handle, output, every, snapshots=[FIRST_COPIES])
 
 
 def enrich_alerts(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:

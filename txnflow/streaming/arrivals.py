@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.times import shifted
+from txnflow.functions.times import shifted, time_cell
 from txnflow.operators.skew import join_lookup, union_all
+from txnflow.sources import parquet
 from txnflow.sources.caching import cached
 from txnflow.sources.period import Period
 from txnflow.sources.snapshots import latest_rows, record_changes
@@ -63,6 +64,10 @@ class Arrivals:
         rows = latest_rows(self._output, table, self._period.widened(before, after))
         return self.near(rows, table.dated_by, before, after, key)
 
+    def few_keys(self) -> list | None:
+        """The batch's keys, if they are few enough to narrow a scan."""
+        return parquet.few_keys(self._batch.select(self._key))
+
     def together_with(self, stored: DataFrame) -> DataFrame:
         """The batch and ``stored`` rows of the history, each once: a retried batch may be stored already."""
         others = stored.join(self._batch, list(self._history.key), "left_anti")
@@ -78,6 +83,16 @@ class Arrivals:
         return Period.of(self._batch, self._history.dated_by)
 
 
+def stored_around(output: Store, history: Table, rows: DataFrame, key: str, reach: timedelta) -> DataFrame:
+    """At least the rows of a dated ``history`` within ``reach`` of one of ``rows`` with the same ``key``."""
+    if not output.has(history) or not (period := Period.of(rows, history.dated_by)).ranges:
+        return output.empty(history)
+    cell = time_cell(history.dated_by, reach)
+    cells = rows.select(key, F.explode(F.sequence(cell - 1, cell + 1)).alias("cell")).distinct()
+    stored = output.read(history, period.widened(reach, reach)).withColumn("cell", cell)
+    return join_lookup(stored, cells, [key, "cell"], "left_semi").select(history.columns)
+
+
 def record_difference(output: Store, table: Table, before: DataFrame, after: DataFrame, batch: int) -> None:
     """Make the part of ``table`` that holds the rows ``before`` hold those ``after``, recording what differs."""
     if not output.has(table):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnflow.functions.times import micros
+from txnflow.functions.times import micros, time_cell
 from txnflow.operators import limits, tokens
 from txnflow.operators.logins import login_attempts
 from txnflow.operators.skew import join_lookup, union_all
@@ -22,6 +22,7 @@ from txnflow.sources.scratch import materialized
 from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
+from txnflow.streaming.arrivals import stored_around
 from txnflow.streaming.recent import HORIZON, Recent, run_with_recent
 
 # Stored attempts are reopened in blocks of so many windows.
@@ -120,13 +121,8 @@ def track_tokens(
     """
 
     def handle(recent: Recent) -> None:
-        known = [recent.arrived, recent.earlier.drop("settled")]
-        if output.has(TOKEN_EVENTS) and (period := Period.of(recent.unplaced, "ts")).ranges:
-            own = _cell(lifetime)
-            cells = recent.unplaced.select("token", F.explode(F.sequence(own - 1, own + 1)).alias("cell")).distinct()
-            stored = output.read(TOKEN_EVENTS, period.widened(lifetime, lifetime)).withColumn("cell", own)
-            known.append(join_lookup(stored, cells, ["token", "cell"], "left_semi").drop("cell"))
-        events = materialized(union_all(known).distinct())
+        stored = stored_around(output, TOKEN_EVENTS, recent.unplaced, "token", lifetime)
+        events = materialized(union_all([recent.arrived, recent.earlier.drop("settled"), stored]).distinct())
         issued = tokens.live_at_any(tokens.issued_tokens(events), recent.arrived, lifetime)
         states = tokens.token_end_states(issued, tokens.token_replies(events), lifetime)
         record_changes(output, TOKEN_STATES, states, recent.number)
@@ -164,7 +160,7 @@ def _reopened(
 
     A window-long cell without an attempt is such a pause. Where a block has none, ever more blocks are added.
     """
-    cell, key = _cell(window), [_CLIENT, "block"]
+    cell, key = time_cell("ts", window), [_CLIENT, "block"]
 
     def block_of(number: Column) -> Column:
         return F.call_function("div", number - F.pmod(number, BLOCK_WINDOWS), F.lit(BLOCK_WINDOWS))
@@ -215,8 +211,3 @@ def _decision(table: Table) -> Column:
 
 def _is_revised(table: Table) -> Column:
     return F.expr("is_new IS NULL AND settled IS NOT true") & ~_decision(table).eqNullSafe(F.col("stored"))
-
-
-def _cell(length: timedelta) -> Column:
-    time = F.unix_micros("ts")
-    return F.call_function("div", time - F.pmod(time, micros(length)), F.lit(micros(length)))

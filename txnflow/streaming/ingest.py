@@ -13,6 +13,7 @@ from txnflow.operators.ingest import EVENT_KINDS, EventKind
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import API_REQUESTS
 from txnflow.sources.concurrency import concurrently
+from txnflow.sources.parquet import few_keys, narrowed
 from txnflow.sources.period import FOREVER, Period
 from txnflow.sources.scratch import materialized
 from txnflow.sources.sequences import take_over
@@ -32,7 +33,8 @@ def ingest_requests(source: Store, output: Store, *, every: timedelta | None = N
         open_ledger(output, kind, None)
 
     def store(kind: EventKind, latest: DataFrame, number: int) -> None:
-        with recorded_changes(output, kind, latest, latest_rows(output, kind.table)) as changes:
+        current = narrowed(latest_rows(output, kind.table), "id", few_keys(latest.select("id")))
+        with recorded_changes(output, kind, latest, current) as changes:
             if not (output.has(kind.table) and changes.isEmpty()):
                 record_changes(output, kind.table, changes, number)
 

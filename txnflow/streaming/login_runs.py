@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnflow.operators.logins import with_failures_before
 from txnflow.operators.skew import first_per_key, join_lookup
+from txnflow.sources.parquet import narrowed
 from txnflow.sources.period import FOREVER
 from txnflow.sources.scratch import materialized
 from txnflow.sources.snapshots import latest_rows, record_changes
@@ -24,7 +25,7 @@ LOGIN_HISTORY = Table(
     key=("event_id",),
     dated_by="ts",
 )
-OPEN_RUNS = Table("open_login_runs", "email string, failures bigint", key=("email",))
+OPEN_RUNS = Table("open_login_runs", "email string, failures bigint", key=("email",), sought_by="email")
 
 
 def count_runs(output: Store, arrivals: Arrivals, length: int, batch: int) -> DataFrame:
@@ -34,7 +35,7 @@ def count_runs(output: Store, arrivals: Arrivals, length: int, batch: int) -> Da
     """
     stored = arrivals.stored(LOGIN_HISTORY, after=FOREVER)
     successors = first_per_key(stored, ["email"], ["ts", "event_id"]).select("email", "failures_before")
-    open_runs = arrivals.with_extent(latest_rows(output, OPEN_RUNS))
+    open_runs = arrivals.with_extent(narrowed(latest_rows(output, OPEN_RUNS), "email", arrivals.few_keys()))
     carried = open_runs.join(successors, "email", "full").selectExpr(
         "email", "coalesce(failures_before, failures) AS carried"
     )

@@ -39,7 +39,7 @@ CONTAINER_LOGS = Table(
 RECENT_REQUESTS = replace(
     REQUEST_EVENTS,
     name="dashboard_history",
-    schema="doc_id bigint, ts timestamp, endpoint string, latency_ms int, amount double",
+    schema="doc_id bigint, ts timestamp, endpoint string, latency_ms int, amount double, batch bigint",
 )
 RECENT_MINUTES = Table(
     "dashboard_minutes",
@@ -96,8 +96,9 @@ def refresh_dashboard(
         covered = Period.newest(batch.select("ts").union(before.select("newest")), "ts", span)
         if not covered.ranges:
             return
-        ((start, end),), arrived = covered.ranges, batch.where(covered.holds("ts"))
-        output.append(RECENT_REQUESTS, arrived)
+        output.append(RECENT_REQUESTS, batch.where(covered.holds("ts")).withColumn("batch", F.lit(number)))
+        arrived = output.read(RECENT_REQUESTS, covered).where(F.col("batch") == number)
+        ((start, end),) = covered.ranges
         first_minute = Period(((start, start - start % micros(MINUTE) + micros(MINUTE) - 1),))
         whole = union_all([before.drop("newest"), minute_totals(arrived)]).where(F.unix_micros("minute") > start)
         totals = whole.unionByName(minute_totals(output.read(RECENT_REQUESTS, first_minute)))
@@ -106,7 +107,7 @@ def refresh_dashboard(
         output.append_batch(PANELS, dashboard_panels(output.read(RECENT_MINUTES.of_batch(number))), number)
         output.expire(RECENT_REQUESTS, covered)
 
-    events = source.stream(REQUEST_EVENTS).select(RECENT_REQUESTS.columns)
+    events = source.stream(REQUEST_EVENTS).select("doc_id", "ts", "endpoint", "latency_ms", "amount")
     return run_stream("refresh_dashboard", events, handle, output, every)
 
 

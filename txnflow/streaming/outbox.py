@@ -11,6 +11,7 @@ from txnflow.operators import change_feed
 from txnflow.operators.outbox import QUEUE_ORDER, after_relay, has_topic, is_pending, route_outbox
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import CHANGES_TOPIC, OUTBOX, POSITION, TOPIC_RECORDS
+from txnflow.sources.parquet import few_keys, narrowed
 from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -21,7 +22,9 @@ RELAY_INTERVAL = timedelta(seconds=10)
 _CHANGE_POSITION = "struct<kafka_offset: bigint, kafka_partition: int>"
 
 RELAYED_OUTBOX = replace(OUTBOX, name="relayed_outbox", schema=f"{OUTBOX.schema}, handled boolean")
-REPLICA = Table("outbox_replica", f"{OUTBOX.schema}, last_change {_CHANGE_POSITION}, deleted boolean", OUTBOX.key)
+REPLICA = Table(
+    "outbox_replica", f"{OUTBOX.schema}, last_change {_CHANGE_POSITION}, deleted boolean", OUTBOX.key, sought_by="id"
+)
 BROKEN_ENVELOPES = Table("broken_envelopes", TOPIC_RECORDS.schema, key=POSITION)
 
 
@@ -67,8 +70,7 @@ def replicate_outbox(source: Store, output: Store, *, every: timedelta | None =
             # A null value is the tombstone that follows a delete, not a broken envelope.
             is_broken = change_feed.changed_id().isNull() & F.isnotnull("record_value")
             output.append(BROKEN_ENVELOPES, changes.where(is_broken))
-            ids = changes.agg(F.min(change_feed.changed_id()), F.max(change_feed.changed_id())).first()
-            current = latest_rows(output, REPLICA).where(F.col("id").between(*ids))
+            current = narrowed(latest_rows(output, REPLICA), "id", few_keys(changes.select(change_feed.changed_id())))
             record_changes(output, REPLICA, change_feed.merge_changes(current, changes), number)
 
     feed = stream_topics(source, [CHANGES_TOPIC])

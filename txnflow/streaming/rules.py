@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,18 @@ def add_rule_versions(store: Store, versions: Sequence[RuleVersion]) -> None:
     store.append(RULE_VERSIONS, _rows(store.spark, RULE_VERSIONS, list(map(astuple, versions))))
 
 
+def change_rule(
+    source: Store, output: Store, *, rule_id: str = "", condition: str | None = None, starts_at: datetime | None = None
+) -> dict[str, int]:
+    """Add the next version of a rule to the output's rule table. Without a condition, it switches the rule off."""
+    if not rule_id:
+        raise ValueError("name the rule to change")
+    known = source.read_if_any(RULE_VERSIONS).union(output.read_if_any(RULE_VERSIONS))
+    version = 1 + (known.where(F.col("rule_id") == rule_id).agg(F.max("version")).first()[0] or 0)
+    add_rule_versions(output, [RuleVersion(rule_id, version, starts_at, condition)])
+    return {"version": version}
+
+
 def apply_changing_rules(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Judge each payment and transfer by the rule versions that hold at its own time, and publish the matches.
 

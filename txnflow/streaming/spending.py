@@ -15,6 +15,7 @@ from txnflow.operators.money_events import account_totals, daily_totals
 from txnflow.operators.skew import union_all
 from txnflow.sources.caching import cached
 from txnflow.sources.catalog import MONEY_TOPICS, TOPIC_RECORDS
+from txnflow.sources.parquet import few_keys
 from txnflow.sources.snapshots import record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -113,7 +114,8 @@ def score_anomalies(source: Store, output: Store, *, every: timedelta | None = N
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as events:
             stored = learnt_events(output).matching(events.select("record_key"))
-            output.append(ANOMALY_SCORES, anomalies.score_events(events, load_habits(output), stored))
+            habits = load_habits(output, few_keys(events.select("account")))
+            output.append(ANOMALY_SCORES, anomalies.score_events(events, habits, stored))
 
     events = anomalies.arriving_events(stream_topics(source, MONEY_TOPICS))
     return run_stream("score_anomalies", events, handle, output, every)

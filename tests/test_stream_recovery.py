@@ -33,6 +33,7 @@ WRITES_BEFORE_CRASH = {
     "requests_to_account_spend_stream": 5,
     "chat_message_ingest_stream": 4,
     "fraud_alert_stream": 4,
+    "changing_rules_stream": 3,
 }
 
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from threading import Event, Lock, Timer
 
 from pyspark.sql import DataFrame
@@ -37,8 +38,8 @@ def run_stream(
 
     After a failure Spark passes the same batch again. A store's writes can be repeated, so every input row takes effect
     exactly once. The ``snapshots``, tables whose changes the handler records, are published when the stream has
-    drained, or else the store's ``publish_after`` after a batch, whether more follow or none. If the store has a
-    ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
+    drained or is stopped, and else the store's ``publish_after`` after a batch, whether more follow or none. If the
+    store has a ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
     """
     query_name, is_due = f"{name} into {output.root}", Event()
 
@@ -63,13 +64,20 @@ def run_stream(
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
     monitor = JobMonitor(output, name, query_name, backlog) if output.patience else None
     query = monitor.start(writer) if monitor else writer.start()
-    if every is None:
+
+    def finish(end: Callable[[], object]) -> None:
         try:
-            query.awaitTermination()
+            end()
         finally:
             if monitor and not query.isActive:
                 monitor.wait()
-        publish()
+        if not query.exception():
+            publish()
+
+    if every is None:
+        finish(query.awaitTermination)
+    else:
+        query.stop = partial(finish, query.stop)
     return query
 
 

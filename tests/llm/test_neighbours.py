@@ -32,6 +32,17 @@ def test_recall_and_scores_on_the_samples(spark, samples, monkeypatch):
     assert neighbours.recall(found, exact) == pytest.approx(len(both) / len(truth))
 
 
+def test_clustered_vectors_are_found_among_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_NUMBERS", 10_000)
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(100, 24))[draw.integers(100, size=4000)] + draw.normal(size=(4000, 24)) / 10
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    queries, hashing = table.where("vec_id % 100 = 0"), neighbours.fit_hashing(table)
+    found = neighbours.nearest_neighbours(table, queries, hashing=hashing)
+    assert neighbours.recall(found, neighbours.exact_neighbours(table, queries)) >= 0.9
+    assert 0 < neighbours.candidate_share(table, queries, hashing) < 0.02
+
+
 def test_earlier_probes_succeed_more_often_and_far_vectors_are_left_out():
     draw = np.random.default_rng(7)
     queries, hashing = draw.normal(size=(2000, 16)), StableHashing(width=4.0)

@@ -1,7 +1,8 @@
 """Nearest neighbours by Euclidean distance, found by multiprobe hashing and ranked exactly.
 
-Vectors are dealt by id into shards of bounded size, each with all hash tables, and queries visit every shard in
-blocks. A crowded bucket or a much repeated vector is thus spread evenly, and nothing is broadcast.
+Every vector is hashed once into a ``vector_index``, and a query visits only the shards that hold its probed buckets.
+The visitors of a busy shard are dealt over several tasks, and nothing is broadcast. Equal vectors are indexed under
+their least ids, as many as a search can return, so one vector may fill any share of the table.
 
 Vectors and queries are rows (vec_id, embedding). Those without an id, and vectors that are null, empty or zero or
 hold a null or non-finite component, take no part. Rows that repeat an id count once, with their least vector.
@@ -14,22 +15,23 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnflow.llm.arrays import ranges
 from txnflow.llm.stable_hashing import StableHashing
 from txnflow.llm.steps import keeps_only_result, stored
-from txnflow.operators.skew import first_per_key
+from txnflow.llm.vector_index import KEY_NUMBERS, hash_index, matrix, shard_visits
+from txnflow.operators.skew import first_per_key, join_lookup
 
 NEIGHBOURS = 10
 SAMPLE_VECTORS = 128
 TARGET_RECALL = 0.98
-# Vectors in a shard, and queries in a block, hold about this many numbers. Each row counts 32 more for its keys.
+# Vectors in a shard, and queries in a block, hold about this many numbers with their keys.
 SHARD_NUMBERS = 1 << 20
 
-_HASHED_AT_ONCE = 1024
-_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("compared", pa.int64())])
 
 
 @keeps_only_result
@@ -41,16 +43,24 @@ def nearest_neighbours(
     The score is the exact distance in double precision, and ties go to the smaller id. A query whose buckets hold
     fewer than ``k`` vectors is compared with all. By default the ``hashing`` is that of ``fit_hashing``.
     """
-    vectors, queries = stored(_usable(vectors)), stored(_usable(queries))
-    found = stored(_search(vectors, queries, k, hashing or _fitted(vectors, k, SAMPLE_VECTORS, TARGET_RECALL)))
+    vectors, queries = stored(_returnable(vectors, k)), stored(_usable(queries))
+    hashing = hashing or _fitted(vectors, k, SAMPLE_VECTORS, TARGET_RECALL)
+    found = stored(_best(_probed_hits(vectors, queries, k, hashing), k))
     answered = found.where(F.col("rank") == k).select("query_id")
     lonely = queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
-    return found.join(answered, "query_id", "left_semi").unionByName(_search(vectors, lonely, k, None))
+    return found.join(answered, "query_id", "left_semi").unionByName(_exact(vectors, lonely, k))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The true ``k`` nearest, by comparing each block of queries with every shard."""
-    return _search(_usable(vectors), _usable(queries), k, None)
+    return _exact(_usable(vectors), _usable(queries), k)
+
+
+def candidate_share(vectors: DataFrame, queries: DataFrame, hashing: StableHashing, k: int = NEIGHBOURS) -> float:
+    """The share of the indexed vectors that the average query is compared with; 0 if either are none."""
+    vectors, queries = stored(_returnable(vectors, k)), stored(_usable(queries))
+    compared = _probed_hits(vectors, queries, k, hashing).agg(F.sum("compared")).first()[0]
+    return compared / vectors.count() / queries.count() if compared else 0.0
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -63,7 +73,7 @@ def fit_hashing(
     vectors: DataFrame, k: int = NEIGHBOURS, sample: int = SAMPLE_VECTORS, target: float = TARGET_RECALL
 ) -> StableHashing:
     """The narrowest slots whose probes reach ``target`` of the true neighbours of a ``sample`` of the vectors."""
-    return _fitted(_usable(vectors), k, sample, target)
+    return _fitted(stored(_returnable(vectors, k)), k, sample, target)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -73,9 +83,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _returnable(rows: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so of equal vectors only the first ``k`` besides the query can ever be found."""
+    return first_per_key(_usable(rows), ["embedding"], ["vec_id"], k + 1).drop("position")
+
+
 def _fitted(vectors: DataFrame, k: int, sample: int, target: float) -> StableHashing:
     drawn = stored(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample))
-    truth = _search(vectors, drawn, k, None).join(drawn.toDF("query_id", "query"), "query_id")
+    truth = _exact(vectors, drawn, k).join(drawn.toDF("query_id", "query"), "query_id")
     pairs = vectors.join(F.broadcast(truth), "vec_id").select("query", "embedding", "score").collect()
     distances = [pair.score for pair in pairs if 0 < pair.score < np.inf]
     hashing = StableHashing(float(np.median(distances)) if distances else 1.0)
@@ -90,37 +105,61 @@ def _fitted(vectors: DataFrame, k: int, sample: int, target: float) -> StableHas
     return hashing
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: StableHashing | None) -> DataFrame:
-    """The best ``k`` per query among the probed vectors, or without a ``hashing`` among all."""
-    if k < 1:
-        raise ValueError("a search returns at least one neighbour")
-    numbers = F.zeroifnull(F.sum(F.size("embedding") + 32))
+def _probed_hits(vectors: DataFrame, queries: DataFrame, k: int, hashing: StableHashing) -> DataFrame:
+    """Each query's best in every shard that it visits. A shard goes to as many tasks as its visitors fill blocks."""
+    index = hash_index(vectors, hashing, SHARD_NUMBERS)
+    visits, shard = stored(shard_visits(index, queries, hashing)), ["length", "shard"]
+    load = visits.groupBy(*shard).agg(F.expr(f"ceil(sum(length + size(buckets)) / {SHARD_NUMBERS}) AS blocks"))
+    held = join_lookup(index, load, shard).withColumn("block", _every(F.col("blocks")))
+    visitors = join_lookup(visits, load, shard).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    return _hits(held, join_lookup(visitors, queries, ["vec_id"]), k)
+
+
+def _exact(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    numbers = F.zeroifnull(F.sum(F.size("embedding") + KEY_NUMBERS))
     shards, blocks = (-(-side.agg(numbers).first()[0] // SHARD_NUMBERS) for side in (vectors, queries))
     if not shards or not blocks:
         vectors, queries, shards, blocks = vectors.limit(0), queries.limit(0), 1, 1
 
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        dealt = rows.selectExpr(
-            f"vec_id AS {own}_id",
-            f"embedding AS {own}_vector",
-            "size(embedding) AS length",
-            f"pmod(xxhash64(vec_id, '{own}'), {own_count}) AS {own}",
-            f"explode(sequence(0L, {other_count - 1})) AS {other}",
-        )
-        return dealt.groupBy("length", "shard", "block")
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        placed = rows.withColumns({"length": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), own_count)})
+        return placed.withColumn(other, _every(F.lit(other_count)))
+
+    held, visitors = dealt(vectors, "shard", shards, "block", blocks), dealt(queries, "block", blocks, "shard", shards)
+    return _best(_hits(held, visitors, k), k)
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
+def _hits(held: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
+    """Compare the rows of the same ``length``, ``shard`` and ``block``; if they have ``buckets``, only within those."""
+    if k < 1:
+        raise ValueError("a search returns at least one neighbour")
+
+    def tiles(rows: DataFrame, side: str) -> GroupedData:
+        keys = [f"{side}_{name}" for name in ("length", "shard", "block")]
+        carried = [f"{side}_{name}" for name in ("vec_id", "embedding", "buckets") if name in rows.columns]
+        return rows.toDF(*(f"{side}_{name}" for name in rows.columns)).select(*keys, *carried).groupBy(*keys)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _nearest_in_shard(shard, block, k, hashing) if len(shard) and len(block) else _HITS.empty_table()
+        return _nearest_in_shard(shard, block, k) if len(shard) and len(block) else _HITS.empty_table()
+
+    return tiles(held, "held").cogroup(tiles(visitors, "query")).applyInArrow(search_tile, from_arrow_schema(_HITS))
 
-    tiled = tiles(vectors, "shard", shards, "block", blocks).cogroup(tiles(queries, "block", blocks, "shard", shards))
-    hits = tiled.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
     best = first_per_key(hits, ["query_id"], ["score", "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int, hashing: StableHashing | None) -> pa.Table:
-    (ids, vectors), (query_ids, queries) = _matrix(shard.sort_by("shard_id")), _matrix(block)
-    candidates = _probed_rows(vectors, queries, hashing) if hashing else repeat(np.arange(len(ids)))
+def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """A query's first hit also tells with how many vectors it was ``compared``."""
+    shard = shard.sort_by("held_vec_id")
+    ids, vectors = shard["held_vec_id"].to_numpy(), matrix(shard["held_embedding"])
+    query_ids, queries = block["query_vec_id"].to_numpy(), matrix(block["query_embedding"])
+    candidates = _probed_rows(shard, block) if "held_buckets" in shard.column_names else repeat(np.arange(len(ids)))
     hits = []
     for query_id, query, rows in zip(query_ids, queries, candidates, strict=False):
         rows = rows[ids[rows] != query_id]
@@ -129,27 +168,18 @@ def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int, hashing: StableH
         scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         close = np.flatnonzero(scores <= np.partition(scores, k)[k]) if len(rows) > k else np.arange(len(rows))
         best = close[np.argsort(scores[close], kind="stable")[:k]]
-        hits.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+        compared = (np.arange(len(best)) == 0) * len(rows)
+        hits.append((np.full(len(best), query_id), ids[rows[best]], scores[best], compared))
     return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], schema=_HITS)
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows[0].to_numpy(), rows[1].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _probed_rows(vectors: np.ndarray, queries: np.ndarray, hashing: StableHashing) -> Iterator[np.ndarray]:
-    """Per query, the sorted rows of ``vectors`` in its probed buckets, merged over all tables."""
-
-    def in_parts(rows: np.ndarray) -> list[np.ndarray]:
-        return np.split(rows, range(_HASHED_AT_ONCE, len(rows), _HASHED_AT_ONCE))
-
-    table = np.arange(hashing.tables)
-    keys = (np.concatenate([hashing.buckets(part) for part in in_parts(vectors)]) + table).ravel()
-    order = np.argsort(keys)
-    keys, members = keys[order], order // hashing.tables
-    for part in in_parts(queries):
-        for probes in (hashing.probed_buckets(part) + table[:, None]).reshape(len(part), -1):
-            starts = np.searchsorted(keys, probes)
-            seen = np.zeros(len(vectors), bool)
-            seen[members[ranges(starts, np.searchsorted(keys, probes, "right") - starts)]] = True
-            yield np.flatnonzero(seen)
+def _probed_rows(shard: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
+    """Per query, the sorted rows of ``shard`` in its probed buckets, merged over all tables."""
+    held = matrix(shard["held_buckets"])
+    order = np.argsort(held, axis=None)
+    keys, members = held.ravel()[order], order // held.shape[1]
+    for probes in (buckets.values.to_numpy() for buckets in block["query_buckets"]):
+        starts = np.searchsorted(keys, probes)
+        seen = np.zeros(len(shard), bool)
+        seen[members[ranges(starts, np.searchsorted(keys, probes, "right") - starts)]] = True
+        yield np.flatnonzero(seen)

@@ -25,16 +25,20 @@ class StableHashing:
     seed: int = 0
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of every vector, by vector and table."""
+        """The bucket of every vector, by vector and table. Its number tells the tables apart too."""
+        return self.located(vectors)[0]
+
+    def located(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``buckets``, and each vector's slots in the first table. Sorted by those, near vectors lie close."""
         slots, _, multipliers = self._slots(vectors)
-        return slots @ multipliers
+        return slots @ multipliers + np.arange(self.tables), slots[:, 0]
 
     def probed_buckets(self, queries: np.ndarray) -> np.ndarray:
         """The buckets to visit, by query, table and falling chance of success. The first is the query's own."""
         slots, within, multipliers = self._slots(queries)
         nearest_edges = np.argsort(np.concatenate([within, 1 - within], axis=2), axis=2)
         steps = np.concatenate([-multipliers, multipliers])[nearest_edges]
-        return (slots @ multipliers)[:, :, None] + steps @ self.perturbations.T
+        return (slots @ multipliers + np.arange(self.tables))[:, :, None] + steps @ self.perturbations.T
 
     @cached_property
     def perturbations(self) -> np.ndarray:

@@ -77,7 +77,9 @@ def brute_force(rows):
     return described, sorted((*pair, count, totals[pair], count == best[pair[0]]) for pair, count in counts.items())
 
 
-def test_odd_texts_over_many_slices_and_segments(spark, tokenizers, monkeypatch):
+@pytest.mark.parametrize("broadcast_pairs", [alignment.BROADCAST_PAIRS, 10])
+def test_odd_texts_over_many_slices_and_segments(spark, tokenizers, monkeypatch, broadcast_pairs):
+    monkeypatch.setattr(alignment, "BROADCAST_PAIRS", broadcast_pairs)
     monkeypatch.setattr(alignment, "SLICE_BYTES", 500)
     monkeypatch.setattr(alignment, "SEGMENT_BYTES", 2000)
     draw = random.Random(3)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from txnflow.llm.arrays import flat_bytes, text_slices
+from txnflow.llm.arrays import flat_bytes, runs, text_slices
 from txnflow.llm.bitmaps import PLACE_BITS, PLACES, UNPACKED_BYTES, compress, members, popcounts, union_by_key
 from txnflow.llm.bpe import read_tokenizer
 from txnflow.llm.documents import numbered_texts
@@ -33,7 +33,9 @@ PIECES_FILE = "piece_bpe_32k.model"
 # The text that is aligned at once, and the text whose bitmaps are merged into one segment.
 SLICE_BYTES = 4 << 20
 SEGMENT_BYTES = 48 << 20
-# So many tasks share the scoring of a segment.
+# The counts of up to so many pairs are broadcast to the postings. More are joined with them by a shuffle, after which
+# so many tasks share the scoring of a segment.
+BROADCAST_PAIRS = 1 << 21
 LANES = 8
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -157,24 +159,30 @@ def _pair_counts(postings: DataFrame) -> DataFrame:
 
 
 def _scores(postings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every posting adds its pair's counts to each of its members."""
-    credits = postings.join(pairs, ["a_id", "b_id"]).selectExpr(
+    """Every posting adds its pair's counts to each of its members. A segment's postings are stored side by side."""
+    if pairs.count() <= BROADCAST_PAIRS:
+        counted = postings.join(F.broadcast(pairs), ["a_id", "b_id"])
+    else:
+        lane = F.pmod(F.hash("a_id", "b_id"), LANES)
+        counted = postings.join(pairs, ["a_id", "b_id"]).repartition("segment", lane).sortWithinPartitions("segment")
+    credits = counted.selectExpr(
         "segment",
-        f"pmod(hash(a_id, b_id), {LANES}) AS lane",
         "bitmap",
         f"{_LINKS_PER_MEMBER} * int(is_best) AS n_best",
         f"{_LINKS_PER_MEMBER} * documents AS count_sum",
     )
-    shares = credits.groupBy("segment", "lane").applyInArrow(_credited, "doc_no long, n_best long, count_sum long")
+    shares = credits.mapInArrow(_credited, "doc_no long, n_best long, count_sum long")
     return shares.groupBy("doc_no").agg(*(F.sum(name).alias(name) for name in _SCORES))
 
 
-def _credited(credits: pa.Table) -> pa.Table:
-    totals = {name: np.zeros(PLACES, np.int64) for name in _SCORES}
-    for batch in credits.to_batches():
-        for part in text_slices(batch["bitmap"], UNPACKED_BYTES):
-            owners, places = members(batch["bitmap"][part])
+def _credited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents' totals from each stretch of credits that belong to one segment."""
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["segment"].to_numpy()), strict=True))
+    for segment, stretch in groupby(pieces, key=lambda piece: piece["segment"][0].as_py()):
+        totals = {name: np.zeros(PLACES, np.int64) for name in _SCORES}
+        for credits in (piece[part] for piece in stretch for part in text_slices(piece["bitmap"], UNPACKED_BYTES)):
+            owners, places = members(credits["bitmap"])
             for name, total in totals.items():
-                np.add.at(total, places, batch[name][part].to_numpy()[owners])
-    linked = np.flatnonzero(totals["count_sum"])
-    return pa.table({"doc_no": linked + credits["segment"][0].as_py()} | {name: totals[name][linked] for name in _SCORES})
+                np.add.at(total, places, credits[name].to_numpy()[owners])
+        linked = np.flatnonzero(totals["count_sum"])
+        yield pa.record_batch({"doc_no": linked + segment} | {name: total[linked] for name, total in totals.items()})

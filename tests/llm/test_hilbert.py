@@ -1,5 +1,7 @@
 """The curve is a Hilbert curve, shards are even, and readers skip most of them."""
 
+import random
+from bisect import bisect_left, bisect_right
 from itertools import pairwise, product
 
 import pytest
@@ -17,6 +19,49 @@ def assert_even_and_gapless(sharded, shards):
     assert [row[2] for row in placed] == sorted(row[2] for row in placed)
 
 
+def plane_curve(bits):
+    """The cells of a square in curve order: four smaller curves, of which the first and the last are mirrored."""
+    if not bits:
+        return [(0, 0)]
+    inner, half = plane_curve(bits - 1), 1 << bits - 1
+    middle = [(x + shift, y + half) for shift in (0, half) for x, y in inner]
+    return [(y, x) for x, y in inner] + middle + [(2 * half - 1 - y, half - 1 - x) for x, y in inner]
+
+
+def test_shards_match_a_plain_quantise_sort_and_cut(spark):
+    draw = random.Random(5)
+    rows = [(n, int(draw.expovariate(0.05)), draw.choice(["hot", f"s{draw.randrange(30)}"])) for n in range(503)]
+    columns = [sorted(row[axis] for row in rows) for axis in (1, 2)]
+
+    def cell(value, column):
+        return (bisect_left(column, value) + bisect_right(column, value)) // 2 * 16 // len(rows)
+
+    curve = plane_curve(4)
+    ordered = sorted((curve.index(tuple(map(cell, row[1:], columns))), row[0]) for row in rows)
+    shards = [rank * 7 // len(rows) for rank in range(len(rows))]
+    expected = [(shard, rank - shards.index(shard), *ordered[rank]) for rank, shard in enumerate(shards)]
+    sharded = hilbert_shards(frame(spark, "doc_id long, size long, source string", rows), ["size", "source"], 7, bits=4)
+    assert rows_of(sharded, "shard", "slot", "curve_index", "doc_id") == expected
+
+
+def test_several_tasks_write_a_shard_and_readers_skip_its_files(spark, tmp_path):
+    sharded = spark.range(0, 800, numPartitions=8).selectExpr("id AS size", "0 AS shard", "id AS slot")
+    write_shards(sharded, ["size"], str(tmp_path / "shards"))
+    assert len(read_shards(spark, str(tmp_path / "shards"), {}).inputFiles()) == 8
+    found = read_shards(spark, str(tmp_path / "shards"), {"size": (150, 200)})
+    assert (found.count(), len(found.inputFiles())) == (51, 2)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a"), (2, "", "a"), (None, "x" * 3_000_000, "b")]])
+def test_odd_rows_and_empty_tables_come_back_from_their_files(spark, tmp_path, rows):
+    docs = corpora.with_clashing_columns(frame(spark, "doc_id long, text string, file string", rows), "shard", "point")
+    write_shards(hilbert_shards(docs, ["file"], 3), ["file"], str(tmp_path / "shards"))
+    everything, boxed = (read_shards(spark, str(tmp_path / "shards"), box) for box in ({}, {"file": ("", "a")}))
+    columns = ("doc_id", "text", "file", "point", "`a.b`")
+    assert rows_of(everything, *columns) == rows_of(docs, *columns)
+    assert rows_of(boxed, *columns) == rows_of(docs.where("file = 'a'"), *columns)
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_by_unit_steps(spark, dimensions, bits):
     cells = frame(spark, "point array<int>", [(point,) for point in product(range(1 << bits), repeat=dimensions)])

@@ -63,24 +63,37 @@ def with_curve_index(rows: DataFrame, point: str, dimensions: int, bits: int) ->
 
 
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], location: str) -> None:
-    """Write one file per shard to a new ``location``, and a manifest of each shard's range in every dimension."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(location)
+    """Write a folder per shard to a new ``location``, and a manifest of each file's range in every dimension.
+
+    The rows of ``hilbert_shards`` already lie in curve order, so nothing is shuffled: each task writes its stretch of
+    the curve, and a large shard is many files. Every row is written whole with all its columns, repeated ones too.
+    Nulls count towards no range. An empty table gives one empty file, which keeps the columns.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
     sharded.limit(0).drop("shard").write.parquet(f"{location}/shard=0", mode="ignore")
-    bounds = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions)
-    sharded.groupBy("shard").agg(*bounds).write.parquet(f"{location}/{MANIFEST}/ranges")
+    file = F.substring_index(F.input_file_name(), "/", -2).alias("file")
+    written = sharded.sparkSession.read.parquet(location).select(file, F.struct(*dimensions).alias("point"))
+    values = {name: F.col("point")[name] for name in dimensions}
+    ranges = (F.struct(F.min(of).alias("low"), F.max(of).alias("high")).alias(name) for name, of in values.items())
+    manifest = written.groupBy("file").agg(F.count("*").alias("rows"), F.struct(*ranges).alias("ranges"))
+    manifest.write.parquet(f"{location}/{MANIFEST}/files")
 
 
 def read_shards(spark: SparkSession, location: str, box: Mapping[str, tuple]) -> DataFrame:
-    """The rows whose dimensions lie in the inclusive ranges of ``box``. Other shards are not even listed."""
-    manifest = spark.read.parquet(f"{location}/{MANIFEST}/ranges")
+    """The rows whose dimensions lie in the inclusive ranges of ``box``. Files that hold none are not even listed.
+
+    A null lies in no range, and an empty ``box`` gives all rows. Repeated rows come back as often as they were written.
+    """
+    if not box:
+        return spark.read.parquet(location)
+    manifest = spark.read.parquet(f"{location}/{MANIFEST}/files")
     for name, (low, high) in box.items():
-        manifest = manifest.where((F.col(name)["low"] <= high) & (F.col(name)["high"] >= low))
-    touched = [row.shard for row in manifest.select("shard").collect()] or [0]
-    rows = spark.read.option("basePath", location).parquet(*(f"{location}/shard={shard}" for shard in touched))
+        manifest = manifest.where((F.col("ranges")[name]["low"] <= high) & (F.col("ranges")[name]["high"] >= low))
+    touched = [row.file for row in manifest.select("file").collect()]
+    rows = spark.read.option("basePath", location).parquet(*(f"{location}/{file}" for file in touched or ["shard=0"]))
     for name, (low, high) in box.items():
         rows = rows.where(F.col(name).between(low, high))
-    return rows
+    return rows if touched else rows.limit(0)
 
 
 def _cells(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:

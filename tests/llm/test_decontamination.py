@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -18,10 +19,10 @@ def words_of(text):
     return re.findall(decontamination.WORD, (text or "").encode().lower().decode())
 
 
-def brute_force(doc_id, text, items):
+def brute_force(doc_id, text, items, window=10):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
-        size = min(len(item), 10)
+        size = min(len(item), window)
         windows = [item[at : at + size] for at in range(len(item) - size + 1) if size]
         for at in (at for at in range(len(words)) if words[at : at + size] in windows):
             hit.update(range(at, at + size))
@@ -29,7 +30,7 @@ def brute_force(doc_id, text, items):
     return doc_id, len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("automaton_bytes", [decontamination.AUTOMATON_BYTES, 2000])
+@pytest.mark.parametrize("automaton_bytes", [decontamination.AUTOMATON_BYTES, 250])
 def test_marks_match_a_plain_search(spark, monkeypatch, automaton_bytes):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
     draw = random.Random(2)
@@ -42,6 +43,27 @@ def test_marks_match_a_plain_search(spark, monkeypatch, automaton_bytes):
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [brute_force(*row, items) for row in rows]
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 10])
+def test_every_window_is_found_and_nothing_shorter(spark, window):
+    words = [f"w{number}" for number in range(31)]
+    items = [(1, " ".join(words))]
+    rows = list(enumerate(" ".join(words[at : at + size]) for size in (window - 1, window) for at in range(31)))
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), window=window)
+    expected = [brute_force(*row, items, window) for row in rows]
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+
+
+def test_four_megabytes_of_benchmark_take_one_scan(spark):
+    text = "array_join(transform(sequence(1, 58), n -> hex(pmod(xxhash64(id, n), 16777216))), ' ')"
+    benchmark = spark.range(11_000).selectExpr("id AS item_id", f"{text} AS text")
+    assert benchmark.selectExpr("sum(length(text))").first()[0] > 4 << 20
+    docs = benchmark.where("item_id = 7777").selectExpr("1L AS doc_id", "substring_index(text, ' ', -12) AS text")
+    with patch.object(decontamination, "_findings", wraps=decontamination._findings) as scans:
+        found = find_contamination(docs.coalesce(1), benchmark)
+    assert rows_of(found, "n_hit", "item_ids") == [(12, ["7777"])]
+    assert scans.call_count == 1
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "€€ Größe?  WHAT is -- the é? No idea… 😀 Forty-two!"
     benchmark = frame(spark, "item_id string, question string, answer string", [("q", "what is the é", "forty two")])

@@ -1,28 +1,35 @@
 """Finding benchmark questions and answers in documents, with an Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of digits, ASCII letters in lower case, and characters beyond ASCII.
-The automaton holds every window of consecutive words of the benchmark, so one scan of a text finds them all.
+Neighbouring windows of an item overlap, and six windows of ten words all hold the same five, their *core*. The
+automaton holds the cores, so it is no longer than the benchmark, and one scan of a text finds them all. The windows
+around a core that is found are then confirmed by their 64-bit hashes.
 """
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from txnflow.llm.arrays import ranges
 from txnflow.llm.documents import attach, spare_name
 from txnflow.llm.steps import stored
 from txnflow.operators.skew import union_all
 
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Bytes of windows in one automaton, which takes about 40 times as much memory in every Python worker.
-AUTOMATON_BYTES = 4 << 20
+# Bytes of cores in one automaton, which takes about 40 times as much memory in every Python worker.
+AUTOMATON_BYTES = 5 << 20
 
+# The seed of Spark's ``xxhash64``.
+_HASH_SEED = 42
 _NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
 _FINDINGS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("item_ids", pa.list_(pa.string()))])
@@ -31,6 +38,35 @@ _FINDINGS_TYPE = (
 )
 
 
+@dataclass(frozen=True)
+class _Finder:
+    """An automaton of ``cores``, and the sorted ``hashes`` of their windows, whose ``owners`` index ``item_ids``."""
+
+    window: int
+    cores: ahocorasick.Automaton
+    hashes: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.Array
+
+    def search(self, words: list[bytes]) -> tuple[list[list[int]], list[str]]:
+        """The ranges of ``words`` that are windows, and the ids of their items. UTF-8 bytes are read as Latin-1."""
+        line, around = f" {b' '.join(words).decode('latin-1')} ", set()
+        position = end = 0
+        for last, length in self.cores.iter(line) if len(self.hashes) else ():
+            position, end = last, end + line.count(" ", position, last)
+            firsts = range(max(end - self.window, 0), min(end - length, len(words) - self.window) + 1)
+            around.update([(end - length, end)], ((first, first + self.window) for first in firsts))
+        if not around:
+            return [], []
+        tried = list(around)
+        hashes = np.array([xxh64_intdigest(b" ".join(words[slice(*span)]), _HASH_SEED) for span in tried], np.uint64)
+        starts, stops = (np.searchsorted(self.hashes, hashes.view(np.int64), side) for side in ("left", "right"))
+        found = np.flatnonzero(stops > starts)
+        distinct = found[np.unique(starts[found], return_index=True)[1]]
+        owners = np.unique(self.owners[ranges(starts[distinct], (stops - starts)[distinct])])
+        return np.array(tried)[found].tolist(), self.item_ids.take(owners).drop_null().to_pylist()
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), window: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -63,76 +99,78 @@ def drop_contaminated(
 def _scanned(docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int) -> tuple[DataFrame, str]:
     """``docs`` with a struct of findings, and its name.
 
-    The windows are measured before they are broadcast. Should they exceed one automaton, they are dealt over
+    The cores are measured before they are broadcast. Should they exceed one automaton, they are dealt over
     several, and the last scan takes in what the earlier ones found.
     """
-    windows = _windows(benchmark, fields, window)
-    size = windows.agg(F.sum(F.octet_length("pattern") + F.zeroifnull(F.octet_length("item_id")))).first()[0] or 0
-    count = 1 + size // AUTOMATON_BYTES
-    *others, last = (windows.where(F.pmod(F.xxhash64("pattern", "item_id"), count) == n) for n in range(count))
+    cores = _cores(benchmark, fields, window)
+    size = cores.agg(F.expr("sum(octet_length(core) + 2 + zeroifnull(octet_length(item_id)) div 32)")).first()[0]
+    count = 1 + (size or 0) // AUTOMATON_BYTES
+    *others, last = (cores.where(F.pmod(F.xxhash64(*cores.columns), count) == n) for n in range(count))
+    nothing = F.lit(None).cast(f"array<struct<{_FINDINGS_TYPE}>>")
     if not others:
         found = spare_name(docs, "found")
-        return docs.withColumn(found, _findings(last, F.lit(None).cast(f"array<struct<{_FINDINGS_TYPE}>>"))), found
+        return docs.withColumn(found, _findings(last, window, nothing)), found
     digest = F.sha2("text", 256)
-    nothing = F.lit(None).cast(f"array<struct<{_FINDINGS_TYPE}>>")
-    scans = (docs.select(digest.alias("digest"), _findings(part, nothing).alias("findings")) for part in others)
+    scans = (docs.select(digest.alias("digest"), _findings(part, window, nothing).alias("findings")) for part in others)
     hits = union_all(stored(scan.where("size(findings.spans) > 0").distinct()) for scan in scans)
     earlier = stored(hits.groupBy("digest").agg(F.collect_list("findings").alias("earlier")))
     joined, found = attach(docs, earlier, {"digest": digest})
-    return joined.withColumn(found, _findings(last, F.col(found)["earlier"])), found
+    return joined.withColumn(found, _findings(last, window, F.col(found)["earlier"])), found
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+def _cores(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """Rows (item_id, core, hashes of the windows around it). An item shorter than a window is its own core."""
     if window < 1:
         raise ValueError("a window has at least one word")
+    sharing = window // 2 + 1
+
+    def starts(words: str) -> str:
+        return f"1, greatest(size({words}) - {window - 1}, 1)"
+
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    patterns = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
+    runs = f"transform(sequence({starts('words')}, {sharing}), start -> slice(words, start, {window + sharing - 1}))"
+    core = f"array_join(if(size(run) < {window}, run, slice(run, {sharing}, {window - sharing + 1})), ' ')"
+    hashes = f"transform(sequence({starts('run')}), start -> xxhash64(array_join(slice(run, start, {window}), ' ')))"
     return (
         benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
         .select("item_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
         .where("size(words) > 0")
-        .select("item_id", F.explode(patterns).alias("pattern"))
+        .selectExpr("item_id", f"explode({runs}) AS run")
+        .selectExpr("item_id", f"{core} AS core", f"{hashes} AS hashes")
         .distinct()
     )
 
 
-def _findings(windows: DataFrame, earlier: Column) -> Column:
-    """Scan ``text`` for a bounded set of ``windows``. The automaton reads UTF-8 bytes as Latin-1 characters."""
-    items = defaultdict(set)
-    for item_id, pattern in windows.collect():
-        items[pattern].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in items.items():
-        automaton.add_word(f" {pattern} ".encode().decode("latin-1"), (pattern.count(" ") + 1, (*item_ids - {None},)))
+def _findings(cores: DataFrame, window: int, earlier: Column) -> Column:
+    """Scan ``text`` for the windows of a bounded set of ``cores``."""
+    item_ids, texts, lists = (column.combine_chunks() for column in cores.toArrow().columns)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for core in texts.unique().to_pylist():
+        automaton.add_word(f" {core} ".encode().decode("latin-1"), core.count(" ") + 1)
     automaton.make_automaton()
-    shipped = windows.sparkSession.sparkContext.broadcast(automaton if items else None)
+    items, hashes = pc.dictionary_encode(item_ids, null_encoding="encode"), lists.flatten().to_numpy()
+    owners, order = items.indices.take(lists.value_parent_indices()).to_numpy(), np.argsort(hashes)
+    shipped = cores.sparkSession.sparkContext.broadcast((automaton, hashes[order], owners[order], items.dictionary))
 
     @F.arrow_udf(_FINDINGS_TYPE)
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        pairs = zip(texts, known.to_pylist(), strict=True)
-        return pa.array([_scan(text.as_py() or b"", shipped.value, found or []) for text, found in pairs], _FINDINGS)
+        finder, pairs = _Finder(window, *shipped.value), zip(texts, known.to_pylist(), strict=True)
+        return pa.array([_scan(text.as_py() or b"", finder, found or []) for text, found in pairs], _FINDINGS)
 
     return scan(F.col("text").cast("binary"), earlier)
 
 
-def _scan(text: bytes, automaton: ahocorasick.Automaton | None, earlier: list[dict]) -> dict:
+def _scan(text: bytes, finder: _Finder, earlier: list[dict]) -> dict:
     normal = text.translate(_NORMAL_BYTES)
     words = normal.split()
-    hits = [(span["first_word"], span["end_word"]) for findings in earlier for span in findings["spans"]]
-    item_ids = {item_id for findings in earlier for item_id in findings["item_ids"]}
-    if automaton:
-        line = f" {b' '.join(words).decode('latin-1')} "
-        position = end_word = 0
-        for last, (length, items) in automaton.iter(line):
-            position, end_word = last, end_word + line.count(" ", position, last)
-            hits.append((end_word - length, end_word))
-            item_ids.update(items)
+    hits, item_ids = finder.search(words)
+    hits += [[span["first_word"], span["end_word"]] for findings in earlier for span in findings["spans"]]
+    item_ids += [item_id for findings in earlier for item_id in findings["item_ids"]]
     spans = list(_spans(text, normal, hits)) if hits else []
-    return {"n_words": len(words), "spans": spans, "item_ids": sorted(item_ids)}
+    return {"n_words": len(words), "spans": spans, "item_ids": sorted(set(item_ids))}
 
 
-def _spans(text: bytes, normal: bytes, hits: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+def _spans(text: bytes, normal: bytes, hits: list[list[int]]) -> Iterator[tuple[int, int, int, int]]:
     """Merge ranges of words, and map them back through the bytes to the characters of the original text."""
     word_edges = np.flatnonzero(np.diff(np.frombuffer(normal, np.uint8) != 0x20, prepend=False, append=False))
     characters = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)

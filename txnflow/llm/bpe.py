@@ -22,8 +22,8 @@ from txnflow.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 from txnflow.llm.documents import spare_name
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-BATCH_BYTES = 4 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# So much text is encoded at once. Its tokens and their offsets take five times the room.
+SLICE_BYTES = 4 << 20
 IDS_AND_OFFSETS = ("token_ids", "token_starts", "token_ends")
 
 # Bytes that stand for themselves. The others take the characters from U+0100 on, in their order.
@@ -50,12 +50,7 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
 
     The default is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names. Texts are split by the
     library's byte-level pattern. Special tokens are never produced: their names in a text are ordinary text.
-
-    Tokens and their offsets take five times the room of their text. So this also lowers the size of the session's
-    Arrow batches to ``BATCH_BYTES``, unless one was chosen.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return Vocabulary(*map(spark.sparkContext.broadcast, read_tokenizer(path)))
 
@@ -84,7 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = IDS
     @F.arrow_udf(", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in names))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts, 2 * BATCH_BYTES):
+            for part in text_slices(texts, SLICE_BYTES):
                 columns = _encode(texts[part], tokenizer.value, token_bytes.value, names)
                 yield pa.StructArray.from_arrays([columns[name] for name in names], names)
         pa.default_memory_pool().release_unused()

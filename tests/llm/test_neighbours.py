@@ -33,7 +33,7 @@ def test_recall_and_scores_on_the_samples(spark, samples, monkeypatch):
 
 
 def test_clustered_vectors_are_found_among_few_candidates(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_NUMBERS", 10_000)
+    monkeypatch.setattr(neighbours, "SHARD_NUMBERS", 3000)
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(100, 24))[draw.integers(100, size=4000)] + draw.normal(size=(4000, 24)) / 10
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnflow.llm.arrays import runs
 from txnflow.llm.stable_hashing import StableHashing
 from txnflow.llm.steps import stored
+from txnflow.operators.ordering import rank_of
 from txnflow.operators.skew import join_lookup
 
 # A vector's id and buckets count as so many numbers.
@@ -29,17 +30,32 @@ def hash_index(vectors: DataFrame, hashing: StableHashing, shard_numbers: int) -
     hashed = stored(vectors.withColumn("keys", _per_vector(lambda part: np.hstack(hashing.located(part)))))
     slots = F.slice("keys", hashing.tables + 1, hashing.projections)
     ordered = hashed.withColumn("length", F.size("embedding")).orderBy("length", slots, "vec_id")
-    shard = F.expr(f"monotonically_increasing_id() div (1 + {shard_numbers} div (length + {KEY_NUMBERS}))")
-    return stored(ordered.withColumns({"shard": shard, "buckets": F.slice("keys", 1, hashing.tables)}).drop("keys"))
+    placed = {"place": F.monotonically_increasing_id(), "buckets": F.slice("keys", 1, hashing.tables)}
+    index = stored(ordered.withColumns(placed).drop("keys"))
+    shard = F.expr(f"place div (1 + {shard_numbers} div (length + {KEY_NUMBERS}))")
+    return index.withColumn("place", rank_of(index, "place")[0]).withColumn("shard", shard).drop("place")
 
 
 def shard_visits(index: DataFrame, queries: DataFrame, hashing: StableHashing) -> DataFrame:
-    """Rows (vec_id, length, shard, buckets): per query, each shard that holds any of its probed buckets, and which."""
+    """Rows (vec_id, length, shard, buckets): per query, each shard that holds any of its probed buckets, and which.
+
+    The directory lists a bucket's shards as bitmaps, so a probe meets one row for every 64 neighbouring shards.
+    """
     probed = _per_vector(lambda part: hashing.probed_buckets(part).reshape(len(part), -1))
     probes = queries.select("vec_id", F.size("embedding").alias("length"), F.explode_outer(probed).alias("bucket"))
-    directory = index.select("length", "shard", F.explode("buckets").alias("bucket")).distinct()
-    matched = join_lookup(probes, directory, ["length", "bucket"])
-    return matched.groupBy("vec_id", "length", "shard").agg(F.collect_list("bucket").alias("buckets"))
+    directory = (
+        index.selectExpr("length", "shard - shard % 64 AS first_shard", "shard", "explode(buckets) AS bucket")
+        .groupBy("length", "bucket", "first_shard")
+        .agg(F.expr("bit_or(shiftleft(1L, int(shard % 64))) AS shards"))
+    )
+    visited = "filter(sequence(0, 63), bit -> getbit(shards, bit) = 1)"
+    visit = "named_struct('shard', first_shard + bit, 'buckets', filter(met, it -> getbit(it.shards, bit) = 1).bucket)"
+    return (
+        join_lookup(probes, directory, ["length", "bucket"])
+        .groupBy("vec_id", "length", "first_shard")
+        .agg(F.collect_list(F.struct("bucket", "shards")).alias("met"), F.bit_or("shards").alias("shards"))
+        .selectExpr("vec_id", "length", f"inline(transform({visited}, bit -> {visit}))")
+    )
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

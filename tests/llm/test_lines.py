@@ -1,16 +1,17 @@
-"""Line deduplication equals comparing every pair of lines."""
+"""Line deduplication equals comparing every pair of lines. The texts are made up, but for the sample table."""
 
 import random
 from itertools import combinations, product
 from unittest.mock import patch
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
-from txnflow.llm import lines, steps
+from txnflow.llm import line_grams, line_sketches, lines, linking, queries, steps
 
 
 def edit_distance(one, other):
@@ -22,7 +23,25 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_removed_lines_match_all_pairs(spark):
+def brute_force(rows):
+    """The places (doc_id, line_no) to remove, and the number of links between different lines."""
+    word = regex.compile(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*")
+    split = (((doc_id, n), line) for doc_id, text in sorted(rows) for n, line in enumerate(text.split("\n")))
+    words = {place: found for place, line in split if (found := tuple(word.findall(line.lower())))}
+    forms = list(dict.fromkeys(words.values()))
+    sets, links = list(map(set, forms)), []
+    for a, b in combinations(range(len(forms)), 2):
+        allowed = max(len(forms[a]), len(forms[b])) // 5
+        if abs(len(forms[a]) - len(forms[b])) <= allowed and len(sets[a] - sets[b]) <= allowed:
+            links += [(a, b)] * (edit_distance(forms[a], forms[b]) <= allowed)
+    group, kept = dict(zip(forms, corpora.components(len(forms), links), strict=True)), {}
+    return [place for place, form in words.items() if kept.setdefault(group[form], place) != place], len(links)
+
+
+@pytest.mark.parametrize("routing", [{}, {"SAMPLE_EVERY": 2, "COMMON_IN_SAMPLE": 4, "RANGE_GRAMS": 64}])
+def test_removed_lines_match_all_pairs(spark, monkeypatch, routing):
+    for name, value in routing.items():
+        monkeypatch.setattr(line_grams, name, value)
     draw = random.Random(8)
     bases = [prose(draw, length) for length in (3, 12, 30, 60, 60, 90)]
     pool = [edited(draw, base, draw.randint(0, 2)) for base in bases for _ in range(25)]
@@ -30,16 +49,8 @@ def test_removed_lines_match_all_pairs(spark):
     texts = [[" ".join(draw.choice(pool)) for _ in range(4)] for _ in range(60)]
     docs = documents(spark, enumerate(map("\n".join, texts)))
 
-    marks = rows_of(lines.line_fingerprints(docs), "doc_id", "line_no")
-    words = [texts[doc_id][line_no].split() for doc_id, line_no in marks]
-    links = []
-    for a, b in combinations(range(len(marks)), 2):
-        allowed = max(len(words[a]), len(words[b])) // 5
-        if len(set(words[a]) - set(words[b])) <= allowed and edit_distance(words[a], words[b]) <= allowed:
-            links.append((a, b))
-    assert sum(words[a] != words[b] for a, b in links) > 100
-    labels = corpora.components(len(marks), links)
-    expected = [marks[index] for index, label in enumerate(labels) if label != index]
+    expected, links = brute_force(enumerate(map("\n".join, texts)))
+    assert links > 100
 
     with patch.object(steps, "materialized", wraps=steps.materialized) as writes:
         cleaned = lines.remove_repeated_lines(docs)
@@ -52,10 +63,10 @@ def test_removed_lines_match_all_pairs(spark):
 @pytest.mark.parametrize("percent", [80, 50])
 def test_lines_at_the_threshold_go_and_those_one_edit_beyond_stay(spark, percent):
     draw, texts, expected = random.Random(percent), [], []
-    for size, kind, beyond in product([*range(2, 32), 50, 99], ["replace", "remove", "mix"], [0, 1]):
+    for size, kind, beyond in product([*range(2, 32), 50, 99, 140, 700, 2500], ["replace", "remove", "mix"], [0, 1]):
         base = [f"w{len(texts)}x{at}" for at in range(size)]
         other, edits = list(base), size * (100 - percent) // 100 + beyond
-        # Evenly spread edits spoil the most grams, and long new words put the spoilt ones first.
+        # Evenly spread edits spoil the most grams.
         for edit in reversed(range(edits)):
             at = (2 * edit + 1) * size // (2 * edits)
             removes = kind == "remove" or kind == "mix" and draw.random() < 0.5
@@ -66,14 +77,49 @@ def test_lines_at_the_threshold_go_and_those_one_edit_beyond_stay(spark, percent
     assert rows_of(cleaned, "doc_id", "removed_lines") == expected
 
 
+def test_query_on_sample_documents(spark, samples):
+    folder = str(samples / "sf0.001")
+    docs = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    removed, expected = set(brute_force(docs)[0]), []
+    for doc_id, text in docs:
+        kept = [line for line_no, line in enumerate(text.split("\n")) if (doc_id, line_no) not in removed]
+        expected.append((doc_id, text.count("\n") + 1, text.count("\n") + 1 - len(kept), "\n".join(kept)))
+    assert rows_of(queries.deduplicated_lines(spark, folder)) == expected
+
+
 def test_every_bit_of_a_fingerprint_is_the_majority_of_its_words(spark):
     draw = random.Random(2)
     base = prose(draw, 300)
     docs = documents(spark, enumerate(" ".join(edited(draw, base, 9 * edits)) for edits in range(6)))
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    votes = (f"shiftleft(bigint(avg(getbit(xxhash64(word), {bit})) > 0.5), {bit})" for bit in range(64))
-    plain = words.groupBy("doc_id").agg(F.expr(" | ".join(votes)))
-    assert rows_of(lines.line_fingerprints(docs), "doc_id", "simhash") == rows_of(plain)
+    split = docs.selectExpr("doc_id AS node", "split(text, ' ') AS words")
+    use = "bigint(row_number() OVER (PARTITION BY node, word ORDER BY node))"
+    tokens = split.selectExpr("node", "explode(words) AS word").selectExpr("node", f"xxhash64(word, {use}) AS token")
+    votes = (f"shiftleft(bigint(avg(getbit(token, {bit})) > 0.5), {bit})" for bit in range(64))
+    plain = tokens.groupBy("node").agg(F.expr(" | ".join(votes)))
+    assert rows_of(line_sketches.sketches(split), "node", "simhash") == rows_of(plain)
+
+
+def test_simhash_blocks_give_the_first_links_and_grams_the_rest(spark):
+    draw = random.Random(9)
+    bases = [prose(draw, 200) for _ in range(40)]
+    texts = [f"{' '.join(base)}\n{' '.join(base[1 if n < 20 else 40 :])}" for n, base in enumerate(bases)]
+    merged, links = linking._merged, []
+
+    def counting(labelled, found, tasks):
+        links.append(found.count())
+        return merged(labelled, found, tasks)
+
+    with patch.object(linking, "_merged", counting):
+        cleaned = lines.remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "removed_lines") == [([1],)] * 40
+    assert 10 <= links[0] < 30 and sum(links) == 40
+
+
+def test_a_shared_passage_makes_one_bucket_and_lines_of_their_own_none(spark):
+    own = "sequence(int(id + 1) * 1000, int(id + 1) * 1000 + 19)"
+    words = f"concat({own}, if(id % 2 = 0, sequence(1, 60), array()), reverse({own}))"
+    table = spark.range(200).selectExpr("id AS node", f"{words} AS words").withColumn("n_words", F.size("words"))
+    assert rows_of(line_grams.with_gram_buckets(table, 80), "node", "buckets") == [(n, [0]) for n in range(0, 200, 2)]
 
 
 def test_odd_rows_have_their_stated_results(spark):

@@ -1,36 +1,29 @@
 """Removing lines that repeat across a corpus, exactly or nearly. All of it runs in the JVM.
 
-Lines are normalised to their words. An edit spoils only the few grams, short runs of words, that cover it. By the
-pigeonhole principle, two similar lines thus share one of their first grams in any fixed order (Chaudhuri, Ganti and
-Kaushik, 2006), so a join on those misses no pair. Lines that meet are verified by edit distance, and linked lines
-form connected groups.
+Lines are normalised to their words, once, and equal ones are merged. Lines whose SimHashes agree in enough
+pigeonhole blocks are verified first, by edit distance. No number of bits covers every pair at an edit threshold, so
+lines that are still apart then meet in the buckets of ``line_grams``, which miss none. Linked lines form groups.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.documents import attach
+from txnflow.llm.line_grams import with_gram_buckets
+from txnflow.llm.line_sketches import BITMAP, bags, block_keys, flipped_bits, sketches
 from txnflow.llm.linking import SimilarityJoin, linked_components, with_both_ends
 from txnflow.llm.steps import keeps_only_result, stored
-from txnflow.operators.skew import join_lookup, union_all
+from txnflow.operators.ordering import rank_of
+from txnflow.operators.skew import join_lookup
 
 # Letters and digits, with the marks that follow them.
 WORD = r"\p{LD}++(?:\p{M}++\p{LD}*+)*+"
 SIMILARITY_PERCENT = 80
-GRAM_WORDS = 3
-# All grams are searched, in so many turns that only a share of them lies in shuffle files at a time.
-GRAM_TURNS = 4
-
-# Four bits are counted by each sum, in 16-bit lanes. A line with more distinct words than a lane can count gets
-# one fingerprint per that many.
-_LANES = 0x0001_0001_0001_0001
-_LANE_WORDS = 0x3FFF
+
+# Longer lines fill their bitmaps, so their pairs are also tested on their bags of words.
+_BITMAP_WORDS = 128
 _PIECE_WORDS = 512
-_WORD_HASH_BITS = 40
-# A line's bitmap has 512 bits, each the parity of its words with one remainder.
-_BITMAP = [f"bits{number}" for number in range(8)]
 _FORM = ("exact", "n_words")
-_OCCURRENCE = ("doc_id", "variant", "line_no")
 
 
 def remove_repeated_lines(
@@ -59,183 +52,104 @@ def line_count() -> Column:
     return F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Every line with words: where it lies, ``n_words``, the hash ``exact`` of its words, and its ``simhash``."""
-    distinct = F.posexplode(F.array_distinct("words")).alias("place", "word")
-    words = _worded_lines(docs).select(*_OCCURRENCE, "n_words", "exact", distinct)
-    # With the bias added, a lane overflows into its fifteenth bit if over half of the words voted for it.
-    bias = F.expr(f"({_LANE_WORDS} - count(*) div 2) * {_LANES} AS bias")
-    votes = (F.expr(f"sum(shiftright(hash, {bit}) & {_LANES}) AS votes{bit}") for bit in range(16))
-    majorities = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, 14) & {_LANES}, {bit})" for bit in range(16))
-    return (
-        words.withColumn("hash", F.xxhash64("word"))
-        .groupBy(*_OCCURRENCE, "n_words", "exact", F.expr(f"place div {_LANE_WORDS}"))
-        .agg(bias, *votes)
-        .select(*_OCCURRENCE, "n_words", "exact", F.expr(majorities).alias("simhash"))
-    )
-
-
-def _worded_lines(docs: DataFrame) -> DataFrame:
-    return (
-        _texts(docs)
-        .select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
-        .select(*_OCCURRENCE, F.size("words").alias("n_words"), F.xxhash64("words").alias("exact"), "words")
-    )
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("variant"), "text")
-
-
 def _lines_at(numbers: Column) -> Column:
     """The lines of ``text`` with these ``numbers``. The text is split once, however many they are."""
     return F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(numbers, lambda at: lines[at]))[0]
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-
-
 @keeps_only_result
 def _repeats(docs: DataFrame, percent: int) -> DataFrame:
     """The ``line_nos`` to remove from each document that has any."""
     if not 0 < percent <= 100:
         raise ValueError("the similarity is above 0 and at most 100 percent")
-    lines = stored(_worded_lines(docs).drop("words")).where("n_words > 0")
-    forms = lines.groupBy(*_FORM).agg(F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies"))
-    forms = stored(forms.sortWithinPartitions(*_FORM).withColumn("node", F.monotonically_increasing_id()))
+    table = stored(_forms_and_occurrences(docs).withColumn("node", F.monotonically_increasing_id()))
+    table = table.withColumn("node", rank_of(table, "node")[0]).where("n_words > 0")
+    forms, occurrences = table.where("is_form"), table.where("NOT is_form").select(*_FORM, "first")
 
     exact_groups = forms.where("copies > 1").select(*_FORM, F.col("first").alias("kept"))
-    groups = exact_groups.union(_fuzzy_groups(docs, forms, percent))
+    groups = exact_groups.union(_fuzzy_groups(forms, percent)).groupBy(*_FORM).agg(F.min("kept").alias("kept"))
+    return (
+        join_lookup(occurrences, groups.hint("shuffle_hash"), _FORM)
+        .where("first != kept")
+        .groupBy("first.doc_id", "first.variant")
+        .agg(F.sort_array(F.collect_list("first.line_no")).alias("line_nos"))
+    )
+
+
+def _forms_and_occurrences(docs: DataFrame) -> DataFrame:
+    """A row per distinct line, a *form*, and one per place where it occurs, from one pass over the texts.
+
+    Both have ``n_words`` and the hash ``exact`` of their words. A form has its ``words`` as hashes, its ``copies`` and
+    its ``first`` place. The ``first`` of an occurrence is its own place.
+    """
+    hashes = F.transform("words", lambda word: F.hash(word)).alias("words")
+    lines = (
+        docs.where("doc_id IS NOT NULL")
+        .select("doc_id", F.hash("text").alias("variant"), "text")
+        .select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where("line != ''")
+        .withColumn("place", F.struct("doc_id", "variant", "line_no"))
+        .select("place", F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0).alias("words"))
+        .select("place", F.xxhash64("words").alias("exact"), F.size("words").alias("n_words"), hashes)
+    )
     return (
-        join_lookup(lines, groups.groupBy(*_FORM).agg(F.min("kept").alias("kept")).hint("shuffle_hash"), _FORM)
-        .where(F.struct(*_OCCURRENCE) != F.col("kept"))
-        .groupBy("doc_id", "variant")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+        lines.groupingSets([[*_FORM, "words"], [*_FORM, "place"]], *_FORM, "words", "place")
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .select(*_FORM, "words", "first", "copies", F.isnull("place").alias("is_form"))
     )
 
 
-def _fuzzy_groups(docs: DataFrame, forms: DataFrame, percent: int) -> DataFrame:
-    """The distinct lines that are linked with an earlier one, each with the occurrence ``kept`` for its group."""
+def _fuzzy_groups(forms: DataFrame, percent: int) -> DataFrame:
+    """The distinct lines that are linked with an earlier one, each with the place ``kept`` for its group."""
     tolerates_an_edit = (F.col("n_words").cast("long") + 1) * (100 - percent) >= 100
-    buckets = _shared_buckets(_with_line(forms.where(tolerates_an_edit).select("node", "first"), docs), percent)
-    meeting = forms.join(buckets.select("node").hint("shuffle_hash"), "node", "left_semi")
-    candidates = stored(_with_line(meeting, docs).withColumn("symbols", _symbols()))
+    candidates = stored(with_gram_buckets(forms.where(tolerates_an_edit), percent))
+    # The line with the most copies has the least traits, and so is the pivot of its buckets.
+    traits = F.struct((-F.col("copies")).alias("rarity"), "n_words", *BITMAP).alias("traits")
+    content = F.struct(_symbols().alias("symbols"), "bag").alias("content")
+    long_lines = candidates.where(F.col("n_words") > _BITMAP_WORDS)
+    sketched = candidates.join(sketches(candidates), "node").join(bags(long_lines), "node", "left")
+    sketched = stored(sketched.select(F.col("node").alias("group"), traits, "simhash", "buckets", content))
+
+    def postings(buckets: Column) -> DataFrame:
+        return sketched.select(F.explode(buckets).alias("bucket"), "group", "traits")
 
     def may_link(one: Column, other: Column) -> Column:
         """A replaced word flips at most two bits of the bitmap, and an added or removed one flips one."""
         allowed = F.floor(F.greatest(one["n_words"], other["n_words"]).cast("long") * (100 - percent) / 100)
         added = F.abs(one["n_words"] - other["n_words"])
-        flipped = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in _BITMAP)
-        return (added <= allowed) & (flipped + added <= 2 * allowed)
+        return (added <= allowed) & (flipped_bits(one, other) + added <= 2 * allowed)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return with_both_ends(pairs, candidates.select("node", "symbols")).where(_edit_similar(percent))
+        return with_both_ends(pairs, sketched.select("group", "content")).where(_edit_similar(percent))
 
-    postings = stored(join_lookup(buckets, _traits(candidates), ["node"]).withColumnRenamed("node", "group"))
-    members = candidates.selectExpr("node AS group", "node")
-    linked = linked_components(SimilarityJoin(postings, members, may_link, verify)).join(candidates, "node")
+    by_gram, by_simhash = postings(F.col("buckets")), postings(block_keys(F.col("simhash")))
+    join = SimilarityJoin(by_gram, sketched.selectExpr("group", "group AS node"), may_link, verify, likely=by_simhash)
+    linked = linked_components(join).join(candidates, "node")
     firsts = linked.groupBy("component").agg(F.min("first").alias("kept"))
     return join_lookup(linked, firsts, ["component"]).where("first != kept").select(*_FORM, "kept")
 
 
-@keeps_only_result
-def _shared_buckets(lines: DataFrame, percent: int) -> DataFrame:
-    """Rows (bucket, node) such that any two similar lines share a bucket. Grams of the same lines make one bucket."""
-    firsts = stored(_first_grams(lines, percent))
-    grams = firsts.select("node", F.explode("grams").alias("gram"))
-    holders = Window.partitionBy("gram")
-    bucket = F.xxhash64(F.min("node").over(holders), F.sum(F.hash("node")).over(holders)).alias("bucket")
-    shared = union_all(
-        stored(
-            grams.where(F.pmod(F.xxhash64("gram"), GRAM_TURNS) == turn)
-            .select("node", bucket, F.count("*").over(holders).alias("holders"))
-            .where("holders > 1")
-            .drop("holders")
-        )
-        for turn in range(GRAM_TURNS)
-    )
-    counted = shared.groupBy("node").count().join(firsts.select("node", "needed"), "node")
-    linkable = counted.where("count >= needed").select("node").hint("shuffle_hash")
-    postings = stored(shared.join(linkable, "node", "left_semi").distinct())
-    return join_lookup(postings, postings.groupBy("bucket").count().where("count > 1").select("bucket"), ["bucket"])
-
-
-def _first_grams(lines: DataFrame, percent: int) -> DataFrame:
-    """The keys of each line's first ``grams``, of which at least ``needed`` are among the first of any similar line.
-
-    A gram starts at every word, and is so short that the allowed edits cannot spoil them all. A longer partner
-    allows more edits, but its added words spoil one gram less each, which makes up for that. The first grams are as
-    many as can be spoilt, and a surplus. Long grams, being rare, come first. Keys that collide only add candidates.
-    """
-    width = min(GRAM_WORDS, 99 // max(1, 100 - percent))
-    spoilt_percent = width * (100 - percent)
-
-    def surplus(size: str) -> str:
-        return f"1 + {size} * {100 - spoilt_percent}L div 400"
-
-    def word_key(word: Column) -> Column:
-        length = F.shiftleft(F.least(F.octet_length(word), F.lit(255)).cast("long"), _WORD_HASH_BITS)
-        return length.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _WORD_HASH_BITS))
-
-    def gram_key(key: Column, at: Column) -> Column:
-        # The weights differ enough to tell the order of the words, and little enough to sort by total length.
-        return sum((F.zeroifnull(F.get("keys", at + step)) * (-8 - step) for step in range(1, width)), key * -8)
-
-    taken = F.expr(f"int(size(keys) * {spoilt_percent}L div 100 + {surplus('size(keys)')})")
-    shortest_partner = f"((size(keys) * {percent}L + 99) div 100)"
-    return lines.select("node", F.transform(_words(F.col("line")), word_key).alias("keys")).select(
-        "node",
-        F.expr(surplus(shortest_partner)).alias("needed"),
-        F.slice(F.sort_array(F.transform("keys", gram_key)), 1, taken).alias("grams"),
-    )
-
-
-def _traits(lines: DataFrame) -> DataFrame:
-    """Each line's size and bitmap. The line with the most copies has the least ``traits``, and so is the pivot."""
-    words = lines.select("node", "copies", "n_words", F.explode_outer(_words(F.col("line"))).alias("word"))
-    part, bit = F.pmod(F.shiftright("hash", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(hash & 63))")
-    bitmap = (F.bit_xor(F.when(part == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
-    return (
-        words.withColumn("hash", F.xxhash64("word"))
-        .groupBy("node", "copies", "n_words")
-        .agg(*bitmap)
-        .select("node", F.struct((-F.col("copies")).alias("rarity"), "n_words", *_BITMAP).alias("traits"))
-    )
-
-
 def _symbols() -> Column:
-    """The words of ``line`` as one character each, out of a million, so that ``levenshtein`` counts words."""
-
-    def symbol(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
-
-    return F.unhex(F.array_join(F.transform(_words(F.col("line")), symbol), ""))
-
-
-def _with_line(forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``line`` as it is written where it first occurs."""
-    wanted = forms.groupBy("first.doc_id", "first.variant").agg(F.collect_list(F.struct(*forms.columns)).alias("form"))
-    return (
-        _texts(docs)
-        .join(wanted.hint("shuffle_hash"), ["doc_id", "variant"])
-        .select(F.inline_outer(F.arrays_zip("form", _lines_at(F.col("form.first.line_no")).alias("line"))))
-        .select("form.*", "line")
-    )
+    """The UTF-8 of ``words`` as one four-byte character each, out of a million, so ``levenshtein`` counts words."""
+    points = F.transform("words", lambda word: F.lpad(F.hex(F.pmod(word, F.lit(0x100000)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(points, "")), "UTF-32").cast("binary")
 
 
 def _edit_similar(percent: int) -> Column:
-    """Whether the symbols ``of_a`` and ``of_b`` are close enough.
+    """Whether the lines ``of_a`` and ``of_b``, each its symbols and perhaps its bag, are close enough.
 
-    The distances of matching pieces add up to a bound on the whole distance. That settles long near copies in
-    linear time, and leaves the quadratic computation to the doubtful ones.
+    Every word that the other line lacks takes an edit, and the distances of matching pieces add up to a bound on the
+    whole distance. That settles most long lines in linear time, and leaves the quadratic computation to the others.
     """
-    longer = "(greatest(length(of_a), length(of_b)) div 4)"
+    longer = "(greatest(length(of_a.symbols), length(of_b.symbols)) div 4)"
     allowed = f"int({longer} * {100 - percent} div 100)"
+    lacking = "array_size(array_except(of_a.bag, of_b.bag)) + greatest(size(of_b.bag) - size(of_a.bag), 0)"
     size = 4 * _PIECE_WORDS
-    pieces = ", ".join(f"decode(substring({side}, piece * {size} + 1, {size}), 'UTF-32')" for side in ("of_a", "of_b"))
+    pieces = ", ".join(f"string(substring(of_{end}.symbols, piece * {size} + 1, {size}))" for end in "ab")
     numbers = f"sequence(0, int({longer} div {_PIECE_WORDS}))"
     bound = f"aggregate({numbers}, 0, (edits, piece) -> edits + levenshtein({pieces}))"
-    distance = f"levenshtein(decode(of_a, 'UTF-32'), decode(of_b, 'UTF-32'), {allowed})"
-    return F.expr(f"CASE WHEN {bound} <= {allowed} THEN true ELSE {longer} > {_PIECE_WORDS} AND {distance} >= 0 END")
+    return (
+        F.when(F.expr(f"{lacking} > {allowed}"), False)
+        .when(F.expr(f"{longer} > {4 * _PIECE_WORDS} AND {bound} <= {allowed}"), True)
+        .otherwise(F.expr(f"levenshtein(string(of_a.symbols), string(of_b.symbols), {allowed}) >= 0"))
+    )

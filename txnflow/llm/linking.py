@@ -40,6 +40,7 @@ class SimilarityJoin:
         verify: Keeps those of the given pairs of nodes (a, b) that are similar.
         may_match: A cheap condition that similar nodes meet, on a further column ``sketch`` of ``members``. It is
             tested while groups are expanded, so the pairs that fail it are never formed.
+        likely: Other postings, whose buckets hold many links but not all. They are searched before ``postings``.
     """
 
     postings: DataFrame
@@ -47,13 +48,15 @@ class SimilarityJoin:
     may_link: Filter
     verify: Verifier
     may_match: Filter | None = None
+    likely: DataFrame | None = None
 
 
 def linked_components(join: SimilarityJoin) -> DataFrame:
     """Each ``node`` with its ``component``, the least node that links connect it with."""
     tasks = 1 + join.postings.count() // ROWS_PER_TASK
     within_groups = join.members.where("node != group").selectExpr("group AS a", "node AS b")
-    heads = join.postings.withColumn("node", F.col("group"))
+    heads = join.postings if join.likely is None else join.likely
+    heads = heads.withColumns(dict.fromkeys(("node", "component"), F.col("group")))
     pairs = _pivot_pairs(heads, heads, F.col("traits"), join.may_link).union(within_groups)
     labelled = _merged(join.members.withColumn("component", F.col("node")), join.verify(pairs), tasks)
     pairs_before = math.inf
@@ -62,12 +65,15 @@ def linked_components(join: SimilarityJoin) -> DataFrame:
         rows, pairs_left = unsettled.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
         if not rows:
             break
-        if pairs_left <= PAIRS_PER_ROW * rows or pairs_left > pairs_before / 2:
+        if draw == 0 and join.likely is not None:
+            pairs = _pivot_pairs(unsettled, unsettled, F.col("traits"), join.may_link)
+        elif PAIRS_PER_ROW * rows < pairs_left <= pairs_before / 2:
+            outsiders = unsettled.where("component != largest")
+            pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("node", F.lit(draw)), join.may_link)
+        else:
             pairs = _member_pairs(_group_pairs(unsettled, join.may_link), labelled, join.may_match)
             labelled = _merged(labelled, join.verify(pairs), tasks)
             break
-        outsiders = unsettled.where("component != largest")
-        pairs = _pivot_pairs(unsettled, outsiders, F.xxhash64("node", F.lit(draw)), join.may_link)
         labelled, pairs_before = _merged(labelled, join.verify(pairs), tasks), pairs_left
     return labelled.select("node", "component")
 
@@ -88,10 +94,10 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(postings: DataFrame, eligible: DataFrame, rank: Column, may_link: Filter) -> DataFrame:
-    pivots = eligible.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "traits")).alias("pivot"))
+    pivot = F.min(F.struct(rank.alias("rank"), "node", "component", "traits")).alias("pivot")
     return (
-        join_lookup(postings, pivots, ["bucket"])
-        .where((F.col("node") != F.col("pivot.node")) & may_link(F.col("traits"), F.col("pivot.traits")))
+        join_lookup(postings, eligible.groupBy("bucket").agg(pivot), ["bucket"])
+        .where((F.col("component") != F.col("pivot.component")) & may_link(F.col("traits"), F.col("pivot.traits")))
         .selectExpr("pivot.node AS a", "node AS b")
         .distinct()
     )

@@ -7,6 +7,7 @@ from txnflow.llm import bpe
 from txnflow.llm.alignment import align_corpus, load_tokenizers
 from txnflow.llm.captures import assemble_captures
 from txnflow.llm.decontamination import find_contamination
+from txnflow.llm.documents import read_table
 from txnflow.llm.filter_audit import audit_orders, count_failures, failure_counters
 from txnflow.llm.hilbert import hilbert_shards, read_shards, write_shards
 from txnflow.llm.jaccard import near_duplicate_groups
@@ -29,11 +30,6 @@ QUERY_EVERY = 100
 AUDIT_BATCH_SHARE = 0.4
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files, and report from those files how each page's payload is stored."""
     return _archive_report(read_table(spark, data_dir, "pages"))

@@ -2,10 +2,12 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
-``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes all that the stage before it
-kept, and all but the last return the columns that they were given, extra ones included. Texts of any length are
-handled whole, repeated rows share their fate, and an empty table passes through empty. A null text is rejected
-by the first stage and left alone by the others. A row without ``doc_id`` takes no part in deduplication.
+``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Documents need ``doc_id``, ``text`` and ``lang``,
+the label that languages are learnt from, which may be null. Every stage takes all that the one before it kept, and all
+but the last return the columns that they were given, extra ones included. Texts of any length are handled whole,
+repeated rows share their fate, a tie with a similarity threshold is a copy, and an empty table passes through empty.
+A null or empty text is rejected by the first stage, left alone by the next three and given no tokens by the last. A
+row without ``doc_id`` takes no part in deduplication.
 """
 
 import sys
@@ -16,11 +18,10 @@ from pyspark.sql import functions as F
 from txnflow import build_session
 from txnflow.llm import bpe
 from txnflow.llm.decontamination import drop_contaminated
-from txnflow.llm.documents import spare_name
+from txnflow.llm.documents import read_table, spare_name
 from txnflow.llm.jaccard import drop_near_duplicates
 from txnflow.llm.language import keep_identified, train_language_model
 from txnflow.llm.lines import WORD, remove_repeated_lines
-from txnflow.llm.queries import read_table
 from txnflow.llm.steps import stored
 
 
@@ -30,11 +31,13 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars`` where any went. A document that loses all its words goes too."""
+    """Remove repeated lines, and recount any ``n_chars`` where some went. A document that loses all words goes too."""
     removed = spare_name(docs, "removed")
     untouched = F.size(removed) == 0
     cleaned = remove_repeated_lines(docs, removed=removed).where(untouched | F.col("text").rlike(WORD))
-    return cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop(removed)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+    return cleaned.drop(removed)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

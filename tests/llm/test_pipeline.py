@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.building import arrow_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose
-from txnflow.llm.queries import read_table
+from txnflow.llm.documents import read_table
 from txnflow.llm.steps import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -66,5 +66,19 @@ def test_lines_with_a_changed_word_or_two_go_at_the_line_stage(spark, tmp_path):
     assert rows_of(kept, "doc_id", "text", "n_chars") == [(0, texts[0], len(texts[0])), (1, own, len(own))]
 
 
+def test_later_stages_take_bare_columns_null_texts_and_ties(spark, tmp_path):
+    # All texts are made up. Documents 4 and 6 are exactly 80 percent like 3 and 5, by words and by shingles.
+    words = [f"w{number}" for number in range(14)]
+    texts = [None, "", "", "a b c d e", "a b c d x", "\n".join(words), " ".join(words[:12])]
+    docs, folder = corpora.documents(spark, enumerate(texts)), write_tables(tmp_path, [], [(1, "a b c d e")])
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert docs.columns == ["doc_id", "text"]
+        docs = stored(stage(spark, docs, folder))
+        kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
+    assert kept == [[0, 1, 2, 3, 5, 6], [0, 1, 2, 3, 5], [0, 1, 2, 5], [0, 1, 2, 5]]
+    assert rows_of(docs.where("doc_id < 3"), "token_ids", "lossless") == [([], True)] * 3
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, [], [])), "doc_id", "token_ids") == []

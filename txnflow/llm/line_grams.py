@@ -61,22 +61,25 @@ def _shared_marks(lines: DataFrame, width: int, node_bits: int, range_count: int
         .orderBy(F.desc("n"))
         .limit(MAX_COMMON_GRAMS)
     )
-    grams, common = _grams(lines, width), F.broadcast(common)
-    rare = _repeated(grams.join(common, "gram", "left_anti"), node_bits, range_count)
-    return rare.union(grams.join(common, "gram").select("node", "mark"))
+    return _repeated(_grams(lines, width).join(F.broadcast(common), "gram", "left"), node_bits, range_count)
 
 
 def _repeated(grams: DataFrame, node_bits: int, range_count: int) -> DataFrame:
-    """An entry is a gram with its node in the low bits. Once they are sorted, the uses of a gram are neighbours."""
-    entry = F.expr(f"shiftleft(shiftright(gram, {node_bits}), {node_bits}) | node")
+    """An entry is a gram with its node in the low bits. Once they are sorted, the uses of a gram are neighbours.
+
+    A gram that already has its ``mark`` sends just that, on a negative route of its own line.
+    """
+    route = F.expr(f"if(mark IS NULL, pmod(gram, {range_count}), -1 - node) AS route")
+    entry = F.expr(f"coalesce(mark, shiftleft(shiftright(gram, {node_bits}), {node_bits}) | node)")
     is_repeated = " OR ".join(f"shiftright(entry ^ get(entries, place {side} 1), {node_bits}) = 0" for side in "+-")
-    uses = Window.partitionBy("hash_range", "gram")
+    node = f"if(route < 0, -1 - route, entry & {(1 << node_bits) - 1}L) AS node"
+    uses = Window.partitionBy("route", "gram")
     mark = F.shiftleft(F.count("*").over(uses), node_bits).bitwiseOR(F.min("node").over(uses))
     return (
-        grams.groupBy(F.pmod("gram", range_count).alias("hash_range"))
+        grams.groupBy(route)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("*", F.posexplode("entries").alias("place", "entry"))
-        .where(is_repeated)
-        .selectExpr("hash_range", f"shiftright(entry, {node_bits}) AS gram", f"entry & {(1 << node_bits) - 1}L AS node")
-        .select("node", mark.alias("mark"))
+        .where(f"route < 0 OR {is_repeated}")
+        .selectExpr("route", "entry", f"shiftright(entry, {node_bits}) AS gram", node)
+        .select("node", F.when(F.col("route") < 0, F.col("entry")).otherwise(mark).alias("mark"))
     )

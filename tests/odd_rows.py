@@ -234,5 +234,6 @@ ODD_ROWS = {
     ]
     * 2,
     catalog.SERVICE_LOG_LINES: [],
+    catalog.FRAUD_LABELS: numbered([("payment", "odd-0", fraud, at()) for fraud in (False, True, None)]),
     catalog.ARRIVING_RECORDS: [row for row in TOPIC_RECORDS if row[0] in catalog.MONEY_TOPICS],
 }

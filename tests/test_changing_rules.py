@@ -70,7 +70,7 @@ def test_versions_are_added_from_the_command_line(spark, source):
     assert rows_of(source.read(RULE_VERSIONS)) == [("big", 1, None, "amount > 5"), ("big", 2, at(), None)]
 
 
-@pytest.mark.parametrize("condition", ["amount >", "amount", "sum(amount) > 1"])
+@pytest.mark.parametrize("condition", ["amount >", "amount", "sum(amount) > 1", "rand() < 0.5"])
 def test_a_condition_that_cannot_be_planned_is_refused(source, condition):
     with pytest.raises(ValueError, match="cannot be applied"):
         add_rule_versions(source, [RuleVersion("broken", 1, None, condition)])

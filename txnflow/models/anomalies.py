@@ -20,6 +20,7 @@ from txnflow.functions.json_text import JsonSchema
 from txnflow.functions.money import is_finite
 from txnflow.models.ranking import area_under_roc, ranked_counts
 from txnflow.operators.alerts import decode_events
+from txnflow.operators.rule_trials import latest_verdicts
 from txnflow.operators.skew import join_lookup
 from txnflow.sources.catalog import PAYMENTS_TOPIC, POSITION
 from txnflow.sources.table import Table
@@ -159,8 +160,7 @@ def score_events(events: DataFrame, habits: Habits, stored: DataFrame) -> DataFr
 
 def score_quality(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: how well the scores agree with the latest verdict on each labelled event."""
-    decided = labels.where(F.isnotnull("fraud")).groupBy("kind", F.col("event_id").alias("record_key"))
-    verdicts = decided.agg(F.max_by("fraud", F.struct("labelled_at", "label_id")).alias("fraud"))
+    verdicts = latest_verdicts(labels).withColumnRenamed("id", "record_key")
     events = scored.where(F.isnotnull("score")).groupBy("kind", "record_key").agg(F.max("score").alias("score"))
     flagged = F.col("score") >= SUSPICIOUS_SCORE
     caught, cases = F.sum(F.when(flagged, F.col("positives")).otherwise(0)), F.expr("positives + negatives")

@@ -98,9 +98,13 @@ def apply_rule_versions(events: DataFrame, versions: Sequence[RuleVersion]) -> D
 
 
 def fault_of(version: RuleVersion, events: DataFrame) -> str | None:
-    """Why the condition of ``version`` cannot be planned on ``events``, if it cannot."""
+    """Why the condition of ``version`` cannot be planned on ``events``, if it cannot.
+
+    It is also tried inside an aggregate, where Spark refuses what is random and so would differ in a retry.
+    """
     try:
-        events.where(version.condition or "false")
+        condition = F.expr(version.condition or "false")
+        events.where(condition).agg(F.max(condition))
     except AnalysisException as error:
         return str(error).strip().splitlines()[0]
     return None

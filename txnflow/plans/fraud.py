@@ -17,7 +17,14 @@ from txnflow.sources.deliveries import DELIVERY, Deliveries
 from txnflow.sources.store import Store
 from txnflow.streaming import spending as streams
 from txnflow.streaming.fraud import FRAUD_ALERTS, raise_fraud_alerts
-from txnflow.streaming.rules import RULE_MATCHES, add_rule_versions, apply_changing_rules
+from txnflow.streaming.rules import (
+    RULE_MATCHES,
+    RULE_TRIALS,
+    RULE_VERSIONS,
+    add_rule_versions,
+    apply_changing_rules,
+    try_rules,
+)
 
 # How the default rules have changed over time.
 RULE_HISTORY = (
@@ -61,6 +68,16 @@ def changing_rules_stream(
     return output.read_if_any(RULE_MATCHES)
 
 
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, *, history: Sequence[RuleVersion] = RULE_HISTORY
+) -> DataFrame:
+    """Per rule version, the matches and confirmed frauds that it gains and loses over all stored events."""
+    output = Store.scratch(spark)
+    add_rule_versions(output, history)
+    try_rules(Store(spark, data_dir, {RULE_VERSIONS.name: output.location(RULE_VERSIONS)}), output)
+    return output.read(RULE_TRIALS)
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each configured cut-off would have raised over the stored history."""
     return rules.backtest(money_events(Store(spark, data_dir)))

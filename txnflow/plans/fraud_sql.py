@@ -42,6 +42,28 @@ SELECT kind, id, 'no_account', 1, amount, created_at
 FROM events WHERE coalesce(account, '') = '' AND day >= '2025-03-12'
 """
 
+RULE_CHANGE_IMPACT = f"""
+WITH events AS (SELECT kind, id, account, if(isnan(amount), NULL, amount) AS number FROM {MONEY_EVENTS}),
+tested AS (
+    SELECT kind, id, 'high_amount' AS rule_id, [number > 1000, number > 1000 AND kind = 'transfer', false] AS met
+    FROM events
+    UNION ALL SELECT kind, id, 'threshold_exceeded', [number >= 10000, number >= 100, number >= 10000] FROM events
+    UNION ALL SELECT kind, id, 'no_account', [coalesce(account, '') = ''] FROM events
+), verdicts AS (
+    SELECT kind, event_id AS id, last(fraud ORDER BY labelled_at, label_id) AS fraud
+    FROM fraud_labels WHERE fraud IS NOT NULL GROUP BY ALL
+), judged AS (
+    SELECT rule_id, version, fraud, met[version] IS true AS matched, met[version - 1] IS true AS matched_before
+    FROM (SELECT *, generate_subscripts(met, 1)::INT AS version FROM tested) LEFT JOIN verdicts USING (kind, id)
+)
+SELECT rule_id, version, count(*) FILTER (matched) AS matches,
+       count(*) FILTER (matched > matched_before) AS gained, count(*) FILTER (matched < matched_before) AS lost,
+       count(*) FILTER (matched AND fraud) AS frauds_caught,
+       count(*) FILTER (matched < matched_before AND fraud) AS frauds_lost,
+       count(*) FILTER (matched AND NOT fraud) AS false_alarms, avg(fraud::INT) FILTER (matched) AS "precision"
+FROM judged GROUP BY rule_id, version
+"""
+
 THRESHOLD_BACKTEST = f"""
 WITH tested AS (
     SELECT kind, account, unnest(['at_least_100', 'above_1000', 'at_least_10000']) AS cut_off,

@@ -14,9 +14,10 @@ from txnflow.functions.ids import digest
 from txnflow.functions.json_text import to_json_object
 from txnflow.operators.ingest import EVENT_KINDS
 from txnflow.operators.money_events import merge_events
+from txnflow.operators.rule_trials import compare_versions
 from txnflow.operators.rules import RuleVersion, apply_rule_versions, fault_of
 from txnflow.operators.skew import first_per_key, union_all
-from txnflow.sources.catalog import ALERTS_TOPIC, PAYMENTS, TRANSFERS
+from txnflow.sources.catalog import ALERTS_TOPIC, FRAUD_LABELS, PAYMENTS, TRANSFERS
 from txnflow.sources.scratch import materialized
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
@@ -40,6 +41,12 @@ RULE_MATCHES = Table(
     key=("kind", "id", "rule_id", "created_at"),
     dated_by="created_at",
 )
+RULE_TRIALS = Table(
+    "rule_trials",
+    "rule_id string, version int, matches bigint, gained bigint, lost bigint, frauds_caught bigint,"
+    " frauds_lost bigint, false_alarms bigint, precision double",
+    key=RULE_VERSIONS.key,
+)
 
 
 def add_rule_versions(store: Store, versions: Sequence[RuleVersion]) -> None:
@@ -62,6 +69,25 @@ def change_rule(
     return {"version": version}
 
 
+def try_rules(source: Store, output: Store, *, rule_id: str = "", condition: str | None = None) -> None:
+    """Write what each version in the source's rule table gains and loses on the stored events and their verdicts.
+
+    With a rule id, the condition is tried as that rule's next version, but is not added to the table. Stored versions
+    that cannot be planned are passed over, as in the stream.
+    """
+    events = merge_events(source.read(PAYMENTS), source.read(TRANSFERS))
+    stored = _versions(source.read_if_any(RULE_VERSIONS))
+    versions = [version for version in stored if not fault_of(version, events)]
+    if rule_id:
+        last = max((one.version for one in stored if one.rule_id == rule_id), default=0)
+        versions.append(RuleVersion(rule_id, last + 1, None, condition))
+        if fault := fault_of(versions[-1], events):
+            raise ValueError(f"this version cannot be applied: {fault}")
+    elif condition:
+        raise ValueError("name the rule that the condition is for")
+    output.replace(RULE_TRIALS, compare_versions(events, versions, source.read_if_any(FRAUD_LABELS)))
+
+
 def apply_changing_rules(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
     """Judge each payment and transfer by the rule versions that hold at its own time, and publish the matches.
 

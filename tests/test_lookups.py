@@ -1,4 +1,4 @@
-"""Access by key: what a lookup reads, and what a join shuffles. Accounts and chat messages are made up."""
+"""Access by key: what a lookup reads, and what a join shuffles. Accounts, users and chat messages are made up."""
 
 import re
 from collections import Counter
@@ -14,7 +14,7 @@ from txnflow.cli import main
 from txnflow.jobs import lookups
 from txnflow.sources import buckets
 from txnflow.sources.buckets import BucketedTable
-from txnflow.sources.catalog import ALERTS, MESSAGES, PAYMENTS, TRANSFERS
+from txnflow.sources.catalog import ALERTS, MESSAGES, PAYMENTS, TRANSFERS, USERS
 from txnflow.sources.parquet import few_keys, narrowed
 from txnflow.sources.table import Table
 
@@ -101,3 +101,20 @@ def test_new_messages_are_added_without_rewriting_the_old(source, output):
     assert rows_of(lookups.messages_by_conversation(output).select([12]), "id") == [(0,), (1,)]
     assert files[0] < files[1]
     assert list(Counter(re.search(r"_(\d{5})\.", name)[1] for name in files[1]).values()) == [2]
+
+
+def test_users_and_conversations_from_the_command_line(spark, source, output, tmp_path):
+    deliver(source, USERS, [{"id": name, "email": f"{name}@test", "hashed_password": "made-up"} for name in "aA"])
+    deliver(source, MESSAGES, [(number, "hello", "a", at(), number // 2) for number in range(6)])
+    lookups.store_users(source, output, buckets=2)
+    lookups.store_messages(source, output, buckets=2)
+    stores, wanted = ["--source", output.root, "--output", output.root], str(tmp_path / "wanted")
+    main(["run", "look_up_users", *stores, "--user", "a@test"], spark)
+    assert rows_of(output.read(lookups.FOUND_USERS)) == [("a", "a@test", None, None, None)]
+    main(["run", "look_up_conversations", *stores, "--conversation", "0"], spark)
+    assert rows_of(output.read(lookups.FOUND_MESSAGES), "id") == [(0,), (1,)]
+    frame(spark, "conversation_id int", [(2,), (2,), (9,), (None,)]).write.parquet(wanted)
+    main(["run", "look_up_conversations", *stores, "--conversations", wanted], spark)
+    assert rows_of(output.read(lookups.FOUND_MESSAGES), "id") == [(4,), (5,)]
+    with pytest.raises(ValueError, match="either one email"):
+        lookups.look_up_users(output, output)

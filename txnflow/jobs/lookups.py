@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from txnflow.jobs.users import PUBLIC_USERS
-from txnflow.operators.accounts import account_histories, movements
+from txnflow.operators.accounts import account_histories, daily_statements, movements
 from txnflow.operators.users import public_users
 from txnflow.sources.buckets import BucketedTable
 from txnflow.sources.catalog import ALERTS, MESSAGES, PAYMENTS, TRANSFERS, USERS
@@ -22,6 +24,14 @@ ACCOUNT_HISTORY = Table(
     " created_at timestamp, alerted boolean",
     key=MOVEMENTS.key,
 )
+STATEMENTS = Table(
+    "account_statements",
+    "account string, day date, movements bigint, opening_balance decimal(18,2), money_in decimal(18,2),"
+    " money_out decimal(18,2), closing_balance decimal(18,2)",
+    key=("account", "day"),
+)
+FOUND_USERS = replace(PUBLIC_USERS, name="found_users")
+FOUND_MESSAGES = replace(MESSAGES, name="found_messages")
 
 
 def movements_by_account(store: Store) -> BucketedTable:
@@ -65,11 +75,37 @@ def look_up_accounts(source: Store, output: Store, *, account: str | None = None
 
     The source holds the stored movements, and the alerts if movements are to be flagged.
     """
-    if (account is None) == (accounts is None):
-        raise ValueError("name either one account or a table of accounts")
-    stored = movements_by_account(source)
-    if accounts:
-        found = stored.matching(source.spark.read.parquet(accounts).select("account"))
-    else:
-        found = stored.select([account])
+    found = _found(movements_by_account(source), account, accounts)
     output.replace(ACCOUNT_HISTORY, account_histories(found, source.read_if_any(ALERTS)))
+
+
+def write_statements(source: Store, output: Store, *, account: str | None = None, accounts: str | None = None) -> None:
+    """Write daily statements with exact balances for one account, for those of a Parquet table, or else for all.
+
+    The source holds the stored movements.
+    """
+    stored = movements_by_account(source)
+    found = stored.read() if account is None and accounts is None else _found(stored, account, accounts)
+    output.replace(STATEMENTS, daily_statements(found))
+
+
+def look_up_users(
+    source: Store, output: Store, *, column: str = "email", user: str | None = None, users: str | None = None
+) -> None:
+    """Write the stored user with one email or id, or those named in that column of a Parquet table."""
+    output.replace(FOUND_USERS, _found(users_by(source, column), user, users))
+
+
+def look_up_conversations(
+    source: Store, output: Store, *, conversation: int | None = None, conversations: str | None = None
+) -> None:
+    """Write the stored messages of one conversation, or of each ``conversation_id`` of a Parquet table."""
+    output.replace(FOUND_MESSAGES, _found(messages_by_conversation(source), conversation, conversations))
+
+
+def _found(stored: BucketedTable, key: str | int | None, key_table: str | None) -> DataFrame:
+    if (key is None) == (key_table is None):
+        raise ValueError(f"name either one {stored.column} or a table with that column")
+    if key_table is None:
+        return stored.select([key])
+    return stored.matching(stored.store.spark.read.parquet(key_table).select(stored.column))

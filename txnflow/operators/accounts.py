@@ -1,9 +1,12 @@
 """What is known about an account from its payments, transfers and alerts."""
 
-from pyspark.sql import DataFrame
+from operator import sub
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import limbs_for, money, sum_cents
+from txnflow.functions.money import is_finite, limbs_for, limbwise, money, sum_cents
+from txnflow.functions.times import utc_day
 from txnflow.operators.money_events import merge_events, with_cents
 from txnflow.operators.ordering import scan_earlier, with_sequence
 from txnflow.operators.skew import join_lookup
@@ -91,3 +94,28 @@ def account_histories(movements: DataFrame, alerts: DataFrame) -> DataFrame:
     return counted.selectExpr(
         "role", "id", "account", "earlier + 1 AS position", "counterparty", "amount", "created_at", "alerted"
     )
+
+
+def daily_statements(movements: DataFrame) -> DataFrame:
+    """Per account and UTC day with ``movements``: their number, the money in and out, and the balance before and after.
+
+    A balance starts at zero. Movements without a time or a finite amount are left out. Sums are exact for any amounts:
+    a figure that does not fit its column is null, and the balances after it are right again. Days are summed before
+    they are put in order, so the window sees one row a day of even the busiest account.
+    """
+    limbs, incoming, amount = limbs_for(movements), F.col("role") == "received", F.col("cents")
+    so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    figures = ("opening_balance", "money_in", "money_out", "closing_balance")
+    return (
+        with_cents(movements.where(F.isnotnull("created_at") & is_finite("amount")))
+        .groupBy("account", utc_day("created_at").alias("day"))
+        .agg(
+            F.count("*").alias("movements"),
+            sum_cents(F.when(incoming, amount), limbs).alias("money_in"),
+            sum_cents(F.when(~incoming, amount), limbs).alias("money_out"),
+        )
+        .withColumn("change", limbwise(sub, "money_in", "money_out"))
+        .withColumn("closing_balance", sum_cents("change", limbs, so_far))
+        .withColumn("opening_balance", limbwise(sub, "closing_balance", "change"))
+        .select("account", "day", "movements", *(money(name).alias(name) for name in figures))
+    )

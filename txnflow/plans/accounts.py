@@ -26,6 +26,12 @@ def account_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_histories(stored.matching(alerted), alerts)
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day, the money in and out and the exact balance before and after."""
+    store = Store(spark, data_dir)
+    return accounts.daily_statements(accounts.movements(store.read(PAYMENTS), store.read(TRANSFERS)))
+
+
 def watchlist_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers to accounts that an earlier alert had put on the watch list."""
     source, output = Store(spark, data_dir), Store.scratch(spark)

@@ -1,6 +1,6 @@
 """The exact results of ``plans.accounts`` in DuckDB's SQL."""
 
-from txnflow.plans.sql_parts import MONEY_EVENTS, cents
+from txnflow.plans.sql_parts import MONEY_EVENTS, cents, utc_day
 
 ACCOUNT_RISK_PROFILE = f"""
 WITH roles AS (
@@ -21,6 +21,21 @@ SELECT account,
 FROM valued WHERE account IS NOT NULL GROUP BY account
 """
 
+ACCOUNT_STATEMENTS = f"""
+WITH sides AS (
+    SELECT account, false AS incoming, amount, created_at FROM {MONEY_EVENTS}
+    UNION ALL SELECT to_account, true, amount, created_at FROM transfers
+), days AS (
+    SELECT account, {utc_day("created_at")} AS day, count(*) AS movements,
+           sum(if(incoming, {cents("amount")}, 0)) AS credit, sum(if(incoming, 0, {cents("amount")})) AS debit
+    FROM sides WHERE account IS NOT NULL AND created_at IS NOT NULL AND isfinite(amount) GROUP BY ALL
+), balanced AS (SELECT *, sum(credit - debit) OVER (PARTITION BY account ORDER BY day) AS balance FROM days)
+SELECT account, day, movements, try_cast(balance - credit + debit AS DECIMAL(18, 2)) AS opening_balance,
+       try_cast(credit AS DECIMAL(18, 2)) AS money_in, try_cast(debit AS DECIMAL(18, 2)) AS money_out,
+       try_cast(balance AS DECIMAL(18, 2)) AS closing_balance
+FROM balanced
+"""
+
 WATCHLIST_TRANSFERS = f"""
 WITH listed AS (
     SELECT account, min(alerts.created_at) AS listed_at

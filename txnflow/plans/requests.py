@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.functions.times import utc_day
 from txnflow.jobs import request_index, retention, training
 from txnflow.operators import request_metrics
+from txnflow.operators.error_budget import OBJECTIVE
 from txnflow.operators.health_rollup import SPAN_MINUTES, ranges_to_midnights
 from txnflow.operators.request_events import INDEXING_TAG
 from txnflow.operators.request_metrics import DASHBOARD_RANGE
@@ -92,6 +93,14 @@ def service_health_rollup(
     return health.stored_health(output, ranges).drop("range_start")
 
 
+def error_budget_burns(spark: SparkSession, data_dir: str, *, objective: float = OBJECTIVE) -> DataFrame:
+    """The episodes in which an endpoint failed far more often than its objective allows, from minute summaries."""
+    output = Store.scratch(spark)
+    health.summarize_requests(Store(spark, data_dir), output)
+    health.flag_budget_burns(output, output, objective=objective)
+    return output.read(health.BUDGET_BURNS)
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, p95 and p99 latency per endpoint and day."""
     return latency_percentiles(_events(spark, data_dir))

@@ -94,3 +94,24 @@ FROM {events} WHERE endpoint IS NOT NULL GROUP BY endpoint, hour_start
 
 
 SERVICE_HEALTH = health_of("request_events")
+
+ERROR_BUDGET_BURNS = f"""
+WITH summaries AS (
+    SELECT endpoint, {floor_time("ts", 60)} AS start, count(*) AS requests,
+           count(*) FILTER (status_code >= 500) AS errors
+    FROM request_events WHERE endpoint IS NOT NULL GROUP BY ALL
+), burning AS (
+    SELECT *, round(100 * sum(errors) OVER long / sum(requests) OVER long, 6) AS burn_rate FROM summaries
+    WINDOW long AS (PARTITION BY endpoint ORDER BY epoch(start) RANGE 3599 PRECEDING),
+           short AS (PARTITION BY endpoint ORDER BY epoch(start) RANGE 299 PRECEDING)
+    QUALIFY least(burn_rate, round(100 * sum(errors) OVER short / sum(requests) OVER short, 6)) >= 14.4
+        AND sum(errors) OVER long >= 5
+), spaced AS (
+    SELECT *, epoch(start) - lag(epoch(start)) OVER (PARTITION BY endpoint ORDER BY start) AS pause FROM burning
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > 300) OVER (PARTITION BY endpoint ORDER BY start) AS episode FROM spaced
+)
+SELECT endpoint, min(start) AS started_at, max(start) + INTERVAL 1 MINUTE AS ended_at, count(*) AS minutes,
+       sum(requests)::BIGINT AS requests, sum(errors)::BIGINT AS errors, max(burn_rate) AS peak_burn_rate
+FROM numbered GROUP BY endpoint, episode
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.times import epoch_micros
-from txnflow.operators import health_rollup
+from txnflow.operators import error_budget, health_rollup
 from txnflow.sources.catalog import REQUEST_EVENTS
 from txnflow.sources.period import Period
 from txnflow.sources.scratch import materialized
@@ -30,6 +30,12 @@ HEALTH_REPORT = Table(
     " samples bigint, p95_latency_ms double",
     key=("endpoint", "range_start", "range_end"),
 )
+BUDGET_BURNS = Table(
+    "error_budget_burns",
+    "endpoint string, started_at timestamp, ended_at timestamp, minutes bigint, requests bigint, errors bigint,"
+    " peak_burn_rate double",
+    key=("endpoint", "started_at"),
+)
 
 
 def summarize_requests(source: Store, output: Store, *, every: timedelta | None = None) -> StreamingQuery:
@@ -73,6 +79,24 @@ def report_health(
     output.replace(HEALTH_REPORT, stored_health(source, wanted))
 
 
+def flag_budget_burns(
+    source: Store,
+    output: Store,
+    *,
+    objective: float = error_budget.OBJECTIVE,
+    limit: float = error_budget.BURN_LIMIT,
+    long: timedelta = error_budget.LONG_WINDOW,
+    short: timedelta = error_budget.SHORT_WINDOW,
+    min_errors: int = error_budget.MIN_ERRORS,
+) -> None:
+    """Write the episodes in which an endpoint used up its error budget at least ``limit`` times too fast.
+
+    The source holds the summaries. The objective is the share of requests that should end without a server error.
+    """
+    summaries = latest_rows(source, MINUTE_SUMMARIES)
+    output.replace(BUDGET_BURNS, error_budget.burn_episodes(summaries, objective, limit, long, short, min_errors))
+
+
 def stored_health(store: Store, ranges: DataFrame) -> DataFrame:
     """``health_over`` the summaries in ``store``, opening only the days from the first range to the last."""
     first, last = ranges.agg(F.unix_micros(F.min("range_start")), F.unix_micros(F.max("range_end")) - 1).first()

@@ -1,5 +1,6 @@
 """Running a stream into a store."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -19,6 +20,7 @@ from txnflow.streaming.monitoring import JobMonitor
 
 Handler = Callable[[DataFrame, int], None]
 
+_log = logging.getLogger(__name__)
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # By query name. A snapshot that is still due when its stream is started again must not meet the new run's writes.
 _writing: dict[str, Lock] = defaultdict(Lock)
@@ -38,8 +40,9 @@ def run_stream(
 
     After a failure Spark passes the same batch again. A store's writes can be repeated, so every input row takes effect
     exactly once. The ``snapshots``, tables whose changes the handler records, are published when the stream has
-    drained or is stopped, and else the store's ``publish_after`` after a batch, whether more follow or none. If the
-    store has a ``patience``, the job is monitored, along with its ``backlog`` if it can count that.
+    drained or is stopped, and else the store's ``publish_after`` after a batch, whether more follow or none, and again
+    that long after an attempt that failed. If the store has a ``patience``, the job is monitored, along with its
+    ``backlog`` if it can count that.
     """
     query_name, is_due = f"{name} into {output.root}", Event()
 
@@ -49,14 +52,25 @@ def run_stream(
             for table in snapshots:
                 publish_snapshot(output, table)
 
+    def publish_later() -> None:
+        is_due.set()
+        timer = Timer(output.publish_after.total_seconds(), publish_or_retry)
+        timer.daemon = True
+        timer.start()
+
+    def publish_or_retry() -> None:
+        try:
+            publish()
+        except Exception:
+            _log.exception("could not publish the tables of %s", query_name)
+            if query.isActive:
+                publish_later()
+
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with _writing[query_name], scratch_scope():
             handle(batch, number)
             if snapshots and every is not None and not is_due.is_set():
-                is_due.set()
-                timer = Timer(output.publish_after.total_seconds(), publish)
-                timer.daemon = True
-                timer.start()
+                publish_later()
 
     publish()
     writer = stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(handle_and_tidy)

@@ -1,13 +1,23 @@
-"""The stream transformations with bounded state, across restarts."""
+"""The streams with bounded state, across restarts."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.building import at, deliver, rows_of
+from tests.crashing import crash_after_writes
 from txnflow import Store
+from txnflow.operators.ingest import PAYMENT
 from txnflow.operators.money_events import payment_events
-from txnflow.sources.catalog import ALERTS_TOPIC, PAYMENTS, TOPIC_RECORDS
+from txnflow.sources.catalog import ALERTS_TOPIC, PAYMENTS, TOPIC_RECORDS, TRANSFERS
 from txnflow.sources.topics import stream_topics
-from txnflow.streaming.watermarked import closed_spend_windows, without_repeats
+from txnflow.streaming.watermarked import (
+    CLOSED_WINDOWS,
+    UNCOUNTED_SPENDS,
+    close_spend_windows,
+    closed_spend_windows,
+    without_repeats,
+)
 
 
 def drained(stream: DataFrame, output: Store) -> DataFrame:
@@ -31,3 +41,31 @@ def test_a_window_is_reported_once_the_delay_has_passed(source, output):
 
     assert windows_after(299, 0) == []
     assert windows_after(1000) == [("a", at(), at(300), 12_000, 2)]
+
+
+def test_closed_windows_stay_as_they_are_and_late_events_are_set_aside(source, output):
+    def pay(*seconds: int) -> None:
+        deliver(source, PAYMENTS, [(str(second), None, 6000.0, None, "a", None, at(second)) for second in seconds])
+
+    def state_rows() -> int:
+        return sum(state.numRowsTotal for state in close_spend_windows(source, output).lastProgress.stateOperators)
+
+    deliver(source, TRANSFERS, [])
+    pay(0, 299, 299, 3599)
+    before = state_rows()
+    pay(100, 3300, 3599, 7199)
+    with crash_after_writes(2), pytest.raises(StreamingQueryException, match="Crash"):
+        close_spend_windows(source, output)
+    assert state_rows() == before
+    assert rows_of(output.read(CLOSED_WINDOWS)) == [("a", at(start), at(start + 300), 12_000, 2) for start in (0, 3300)]
+    assert rows_of(output.read(UNCOUNTED_SPENDS), "id") == [("100",), ("3599",)]
+
+
+def test_a_retry_at_the_same_instant_counts_once(source, output):
+    entry = {"id": "p", "account_id": "a", "amount": 20_000.0, "created_at": at(), "changed_at": at()}
+    entries = [entry | {"request_id": request, "weight": weight} for request, weight in ((1, 1), (2, -1), (2, 1))]
+    later = entry | {"id": "q", "amount": 1.0, "created_at": at(3600), "request_id": 3, "weight": 1}
+    deliver(source, PAYMENT.ledger, [*entries, later])
+    deliver(source, TRANSFERS, [])
+    close_spend_windows(source, output)
+    assert rows_of(output.read(CLOSED_WINDOWS), "total", "events") == [(20_000, 1)] * 5

@@ -123,9 +123,14 @@ def score_anomalies(source: Store, output: Store, *, every: timedelta | None = N
 
 def stream_events(source: Store, kind: EventKind) -> DataFrame:
     """The events of one kind with their ``weight``: from the ledger if ingest writes the table, else as they come."""
+    return stream_entries(source, kind).drop("request_id")
+
+
+def stream_entries(source: Store, kind: EventKind) -> DataFrame:
+    """``stream_events`` with the ``request_id`` that tells equal entries of a ledger apart."""
     if source.has(kind.ledger):
-        return kind.as_events(source.stream(kind.ledger), "weight")
-    return kind.as_events(source.stream(kind.table), "1 AS weight")
+        return kind.as_events(source.stream(kind.ledger), "weight", "request_id")
+    return kind.as_events(source.stream(kind.table), "1 AS weight", "bigint(NULL) AS request_id")
 
 
 def _events(source: Store) -> DataFrame:

@@ -1,28 +1,49 @@
-"""Stream transformations for feeds whose lateness has a known bound.
+"""Streams over feeds whose lateness has a known bound.
 
-They keep only as much state as the ``delay`` needs and work with any sink, but may drop a row that comes
-later than that. The jobs of this package drop none. ``topic_order_audit`` shows which delay a topic needs.
+The transformations keep only as much state as the ``delay`` needs and work with any sink, but may drop a row that comes
+later than that. The job on top of them sets such rows aside. ``topic_order_audit`` shows which delay a topic needs.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import ALERT_THRESHOLD, exceeds, limbs_for, money, sum_cents
 from txnflow.functions.times import interval_text
-from txnflow.operators.money_events import with_cents
+from txnflow.operators.ingest import EVENT_KINDS
+from txnflow.operators.money_events import weight, with_cents
+from txnflow.operators.skew import union_all
 from txnflow.operators.spending import SLIDE, SPAN, is_spend
+from txnflow.sources.store import Store
+from txnflow.sources.table import Table
+from txnflow.streaming.runner import after_state, run_stream
+from txnflow.streaming.spending import SPEND_WINDOWS, stream_entries
 
 DELAY = timedelta(minutes=10)
 
+_SPEND = ("kind", "id", "account", "amount", "created_at", "weight", "request_id")
+
+CLOSED_WINDOWS = replace(SPEND_WINDOWS, name="closed_spend_windows")
+UNCOUNTED_SPENDS = Table(
+    "uncounted_spends",
+    "kind string, id string, account string, amount double, created_at timestamp, weight int, request_id bigint,"
+    " batch bigint",
+    key=(*_SPEND, "batch"),
+)
+
 
 def without_repeats(
-    records: DataFrame, keys: Sequence[str] = ("record_key", "record_value"), delay: timedelta = DELAY
+    records: DataFrame,
+    keys: Sequence[str] = ("record_key", "record_value"),
+    delay: timedelta = DELAY,
+    time: str = "record_ts",
 ) -> DataFrame:
-    """One of each group of records that agree in ``keys`` and lie within ``delay`` of each other."""
-    return records.withWatermark("record_ts", interval_text(delay)).dropDuplicatesWithinWatermark(list(keys))
+    """One of each group of records that agree in ``keys`` and whose ``time`` lies within ``delay`` of each other."""
+    return records.withWatermark(time, interval_text(delay)).dropDuplicatesWithinWatermark(list(keys))
 
 
 def closed_spend_windows(
@@ -30,15 +51,49 @@ def closed_spend_windows(
     length: timedelta = SPAN,
     slide: timedelta = SLIDE,
     threshold: float = ALERT_THRESHOLD,
-    delay: timedelta = DELAY,
+    delay: timedelta | None = DELAY,
 ) -> DataFrame:
-    """The windows in which an account spends more than ``threshold``, each once when ``delay`` has passed."""
+    """The windows in which an account spends more than ``threshold``, each once when ``delay`` has passed.
+
+    Without a delay, the watermark that ``events`` already have closes the windows.
+    """
+    spends = events.where(is_spend())
     return (
-        with_cents(events.where(is_spend()))
-        .withWatermark("created_at", interval_text(delay))
+        with_cents(spends if delay is None else spends.withWatermark("created_at", interval_text(delay)))
         .groupBy("account", F.window("created_at", interval_text(length), interval_text(slide)))
-        .agg(sum_cents("cents", limbs_for(events)).alias("total"), F.count("*").alias("events"))
+        .agg(sum_cents("cents", limbs_for(events)).alias("total"), F.sum(weight(events)).alias("events"))
         .where(exceeds(F.col("total"), threshold))
         .withColumn("total", money(F.col("total")))
         .selectExpr("account", "window.start AS window_start", "window.end AS window_end", "total", "events")
     )
+
+
+def close_spend_windows(
+    source: Store,
+    output: Store,
+    *,
+    length: timedelta = SPAN,
+    slide: timedelta = SLIDE,
+    threshold: float = ALERT_THRESHOLD,
+    delay: timedelta = DELAY,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append each window in which an account spends more than the threshold, for good, once the delay has passed.
+
+    Unlike ``flag_spend_windows`` it never changes a row or reads past events: its state is the open windows and the
+    events of the delay. An event behind the watermark, or one that an earlier batch counted, enters no window and goes
+    to a side table. That table is what arrived less what Spark let through, so every event is in one or the other.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived, counted = (batch.where(F.col("part") == part).select(*_SPEND) for part in ("arrived", "counted"))
+        output.append_batch(UNCOUNTED_SPENDS, arrived.subtract(counted), number)
+        output.append(CLOSED_WINDOWS, batch.where("part = 'window'"))
+
+    spends = union_all(stream_entries(source, kind) for kind in EVENT_KINDS).where(is_spend()).select(*_SPEND)
+    # Each branch is planned on its own, since a watermark does not pass through an exchange that Spark reuses.
+    counted, summed = (without_repeats(spends, _SPEND, delay, "created_at") for _ in range(2))
+    windows = closed_spend_windows(summed, length, slide, threshold, delay=None)
+    parts = {"arrived": spends, "counted": counted, "window": windows}
+    stream = union_all(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return run_stream("close_spend_windows", stream, after_state(handle), output, every)

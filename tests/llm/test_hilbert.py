@@ -5,9 +5,11 @@ from bisect import bisect_left, bisect_right
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, frame, rows_of
 from tests.llm import corpora
+from tests.settings import sql_settings
 from txnflow.llm.hilbert import hilbert_shards, read_shards, with_curve_index, write_shards
 
 
@@ -44,6 +46,17 @@ def test_shards_match_a_plain_quantise_sort_and_cut(spark):
     assert rows_of(sharded, "shard", "slot", "curve_index", "doc_id") == expected
 
 
+def test_long_documents_are_sorted_by_many_tasks(spark):
+    text = "array_join(transform(sequence(1, if(id % 10 = 0, 100, 1)), n -> sha2(id || ' ' || n, 256)), '') AS text"
+    docs = spark.range(8000).selectExpr("id AS doc_id", text).withColumn("size", F.length("text"))
+    with sql_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        settings = spark.conf.getAll
+        sharded = hilbert_shards(docs, ["size"], 4)
+        assert spark.conf.getAll == settings
+    per_task = [size for _, size in rows_of(sharded.groupBy(F.input_file_name()).sum("size"))]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_several_tasks_write_a_shard_and_readers_skip_its_files(spark, tmp_path):
     sharded = spark.range(0, 800, numPartitions=8).selectExpr("id AS size", "0 AS shard", "id AS slot")
     write_shards(sharded, ["size"], str(tmp_path / "shards"))

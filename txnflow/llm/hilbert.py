@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from txnflow.llm.documents import spare_name
-from txnflow.llm.steps import stored
+from txnflow.llm.steps import sql_settings, stored
 from txnflow.operators.ordering import rank_of, scan_earlier, with_sequence
 
 CURVE_BITS = 8
 MANIFEST = "_manifest"
+# Spark cuts a sort into ranges of equal rows, but the curve brings long documents together. The ranges are therefore
+# cut finer, as far as a shuffle can keep track of them, and adaptive execution merges them into tasks of equal bytes.
+RANGES_PER_TASK = 16
+MAX_RANGES = 1 << 16
+SAMPLES_PER_RANGE = 10
 
 
 def hilbert_shards(
@@ -33,7 +38,8 @@ def hilbert_shards(
     point, number = spare_name(rows, "point"), spare_name(rows, "number")
     located = rows.withColumn(point, F.array(*_cells(rows, dimensions, bits)))
     ordered = with_curve_index(located, point, len(dimensions), bits).drop(point).orderBy("curve_index", *ties)
-    numbered = stored(ordered.withColumn(number, F.monotonically_increasing_id()))
+    with sql_settings(rows.sparkSession, _finer_ranges(rows.sparkSession)):
+        numbered = stored(ordered.withColumn(number, F.monotonically_increasing_id()))
     rank, total = rank_of(numbered, number)
     return (
         numbered.withColumn(number, rank)
@@ -96,6 +102,13 @@ def read_shards(spark: SparkSession, location: str, box: Mapping[str, tuple]) ->
     return rows if touched else rows.limit(0)
 
 
+def _finer_ranges(spark: SparkSession) -> dict[str, int]:
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    tasks = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(tasks, min(tasks * RANGES_PER_TASK, MAX_RANGES))
+    return {initial: ranges, "spark.sql.execution.rangeExchange.sampleSizePerPartition": SAMPLES_PER_RANGE}
+
+
 def _cells(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Each dimension's cell: that of the middle rank of its value. Only the least value per cell is collected."""
     names = [f"value{axis}" for axis in range(len(dimensions))]

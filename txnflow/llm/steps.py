@@ -1,6 +1,6 @@
 """Storing the steps of a corpus-wide operator, so that disk use is that of one step rather than of all."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
 
@@ -20,7 +20,7 @@ PARQUET_OPTIONS = {
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files that led to it are released at once."""
-    with _releasing_shuffles(rows.sparkSession):
+    with sql_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         return materialized(rows, folder, **PARQUET_OPTIONS)
 
 
@@ -37,10 +37,16 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def sql_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change ``settings`` of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

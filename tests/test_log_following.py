@@ -1,5 +1,6 @@
 """Raw log files are shipped line by line while they grow and rotate. All lines are made up."""
 
+import gzip
 import json
 import random
 import time
@@ -40,6 +41,17 @@ def rotate(live: Path) -> None:
     live.rename(f"{live}.1")
 
 
+def pack(path: Path) -> None:
+    Path(f"{path}.gz").write_bytes(gzip.compress(path.read_bytes()))
+    path.unlink()
+
+
+def rotate_and_pack(live: Path) -> None:
+    for number in range(len(list(live.parent.glob("*.gz"))), 0, -1):
+        Path(f"{live}.{number}.gz").rename(f"{live}.{number + 1}.gz")
+    pack(live.rename(f"{live}.1"))
+
+
 def shipped(output, table=FOLLOWED_LINES) -> list[str]:
     return [message for *_, message in rows_of(output.read_if_any(table), *table.key, "message")]
 
@@ -134,6 +146,62 @@ def test_a_log_may_grow_and_rotate_between_planning_and_reading(source, live, mo
     assert read + lines_of(reader, reader.partitions(start, checkpointed(reader.latestOffset()))) == written
 
 
+@pytest.mark.parametrize("banner", ["short", "a banner that is longer than a fingerprint"])
+@pytest.mark.parametrize("seed", range(15))
+def test_a_log_may_be_packed_at_any_moment(source, live, monkeypatch, seed, banner):
+    monkeypatch.setattr(log_tail, "FINGERPRINT_BYTES", 16)
+    draw, written, read, start = random.Random(seed), [], [], {}
+
+    def restarted():
+        return log_tail.LogReader(source.root, LIVE_PATTERN, split_bytes=draw.choice([1, 30, 1000]))
+
+    def write_on() -> None:
+        if live.exists() and draw.random() < 0.3:
+            rotate_and_pack(live)
+        lines = [] if live.exists() else [banner]
+        lines += [f"{'é' * draw.randrange(20)} {len(written)} {n}" for n in range(draw.randrange(3))]
+        append(live, "".join(f"{line}\n" for line in lines))
+        written.extend(lines)
+
+    for _ in range(15):
+        write_on()
+        end = checkpointed(restarted().latestOffset())
+        write_on()
+        splits = restarted().partitions(start, end)
+        write_on()
+        read, start = read + lines_of(restarted(), splits), end
+    reader = restarted()
+    assert read + lines_of(reader, reader.partitions(start, checkpointed(reader.latestOffset()))) == written
+
+
+def test_planning_unpacks_only_the_start_of_a_file(source, live):
+    append(live, "".join(f"old line {number}\n" for number in range(200_000)))
+    reader, size = log_tail.LogReader(source.root, LIVE_PATTERN), live.stat().st_size
+    start = checkpointed(reader.latestOffset())
+    append(live, "last line")
+    rotate_and_pack(live)
+    with patch.object(log_tail, "_bytes_at", wraps=log_tail._bytes_at) as reads:
+        (split,) = reader.partitions(start, checkpointed(reader.latestOffset()))
+    reach = [call.args[2] for call in reads.call_args_list if isinstance(call.args[0], gzip.GzipFile)]
+    assert max(reach) == log_tail.FINGERPRINT_BYTES
+    (batch,) = reader.read(split)
+    assert batch.select(["byte_offset", "line"]).to_pylist() == [{"byte_offset": size, "line": b"last line"}]
+
+
+def test_an_unfinished_packed_file_waits_and_a_damaged_one_is_reported(source, live):
+    # The packed file is cut off on purpose.
+    append(Path(f"{live}.1"), "old\n")
+    append(live, "new\n")
+    Path(f"{live}.1.gz").write_bytes(gzip.compress(b"old\n")[:-12])
+    strict, lenient = (log_tail.LogReader(source.root, LIVE_PATTERN, skip_lost) for skip_lost in (False, True))
+    assert lines_of(strict, strict.partitions({}, checkpointed(strict.latestOffset()))) == ["old", "new"]
+    Path(f"{live}.1").unlink()
+    splits = strict.partitions({}, checkpointed(strict.latestOffset()))
+    assert lines_of(lenient, splits) == ["new"]
+    with pytest.raises(OSError, match="damaged"):
+        lines_of(strict, splits)
+
+
 def test_a_file_that_is_removed_before_it_is_read_is_reported(source, live):
     append(live, "lost\n")
     strict, lenient = (log_tail.LogReader(source.root, LIVE_PATTERN, skip_lost) for skip_lost in (False, True))

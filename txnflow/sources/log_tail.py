@@ -4,13 +4,18 @@ Spark's file streams take each file once, by name. A log file grows, and is rena
 offset of this source, which Spark keeps in its checkpoint, therefore names no file. It lists for each log, oldest file
 first, a *mark*: how many bytes were complete, and a fingerprint of their start and their end. A file continues a mark
 if it has those bytes, and a micro-batch reads just what follows them, in parallel splits.
+
+A rotated file may be *packed* to ``.1.gz`` before its last lines are read. The driver unpacks only its start, to tell
+which mark it continues, unless several start alike. A task confirms that mark and streams what follows it.
 """
 
 import glob
+import gzip
 import hashlib
 import os
 import re
 import sys
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
@@ -29,13 +34,16 @@ SPLIT_BYTES = 32 << 20
 FINGERPRINT_BYTES = 4096
 # How often a log is looked at again because it rotated just then.
 _TRIES = 3
-_ROTATED_NAME = re.compile(r"(.*?)(?:\.(\d{1,9}))?", re.DOTALL)
+_PACKED = ".gz"
+_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
+_ROTATED_NAME = re.compile(r"(.*?)(?:\.(\d{1,9})(\.gz)?)?", re.DOTALL)
 _LINES = pa.schema({"log_path": pa.string(), "file_no": pa.int32(), "byte_offset": pa.int64(), "line": pa.binary()})
 
 # The source travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Mark = tuple[int, str]
+# A size, the fingerprint of so many bytes, and that of their start alone. A packed file has ``.gz`` for the latter.
+Mark = tuple[int, str, str]
 
 
 def tail(spark: SparkSession, folder: str, pattern: str, skip_lost: bool = False) -> DataFrame:
@@ -43,7 +51,8 @@ def tail(spark: SparkSession, folder: str, pattern: str, skip_lost: bool = False
 
     Within a micro-batch, ``file_no`` and ``byte_offset`` give the order of a ``log_path``'s lines. A last line without
     its line end waits until it has one, or until its file is rotated. A file that is removed after its lines were
-    planned but before they are read fails the stream, unless it may ``skip_lost`` lines.
+    planned but before they are read, or a packed one that is damaged, fails the stream unless it may ``skip_lost``
+    lines. The offsets of a packed file are those of its text.
     """
     spark.dataSource.register(LogTail)
     options = {"folder": folder, "pattern": pattern, "skip_lost": skip_lost, "split_bytes": SPLIT_BYTES}
@@ -72,6 +81,16 @@ class Split(InputPartition):
     end: int
 
 
+@dataclass
+class PackedFile(InputPartition):
+    """The lines of the packed file that has ``mark``, less those up to the mark ``shipped`` if its text has that."""
+
+    log_path: str
+    file_no: int
+    mark: Mark
+    shipped: Mark | None
+
+
 class LogReader(DataSourceStreamReader):
     """Offsets describe the files by themselves, so a restarted reader needs to remember nothing."""
 
@@ -89,21 +108,39 @@ class LogReader(DataSourceStreamReader):
         self._seen = {log: seen for log, seen in self._seen.items() if seen[1]}
         return {log: marks for log, (_, marks) in self._seen.items()}
 
-    def partitions(self, start: dict, end: dict) -> list[Split]:
+    def partitions(self, start: dict, end: dict) -> list[Split | PackedFile]:
         return [split for log, marks in end.items() for split in self._growth(log, start.get(log, []), marks)]
 
-    def read(self, split: Split) -> Iterator[pa.RecordBatch]:
+    def read(self, split: Split | PackedFile) -> Iterator[pa.RecordBatch]:
         for file in self._opened(split.log_path, split.mark):
-            lines = _bytes_at(file, split.start, split.end).removesuffix(b"\n").split(b"\n")
-            offsets = list(accumulate((len(line) + 1 for line in lines[:-1]), initial=split.start))
-            named = pa.repeat(split.log_path, len(lines)), pa.repeat(split.file_no, len(lines))
-            yield pa.record_batch([*named, offsets, lines], schema=_LINES)
+            for start, stretch in self._stretches(file, split):
+                lines = stretch.removesuffix(b"\n").split(b"\n")
+                offsets = list(accumulate((len(line) + 1 for line in lines[:-1]), initial=start))
+                named = pa.repeat(split.log_path, len(lines)), pa.repeat(split.file_no, len(lines))
+                yield pa.record_batch([*named, offsets, lines], schema=_LINES)
+
+    def _stretches(self, file: BinaryIO, split: Split | PackedFile) -> Iterator[tuple[int, bytes]]:
+        """Whole lines with the offset of the first, about a split's worth at a time."""
+        if isinstance(split, Split):
+            yield split.start, _bytes_at(file, split.start, split.end)
+            return
+        text = _unpacked(file)
+        try:
+            start = text.seek(split.shipped[0] if split.shipped and _has(text, split.shipped) else 0)
+            while stretch := text.read(self._split_bytes - 1) + text.readline():
+                yield start, stretch
+                start += len(stretch)
+        except _DAMAGE as damage:
+            if not self._skip_lost:
+                raise OSError(f"a packed file of {split.log_path} is damaged") from damage
 
     def _logs(self, pattern: str) -> dict[str, list[str]]:
-        """The names of each log's files, oldest first."""
+        """The names of each log's files, oldest first. A packed file is unfinished while its original is there."""
         live, rotated = (set(glob.glob(pattern + end, root_dir=self._folder, recursive=True)) for end in ("", ".*"))
         logs = defaultdict(list)
         for name in sorted(map(_ROTATED_NAME.fullmatch, live | rotated), key=lambda name: -int(name[2] or -1)):
+            if name[3] and name[0].removesuffix(_PACKED) in rotated:
+                continue
             if (name[2] or name[0] in live) and not os.path.isdir(os.path.join(self._folder, name[0])):
                 logs[name[1]].append(name[0])
         return logs
@@ -124,18 +161,19 @@ class LogReader(DataSourceStreamReader):
                     return status, marks
         raise OSError(f"{log} rotates faster than it can be listed")
 
-    def _growth(self, log: str, before: list[Mark], after: list[Mark]) -> Iterator[Split]:
+    def _growth(self, log: str, before: list[Mark], after: list[Mark]) -> Iterator[Split | PackedFile]:
         """Files keep their order, so each continues the longest mark that it has, of those that no older file took."""
         for file_no, mark in enumerate(after):
             if mark in before:
                 before = before[before.index(mark) + 1 :]
                 continue
             for file in self._opened(log, mark):
-                continued = [old for old in before if 0 < old[0] <= mark[0] and _fingerprint(file, old[0]) == old[1]]
-                start = 0
-                if continued:
-                    longest = max(continued, key=lambda old: old[0])
+                start, longest = 0, max(_continued(file, mark, before), key=lambda old: old[0], default=None)
+                if longest:
                     start, before = longest[0], before[before.index(longest) + 1 :]
+                if mark[-1] == _PACKED:
+                    yield PackedFile(log, file_no, mark, longest)
+                    continue
                 while start < mark[0]:
                     file.seek(start + self._split_bytes - 1)
                     end = min(file.tell() + len(file.readline()), mark[0])
@@ -146,8 +184,10 @@ class LogReader(DataSourceStreamReader):
         """The file that has ``mark``, or nothing if it is lost and may be skipped. Once open, it can be renamed."""
         for path in (path for _ in range(_TRIES) for path in reversed(self._files(log))):
             with suppress(FileNotFoundError), open(path, "rb") as file:
-                if _fingerprint(file, mark[0]) == mark[1]:
-                    yield file
+                packed_since = path.endswith(_PACKED) and mark[-1] != _PACKED
+                content = _unpacked(file) if packed_since else file
+                if (not packed_since or _starts_as(content, mark)) and _has(content, mark):
+                    yield content
                     return
         if mark[0] and not self._skip_lost:
             raise FileNotFoundError(f"a file of {log} was removed before its new lines were read")
@@ -157,12 +197,38 @@ def _mark_of(path: str, is_live: bool) -> Mark:
     """A live file is complete up to its last line end, and a rotated one as a whole."""
     with open(path, "rb") as file:
         size = file.seek(0, os.SEEK_END)
+        if path.endswith(_PACKED):
+            return size, _fingerprint(file, size), _PACKED
         while is_live and size:
             start = max(0, size - FINGERPRINT_BYTES)
             size = start + _bytes_at(file, start, size).rfind(b"\n") + 1
             if size > start:
                 break
-        return size, _fingerprint(file, size)
+        return size, _fingerprint(file, size), _fingerprint(file, min(size, FINGERPRINT_BYTES))
+
+
+def _continued(file: BinaryIO, mark: Mark, known: list[Mark]) -> list[Mark]:
+    """The ``known`` marks that the file of ``mark`` has. For a packed file, one that alone starts like it will do."""
+    if mark[-1] != _PACKED:
+        return [old for old in known if 0 < old[0] <= mark[0] and _has(file, old)]
+    text = _unpacked(file)
+    alike = [old for old in known if old[0] and _starts_as(text, old)]
+    return alike if len(alike) == 1 else [old for old in alike if _has(text, old)]
+
+
+def _has(file: BinaryIO, mark: Mark) -> bool:
+    with suppress(*_DAMAGE):
+        return _fingerprint(file, mark[0]) == mark[1]
+    return False
+
+
+def _starts_as(file: BinaryIO, mark: Mark) -> bool:
+    return _has(file, (min(mark[0], FINGERPRINT_BYTES), mark[-1], mark[-1]))
+
+
+def _unpacked(file: BinaryIO) -> BinaryIO:
+    file.seek(0)
+    return gzip.open(file)
 
 
 def _fingerprint(file: BinaryIO, size: int) -> str:

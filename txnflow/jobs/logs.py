@@ -12,14 +12,11 @@ from txnflow.sources.log_files import read_log_files
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
-ACCESS_LOG = Table(
-    "access_log",
-    "file_path string, line_no bigint, client_ip string, remote_user string, ts timestamp, method string,"
-    " path string, status int, bytes_sent bigint, referer string, user_agent string, forwarded_for string,"
-    " upstream string, response_seconds double, tries int",
-    key=LOG_LINES.key,
-    dated_by="ts",
+ACCESS_FIELDS = (
+    "client_ip string, remote_user string, ts timestamp, method string, path string, status int, bytes_sent bigint,"
+    " referer string, user_agent string, forwarded_for string, upstream string, response_seconds double, tries int"
 )
+ACCESS_LOG = Table("access_log", f"file_path string, line_no bigint, {ACCESS_FIELDS}", key=LOG_LINES.key, dated_by="ts")
 UNFIT_LINES = replace(LOG_LINES, name="access_log_unfit_lines")
 
 

@@ -37,7 +37,12 @@ _THREE_WORDS = r"\A\s*+(\S++)\s++(\S++)\s++\S++\s*+\z"
 
 
 def parse_access_logs(lines: DataFrame) -> DataFrame:
-    """The proxy's lines with their typed fields. ``ts`` is null exactly if a line does not fit the format.
+    """``parse_access_lines`` for those of ``lines`` that are from the proxy's files."""
+    return parse_access_lines(lines.where(F.col("file_path").startswith(PROXY_FOLDER)))
+
+
+def parse_access_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of each ``line``. ``ts`` is null exactly if a line does not fit the format.
 
     After retries a line lists several ``servers``; ``upstream`` and ``response_seconds`` are the last try's.
     """
@@ -62,8 +67,7 @@ def parse_access_logs(lines: DataFrame) -> DataFrame:
         "response_seconds": decimal_number(F.substring_index(field["seconds"], ", ", -1)),
     }
     return (
-        lines.where(F.col("file_path").startswith(PROXY_FOLDER))
-        .withColumn("values", evaluated_once(F.split(F.regexp_replace("line", pattern, groups), "\n")))
+        lines.withColumn("values", evaluated_once(F.split(F.regexp_replace("line", pattern, groups), "\n")))
         .withColumn("ts", evaluated_once(F.try_to_timestamp(field["time"], F.lit("dd/MMM/yyyy:HH:mm:ss xx"))))
         .withColumns(typed)
         .withColumn("tries", F.size("servers"))

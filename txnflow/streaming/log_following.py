@@ -23,7 +23,7 @@ from txnflow.sources.scratch import materialized, scratch_scope
 from txnflow.sources.snapshots import latest_rows, next_change, publish_snapshot, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
-from txnflow.streaming.runner import run_stream
+from txnflow.streaming.runner import Handler, run_stream
 
 PATTERN = "containers/*/*.{log,log.*[0-9]}"
 LIVE_PATTERN = "containers/*/*.log"
@@ -75,25 +75,37 @@ def tail_log_files(
 ) -> StreamingQuery:
     """Ship each line of the logs in a mounted folder once, to a table by UTC day, reading only their new bytes.
 
-    ``pattern`` names the live files; their rotated ones are found by themselves. ``**`` stands for any folders.
+    ``pattern`` names the live files, and ``**`` in it stands for any folders. Their rotated files, plain or packed
+    with gzip, are found by themselves.
     """
+
+    def ship(lines: DataFrame, number: int) -> None:
+        documents = _documents(lines, _tags(service_name, service_env))
+        output.append(TAILED_LINES, documents.withColumn("batch", F.lit(number)))
+
+    return run_tail("tail_log_files", source, pattern, skip_lost, ship, output, every)
+
+
+def run_tail(
+    name: str, source: Store, pattern: str, skip_lost: bool, ship: Handler, output: Store, every: timedelta | None
+) -> StreamingQuery:
+    """Pass the new lines of the logs in a mounted ``source`` to ``ship``, one cached micro-batch at a time."""
     folder = Folder(source.spark, source.root).mounted_path()
     if folder is None:
         raise ValueError(f"{source.root} is not a mounted folder; follow its files instead")
-    lines, tags = tail(source.spark, folder, pattern, skip_lost), _tags(service_name, service_env)
-    planned_at = []
+    lines, planned_at = tail(source.spark, folder, pattern, skip_lost), []
 
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             planned_at.append(batch.agg(F.max("planned_at")).first()[0])
-            output.append(TAILED_LINES, _documents(batch, tags).withColumn("batch", F.lit(number)))
+            ship(batch, number)
 
     counted = lines.observe("lines", F.count("*").alias("read"), F.sum(F.octet_length("line") + 1).alias("bytes"))
     stream, started = counted.withColumn("planned_at", F.unix_millis(F.current_timestamp())), time_ns() // 1_000_000
-    query = run_stream("tail_log_files", stream, handle, output, every)
+    query = run_stream(name, stream, handle, output, every)
     # Draining such a source takes one batch. If that was planned by an earlier run, newer lines are still waiting.
     if every is None and planned_at and (planned_at[0] or 0) < started:
-        query = run_stream("tail_log_files", stream, handle, output, every)
+        query = run_stream(name, stream, handle, output, every)
     return query
 
 

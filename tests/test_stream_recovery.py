@@ -26,6 +26,7 @@ STARTING_TABLES = {
     "chat_message_ingest_stream": [CONVERSATIONS, MESSAGES],
     "outbox_change_merge_stream": [OUTBOX],
     "requests_to_account_spend_stream": [PAYMENTS, TRANSFERS],
+    "restated_statements_stream": [PAYMENTS, TRANSFERS],
 }
 # Jobs with many outputs are stopped in the middle of them, and all others after their first.
 WRITES_BEFORE_CRASH = {

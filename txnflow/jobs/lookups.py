@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from txnflow.jobs.users import PUBLIC_USERS
-from txnflow.operators.accounts import account_histories, daily_statements, movements
+from txnflow.operators.accounts import account_histories, daily_statements, movements, net_movements
+from txnflow.operators.skew import join_lookup
 from txnflow.operators.users import public_users
 from txnflow.sources.buckets import BucketedTable
 from txnflow.sources.catalog import ALERTS, MESSAGES, PAYMENTS, TRANSFERS, USERS
-from txnflow.sources.scratch import scratch_scope
+from txnflow.sources.scratch import materialized, scratch_scope
 from txnflow.sources.store import Store
 from txnflow.sources.table import Table
 
@@ -18,6 +19,12 @@ MOVEMENTS = Table(
     "role string, id string, account string, counterparty string, amount double, created_at timestamp",
     key=("role", "id"),
 )
+# Every version of a movement, with weight 1 from when it was stored and -1 from when a request replaced it.
+MOVEMENT_INDEX = Table(
+    "movement_index",
+    f"{MOVEMENTS.schema}, weight int, request_id bigint, batch bigint",
+    key=(*MOVEMENTS.key, "weight", "request_id", "batch"),
+)
 ACCOUNT_HISTORY = Table(
     "account_history",
     "role string, id string, account string, position bigint, counterparty string, amount double,"
@@ -30,6 +37,7 @@ STATEMENTS = Table(
     " money_out decimal(18,2), closing_balance decimal(18,2)",
     key=("account", "day"),
 )
+RESTATED_STATEMENTS = replace(STATEMENTS, name="restated_statements")
 FOUND_USERS = replace(PUBLIC_USERS, name="found_users")
 FOUND_MESSAGES = replace(MESSAGES, name="found_messages")
 
@@ -39,6 +47,11 @@ def movements_by_account(store: Store) -> BucketedTable:
     return BucketedTable(store, MOVEMENTS, "account")
 
 
+def movement_index(store: Store) -> BucketedTable:
+    """What the stream ``index_movements`` writes."""
+    return BucketedTable(store, MOVEMENT_INDEX, "account")
+
+
 def users_by(store: Store, column: str) -> BucketedTable:
     """What ``store_users`` writes for a ``column``."""
     if column not in ("email", "id"):
@@ -54,11 +67,21 @@ def messages_by_conversation(store: Store) -> BucketedTable:
 def store_movements(source: Store, output: Store, *, buckets: int | None = None) -> None:
     """Store every payment, and both sides of every transfer, for access by account.
 
-    A later request can replace an event, and its account with it, so each run writes the table anew.
+    A later request can replace an event, and its account with it, so each run writes the table anew. The stream
+    ``index_movements`` writes only what changes.
     """
     movements_by_account(output).replace(movements(source.read(PAYMENTS), source.read(TRANSFERS)), buckets)
 
 
+def rebuild_movement_index(source: Store, output: Store, *, buckets: int | None = None) -> None:
+    """Rewrite the movement index with one file per bucket, in as many buckets as it needs by now.
+
+    Each micro-batch adds files, and only an account that is hot within one is spread over buckets. This spreads those
+    that grew hot over time too. Stop the stream first; it then goes on where it was.
+    """
+    movement_index(output).replace(source.read(MOVEMENT_INDEX), buckets)
+
+
 def store_users(source: Store, output: Store, *, column: str = "email", buckets: int | None = None) -> None:
     """Store the users, without their password hashes, for access by email or by id."""
     users_by(output, column).replace(public_users(source.read(USERS)), buckets)
@@ -73,20 +96,33 @@ def store_messages(source: Store, output: Store, *, buckets: int | None = None)
 def look_up_accounts(source: Store, output: Store, *, account: str | None = None, accounts: str | None = None) -> None:
     """Write the history of one account, or of those in the ``account`` column of a Parquet table.
 
-    The source holds the stored movements, and the alerts if movements are to be flagged.
+    The source holds the movement index or the stored movements, and the alerts if movements are to be flagged.
     """
-    found = _found(movements_by_account(source), account, accounts)
+    found = _standing(_found(_movements_in(source), account, accounts))
     output.replace(ACCOUNT_HISTORY, account_histories(found, source.read_if_any(ALERTS)))
 
 
 def write_statements(source: Store, output: Store, *, account: str | None = None, accounts: str | None = None) -> None:
     """Write daily statements with exact balances for one account, for those of a Parquet table, or else for all.
 
-    The source holds the stored movements.
+    The source holds the movement index or the stored movements.
     """
-    stored = movements_by_account(source)
+    stored = _movements_in(source)
     found = stored.read() if account is None and accounts is None else _found(stored, account, accounts)
-    output.replace(STATEMENTS, daily_statements(found))
+    output.replace(STATEMENTS, daily_statements(_standing(found)))
+
+
+@scratch_scope()
+def restate_statements(source: Store, output: Store) -> None:
+    """Write anew the daily statements of each account in which a request replaced a movement of the stored history.
+
+    The source holds the movement index. An account that is left without movements has no statement.
+    """
+    index = movement_index(source)
+    versions = materialized(net_movements(index.matching(index.read().where("weight < 0").select("account"))))
+    restated = versions.where("is_original AND NOT stands").select("account").distinct()
+    standing = join_lookup(versions.where("stands"), restated, ["account"], "left_semi")
+    output.replace(RESTATED_STATEMENTS, daily_statements(standing))
 
 
 def look_up_users(
@@ -103,6 +139,14 @@ def look_up_conversations(
     output.replace(FOUND_MESSAGES, _found(messages_by_conversation(source), conversation, conversations))
 
 
+def _movements_in(store: Store) -> BucketedTable:
+    return movement_index(store) if store.has(MOVEMENT_INDEX) else movements_by_account(store)
+
+
+def _standing(found: DataFrame) -> DataFrame:
+    return net_movements(found).where("stands").select(MOVEMENTS.columns) if "weight" in found.columns else found
+
+
 def _found(stored: BucketedTable, key: str | int | None, key_table: str | None) -> DataFrame:
     if (key is None) == (key_table is None):
         raise ValueError(f"name either one {stored.column} or a table with that column")

@@ -82,6 +82,25 @@ def movements(payments: DataFrame, transfers: DataFrame) -> DataFrame:
     return moved.unionByName(paid, allowMissingColumns=True).where(F.isnotnull("account"))
 
 
+def movement_entries(ledger: DataFrame) -> DataFrame:
+    """The ``movements`` of a ledger of events, each with the ``weight`` and ``request_id`` of its entry."""
+    sides = "stack(2, if(kind = 'payment', 'paid', 'sent'), account, receiver, 'received', receiver, account)"
+    kept = ("id", "amount", "created_at", "weight", "request_id")
+    return ledger.selectExpr(*kept, f"{sides} AS (role, account, counterparty)").where(F.isnotnull("account"))
+
+
+def net_movements(entries: DataFrame) -> DataFrame:
+    """Each version of a movement in ``entries`` once: whether it still ``stands``, and whether it ``is_original``.
+
+    An original was stored before any request. An entry that is there several times counts once. A version is taken
+    back under its own account, so the entries of any one account can be netted without the others.
+    """
+    version = ["role", "id", "account", "counterparty", "amount", "created_at"]
+    distinct = entries.select(*version, "weight", "request_id").repartition("role", "id").distinct()
+    verdicts = F.expr("sum(weight) > 0 AS stands"), F.expr("bool_or(request_id IS NULL) AS is_original")
+    return distinct.groupBy(version).agg(*verdicts)
+
+
 def with_alerted_spends(movements: DataFrame, alerts: DataFrame) -> DataFrame:
     """``with_alert_flag`` for movements. An alert is about who spent the money, not who received it."""
     return with_alert_flag(movements, alerts).withColumn("alerted", F.expr("alerted AND role != 'received'"))

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.jobs.alerts import WATCH_LIST, build_watch_list
-from txnflow.jobs.lookups import movements_by_account, store_movements
+from txnflow.jobs.lookups import (
+    MOVEMENT_INDEX,
+    RESTATED_STATEMENTS,
+    movements_by_account,
+    restate_statements,
+    store_movements,
+)
 from txnflow.jobs.training import ACCOUNT_SEGMENTS, segment_accounts
 from txnflow.operators import accounts, sketches, transfer_graph
 from txnflow.plans.inputs import money_events
 from txnflow.sources.catalog import ALERTS, PAYMENTS, TRANSFERS
 from txnflow.sources.store import Store
+from txnflow.streaming.ingest import requests_to_movement_index
 
 
 def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,15 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.daily_statements(accounts.movements(store.read(PAYMENTS), store.read(TRANSFERS)))
 
 
+def restated_statements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected statements of the accounts in which a waiting request replaces a stored payment or transfer."""
+    output = Store.scratch(spark)
+    requests_to_movement_index(Store(spark, data_dir), output)
+    if output.has(MOVEMENT_INDEX):
+        restate_statements(output, output)
+    return output.read_if_any(RESTATED_STATEMENTS)
+
+
 def watchlist_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers to accounts that an earlier alert had put on the watch list."""
     source, output = Store(spark, data_dir), Store.scratch(spark)

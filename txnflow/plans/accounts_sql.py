@@ -1,5 +1,6 @@
 """The exact results of ``plans.accounts`` in DuckDB's SQL."""
 
+from txnflow.plans.ingest_sql import INGEST_PAYMENTS, INGEST_TRANSFERS
 from txnflow.plans.sql_parts import MONEY_EVENTS, cents, utc_day
 
 ACCOUNT_RISK_PROFILE = f"""
@@ -21,11 +22,7 @@ SELECT account,
 FROM valued WHERE account IS NOT NULL GROUP BY account
 """
 
-ACCOUNT_STATEMENTS = f"""
-WITH sides AS (
-    SELECT account, false AS incoming, amount, created_at FROM {MONEY_EVENTS}
-    UNION ALL SELECT to_account, true, amount, created_at FROM transfers
-), days AS (
+_STATEMENTS_OF_SIDES = f"""days AS (
     SELECT account, {utc_day("created_at")} AS day, count(*) AS movements,
            sum(if(incoming, {cents("amount")}, 0)) AS credit, sum(if(incoming, 0, {cents("amount")})) AS debit
     FROM sides WHERE account IS NOT NULL AND created_at IS NOT NULL AND isfinite(amount) GROUP BY ALL
@@ -36,6 +33,27 @@ SELECT account, day, movements, try_cast(balance - credit + debit AS DECIMAL(18,
 FROM balanced
 """
 
+ACCOUNT_STATEMENTS = f"""
+WITH sides AS (
+    SELECT account, false AS incoming, amount, created_at FROM {MONEY_EVENTS}
+    UNION ALL SELECT to_account, true, amount, created_at FROM transfers
+), {_STATEMENTS_OF_SIDES}"""
+
+_MOVEMENTS = """
+    SELECT 'paid' AS role, id, account_id AS account, NULL AS counterparty, amount, created_at FROM {0}
+    UNION ALL SELECT 'sent', id, from_account, to_account, amount, created_at FROM {1}
+    UNION ALL SELECT 'received', id, to_account, from_account, amount, created_at FROM {1}
+"""
+
+RESTATED_STATEMENTS_STREAM = f"""
+WITH next_payments AS ({INGEST_PAYMENTS}), next_transfers AS ({INGEST_TRANSFERS}),
+original AS ({_MOVEMENTS.format("payments", "transfers")}),
+standing AS ({_MOVEMENTS.format("next_payments", "next_transfers")}),
+sides AS (
+    SELECT account, role = 'received' AS incoming, amount, created_at
+    FROM standing SEMI JOIN (FROM original EXCEPT FROM standing) AS replaced USING (account)
+), {_STATEMENTS_OF_SIDES}"""
+
 WATCHLIST_TRANSFERS = f"""
 WITH listed AS (
     SELECT account, min(alerts.created_at) AS listed_at

@@ -8,7 +8,7 @@ bucket, and so no task, holds a hot key alone. Such keys are listed in the table
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,15 +50,20 @@ class BucketedTable:
 
     def append(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Add those of ``rows`` that the table lacks, going by its key. Only the first call sets the ``buckets``."""
-        swapping.swap_in(self.store.spark, self._location)
-        if not self.store.has(self.table):
-            self.replace(rows, buckets)
-            return
-        shaped = self._shaped(rows)
-        held = self.matching(shaped.select(self.column))
-        with cached(shaped.join(held, list(self.table.key), "left_anti").select(shaped.columns)) as new:
-            if count := new.count():
-                self._insert(new, count, self._location)
+
+        def lacking(shaped: DataFrame) -> DataFrame:
+            held = self.matching(shaped.select(self.column))
+            return shaped.join(held, list(self.table.key), "left_anti").select(shaped.columns)
+
+        self._add(rows, buckets, lacking)
+
+    def append_batch(self, rows: DataFrame, batch: int, buckets: int | None = None) -> None:
+        """Add the distinct ``rows`` of a micro-batch under its number, in the column ``batch``. A retry completes it.
+
+        Only what an earlier attempt at this batch left is read, since statistics rule out all other row groups.
+        """
+        numbered = self._shaped(rows.withColumn("batch", F.lit(batch))).distinct()
+        self._add(numbered, buckets, lambda shaped: shaped.subtract(self.read().where(F.col("batch") == batch)))
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -90,6 +95,15 @@ class BucketedTable:
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return self.table.shape(rows).where(F.isnotnull(self.column))
 
+    def _add(self, rows: DataFrame, buckets: int | None, lacking: Callable[[DataFrame], DataFrame]) -> None:
+        swapping.swap_in(self.store.spark, self._location)
+        if not self.store.has(self.table):
+            self.replace(rows, buckets)
+            return
+        with cached(lacking(self._shaped(rows))) as new:
+            if count := new.count():
+                self._insert(new, count, self._location)
+
     def _slot(self, number: Column) -> Column:
         return F.concat(number.cast("string"), F.lit(":"), F.col(self.column).cast("string"))
 

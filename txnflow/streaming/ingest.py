@@ -21,6 +21,7 @@ from txnflow.sources.snapshots import latest_rows, record_changes
 from txnflow.sources.store import Store
 from txnflow.sources.topics import create_topics
 from txnflow.streaming.alerts import detect_threshold_alerts, store_distinct_alerts
+from txnflow.streaming.lookups import index_movements
 from txnflow.streaming.outbox import relay_outbox
 from txnflow.streaming.runner import run_stream
 from txnflow.streaming.spending import total_spend_by_account
@@ -56,16 +57,16 @@ def ingest_requests(source: Store, output: Store, *, every: timedelta | None = N
 
 def requests_to_account_spend(source: Store, output: Store, *, every: timedelta | None = None) -> list[StreamingQuery]:
     """Ingest requests into a copy of the stored payments and transfers, and keep each account's spend current."""
+    _start_from_stored_events(source, output)
+    return [ingest_requests(source, output, every=every), total_spend_by_account(output, output, every=every)]
 
-    def start_from_source(kind: EventKind) -> None:
-        if not output.has(kind.table):
-            open_ledger(output, kind, source.read(kind.table))
-            output.replace(kind.table, source.read(kind.table))
 
-    with concurrently(output.spark) as start:
-        for kind in EVENT_KINDS:
-            start(start_from_source, kind)
-    return [ingest_requests(source, output, every=every), total_spend_by_account(output, output, every=every)]
+def requests_to_movement_index(
+    source: Store, output: Store, *, buckets: int | None = None, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Ingest requests into a copy of the stored payments and transfers, and keep their index by account current."""
+    _start_from_stored_events(source, output)
+    return [ingest_requests(source, output, every=every), index_movements(output, output, buckets=buckets, every=every)]
 
 
 def requests_to_alerts(
@@ -79,3 +80,14 @@ def requests_to_alerts(
         detect_threshold_alerts(output, output, threshold=threshold, every=every),
         store_distinct_alerts(output, output, every=every),
     ]
+
+
+def _start_from_stored_events(source: Store, output: Store) -> None:
+    def start_from_source(kind: EventKind) -> None:
+        if not output.has(kind.table):
+            open_ledger(output, kind, source.read(kind.table))
+            output.replace(kind.table, source.read(kind.table))
+
+    with concurrently(output.spark) as start:
+        for kind in EVENT_KINDS:
+            start(start_from_source, kind)

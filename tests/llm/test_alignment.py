@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.building import rows_of
+from tests.building import frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from txnflow.llm import alignment, bitmaps, queries
@@ -92,12 +92,36 @@ def test_odd_texts_over_many_slices_and_segments(spark, tokenizers, monkeypatch,
     assert (Counter(rows_of(found.documents)), rows_of(found.pairs)) == brute_force(rows)
 
 
+def test_postings_give_back_every_link_and_the_map_takes_the_commonest(spark, tokenizers):
+    draw = random.Random(5)
+    words = ["the", "Übung", "12345", "日本", "unbelievably", "🙂", *prose(draw, 6)]
+    rows = [(n, " ".join(draw.choices(words, k=draw.randint(1, 90)))) for n in range(60)]
+    rows += [rows[0], (None, "the the"), (70, None), (71, ""), (72, " ".join(["the"] * 5000))]
+    links = [Counter((a, b) for x, y in groups for a in x for b in y) for groups in groups_of(t for _, t in rows)]
+    _, pairs = brute_force(rows)
+    asked = {pair[:2] for pair in pairs[::2]} | set(links[-1])
+    wanted = frame(spark, "a_id long, b_id long", [*asked, *asked, (None, 1), (2**40, 2)])
+    found = alignment.align_corpus(documents(spark, rows), tokenizers)
+    held = alignment.pair_holders(found, corpora.with_clashing_columns(wanted, "links", "segment"))
+    expected = [(*pair, row[0], own[pair]) for row, own in zip(rows, links, strict=True) for pair in asked & set(own)]
+    assert Counter(rows_of(held)) == Counter(expected)
+    assert rows_of(alignment.pair_holders(found, wanted.limit(0))) == []
+
+    mapped = []
+    for a_id in sorted({pair[0] for pair in pairs}):
+        own = sorted((pair[:4] for pair in pairs if pair[0] == a_id), key=lambda pair: (-pair[2], -pair[3], pair[1]))
+        mapped.append((*own[0], own[0][3] / sum(pair[3] for pair in own), len(own)))
+    assert rows_of(alignment.vocabulary_map(found.pairs)) == mapped
+    assert rows_of(alignment.vocabulary_map(found.pairs.limit(0))) == []
+
+
 def test_a_pair_in_every_document_of_several_full_segments(spark, tokenizers):
     count = 2 * bitmaps.PLACES + 5
     in_one_task = spark.range(0, 64 * count, numPartitions=64).where(f"id < {count}")
     found = alignment.align_corpus(in_one_task.selectExpr("id AS doc_id", "'the the the' AS text"), tokenizers)
     assert rows_of(found.pairs, "documents", "links") == [(count, 3 * count)]
     assert rows_of(found.documents.groupBy("n_best", "count_sum").count()) == [(3, 3 * count, count)]
+    assert rows_of(alignment.pair_holders(found, found.pairs), "doc_id", "links") == [(n, 3) for n in range(count)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "▁")]])

@@ -45,6 +45,7 @@ _DOCUMENT = dict.fromkeys(("doc_no", "doc_id", *_SIZES), pa.int64()) | {"groups"
 _POSTING = dict.fromkeys(("a_id", "b_id", "plane", "popcount"), pa.int32())
 _POSTING |= {"segment": pa.int64(), "bitmap": pa.binary()}
 _DOCUMENT_OR_POSTING = pa.schema(_DOCUMENT | _POSTING)
+_HOLDING = pa.schema({"a_id": pa.int32(), "b_id": pa.int32(), "links": pa.int64(), "doc_no": pa.int64()})
 _LINKS_PER_MEMBER = "shiftleft(1L, greatest(plane - 1, 0))"
 
 
@@ -58,10 +59,14 @@ class Alignment:
             ``groups``, written ``a1,a2|b1;a3|b2,b3``.
         pairs: Per linked ``a_id`` and ``b_id``, the ``documents`` that hold it, its ``links``, and ``is_best``: whether
             no pair of that A id is in more documents. Pairs that tie are all best.
+        postings: The bitmaps of each pair, by segment and plane, which ``pair_holders`` reads.
+        numbers: The ``doc_id`` of each ``doc_no`` in those.
     """
 
     documents: DataFrame
     pairs: DataFrame
+    postings: DataFrame
+    numbers: DataFrame
 
 
 def load_tokenizers(spark: SparkSession, byte_level: str | None = None, pieces: str | None = None) -> Broadcast:
@@ -101,7 +106,37 @@ def align_corpus(
     pairs = stored(_pair_counts(postings))
     scored = rows.where("segment IS NULL").join(_scores(postings, pairs), "doc_no", "left")
     scores = (F.zeroifnull(name).alias(name) for name in _SCORES)
-    return Alignment(scored.select("doc_id", *_SIZES, *scores, "groups"), pairs)
+    numbers = rows.where("segment IS NULL").select("doc_no", "doc_id")
+    return Alignment(scored.select("doc_id", *_SIZES, *scores, "groups"), pairs, postings, numbers)
+
+
+def pair_holders(alignment: Alignment, wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` pair (a_id, b_id), the ``doc_id`` of every document that links it, and its ``links`` there.
+
+    Only the postings of those pairs are unpacked, and no text is read again. A pair that is wanted several times counts
+    once; one that has a null or is never linked gives no row. Repeated documents each get theirs. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    pair = ["a_id", "b_id"]
+    postings = alignment.postings.join(wanted.select(pair).distinct(), pair, "left_semi")
+    weighted = postings.selectExpr(*pair, f"{_LINKS_PER_MEMBER} AS links", "segment", "bitmap")
+    holdings = weighted.mapInArrow(_holdings, from_arrow_schema(_HOLDING))
+    summed = holdings.groupBy("doc_no", *pair).agg(F.sum("links").alias("links"))
+    return summed.join(alignment.numbers, "doc_no").select(*pair, "doc_id", "links")
+
+
+def vocabulary_map(pairs: DataFrame) -> DataFrame:
+    """Per linked ``a_id``, the ``b_id`` that stands in for it: the one it is linked with in most ``documents``.
+
+    Ties go to more ``links``, then to the smaller id. ``share`` is that pair's part of all links of the A id, and
+    ``partners`` counts its B ids. No pairs give an empty result.
+    """
+    best = F.max(F.struct("documents", "links", (-F.col("b_id")).alias("order"), "b_id")).alias("best")
+    return (
+        pairs.groupBy("a_id")
+        .agg(best, F.sum("links").alias("total"), F.count("*").alias("partners"))
+        .selectExpr("a_id", "best.b_id", "best.documents", "best.links", "best.links / total AS share", "partners")
+    )
 
 
 def _segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -175,6 +210,14 @@ def _scores(postings: DataFrame, pairs: DataFrame) -> DataFrame:
     return shares.groupBy("doc_no").agg(*(F.sum(name).alias(name) for name in _SCORES))
 
 
+def _holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per member of each posting. A byte of a bitmap can have eight, so few are unpacked at once."""
+    for postings in (batch[part] for batch in batches for part in text_slices(batch["bitmap"], UNPACKED_BYTES // 8)):
+        owners, places = members(postings["bitmap"])
+        held = postings.select(["a_id", "b_id", "links"]).take(owners)
+        yield pa.record_batch([*held.columns, postings["segment"].to_numpy()[owners] + places], schema=_HOLDING)
+
+
 def _credited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents' totals from each stretch of credits that belong to one segment."""
     pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["segment"].to_numpy()), strict=True))

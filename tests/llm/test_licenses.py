@@ -20,6 +20,11 @@ def words_of(text):
     return WORD.findall((text or "").encode().lower())
 
 
+def span_of(text, first, end):
+    words = list(re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+", text))
+    return words[first].start(), words[end - 1].end()
+
+
 def paragraphs(text):
     blocks = [[]]
     for words in map(words_of, (text or "").split("\n")):
@@ -36,7 +41,8 @@ def all_pairs(text, templates=TEMPLATES, percent=80):
         for number, (label, template) in enumerate(templates):
             wanted = set(pairwise(words_of(template)))
             if 100 * len(wanted & held) >= percent * len(wanted):
-                yield first, first + len(words), number, label, len(wanted & held) / len(wanted)
+                end = first + len(words)
+                yield first, end, number, label, len(wanted & held) / len(wanted), *span_of(text, first, end)
         first += len(words)
 
 
@@ -73,6 +79,16 @@ def test_odd_rows_have_their_stated_results(spark):
     ]
 
 
+def test_spans_quote_the_original_text(spark):
+    texts = ["日本 🙂 é", None, "🙂 naïve: CC-BY!\n\n** © Zoë. All  Rights\nReserved **\n\né", "", "cc by"]
+    found = licenses.scan_licenses(documents(spark, enumerate(texts * 40)))
+    quotes = [
+        [texts[doc_id % len(texts)][span["start"] : span["end"]] for span in [*mentions, *notices]]
+        for doc_id, mentions, notices in rows_of(found, "doc_id", "mentions", "notices")
+    ]
+    assert quotes == [[], [], ["CC-BY", "All  Rights\nReserved", "© Zoë. All  Rights\nReserved"], [], ["cc by"]] * 40
+
+
 def test_no_phrase_or_token_reaches_into_the_next_text(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "'by rights reserved all rights cc' AS text")
     assert licenses.scan_licenses(docs, [("x", "cc by")]).where("size(labels) > 0").isEmpty()

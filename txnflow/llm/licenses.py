@@ -9,7 +9,7 @@ template's rarest tokens, so only those are joined (Xiao and others, 2008). Pair
 positions of the first shared token rule out are dropped, and the others are verified. None of this loses a match.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,12 +31,15 @@ BLOCK_BREAKS = 2
 SLICE_BYTES = 4 << 20
 
 _NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
-_BLOCK = ("doc_no", "first_word", "end_word")
+_BLOCK = ("doc_no", "first_word", "end_word", "start", "end")
 _SCAN = (
-    "n_words long, mentions array<struct<word: long, label: string>>,"
-    " blocks array<struct<first_word: long, end_word: long, tokens: array<long>>>"
+    "n_words long, mentions array<struct<word: long, label: string, start: long, end: long>>,"
+    " blocks array<struct<first_word: long, end_word: long, tokens: array<long>, start: long, end: long>>"
 )
 
+# From the first and end words of some stretches to their ``start`` and ``end`` in characters.
+_Spans = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class _Catalogue:
@@ -76,6 +79,8 @@ def scan_licenses(
       least ``percent``, a tie included, with the template's ``label`` and that share as ``containment``;
     * ``labels``: those of both, distinct and sorted; and ``score``: the greatest containment of a notice, or 0.
 
+    Each mention and notice also has the characters [start, end) of the original text that its words span, from 0.
+
     Null and empty texts have no words, and long ones are scanned whole. Repeated rows and rows without ``doc_id`` each
     get their result. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -92,7 +97,7 @@ def scan_licenses(
     scans = stored(numbered_texts(docs).withColumn("scan", scan("text")).select("doc_no", "doc_id", "scan.*"))
     blocks = scans.select("doc_no", F.inline("blocks"))
     matches = containment_join(blocks, _BLOCK, _template_table(docs.sparkSession, catalogue), percent)
-    notice = F.struct("first_word", "end_word", "template", "label", "containment")
+    notice = F.struct("first_word", "end_word", "template", "label", "containment", "start", "end")
     notices = matches.groupBy("doc_no").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
     return (
         scans.join(notices, "doc_no", "left")
@@ -145,28 +150,40 @@ def _scan(texts: pa.Array, catalogue: _Catalogue, known: np.ndarray, breaks: int
     starts, ends = np.flatnonzero(np.diff(np.frombuffer(normal, np.uint8) != 0x20, prepend=False)).reshape(-1, 2).T
     spelt = binary_array(np.frombuffer(normal.translate(None, b" "), np.uint8), offsets_of(ends - starts))
     words = pc.index_in(spelt, catalogue.words).fill_null(-1).to_numpy().astype(np.int64)
-    text_bounds = np.searchsorted(starts, offsets)
+    text_bounds, continuing = np.searchsorted(starts, offsets), np.flatnonzero(data & 0xC0 == 0x80)
+
+    def spans(first: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+        at = np.stack([offsets[np.searchsorted(text_bounds, first, "right") - 1], starts[first], ends[end - 1]])
+        text_start, start, stop = at - np.searchsorted(continuing, at)
+        return {"start": start - text_start, "end": stop - text_start}
 
     after_line_end, line_ends = np.unique(np.searchsorted(starts, np.flatnonzero(data == 0x0A)), return_counts=True)
     block_bounds = np.union1d(after_line_end[line_ends >= breaks], text_bounds)
-    found = _mentions(words, text_bounds, catalogue.phrases), _blocks(words, text_bounds, block_bounds, known)
-    return pa.StructArray.from_arrays([pa.array(np.diff(text_bounds)), *found], ["n_words", "mentions", "blocks"])
+    return _structs(
+        n_words=np.diff(text_bounds),
+        mentions=_mentions(words, text_bounds, catalogue.phrases, spans),
+        blocks=_blocks(words, text_bounds, block_bounds, known, spans),
+    )
 
 
-def _mentions(words: np.ndarray, text_bounds: np.ndarray, phrases: list[tuple[str, tuple[int, ...]]]) -> pa.Array:
-    places, labels = np.empty(0, np.int64), []
+def _mentions(
+    words: np.ndarray, text_bounds: np.ndarray, phrases: list[tuple[str, tuple[int, ...]]], spans: _Spans
+) -> pa.Array:
+    places, ends, labels = np.empty(0, np.int64), np.empty(0, np.int64), []
     for label, phrase in phrases:
         at = np.flatnonzero(words == phrase[0])
         at = at[at + len(phrase) <= text_bounds[np.searchsorted(text_bounds, at, "right")]]
         at = at[(words[at[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
-        places, labels = np.append(places, at), labels + [label] * len(at)
+        places, ends, labels = np.append(places, at), np.append(ends, at + len(phrase)), labels + [label] * len(at)
     order = np.argsort(places, kind="stable")
     bounds, before = _by_text(places[order], text_bounds)
-    fields = [pa.array(places[order] - before), pa.array(labels, pa.string()).take(order)]
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["word", "label"]))
+    fields = {"word": places[order] - before, "label": pa.array(labels, pa.string()).take(order)}
+    return pa.ListArray.from_arrays(bounds, _structs(**fields, **spans(places[order], ends[order])))
 
 
-def _blocks(words: np.ndarray, text_bounds: np.ndarray, block_bounds: np.ndarray, known: np.ndarray) -> pa.Array:
+def _blocks(
+    words: np.ndarray, text_bounds: np.ndarray, block_bounds: np.ndarray, known: np.ndarray, spans: _Spans
+) -> pa.Array:
     """Per text, its blocks that have any of the sorted, ``known`` tokens."""
     at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
     tokens, block = words[at] << 32 | words[at + 1], np.searchsorted(block_bounds, at, "right") - 1
@@ -176,8 +193,12 @@ def _blocks(words: np.ndarray, text_bounds: np.ndarray, block_bounds: np.ndarray
     first_word, end_word = block_bounds[entries[firsts] >> 32], block_bounds[(entries[firsts] >> 32) + 1]
     bounds, before = _by_text(first_word, text_bounds)
     sets = pa.ListArray.from_arrays(offsets_of(sizes), known[entries & 0xFFFF_FFFF])
-    fields = [pa.array(first_word - before), pa.array(end_word - before), sets]
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["first_word", "end_word", "tokens"]))
+    fields = {"first_word": first_word - before, "end_word": end_word - before, "tokens": sets}
+    return pa.ListArray.from_arrays(bounds, _structs(**fields, **spans(first_word, end_word)))
+
+
+def _structs(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _by_text(places: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -86,6 +86,31 @@ def test_a_text_with_many_copies_reaches_the_state_as_a_few_rows(spark, source,
     assert rows_of(output.read(COUNTER_CHANGES).where("retracted > 100")) == []
 
 
+def test_a_restart_with_other_filters_or_parts_is_refused(source, output):
+    deliver(source, DOCUMENTS, [(1, "short", "web")])
+    count_failures(source, output)
+    deliver(source, DOCUMENTS, [(2, "brief", "web")])
+    for changed in {"filters": dict(reversed(filter_audit.FILTERS.items()))}, {"part": "doc_id"}:
+        with pytest.raises(ValueError, match="other filters or parts"):
+            count_failures(source, output, **changed)
+    assert rows_of(failure_counters(output), "part", "mask", "documents") == [("web", 1, 1)]
+
+
+def test_overlaps_and_the_cheapest_order_of_a_worked_case(spark):
+    cells = [("web", 0, 50, 0, 0), ("web", 2, 40, 0, 0), ("web", 3, 10, 0, 0), ("", 0, 5, 0, 0)]
+    counters = frame(spark, "part string, mask int, documents long, good long, toxic long", cells)
+    assert rows_of(filter_audit.filter_overlaps(counters, "AB")) == [
+        *[("", "A", "B", 0, 0, None, None), ("", "B", "A", 0, 0, None, None)],
+        *[("web", "A", "B", 10, 10, 1.0, 2.0), ("web", "B", "A", 50, 10, 0.2, 2.0)],
+    ]
+    audit = audit_orders(counters, "AB")
+    cheapest = filter_audit.cheapest_orders(audit, {"A": 3, "B": 4})
+    assert rows_of(cheapest) == [("", "AB", 35, 35), ("web", "BA", 4 * 100 + 3 * 50, 3 * 100 + 4 * 90)]
+    assert rows_of(filter_audit.cheapest_orders(audit, {"B": 4}))[1] == ("web", "AB", 360, 400)
+    assert rows_of(filter_audit.cheapest_orders(audit.limit(0), {"A": 1})) == []
+    assert rows_of(filter_audit.filter_overlaps(counters.limit(0))) == []
+
+
 def test_empty_tables(spark, source):
     deliver(source, DOCUMENTS, [])
     deliver(source, LABELS, [])

@@ -8,6 +8,7 @@ one may come in any later file. Spark's state store therefore holds each text's
 displaced, their masks are retracted from the counters and added again with the bit for copies.
 """
 
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -71,7 +72,8 @@ def count_failures(
     ``filters`` are SQL conditions on ``text``, its ``words`` and any other column; one that is null is passed. The
     filter for copies comes on top: it fails a text that a smaller ``doc_id`` has too, going by 128 bits of SHA-256.
     ``labels`` (doc_id, quality, toxic) make a document good or toxic if any of its rows says 1. The first start sizes
-    the state for ``expected_texts``, by default for the rows at hand.
+    the state for ``expected_texts``, by default for the rows at hand. It also fixes ``filters`` and ``part``: masks
+    under other ones would not add up with the stored, so a later start with those is refused.
 
     A null text is empty, and so is a null ``part``. Long texts are judged whole. Every row counts: rows that tie on a
     text's least id all pass as its first, and a row without an id neither is a copy nor makes one. Other columns are
@@ -95,6 +97,7 @@ def count_failures(
 
     by_shard = reduced.groupBy("shard")
     changes = by_shard.applyInPandasWithState(update, _CHANGE, "firsts binary", "update", GroupStateTimeout.NoTimeout)
+    _require_same_masks(output, filters, part)
     return run_stream("count_failures", changes, handle, output, every, "update")
 
 
@@ -111,9 +114,7 @@ def audit_orders(counters: DataFrame, letters: Sequence[str] = (*FILTERS, COPY_F
     the removed. ``shapley`` is what the filter removes in all orders together. Of the filters that a document fails,
     each comes first equally often, so that needs no sum over the orders.
     """
-    if len(letters) > MAX_FILTERS or len(set(letters)) != len("".join(letters)):
-        raise ValueError(f"there are at most {MAX_FILTERS} filters, each named by a letter of its own")
-    bits = F.create_map(*(F.lit(item) for place, letter in enumerate(letters) for item in (letter, 1 << place)))
+    bits = _bits(letters)
     orders = F.split(F.lit(" ".join(map("".join, permutations(letters)))), " ")
     fails, reached = "cell.mask & bit != 0", "cell.mask & earlier = 0"
 
@@ -142,6 +143,54 @@ def audit_orders(counters: DataFrame, letters: Sequence[str] = (*FILTERS, COPY_F
     )
 
 
+def filter_overlaps(counters: DataFrame, letters: Sequence[str] = (*FILTERS, COPY_FILTER)) -> DataFrame:
+    """One row per part, ``filter`` and ``other`` filter: the documents that the one ``fails``, and that ``both`` do.
+
+    ``covered`` is the share of the filter's failures that the other would remove too; at 1 the filter adds nothing to
+    it. ``lift`` is how many times more often they fail together than independent filters would. Either is null where it
+    would divide by zero, and no counters give no rows.
+    """
+    pairs = counters.select("*", F.explode(_bits(letters)).alias("filter", "bit"))
+    pairs = pairs.select("*", F.explode(_bits(letters)).alias("other", "other_bit")).where("bit != other_bit")
+    tests = {"total": "0", "fails": "bit", "other_fails": "other_bit", "both": "bit | other_bit"}
+    sums = (F.expr(f"sum(if(~mask & ({bits}) = 0, documents, 0))").alias(name) for name, bits in tests.items())
+    covered = F.try_divide("both", "fails")
+    shares = covered.alias("covered"), F.try_divide(covered * F.col("total"), "other_fails").alias("lift")
+    return pairs.groupBy("part", "filter", "other").agg(*sums).select("*", *shares).drop("total", "other_fails")
+
+
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """Per part of an ``audit_orders`` result, the ``filter_order`` of least ``cost``, and the ``worst_cost`` of any.
+
+    Every order keeps the same documents, but a filter is paid only for those that reach it. ``costs`` has each letter's
+    price per document, in any whole unit; a letter without one is free. Ties go to the alphabetically first order.
+    """
+    price = F.zeroifnull(_by_letter(costs)[F.expr("substring(filter_order, step, 1)")])
+    priced = audit.groupBy("part", "filter_order").agg(F.sum(F.expr("kept + removed") * price).alias("cost"))
+    best = F.min(F.struct("cost", "filter_order")).alias("best")
+    ranked = priced.groupBy("part").agg(best, F.max("cost").alias("worst_cost"))
+    return ranked.select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
+def _bits(letters: Sequence[str]) -> Column:
+    if len(letters) > MAX_FILTERS or len(set(letters)) != len("".join(letters)):
+        raise ValueError(f"there are at most {MAX_FILTERS} filters, each named by a letter of its own")
+    return _by_letter({letter: 1 << place for place, letter in enumerate(letters)})
+
+
+def _by_letter(numbers: Mapping[str, int]) -> Column:
+    return F.create_map(*(F.lit(item) for entry in numbers.items() for item in entry))
+
+
+def _require_same_masks(output: Store, filters: Mapping[str, str], part: str) -> None:
+    noted = Folder(output.spark, f"{output.root}/mask_settings")
+    digest = hashlib.sha256(repr((list(filters.items()), part)).encode()).hexdigest()
+    if not noted.names():
+        noted.mark(digest)
+    elif digest not in noted.names():
+        raise ValueError(f"the counters in {output.root} are of other filters or parts; choose another output")
+
+
 def _shard_count(output: Store, docs: DataFrame, expected_texts: int | None) -> int:
     """The number of shards is part of the state's keys, so it is noted at the first start and then stays."""
     noted = Folder(output.spark, f"{output.root}/state_shards")

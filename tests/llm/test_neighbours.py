@@ -5,7 +5,7 @@ import pytest
 
 from tests.building import frame, rows_of
 from tests.llm import corpora
-from txnflow.llm import neighbours
+from txnflow.llm import neighbours, steps
 from txnflow.llm.queries import embedding_neighbours, read_table
 from txnflow.llm.stable_hashing import StableHashing
 
@@ -43,6 +43,21 @@ def test_clustered_vectors_are_found_among_few_candidates(spark, monkeypatch):
     assert 0 < neighbours.candidate_share(table, queries, hashing) < 0.02
 
 
+def test_nothing_with_a_row_per_query_or_probe_is_broadcast(spark, monkeypatch):
+    write, plans = steps.materialized, []
+
+    def noting_plan(rows, *arguments, **options):
+        plans.extend(rows._jdf.queryExecution().executedPlan().toString().splitlines())
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(steps, "materialized", noting_plan)
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(5).normal(size=(600, 8)).tolist()))
+    found = neighbours.nearest_neighbours(table, table, hashing=StableHashing(1000.0))
+    joins = [line for line in plans if "BroadcastHashJoin" in line]
+    assert joins and all("shard#" in line for line in joins)
+    assert rows_of(found) == rows_of(neighbours.exact_neighbours(table, table))
+
+
 def test_earlier_probes_succeed_more_often_and_far_vectors_are_left_out():
     draw = np.random.default_rng(7)
     queries, hashing = draw.normal(size=(2000, 16)), StableHashing(width=4.0)

@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, found by multiprobe hashing and ranked exactly.
 
 Every vector is hashed once into a ``vector_index``, and a query visits only the shards that hold its probed buckets.
-The visitors of a busy shard are dealt over several tasks, and nothing is broadcast. Equal vectors are indexed under
-their least ids, as many as a search can return, so one vector may fill any share of the table.
+The visitors of a busy shard are dealt over several tasks. Equal vectors are indexed under their least ids, as many as
+a search can return, so one vector may fill any share of the table. Only the fitting sample and one number per shard
+are broadcast. All other joins are told to shuffle, since stored steps are far larger in memory than on disk.
 
 Vectors and queries are rows (vec_id, embedding). Those without an id, and vectors that are null, empty or zero or
 hold a null or non-finite component, take no part. Rows that repeat an id count once, with their least vector.
@@ -31,6 +32,7 @@ TARGET_RECALL = 0.98
 # Vectors in a shard, and queries in a block, hold about this many numbers with their keys.
 SHARD_NUMBERS = 1 << 20
 
+_PROBED_AT_ONCE = 256
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("compared", pa.int64())])
 
 
@@ -46,7 +48,7 @@ def nearest_neighbours(
     vectors, queries = stored(_returnable(vectors, k)), stored(_usable(queries))
     hashing = hashing or _fitted(vectors, k, SAMPLE_VECTORS, TARGET_RECALL)
     found = stored(_best(_probed_hits(vectors, queries, k, hashing), k))
-    answered = found.where(F.col("rank") == k).select("query_id")
+    answered = found.where(F.col("rank") == k).select("query_id").hint("merge")
     lonely = queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
     return found.join(answered, "query_id", "left_semi").unionByName(_exact(vectors, lonely, k))
 
@@ -109,10 +111,11 @@ def _probed_hits(vectors: DataFrame, queries: DataFrame, k: int, hashing: Stable
     """Each query's best in every shard that it visits. A shard goes to as many tasks as its visitors fill blocks."""
     index = hash_index(vectors, hashing, SHARD_NUMBERS)
     visits, shard = stored(shard_visits(index, queries, hashing)), ["length", "shard"]
-    load = visits.groupBy(*shard).agg(F.expr(f"ceil(sum(length + size(buckets)) / {SHARD_NUMBERS}) AS blocks"))
+    blocks = F.expr(f"ceil(sum(length + {KEY_NUMBERS}) / {SHARD_NUMBERS}) AS blocks")
+    load = F.broadcast(visits.groupBy(*shard).agg(blocks))
     held = join_lookup(index, load, shard).withColumn("block", _every(F.col("blocks")))
     visitors = join_lookup(visits, load, shard).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    return _hits(held, join_lookup(visitors, queries, ["vec_id"]), k)
+    return _hits(held, join_lookup(visitors, queries.hint("merge"), ["vec_id"]), k, hashing)
 
 
 def _exact(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -133,8 +136,8 @@ def _every(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def _hits(held: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
-    """Compare the rows of the same ``length``, ``shard`` and ``block``; if they have ``buckets``, only within those."""
+def _hits(held: DataFrame, visitors: DataFrame, k: int, hashing: StableHashing | None = None) -> DataFrame:
+    """Compare the rows of the same ``length``, ``shard`` and ``block``; with a ``hashing``, only in probed buckets."""
     if k < 1:
         raise ValueError("a search returns at least one neighbour")
 
@@ -144,7 +147,7 @@ def _hits(held: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
         return rows.toDF(*(f"{side}_{name}" for name in rows.columns)).select(*keys, *carried).groupBy(*keys)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _nearest_in_shard(shard, block, k) if len(shard) and len(block) else _HITS.empty_table()
+        return _nearest_in_shard(shard, block, k, hashing) if len(shard) and len(block) else _HITS.empty_table()
 
     return tiles(held, "held").cogroup(tiles(visitors, "query")).applyInArrow(search_tile, from_arrow_schema(_HITS))
 
@@ -154,12 +157,12 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int, hashing: StableHashing | None) -> pa.Table:
     """A query's first hit also tells with how many vectors it was ``compared``."""
     shard = shard.sort_by("held_vec_id")
     ids, vectors = shard["held_vec_id"].to_numpy(), matrix(shard["held_embedding"])
     query_ids, queries = block["query_vec_id"].to_numpy(), matrix(block["query_embedding"])
-    candidates = _probed_rows(shard, block) if "held_buckets" in shard.column_names else repeat(np.arange(len(ids)))
+    candidates = _probed_rows(shard, queries, hashing) if hashing else repeat(np.arange(len(ids)))
     hits = []
     for query_id, query, rows in zip(query_ids, queries, candidates, strict=False):
         rows = rows[ids[rows] != query_id]
@@ -173,12 +176,16 @@ def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], schema=_HITS)
 
 
-def _probed_rows(shard: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
-    """Per query, the sorted rows of ``shard`` in its probed buckets, merged over all tables."""
+def _probed_rows(shard: pa.Table, queries: np.ndarray, hashing: StableHashing) -> Iterator[np.ndarray]:
+    """Per query, the sorted rows of ``shard`` in its probed buckets, merged over all tables.
+
+    A query's probes outweigh its vector, so they are worked out again here instead of being sent to every shard.
+    """
     held = matrix(shard["held_buckets"])
     order = np.argsort(held, axis=None)
     keys, members = held.ravel()[order], order // held.shape[1]
-    for probes in (buckets.values.to_numpy() for buckets in block["query_buckets"]):
+    parts = (queries[at : at + _PROBED_AT_ONCE] for at in range(0, len(queries), _PROBED_AT_ONCE))
+    for probes in (np.sort(buckets, axis=None) for part in parts for buckets in hashing.probed_buckets(part)):
         starts = np.searchsorted(keys, probes)
         seen = np.zeros(len(shard), bool)
         seen[members[ranges(starts, np.searchsorted(keys, probes, "right") - starts)]] = True

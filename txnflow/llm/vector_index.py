@@ -37,7 +37,7 @@ def hash_index(vectors: DataFrame, hashing: StableHashing, shard_numbers: int) -
 
 
 def shard_visits(index: DataFrame, queries: DataFrame, hashing: StableHashing) -> DataFrame:
-    """Rows (vec_id, length, shard, buckets): per query, each shard that holds any of its probed buckets, and which.
+    """Rows (vec_id, length, shard): per query, each shard that holds any of its probed buckets.
 
     The directory lists a bucket's shards as bitmaps, so a probe meets one row for every 64 neighbouring shards.
     """
@@ -49,12 +49,12 @@ def shard_visits(index: DataFrame, queries: DataFrame, hashing: StableHashing) -
         .agg(F.expr("bit_or(shiftleft(1L, int(shard % 64))) AS shards"))
     )
     visited = "filter(sequence(0, 63), bit -> getbit(shards, bit) = 1)"
-    visit = "named_struct('shard', first_shard + bit, 'buckets', filter(met, it -> getbit(it.shards, bit) = 1).bucket)"
+    # Spark takes the probes to be as few as their queries, and would broadcast them.
     return (
-        join_lookup(probes, directory, ["length", "bucket"])
+        join_lookup(probes, directory.hint("merge"), ["length", "bucket"])
         .groupBy("vec_id", "length", "first_shard")
-        .agg(F.collect_list(F.struct("bucket", "shards")).alias("met"), F.bit_or("shards").alias("shards"))
-        .selectExpr("vec_id", "length", f"inline(transform({visited}, bit -> {visit}))")
+        .agg(F.bit_or("shards").alias("shards"))
+        .selectExpr("vec_id", "length", f"explode(transform({visited}, bit -> first_shard + bit)) AS shard")
     )
 
 

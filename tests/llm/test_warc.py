@@ -74,10 +74,31 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path,
         ("<c>", "revisit", None, ["<c-request>"]),
         ("<d>", None, None, ["<d-request>", "<d-note>"]),
     ]
-    assert rows_of(nested.where("capture_id = '<crowded>'").selectExpr("n_companions", "size(metadata)")) == [(50, 10)]
+    crowded = nested.where("capture_id = '<crowded>'")
+    assert rows_of(crowded.selectExpr("n_companions", "size(metadata)")) == [(50, 10)] * 5
     assert captures.capture_members(records).where("capture_id = '<crowded>'").count() == 50
 
 
+def test_a_crowded_capture_keeps_all_its_records_in_order(spark, tmp_path):
+    notes = [f"note-{number:04}" for number in range(2001)]
+    content = [record("metadata", note, "a", block=note) for note in reversed(notes)]
+    content += [record("request", "request", "a"), record("resource", "a", block="page"), record("resource", "b")]
+    content += [record("metadata", f"stray-{number}", "lost") for number in range(1001)]
+    (tmp_path / "crowded.warc").write_bytes(b"".join(content))
+    nested = assemble_captures(read_warc(spark, str(tmp_path)))
+    held = rows_of(nested.where("capture_id = '<a>'"), "metadata.record_id")
+    assert [record_id for (ids,) in held for record_id in ids] == [f"<{note}>" for note in notes]
+    sizes = ["n_companions", "size(requests)", "size(metadata)"]
+    assert rows_of(nested.selectExpr("capture_id", "part", "response.record_id", "payload", *sizes)) == [
+        ("<a>", 0, "<a>", b"page", 2002, 0, 1000),
+        ("<a>", 1, None, None, 2002, 0, 1000),
+        ("<a>", 2, None, None, 2002, 1, 1),
+        ("<b>", 0, "<b>", b"", 0, 0, 0),
+        ("<lost>", 0, None, None, 1001, 0, 1000),
+        ("<lost>", 1, None, None, 1001, 0, 1),
+    ]
+
+
 def test_damaged_records_are_reported_and_reading_goes_on(spark, tmp_path):
     # Deliberately corrupted records, made up for the test.
     forged = record("response", "forged", block="x", fields=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n")

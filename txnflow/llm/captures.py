@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.steps import stored
-from txnflow.operators.skew import first_per_key, join_lookup
+from txnflow.operators.ordering import scan_earlier, with_sequence
+from txnflow.operators.skew import join_lookup, union_all
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
@@ -19,7 +20,7 @@ _CONTENT = ("payload", "payload_bytes", "payload_digest")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """Nest the ``records`` that ``read_warc`` returns into one row per capture.
+    """Nest the ``records`` that ``read_warc`` returns into one row per capture, or several for a crowded one.
 
     A row has the ``capture_id``, which is the id of its response, revisit or resource record; that record as
     ``response``; its ``requests`` and ``metadata`` records in order of date and id; and the ``payload`` with its
@@ -28,8 +29,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A request or metadata record belongs to the response that it is linked with, directly or else through one other
     record; of several, to the least id. Those without any form captures whose ``response`` is null. Records with
     the same id count once, a record without an id is named by its content, and other record types and columns are
-    left out. ``n_companions`` counts a capture's requests and metadata. No row can hold any number of them, so it nests
-    the first ``COMPANIONS_PER_ROW``; ``capture_members`` lists them all.
+    left out.
+
+    ``n_companions`` counts a capture's requests and metadata, and every one of them is nested. The row with ``part`` 0
+    has the response, the payload and the first ``COMPANIONS_PER_ROW``. Any more follow in order, in parts 1, 2 and so
+    on, which repeat only ``capture_id`` and ``n_companions``.
     """
     records = _named(records)
     answers = records.where(F.col("record_type").isin(*ANSWER_TYPES)).dropDuplicates(["record_id"])
@@ -43,7 +47,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         own = F.filter("companions", lambda record: record["record_type"] == kind)
         return F.coalesce(F.array_sort(own, _by_date_and_id), F.array())
 
-    return answers.join(_companions(records), "capture_id", "full").select(
+    companions = _companions(records)
+    first_parts = answers.join(companions.where("part = 0"), "capture_id", "full")
+    return union_all([first_parts, companions.where("part > 0")]).select(
         "capture_id",
         F.zeroifnull("n_companions").alias("n_companions"),
         F.when(F.col("record_id").isNotNull(), F.struct(*_HEAD)).alias("response"),
@@ -51,6 +57,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         in_order("metadata").alias("metadata"),
         "refers_to",
         *_CONTENT,
+        F.zeroifnull("part").alias("part"),
     )
 
 
@@ -72,15 +79,23 @@ def _members(records: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _companions(records: DataFrame) -> DataFrame:
-    """The first request and metadata records of each capture, and the number of all."""
+    """The request and metadata records of each capture by ``part``, and the number in all its parts."""
     owners = stored(_owners(records))
     crowded = stored(owners.groupBy("capture_id").count().where(F.col("count") > COMPANIONS_PER_ROW))
-    members = _members(records, owners)
+    members = _members(records, owners).withColumn("part", F.lit(0).cast("long"))
     if not crowded.isEmpty():
-        members = first_per_key(members, ["capture_id"], ["date", "record_id"], COMPANIONS_PER_ROW)
-    nested = members.groupBy("capture_id").agg(F.collect_list(F.struct(*_HEAD, "payload")).alias("companions"))
-    counted = nested.join(crowded, "capture_id", "left")
-    return counted.selectExpr("capture_id", "companions", "coalesce(count, size(companions)) AS n_companions")
+        few, many = (join_lookup(members, crowded, ["capture_id"], how) for how in ("left_anti", "left_semi"))
+        members = few.unionByName(_in_parts(many))
+    companions = F.collect_list(F.struct(*_HEAD, "payload")).alias("companions")
+    counted = members.groupBy("capture_id", "part").agg(companions).join(crowded, "capture_id", "left")
+    return counted.selectExpr("capture_id", "part", "companions", "coalesce(count, size(companions)) AS n_companions")
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """``members`` with the ``part`` of their capture that they fill by date and id. No task sorts a whole capture."""
+    ordered = with_sequence(members, ["capture_id", "date", "record_id"])
+    counted = scan_earlier(ordered, ["capture_id"], sums={"before": F.lit(1)})
+    return counted.withColumn("part", F.expr(f"before div {COMPANIONS_PER_ROW}")).select(members.columns)
 
 
 def _owners(records: DataFrame) -> DataFrame:

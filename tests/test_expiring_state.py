@@ -47,6 +47,32 @@ def test_state_stays_flat_while_late_and_hot_keys_still_count(source, output, na
     assert 12 < max(state_rows) < 125
 
 
+def state_updates(query) -> int:
+    return sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress)
+
+
+def test_a_backlog_of_tokens_costs_no_state_update_per_token(source, output):
+    kinds = list(enumerate(["challenge", "reply"]))
+    backlog = [event(2 * n + step, n + step, f"token{n}", kind) for n in range(10_000) for step, kind in kinds]
+    deliver(source, AUTH_EVENTS, backlog)
+    assert state_updates(auth.track_tokens(source, output)) < 5_000
+    assert_matches_sql(output.read(auth.TOKEN_STATES), queries.token_lifecycle_stream, source.root)
+
+
+def test_tokens_of_one_group_are_kept_apart_and_closed_ones_are_read_back(source, output, monkeypatch):
+    monkeypatch.setattr(recent, "KEY_GROUPS", 1)
+    # The newest challenge puts the horizon at 4400, which is the last moment of the token "edge".
+    issued = {"closed": 0, "just closed": 4279, "edge": 4280, "idle": 4900, "newest": 5000}
+    deliver(source, AUTH_EVENTS, [event(second, second, token, "challenge") for token, second in issued.items()])
+    auth.track_tokens(source, output)
+    for tokens in (["closed", "just closed", "edge", "newest"], ["idle"]):
+        replies = [event(issued[token] + 120, issued[token] + 120, token, "reply") for token in tokens]
+        deliver(source, AUTH_EVENTS, replies)
+        auth.track_tokens(source, output)
+    redeemed = dict(rows_of(output.read(auth.TOKEN_STATES), "token", "redeemed_by"))
+    assert redeemed == {token: second + 120 for token, second in issued.items()}
+
+
 def test_attempts_within_the_horizon_are_decided_from_the_state_alone(source, output):
     deliver(source, AUTH_EVENTS, [event(number, 10 + number, "a") for number in range(5)])
     auth.limit_clients_sliding(source, output)

@@ -1,8 +1,11 @@
 """Each key's recent rows, in keyed state that expires.
 
 The rows of a key form *bursts*, which a pause longer than some gap ends, and a job that uses this state judges each
-burst on its own. The state holds the bursts that can still grow by a row within the watermark's horizon, and an
-event-time timeout drops a key once none can. It therefore depends on the traffic of one horizon, not on the history.
+burst on its own. The state holds the bursts that can still grow by a row within the watermark's horizon. It therefore
+depends on the traffic of one horizon, not on the history or on the size of a backlog.
+
+A call of a state function costs far more than the few rows of most keys, so keys share their state in *groups*, by
+hash. A group forgets its closed bursts whenever it gets rows, and an event-time timeout drops it once all are closed.
 
 No row is dropped for being late. The state only reports that it cannot vouch for that row's burst, which the job then
 completes from its own history. A hot key goes the same way: its rows are reduced to a single *blank* before they are
@@ -10,6 +13,7 @@ shuffled. A blank stands for rows up to its time that the state does not hold.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -32,8 +36,10 @@ from txnflow.streaming.runner import after_state, run_stream
 HORIZON = timedelta(minutes=10)
 # A key is hot if it has more rows than this in one Arrow batch, or in its state and a micro-batch together.
 HELD_ROWS = 100
+# A checkpoint can only be resumed with the number of groups that it was started with.
+KEY_GROUPS = 4096
 
-_STATE = "times array<long>, rows array<string>"
+_STATE = "keys array<string>, times array<long>, rows array<string>"
 _ANSWER = "key string, unknown_until long, times array<long>, rows array<string>, settled array<boolean>"
 
 # The state's functions travel with their tasks, so executors need no copy of this package.
@@ -92,16 +98,16 @@ def run_with_recent(
 def _answers(rows: DataFrame, key: str, gap: int, horizon: timedelta) -> DataFrame:
     """Spark drops rows with an event time behind the watermark. So only rows that merely move it have one."""
     entries = rows.select(key, F.unix_micros("ts"), F.to_json(F.struct(*rows.drop(key, "ts").columns)))
+    remember = partial(_remember, gap=gap, horizon=micros(horizon), most=HELD_ROWS)
     return (
         entries.toDF("key", "time", "row")
         .mapInPandas(partial(_reduced, most=HELD_ROWS), "key string, time long, row string")
         .withColumn("clock", F.when(F.isnull("key"), F.timestamp_micros("time")))
         .withWatermark("clock", interval_text(horizon))
         .where("clock IS NULL")
-        .groupBy("key")
-        .applyInPandasWithState(
-            partial(_remember, gap=gap, most=HELD_ROWS), _ANSWER, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
+        .withColumn("key_group", F.pmod(F.xxhash64("key"), KEY_GROUPS))
+        .groupBy("key_group")
+        .applyInPandasWithState(remember, _ANSWER, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )
 
 
@@ -115,35 +121,57 @@ def _reduced(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFram
 
 
 def _remember(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, gap: int, most: int
+    _group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, gap: int, horizon: int, most: int
 ) -> Iterator[pd.DataFrame]:
-    """Add a key's new rows to its bursts, and answer if they have earlier rows or may have some."""
+    """Add a group's new rows to the bursts of their keys, and answer for keys that have earlier rows or may have some.
+
+    The watermark trails by one micro-batch, so the group also counts the horizon from its own newest row.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    watermark = 1000 * state.getCurrentWatermarkMs()
-    entries = [(time, row, False) for time, row in zip(*state.get, strict=True)] if state.exists else []
+    cutoff, by_key = 1000 * state.getCurrentWatermarkMs(), defaultdict(list)
+    for key, time, row in zip(*state.get, strict=True) if state.exists else ():
+        by_key[key].append((time, row, False))
+        cutoff = max(cutoff, time - horizon)
+    next_cutoff, touched = cutoff, set()
     for part in arrivals:
-        timed = zip(part["time"].tolist(), part["row"].tolist(), strict=True)
-        entries += [(time, row if time >= watermark else None, True) for time, row in timed]
-        if len(entries) > most:
-            entries = [(max(map(itemgetter(0), entries)), None, True)]
+        keys, times, rows = (part[name].tolist() for name in ("key", "time", "row"))
+        next_cutoff = max(next_cutoff, max(times, default=cutoff) - horizon)
+        touched.update(keys)
+        for key, time, row in zip(keys, times, rows, strict=True):
+            entries = by_key[key]
+            entries.append((time, row if time >= cutoff else None, True))
+            if len(entries) > most:
+                by_key[key] = [(max(map(itemgetter(0), entries)), None, True)]
+
+    answers, still_open = [], []
+    for key, entries in by_key.items():
+        blank, bursts = _bursts(entries, gap)
+        if key in touched and ((earlier := _earlier(bursts)) or blank):
+            answers.append((key, blank[0][0] if blank else None, *_columns(earlier, 3)))
+        for burst in (blank, *bursts):
+            if burst and burst[-1][0] + gap >= next_cutoff:
+                still_open += [(key, time, row) for time, row, _ in burst]
+    if answers:
+        names = ["key", "unknown_until", "times", "rows", "settled"]
+        yield pd.DataFrame(answers, columns=names, dtype=object).astype({"unknown_until": "Int64"})
+
+    if still_open:
+        keys, times, rows = _columns(still_open, 3)
+        state.update((keys, times, rows))
+        state.setTimeoutTimestamp((max(times) + gap) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+
 
-    blank, bursts = _bursts(entries, gap)
+def _earlier(bursts: list[list[Entry]]) -> list[tuple[int, str, bool]]:
+    """The held rows of the bursts that have new ones, each with whether it lies before those."""
     earlier = []
     for burst in bursts:
         if new_times := [time for time, _, is_new in burst if is_new]:
             earlier += [(time, row, time < new_times[0]) for time, row, is_new in burst if not is_new]
-    if earlier or blank:
-        unknown_until = pd.Series([blank[0][0] if blank else None], dtype="Int64")
-        yield pd.DataFrame({"key": key, "unknown_until": unknown_until} | _columns(earlier, "times", "rows", "settled"))
-
-    still_open = [entry for burst in (blank, *bursts) if burst and burst[-1][0] + gap >= watermark for entry in burst]
-    if still_open:
-        state.update(([time for time, _, _ in still_open], [row for _, row, _ in still_open]))
-        state.setTimeoutTimestamp((still_open[-1][0] + gap) // 1000 + 1)
-    elif state.exists:
-        state.remove()
+    return earlier
 
 
 def _bursts(entries: list[Entry], gap: int) -> tuple[list[Entry], list[list[Entry]]]:
@@ -157,5 +185,5 @@ def _bursts(entries: list[Entry], gap: int) -> tuple[list[Entry], list[list[Entr
     return [(bursts[unknown - 1][-1][0], None, False)] if unknown else [], bursts[unknown:]
 
 
-def _columns(rows: list[tuple], *names: str) -> dict[str, list[list]]:
-    return {name: [[row[place] for row in rows]] for place, name in enumerate(names)}
+def _columns(rows: list[tuple], count: int) -> list[list]:
+    return [[row[place] for row in rows] for place in range(count)]

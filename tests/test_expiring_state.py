@@ -73,6 +73,17 @@ def test_tokens_of_one_group_are_kept_apart_and_closed_ones_are_read_back(source
     assert redeemed == {token: second + 120 for token, second in issued.items()}
 
 
+@pytest.mark.parametrize("name", ["anchored", "sliding"])
+def test_a_backlog_of_logins_costs_no_state_update_per_client(source, output, name):
+    job, table, query = JOBS[name]
+    backlog = [event(6 * n + step, n + step, f"client{n}") for n in range(10_000) for step in range(1 + n % 5)]
+    deliver(source, AUTH_EVENTS, backlog)
+    assert state_updates(job(source, output)) < 5_000
+    deliver(source, AUTH_EVENTS, [event(6 * n + 5, n + 60, f"client{n}") for n in range(9_000, 10_000)])
+    job(source, output)
+    assert_matches_sql(output.read(table), query, source.root)
+
+
 def test_attempts_within_the_horizon_are_decided_from_the_state_alone(source, output):
     deliver(source, AUTH_EVENTS, [event(number, 10 + number, "a") for number in range(5)])
     auth.limit_clients_sliding(source, output)

@@ -122,6 +122,14 @@ def test_a_shared_passage_makes_one_bucket_and_lines_of_their_own_none(spark):
     assert rows_of(line_grams.with_gram_buckets(table, 80), "node", "buckets") == [(n, [0]) for n in range(0, 200, 2)]
 
 
+def test_grams_and_their_marks_are_never_shuffled_in_the_same_step(spark):
+    table = spark.range(20).selectExpr("id AS node", "sequence(int(id), int(id) + 29) AS words", "30 AS n_words")
+    with patch.object(steps, "materialized", wraps=steps.materialized) as writes:
+        assert line_grams.with_gram_buckets(table, 80).count() == 20
+    plans = [call.args[0]._jdf.queryExecution().executedPlan().toString() for call in writes.call_args_list]
+    assert max(plan.count("Exchange hashpartitioning") for plan in plans) == 1
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_line = " ".join(prose(random.Random(1), 60_000, "abcdefghijklmnopqrstuvwxyz"))
     rows = [

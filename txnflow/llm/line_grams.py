@@ -31,7 +31,8 @@ def with_gram_buckets(lines: DataFrame, percent: int) -> DataFrame:
     width = min(GRAM_WORDS, 99 // max(1, 100 - percent))
     greatest, total = lines.agg(F.max("node"), F.sum("n_words")).first()
     node_bits = (greatest or 0).bit_length()
-    marks = _shared_marks(lines, width, node_bits, 1 + (total or 0) // RANGE_GRAMS)
+    # Storing the marks releases the shuffle of all grams, the largest there is, before that of the marks is written.
+    marks = stored(_shared_marks(lines, width, node_bits, 1 + (total or 0) // RANGE_GRAMS))
     shared = stored(marks.groupBy("node").agg(F.sort_array(F.collect_list("mark")).alias("marks")))
     spoilt, own = f"n_words * {width * (100 - percent)}L div 100", f"n_words + {1 - width % 2} - size(marks)"
     buckets = F.expr(f"array_distinct(transform(slice(marks, 1, taken), mark -> mark & {(1 << node_bits) - 1}L))")
